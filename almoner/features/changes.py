@@ -1,0 +1,59 @@
+"""The rules by which later changes apply to contacts and payments."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.columns import named, only_if
+from almoner.operators.keys import first_per_key
+from almoner.sources.schemas import CONTACT_FIELDS, PAYMENT_FIELDS
+
+
+def extracted_versions(contacts: DataFrame) -> DataFrame:
+    """Contacts as versions that any update supersedes."""
+    return contacts.selectExpr(
+        "id", *CONTACT_FIELDS, "false AS is_deleted", "cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id"
+    )
+
+
+def updated_versions(updates: DataFrame) -> DataFrame:
+    """Updates as versions of their contacts."""
+    return updates.selectExpr("contact_id AS id", *CONTACT_FIELDS, "is_deleted", "changed_at", "update_id")
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Each contact's latest version. A deletion stays as a row, so that an older update cannot undo it."""
+    return first_per_key(versions, ["id"], [F.desc("changed_at"), F.desc("update_id")])
+
+
+def living_contacts(versions: DataFrame) -> DataFrame:
+    """The contacts table that the newest versions stand for."""
+    return versions.where("NOT is_deleted").select("id", *CONTACT_FIELDS)
+
+
+def updated_contacts(contacts: DataFrame, updates: DataFrame) -> DataFrame:
+    """``contacts`` after all ``updates``, whatever their order and repeats."""
+    return living_contacts(newest_versions(extracted_versions(contacts).unionByName(updated_versions(updates))))
+
+
+def distinct_payments(acts: DataFrame) -> DataFrame:
+    """One row per ``act_id`` with the columns that a correction can change."""
+    return acts.select("act_id", *PAYMENT_FIELDS).distinct()
+
+
+def apply_corrections(payments: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Correct each payment, and add ``is_void`` and ``num_corrections``.
+
+    Each column takes the value of the latest correction that sets it, and a cancellation is final.
+    Applying all of a payment's corrections to an already corrected row gives the same result.
+    """
+    latest = {
+        f"new_{name}": f"max({only_if(f'{name} IS NOT NULL', f'struct(corrected_at, correction_id, {name})')}).{name}"
+        for name in PAYMENT_FIELDS
+    }
+    net = corrections.distinct().groupBy("act_id").agg(*named(voided="bool_or(is_void)", corrections="count(*)", **latest))
+    return payments.join(net, "act_id", "left").selectExpr(
+        "act_id",
+        *(f"coalesce(new_{name}, {name}) AS {name}" for name in PAYMENT_FIELDS),
+        "coalesce(voided, false) AS is_void",
+        "coalesce(corrections, 0) AS num_corrections",
+    )
