@@ -7,6 +7,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark would otherwise replace ${name} in SQL text by a setting, even inside a string.
+STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select`` or ``agg``: ``named(total="sum(amount)")``."""
@@ -16,7 +19,7 @@ def named(**expressions: str) -> list[Column]:
 def literal(value: str | float | int | date) -> str:
     """``value`` as an SQL literal. Floats stay doubles, where SQL would read them as decimals."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(STRING_ESCAPES)}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, float):

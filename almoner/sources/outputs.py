@@ -15,6 +15,12 @@ log = logging.getLogger(__name__)
 
 Location = str | os.PathLike
 
+# Writer options by format. CSV is written the way spreadsheets read it: with a header and doubled quotes.
+EXPORT_FORMATS = {
+    "parquet": {},
+    "csv": {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+}
+
 
 def output_folder(spark: SparkSession, output: Location | None) -> str:
     """``output``, or a new folder in the cluster's shared storage if the caller names none."""
@@ -42,6 +48,13 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mo
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def export_table(rows: DataFrame, folder: str, name: str, file_format: str) -> DataFrame:
+    """Like ``write_table``, in one of the ``EXPORT_FORMATS``."""
+    path, options = f"{folder}/{name}", EXPORT_FORMATS[file_format]
+    rows.write.mode("overwrite").save(path, file_format, **options)
+    return rows.sparkSession.read.load(path, file_format, rows.schema, multiLine="true", **options)
+
+
 def write_report(spark: SparkSession, figures: Mapping[str, object], folder: str, name: str) -> None:
     """Log a few figures and keep them as ``<name>.json`` in ``folder``."""
     log.info("%s: %s", name, json.dumps(figures))
