@@ -1,7 +1,7 @@
 """Features as they were known in the past, for backtests."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
@@ -11,19 +11,18 @@ from almoner.functions.dates import years_since
 from almoner.functions.numbers import cents, or_zero, ratio
 
 
-def recorded_before(recorded_at: str, day: date) -> str:
-    """True for rows recorded before ``day`` began. A scan can use it to skip later data."""
-    return f"{recorded_at} < TIMESTAMP_NTZ'{day.isoformat()}'"
-
-
 def payment_known_on(day: date) -> str:
     """True for payments that were both dated and booked by the end of ``day``."""
-    return f"(act_date <= {literal(day)} AND {recorded_before('booked_at', day + timedelta(1))})"
+    return _known_on("act_date", "booked_at", day)
 
 
 def solicitation_known_on(day: date) -> str:
     """True for solicitations that were both dated and logged by the end of ``day``."""
-    return f"(action_date <= {literal(day)} AND {recorded_before('logged_at', day + timedelta(1))})"
+    return _known_on("action_date", "logged_at", day)
+
+
+def _known_on(dated: str, recorded_at: str, day: date) -> str:
+    return f"({dated} <= {literal(day)} AND {recorded_at} <= {literal(datetime.combine(day, time.max))})"
 
 
 def snapshots(acts: DataFrame, actions: DataFrame, dates: Sequence[date], response_days: int) -> DataFrame:

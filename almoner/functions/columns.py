@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ def literal(value: str | float | int | date) -> str:
     """``value`` as an SQL literal. Floats stay doubles, where SQL would read them as decimals."""
     if isinstance(value, str):
         return f"'{value.translate(STRING_ESCAPES)}'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, float):

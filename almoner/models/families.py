@@ -12,10 +12,13 @@ import numpy as np
 
 from almoner.errors import InputError
 from almoner.models.examples import Examples
-from almoner.models.newton import Objectives, minimise
+from almoner.models.newton import TOLERANCE, Objectives, minimise
 from almoner.models.quadratic import solve_lasso
 from almoner.operators.moments import Moments
 
+# Refits on subsets start next to their minimum and only rank penalties or terms, so they may stop sooner.
+REFIT_TOLERANCE = 1e-7
+
 
 class Fits(NamedTuple):
     """Indexed by subset and penalty: the coefficients, intercept first, and the mean squared error
@@ -76,19 +79,27 @@ class LassoLogistic:
         self, examples: Examples, subsets: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None
     ) -> Fits:
         standardiser = Standardiser.of_terms(examples.moments)
+        tolerance = TOLERANCE if start is None else REFIT_TOLERANCE
         if start is None:
-            start = np.zeros((len(penalties), len(standardiser.mean) + 1))
-            start[:, 0] = base_log_odds(examples)
+            start = self._first_guess(examples, penalties)
         lasso = np.vstack([self._weights(examples.moments_of(subset), standardiser, penalties) for subset in subsets])
         objectives = Objectives(np.repeat(subsets, len(penalties), axis=0), lasso, np.zeros_like(lasso))
         starts = np.tile(standardiser.from_own_scale(start), (len(subsets), 1))
-        coefficients, errors = minimise(examples, standardiser, objectives, starts)
+        coefficients, errors = minimise(examples, standardiser, objectives, starts, tolerance)
         held_out_rows = np.maximum(~subsets @ examples.fold_sizes, 1)
         return Fits(
             standardiser.to_own_scale(coefficients).reshape(len(subsets), len(penalties), -1),
             errors.reshape(len(subsets), -1) / held_out_rows[:, None],
         )
 
+    @staticmethod
+    def _first_guess(examples: Examples, penalties: np.ndarray) -> np.ndarray:
+        """The first Newton step from the intercept is a rescaled least-squares lasso, and needs no pass."""
+        intercept, means = base_log_odds(examples), examples.moments.mean
+        linear = ElasticNet(alpha=1.0).fit(examples, examples.every_fold, penalties).coefficients[0]
+        slopes = linear[:, 1:] / (means[0] * (1 - means[0]))
+        return np.column_stack([intercept - slopes @ means[1:], slopes])
+
     @staticmethod
     def _weights(subset: Moments, standardiser: Standardiser, penalties: np.ndarray) -> np.ndarray:
         """All subsets share one standardisation, so their own deviations go into their penalties."""

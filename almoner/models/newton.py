@@ -8,7 +8,7 @@ of every unfinished model, and each model then takes a proximal Newton step (Lee
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +21,9 @@ from almoner.operators.moments import split_by_group
 TOLERANCE = 1e-9
 # After a step that promised less than this, the curvature is good for one more pass.
 CURVATURE_KEEPS_BELOW = 1e-5
-MAX_PASSES = 200
-ROWS_PER_PRODUCT = 256
+MAX_PASSES = 300
+# Rows are worked on in chunks of about this many numbers, which fit the processor's cache.
+NUMBERS_PER_CHUNK = 2**18
 # From these log odds on, a row is predicted perfectly in double precision.
 CERTAIN_LOG_ODDS = 40.0
 
@@ -57,7 +58,7 @@ def _add(left: _Sums, right: _Sums) -> _Sums:
 
 
 def minimise(
-    examples: Examples, basis: Basis, objectives: Objectives, start: np.ndarray
+    examples: Examples, basis: Basis, objectives: Objectives, start: np.ndarray, tolerance: float = TOLERANCE
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each model's coefficients, and its summed squared error on the folds that it does not train on."""
     count, width = start.shape
@@ -67,7 +68,7 @@ def minimise(
     curvature, promise = np.zeros((count, width, width)), np.full(count, np.inf)
     with_curvature = True
     for _ in range(MAX_PASSES):
-        unfinished = np.flatnonzero(promise > TOLERANCE)
+        unfinished = np.flatnonzero(promise > tolerance)
         if not len(unfinished):
             return best, held_out_error
         scan = _Scan(basis, trial[unfinished], objectives.subsets[unfinished], with_curvature)
@@ -102,8 +103,13 @@ def _newton_step(
     return goal, objectives.penalty(models, current) - objectives.penalty(models, goal) - loss_change
 
 
+@cache
+def _upper_triangle(width: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(width)
+
+
 def _symmetric(upper: np.ndarray, width: int) -> np.ndarray:
-    rows, columns = np.triu_indices(width)
+    rows, columns = _upper_triangle(width)
     full = np.empty((len(upper), width, width))
     full[:, rows, columns] = full[:, columns, rows] = upper
     return full
@@ -121,7 +127,7 @@ class _Scan:
 
     def _credit(self, fold: int, rows: np.ndarray) -> _Sums:
         """One fold's rows, counted as training for some models and as held out for the others."""
-        chunks = (rows[start : start + ROWS_PER_PRODUCT] for start in range(0, len(rows), ROWS_PER_PRODUCT))
+        chunks = np.array_split(rows, len(rows) * sum(self.points.shape) // NUMBERS_PER_CHUNK + 1)
         sums = _Sums(*(part[self.point_of_model] for part in reduce(_add, map(self._evaluate, chunks))))
         trains = self.subsets[:, fold - 1]
         sums.loss[~trains] = sums.gradient[~trains] = sums.curvature[~trains] = sums.squared_error[trains] = 0
@@ -140,8 +146,9 @@ class _Scan:
 
 def _weighted_products(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The upper triangle of ``columns' · diag(w) · columns`` for each row ``w`` of ``weights``."""
-    left, right = np.triu_indices(columns.shape[1])
+    left, right = _upper_triangle(columns.shape[1])
     if len(weights) > columns.shape[1]:
-        return weights @ (columns[:, left] * columns[:, right])
+        by_column = np.ascontiguousarray(columns.T)
+        return weights @ (by_column[left] * by_column[right]).T
     scaled = (columns * root[:, None] for root in np.sqrt(weights))
     return np.stack([(matrix.T @ matrix)[left, right] for matrix in scaled])

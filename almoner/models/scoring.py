@@ -1,15 +1,14 @@
 """Applying linear models: chance of giving, gift size, expected gift and the decision."""
 
-import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from almoner.features.design import KNOWN_TERMS, term_columns, term_value
-from almoner.functions.columns import literal
-from almoner.functions.numbers import finite
+from almoner.functions.columns import literal, only_if
+from almoner.functions.numbers import finite, or_zero
 from almoner.runtime.staging import collect_at_most
 
 log = logging.getLogger(__name__)
@@ -60,10 +59,8 @@ def load_scorecard(weights: DataFrame, name: str = CURRENT) -> Scorecard:
 
 def linear_predictor(weights: Weights) -> str:
     """The sum of weight times term over feature rows. An undefined term makes it null, even at weight 0."""
-    return _sum(
-        literal(float(weight)) + ("" if term == INTERCEPT else f" * {term_value(term)}")
-        for term, weight in weights.items()
-    )
+    products = (f"{literal(float(weight))} * {term_value(term)}" for term, weight in weights.items() if term != INTERCEPT)
+    return _sum(literal(float(weights.get(INTERCEPT, 0))), *products)
 
 
 def probability(log_odds: str) -> str:
@@ -84,26 +81,36 @@ def score(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:
 def score_with_each(features: DataFrame, cards: Sequence[Scorecard], cost: float, keep: Sequence[str]) -> DataFrame:
     """One row per feature row and ``scorecard``, with the columns in ``keep`` and those that ``score`` adds.
 
-    Terms are computed once per contact, and the weights travel as one constant array, so the plan
-    is the same size for any number of rules.
+    Terms are computed once per contact and the weights are one constant array, so the generated code
+    is the same for any number of rules. Undefined terms are noted in a bit mask and then count as 0:
+    a null check on every product would make that code too long for the JVM to compile.
     """
     terms = [term for term in KNOWN_TERMS if any(term in card.response or term in card.amount for card in cards)]
-    weights_type = f"struct<{', '.join(f'{term}: double' for term in (INTERCEPT, *terms))}>"
-    cards_type = f"array<struct<name: string, response: {weights_type}, amount: {weights_type}>>"
-    constant = f"from_json({literal(json.dumps([asdict(card) for card in cards]))}, '{cards_type}')"
-    pairs = (
-        features.selectExpr(*keep, f"1D AS {INTERCEPT}", *term_columns(terms))
-        .selectExpr("*", f"inline({constant}) AS (scorecard, response_weights, amount_weights)")
-    )
+    bits = {term: f"{1 << place}L" for place, term in enumerate(terms)}
+
+    def constant(weights: Weights) -> str:
+        values = ", ".join(f"{literal(float(weights.get(term, 0)))} AS {term}" for term in (INTERCEPT, *terms))
+        return f"struct({_sum('0L', *(bits[term] for term in terms if term in weights))} AS listed, {values})"
 
-    def predictor(weights: str) -> str:
-        return _sum(f"if({weights}.{term} IS NULL, 0, {weights}.{term} * {term})" for term in (INTERCEPT, *terms))
+    def predictor(model: str) -> str:
+        products = (f"{model}.{term} * {term}" for term in terms)
+        return only_if(f"({model}.listed & undefined) = 0", _sum(f"{model}.{INTERCEPT}", *products))
 
-    return _decide(pairs, ["scorecard", *keep], predictor("response_weights"), predictor("amount_weights"), cost)
+    def rule(card: Scorecard) -> str:
+        return f"struct({literal(card.name)}, {constant(card.response)}, {constant(card.amount)})"
+
+    undefined = _sum("0L", *(f"if({term} IS NULL, {bit}, 0)" for term, bit in bits.items()))
+    rules = f"array({', '.join(map(rule, cards))})" if cards else f"array_repeat({rule(Scorecard(''))}, 0)"
+    pairs = (
+        features.selectExpr(*keep, *term_columns(terms))
+        .selectExpr(*keep, f"{undefined} AS undefined", *(f"{or_zero(term)} AS {term}" for term in terms))
+        .selectExpr("*", f"inline({rules}) AS (scorecard, response_model, amount_model)")
+    )
+    return _decide(pairs, ["scorecard", *keep], predictor("response_model"), predictor("amount_model"), cost)
 
 
-def _sum(parts) -> str:
-    return f"({' + '.join(parts) or '0D'})"
+def _sum(*parts: str) -> str:
+    return f"({' + '.join(parts)})"
 
 
 def _decide(rows: DataFrame, keep: Sequence[str], log_odds: str, log_amount: str, cost: float) -> DataFrame:

@@ -161,10 +161,10 @@ def train_amount(features: DataFrame, training: Training) -> Trained:
     return _judged(model, predictions, amount_losses("final_amount", "predicted_amount"))
 
 
-def train_both(features: DataFrame, training: Training) -> list[Trained]:
+def train_both(features: DataFrame, training: Training) -> list[FittedModel]:
     """The response and the amount model, trained side by side."""
     steps = [lambda: train_response(features, training), lambda: train_amount(features, training)]
-    return concurrently(features.sparkSession, steps)
+    return [trained.model for trained in concurrently(features.sparkSession, steps)]
 
 
 def as_scorecard(response: FittedModel, amount: FittedModel) -> Scorecard:

@@ -6,14 +6,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.errors import InputError
+from almoner.functions.columns import named, only_if
+from almoner.functions.numbers import or_zero
+
+
+def key_census(rows: DataFrame, key: str) -> DataFrame:
+    """One row: the number of rows, of distinct, null and repeated keys, and the smallest repeated key."""
+    repeated = only_if("count > 1", key)
+    figures = named(
+        num_rows=or_zero("sum(count)"),
+        distinct_keys=f"count({key})",
+        null_keys=or_zero(f"sum(if({key} IS NULL, count, 0))"),
+        repeated_keys=f"count({repeated})",
+        first_repeated_key=f"min({repeated})",
+    )
+    return rows.groupBy(key).count().agg(*figures)
 
 
 def require_unique_key(rows: DataFrame, key: str, what: str) -> None:
     """Stop with an :class:`InputError` if ``key`` is null or repeated anywhere in ``rows``."""
-    broken = rows.groupBy(key).count().where(f"{key} IS NULL OR count > 1").first()
-    if broken is not None:
-        problem = "is null" if broken[key] is None else f"{broken[key]} is repeated"
-        raise InputError(f"{what} needs one row per {key}, but {key} {problem} in {broken['count']} row(s)")
+    census = key_census(rows, key).first()
+    if census.null_keys:
+        raise InputError(f"{key} is null in {census.null_keys} row(s) of {what}")
+    if census.repeated_keys:
+        others = census.repeated_keys - 1
+        raise InputError(f"{key} {census.first_repeated_key} is repeated in {what}, as are {others} other(s)")
 
 
 def first_per_key(

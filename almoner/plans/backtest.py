@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -78,7 +78,7 @@ def past_appeals(
     launches = launches.selectExpr("campaign_id", "launch_date", "year(launch_date) AS year")
     cohorts = checkpointed(_past_cohorts(launches, acts, actions, appeal.response_days))
 
-    def rebuild(year: int, eve) -> PastAppeal:
+    def rebuild(year: int, eve: date) -> PastAppeal:
         settings = replace(appeal, as_of=eve)
         history = acts.where(payment_known_on(eve)), actions.where(solicitation_known_on(eve))
         features = build_features(cohorts.where(f"year = {year}"), *history, contacts, settings)
@@ -107,7 +107,7 @@ def _past_cohorts(launches: DataFrame, acts: DataFrame, actions: DataFrame, resp
 def _replay(earlier: PastAppeal, later: PastAppeal, training: Training) -> dict[str, object]:
     heading = {"train_year": earlier.year, "appeal_year": later.year, "as_of_date": later.appeal.as_of}
     try:
-        (response, _), (amount, _) = train_both(earlier.features, training)
+        response, amount = train_both(earlier.features, training)
     except InputError as error:
         log.warning("the appeal of %d cannot be trained on: %s", earlier.year, error)
         return heading | {"status": "too_few_donors"}

@@ -30,11 +30,9 @@ def approx_campaign_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_heavy_contacts(spark: SparkSession, source: Source, *, share: float = 0.001) -> DataFrame:
     """Spot catch-all and collector records that hold an outsized share of payments or solicitations."""
-    payers, solicited = (
-        estimates.heavy_contacts(read_table(spark, source, name), share).selectExpr(f"'{name}' AS table_name", "*")
-        for name in ("acts", "actions")
-    )
-    return payers.unionByName(solicited)
+    acts, actions = read_tables(spark, source, "acts", "actions")
+    payers = estimates.heavy_contacts(acts, "acts", share)
+    return payers.unionByName(estimates.heavy_contacts(actions, "actions", share))
 
 
 def approx_score_cutoffs(

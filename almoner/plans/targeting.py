@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, DEFAULT_TRAINING, Appeal, Training
 from almoner.features.design import offending_values
-from almoner.functions.columns import named
 from almoner.models.scoring import CURRENT
 from almoner.models.training import as_scorecard, train_amount, train_response
 from almoner.plans.inputs import decide, read_features, read_scores
-from almoner.reports.planning import MAILING_FIGURES
+from almoner.reports.planning import mailing_size
 from almoner.runtime.staging import checkpointed, concurrently
 from almoner.sources.decision_file import read_decision_file, write_decision_file
 from almoner.sources.model_files import load_model, save_trained
-from almoner.sources.outputs import Location, output_folder, write_report, write_table
+from almoner.sources.outputs import Location, export_table, output_folder, write_report, write_table
 from almoner.sources.tables import Source
 
 
@@ -97,6 +96,26 @@ def decision_file_export(
     return read_decision_file(spark, folder)
 
 
+def predictions_export(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    *,
+    appeal: Appeal = DEFAULT_APPEAL,
+    scorecard: str = CURRENT,
+) -> DataFrame:
+    """Write a stored scorecard's predictions as CSV for spreadsheets in ``predictions``, and read them back."""
+    scores = read_scores(spark, source, appeal, scorecard)
+    return export_table(scores, output_folder(spark, output), "predictions", "csv")
+
+
+def solicit_count(
+    spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, scorecard: str = CURRENT
+) -> DataFrame:
+    """Count the contacts that a stored scorecard would solicit, without writing anything."""
+    return mailing_size(read_scores(spark, source, appeal, scorecard))
+
+
 def _summarise(scores: DataFrame, folder: str, appeal: Appeal) -> None:
-    figures = scores.agg(*named(**MAILING_FIGURES)).first().asDict()
+    figures = mailing_size(scores).first().asDict()
     write_report(scores.sparkSession, {"as_of": str(appeal.as_of), "cost": appeal.cost} | figures, folder, "summary")

@@ -25,6 +25,7 @@ from almoner.models.training import (
     fit_at_penalty,
     split_for_response,
     train_amount,
+    train_both,
     train_response,
     train_response_on,
 )
@@ -52,7 +53,7 @@ def train_response_model(
     rows, ``response_coefficients`` and ``response_test_predictions``.
     """
     folder = output_folder(spark, output)
-    features = checkpointed(read_features(spark, source, appeal).where(IS_CALIBRATION))
+    features = _calibration_features(spark, source, appeal)
     write_table(offending_values(features, RESPONSE_TERMS, ["will_donate"]), folder, "response_quarantine")
     trained = train_response(features, training)
     save_trained(trained, folder)
@@ -80,11 +81,27 @@ def train_amount_model(
     return trained.predictions
 
 
+def model_coefficients(
+    spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
+) -> DataFrame:
+    """Train both models as the targeting job does, and list the coefficients that would decide the appeal."""
+    features = _calibration_features(spark, source, appeal)
+    return fitting.coefficient_table(spark, train_both(features, training))
+
+
+def holdout_errors(
+    spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
+) -> DataFrame:
+    """Train both models as the targeting job does, and list their errors on the contacts held out."""
+    features = _calibration_features(spark, source, appeal)
+    return fitting.holdout_table(spark, train_both(features, training))
+
+
 def penalty_grid(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
 ) -> DataFrame:
     """Derive from the data the penalties to try for each model, starting where every coefficient is 0."""
-    features = checkpointed(read_features(spark, source, appeal).where(IS_CALIBRATION))
+    features = _calibration_features(spark, source, appeal)
 
     def grid(specification: Specification, rows: DataFrame) -> DataFrame:
         with specification.load(specification.design(rows)) as examples:
@@ -184,7 +201,7 @@ def oversampling_comparison(
 
     Writes each variant's penalty and figures on the test rows to ``oversampling_comparison.json``.
     """
-    features = checkpointed(read_features(spark, source, appeal).where(IS_CALIBRATION))
+    features = _calibration_features(spark, source, appeal)
     divided = split_for_response(features, training)
     variants = {"plain": replace(training, synthetic_copies=0), "oversampled": training}
     trained = concurrently(spark, [partial(train_response_on, divided, variant) for variant in variants.values()])
@@ -211,10 +228,14 @@ def term_selection_stability(
     resamples: int = 100,
 ) -> DataFrame:
     """Refit the response model on many random halves of the contacts, and report how often each term is kept."""
-    features = checkpointed(read_features(spark, source, appeal).where(IS_CALIBRATION))
+    features = _calibration_features(spark, source, appeal)
     return selection_stability(features, training, resamples)
 
 
+def _calibration_features(spark: SparkSession, source: Source, appeal: Appeal) -> DataFrame:
+    return checkpointed(read_features(spark, source, appeal).where(IS_CALIBRATION))
+
+
 def _response_design(spark: SparkSession, source: Source, appeal: Appeal) -> DataFrame:
     return RESPONSE.design(response_examples(read_features(spark, source, appeal)))
 
@@ -226,5 +247,5 @@ def _validation_curve(specification: Specification, design: DataFrame, training:
         penalties = penalty_path(examples, specification.family, training.penalties)
         curve = cross_validate(examples, specification.family, penalties, training.folds)
     write_table(dealt.select("contact_id", "fold"), folder, f"{specification.name}_folds")
-    write_table(fitting.fold_loss_table(spark, curve), folder, f"{specification.name}_fold_losses")
+    write_table(fitting.fold_loss_table(spark, curve).coalesce(1), folder, f"{specification.name}_fold_losses")
     return fitting.curve_table(spark, curve)

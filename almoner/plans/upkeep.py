@@ -5,24 +5,24 @@ and from then on applies only what it has not applied yet.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT_APPEAL, Appeal
-from almoner.errors import InputError
 from almoner.features import changes
 from almoner.features.design import IS_TO_SCORE
 from almoner.features.incremental import first_build, refreshed_rows
-from almoner.features.snapshots import recorded_before
 from almoner.features.summaries import summarise_payments, summarise_solicitations
 from almoner.features.table import FEATURES, MEMBER_COLUMNS, derive_features, labelled_members, with_salutation
+from almoner.functions.columns import literal
 from almoner.models.scoring import CURRENT, load_scorecard
 from almoner.plans.inputs import FEATURE_TABLES, decide
 from almoner.runtime.staging import checkpointed
 from almoner.sources.outputs import Location, output_folder
-from almoner.sources.stored import KeyedTable, Ledger, content_label
+from almoner.sources.stored import BatchLog, KeyedTable, Ledger, content_label
 from almoner.sources.tables import Source, read_tables
 
 EXTRACT = "extract"
@@ -63,14 +63,15 @@ def act_corrections_merge(spark: SparkSession, source: Source, output: Location
     stored = KeyedTable(spark, f"{folder}/payments", ["act_id"], extracted.schema)
     stored.upsert(EXTRACT, extracted)
 
-    delivery = content_label(corrections, "correction_id")
     received = Ledger(spark, f"{folder}/corrections", ["correction_id"], corrections.schema)
-    fresh = received.admit(delivery, corrections)
-    if not stored.has(delivery):
-        touched = checkpointed(stored.read(fresh))
-        unmatched = fresh.join(touched, "act_id", "left_anti")
-        Ledger(spark, f"{folder}/unmatched_corrections", ["correction_id"], unmatched.schema).admit(delivery, unmatched)
-        stored.upsert(delivery, changes.apply_corrections(touched, received.read()))
+    received.admit(content_label(corrections, "correction_id"), corrections)
+    unmatched = BatchLog(spark, f"{folder}/unmatched_corrections")
+    for delivery in received.labels:
+        if delivery not in stored.labels:
+            fresh = received.read_batch(delivery)
+            touched = checkpointed(stored.read(fresh))
+            unmatched.append(delivery, fresh.join(touched, "act_id", "left_anti"))
+            stored.upsert(delivery, changes.apply_corrections(touched, received.read()))
     return stored.read().where("NOT is_void").drop("is_void")
 
 
@@ -81,38 +82,35 @@ def feature_table_refresh(
     *,
     appeal: Appeal = DEFAULT_APPEAL,
     dates: Sequence[date] = (),
-    include_rest: bool = True,
 ) -> DataFrame:
-    """Keep the stored ``feature_table`` current as rows are recorded, without rereading the old history.
+    """Keep a stored feature table current as rows are recorded, without rereading the old history.
 
-    ``dates`` cut the time of recording into periods; by default they are the first days of January,
-    April and July of the as-of year. The first period builds the table and each later one refreshes
-    the contacts that it touches. Periods already applied are skipped, so a scheduled run passes the
-    earlier dates and one more. ``include_rest`` adds a last period for all that was recorded later,
-    after which the table takes no further periods.
+    The table, ``features_as_of_<date>``, remembers up to which instant of recording it has been
+    filled. A run takes in what was recorded since and upserts the contacts that this touches. It does
+    so in steps that end at each of ``dates``, by default the first days of January, April and July of
+    the as-of year, and a last step for all that is later. The very first step builds the table.
     """
     cohort, acts, actions, contacts = read_tables(spark, source, *FEATURE_TABLES)
-    dates = sorted(set(dates)) or [date(appeal.as_of.year, month, 1) for month in (1, 4, 7)]
-    bounds = [None, *dates, None] if include_rest else [None, *dates]
-    periods = {f"{start or 'start'}-to-{end or 'end'}": (start, end) for start, end in pairwise(bounds)}
-
-    stored = KeyedTable(spark, f"{output_folder(spark, output)}/feature_table", ["contact_id"])
-    if any(applied != planned for applied, planned in zip(stored.log.labels, periods)):
-        raise InputError(f"the stored table was built from the periods {stored.log.labels}, which {list(periods)} overlap")
-    for label, (start, end) in periods.items():
-        if not stored.has(label):
-            new_acts = acts.where(_recorded_between("booked_at", start, end))
-            new_actions = actions.where(_recorded_between("logged_at", start, end))
-            if start is None:
-                stored.upsert(label, first_build(cohort, new_acts, new_actions, contacts, appeal))
-            else:
-                stored.upsert(label, refreshed_rows(stored.read, new_acts, new_actions, appeal))
+    stored = KeyedTable(spark, f"{output_folder(spark, output)}/features_as_of_{appeal.as_of}", ["contact_id"])
+    filled = datetime.fromisoformat(stored.labels[-1]) if stored.labels else None
+
+    dates = dates or [date(appeal.as_of.year, month, 1) for month in (1, 4, 7)]
+    ends = sorted({datetime.combine(day - timedelta(1), time.max) for day in dates})
+    recordings = acts.select(F.col("booked_at").alias("instant")).union(actions.select("logged_at"))
+    (latest,) = recordings.where(_recorded("instant", ends[-1], datetime.max)).agg(F.max("instant")).first()
+
+    for end in filter(None, [*ends, latest]):
+        if filled is None or filled < end:
+            new = acts.where(_recorded("booked_at", filled, end)), actions.where(_recorded("logged_at", filled, end))
+            rows = refreshed_rows(stored.read, *new, appeal) if filled else first_build(cohort, *new, contacts, appeal)
+            stored.upsert(end.isoformat().replace(":", ""), rows)
+            filled = end
     return stored.read().select(*MEMBER_COLUMNS, *FEATURES)
 
 
-def _recorded_between(recorded_at: str, start: date | None, end: date | None) -> str:
-    not_earlier = "true" if start is None else f"NOT {recorded_before(recorded_at, start)}"
-    return not_earlier if end is None else f"{not_earlier} AND {recorded_before(recorded_at, end)}"
+def _recorded(recorded_at: str, after: datetime | None, until: datetime) -> str:
+    upper = f"{recorded_at} <= {literal(until)}"
+    return upper if after is None else f"{recorded_at} > {literal(after)} AND {upper}"
 
 
 def decision_changes(
@@ -156,4 +154,4 @@ def _keep_decisions(runs: DataFrame, path: str) -> None:
     stored.upsert(EXTRACT, before)
     outdated = checkpointed(after.subtract(stored.read()))
     if not outdated.isEmpty():
-        stored.upsert(f"changes-{len(stored.log.labels)}", outdated)
+        stored.upsert(f"changes-{len(stored.labels)}", outdated)

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from almoner.functions.codes import ACT_KIND, DEDUCTION, ONE_OFF, has_code
 from almoner.functions.columns import literal, named
 from almoner.functions.dates import month_number
-from almoner.operators.ranking import accumulate_in_order
+from almoner.runtime.staging import checkpointed
 
 # A quantile's rank is off by at most the number of rows over this.
 QUANTILE_ACCURACY = 5000
 # 2 ** 14 HyperLogLog registers give a relative standard error of 0.8%.
 REGISTER_BITS = 14
+TILES_PER_SIDE = 8
 # Frequent-item sketches are merged in this many groups before the last merge.
 MERGE_GROUPS = 256
-# Counters per heavy contact that a table can hold. Counts are then off by under a third of the threshold.
-COUNTERS_PER_ITEM = 10
+# Counters per heavy contact that a table can hold. Counts are then off by under a quarter of the threshold.
+COUNTERS_PER_ITEM = 12
 
 
 def _quantiles(value: str, shares: Sequence[float]) -> str:
@@ -76,38 +77,44 @@ def reach_by_month(actions: DataFrame) -> DataFrame:
 def audience_overlaps(campaigns: DataFrame, actions: DataFrame) -> DataFrame:
     """For every two listed campaigns with an audience, the contacts in either and in both.
 
-    Contacts are never paired. Each campaign is reduced to one sketch, and the report's rows are
-    made by joining every campaign's number to the later numbers.
+    Contacts are never paired: each campaign is reduced to one sketch. The report has a row per two
+    campaigns by its nature. It is computed in tiles, so that a sketch is shuffled a fixed number of
+    times, not once per partner.
     """
-    audiences = (
+    audiences = checkpointed(
         actions.groupBy("campaign_id")
         .agg(*named(sketch=f"hll_sketch_agg(contact_id, {REGISTER_BITS})"))
-        .join(campaigns.select("campaign_id"), "campaign_id")
-        .selectExpr("*", f"{_distinct_count('sketch')} AS reach")
+        .join(campaigns, "campaign_id", "left_semi")
+        .selectExpr(
+            f"struct(campaign_id, sketch, {_distinct_count('sketch')} AS reach) AS audience",
+            f"pmod(hash(campaign_id), {TILES_PER_SIDE}) AS band",
+        )
     )
-    numbered = accumulate_in_order(audiences, [], ["campaign_id"], number="1")
-    audience = "struct(campaign_id, sketch, reach)"
-    earlier = numbered.where("number < number_overall").selectExpr(
-        f"{audience} AS a", "explode(sequence(number + 1, number_overall)) AS number"
-    )
-    return earlier.join(numbered.selectExpr(f"{audience} AS b", "number"), "number").selectExpr(
-        "a.campaign_id AS campaign_a",
-        "b.campaign_id AS campaign_b",
-        "greatest(hll_sketch_estimate(hll_union(a.sketch, b.sketch)), a.reach, b.reach) AS either_reach",
-        "greatest(a.reach + b.reach - either_reach, 0) AS shared_reach",
+    every_band = f"explode(sequence(0, {TILES_PER_SIDE - 1}))"
+    down = audiences.selectExpr("audience AS a", "band AS tile_row", f"{every_band} AS tile_column")
+    across = audiences.selectExpr("audience AS b", f"{every_band} AS tile_row", "band AS tile_column")
+    return (
+        down.join(across, ["tile_row", "tile_column"])
+        .where("a.campaign_id < b.campaign_id")
+        .selectExpr(
+            "a.campaign_id AS campaign_a",
+            "b.campaign_id AS campaign_b",
+            "greatest(hll_sketch_estimate(hll_union(a.sketch, b.sketch)), a.reach, b.reach) AS either_reach",
+            "greatest(a.reach + b.reach - either_reach, 0) AS shared_reach",
+        )
     )
 
 
-def heavy_contacts(rows: DataFrame, share: float) -> DataFrame:
+def heavy_contacts(rows: DataFrame, table_name: str, share: float) -> DataFrame:
     """Every contact that holds at least ``share`` of ``rows``, and none that holds under half of it."""
     counters = round(COUNTERS_PER_ITEM / share)
-    groups = (
+    items = f"inline(approx_top_k_estimate(sketch, {counters})) AS (contact_id, estimated_rows)"
+    return (
         rows.selectExpr("contact_id", f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group")
         .groupBy("merge_group")
         .agg(*named(size="count(*)", sketch=f"approx_top_k_accumulate(contact_id, {counters})"))
-    )
-    return (
-        groups.agg(*named(table_rows="sum(size)", sketch=f"approx_top_k_combine(sketch, {counters})"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (contact_id, estimated_rows)", "table_rows")
-        .where(f"estimated_rows >= floor(table_rows * {literal(share)}) AND estimated_rows >= table_rows * {literal(share / 2)}")
+        .groupBy(*named(table_name=literal(table_name)))
+        .agg(*named(table_rows="sum(size)", sketch=f"approx_top_k_combine(sketch, {counters})"))
+        .selectExpr("table_name", items, "table_rows")
+        .where(f"estimated_rows >= table_rows * {literal(0.75 * share)}")
     )

@@ -12,6 +12,18 @@ from almoner.operators.moments import Moments
 from almoner.runtime.staging import small_table
 
 
+def coefficient_table(spark: SparkSession, models: Iterable[FittedModel]) -> DataFrame:
+    """One row per model and term."""
+    rows = [(model.model_name, model.penalty, *weight) for model in models for weight in model.weights.items()]
+    return small_table(spark, rows, "model_name string, penalty double, term_name string, coefficient double")
+
+
+def holdout_table(spark: SparkSession, models: Iterable[FittedModel]) -> DataFrame:
+    """One row per model and figure measured on its test rows."""
+    rows = [(model.model_name, *figure) for model in models for figure in model.holdout.items()]
+    return small_table(spark, rows, "model_name string, figure string, value double")
+
+
 def grid_table(spark: SparkSession, model_name: str, penalties: np.ndarray) -> DataFrame:
     """One row per penalty of a model."""
     rows = [(model_name, step, penalty) for step, penalty in enumerate(penalties)]

@@ -21,6 +21,11 @@ MAILING_FIGURES = {
 }
 
 
+def mailing_size(scores: DataFrame) -> DataFrame:
+    """One row: how many contacts are solicited and undecided, and what the solicited are expected to give."""
+    return scores.agg(*named(**MAILING_FIGURES))
+
+
 def mailing_by_zone(scores: DataFrame, contacts: DataFrame) -> DataFrame:
     """Decisions and expected revenue by postal zone and salutation, with 'all' for every subtotal."""
     cells = with_addresses(scores, contacts).groupBy(*named(postal_zone=POSTAL_ZONE), "salutation")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators.ranking import SLICE, accumulate_slices
+from almoner.runtime.staging import checkpointed
 
 FOLDER_NAME = "decisions"
 SCHEMA = "contact_id bigint, solicit int"
@@ -30,4 +31,5 @@ def read_decision_file(spark: SparkSession, folder: str) -> DataFrame:
         f"struct(_metadata.file_name, _metadata.file_block_start) AS {SLICE}",
         "monotonically_increasing_id() AS read_order",
     )
-    return accumulate_slices(placed, [], ["read_order"], line_number="1").select("contact_id", "solicit", "line_number")
+    numbered = accumulate_slices(checkpointed(placed), [], ["read_order"], line_number="1")
+    return numbered.select("contact_id", "solicit", "line_number")

@@ -15,7 +15,7 @@ def save_model(spark: SparkSession, model: FittedModel, folder: str) -> DataFram
     """Write ``<name>_model.json`` and the table ``<name>_coefficients``, and return that table."""
     write_report(spark, asdict(model), folder, f"{model.model_name}_model")
     coefficients = small_table(spark, model.weights.items(), "term_name string, coefficient double")
-    return write_table(coefficients, folder, f"{model.model_name}_coefficients")
+    return write_table(coefficients.coalesce(1), folder, f"{model.model_name}_coefficients")
 
 
 def save_trained(trained: Trained, folder: str) -> FittedModel:

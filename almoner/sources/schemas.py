@@ -39,18 +39,15 @@ SCHEMAS: dict[str, Schema] = {
 BOOKKEEPING_COLUMNS = {"acts": ("act_id", "campaign_id", "booked_at"), "actions": ("campaign_id", "logged_at")}
 
 
-def ddl(schema: Schema) -> str:
-    """``schema`` in the text form that Spark's readers take."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
-
-
 def conform(rows: DataFrame, schema: Schema, what: str, optional: Collection[str] = ()) -> DataFrame:
     """The declared columns of ``rows``, in the declared order and spelling.
 
+    A timestamp with a time zone is accepted for one without, and read on the session's clock.
+
     Raises:
         InputError: If a column has another type, or is missing and not ``optional``.
     """
-    found = {name.lower(): data_type for name, data_type in rows.dtypes}
+    found = {name.lower(): "timestamp_ntz" if kind == "timestamp" else kind for name, kind in rows.dtypes}
     problems = [
         f"{name} is {found.get(name, 'missing')}, expected {data_type}"
         for name, data_type in schema.items()
@@ -58,4 +55,10 @@ def conform(rows: DataFrame, schema: Schema, what: str, optional: Collection[str
     ]
     if problems:
         raise InputError(f"{what} does not match its declared schema: {'; '.join(problems)}")
-    return rows.selectExpr(*(name for name in schema if name in found))
+    return convert(rows, schema)
+
+
+def convert(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Those declared columns that ``rows`` has, converted to their declared types."""
+    present = {name.lower() for name in rows.columns}
+    return rows.selectExpr(*(f"cast({name} AS {schema[name]}) AS {name}" for name in schema if name in present))

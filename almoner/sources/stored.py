@@ -2,13 +2,14 @@
 
 Each batch is a folder of its own under a label that the caller chooses, and counts only once Spark
 has marked it complete. A stop half-way therefore leaves the previous table readable, and a label
-that is already there is not written again. No complete batch is ever changed or removed. A table
-takes one writer at a time.
+that is already there is not written again. No file is ever changed or removed. A table takes one
+writer at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,33 +25,45 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        markers = matching_paths(spark, f"{path}/batch=*/label=*/_SUCCESS")
-        self.labels = [marker.split("/")[-2].removeprefix("label=") for marker in markers]
+        self.labels: list[str] = []
+        self._folders: list[str] = []
+        for marker in matching_paths(spark, f"{path}/batch=*/label=*/attempt=*/_SUCCESS"):
+            number, label, attempt, _ = marker.split("/")[-4:]
+            self.labels.append(label.removeprefix("label="))
+            self._folders.append(f"{path}/{number}/{label}/{attempt}")
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows`` as the next batch, unless ``label`` is already there."""
         if label not in self.labels:
-            writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._folder(len(self.labels), label))
+            folder = f"{self.path}/batch={len(self.labels):08d}/label={label}/attempt={uuid.uuid4()}"
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
             self.labels.append(label)
+            self._folders.append(folder)
+            self.schema = self.schema or rows.schema
 
     def read(self) -> DataFrame:
         """All rows of all complete batches."""
-        return self.read_batches(0, len(self.labels)).drop("batch")
+        return self.read_range(0, None).drop("batch")
 
-    def read_batches(self, start: int, stop: int) -> DataFrame:
+    def read_batch(self, label: str) -> DataFrame:
+        """The rows of one batch."""
+        number = self.labels.index(label)
+        return self.read_range(number, number + 1).drop("batch")
+
+    def read_before(self, label: str) -> DataFrame:
+        """The table as it was before the batch ``label``."""
+        return self.read_range(0, self.labels.index(label)).drop("batch")
+
+    def read_range(self, start: int, stop: int | None) -> DataFrame:
         """The rows of the batches from ``start`` to before ``stop``, with their number as ``batch``."""
-        folders = [self._folder(number, self.labels[number]) for number in range(start, min(stop, len(self.labels)))]
+        folders = self._folders[start:stop]
         if not folders:
             return small_table(self.spark, [], self.schema.toDDL()).withColumn("batch", F.lit(0))
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.path).parquet(*folders).drop("label")
+        return reader.option("basePath", self.path).parquet(*folders).drop("label", "attempt")
 
-    def _folder(self, number: int, label: str) -> str:
-        return f"{self.path}/batch={number:08d}/label={label}"
 
-
-class Ledger:
+class Ledger(BatchLog):
     """A growing table that holds each ``key`` once. Rows with equal keys must be equal.
 
     New rows are compared only with the stored ones in their own range of the first key column, so
@@ -58,25 +71,18 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
+        super().__init__(spark, path, schema)
         self.key = list(key)
-        self.log = BatchLog(spark, path, schema)
 
     def admit(self, label: str, rows: DataFrame) -> DataFrame:
         """Store the ``rows`` not seen before and return them. Replaying a label returns the same rows."""
-        if label not in self.log.labels:
+        if label not in self.labels:
             fresh = rows.distinct()
-            if self.log.labels:
-                fresh = fresh.join(self.read().where(span_of(rows, self.key[0])), self.key, "left_anti")
-            self.log.append(label, fresh.select(*rows.columns))
-        number = self.log.labels.index(label)
-        return self.log.read_batches(number, number + 1).drop("batch")
-
-    def read(self) -> DataFrame:
-        return self.log.read()
-
-    def read_before(self, label: str) -> DataFrame:
-        """The ledger as it was before the batch ``label``."""
-        return self.log.read_batches(0, self.log.labels.index(label)).drop("batch")
+            if self.labels:
+                low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+                fresh = fresh.join(self.read().where(F.col(self.key[0]).between(low, high)), self.key, "left_anti")
+            self.append(label, fresh.select(*rows.columns))
+        return self.read_batch(label)
 
 
 class KeyedTable:
@@ -88,42 +94,34 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
         self.key = list(key)
-        self.log = BatchLog(spark, path, schema)
+        self._log = BatchLog(spark, path, schema)
 
-    def has(self, label: str) -> bool:
-        """Whether the batch ``label`` has been applied."""
-        return label in self.log.labels
+    @property
+    def labels(self) -> list[str]:
+        """The batches that have been applied, oldest first."""
+        return self._log.labels
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert ``rows`` in place of those with the same keys, unless ``label`` has been applied."""
-        if self.log.labels and len(self.log.labels) % BATCHES_PER_SNAPSHOT == 0:
-            rows = self._overlay(self.read(), rows)
-        self.log.append(label, rows)
+        if self.labels and len(self.labels) % BATCHES_PER_SNAPSHOT == 0:
+            rows = rows.unionByName(self.read().join(rows, self.key, "left_anti"))
+        self._log.append(label, rows)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
-        end = len(self.log.labels)
-        start = max(end - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
 
-        def batches(first: int, stop: int) -> DataFrame:
-            rows = self.log.read_batches(first, stop)
-            return rows if keys is None else rows.join(keys.select(*self.key), self.key, "left_semi").select(*rows.columns)
+        def batches(first: int, stop: int | None) -> DataFrame:
+            rows = self._log.read_range(first, stop)
+            return rows if keys is None else rows.join(keys, self.key, "left_semi").selectExpr(*rows.columns)
 
+        start = max(len(self.labels) - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
         snapshot = batches(start, start + 1).drop("batch")
-        if end <= start + 1:
+        if len(self.labels) <= start + 1:
             return snapshot
+        changes = batches(start + 1, None)
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        changes = batches(start + 1, end).withColumn("_age", age).where("_age = 1").drop("_age", "batch")
-        return self._overlay(snapshot, changes)
-
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return new.unionByName(old.join(new.select(*self.key), self.key, "left_anti"))
-
-
-def span_of(rows: DataFrame, column: str) -> Column:
-    """A filter for values of ``column`` from the smallest to the largest in ``rows``."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(low), F.lit(high))
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+        return newest.unionByName(snapshot.join(changes, self.key, "left_anti"))
 
 
 def content_label(rows: DataFrame, key: str) -> str:

@@ -1,6 +1,6 @@
 """Matching gifts to solicitations as both arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT_APPEAL, Appeal
@@ -48,7 +48,7 @@ def stream_campaign_responses(
     return matches.read()
 
 
-def _near(rows: DataFrame, day: str, other_day: str, days: int):
+def _near(rows: DataFrame, day: str, other_day: str, days: int) -> Column:
     """A filter for values of ``other_day`` at most ``days`` outside the range of ``day`` in ``rows``."""
     low, high = rows.selectExpr(f"unix_date(min({day})) - {days}", f"unix_date(max({day})) + {days}").first()
     return F.col(other_day).between(F.date_from_unix_date(F.lit(low)), F.date_from_unix_date(F.lit(high)))

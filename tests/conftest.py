@@ -44,3 +44,14 @@ def awkward(tmp_path_factory) -> Path:
 def tables(request) -> Path:
     """Ordinary and awkward tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Plans as they are on large data: shuffles stay divided and nothing is broadcast unasked."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

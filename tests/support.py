@@ -1,17 +1,21 @@
 """Building input tables and comparing results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from almoner.plain_sql import statement
 from almoner.sources.schemas import SCHEMAS
+from almoner.sources.stored import BatchLog
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -80,7 +84,8 @@ def area_under_curve(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
 
 
 def with_ones(terms: np.ndarray | pd.DataFrame) -> np.ndarray:
@@ -95,3 +100,23 @@ def plain_logistic(terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
         curvature = design.T @ (design * (prob * (1 - prob))[:, None])
         coefficients += np.linalg.lstsq(curvature, design.T @ (labels - prob))[0] / 2
     return coefficients
+
+
+def usable_rows(model_name: str, folder: Path) -> pd.DataFrame:
+    """The design rows that the 'response' or 'amount' model can learn from, by contact."""
+    rows = stated(f"{model_name}_design", folder).to_pandas().query("calibration == 1").dropna()
+    return (rows.query("will_donate in (0, 1)") if model_name == "response" else rows).sort_values("contact_id")
+
+
+@contextmanager
+def stopping_before(table: str, batch: int) -> Iterator[None]:
+    """Make a job stop just before it would add the batch of that number to the stored table of that name."""
+    append = BatchLog.append
+
+    def append_or_stop(log: BatchLog, label: str, rows: DataFrame) -> None:
+        if log.path.endswith(f"/{table}") and len(log.labels) == batch:
+            raise RuntimeError("stopped by the test")
+        append(log, label, rows)
+
+    with mock.patch.object(BatchLog, "append", append_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield

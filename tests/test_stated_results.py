@@ -14,9 +14,11 @@ JOBS = [
     features.model_input_quarantine,
     features.feature_snapshots,
     intake.source_audit,
+    intake.unique_key_check,
     intake.act_file_import,
     targeting.score_campaign,
     targeting.decision_file_export,
+    targeting.solicit_count,
     history.gift_history_profile,
     history.yearly_conversion,
     history.seasonal_gift_stats,
@@ -53,6 +55,7 @@ JOBS = [
     upkeep.act_corrections_merge,
 ]
 STATEMENTS = {job: job.__name__ for job in JOBS} | {
+    targeting.predictions_export: "score_campaign",
     upkeep.feature_table_refresh: "donor_features",
     payments.stream_act_ledger: "act_ledger",
     payments.stream_monthly_revenue: "monthly_revenue",
