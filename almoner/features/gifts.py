@@ -32,22 +32,14 @@ def gift_days(gifts: DataFrame) -> DataFrame:
 def timeline(days: DataFrame, actions: DataFrame) -> DataFrame:
     """A row per contact and distinct solicitation day, and one per row of ``gift_days``.
 
-    The columns are ``contact_id``, ``day``, ``is_gift``, ``gifts`` and ``cents``. Solicitations are reduced to
-    sets of days on the map side, so the calendar bounds a contact's timeline however many rows the
-    contact holds. The result is partitioned by contact, and windows on it need no further shuffle.
+    The columns are ``contact_id``, ``day``, ``is_gift``, ``gifts`` and ``cents``. Solicitations are reduced
+    to sets of days on the map side, so the calendar bounds a contact's timeline however many rows the
+    contact holds. Both halves are partitioned by contact, and windows on them need no further shuffle.
     """
-    events = actions.select("contact_id", "action_date").unionByName(days, allowMissingColumns=True)
-    calendars = events.groupBy("contact_id").agg(
-        *named(
-            asked="collect_set(action_date)",
-            gave="collect_list(if(gifts > 0, struct(act_date, gifts, cents), NULL))",
-        )
-    )
-    entries = calendars.selectExpr("contact_id", "gave", "posexplode(concat(gave.act_date, asked)) AS (place, day)")
-    return entries.selectExpr(
-        "contact_id",
-        "day",
-        "place < size(gave) AS is_gift",
-        "coalesce(get(gave, place).gifts, 0) AS gifts",
-        "coalesce(get(gave, place).cents, 0) AS cents",
+    asked = (
+        actions.groupBy("contact_id")
+        .agg(*named(days="collect_set(action_date)"))
+        .selectExpr("contact_id", "explode(days) AS day", "false AS is_gift", "0L AS gifts", "0D AS cents")
     )
+    gave = days.selectExpr("contact_id", "act_date AS day", "true AS is_gift", "gifts", "cents")
+    return asked.unionByName(gave.repartition("contact_id"))

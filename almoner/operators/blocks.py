@@ -15,9 +15,9 @@ from almoner.runtime.shipping import ship_package
 
 T = TypeVar("T")
 
-MAX_PARTIAL_RESULTS = 64
+MAX_PARTIAL_RESULTS = 32
 MIN_ROWS_PER_TASK = 500
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 500_000
 PARTIAL_SCHEMA = "task bigint, state binary"
 
 
@@ -34,14 +34,15 @@ class Blocks:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self.tasks = max(min(self.count // MIN_ROWS_PER_TASK, cores), self.count // MAX_ROWS_PER_TASK + 1)
         spread = rows.repartition(self.tasks, *key).sortWithinPartitions(*key)
-        self._rows = spread.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+        numbers = spread.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+        self._packed = numbers.mapInArrow(_pack, "block binary")
 
     def __enter__(self) -> "Blocks":
-        self._rows.persist()
+        self._packed.persist()
         return self
 
     def __exit__(self, *error) -> None:
-        self._rows.unpersist()
+        self._packed.unpersist()
 
     def aggregate(self, summarise: Callable[[np.ndarray], T], merge: Callable[[T, T], T]) -> T | None:
         """Summarise every block of rows and merge the summaries; None if there are no rows.
@@ -51,7 +52,7 @@ class Blocks:
         """
 
         def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = (summarise(np.column_stack(batch.columns)) for batch in batches if batch.num_rows)
+            summaries = (summarise(pickle.loads(block.as_buffer())) for batch in batches for block in batch["block"])
             first = next(summaries, None)
             if first is not None:
                 yield _partial(TaskContext.get().partitionId(), reduce(merge, summaries, first))
@@ -63,7 +64,7 @@ class Blocks:
             tasks, states = group["task"].to_pylist(), group["state"].to_pylist()
             return pa.Table.from_batches([_partial(min(tasks), merge_in_order(zip(tasks, states)))])
 
-        partials = self._rows.mapInArrow(summarise_task, PARTIAL_SCHEMA)
+        partials = self._packed.mapInArrow(summarise_task, PARTIAL_SCHEMA)
         tasks_per_partial = 1
         while self.tasks > tasks_per_partial * MAX_PARTIAL_RESULTS:
             tasks_per_partial *= MAX_PARTIAL_RESULTS
@@ -73,5 +74,12 @@ class Blocks:
         return merge_in_order(collected) if collected else None
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one value, so that later passes need not convert row by row."""
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.record_batch({"block": [pickle.dumps(np.column_stack(batch.columns))]})
+
+
 def _partial(task: int, state: object) -> pa.RecordBatch:
     return pa.record_batch({"task": [task], "state": [pickle.dumps(state)]})

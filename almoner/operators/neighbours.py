@@ -13,7 +13,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import literal, named
@@ -31,6 +31,8 @@ SAMPLE_ROWS_PER_CELL = 32
 MAX_DEPTH = 14
 ROWS_PER_BATCH = 20_000
 
+# The digest only speeds up sorting by point.
+SAME_POINT = ["digest", "point"]
 PLACED_SCHEMA = "cell bigint, id bigint, point array<double>"
 ROUTED_SCHEMA = f"{PLACED_SCHEMA}, is_visitor boolean, radius double"
 MATCH_SCHEMA = "id bigint, neighbour_id bigint, distance double"
@@ -50,24 +52,28 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFra
         ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``.
     """
     points = points.selectExpr("id", "point", "xxhash64(point) AS digest")
-    thinned = checkpointed(first_per_key(points, ["digest", "point"], ["id"], k + 1, rank="copy"))
-    candidates = _candidates(thinned.select("id", "point"), k, slack)
+    before = Window.partitionBy(*SAME_POINT).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    thinned = checkpointed(
+        first_per_key(points, SAME_POINT, ["id"], k + 1).withColumn("earlier_copies", F.collect_list("id").over(before))
+    )
+    census = thinned.select(
+        *named(rows="count(*)", width="max(size(point))", is_crowded=f"max(size(earlier_copies)) = {k}")
+    ).first()
+    layout = _Layout.from_sample(thinned, census.rows, census.width or 1)
+    candidates = _candidates(thinned, layout, k, slack)
     found = first_per_key(candidates, ["id"], ["distance", "neighbour_id"], k, rank="neighbour_rank")
-    return _neighbours_of_surplus_copies(points, thinned, k).unionByName(found)
+    if census.is_crowded:
+        found = found.unionByName(_neighbours_of_surplus_copies(points, thinned, k))
+    return found.select("id", "neighbour_rank", "neighbour_id", "distance")
 
 
 def _neighbours_of_surplus_copies(points: DataFrame, thinned: DataFrame, k: int) -> DataFrame:
-    """Rows left out of the search have at least ``k`` equal points with smaller ids."""
-    first_ids = ", ".join(f"max(if(copy = {copy}, id, NULL))" for copy in range(1, k + 1))
-    crowded = (
-        thinned.groupBy("digest", "point")
-        .agg(*named(first_ids=f"array({first_ids})", last_id="max(id)", copies="count(*)"))
-        .where(f"copies > {k}")
-    )
+    """Rows left out of the search share the neighbours of the last copy of their point that was kept."""
+    last_kept = thinned.where(f"size(earlier_copies) = {k}").withColumnRenamed("id", "last_kept_id")
     return (
-        points.join(crowded, ["digest", "point"])
-        .where("id > last_id")
-        .selectExpr("id", "posexplode(first_ids) AS (place, neighbour_id)")
+        points.join(last_kept, SAME_POINT)
+        .where("id > last_kept_id")
+        .selectExpr("id", "posexplode(earlier_copies) AS (place, neighbour_id)")
         .selectExpr("id", "place + 1 AS neighbour_rank", "neighbour_id", "0D AS distance")
     )
 
@@ -81,13 +87,12 @@ class _Layout:
     cells_in_leaf: np.ndarray
 
     @classmethod
-    def from_sample(cls, points: DataFrame) -> "_Layout":
-        rows, width = points.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
+    def from_sample(cls, points: DataFrame, rows: int, width: int) -> "_Layout":
         cell_rows = np.clip(rows / PREFERRED_CELLS, MIN_CELL_ROWS, MAX_CELL_ROWS / 2)
         depth = min(depth_for(rows, cell_rows), MAX_DEPTH)
         rate = min(SAMPLE_ROWS_PER_CELL * 2**depth / max(rows, 1), 1.0)
-        drawn = points.where(f"{uniform(0, 'cell sample', 'id')} < {literal(rate)}").toArrow().sort_by("id")
-        sample = _matrix(drawn, width)
+        drawn = points.where(f"{uniform(0, 'cell sample', 'id')} < {literal(rate)}").select("id", "point")
+        sample = _matrix(drawn.toArrow().sort_by("id"), width)
         tree = SplitTree.fit(sample, depth)
         leaf_rows = np.bincount(tree.leaf_of(sample), minlength=2**depth) / rate
         cells = (leaf_rows // MAX_CELL_ROWS + 1).astype(np.int64)
@@ -107,22 +112,22 @@ class _Layout:
         return np.repeat(rows, counts), np.repeat(self.first_cell[leaves] - starts, counts) + np.arange(counts.sum())
 
 
-def _candidates(points: DataFrame, k: int, slack: float) -> DataFrame:
+def _candidates(points: DataFrame, layout: _Layout, k: int, slack: float) -> DataFrame:
     """Up to ``k`` matches per row and cell searched, among which are the row's nearest neighbours."""
-    context = points.sparkSession.sparkContext
     ship_package(points.sparkSession)
-    layout = context.broadcast(_Layout.from_sample(points))
-    cells = int(layout.value.cells_in_leaf.sum())
+    context = points.sparkSession.sparkContext
+    cells = int(layout.cells_in_leaf.sum())
     tasks = cells if cells > PREFERRED_CELLS else min(cells, context.defaultParallelism)
+    shared = context.broadcast(layout)
 
     def by_cell(rows: DataFrame, *order: str) -> DataFrame:
         return rows.repartitionById(tasks, F.expr("int(cell)")).sortWithinPartitions("cell", *order)
 
     lots = points.selectExpr("id", "point", f"{uniform(0, 'cell lot', 'id')} AS lot")
-    placed = lots.mapInArrow(lambda batches: _place(batches, layout.value), PLACED_SCHEMA)
-    routed = by_cell(placed, "id").mapInArrow(lambda batches: _route(batches, layout.value, k, slack), ROUTED_SCHEMA)
+    placed = lots.mapInArrow(lambda batches: _place(batches, shared.value), PLACED_SCHEMA)
+    routed = by_cell(placed, "id").mapInArrow(lambda batches: _route(batches, shared.value, k, slack), ROUTED_SCHEMA)
     arrivals = by_cell(routed, "is_visitor", "id")
-    return arrivals.mapInArrow(lambda batches: _match(batches, layout.value, k, slack), MATCH_SCHEMA)
+    return arrivals.mapInArrow(lambda batches: _match(batches, shared.value, k, slack), MATCH_SCHEMA)
 
 
 def _place(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:

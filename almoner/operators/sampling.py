@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from almoner.functions.columns import literal, named
 from almoner.operators.ranking import shuffle_positions
+from almoner.runtime.staging import checkpointed
 
 
 def stratified_split(rows: DataFrame, key: str, stratum: str, share: float, seed: int) -> DataFrame:
@@ -23,13 +24,16 @@ def stratified_split(rows: DataFrame, key: str, stratum: str, share: float, seed
         "coalesce(sum(stratum_rows), 0) AS size",
         f"sum({_quota('stratum_rows', share)}) AS quotas",
     ).first()
+    purpose = f"split by {stratum}"
     if 1 < census.strata <= census.size / 2:
-        groups, train_rows, quota = [stratum], census.quotas, _quota("position_overall", share)
+        train_rows, quota = census.quotas, _quota("stratum_rows", share)
+        drawn = shuffle_positions(rows, [stratum], [key], seed, purpose)
+        drawn = drawn.withColumnRenamed("position_overall", "stratum_rows")
     else:
-        groups, train_rows = [], int(share * census.size)
-        quota = literal(train_rows)
-    drawn = shuffle_positions(rows, groups, [key], seed, f"split by {stratum}")
-    return drawn.join(sizes, stratum, "left").selectExpr(
+        train_rows = quota = int(share * census.size)
+        # Spark can split a hot stratum in a join with a stored table, but not in one with an aggregation.
+        drawn = shuffle_positions(rows, [], [key], seed, purpose).join(checkpointed(sizes), stratum)
+    return drawn.selectExpr(
         *rows.columns,
         "stratum_rows",
         f"bigint({train_rows}) AS train_rows",

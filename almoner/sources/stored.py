@@ -109,10 +109,11 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
+        wanted = None if keys is None else keys.select(*self.key).distinct()
 
         def batches(first: int, stop: int | None) -> DataFrame:
             rows = self._log.read_range(first, stop)
-            return rows if keys is None else rows.join(keys, self.key, "left_semi").selectExpr(*rows.columns)
+            return rows if wanted is None else rows.join(wanted, self.key, "left_semi").selectExpr(*rows.columns)
 
         start = max(len(self.labels) - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
         snapshot = batches(start, start + 1).drop("batch")
