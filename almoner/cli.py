@@ -1,17 +1,20 @@
-"""Command line: ``python -m almoner <job> --source <tables> [--output <folder>]``."""
+"""Command line: ``python -m almoner <job> --source <tables> [--output <folder>]``.
+
+Every keyword of a job, and every field of its settings, is an option of the same name.
+"""
 
 import argparse
 import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from almoner.config import DEFAULT_APPEAL, DEFAULT_TRAINING, Appeal, Training
 from almoner.errors import InputError
-from almoner.models.scoring import CURRENT
 from almoner.plans import (
     backtest,
     estimates,
@@ -30,14 +33,28 @@ from almoner.sources.database import Database
 from almoner.sources.outputs import EXPORT_FORMATS, export_table
 from almoner.sources.tables import Catalog, Source
 from almoner.streaming import contacts, payments, responses
-from almoner.streaming.feeds import Pace
 
 log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
-BATCH_MODULES = (targeting, features, intake, history, sampling, training, backtest, evaluation, mailing, estimates, upkeep)
-STREAMING_MODULES = (payments, contacts, responses)
+JOB_MODULES = (
+    targeting,
+    features,
+    intake,
+    history,
+    sampling,
+    training,
+    backtest,
+    evaluation,
+    mailing,
+    estimates,
+    upkeep,
+    payments,
+    contacts,
+    responses,
+)
+PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 # A database login comes from the environment, so that it shows in no command line.
 LOGIN_VARIABLES = {"user": "ALMONER_DB_USER", "password": "ALMONER_DB_PASSWORD"}
@@ -47,12 +64,12 @@ def jobs() -> dict[str, Job]:
     """The jobs by name: every public function of the job modules that takes a session and a source."""
     return {
         name: function
-        for module in BATCH_MODULES + STREAMING_MODULES
+        for module in JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and _parameters(function)[:2] == ["spark", "source"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }
 
 
@@ -61,14 +78,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(options.local_cores)
+
     job = jobs()[options.job]
+    keywords = {setting.name: _value(setting, options) for setting in _settings(job)}
+    stores_its_tables = "output" in inspect.signature(job).parameters
+    if stores_its_tables:
+        keywords["output"] = options.output
     try:
-        result = job(spark, _source(options), **_keywords(job, options))
+        result = job(build_session(options.local_cores), _source(options), **keywords)
     except InputError as error:
         log.error("%s", error)
         return 1
-    stores_its_tables = "output" in _parameters(job)
     if options.output and (options.export or not stores_its_tables):
         export_table(result, options.output, f"{options.job}_result", options.export or "parquet")
     else:
@@ -76,40 +96,59 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parameters(job: Job) -> list[str]:
-    return list(inspect.signature(job).parameters)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="almoner", description="Decide whom a charity should solicit.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(
+            name, help=purpose.splitlines()[0], description=purpose, formatter_class=argparse.RawTextHelpFormatter
+        )
+        _add_locations(command)
+        for setting in _settings(job):
+            _add_setting(command, setting)
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    add, takes = command.add_argument, _parameters(job)
+def _add_locations(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
     add("--source", required=True, help="a folder of <table>.parquet, catalog:<namespace> or a jdbc: address")
     add("--table", nargs=2, action="append", default=[], metavar=("NAME", "ACTUAL"), help="a table's name there")
     add("--output", help="folder for the job's tables; without it the first rows are shown")
     add("--export", choices=EXPORT_FORMATS, help="also write the job's result to the output folder in this format")
     add("--local-cores", type=int, help="run on this machine with that many cores")
-    if "appeal" in takes:
-        add("--as-of", type=date.fromisoformat, default=DEFAULT_APPEAL.as_of, help="day of the decision, yyyy-mm-dd")
-        add("--cost", type=float, default=DEFAULT_APPEAL.cost, help="euros per solicitation")
-    if "training" in takes or "seed" in takes:
-        add("--seed", type=int, default=DEFAULT_TRAINING.seed, help="decides every random draw")
-    if "scorecard" in takes:
-        add("--scorecard", default=CURRENT, help="the stored rule to use")
-    if "models" in takes:
-        add("--models", required=True, help="output folder of the run that trained the models")
-    if "dates" in takes:
-        add("--dates", type=date.fromisoformat, nargs="+", default=(), help="dates in place of the default ones")
-    if "pace" in takes:
-        add("--interval", help="keep running, with a micro-batch this often, such as '1 minute'")
-        add("--files-per-batch", type=int, help="most files per feed and micro-batch")
+
+
+def _settings(owner: Callable) -> list[inspect.Parameter]:
+    """What can be set on a job, or on a class of settings such as ``Appeal``."""
+    parameters = inspect.signature(owner).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in ("spark", "source", "output")]
+
+
+def _add_setting(command, setting: inspect.Parameter) -> None:
+    """One option for a plain setting, or a group of them for a class of settings."""
+    kind = setting.annotation
+    if is_dataclass(kind):
+        group = command.add_argument_group(setting.name, inspect.getdoc(kind))
+        for part in _settings(kind):
+            _add_setting(group, part)
+        return
+    required = setting.default is setting.empty
+    command.add_argument(
+        f"--{setting.name.replace('_', '-')}",
+        type=PARSERS[(get_args(kind) or [kind])[0]],
+        nargs="+" if get_origin(kind) in (tuple, Sequence) else None,
+        required=required,
+        default=setting.default,
+        help=None if required else "default: %(default)s",
+    )
+
+
+def _value(setting: inspect.Parameter, options: argparse.Namespace) -> object:
+    if is_dataclass(setting.annotation):
+        return setting.annotation(**{part.name: _value(part, options) for part in _settings(setting.annotation)})
+    value = getattr(options, setting.name)
+    return tuple(value) if isinstance(value, list) else value
 
 
 def _source(options: argparse.Namespace) -> Source:
@@ -119,15 +158,3 @@ def _source(options: argparse.Namespace) -> Source:
     if options.source.startswith("catalog:"):
         return Catalog(options.source.removeprefix("catalog:"), dict(options.table))
     return options.source
-
-
-def _keywords(job: Job, options: argparse.Namespace) -> dict[str, object]:
-    takes = _parameters(job)
-    keywords = {name: getattr(options, name) for name in ("output", "seed", "scorecard", "models", "dates") if name in takes}
-    if "appeal" in takes:
-        keywords["appeal"] = Appeal(as_of=options.as_of, cost=options.cost)
-    if "training" in takes:
-        keywords["training"] = Training(seed=options.seed)
-    if "pace" in takes:
-        keywords["pace"] = Pace(options.interval, options.files_per_batch)
-    return keywords

@@ -10,7 +10,9 @@ from almoner.features.table import FEATURES, feature_columns, labelled_members,
 from almoner.runtime.staging import checkpointed
 
 
-def first_build(cohort: DataFrame, acts: DataFrame, actions: DataFrame, contacts: DataFrame, appeal: Appeal) -> DataFrame:
+def first_build(
+    cohort: DataFrame, acts: DataFrame, actions: DataFrame, contacts: DataFrame, appeal: Appeal
+) -> DataFrame:
     """One row per cohort row with labels, salutation, summaries and features."""
     members = with_salutation(labelled_members(cohort), contacts)
     return _with_features(members.join(summarise_history(acts, actions, appeal), "contact_id", "left"), appeal)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from almoner.features.design import KNOWN_TERMS, term_columns, term_value
+from almoner.features.design import IS_TO_SCORE, KNOWN_TERMS, term_columns, term_value
 from almoner.functions.columns import literal, only_if
 from almoner.functions.numbers import finite, or_zero
 from almoner.runtime.staging import collect_at_most
@@ -16,7 +16,6 @@ log = logging.getLogger(__name__)
 INTERCEPT = "intercept"
 CURRENT = "current"
 MAX_WEIGHTS = 100_000
-SCORE_COLUMNS = ("contact_id", "prob", "amount", "score", "solicit")
 
 Weights = Mapping[str, float]
 
@@ -59,7 +58,7 @@ def load_scorecard(weights: DataFrame, name: str = CURRENT) -> Scorecard:
 
 def linear_predictor(weights: Weights) -> str:
     """The sum of weight times term over feature rows. An undefined term makes it null, even at weight 0."""
-    products = (f"{literal(float(weight))} * {term_value(term)}" for term, weight in weights.items() if term != INTERCEPT)
+    products = (f"{literal(float(weights[term]))} * {term_value(term)}" for term in weights if term != INTERCEPT)
     return _sum(literal(float(weights.get(INTERCEPT, 0))), *products)
 
 
@@ -75,7 +74,13 @@ def decision(score: str, cost: float) -> str:
 
 def score(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:
     """Add ``log_odds``, ``prob``, ``amount``, ``score`` and ``solicit`` to feature rows, without a shuffle."""
-    return _decide(features, features.columns, linear_predictor(card.response), linear_predictor(card.amount), cost)
+    log_odds, log_amount = linear_predictor(card.response), linear_predictor(card.amount)
+    return _with_scores(features, features.columns, log_odds, log_amount, cost)
+
+
+def decide(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:
+    """Scores and decisions of the contacts whose outcome is not known yet."""
+    return score(features.where(IS_TO_SCORE), card, cost).select("contact_id", "prob", "amount", "score", "solicit")
 
 
 def score_with_each(features: DataFrame, cards: Sequence[Scorecard], cost: float, keep: Sequence[str]) -> DataFrame:
@@ -106,14 +111,14 @@ def score_with_each(features: DataFrame, cards: Sequence[Scorecard], cost: float
         .selectExpr(*keep, f"{undefined} AS undefined", *(f"{or_zero(term)} AS {term}" for term in terms))
         .selectExpr("*", f"inline({rules}) AS (scorecard, response_model, amount_model)")
     )
-    return _decide(pairs, ["scorecard", *keep], predictor("response_model"), predictor("amount_model"), cost)
+    return _with_scores(pairs, ["scorecard", *keep], predictor("response_model"), predictor("amount_model"), cost)
 
 
 def _sum(*parts: str) -> str:
     return f"({' + '.join(parts)})"
 
 
-def _decide(rows: DataFrame, keep: Sequence[str], log_odds: str, log_amount: str, cost: float) -> DataFrame:
+def _with_scores(rows: DataFrame, keep: Sequence[str], log_odds: str, log_amount: str, cost: float) -> DataFrame:
     return rows.selectExpr(*keep, f"{log_odds} AS log_odds", f"exp({log_amount}) AS unchecked_amount").selectExpr(
         *keep,
         "log_odds",

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from almoner.config import Training
+from almoner.errors import InputError
 from almoner.features.design import response_examples
 from almoner.models.training import BALANCED_KEY, RESPONSE, balance
 from almoner.models.validation import cross_validate, penalty_path
@@ -29,27 +30,25 @@ def selection_stability(features: DataFrame, training: Training, resamples: int)
     design = RESPONSE.design(balance(rows, training), BALANCED_KEY).join(groups, "contact_id")
     with RESPONSE.load(design, BALANCED_KEY) as examples:
         penalties = penalty_path(examples, RESPONSE.family, training.penalties)
+        if not penalties.any():
+            raise InputError("no term varies with the response, so there is nothing to select")
         curve = cross_validate(examples, RESPONSE.family, penalties, training.folds)
         step = curve.simplest_good_step
         halves = _random_halves(len(examples.fold_sizes), resamples, training.seed)
         fits = RESPONSE.family.fit(examples, halves, penalties[[step]], start=curve.coefficients[[step]])
+    refitted, on_all_rows = fits.coefficients[:, 0, 1:].T, curve.coefficients[step, 1:]
     report = [
-        (
-            term,
-            penalties[step],
-            resamples,
-            np.count_nonzero(values),
-            np.mean(values != 0),
-            np.mean(values > 0),
-            values.mean(),
-            values.std(),
-            bool(on_all_rows),
-        )
-        for term, values, on_all_rows in zip(RESPONSE.terms, fits.coefficients[:, 0, 1:].T, curve.coefficients[step, 1:])
+        (term, penalties[step], resamples, *_describe(values), bool(coefficient))
+        for term, values, coefficient in zip(RESPONSE.terms, refitted, on_all_rows)
     ]
     return small_table(features.sparkSession, report, SCHEMA)
 
 
+def _describe(coefficients: np.ndarray) -> tuple:
+    kept = coefficients != 0
+    return kept.sum(), kept.mean(), np.mean(coefficients > 0), coefficients.mean(), coefficients.std()
+
+
 def _random_halves(groups: int, count: int, seed: int) -> np.ndarray:
     half = np.arange(groups) < groups // 2
     return np.random.default_rng(seed).permuted(np.tile(half, (count, 1)), axis=1)

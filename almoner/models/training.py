@@ -127,7 +127,7 @@ def split_for_response(features: DataFrame, training: Training) -> DataFrame:
 
 
 def train_response_on(divided: DataFrame, training: Training) -> Trained:
-    """Oversample the train rows of ``split_for_response``, fit the lasso, and judge it on the test rows.
+    """Oversample the train rows of ``split_for_response``, fit the lasso, and measure it on the test rows.
 
     Oversampling comes before cross-validation and is not undone afterwards, so the probabilities of
     the rarer class run high: one synthetic copy doubles its odds.
@@ -136,7 +136,7 @@ def train_response_on(divided: DataFrame, training: Training) -> Trained:
     model = _fit_validated(RESPONSE, balanced, BALANCED_KEY, training, simplest=True)
     prob = probability(linear_predictor(model.weights))
     predictions = divided.selectExpr("contact_id", "will_donate", "split", f"{prob} AS prob")
-    return _judged(model, predictions, response_losses("will_donate", "prob"))
+    return _measured(model, predictions, response_losses("will_donate", "prob"))
 
 
 def train_response(features: DataFrame, training: Training) -> Trained:
@@ -158,7 +158,7 @@ def train_amount(features: DataFrame, training: Training) -> Trained:
     model = _fit_validated(amount_specification(training), train_rows, ["contact_id"], training, simplest=False)
     predicted = f"exp({linear_predictor(model.weights)}) AS predicted_amount"
     predictions = divided.selectExpr("contact_id", "final_amount", "split", predicted)
-    return _judged(model, predictions, amount_losses("final_amount", "predicted_amount"))
+    return _measured(model, predictions, amount_losses("final_amount", "predicted_amount"))
 
 
 def train_both(features: DataFrame, training: Training) -> list[FittedModel]:
@@ -172,6 +172,6 @@ def as_scorecard(response: FittedModel, amount: FittedModel) -> Scorecard:
     return Scorecard("trained", response.weights, amount.weights)
 
 
-def _judged(model: FittedModel, predictions: DataFrame, errors: dict[str, str]) -> Trained:
+def _measured(model: FittedModel, predictions: DataFrame, errors: dict[str, str]) -> Trained:
     holdout = predictions.where("split = 'test'").agg(*named(test_rows="count(*)", **errors)).first()
     return Trained(replace(model, holdout=holdout.asDict()), predictions)

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from almoner.errors import InputError
 from almoner.models.examples import Examples
 from almoner.models.families import Family
 
@@ -31,7 +30,7 @@ def penalty_path(examples: Examples, family: Family, steps: int) -> np.ndarray:
 def fit_path(examples: Examples, family: Family, penalties: np.ndarray) -> np.ndarray:
     """One row of coefficients per penalty, intercept first, fitted on all rows."""
     if not len(penalties):
-        raise InputError("there is nothing to fit: no usable rows, a constant label or only constant terms")
+        return np.empty((0, 0))
     return family.fit(examples, examples.every_fold, penalties).coefficients[0]
 
 
@@ -77,6 +76,8 @@ def cross_validate(examples: Examples, family: Family, penalties: np.ndarray, fo
 
     If the examples were dealt into more than ``folds`` folds, those are pooled in turn.
     """
+    if not len(penalties):
+        return Curve(penalties, np.empty((0, 0)), np.ones(folds), np.empty((folds, 0)))
     dealt = np.arange(len(examples.fold_sizes))
     held_out = dealt % folds == dealt[:folds, None]
     path = fit_path(examples, family, penalties)

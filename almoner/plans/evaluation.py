@@ -1,4 +1,4 @@
-"""Jobs that judge the stored scorecards against known outcomes."""
+"""Jobs that measure the stored scorecards against known outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +10,12 @@ from almoner.sources.tables import Source
 
 
 def response_metrics(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Judge each stored response rule by its Brier score, ranking power and bias."""
+    """Rate each stored response rule by its Brier score, ranking power and bias."""
     return accuracy.response_accuracy(read_trial(spark, source, appeal))
 
 
 def amount_errors(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Judge each stored amount rule against the gifts actually made, on the log scale and in euros."""
+    """Measure each stored amount rule against the gifts actually made, on the log scale and in euros."""
     return accuracy.amount_accuracy(read_trial(spark, source, appeal))
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import Appeal
-from almoner.features.design import AMOUNT_TERMS, IS_TO_SCORE, logged_features
+from almoner.features.design import AMOUNT_TERMS, logged_features
 from almoner.features.table import build_features, build_payment_features
-from almoner.models.scoring import SCORE_COLUMNS, Scorecard, load_scorecard, load_scorecards, score
+from almoner.models.scoring import Scorecard, decide, load_scorecard, load_scorecards
 from almoner.operators.keys import require_unique_key
 from almoner.reports.trial import Trial
-from almoner.runtime.staging import concurrently
-from almoner.sources.tables import Source, read_table, read_tables
+from almoner.sources.tables import Source, read_tables
 
 FEATURE_TABLES = ("cohort", "acts", "actions", "contacts")
 
@@ -31,30 +30,16 @@ def read_features_and_rule(
     spark: SparkSession, source: Source, appeal: Appeal, scorecard: str
 ) -> tuple[DataFrame, Scorecard]:
     """The feature table and one stored rule."""
-    features, card = concurrently(
-        spark,
-        [
-            lambda: read_features(spark, source, appeal),
-            lambda: load_scorecard(read_table(spark, source, "scorecards"), scorecard),
-        ],
-    )
-    return features, card
-
-
-def decide(features: DataFrame, card: Scorecard, appeal: Appeal) -> DataFrame:
-    """Scores and decisions of the contacts whose outcome is not known yet."""
-    return score(features.where(IS_TO_SCORE), card, appeal.cost).select(*SCORE_COLUMNS)
+    *tables, weights = read_tables(spark, source, *FEATURE_TABLES, "scorecards")
+    return build_features(*tables, appeal), load_scorecard(weights, scorecard)
 
 
 def read_scores(spark: SparkSession, source: Source, appeal: Appeal, scorecard: str) -> DataFrame:
     """The appeal's scores and decisions under one stored rule."""
-    return decide(*read_features_and_rule(spark, source, appeal, scorecard), appeal)
+    return decide(*read_features_and_rule(spark, source, appeal, scorecard), appeal.cost)
 
 
 def read_trial(spark: SparkSession, source: Source, appeal: Appeal) -> Trial:
     """All stored rules, ready to be tried on the calibration contacts."""
-    features, cards = concurrently(
-        spark,
-        [lambda: read_features(spark, source, appeal), lambda: load_scorecards(read_table(spark, source, "scorecards"))],
-    )
-    return Trial(features, cards, appeal.cost)
+    *tables, weights = read_tables(spark, source, *FEATURE_TABLES, "scorecards")
+    return Trial(build_features(*tables, appeal), load_scorecards(weights), appeal.cost)

@@ -41,7 +41,8 @@ def budget_selection(
     budget_per_contact: float = 0.5,
 ) -> DataFrame:
     """Choose the most valuable contacts when the budget cannot pay for everyone worth soliciting."""
-    return planning.mailing_within_budget(read_scores(spark, source, appeal, scorecard), appeal.cost, budget_per_contact)
+    scores = read_scores(spark, source, appeal, scorecard)
+    return planning.mailing_within_budget(scores, appeal.cost, budget_per_contact)
 
 
 def score_reasons(

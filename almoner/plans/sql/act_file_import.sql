@@ -4,7 +4,7 @@ WITH split AS (
     FROM act_import_lines
 ), cleaned AS (
     SELECT line_id, [nullif(nullif(trim(part, ' '), ''), '\N') FOR part IN parts] AS fields FROM split
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN regexp_full_match(fields[2], '\d{4}-\d\d-\d\d|\d{8}')
                 THEN try_strptime(replace(fields[2], '-', ''), '%Y%m%d')::DATE END AS day,
@@ -21,4 +21,4 @@ SELECT line_id, status,
        CASE WHEN status = 'ok' THEN fields[3]::DOUBLE END AS amount,
        CASE WHEN status = 'ok'
             THEN translate(fields[4], 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') END AS act_type_id
-FROM judged
+FROM checked

@@ -9,4 +9,7 @@ response AS (
 SELECT campaign_id, channel_code, coalesce(sent, 0) AS solicitations, coalesce(audience, 0) AS reached,
        coalesce(answered, 0) AS responders, responders / audience AS response_rate,
        round(coalesce(euros, 0), 2) AS revenue, round(coalesce(euros, 0) - 2 * solicitations, 2) AS net_revenue
-FROM campaigns LEFT JOIN reach USING (campaign_id) LEFT JOIN response USING (campaign_id) LEFT JOIN income USING (campaign_id)
+FROM campaigns
+LEFT JOIN reach USING (campaign_id)
+LEFT JOIN response USING (campaign_id)
+LEFT JOIN income USING (campaign_id)

@@ -8,7 +8,8 @@ WHERE 1 + x <= 1e-9 AND feature_name IN (
     'max_summer_donation', 'avg_summer_donations'
 )
 UNION ALL
-SELECT contact_id, 'final_amount', calibration, final_amount FROM donor_features WHERE calibration = 1 AND final_amount < 0
+SELECT contact_id, 'final_amount', calibration, final_amount FROM donor_features
+WHERE calibration = 1 AND final_amount < 0
 UNION ALL
 SELECT contact_id, 'will_donate', calibration, will_donate FROM donor_features
 WHERE calibration = 1 AND will_donate NOT IN (0, 1)

@@ -10,4 +10,5 @@ WITH waits AS (
     FROM (SELECT *, count(*) OVER (PARTITION BY wait_kind ORDER BY wait_days DESC) AS at_risk FROM waits)
     WHERE next_day IS NOT NULL GROUP BY ALL
 )
-SELECT *, product(1 - completed / at_risk) OVER (PARTITION BY wait_kind ORDER BY wait_days) AS still_waiting FROM lengths
+SELECT *, product(1 - completed / at_risk) OVER (PARTITION BY wait_kind ORDER BY wait_days) AS still_waiting
+FROM lengths

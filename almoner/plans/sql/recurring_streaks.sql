@@ -4,7 +4,8 @@ WITH months AS (
     FROM (SELECT DISTINCT * FROM acts)
     WHERE upper(act_type_id) = 'PA' AND amount > 0 AND act_date <= DATE '2018-06-25' GROUP BY ALL
 ), islands AS (
-    SELECT *, year(first_day) * 12 + month(first_day) - row_number() OVER (PARTITION BY contact_id ORDER BY first_day) AS island
+    SELECT *, year(first_day) * 12 + month(first_day)
+                  - row_number() OVER (PARTITION BY contact_id ORDER BY first_day) AS island
     FROM months
 )
 SELECT contact_id, min(first_day) AS first_month, max(first_day) AS last_month, count(*)::INTEGER AS num_months,

@@ -1,7 +1,8 @@
 -- Every cohort contact scored by every scorecard, beside the contact's outcome.
 -- uses: term_values
 WITH sums AS (
-    SELECT scorecard, model_name, contact_id, sum(weight * x ORDER BY term_name) AS total, count(x) < count(*) AS is_undefined
+    SELECT scorecard, model_name, contact_id, sum(weight * x ORDER BY term_name) AS total,
+           count(x) < count(*) AS is_undefined
     FROM scorecards JOIN term_values USING (term_name) GROUP BY ALL
 ), predictors AS (
     SELECT scorecard, contact_id, calibration, if(donation = 1, 1, 0) AS gave, coalesce(amount, 0) AS gift,

@@ -11,7 +11,8 @@ WITH checks AS (
     SELECT 'contacts' AS table_name, count(*) AS "rows", count(DISTINCT id) AS distinct_keys,
            count(*) - count(id) AS null_keys,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM contacts)) AS repeated_rows,
-           count(*) FILTER (upper(prefix_id) NOT IN ('MR', 'MME', 'MLLE', 'MMME', 'AU', 'DR', 'NA', '0')) AS unknown_prefix
+           count(*) FILTER (upper(prefix_id) NOT IN ('MR', 'MME', 'MLLE', 'MMME', 'AU', 'DR', 'NA', '0'))
+               AS unknown_prefix
     FROM contacts
     UNION ALL BY NAME
     SELECT 'acts' AS table_name, count(*) AS "rows", count(DISTINCT contact_id) AS distinct_keys,

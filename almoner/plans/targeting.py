@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, DEFAULT_TRAINING, Appeal, Training
 from almoner.features.design import offending_values
-from almoner.models.scoring import CURRENT
+from almoner.models.scoring import CURRENT, decide
 from almoner.models.training import as_scorecard, train_amount, train_response
-from almoner.plans.inputs import decide, read_features, read_scores
+from almoner.plans.inputs import read_features, read_scores
 from almoner.reports.planning import mailing_size
 from almoner.runtime.staging import checkpointed, concurrently
 from almoner.sources.decision_file import read_decision_file, write_decision_file
@@ -40,10 +40,7 @@ def campaign_targeting(
             lambda: save_trained(train_amount(features, training), folder),
         ],
     )
-    scores = write_table(decide(features, as_scorecard(response, amount), appeal), folder, "scores")
-    write_decision_file(scores, folder)
-    _summarise(scores, folder, appeal)
-    return scores
+    return _hand_over(decide(features, as_scorecard(response, amount), appeal.cost), folder, appeal)
 
 
 def score_campaign(
@@ -75,10 +72,7 @@ def score_with_saved_models(
     """
     folder = output_folder(spark, output)
     card = as_scorecard(load_model(spark, models, "response"), load_model(spark, models, "amount"))
-    scores = write_table(decide(read_features(spark, source, appeal, check_key=True), card, appeal), folder, "scores")
-    write_decision_file(scores, folder)
-    _summarise(scores, folder, appeal)
-    return scores
+    return _hand_over(decide(read_features(spark, source, appeal, check_key=True), card, appeal.cost), folder, appeal)
 
 
 def decision_file_export(
@@ -116,6 +110,13 @@ def solicit_count(
     return mailing_size(read_scores(spark, source, appeal, scorecard))
 
 
+def _hand_over(scores: DataFrame, folder: str, appeal: Appeal) -> DataFrame:
+    stored = write_table(scores, folder, "scores")
+    write_decision_file(stored, folder)
+    _summarise(stored, folder, appeal)
+    return stored
+
+
 def _summarise(scores: DataFrame, folder: str, appeal: Appeal) -> None:
     figures = mailing_size(scores).first().asDict()
     write_report(scores.sparkSession, {"as_of": str(appeal.as_of), "cost": appeal.cost} | figures, folder, "summary")

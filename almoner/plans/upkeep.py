@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT_APPEAL, Appeal
-from almoner.features import changes
 from almoner.features.design import IS_TO_SCORE
 from almoner.features.incremental import first_build, refreshed_rows
 from almoner.features.summaries import summarise_payments, summarise_solicitations
 from almoner.features.table import FEATURES, MEMBER_COLUMNS, derive_features, labelled_members, with_salutation
 from almoner.functions.columns import literal
-from almoner.models.scoring import CURRENT, load_scorecard
-from almoner.plans.inputs import FEATURE_TABLES, decide
+from almoner.models.scoring import CURRENT, decide, load_scorecard
+from almoner.plans.inputs import FEATURE_TABLES
 from almoner.runtime.staging import checkpointed
+from almoner.sources import changes
 from almoner.sources.outputs import Location, output_folder
 from almoner.sources.stored import BatchLog, KeyedTable, Ledger, content_label
 from almoner.sources.tables import Source, read_tables
@@ -136,7 +136,7 @@ def decision_changes(
 
     def run(name: str, paid: DataFrame, known: DataFrame) -> DataFrame:
         summaries = with_salutation(members, known).join(summarise_payments(paid, appeal), "contact_id", "left")
-        scores = decide(derive_features(summaries, appeal), card, appeal)
+        scores = decide(derive_features(summaries, appeal), card, appeal.cost)
         return scores.selectExpr("contact_id", f"score AS {name}_score", f"solicit AS {name}_solicit")
 
     corrected = changes.apply_corrections(payments, corrections).where("NOT is_void")

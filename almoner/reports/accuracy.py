@@ -54,7 +54,9 @@ def amount_accuracy(trial: Trial) -> DataFrame:
 def reliability(trial: Trial, bands: int) -> DataFrame:
     """Predicted and observed giving rates in equally wide probability bands, numbered from 0."""
     band = only_if("prob IS NOT NULL", f"int(least(floor(prob * {bands}), {bands - 1}))")
-    figures = named(num_contacts="count(prob)", responders="sum(gave)", mean_prob="avg(prob)", response_rate="avg(gave)")
+    figures = named(
+        num_contacts="count(prob)", responders="sum(gave)", mean_prob="avg(prob)", response_rate="avg(gave)"
+    )
     return trial.scores().groupBy("scorecard", *named(band=band)).agg(*figures).where("num_contacts > 0")
 
 

@@ -50,8 +50,6 @@ def _audit(name: str, rows: DataFrame, row_checks: dict[str, str], known: DataFr
     if known is not None:
         by_contact = by_contact.join(known, "contact_id", "left")
         totals["no_contact"] = "sum(if(has_contact, 0, rows))"
-    return (
-        by_contact.agg(*named(**{check: or_zero(found) for check, found in totals.items()}))
-        .selectExpr(f"explode(map({', '.join(f'{literal(check)}, {check}' for check in totals)})) AS (check_name, found)")
-        .selectExpr(f"{literal(name)} AS table_name", "check_name", "found")
-    )
+    found = ", ".join(f"{literal(check)}, {or_zero(count)}" for check, count in totals.items())
+    checks = by_contact.agg(*named(checks=f"map({found})"))
+    return checks.selectExpr(f"{literal(name)} AS table_name", "explode(checks) AS (check_name, found)")

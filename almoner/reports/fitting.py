@@ -44,7 +44,9 @@ def correlation_table(spark: SparkSession, names: Sequence[str], moments: Moment
 def path_table(spark: SparkSession, models: Iterable[FittedModel]) -> DataFrame:
     """One row per step of a penalty path and term."""
     rows = [
-        (step, term, model.penalty, weight) for step, model in enumerate(models) for term, weight in model.weights.items()
+        (step, term, model.penalty, weight)
+        for step, model in enumerate(models)
+        for term, weight in model.weights.items()
     ]
     return small_table(spark, rows, "step int, term_name string, penalty double, coefficient double")
 

@@ -31,7 +31,8 @@ def response_by_fifths(features: DataFrame, cost: float) -> DataFrame:
     )
 
     def fifth(measure: str) -> str:
-        reached = [f"if({name} >= {literal(low)}, {number}, 1)" for name, number, low in lower_bounds if name == measure]
+        own = [(number, low) for name, number, low in lower_bounds if name == measure]
+        reached = [f"if({measure} >= {literal(low)}, {number}, 1)" for number, low in own]
         return f"array_max(array({', '.join(['1', *reached])}))"
 
     return (
@@ -68,10 +69,11 @@ def segment_donors(profiles: DataFrame, as_of: date, segments: int, seed: int) -
 
     means = {f"{measure}_centre": f"avg({measure})" for measure in MEASURES}
     means |= {f"mean_{feature}": f"avg({feature})" for feature in MEASURES.values()}
+    by_falling_size = "row_number() OVER (ORDER BY num_donors DESC, first_id)"
     centres = checkpointed(
         assigned.groupBy("cluster")
         .agg(*named(num_donors="count(*)", first_id="min(contact_id)", **means))
-        .selectExpr("cluster", "row_number() OVER (ORDER BY num_donors DESC, first_id) AS segment", "num_donors", *means)
+        .selectExpr("cluster", f"{by_falling_size} AS segment", "num_donors", *means)
     )
     members = assigned.join(F.broadcast(centres), "cluster").select("contact_id", "segment")
     return Segmentation(members, centres.drop("cluster"))

@@ -10,9 +10,8 @@ from almoner.sources.schemas import CONTACT_FIELDS, PAYMENT_FIELDS
 
 def extracted_versions(contacts: DataFrame) -> DataFrame:
     """Contacts as versions that any update supersedes."""
-    return contacts.selectExpr(
-        "id", *CONTACT_FIELDS, "false AS is_deleted", "cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id"
-    )
+    no_update = named(is_deleted="false", changed_at="cast(NULL AS timestamp_ntz)", update_id="bigint(NULL)")
+    return contacts.select("id", *CONTACT_FIELDS, *no_update)
 
 
 def updated_versions(updates: DataFrame) -> DataFrame:
@@ -50,7 +49,8 @@ def apply_corrections(payments: DataFrame, corrections: DataFrame) -> DataFrame:
         f"new_{name}": f"max({only_if(f'{name} IS NOT NULL', f'struct(corrected_at, correction_id, {name})')}).{name}"
         for name in PAYMENT_FIELDS
     }
-    net = corrections.distinct().groupBy("act_id").agg(*named(voided="bool_or(is_void)", corrections="count(*)", **latest))
+    effect = named(voided="bool_or(is_void)", corrections="count(*)", **latest)
+    net = corrections.distinct().groupBy("act_id").agg(*effect)
     return payments.join(net, "act_id", "left").selectExpr(
         "act_id",
         *(f"coalesce(new_{name}, {name}) AS {name}" for name in PAYMENT_FIELDS),

@@ -11,8 +11,7 @@ from almoner.config import DEFAULT_APPEAL, Appeal
 from almoner.features.design import IS_TO_SCORE
 from almoner.features.summaries import merge_summaries, payment_entries, solicitation_entries, summarise_payments
 from almoner.features.table import derive_features, feature_columns, member_backgrounds
-from almoner.models.scoring import CURRENT, load_scorecard
-from almoner.plans.inputs import decide
+from almoner.models.scoring import CURRENT, decide, load_scorecard
 from almoner.runtime.staging import checkpointed, small_table
 from almoner.sources.outputs import Location, output_folder
 from almoner.sources.stored import KeyedTable
@@ -62,7 +61,7 @@ def stream_rescoring(
     summaries = summarise_payments(read_feed(spark, source, "acts", pace), appeal)
 
     def rescore(paid: DataFrame, join_type: str) -> DataFrame:
-        return decide(derive_features(members.join(paid, "contact_id", join_type), appeal), card, appeal)
+        return decide(derive_features(members.join(paid, "contact_id", join_type), appeal), card, appeal.cost)
 
     unpaid = rescore(small_table(spark, [], summaries.schema.toDDL()), "left")
     stored = KeyedTable(spark, f"{folder}/scores", ["contact_id"], unpaid.schema)

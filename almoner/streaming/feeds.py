@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.errors import InputError
 from almoner.runtime.staging import checkpointed
 from almoner.sources.outputs import Location
 from almoner.sources.tables import read_table
@@ -44,6 +45,8 @@ DEFAULT_PACE = Pace()
 
 def read_feed(spark: SparkSession, source: Location, name: str, pace: Pace) -> DataFrame:
     """The table ``name`` of a folder as a stream, once its files have passed the declared schema."""
+    if not isinstance(source, Location):
+        raise InputError("a feed must be read from a folder of Parquet tables")
     reader = spark.readStream.schema(read_table(spark, source, name).schema)
     if pace.files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)

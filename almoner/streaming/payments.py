@@ -8,10 +8,10 @@ and the ids of all payments ever made stay in Parquet files instead of live stat
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, Appeal
-from almoner.features.gifts import gift_days, gift_rows
+from almoner.features.gifts import gift_rows
 from almoner.functions.codes import ACT_KIND, ascii_upper
 from almoner.functions.columns import flag, literal, named
-from almoner.functions.numbers import cents, or_zero
+from almoner.functions.numbers import total
 from almoner.operators.intervals import number_runs
 from almoner.sources.outputs import Location, output_folder
 from almoner.sources.stored import KeyedTable, Ledger
@@ -46,13 +46,14 @@ def stream_monthly_revenue(
         act_month="trunc(act_date, 'month')",
         act_kind=ACT_KIND,
         num_acts="1",
-        cents=or_zero(cents("amount")),
+        revenue="amount",
         late_acts=flag(f"datediff(date(booked_at), act_date) > {late_after_days}"),
     )
     entries = read_feed(spark, source, "acts", pace).where("act_date IS NOT NULL").select("act_id", *entry)
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*named(num_acts="sum(num_acts)", cents="sum(cents)", late_acts="sum(late_acts)"))
+        sums = named(num_acts="sum(num_acts)", revenue=total("revenue"), late_acts="sum(late_acts)")
+        return rows.groupBy(*key).agg(*sums)
 
     counted = Ledger(spark, f"{folder}/counted", ["act_id"], entries.schema)
     totals = KeyedTable(spark, f"{folder}/totals", key, add_up(entries).schema)
@@ -62,7 +63,7 @@ def stream_monthly_revenue(
         totals.upsert(label, add_up(totals.read(additions).unionByName(additions)))
 
     follow(entries, f"{folder}/progress", pace, take_batch)
-    return totals.read().selectExpr(*key, "num_acts", "round(cents / 100, 2) AS revenue", "late_acts")
+    return totals.read().selectExpr(*key, "num_acts", "round(revenue, 2) AS revenue", "late_acts")
 
 
 def stream_giving_spells(
@@ -90,23 +91,20 @@ def stream_giving_spells(
         spells.upsert(label, _join_spells(spells.read(additions).unionByName(additions), lapse_days))
 
     follow(gifts, f"{folder}/progress", pace, take_batch)
-    return spells.read().selectExpr(
-        "contact_id",
-        "first_date",
-        "last_date",
-        "num_gifts",
-        "cents / 100 AS total_amount",
-        f"datediff({literal(appeal.as_of)}, last_date) > {lapse_days} AS has_lapsed",
-    )
+    return spells.read().selectExpr("*", f"datediff({literal(appeal.as_of)}, last_date) > {lapse_days} AS has_lapsed")
 
 
 def _one_day_spells(gifts: DataFrame) -> DataFrame:
-    return gift_days(gifts).selectExpr(
-        "contact_id", "act_date AS first_date", "act_date AS last_date", "gifts AS num_gifts", "cents"
-    )
+    days = gifts.groupBy("contact_id", *named(first_date="act_date", last_date="act_date"))
+    return days.agg(*named(num_gifts="count(*)", total_amount=total("amount")))
 
 
 def _join_spells(spells: DataFrame, lapse_days: int) -> DataFrame:
     runs = number_runs(spells, "contact_id", "unix_date(first_date)", "unix_date(last_date)", lapse_days)
-    joined = named(first_date="min(first_date)", last_date="max(last_date)", num_gifts="sum(num_gifts)", cents="sum(cents)")
+    joined = named(
+        first_date="min(first_date)",
+        last_date="max(last_date)",
+        num_gifts="sum(num_gifts)",
+        total_amount=total("total_amount"),
+    )
     return runs.groupBy("contact_id", "run").agg(*joined).drop("run")

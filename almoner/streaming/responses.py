@@ -56,6 +56,5 @@ def _near(rows: DataFrame, day: str, other_day: str, days: int) -> Column:
 
 def _match(gifts: DataFrame, solicitations: DataFrame, days: int) -> DataFrame:
     pairs = join_within_days(gifts, "act_date", solicitations, "action_date", ["contact_id", "campaign_id"], days)
-    return pairs.selectExpr(
-        "act_id", "action_date", "contact_id", "campaign_id", "amount", "datediff(act_date, action_date) AS days_to_gift"
-    )
+    days_to_gift = "datediff(act_date, action_date) AS days_to_gift"
+    return pairs.selectExpr("act_id", "action_date", "contact_id", "campaign_id", "amount", days_to_gift)

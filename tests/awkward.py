@@ -79,7 +79,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return None if draw.random() < 0.05 else pick(EDGE_DAYS) + timedelta(pick(EDGE_DISTANCES))
 
     def recorded(dated: date | None) -> datetime:
-        return datetime.combine((dated or AS_OF) + timedelta(pick([0, 0, 1, 30, 31, 400, -9])), pick([time.min, time.max]))
+        delay = timedelta(pick([0, 0, 1, 30, 31, 400, -9]))
+        return datetime.combine((dated or AS_OF) + delay, pick([time.min, time.max]))
 
     def instant() -> datetime:
         return datetime(2018, pick([7, 8, 9]), 1)
@@ -103,7 +104,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         + tuple(pick([None, value]) for value in (contact(), day(), pick(AMOUNTS), pick(TYPES)))
         for number in range(700)
     ]
-    updates = [(number, pick([*CONTACTS, 900, 901]), instant(), draw.random() < 0.3, *record()) for number in range(400)]
+    old_and_new = [*CONTACTS, 900, 901]
+    updates = [(number, pick(old_and_new), instant(), draw.random() < 0.3, *record()) for number in range(400)]
+    launched = [("A", date(2016, 6, 1), "letter"), ("B", date(2017, 6, 1))]
     return {
         "cohort": [
             (member, pick([0, 0, 0, 1, 1, 1, 1, 2]), pick([0, 0, 0, 0, 1, 1, 2, None]), pick(AMOUNTS))
@@ -112,7 +115,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "contacts": [(member, *record()) for member in draw.sample(CONTACTS, 280)],
         "acts": with_copies(acts),
         "actions": with_copies([(contact(), sent, pick(CAMPAIGNS), recorded(sent)) for sent in dated(3000)]),
-        "campaigns": [("A", date(2016, 6, 1), "letter"), ("B", date(2017, 6, 1)), ("a",), ("É",), ("",), ("never sent",)],
+        "campaigns": [*launched, ("a",), ("É",), ("",), ("never sent",)],
         "scorecards": SCORECARDS,
         "contact_updates": with_copies(updates),
         "act_corrections": with_copies(corrections),

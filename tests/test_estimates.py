@@ -75,8 +75,9 @@ def test_heavy_contacts(spark, tables):
 
 
 def test_heavy_contacts_stand_out_among_more_contacts_than_counters(spark, many_partitions):
-    contact = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 WHEN id % 2001 = 2 THEN -3 ELSE id END AS contact_id"
-    found = rows_of(heavy_contacts(spark.range(0, 1_000_000, 1, 5).selectExpr(contact), "acts", share=0.001))
+    contact = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 WHEN id % 2001 = 2 THEN -3 ELSE id END"
+    acts = spark.range(0, 1_000_000, 1, 5).selectExpr(f"{contact} AS contact_id")
+    found = rows_of(heavy_contacts(acts, "acts", share=0.001))
     assert [row[1] for row in found] == [-2, -1]
     assert [row[2] for row in found] == pytest.approx([1001, 333_334], abs=250)
 

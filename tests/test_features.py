@@ -90,7 +90,11 @@ WORKED_BY_HAND = {
         "num_summer_donations": 2,
         "is_couple": 1,
     },
-    6: {"years_since_latest_donation": 298 / 365, "years_since_first_donation_ever": 298 / 365, "num_summer_donations": 2},
+    6: {
+        "years_since_latest_donation": 298 / 365,
+        "years_since_first_donation_ever": 298 / 365,
+        "num_summer_donations": 2,
+    },
 }
 
 
@@ -128,12 +132,14 @@ def test_a_broken_cohort_key_stops_the_job(spark, tmp_path, cohort, message):
 
 
 def test_key_check_counts_null_and_repeated_keys(spark, tmp_path):
-    source = write_tables(tmp_path, cohort=[(None, 1), (None, 0), (1, 1)], contacts=[(9,), (4,), (9,), (4,), (4,), (2,)])
+    contacts = [(9,), (4,), (9,), (4,), (4,), (2,)]
+    source = write_tables(tmp_path, cohort=[(None, 1), (None, 0), (1, 1)], contacts=contacts)
     assert rows_of(unique_key_check(spark, source)) == [("cohort", 3, 1, 2, 0, None), ("contacts", 6, 3, 0, 2, 4)]
 
 
 def test_missing_and_mistyped_columns_stop_the_job(spark, six_contacts):
-    pq.write_table(pa.table({"contact_id": [1], "amount": ["ten"], "act_type_id": ["DO"]}), six_contacts / "acts.parquet")
+    acts = pa.table({"contact_id": [1], "amount": ["ten"], "act_type_id": ["DO"]})
+    pq.write_table(acts, six_contacts / "acts.parquet")
     with pytest.raises(InputError, match="act_date is missing.*amount is string"):
         donor_features(spark, six_contacts)
 
@@ -150,10 +156,7 @@ def test_each_cohort_is_stored_in_order_and_a_rerun_replaces_it(spark, awkward,
     donor_features(spark, awkward, tmp_path)
     donor_features(spark, tiny, tmp_path)
     folders = sorted((tmp_path / "features").glob("calibration=*"))
-    amounts = [
-        [amount for file in sorted(folder.glob("*.parquet")) for amount in pq.read_table(file)["final_amount"].to_pylist()]
-        for folder in folders
-    ]
+    amounts = [pq.read_table(sorted(folder.glob("*.parquet")))["final_amount"].to_pylist() for folder in folders]
     assert [folder.name for folder in folders] == ["calibration=0", "calibration=1"]
     assert all(column == sorted(column) for column in amounts)
     assert sum(map(len, amounts)) == pq.read_metadata(tiny / "cohort.parquet").num_rows

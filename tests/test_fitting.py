@@ -82,7 +82,8 @@ def test_every_step_of_the_path_is_a_minimum(spark, small):
     rows = usable_rows("response", small)
     terms, labels = rows[Response.terms].to_numpy(), rows.will_donate.to_numpy()
     listed = training.response_penalty_path(spark, small).toPandas()
-    path = listed.pivot(index="step", columns="term_name", values="coefficient")[["intercept", *Response.terms]].to_numpy()
+    by_step = listed.pivot(index="step", columns="term_name", values="coefficient")
+    path = by_step[["intercept", *Response.terms]].to_numpy()
     penalties = listed.groupby("step").penalty.max().to_numpy()[:, None]
     residuals = labels - sigmoid(path @ with_ones(terms).T)
     pull = residuals @ ((terms - terms.mean(axis=0)) / terms.std(axis=0)) / len(labels)
@@ -137,7 +138,7 @@ def test_a_constant_amount_leaves_the_intercept_and_one_class_is_an_error(spark,
     weights = dict(training.amount_elastic_net_fit(spark, source).collect())
     assert weights.pop("intercept") == pytest.approx(np.log(20)) and set(weights.values()) == {0}
     assert training.train_amount_model(spark, source).first().predicted_amount == pytest.approx(20)
-    assert training.penalty_grid(spark, source).isEmpty()
+    assert training.penalty_grid(spark, source).isEmpty() and training.amount_cv_curve(spark, source).isEmpty()
     with pytest.raises(InputError, match="both classes"):
         training.response_lasso_fit(spark, source)
 

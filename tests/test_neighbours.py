@@ -87,7 +87,11 @@ def test_a_radius_reaches_the_leaf_of_every_point_inside_it(points, radius):
     assert set(zip(rows, tree.leaf_of(points)[others])) <= reached
 
 
-@pytest.mark.parametrize("donations, pairs", [([0, 0, 1], []), ([0, 0], []), ([0, 1, 0, 1], [(1, 3), (3, 1)]), ([0, 0, 1, 1, 1], [(0, 1), (1, 0)])])
+@pytest.mark.parametrize(
+    "donations, pairs",
+    [([0, 0, 1], []), ([0, 0], []), ([0, 1, 0, 1], [(1, 3), (3, 1)]), ([0, 0, 1, 1, 1], [(0, 1), (1, 0)])],
+    ids=["one donor", "no donor", "a tie", "mostly donors"],
+)
 def test_a_tiny_minority_gets_the_neighbours_there_are(spark, tmp_path, donations, pairs):
     source = write_tables(tmp_path, cohort=[(number, 1, gave) for number, gave in enumerate(donations)])
     assert rows_of(minority_neighbours(spark, source)) == [(contact, 1, other, 0.0) for contact, other in pairs]

@@ -38,6 +38,7 @@ def test_totals_by_value_cover_every_magnitude_and_null(spark):
 
 
 def test_a_long_span_bridges_the_short_ones_inside_it(spark):
-    spans = spark.createDataFrame([(1, 0, 100), (1, 5, 6), (1, 110, 110), (1, 121, 130), (2, 7, 7)], "key int, a int, b int")
+    rows = [(1, 0, 100), (1, 5, 6), (1, 110, 110), (1, 121, 130), (2, 7, 7)]
+    spans = spark.createDataFrame(rows, "key int, a int, b int")
     runs = number_runs(spans, "key", "a", "b", max_gap=10).orderBy("key", "a").collect()
     assert [row.run for row in runs] == [0, 0, 0, 1, 0]

@@ -81,7 +81,8 @@ def test_profit_interval_is_near_that_of_resampling_the_rows(spark, tables):
         gains = np.where(rows.solicit == 1, rows.gift - 2, 0)
         sums = np.random.default_rng(0).choice(gains, (5000, len(gains))).sum(axis=1)
         assert profit == pytest.approx(gains.sum())
-        assert interval == pytest.approx(np.quantile(sums, [0.025, 0.975]), abs=0.25 * gains.std() * math.sqrt(len(gains)))
+        standard_error = gains.std() * math.sqrt(len(gains))
+        assert interval == pytest.approx(np.quantile(sums, [0.025, 0.975]), abs=standard_error / 4)
 
 
 def test_interval_is_skewed_by_one_huge_value_and_empty_without_spread(spark):

@@ -33,7 +33,8 @@ def test_segments_are_as_tight_as_the_best_of_ten_runs(spark, tables, tmp_path):
     distances = squared_distances(points, centres)
 
     random = np.random.default_rng(0)
-    assert distances[np.arange(len(points)), donors.segment - 1].sum() < 1.01 * min(converged_cost(points, random) for _ in range(10))
+    best_of_ten = min(converged_cost(points, random) for _ in range(10))
+    assert distances[np.arange(len(points)), donors.segment - 1].sum() < 1.01 * best_of_ten
     assert np.mean(distances.argmin(axis=1) + 1 == donors.segment) > 0.99
 
     stored = pd.read_parquet(tmp_path / "segments").sort_values("segment")

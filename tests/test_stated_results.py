@@ -73,9 +73,8 @@ def test_job_gives_the_stated_result(spark, tables, job):
 
 def test_decision_changes_are_the_difference_between_two_full_runs(spark, tables):
     old = stated("score_campaign", tables, acts=query("SELECT DISTINCT * FROM acts", tables))
-    new = stated(
-        "score_campaign", tables, acts=stated("act_corrections_merge", tables), contacts=stated("contact_upsert", tables)
-    )
+    changed_tables = {"acts": stated("act_corrections_merge", tables), "contacts": stated("contact_upsert", tables)}
+    new = stated("score_campaign", tables, **changed_tables)
     before = {row["contact_id"]: row for row in old.to_pylist()}
     changed = [
         {

@@ -20,7 +20,15 @@ def rows(spark):
 
 def test_a_batch_replaces_all_rows_of_its_keys_also_across_snapshots(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "BATCHES_PER_SNAPSHOT", 3)
-    batches = [[(1, "a"), (2, "b"), (2, "c")], [(1, "d"), (1, "e")], [], [(3, "f")], [(2, "g")], [(2, "h"), (1, "i")], []]
+    batches = [
+        [(1, "a"), (2, "b"), (2, "c")],
+        [(1, "d"), (1, "e")],
+        [],
+        [(3, "f")],
+        [(2, "g")],
+        [(2, "h"), (1, "i")],
+        [],
+    ]
     expected = []
     for number, batch in enumerate(batches):
         table = KeyedTable(spark, str(tmp_path), ["key"])

@@ -46,7 +46,8 @@ def test_scores_follow_from_the_saved_models(spark, small, run):
 def test_run_hands_over_the_list_the_count_and_the_quarantine(spark, small, run):
     folder, scores = run
     decisions = scores["solicit"].to_pylist()
-    expected = [f"{contact}\t{'NA' if choice is None else choice}" for contact, choice in zip(scores["contact_id"], decisions)]
+    written = {0: "0", 1: "1", None: "NA"}
+    expected = [f"{contact}\t{written[choice]}" for contact, choice in zip(scores["contact_id"], decisions)]
     assert decision_lines(folder) == expected
     assert json.loads((folder / "summary.json").read_text())["solicited"] == decisions.count(1)
     assert_same_rows(spark.read.parquet(str(folder / "quarantine")), stated("model_input_quarantine", small))
@@ -96,8 +97,8 @@ def test_decision_list_is_ordered_across_files(spark, many_partitions, tmp_path)
 
 
 def test_command_line_runs_the_whole_job(spark, awkward, tmp_path):
-    options = ["--source", str(awkward), "--output", str(tmp_path), "--as-of", "2019-01-01", "--cost", "3", "--seed", "4"]
-    assert main(["campaign_targeting", *options, "--export", "csv"]) == 0
+    settings = ["--as-of", "2019-01-01", "--cost", "3", "--seed", "4", "--season-months", "11", "12", "--export", "csv"]
+    assert main(["campaign_targeting", "--source", str(awkward), "--output", str(tmp_path), *settings]) == 0
     summary = json.loads((tmp_path / "summary.json").read_text())
     exported = pd.concat(map(pd.read_csv, (tmp_path / "campaign_targeting_result").glob("*.csv")))
     assert (summary["as_of"], summary["cost"]) == ("2019-01-01", 3)

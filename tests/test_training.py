@@ -1,7 +1,6 @@
 """Whole training runs: what they learn, what they keep and what they may not look at."""
 
 import json
-from datetime import date
 
 import numpy as np
 import pandas as pd
