@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from almoner.config import Appeal
 from almoner.features.summaries import add_summaries, summarise_history
 from almoner.features.table import FEATURES, feature_columns, labelled_members, with_salutation
-from almoner.runtime.staging import checkpointed
+from almoner.runtime.staging import broadcast_if_small, checkpointed
 
 
 def first_build(
@@ -22,7 +22,7 @@ def refreshed_rows(
     stored_rows_of: Callable[[DataFrame], DataFrame], acts: DataFrame, actions: DataFrame, appeal: Appeal
 ) -> DataFrame:
     """New rows for the members that newly recorded ``acts`` and ``actions`` touch, however old their dates."""
-    additions = checkpointed(summarise_history(acts, actions, appeal))
+    additions = broadcast_if_small(checkpointed(summarise_history(acts, actions, appeal)))
     return _with_features(add_summaries(stored_rows_of(additions).drop(*FEATURES), additions), appeal)
 
 

@@ -50,11 +50,9 @@ def strongest_reasons(features: DataFrame, card: Scorecard, cost: float, reasons
     The terms are sorted within the row, so nothing is shuffled. Ties go to the first name.
     """
     rows = _with_contributions(score(features.where(IS_TO_SCORE), card, cost), card, "prob", "contact_id")
-    entries = [
-        f"struct(-{denoised(f'abs(contributions[{place}])')}, {literal(term)}, contributions[{place}])"
-        for place, term in enumerate(card.response_terms)
-    ]
-    entry_type = "struct<weakness: double, term_name: string, contribution: double>"
-    strongest = f"slice(sort_array(cast(array({', '.join(entries)}) AS array<{entry_type}>)), 1, {reasons})"
-    listed = rows.selectExpr("contact_id", f"posexplode({strongest}) AS (place, reason)")
-    return listed.selectExpr("contact_id", "place + 1 AS reason_rank", "reason.term_name", "reason.contribution")
+    entry = f"struct(-{denoised('abs(contribution)')} AS weakness, term AS term, contribution AS contribution)"
+    strongest = f"slice(sort_array(transform(contributions, (contribution, term) -> {entry})), 1, {reasons})"
+    names = f"cast(array({', '.join(map(literal, card.response_terms))}) AS array<string>)"
+    return rows.selectExpr("contact_id", f"posexplode({strongest}) AS (place, reason)").selectExpr(
+        "contact_id", "place + 1 AS reason_rank", f"{names}[reason.term] AS term_name", "reason.contribution"
+    )

@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
+MAX_BROADCAST_BYTES = 16 * 2**20
+BYTES_PER_VALUE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +43,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Stored rows of fixed-width columns, marked for broadcast if a count shows them to be few.
+
+    Spark does not know the size of a checkpoint, and would shuffle a huge table to join a few rows to it.
+    """
+    size = stored.count() * BYTES_PER_VALUE * (len(stored.columns) + 1)
+    return stored.hint("broadcast") if size <= MAX_BROADCAST_BYTES else stored
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

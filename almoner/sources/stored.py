@@ -80,7 +80,9 @@ class Ledger(BatchLog):
             fresh = rows.distinct()
             if self.labels:
                 low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-                fresh = fresh.join(self.read().where(F.col(self.key[0]).between(low, high)), self.key, "left_anti")
+                nearby = self.read().where(F.col(self.key[0]).between(low, high))
+                # The semi-join can broadcast a small batch, where the anti-join alone would shuffle the ledger.
+                fresh = fresh.join(nearby.join(fresh, self.key, "left_semi"), self.key, "left_anti")
             self.append(label, fresh.select(*rows.columns))
         return self.read_batch(label)
 

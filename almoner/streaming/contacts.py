@@ -12,7 +12,7 @@ from almoner.features.design import IS_TO_SCORE
 from almoner.features.summaries import merge_summaries, payment_entries, solicitation_entries, summarise_payments
 from almoner.features.table import derive_features, feature_columns, member_backgrounds
 from almoner.models.scoring import CURRENT, decide, load_scorecard
-from almoner.runtime.staging import checkpointed, small_table
+from almoner.runtime.staging import broadcast_if_small, checkpointed, small_table
 from almoner.sources.outputs import Location, output_folder
 from almoner.sources.stored import KeyedTable
 from almoner.sources.tables import read_tables
@@ -68,7 +68,7 @@ def stream_rescoring(
     stored.upsert("no-payments", unpaid)
 
     def take_batch(label: str, changed: DataFrame) -> None:
-        stored.upsert(label, rescore(changed, "inner"))
+        stored.upsert(label, rescore(broadcast_if_small(changed), "inner"))
 
     follow_changes(summaries, f"{folder}/progress", pace, take_batch)
     return stored.read()
