@@ -11,8 +11,8 @@ from almoner.runtime.staging import checkpointed
 
 # A quantile's rank is off by at most the number of rows over this.
 QUANTILE_ACCURACY = 5000
-# 2 ** 14 HyperLogLog registers give a relative standard error of 0.8%.
-REGISTER_BITS = 14
+# 2 ** 15 HyperLogLog registers give a relative standard error of 0.6%.
+REGISTER_BITS = 15
 TILES_PER_SIDE = 8
 # Frequent-item sketches are merged in this many groups before the last merge.
 MERGE_GROUPS = 256
