@@ -1,29 +1,47 @@
 """Feature rows that carry their summaries, so that new history can be added without the old."""
 
 from collections.abc import Callable
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from almoner.config import Appeal
 from almoner.features.summaries import add_summaries, summarise_history
-from almoner.features.table import FEATURES, feature_columns, labelled_members, with_salutation
+from almoner.features.table import FEATURES, feature_columns, member_summaries
+from almoner.functions.columns import literal
 from almoner.runtime.staging import broadcast_if_small, checkpointed
 
 
-def first_build(
-    cohort: DataFrame, acts: DataFrame, actions: DataFrame, contacts: DataFrame, appeal: Appeal
-) -> DataFrame:
+class History(NamedTuple):
+    """Payments and solicitations, selected by when they were recorded and not by when they happened."""
+
+    acts: DataFrame
+    actions: DataFrame
+
+    def recorded_until(self, instant: datetime) -> "History":
+        return self._recorded(f"<= {literal(instant)}")
+
+    def recorded_after(self, instant: datetime) -> "History":
+        return self._recorded(f"> {literal(instant)}")
+
+    def last_recorded(self) -> datetime | None:
+        instants = self.acts.select("booked_at").union(self.actions.select("logged_at"))
+        return instants.selectExpr("max(booked_at)").first()[0]
+
+    def _recorded(self, comparison: str) -> "History":
+        return History(self.acts.where(f"booked_at {comparison}"), self.actions.where(f"logged_at {comparison}"))
+
+
+def first_build(cohort: DataFrame, contacts: DataFrame, history: History, appeal: Appeal) -> DataFrame:
     """One row per cohort row with labels, salutation, summaries and features."""
-    members = with_salutation(labelled_members(cohort), contacts)
-    return _with_features(members.join(summarise_history(acts, actions, appeal), "contact_id", "left"), appeal)
+    return _with_features(member_summaries(cohort, *history, contacts, appeal), appeal)
 
 
-def refreshed_rows(
-    stored_rows_of: Callable[[DataFrame], DataFrame], acts: DataFrame, actions: DataFrame, appeal: Appeal
-) -> DataFrame:
-    """New rows for the members that newly recorded ``acts`` and ``actions`` touch, however old their dates."""
-    additions = broadcast_if_small(checkpointed(summarise_history(acts, actions, appeal)))
-    return _with_features(add_summaries(stored_rows_of(additions).drop(*FEATURES), additions), appeal)
+def refreshed_rows(look_up: Callable[[DataFrame], DataFrame], new: History, appeal: Appeal) -> DataFrame:
+    """New rows for the members that ``new`` history touches, however old its dates."""
+    additions = broadcast_if_small(checkpointed(summarise_history(*new, appeal)))
+    return _with_features(add_summaries(look_up(additions).drop(*FEATURES), additions), appeal)
 
 
 def _with_features(summaries: DataFrame, appeal: Appeal) -> DataFrame:

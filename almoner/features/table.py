@@ -72,20 +72,27 @@ def member_backgrounds(cohort: DataFrame, actions: DataFrame, contacts: DataFram
     return members.join(summarise_solicitations(actions, appeal), "contact_id", "left")
 
 
+def member_summaries(
+    cohort: DataFrame, acts: DataFrame, actions: DataFrame, contacts: DataFrame, appeal: Appeal
+) -> DataFrame:
+    """Member backgrounds with the payment summary beside them.
+
+    Each table is scanned once, and the large ones are reduced to a row per contact before any join.
+    """
+    backgrounds = member_backgrounds(cohort, actions, contacts, appeal)
+    return backgrounds.join(summarise_payments(acts, appeal), "contact_id", "left")
+
+
 def derive_features(summaries: DataFrame, appeal: Appeal) -> DataFrame:
-    """The feature table, from member backgrounds that have the payment summary beside them."""
+    """The feature table that member summaries stand for."""
     return summaries.selectExpr(*MEMBER_COLUMNS, *feature_columns(appeal, *FEATURES))
 
 
 def build_features(
     cohort: DataFrame, acts: DataFrame, actions: DataFrame, contacts: DataFrame, appeal: Appeal = DEFAULT_APPEAL
 ) -> DataFrame:
-    """One row per cohort row, with or without history.
-
-    Each table is scanned once, and the large ones are reduced to a row per contact before any join.
-    """
-    backgrounds = member_backgrounds(cohort, actions, contacts, appeal)
-    return derive_features(backgrounds.join(summarise_payments(acts, appeal), "contact_id", "left"), appeal)
+    """One row per cohort row, with or without history."""
+    return derive_features(member_summaries(cohort, acts, actions, contacts, appeal), appeal)
 
 
 def build_payment_features(cohort: DataFrame, acts: DataFrame, appeal: Appeal, *names: str) -> DataFrame:

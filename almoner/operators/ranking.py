@@ -19,6 +19,7 @@ from almoner.functions.draws import random_bits
 from almoner.runtime.staging import checkpointed
 
 SLICE = "_slice"
+ROWS_PER_SLICE = 2**16
 SLICES_PER_PARTITION = 8
 VALUE_SLICES_PER_LOG_UNIT = 1024
 
@@ -51,9 +52,9 @@ def accumulate_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column
 
 def accumulate_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **amounts: str) -> DataFrame:
     """Running totals along any order. End ``order`` with a unique column, so that ties spread out too."""
-    ranges = rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
-    # Range bounds are sampled anew by every run of a plan, so the slices are stored before they are used.
-    return accumulate_slices(checkpointed(ranges), by, order, **amounts)
+    sliced = rows.orderBy(*by, *order).withColumn(SLICE, F.expr(f"monotonically_increasing_id() div {ROWS_PER_SLICE}"))
+    # Every run of a sort draws new partition bounds, so the slices are stored before they are used.
+    return accumulate_slices(checkpointed(sliced), by, order, **amounts)
 
 
 def accumulate_by_value(rows: DataFrame, by: Sequence[str], value: str, **amounts: str) -> DataFrame:

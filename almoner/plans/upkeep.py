@@ -9,14 +9,12 @@ from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT_APPEAL, Appeal
 from almoner.features.design import IS_TO_SCORE
-from almoner.features.incremental import first_build, refreshed_rows
+from almoner.features.incremental import History, first_build, refreshed_rows
 from almoner.features.summaries import summarise_payments, summarise_solicitations
 from almoner.features.table import FEATURES, MEMBER_COLUMNS, derive_features, labelled_members, with_salutation
-from almoner.functions.columns import literal
 from almoner.models.scoring import CURRENT, decide, load_scorecard
 from almoner.plans.inputs import FEATURE_TABLES
 from almoner.runtime.staging import checkpointed
@@ -46,7 +44,7 @@ def contact_upsert(
     bounds = sorted({low + (high + 1 - low) * part // batches for part in range(batches + 1)})
     for first, end in pairwise(bounds):
         incoming = changes.updated_versions(updates.where(f"update_id BETWEEN {first} AND {end - 1}"))
-        merged = changes.newest_versions(stored.read(incoming).unionByName(incoming))
+        merged = changes.newest_versions(stored.look_up(incoming).unionByName(incoming))
         stored.upsert(f"{delivery}-ids-{first}-to-{end - 1}", merged)
     return changes.living_contacts(stored.read())
 
@@ -69,7 +67,7 @@ def act_corrections_merge(spark: SparkSession, source: Source, output: Location
     for delivery in received.labels:
         if delivery not in stored.labels:
             fresh = received.read_batch(delivery)
-            touched = checkpointed(stored.read(fresh))
+            touched = checkpointed(stored.look_up(fresh))
             unmatched.append(delivery, fresh.join(touched, "act_id", "left_anti"))
             stored.upsert(delivery, changes.apply_corrections(touched, received.read()))
     return stored.read().where("NOT is_void").drop("is_void")
@@ -86,31 +84,32 @@ def feature_table_refresh(
     """Keep a stored feature table current as rows are recorded, without rereading the old history.
 
     The table, ``features_as_of_<date>``, remembers up to which instant of recording it has been
-    filled. A run takes in what was recorded since and upserts the contacts that this touches. It does
-    so in steps that end at each of ``dates``, by default the first days of January, April and July of
-    the as-of year, and a last step for all that is later. The very first step builds the table.
+    filled. A run picks out what was recorded since, so its source need hold nothing older, and upserts
+    the contacts that this touches. It does so in steps that end at each of ``dates``, by default the
+    first days of January, April and July of the as-of year, and a last step for all that is later.
+    The very first step builds the table.
     """
     cohort, acts, actions, contacts = read_tables(spark, source, *FEATURE_TABLES)
     stored = KeyedTable(spark, f"{output_folder(spark, output)}/features_as_of_{appeal.as_of}", ["contact_id"])
-    filled = datetime.fromisoformat(stored.labels[-1]) if stored.labels else None
-
     dates = dates or [date(appeal.as_of.year, month, 1) for month in (1, 4, 7)]
     ends = sorted({datetime.combine(day - timedelta(1), time.max) for day in dates})
-    recordings = acts.select(F.col("booked_at").alias("instant")).union(actions.select("logged_at"))
-    (latest,) = recordings.where(_recorded("instant", ends[-1], datetime.max)).agg(F.max("instant")).first()
-
-    for end in filter(None, [*ends, latest]):
-        if filled is None or filled < end:
-            new = acts.where(_recorded("booked_at", filled, end)), actions.where(_recorded("logged_at", filled, end))
-            rows = refreshed_rows(stored.read, *new, appeal) if filled else first_build(cohort, *new, contacts, appeal)
-            stored.upsert(end.isoformat().replace(":", ""), rows)
+    history = History(acts, actions)
+    if not stored.labels:
+        stored.upsert(_instant_label(ends[0]), first_build(cohort, contacts, history.recorded_until(ends[0]), appeal))
+
+    filled = datetime.fromisoformat(stored.labels[-1])
+    pending = History(*map(checkpointed, history.recorded_after(filled)))
+    latest = pending.last_recorded() or filled
+    for end in [*(end for end in ends if filled < end < latest), latest]:
+        if filled < end:
+            step = pending.recorded_after(filled).recorded_until(end)
+            stored.upsert(_instant_label(end), refreshed_rows(stored.look_up, step, appeal))
             filled = end
     return stored.read().select(*MEMBER_COLUMNS, *FEATURES)
 
 
-def _recorded(recorded_at: str, after: datetime | None, until: datetime) -> str:
-    upper = f"{recorded_at} <= {literal(until)}"
-    return upper if after is None else f"{recorded_at} > {literal(after)} AND {upper}"
+def _instant_label(instant: datetime) -> str:
+    return instant.isoformat().replace(":", "")
 
 
 def decision_changes(

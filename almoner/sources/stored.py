@@ -109,22 +109,28 @@ class KeyedTable:
             rows = rows.unionByName(self.read().join(rows, self.key, "left_anti"))
         self._log.append(label, rows)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
-        wanted = None if keys is None else keys.select(*self.key).distinct()
-
-        def batches(first: int, stop: int | None) -> DataFrame:
-            rows = self._log.read_range(first, stop)
-            return rows if wanted is None else rows.join(wanted, self.key, "left_semi").selectExpr(*rows.columns)
-
-        start = max(len(self.labels) - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        snapshot = batches(start, start + 1).drop("batch")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        start = self._last_snapshot
+        snapshot = self._log.read_range(start, start + 1).drop("batch")
         if len(self.labels) <= start + 1:
             return snapshot
-        changes = batches(start + 1, None)
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
-        return newest.unionByName(snapshot.join(changes, self.key, "left_anti"))
+        changes = self._log.read_range(start + 1, None)
+        return self._newest(changes).unionByName(snapshot.join(changes, self.key, "left_anti"))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``keys``."""
+        versions = self._log.read_range(self._last_snapshot, None)
+        wanted = versions.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        return self._newest(wanted.selectExpr(*versions.columns))
+
+    @property
+    def _last_snapshot(self) -> int:
+        return max(len(self.labels) - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest_batch = F.max("batch").over(Window.partitionBy(*self.key))
+        return versions.withColumn("_newest", newest_batch).where("batch = _newest").drop("batch", "_newest")
 
 
 def content_label(rows: DataFrame, key: str) -> str:

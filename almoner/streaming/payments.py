@@ -60,7 +60,7 @@ def stream_monthly_revenue(
 
     def take_batch(label: str, rows: DataFrame) -> None:
         additions = add_up(counted.admit(label, rows))
-        totals.upsert(label, add_up(totals.read(additions).unionByName(additions)))
+        totals.upsert(label, add_up(totals.look_up(additions).unionByName(additions)))
 
     follow(entries, f"{folder}/progress", pace, take_batch)
     return totals.read().selectExpr(*key, "num_acts", "round(revenue, 2) AS revenue", "late_acts")
@@ -88,7 +88,7 @@ def stream_giving_spells(
 
     def take_batch(label: str, rows: DataFrame) -> None:
         additions = _one_day_spells(counted.admit(label, rows))
-        spells.upsert(label, _join_spells(spells.read(additions).unionByName(additions), lapse_days))
+        spells.upsert(label, _join_spells(spells.look_up(additions).unionByName(additions), lapse_days))
 
     follow(gifts, f"{folder}/progress", pace, take_batch)
     return spells.read().selectExpr("*", f"datediff({literal(appeal.as_of)}, last_date) > {lapse_days} AS has_lapsed")

@@ -11,7 +11,8 @@ from almoner.operators.ranking import accumulate_by_value, accumulate_in_order
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-def test_totals_along_an_order_with_a_hot_group_of_ties(spark):
+def test_totals_along_an_order_with_a_hot_group_of_ties(spark, monkeypatch):
+    monkeypatch.setattr("almoner.operators.ranking.ROWS_PER_SLICE", 128)
     random = np.random.default_rng(0)
     rows = pd.DataFrame(
         {

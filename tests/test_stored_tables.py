@@ -35,7 +35,7 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_snapshots(spark, rows
         table.upsert(f"number-{number}", rows(*batch))
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert rows_of(table.read()) == sorted(expected)
-    assert rows_of(table.read(rows((3, ""), (9, "")))) == [(3, "f")]
+    assert rows_of(table.look_up(rows((3, ""), (9, "")))) == [(3, "f")]
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was_and_a_replay_changes_nothing(spark, rows, tmp_path):
