@@ -20,6 +20,8 @@ from almoner.runtime.staging import checkpointed
 # back far more than single terms: without evidence the model stays close to a linear one.
 TERM_RIDGE = 5.0
 PRODUCT_RIDGE = 500.0
+# Tight enough that a fold's model keeps no trace of where it started.
+TOLERANCE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def _fit_fold_models(examples: Examples, basis: _SecondOrder) -> np.ndarray:
     def fit(subsets: np.ndarray, start: np.ndarray) -> np.ndarray:
         ridge = np.array([basis.ridge(examples, subset) for subset in subsets])
         objectives = Objectives(subsets, np.zeros_like(ridge), ridge)
-        return minimise(examples, basis, objectives, np.tile(start, (len(subsets), 1)))[0]
+        return minimise(examples, basis, objectives, np.tile(start, (len(subsets), 1)), TOLERANCE)[0]
 
     intercept_only = basis(examples.moments.mean[None, 1:]) * base_log_odds(examples)
     return fit(~np.eye(len(examples.fold_sizes), dtype=bool), fit(examples.every_fold, intercept_only))

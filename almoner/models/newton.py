@@ -19,8 +19,9 @@ from almoner.operators.moments import split_by_group
 
 # A model is finished when a further step promises less than this in mean log likelihood.
 TOLERANCE = 1e-9
-# After a step that promised less than this, the curvature is good for one more pass.
-CURVATURE_KEEPS_BELOW = 1e-5
+# Curvature is the dear part of a pass. It is reused while steps promise little and shrink fast.
+SMALL_PROMISE = 1e-5
+FAST_SHRINKAGE = 50
 MAX_PASSES = 300
 # Rows are worked on in chunks of about this many numbers, which fit the processor's cache.
 NUMBERS_PER_CHUNK = 2**18
@@ -68,7 +69,7 @@ def minimise(
     curvature, promise = np.zeros((count, width, width)), np.full(count, np.inf)
     with_curvature = True
     for _ in range(MAX_PASSES):
-        unfinished = np.flatnonzero(promise > tolerance)
+        unfinished, earlier_promise = np.flatnonzero(promise > tolerance), promise.max()
         if not len(unfinished):
             return best, held_out_error
         scan = _Scan(basis, trial[unfinished], objectives.subsets[unfinished], with_curvature)
@@ -87,7 +88,7 @@ def minimise(
             curvature[moved] = _symmetric(sums.curvature[improved] / sizes[moved, None], width)
         gradient = sums.gradient[improved] / sizes[moved, None]
         trial[moved], promise[moved] = _newton_step(objectives, moved, best[moved], gradient, curvature[moved])
-        with_curvature = not with_curvature or promise.max() > CURVATURE_KEEPS_BELOW
+        with_curvature = promise.max() > min(SMALL_PROMISE, earlier_promise / FAST_SHRINKAGE)
     raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Aggregations by contact overflow the small first-level hash map at once, and then only pay for it.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # The JVM interprets longer methods, which is slower than doing without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

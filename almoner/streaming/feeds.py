@@ -1,5 +1,6 @@
 """Reading feeds and running streaming queries."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ def follow_changes(aggregate: DataFrame, progress: str, pace: Pace, take_batch:
 def _run(stream: DataFrame, mode: str, progress: str, pace: Pace, take_batch: BatchHandler) -> None:
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).trigger(**trigger)
-    with _settings_unless_set(stream.sparkSession, STATE_SETTINGS):
+    with _starting, _settings_unless_set(stream.sparkSession, STATE_SETTINGS):
         query = writer.foreachBatch(lambda rows, number: take_batch(f"feed-{number}", rows)).start()
     try:
         query.awaitTermination()

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from almoner.plans import evaluation, features, history, intake, mailing, targeting, training, upkeep
+from almoner.runtime.staging import concurrently
 from almoner.streaming import contacts, payments, responses
 from tests.support import assert_same_rows, query, stated
 
@@ -67,8 +68,10 @@ STATEMENTS = {job: job.__name__ for job in JOBS} | {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_gives_the_stated_result(spark, tables, job):
-    assert_same_rows(job(spark, tables), stated(STATEMENTS[job], tables))
+def test_job_gives_the_stated_result(spark, small, awkward, job):
+    ordinary, odd = concurrently(spark, [lambda: job(spark, small).toArrow(), lambda: job(spark, awkward).toArrow()])
+    assert_same_rows(ordinary, stated(STATEMENTS[job], small))
+    assert_same_rows(odd, stated(STATEMENTS[job], awkward))
 
 
 def test_decision_changes_are_the_difference_between_two_full_runs(spark, tables):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner import Appeal, InputError, Training
 from almoner.features.design import AMOUNT_TERMS, RESPONSE_TERMS
+from almoner.functions.columns import is_in
 from almoner.models.challenger import out_of_fold_probabilities
 from almoner.models.training import split_for_response, train_response_on
 from almoner.plans import training
@@ -103,19 +104,30 @@ def test_challenger_matches_the_linear_model_out_of_fold(spark, small):
     assert np.mean((rows.will_donate - rows.prob) ** 2) < rows.will_donate.var()
 
 
+def challenge(features, outcome: str) -> pd.DataFrame:
+    planted = features.withColumn("will_donate", F.expr(f"int({outcome})"))
+    return out_of_fold_probabilities(planted, Training()).toPandas().set_index("contact_id").sort_index()
+
+
 @pytest.mark.parametrize(
-    "outcome, lowest, highest",
-    [
-        ("(is_female = 1) != (num_summer_donations > 0)", 0.85, 1.0),
-        ("num_solicitations BETWEEN 8 AND 20", 0.85, 1.0),
-        ("hash(contact_id) > 0", 0.44, 0.54),
-    ],
-    ids=["interaction", "hump", "noise"],
+    "outcome",
+    ["(is_female = 1) != (num_summer_donations > 0)", "num_solicitations BETWEEN 8 AND 20"],
+    ids=["interaction", "hump"],
 )
-def test_challenger_learns_planted_shapes_but_not_its_own_labels(spark, small, outcome, lowest, highest):
-    planted = read_features(spark, small, Appeal()).withColumn("will_donate", F.expr(f"int({outcome})"))
-    rows = out_of_fold_probabilities(planted, Training()).toPandas()
-    assert lowest < area_under_curve(rows.will_donate, rows.prob) <= highest
+def test_challenger_learns_planted_shapes(spark, small, outcome):
+    rows = challenge(read_features(spark, small, Appeal()), outcome)
+    assert area_under_curve(rows.will_donate, rows.prob) > 0.85
+
+
+def test_challenger_does_not_see_the_labels_that_it_predicts(spark, small):
+    features = read_features(spark, small, Appeal())
+    noise = challenge(features, "hash(contact_id) > 0")
+    assert 0.44 < area_under_curve(noise.will_donate, noise.prob) <= 0.54
+
+    first_fold = noise.index[noise.fold == 1]
+    flipped = challenge(features, f"(hash(contact_id) > 0) != ({is_in('contact_id', first_fold)})")
+    np.testing.assert_allclose(flipped.prob[first_fold], noise.prob[first_fold], atol=1e-5)
+    assert (flipped.prob - noise.prob).abs().max() > 0.01
 
 
 def test_recency_is_always_selected_and_some_terms_hardly_ever(spark, small):
