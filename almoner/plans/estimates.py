@@ -14,22 +14,37 @@ from almoner.sources.tables import Source, read_table, read_tables
 def approx_gift_quantiles(
     spark: SparkSession, source: Source, *, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate typical and large payment sizes per year and type, to set suggested amounts."""
+    """Sketch the distribution of payment sizes.
+
+    One row per year, payment type and percentile. The amounts printed on a reply form should sit near what
+    donors really give, and a few huge gifts make the mean useless for that.
+    """
     return estimates.payment_quantiles(read_table(spark, source, "acts"), percents)
 
 
 def approx_solicitation_reach(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how many different contacts were solicited each month, in the trailing year and ever."""
+    """Sketch the size of the audience over time.
+
+    One row per month. If solicitations grow while the twelve-month and all-time audiences do not, the same
+    people are being asked more often.
+    """
     return estimates.reach_by_month(read_table(spark, source, "actions"))
 
 
 def approx_campaign_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how many contacts any two campaigns share, to see which appeals wear on the same audience."""
+    """Sketch the common audience of campaigns.
+
+    One row per two campaigns. A large common part means that they compete for the same donors.
+    """
     return estimates.audience_overlaps(*read_tables(spark, source, "campaigns", "actions"))
 
 
 def approx_heavy_contacts(spark: SparkSession, source: Source, *, share: float = 0.001) -> DataFrame:
-    """Spot catch-all and collector records that hold an outsized share of payments or solicitations."""
+    """Find contact records that cannot be single people.
+
+    Anonymous gifts and collections are booked to shared records, whose features are then far outside what
+    the models have seen. Lists those with at least ``share`` of either large table.
+    """
     acts, actions = read_tables(spark, source, "acts", "actions")
     payers = estimates.heavy_contacts(acts, "acts", share)
     return payers.unionByName(estimates.heavy_contacts(actions, "actions", share))
@@ -43,5 +58,9 @@ def approx_score_cutoffs(
     scorecard: str = CURRENT,
     percents: Sequence[int] = range(1, 100),
 ) -> DataFrame:
-    """Estimate the score needed to be in each top percentage of the appeal, to plan the depth of the mailing."""
+    """Translate mailing sizes into score thresholds.
+
+    One row per percentage. Soliciting from its cutoff upwards reaches about that share of the scored
+    contacts, without a sort of all scores.
+    """
     return estimates.score_cutoffs(read_scores(spark, source, appeal, scorecard), percents)

@@ -10,58 +10,98 @@ from almoner.sources.tables import Source
 
 
 def response_metrics(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Rate each stored response rule by its Brier score, ranking power and bias."""
+    """Rate each scorecard's probabilities on the calibration contacts.
+
+    One row per scorecard. ``auc`` says how well it orders contacts, ``brier`` how close it comes, and
+    ``mean_prob`` beside ``response_rate`` whether it is too hopeful.
+    """
     return accuracy.response_accuracy(read_trial(spark, source, appeal))
 
 
 def amount_errors(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Measure each stored amount rule against the gifts actually made, on the log scale and in euros."""
+    """Rate each scorecard's predicted gifts on the calibration contacts who gave.
+
+    One row per scorecard. The error in euros is ruled by the largest gifts; that in logarithms weighs all
+    donors alike.
+    """
     return accuracy.amount_accuracy(read_trial(spark, source, appeal))
 
 
 def reliability_table(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, bands: int = 20
 ) -> DataFrame:
-    """Compare predicted with observed giving rates by probability band, to see where a rule runs high or low."""
+    """Check whether a probability of 0.2 really means one donor in five.
+
+    One row per scorecard and occupied band of probability. Decisions multiply the probability by euros, so
+    a rule must be right in level and not only in order.
+    """
     return accuracy.reliability(read_trial(spark, source, appeal), bands)
 
 
 def gains_deciles(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Show how many donors and how much revenue each tenth of a rule's ranking captures."""
+    """Rank the calibration contacts by score and total their outcomes by decile.
+
+    One row per scorecard and decile. The faster ``lift`` falls, the more is saved by leaving out the end of
+    the list.
+    """
     return profit.gains_by_decile(read_trial(spark, source, appeal))
 
 
 def policy_profit(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Measure what each rule's decisions would have earned, against soliciting everyone and perfect foresight."""
+    """Replay each scorecard's decisions on the calibration contacts, in euros.
+
+    One row per scorecard. A rule is worth using if its ``profit`` beats ``profit_if_all``, and
+    ``best_profit`` is the ceiling for any rule.
+    """
     return profit.realised_profit(read_trial(spark, source, appeal))
 
 
 def best_score_cutoff(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Find the score threshold that would have earned most, to compare with the cost of a solicitation."""
+    """Work out in hindsight where each scorecard's mailing should have stopped.
+
+    One row per scorecard. A cutoff far from the cost of a solicitation shows that the rule's scores are not
+    true expected gifts.
+    """
     return profit.best_cutoffs(read_trial(spark, source, appeal))
 
 
 def profit_confidence_interval(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """Put an interval on each rule's realised profit, since a few large gifts can decide it."""
+    """Tell real differences in profit from luck.
+
+    One row per scorecard, with a bootstrap interval. Profit is the sum of many small losses and rare big
+    gains, so it varies a lot between appeals.
+    """
     return profit.profit_intervals(read_trial(spark, source, appeal), confidence, seed)
 
 
 def scorecard_swap_sets(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, scorecard: str = CURRENT
 ) -> DataFrame:
-    """Before replacing the rule in use, show whom each challenger would add or drop and what they gave."""
+    """Trace the difference between two scorecards to the contacts on whom they disagree.
+
+    Up to four rows for each rule other than ``scorecard``: the contacts that both, either one alone or
+    neither would solicit.
+    """
     return profit.swap_sets(read_trial(spark, source, appeal), scorecard)
 
 
 def term_ablation(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, scorecard: str = CURRENT
 ) -> DataFrame:
-    """Measure how much each term of a response rule matters, by neutralising one at a time."""
+    """Find out which terms a scorecard could do without.
+
+    One row per response term. If giving everyone the term's mean hardly moves the Brier score or the
+    decisions, the term carries no information.
+    """
     return explanation.ablate_terms(*read_features_and_rule(spark, source, appeal, scorecard), appeal.cost)
 
 
 def feature_drift(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Check, feature by feature, that the contacts to score resemble those that the models learned from."""
+    """Warn when the models would be applied to a different population.
+
+    One row per feature. ``ks_distance`` runs from 0, for the same distribution in both cohorts, to 1, for
+    no overlap.
+    """
     return accuracy.drift(read_features(spark, source, appeal))

@@ -35,7 +35,7 @@ def response_design(spark: SparkSession, source: Source, *, appeal: Appeal = DEF
 
 
 def amount_design(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """List the log label and the six terms of the amount model for past donors and contacts to score."""
+    """List what the amount model sees: six terms, and for past donors the logarithm of their gift."""
     return amount_terms(read_amount_features(spark, source, appeal))
 
 
@@ -55,7 +55,7 @@ def feature_snapshots(
     appeal: Appeal = DEFAULT_APPEAL,
     dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Rebuild the main features as they were known on past dates, with what each contact gave next.
+    """Turn the clock back: features without hindsight, each beside the gifts of the following weeks.
 
     The default dates are the as-of day of the five years before. ``snapshots`` gets a folder per
     date, and folders of other dates stay as they are.

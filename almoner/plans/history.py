@@ -10,86 +10,144 @@ from almoner.sources.tables import Source, read_table, read_tables
 
 
 def gift_history_profile(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Profile every one-off donor: first and last gift, size, rhythm and how overdue the next gift is."""
+    """Summarise the one-off giving of everyone who has any, inside the appeal or outside it.
+
+    One row per contact. ``consistency`` is the usual time per gift, and a ``time_todonate_ratio`` above 1
+    means that the donor has been silent for longer than that.
+    """
     return giving.gift_profiles(read_table(spark, source, "acts"), appeal)
 
 
 def yearly_conversion(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each contact's gifts per solicitation, year by year and over their life so far."""
+    """Set each contact's gifts against the times they were asked.
+
+    One row per contact and year with either. A yearly rate below the lifetime rate marks a donor who is
+    cooling off.
+    """
     return giving.conversion_by_year(*read_tables(spark, source, "acts", "actions"))
 
 
 def seasonal_gift_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Show in which third of the year each contact pays, and how much, to time appeals."""
+    """Find the best time of year to ask each contact.
+
+    One row per contact and third of the year in which they have paid.
+    """
     return giving.giving_by_season(read_table(spark, source, "acts"))
 
 
 def recurring_donor_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Total each contact's automatic deductions and flag the recurring donors."""
+    """List who pays by automatic deduction.
+
+    One row per contact, with the net total and the latest deduction. Those who already pay monthly answer
+    appeals differently.
+    """
     return giving.deduction_totals(read_table(spark, source, "acts"))
 
 
 def campaign_window_response(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Measure how each contact responded when solicited at the appeal's time of year."""
+    """Look up how each contact reacted to earlier appeals at this time of year.
+
+    One row per contact who was solicited in the appeal's window months.
+    """
     return giving.window_response(*read_tables(spark, source, "acts", "actions"), appeal)
 
 
 def monthly_gifts(spark: SparkSession, source: Source) -> DataFrame:
-    """Reduce payments to contact months, and flag who gives in the same month year after year."""
+    """Reveal donors with a yearly habit.
+
+    One row per contact and month with a payment, with whether they also gave in that month of the two
+    previous years.
+    """
     return giving.giving_by_month(read_table(spark, source, "acts"))
 
 
 def cohort_contact_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach salutation and geography to everyone in the appeal, and show who has no contact record."""
+    """Prepare the appeal's contacts for addressing.
+
+    One row per cohort row. ``has_contact`` is false for those who cannot be written to because their record
+    is missing.
+    """
     cohort, contacts = read_tables(spark, source, "cohort", "contacts")
     return giving.with_addresses(cohort.select("contact_id", "calibration"), contacts)
 
 
 def solicitation_time_features(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Describe each contact's giving as it stood on every day they were solicited, and whether a gift followed."""
+    """Turn every past solicitation into a training example.
+
+    One row per contact and day solicited. The features use earlier days only, and the label is a gift
+    within the response period.
+    """
     acts, actions = read_tables(spark, source, "acts", "actions")
     return solicitations.giving_at_each_solicitation(acts, actions, appeal.response_days)
 
 
 def gift_attribution(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Credit each one-off gift to the solicitation that most recently preceded it."""
+    """Name the solicitation that probably prompted each gift.
+
+    One row per gift. It goes by dates alone, so it also covers gifts that were booked to no campaign or to
+    a wrong one.
+    """
     return solicitations.attribute_gifts(*read_tables(spark, source, "acts", "actions"), appeal.response_days)
 
 
 def campaign_performance(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Report reach, response, revenue and net result of every past campaign."""
+    """Show which past campaigns paid for themselves.
+
+    One row per listed campaign, including those never sent, with revenue before and after the cost of its
+    solicitations.
+    """
     return solicitations.campaign_results(*read_tables(spark, source, "campaigns", "acts", "actions"), appeal.cost)
 
 
 def solicitation_fatigue(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Show how the response to a solicitation varies with the number received in the year before."""
+    """Check whether asking more often wears contacts out.
+
+    One row per ``pressure``, the days on which a contact had already been asked in the previous twelve
+    months.
+    """
     return solicitations.response_by_pressure(*read_tables(spark, source, "acts", "actions"), appeal)
 
 
 def donor_retention(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Follow each year's new one-off donors: how many give again in later years, and how much."""
+    """Show what becomes of newly won donors.
+
+    One row per year of first gift and later year, which tells how long acquiring a donor takes to pay back.
+    """
     return lifecycle.retention_by_first_year(read_table(spark, source, "acts"), appeal.as_of)
 
 
 def recurring_streaks(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Find each recurring donor's unbroken runs of monthly deductions, and which are still running."""
+    """Reconstruct standing orders from the deductions that they produced.
+
+    One row per contact and run of consecutive months. A run that is no longer running is a cancellation.
+    """
     return lifecycle.deduction_streaks(read_table(spark, source, "acts"), appeal.as_of)
 
 
 def next_gift_survival(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Estimate how long donors take to give again, counting those who are still silent."""
+    """Learn when a donor's silence starts to mean that they are lost.
+
+    One row per kind of wait and length in days, with the share of donors who have not given again by then.
+    """
     return lifecycle.waiting_curves(read_table(spark, source, "acts"), appeal.as_of)
 
 
 def donor_value_projection(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, years: int = 10
 ) -> DataFrame:
-    """Project active donors and their one-off giving, starting from the last complete calendar year."""
+    """Forecast what the present donors will bring in if no new ones are won.
+
+    One row per future year and donor state, starting from the last complete calendar year.
+    """
     return lifecycle.project_donor_value(read_table(spark, source, "acts"), appeal.as_of.year - 1, years)
 
 
 def rfm_response_cells(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Give the baseline that any model must beat: response by fifths of recency, frequency and gift size."""
+    """Target without a model, as a yardstick for the models.
+
+    One row per combination of recency, frequency and amount quintiles among past donors, with whether
+    asking that cell paid.
+    """
     cohort, acts = read_tables(spark, source, "cohort", "acts")
     features = build_payment_features(cohort, acts, appeal, *segments.MEASURES.values())
     return segments.response_by_fifths(features, appeal.cost)

@@ -15,7 +15,10 @@ from almoner.sources.tables import Source, read_table
 def solicit_rollup(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, scorecard: str = CURRENT
 ) -> DataFrame:
-    """Count the contacts to solicit and their expected revenue by postal zone and salutation."""
+    """Break the mailing down for postage and for the versions of the letter.
+
+    One row per postal zone and salutation, where 'all' stands for a subtotal.
+    """
     scores = read_scores(spark, source, appeal, scorecard)
     return planning.mailing_by_zone(scores, read_table(spark, source, "contacts"))
 
@@ -28,7 +31,11 @@ def cost_sensitivity(
     scorecard: str = CURRENT,
     costs_in_cents: Sequence[int] = range(25, 1001, 25),
 ) -> DataFrame:
-    """Show how the size and expected profit of the appeal change with the cost of one solicitation."""
+    """Price the appeal for cheaper and dearer channels.
+
+    One row per cost of a solicitation, with how many contacts would then be worth asking and what they
+    should bring.
+    """
     return planning.mailing_by_cost(read_scores(spark, source, appeal, scorecard), costs_in_cents)
 
 
@@ -40,7 +47,11 @@ def budget_selection(
     scorecard: str = CURRENT,
     budget_per_contact: float = 0.5,
 ) -> DataFrame:
-    """Choose the most valuable contacts when the budget cannot pay for everyone worth soliciting."""
+    """Spend a limited budget on the highest scores first.
+
+    One row per contact chosen. The budget is ``budget_per_contact`` times the contacts to decide on, and
+    nobody is added at a loss to use it up.
+    """
     scores = read_scores(spark, source, appeal, scorecard)
     return planning.mailing_within_budget(scores, appeal.cost, budget_per_contact)
 
@@ -48,7 +59,11 @@ def budget_selection(
 def score_reasons(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, scorecard: str = CURRENT, reasons: int = 3
 ) -> DataFrame:
-    """Explain each contact's chance of giving by the terms that set it most apart from the average contact."""
+    """Give fundraisers the main grounds for each contact's probability.
+
+    Up to ``reasons`` rows per contact. A contribution is in log odds, and is positive where the term speaks
+    for a gift.
+    """
     features, card = read_features_and_rule(spark, source, appeal, scorecard)
     return explanation.strongest_reasons(features, card, appeal.cost, reasons)
 
@@ -69,5 +84,8 @@ def bias_corrected_scores(
 def probability_recalibration(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, scorecard: str = CURRENT
 ) -> DataFrame:
-    """Learn from known outcomes how to turn a rule's probabilities into giving rates, and apply that."""
+    """Replace a scorecard's probabilities by the rates at which such contacts really gave.
+
+    One row per contact to decide on. It mends a rule that orders contacts well but is off in level.
+    """
     return recalibrate(score(*read_features_and_rule(spark, source, appeal, scorecard), appeal.cost))

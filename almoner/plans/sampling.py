@@ -17,19 +17,29 @@ APPROXIMATE_SLACK = 1.0
 
 
 def response_split(spark: SparkSession, source: Source, *, training: Training = DEFAULT_TRAINING) -> DataFrame:
-    """Split the calibration contacts at random, keeping the share of donors the same on both sides."""
+    """Draw the response model's train and test rows, stratified by outcome.
+
+    One row per calibration contact. Donors are rare, and a plain draw could leave the test rows with too
+    few.
+    """
     members = _members(spark, source).where(IS_CALIBRATION).select("contact_id", "will_donate")
     return stratified_split(members, "contact_id", "will_donate", training.response_share, training.seed)
 
 
 def amount_split(spark: SparkSession, source: Source, *, training: Training = DEFAULT_TRAINING) -> DataFrame:
-    """Split the past donors at random, keeping the mix of gift amounts the same on both sides."""
+    """Draw the amount model's train and test rows, stratified by the amount given.
+
+    One row per calibration contact with an amount other than 0.
+    """
     donors = _members(spark, source).where(IS_PAST_DONOR).select("contact_id", "final_amount")
     return stratified_split(donors, "contact_id", "final_amount", training.amount_share, training.seed)
 
 
 def cv_folds(spark: SparkSession, source: Source, *, training: Training = DEFAULT_TRAINING) -> DataFrame:
-    """Deal the calibration contacts at random into near-equal folds that several models can share."""
+    """Assign cross-validation folds once, so that models can be compared on the same ones.
+
+    One row per calibration contact.
+    """
     members = _members(spark, source).where(IS_CALIBRATION).select("contact_id")
     return deal_folds(members, ["contact_id"], training.folds, training.seed)
 
@@ -37,7 +47,10 @@ def cv_folds(spark: SparkSession, source: Source, *, training: Training = DEFAUL
 def minority_neighbours(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
 ) -> DataFrame:
-    """Find each rarer-class contact's most similar contacts of that class, exactly."""
+    """List the partners that oversampling may choose from, by an exact search.
+
+    One row per contact of the rarer class and neighbour, nearest first.
+    """
     return _neighbours(_labelled_features(spark, source, appeal), training.neighbours, slack=0.0)
 
 
@@ -56,7 +69,10 @@ def approx_minority_neighbours(
 def smote_balance(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
 ) -> DataFrame:
-    """Add synthetic contacts that lie between real neighbours to the rarer class of the calibration rows."""
+    """Oversample the calibration contacts, so that the rarer outcome weighs more in training.
+
+    Returns every real row and, marked by ``is_synthetic``, the rows interpolated from them.
+    """
     balanced = balance(_labelled_features(spark, source, appeal), training)
     return balanced.selectExpr("contact_id", "copy > 0 AS is_synthetic", "neighbour_id", "gap", *SIMILARITY_COLUMNS)
 

@@ -23,7 +23,7 @@ def campaign_targeting(
     appeal: Appeal = DEFAULT_APPEAL,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Train both models and solicit every contact whose expected gift covers the cost of asking.
+    """Run the whole appeal, from the source tables to the list of contacts worth asking.
 
     The models learn from the calibration contacts and decide for the others. The job writes
     ``quarantine``, both models with their coefficients and test predictions, ``scores``, the ordered

@@ -47,7 +47,7 @@ def train_response_model(
     appeal: Appeal = DEFAULT_APPEAL,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Train the model of who gives, and return its probability for every train and test row.
+    """Learn each contact's chance of giving, and return it for every train and test row.
 
     Writes ``response_quarantine``, ``response_model.json`` with the penalty and the errors on the test
     rows, ``response_coefficients`` and ``response_test_predictions``.
@@ -68,7 +68,7 @@ def train_amount_model(
     appeal: Appeal = DEFAULT_APPEAL,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Train the model of how much donors give, and return its prediction for every train and test row.
+    """Learn the size of a donor's gift, and return the prediction for every train and test row.
 
     Writes ``amount_quarantine``, ``amount_model.json`` with the penalty and the errors on the test
     rows, ``amount_coefficients`` and ``amount_test_predictions``.
@@ -100,7 +100,11 @@ def holdout_errors(
 def penalty_grid(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
 ) -> DataFrame:
-    """Derive from the data the penalties to try for each model, starting where every coefficient is 0."""
+    """List the candidates among which cross-validation chooses a penalty.
+
+    One row per model and step. The useful range depends on the data, so step 0 is the weakest penalty that
+    still drops all terms.
+    """
     features = _calibration_features(spark, source, appeal)
 
     def grid(specification: Specification, rows: DataFrame) -> DataFrame:
@@ -119,7 +123,11 @@ def penalty_grid(
 
 
 def term_correlations(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
-    """Show which response terms are nearly redundant, and which go with giving."""
+    """Check the response terms for collinearity.
+
+    One row per two variables, the label included. Of two strongly correlated terms the lasso may keep
+    either, so neither coefficient should be read alone.
+    """
     with RESPONSE.load(_response_design(spark, source, appeal)) as examples:
         moments = None if examples.is_empty else examples.moments
     return fitting.correlation_table(spark, (RESPONSE.label, *RESPONSE.terms), moments)
@@ -156,7 +164,10 @@ def amount_elastic_net_fit(
 def response_penalty_path(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
 ) -> DataFrame:
-    """Fit the response model at every penalty of its grid, to see in which order terms enter."""
+    """Watch the response model grow as its penalty is relaxed.
+
+    One row per step and term. The terms that leave 0 first are the strongest predictors.
+    """
     with RESPONSE.load(_response_design(spark, source, appeal)) as examples:
         penalties = penalty_path(examples, RESPONSE.family, training.penalties)
         path = fit_path(examples, RESPONSE.family, penalties)
@@ -171,7 +182,11 @@ def response_cv_curve(
     appeal: Appeal = DEFAULT_APPEAL,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Cross-validate the response model over its penalties. Writes ``response_folds`` and ``response_fold_losses``."""
+    """Tabulate out-of-fold error against the penalty of the response model.
+
+    One row per penalty; training uses the one marked ``is_1se``. Writes ``response_folds`` and
+    ``response_fold_losses``.
+    """
     return _validation_curve(RESPONSE, _response_design(spark, source, appeal), training, output_folder(spark, output))
 
 
@@ -183,7 +198,11 @@ def amount_cv_curve(
     appeal: Appeal = DEFAULT_APPEAL,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Cross-validate the amount model over its penalties. Writes ``amount_folds`` and ``amount_fold_losses``."""
+    """Tabulate out-of-fold error against the penalty of the amount model.
+
+    One row per penalty; training uses the one marked ``is_min``. Writes ``amount_folds`` and
+    ``amount_fold_losses``.
+    """
     specification = amount_specification(training)
     design = specification.design(amount_examples(read_amount_features(spark, source, appeal)))
     return _validation_curve(specification, design, training, output_folder(spark, output))
@@ -197,7 +216,7 @@ def oversampling_comparison(
     appeal: Appeal = DEFAULT_APPEAL,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Train the response model with and without oversampling on one split, and return both probabilities.
+    """Check whether synthetic rows help: two response models from the same train rows, side by side.
 
     Writes each variant's penalty and figures on the test rows to ``oversampling_comparison.json``.
     """
@@ -227,7 +246,10 @@ def term_selection_stability(
     training: Training = DEFAULT_TRAINING,
     resamples: int = 100,
 ) -> DataFrame:
-    """Refit the response model on many random halves of the contacts, and report how often each term is kept."""
+    """Tell the terms that the lasso needs from those that it kept by chance.
+
+    One row per response term, summarising its coefficient over refits on random halves of the contacts.
+    """
     features = _calibration_features(spark, source, appeal)
     return selection_stability(features, training, resamples)
 

@@ -50,7 +50,7 @@ def contact_upsert(
 
 
 def act_corrections_merge(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
-    """Apply corrections and cancellations to the stored ``payments``, and return those that stand.
+    """Bring the stored ``payments`` into line with later corrections, and return those not cancelled.
 
     Corrections are kept in ``corrections``, and a payment that gets a new one is worked out again from
     all of its own. Those of unknown payments are listed in ``unmatched_corrections``.
@@ -81,7 +81,7 @@ def feature_table_refresh(
     appeal: Appeal = DEFAULT_APPEAL,
     dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Keep a stored feature table current as rows are recorded, without rereading the old history.
+    """Add newly recorded payments and solicitations to a stored feature table.
 
     The table, ``features_as_of_<date>``, remembers up to which instant of recording it has been
     filled. A run picks out what was recorded since, so its source need hold nothing older, and upserts
@@ -120,7 +120,7 @@ def decision_changes(
     appeal: Appeal = DEFAULT_APPEAL,
     scorecard: str = CURRENT,
 ) -> DataFrame:
-    """After payment corrections and contact updates, list the contacts to add to or pull from the mailing.
+    """Catch decisions that late corrections have overturned, before the letters go out.
 
     Each payment counts once, before and after. The stored ``decision_list`` starts with the decisions
     from before the changes, and only those that differ from it are upserted.

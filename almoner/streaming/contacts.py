@@ -22,7 +22,7 @@ from almoner.streaming.feeds import DEFAULT_PACE, Pace, follow_changes, read_fee
 def stream_contact_profile(
     spark: SparkSession, source: Location, output: Location | None = None, *, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
-    """Keep each contact's last gift, gift size and conversion rate current in ``contact_profile/profiles``."""
+    """Maintain a live summary of every contact in ``contact_profile/profiles``, from both feeds."""
     folder = f"{output_folder(spark, output)}/contact_profile"
     paid = payment_entries(read_feed(spark, source, "acts", pace), DEFAULT_APPEAL)
     solicited = solicitation_entries(read_feed(spark, source, "actions", pace), DEFAULT_APPEAL)
@@ -50,7 +50,7 @@ def stream_rescoring(
     scorecard: str = CURRENT,
     pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
-    """Keep the appeal's scores and decisions current in ``rescoring/scores`` while payments keep arriving.
+    """Score contacts again whenever they pay, so that ``rescoring/scores`` can be mailed at any time.
 
     Everyone is first scored as if they had never paid. The other tables are taken to be at rest.
     """

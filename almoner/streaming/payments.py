@@ -75,7 +75,7 @@ def stream_giving_spells(
     pace: Pace = DEFAULT_PACE,
     lapse_days: int = 365,
 ) -> DataFrame:
-    """Track each donor's spells of giving in ``giving_spells/spells``, to see who has lapsed or come back.
+    """Maintain each donor's periods of activity in ``giving_spells/spells``, for win-back appeals.
 
     A gap of more than ``lapse_days`` between gifts ends a spell. A late gift can extend a spell or
     join two, so a batch replaces all spells of the contacts that it touches.

@@ -22,7 +22,7 @@ def stream_campaign_responses(
     appeal: Appeal = DEFAULT_APPEAL,
     pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
-    """Match gifts to the solicitations of their campaign in ``campaign_responses/matches``, as both arrive.
+    """Follow the returns of running campaigns in ``campaign_responses/matches``.
 
     Either side may come first and arbitrarily late, so neither can ever be forgotten. A join of two
     streams would keep both in live state for good; here they are kept in ledgers, of which a batch
