@@ -11,6 +11,9 @@ from almoner.functions.columns import flag, literal, named, only_if
 from almoner.functions.dates import DAYS_PER_YEAR
 from almoner.functions.numbers import cents, or_zero
 
+SALTS_PER_DAY = 64
+BEFORE_ALL_SALTS = -1
+
 GIFT_DAY = only_if("is_gift", "day")
 NEXT_GIFT_DAY = f"lead({GIFT_DAY}) IGNORE NULLS OVER ({ALONG_TIMELINE})"
 
@@ -65,35 +68,28 @@ def response_by_pressure(acts: DataFrame, actions: DataFrame, appeal: Appeal) ->
 def attribute_gifts(acts: DataFrame, actions: DataFrame, response_days: int) -> DataFrame:
     """One row per gift, with the contact's latest solicitation in the ``response_days`` up to it.
 
-    The as-of lookup runs on contact days, which the calendar bounds, and the gifts are joined to
-    their day afterwards. Of several campaigns on one day, the first by name is credited.
+    Of several campaigns on one day, the first by name is credited. The as-of lookup runs on contact
+    days, which the calendar bounds, and the gifts are joined to their day afterwards. A day's gifts are
+    salted, so that even a single day of a single contact is spread over many tasks in that join.
     """
-    gifts = gift_rows(acts)
-    asked = actions.where("action_date IS NOT NULL").selectExpr(
-        "contact_id", "action_date AS day", "campaign_id", "true AS asked", "false AS gave"
+    gifts = gift_rows(acts).selectExpr(
+        "act_id", "contact_id", "act_date AS day", "amount", f"pmod(hash(act_id), {SALTS_PER_DAY}) AS salt"
     )
-    gave = gifts.selectExpr("contact_id", "act_date AS day", "NULL AS campaign_id", "false AS asked", "true AS gave")
-    so_far = "PARTITION BY contact_id ORDER BY day ROWS UNBOUNDED PRECEDING"
-    credited_days = (
-        asked.unionByName(gave)
-        .groupBy("contact_id", "day")
-        .agg(*named(campaign_id="min(campaign_id)", asked="bool_or(asked)", gave="bool_or(gave)"))
-        .selectExpr("*", f"last({only_if('asked', 'struct(day, campaign_id)')}) IGNORE NULLS OVER ({so_far}) AS latest")
-        .where(f"gave AND datediff(day, latest.day) <= {response_days}")
-        .selectExpr("contact_id", "day AS act_date", "latest.day AS solicited_on", "latest.campaign_id")
+    asked = actions.where("action_date IS NOT NULL").selectExpr(
+        "contact_id", "action_date AS day", f"{BEFORE_ALL_SALTS} AS salt", "campaign_id"
     )
-    return (
-        once_each(gifts)
-        .join(credited_days, ["contact_id", "act_date"], "left")
-        .selectExpr(
-            "act_id",
-            "contact_id",
-            "amount",
-            "solicited_on",
-            "datediff(act_date, solicited_on) AS days_to_gift",
-            "campaign_id",
-        )
+    slot = ["contact_id", "day", "salt"]
+    solicitation = only_if(f"salt = {BEFORE_ALL_SALTS}", "struct(day, campaign_id)")
+    so_far = "PARTITION BY contact_id ORDER BY day, salt ROWS UNBOUNDED PRECEDING"
+    credited = (
+        asked.unionByName(gifts.select(*slot), allowMissingColumns=True)
+        .groupBy(*slot)
+        .agg(*named(campaign_id="min(campaign_id)"))
+        .selectExpr(*slot, f"last({solicitation}) IGNORE NULLS OVER ({so_far}) AS latest")
+        .where(f"salt != {BEFORE_ALL_SALTS} AND datediff(day, latest.day) <= {response_days}")
     )
+    credit = ["latest.day AS solicited_on", "datediff(day, latest.day) AS days_to_gift", "latest.campaign_id"]
+    return gifts.distinct().join(credited, slot, "left").selectExpr("act_id", "contact_id", "amount", *credit)
 
 
 def campaign_results(campaigns: DataFrame, acts: DataFrame, actions: DataFrame, cost: float) -> DataFrame:

@@ -66,8 +66,8 @@ class BatchLog:
 class Ledger(BatchLog):
     """A growing table that holds each ``key`` once. Rows with equal keys must be equal.
 
-    New rows are compared only with the stored ones in their own range of the first key column, so
-    Parquet's statistics skip most of the ledger as long as that column roughly rises over time.
+    Files are sorted by the first key column, and new rows are compared only with the stored ones in
+    their own range of it. Parquet's statistics skip the rest as long as that column roughly rises over time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
@@ -83,7 +83,7 @@ class Ledger(BatchLog):
                 nearby = self.read().where(F.col(self.key[0]).between(low, high))
                 # The semi-join can broadcast a small batch, where the anti-join alone would shuffle the ledger.
                 fresh = fresh.join(nearby.join(fresh, self.key, "left_semi"), self.key, "left_anti")
-            self.append(label, fresh.select(*rows.columns))
+            self.append(label, fresh.select(*rows.columns).sortWithinPartitions(self.key[0]))
         return self.read_batch(label)
 
 

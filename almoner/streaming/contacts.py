@@ -12,9 +12,9 @@ from almoner.features.design import IS_TO_SCORE
 from almoner.features.summaries import merge_summaries, payment_entries, solicitation_entries, summarise_payments
 from almoner.features.table import derive_features, feature_columns, member_backgrounds
 from almoner.models.scoring import CURRENT, decide, load_scorecard
-from almoner.runtime.staging import broadcast_if_small, checkpointed, small_table
+from almoner.runtime.staging import broadcast_if_small, small_table
 from almoner.sources.outputs import Location, output_folder
-from almoner.sources.stored import KeyedTable
+from almoner.sources.stored import BatchLog, KeyedTable
 from almoner.sources.tables import read_tables
 from almoner.streaming.feeds import DEFAULT_PACE, Pace, follow_changes, read_feed
 
@@ -52,12 +52,15 @@ def stream_rescoring(
 ) -> DataFrame:
     """Score contacts again whenever they pay, so that ``rescoring/scores`` can be mailed at any time.
 
-    Everyone is first scored as if they had never paid. The other tables are taken to be at rest.
+    Everyone is first scored as if they had never paid. The other tables are taken to be at rest: they
+    are summarised once, and a resumed run does not scan them again.
     """
     folder = f"{output_folder(spark, output)}/rescoring"
     cohort, actions, contacts, weights = read_tables(spark, source, "cohort", "actions", "contacts", "scorecards")
     card = load_scorecard(weights, scorecard)
-    members = checkpointed(member_backgrounds(cohort.where(IS_TO_SCORE), actions, contacts, appeal))
+    backgrounds = BatchLog(spark, f"{folder}/members")
+    backgrounds.append("at-start", member_backgrounds(cohort.where(IS_TO_SCORE), actions, contacts, appeal))
+    members = backgrounds.read()
     summaries = summarise_payments(read_feed(spark, source, "acts", pace), appeal)
 
     def rescore(paid: DataFrame, join_type: str) -> DataFrame:
