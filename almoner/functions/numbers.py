@@ -30,6 +30,11 @@ def log1p(value: str) -> str:
     return only_if(has_log1p(value), f"log1p({value})")
 
 
+def signed_log(value: str) -> str:
+    """A rising scale that is linear near 0 and logarithmic far from it, on both sides."""
+    return f"(signum({value}) * log1p(abs({value})))"
+
+
 def cents(euros: str) -> str:
     """An amount in cents, as a double that is whole whenever the amount has at most two decimals.
 

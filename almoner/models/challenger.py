@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.config import Training
 from almoner.features.design import RESPONSE_TERMS, response_examples, term_value
+from almoner.functions.numbers import signed_log
 from almoner.models.examples import Examples, load_examples
 from almoner.models.families import Standardiser, base_log_odds
 from almoner.models.newton import Objectives, minimise
@@ -49,10 +50,10 @@ def _products(columns: np.ndarray) -> np.ndarray:
 def out_of_fold_probabilities(features: DataFrame, training: Training) -> DataFrame:
     """Each usable calibration contact's chance of giving, from a model fitted to the other folds.
 
-    The model is a ridge logistic regression of second order in the response terms. Those first pass
-    through the inverse hyperbolic sine, so that a few huge gifts do not dominate their squares.
+    The model is a ridge logistic regression of second order in the response terms. Those are first
+    put on a logarithmic scale, so that a few huge gifts do not dominate their squares.
     """
-    terms = [f"asinh({term_value(term)}) AS {term}" for term in RESPONSE_TERMS]
+    terms = [f"{signed_log(term_value(term))} AS {term}" for term in RESPONSE_TERMS]
     design = checkpointed(response_examples(features).selectExpr("contact_id", "will_donate", *terms))
     dealt = checkpointed(deal_folds(design, ["contact_id"], training.folds, training.seed))
     with load_examples(dealt, ["contact_id"], "will_donate", RESPONSE_TERMS) as examples:

@@ -21,8 +21,12 @@ REFIT_TOLERANCE = 1e-7
 
 
 class Fits(NamedTuple):
-    """Indexed by subset and penalty: the coefficients, intercept first, and the mean squared error
-    on the rows outside the subset, which is 0 if there are none."""
+    """Results indexed by subset and penalty.
+
+    Attributes:
+        coefficients: The intercept, then one per term.
+        held_out_error: Mean squared error on the rows outside the subset; 0 if there are none.
+    """
 
     coefficients: np.ndarray
     held_out_error: np.ndarray

@@ -62,10 +62,12 @@ class Specification:
         return checkpointed(features.selectExpr(*key, f"{self.label} AS label", *term_columns(self.terms)))
 
     def load(self, design: DataFrame, key: Sequence[str] = ("contact_id",)) -> AbstractContextManager[Examples]:
+        """Hold a design table on the executors for the length of a ``with`` block."""
         return load_examples(design, key, "label", self.terms)
 
     def model(self, penalty: float, coefficients: np.ndarray) -> FittedModel:
-        weights = dict(zip((INTERCEPT, *self.terms), (coefficients + 0.0).tolist()))
+        """One row of fitted coefficients, intercept first, under the names of their terms."""
+        weights = dict(zip((INTERCEPT, *self.terms), coefficients.tolist()))
         return FittedModel(self.name, float(penalty), self.family.alpha, weights)
 
 
@@ -73,6 +75,7 @@ RESPONSE = Specification("response", "will_donate", RESPONSE_TERMS, LassoLogisti
 
 
 def amount_specification(training: Training) -> Specification:
+    """The amount model, whose mix of lasso and ridge is a training setting."""
     return Specification("amount", "ln(final_amount)", AMOUNT_TERMS, ElasticNet(training.amount_alpha))
 
 
@@ -97,6 +100,7 @@ def _fit_validated(
     with specification.load(dealt, key) as examples:
         penalties = penalty_path(examples, specification.family, training.penalties)
         if not penalties.any():
+            # No term goes with the label, so any penalty leaves the intercept alone.
             return specification.model(0.0, fit_path(examples, specification.family, np.ones(1))[0])
         curve = cross_validate(examples, specification.family, penalties, training.folds)
     step = curve.simplest_good_step if simplest else curve.best_step

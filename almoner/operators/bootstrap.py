@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from almoner.functions.columns import named
+from almoner.functions.numbers import signed_log
 from almoner.runtime.shipping import ship_package
 
 BINS_PER_LOG_UNIT = 500
@@ -21,7 +22,7 @@ def sum_intervals(rows: DataFrame, group: str, value: str, confidence: float, se
     keeps the skew that a few very large values cause.
     """
     ship_package(rows.sparkSession)
-    bins = rows.groupBy(group, *named(bin=f"rint(signum({value}) * log1p(abs({value})) * {BINS_PER_LOG_UNIT})"))
+    bins = rows.groupBy(group, *named(bin=f"rint({signed_log(value)} * {BINS_PER_LOG_UNIT})"))
     histogram = bins.agg(*named(size="count(*)", centre=f"avg({value})", variance=f"var_pop({value})"))
 
     def interval(table: pd.DataFrame) -> pd.DataFrame:

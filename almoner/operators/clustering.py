@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import literal
+from almoner.functions.numbers import signed_log
 
 STARTS = 30
 MAX_ITERATIONS = 100
@@ -52,7 +53,7 @@ def find_centres(rows: DataFrame, columns: Sequence[str], k: int, seed: int) ->
 def _grid_summary(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean and number of the rows in each cell of a grid whose cells widen away from the origin."""
     for level in range(MAX_GRID_LEVEL):
-        cell = [F.expr(f"floor(asinh({name}) * {GRID_REFINEMENT**level})") for name in columns]
+        cell = [F.expr(f"floor({signed_log(name)} * {GRID_REFINEMENT**level})") for name in columns]
         is_mixed = F.expr(" OR ".join(f"min({name}) < max({name})" for name in columns))
         table = np.array(sorted(rows.groupBy(*cell).agg(*map(F.avg, columns), F.count("*"), is_mixed).collect()))
         if len(table) >= MIN_GRID_CELLS or not table[:, -1].any():

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
 from almoner.functions.draws import random_bits
+from almoner.functions.numbers import signed_log
 from almoner.runtime.staging import checkpointed
 
 SLICE = "_slice"
@@ -63,7 +64,7 @@ def accumulate_by_value(rows: DataFrame, by: Sequence[str], value: str, **amount
     A slice spans a thousandth of ``1 + |value|``. Values kept to nine decimals therefore put a bound
     on its rows that does not depend on the size of the data, and no sampling is needed. Null comes first.
     """
-    scale = f"signum({value}) * log1p(abs({value})) * {VALUE_SLICES_PER_LOG_UNIT}"
+    scale = f"{signed_log(value)} * {VALUE_SLICES_PER_LOG_UNIT}"
     sliced = rows.withColumn(SLICE, F.expr(f"floor(coalesce({scale}, double('-inf')))"))
     return accumulate_slices(checkpointed(sliced), by, [F.expr(value)], **amounts)
 

@@ -143,6 +143,12 @@ def test_a_constant_amount_leaves_the_intercept_and_one_class_is_an_error(spark,
         training.response_lasso_fit(spark, source)
 
 
+def test_a_term_that_is_no_number_stops_the_fit(spark):
+    design = spark.range(5).selectExpr("id", "id % 2 AS label", "if(id = 3, double('nan'), id) AS term")
+    with pytest.raises(InputError, match="label or term"), load_examples(design, ["id"], "label", ["term"]):
+        pass
+
+
 def test_summaries_of_many_tasks_are_merged_in_stages(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 100)
     monkeypatch.setattr(blocks, "MAX_PARTIAL_RESULTS", 3)

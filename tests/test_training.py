@@ -114,8 +114,9 @@ def challenge(features, outcome: str) -> pd.DataFrame:
     ["(is_female = 1) != (num_summer_donations > 0)", "num_solicitations BETWEEN 8 AND 20"],
     ids=["interaction", "hump"],
 )
-def test_challenger_learns_planted_shapes(spark, small, outcome):
-    rows = challenge(read_features(spark, small, Appeal()), outcome)
+def test_challenger_learns_planted_shapes_despite_huge_refunds(spark, small, outcome):
+    huge_refunds = F.expr("if(contact_id % 500 = 0, -1e12, avg_overall_amount)")
+    rows = challenge(read_features(spark, small, Appeal()).withColumn("avg_overall_amount", huge_refunds), outcome)
     assert area_under_curve(rows.will_donate, rows.prob) > 0.85
 
 
