@@ -10,6 +10,11 @@ def or_zero(value: str) -> str:
     return f"coalesce({value}, 0)"
 
 
+def sum_of(*values: str) -> str:
+    """The sum of several values in one row; null if any is null."""
+    return f"({' + '.join(values)})"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient, or 0 where a side is null or the denominator is 0."""
     return or_zero(f"try_divide({numerator}, {denominator})")

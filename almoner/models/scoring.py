@@ -1,21 +1,21 @@
 """Applying linear models: chance of giving, gift size, expected gift and the decision."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from almoner.features.design import IS_TO_SCORE, KNOWN_TERMS, term_columns, term_value
-from almoner.functions.columns import literal, only_if
-from almoner.functions.numbers import finite, or_zero
-from almoner.runtime.staging import collect_at_most
+from almoner.features.design import IS_TO_SCORE, KNOWN_TERMS, term_value
+from almoner.functions.columns import is_in, literal, named
+from almoner.functions.numbers import finite, sum_of
 
 log = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 CURRENT = "current"
-MAX_WEIGHTS = 100_000
+MODEL_NAMES = ("response", "amount")
+TERM_NAMES = (INTERCEPT, *KNOWN_TERMS)
 
 Weights = Mapping[str, float]
 
@@ -34,23 +34,20 @@ class Scorecard:
         return sorted(self.response.keys() - {INTERCEPT})
 
 
-def load_scorecards(weights: DataFrame) -> list[Scorecard]:
-    """The rules in a table of weights, in name order. Unknown models and terms are ignored.
-
-    Weights become constants of the scoring plan, so their number is checked against ``MAX_WEIGHTS``.
-    """
+def as_scorecards(weights: Iterable[Row]) -> list[Scorecard]:
+    """The rules in some rows of weights, in name order. Unknown models and terms are ignored."""
     cards: dict[str, Scorecard] = {}
-    rows = collect_at_most(weights, MAX_WEIGHTS, "scorecard weights; compare the rules in several groups")
-    for row in sorted(rows):
+    for row in sorted(weights):
         card = cards.setdefault(row.scorecard, Scorecard(row.scorecard))
-        if row.model_name in ("response", "amount") and row.term_name in (INTERCEPT, *KNOWN_TERMS):
+        if row.model_name in MODEL_NAMES and row.term_name in TERM_NAMES:
             getattr(card, row.model_name)[row.term_name] = row.weight
     return list(cards.values())
 
 
 def load_scorecard(weights: DataFrame, name: str = CURRENT) -> Scorecard:
-    """One rule of a table of weights. A rule without rows has no terms."""
-    found = load_scorecards(weights.where(f"scorecard = {literal(name)}"))
+    """One rule of a table of weights. Only a row per known model and term is collected."""
+    usable = f"{is_in('model_name', MODEL_NAMES)} AND {is_in('term_name', TERM_NAMES)}"
+    found = as_scorecards(weights.where(f"scorecard = {literal(name)} AND {usable}").collect())
     if not found:
         log.warning("scorecard %r has no weights, so it scores every contact alike", name)
     return found[0] if found else Scorecard(name)
@@ -59,7 +56,7 @@ def load_scorecard(weights: DataFrame, name: str = CURRENT) -> Scorecard:
 def linear_predictor(weights: Weights) -> str:
     """The sum of weight times term over feature rows. An undefined term makes it null, even at weight 0."""
     products = (f"{literal(float(weights[term]))} * {term_value(term)}" for term in weights if term != INTERCEPT)
-    return _sum(literal(float(weights.get(INTERCEPT, 0))), *products)
+    return sum_of(literal(float(weights.get(INTERCEPT, 0))), *products)
 
 
 def probability(log_odds: str) -> str:
@@ -72,58 +69,23 @@ def decision(score: str, cost: float) -> str:
     return f"int({score} >= {literal(float(cost))})"
 
 
+def with_scores(predictors: DataFrame, cost: float) -> DataFrame:
+    """Add ``prob``, ``amount``, ``score`` and ``solicit`` to rows with ``log_odds`` and ``log_amount``."""
+    return predictors.selectExpr(
+        "*",
+        f"{probability('log_odds')} AS prob",
+        f"{finite('exp(log_amount)')} AS amount",
+        "prob * amount AS score",
+        f"{decision('score', cost)} AS solicit",
+    )
+
+
 def score(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:
-    """Add ``log_odds``, ``prob``, ``amount``, ``score`` and ``solicit`` to feature rows, without a shuffle."""
-    log_odds, log_amount = linear_predictor(card.response), linear_predictor(card.amount)
-    return _with_scores(features, features.columns, log_odds, log_amount, cost)
+    """Add both linear predictors and all that follows from them to feature rows, without a shuffle."""
+    predictors = named(log_odds=linear_predictor(card.response), log_amount=linear_predictor(card.amount))
+    return with_scores(features.select("*", *predictors), cost)
 
 
 def decide(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:
     """Scores and decisions of the contacts whose outcome is not known yet."""
     return score(features.where(IS_TO_SCORE), card, cost).select("contact_id", "prob", "amount", "score", "solicit")
-
-
-def score_with_each(features: DataFrame, cards: Sequence[Scorecard], cost: float, keep: Sequence[str]) -> DataFrame:
-    """One row per feature row and ``scorecard``, with the columns in ``keep`` and those that ``score`` adds.
-
-    Terms are computed once per contact and the weights are one constant array, so the generated code
-    is the same for any number of rules. Undefined terms are noted in a bit mask and then count as 0:
-    a null check on every product would make that code too long for the JVM to compile.
-    """
-    terms = [term for term in KNOWN_TERMS if any(term in card.response or term in card.amount for card in cards)]
-    bits = {term: f"{1 << place}L" for place, term in enumerate(terms)}
-
-    def constant(weights: Weights) -> str:
-        values = ", ".join(f"{literal(float(weights.get(term, 0)))} AS {term}" for term in (INTERCEPT, *terms))
-        return f"struct({_sum('0L', *(bits[term] for term in terms if term in weights))} AS listed, {values})"
-
-    def predictor(model: str) -> str:
-        products = (f"{model}.{term} * {term}" for term in terms)
-        return only_if(f"({model}.listed & undefined) = 0", _sum(f"{model}.{INTERCEPT}", *products))
-
-    def rule(card: Scorecard) -> str:
-        return f"struct({literal(card.name)}, {constant(card.response)}, {constant(card.amount)})"
-
-    undefined = _sum("0L", *(f"if({term} IS NULL, {bit}, 0)" for term, bit in bits.items()))
-    rules = f"array({', '.join(map(rule, cards))})" if cards else f"array_repeat({rule(Scorecard(''))}, 0)"
-    pairs = (
-        features.selectExpr(*keep, *term_columns(terms))
-        .selectExpr(*keep, f"{undefined} AS undefined", *(f"{or_zero(term)} AS {term}" for term in terms))
-        .selectExpr("*", f"inline({rules}) AS (scorecard, response_model, amount_model)")
-    )
-    return _with_scores(pairs, ["scorecard", *keep], predictor("response_model"), predictor("amount_model"), cost)
-
-
-def _sum(*parts: str) -> str:
-    return f"({' + '.join(parts)})"
-
-
-def _with_scores(rows: DataFrame, keep: Sequence[str], log_odds: str, log_amount: str, cost: float) -> DataFrame:
-    return rows.selectExpr(*keep, f"{log_odds} AS log_odds", f"exp({log_amount}) AS unchecked_amount").selectExpr(
-        *keep,
-        "log_odds",
-        f"{probability('log_odds')} AS prob",
-        f"{finite('unchecked_amount')} AS amount",
-        "prob * amount AS score",
-        f"{decision('score', cost)} AS solicit",
-    )

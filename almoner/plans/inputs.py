@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.config import Appeal
 from almoner.features.design import AMOUNT_TERMS, logged_features
 from almoner.features.table import build_features, build_payment_features
-from almoner.models.scoring import Scorecard, decide, load_scorecard, load_scorecards
+from almoner.models.scoring import Scorecard, decide, load_scorecard
 from almoner.operators.keys import require_unique_key
 from almoner.reports.trial import Trial
 from almoner.sources.tables import Source, read_tables
@@ -42,4 +42,4 @@ def read_scores(spark: SparkSession, source: Source, appeal: Appeal, scorecard:
 def read_trial(spark: SparkSession, source: Source, appeal: Appeal) -> Trial:
     """All stored rules, ready to be tried on the calibration contacts."""
     *tables, weights = read_tables(spark, source, *FEATURE_TABLES, "scorecards")
-    return Trial(build_features(*tables, appeal), load_scorecards(weights), appeal.cost)
+    return Trial(build_features(*tables, appeal), weights, appeal.cost)

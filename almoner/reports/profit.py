@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import literal, named, only_if
 from almoner.functions.numbers import cents, denoised, or_zero, total
-from almoner.models.scoring import Scorecard, score
+from almoner.models.scoring import load_scorecard, score
 from almoner.operators.bootstrap import sum_intervals
 from almoner.operators.ranking import accumulate_by_value, accumulate_in_order
 from almoner.reports.trial import Trial
@@ -96,11 +96,12 @@ def best_cutoffs(trial: Trial) -> DataFrame:
 
 def swap_sets(trial: Trial, incumbent: str) -> DataFrame:
     """For every other rule, the outcomes of the contacts that it and the ``incumbent`` agree and differ on."""
-    cards = {card.name: card for card in trial.cards}
-    challengers = [card for card in trial.cards if card.name != incumbent] if incumbent in cards else []
-    decided = score(trial.features, cards.get(incumbent, Scorecard(incumbent)), trial.cost)
+    is_incumbent = F.col("scorecard") == incumbent
+    has_incumbent = not trial.weights.where(is_incumbent).isEmpty()
+    challengers = trial.weights.where(~is_incumbent & has_incumbent)
+    decided = score(trial.features, load_scorecard(trial.weights, incumbent), trial.cost)
     marked = decided.selectExpr(*trial.features.columns, "solicit = 1 AS is_chosen")
     swap_set = """CASE WHEN is_chosen AND solicit = 1 THEN 'both' WHEN is_chosen THEN 'current_only'
                        WHEN solicit = 1 THEN 'challenger_only' ELSE 'neither' END"""
-    pairs = replace(trial, features=marked, cards=challengers).scores("is_chosen")
+    pairs = replace(trial, features=marked, weights=challengers).scores("is_chosen")
     return pairs.groupBy(*named(challenger="scorecard", swap_set=swap_set)).agg(*named(**OUTCOMES))

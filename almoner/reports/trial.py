@@ -7,26 +7,25 @@ from pyspark.sql import DataFrame
 
 from almoner.features.design import IS_CALIBRATION
 from almoner.functions.columns import flag
-from almoner.models.scoring import Scorecard, score_with_each
-from almoner.runtime.staging import small_table
+from almoner.models.rule_sets import score_with_each
 
 GAVE = flag("will_donate = 1")
 
 
 @dataclass(frozen=True)
 class Trial:
-    """Some rules, the feature table to try them on, and the cost of one solicitation."""
+    """The feature table, the weights of the rules to try on it, and the cost of one solicitation."""
 
     features: DataFrame
-    cards: Sequence[Scorecard]
+    weights: DataFrame
     cost: float
 
     def scores(self, *keep: str) -> DataFrame:
         """One scored row per calibration contact and rule, with the outcome as ``gave`` and ``final_amount``."""
         known = self.features.where(IS_CALIBRATION).selectExpr("*", f"{GAVE} AS gave")
-        return score_with_each(known, self.cards, self.cost, ["contact_id", "gave", "final_amount", *keep])
+        return score_with_each(known, self.weights, self.cost, ["contact_id", "gave", "final_amount", *keep])
 
     def for_every_rule(self, figures: DataFrame, zero_if_absent: Sequence[str]) -> DataFrame:
         """``figures`` by scorecard, with a row also for the rules that have none."""
-        names = small_table(figures.sparkSession, [(card.name,) for card in self.cards], "scorecard string")
+        names = self.weights.select("scorecard").distinct()
         return names.join(figures, "scorecard", "left").fillna(0, list(zero_if_absent))

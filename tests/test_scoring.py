@@ -5,16 +5,17 @@ import math
 import numpy as np
 import pytest
 
-from almoner import InputError
-from almoner.models import scoring
+from almoner import Appeal
+from almoner.models import rule_sets
 from almoner.models.calibration import recalibrate
-from almoner.models.scoring import Scorecard, load_scorecards, score, score_with_each
+from almoner.models.scoring import load_scorecard, score
 from almoner.operators.bootstrap import sum_intervals
 from almoner.plans.evaluation import profit_confidence_interval, scorecard_swap_sets
+from almoner.plans.inputs import read_features
 from almoner.plans.mailing import probability_recalibration
 from almoner.plans.targeting import score_campaign
 from almoner.sources.tables import read_table
-from tests.support import rows_of, stated, write_tables
+from tests.support import arrow_table, assert_same_rows, rows_of, stated, write_tables
 
 
 @pytest.mark.parametrize(
@@ -30,9 +31,12 @@ from tests.support import rows_of, stated, write_tables
     ids=["at the cost", "just below", "certain", "impossible", "overflow", "undefined at weight 0"],
 )
 def test_decision_at_the_edges(spark, response, amount, expected):
-    features = spark.createDataFrame([(3, -1.0)], "num_donations bigint, consistency double")
-    card = Scorecard("rule", response, amount)
-    for scored in (score(features, card, cost=0.5), score_with_each(features, [card], cost=0.5, keep=[])):
+    features = spark.createDataFrame([(1, 3, -1.0)], "contact_id bigint, num_donations bigint, consistency double")
+    models = {"response": response, "amount": amount, "ignored": {"intercept": 9.0}}
+    rows = [("current", model, *weight) for model, weights in models.items() for weight in weights.items()]
+    weights = spark.createDataFrame(arrow_table("scorecards", rows))
+    alone = score(features, load_scorecard(weights), cost=0.5)
+    for scored in (alone, rule_sets.score_with_each(features, weights, cost=0.5, keep=["contact_id"])):
         assert tuple(scored.select("prob", "amount", "score", "solicit").first()) == pytest.approx(expected)
 
 
@@ -42,10 +46,13 @@ def test_without_the_rule_in_use_all_score_alike_and_nothing_is_compared(spark,
     assert scorecard_swap_sets(spark, source).isEmpty()
 
 
-def test_too_many_weights_stop_the_job_instead_of_being_cut(spark, tiny, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_WEIGHTS", 10)
-    with pytest.raises(InputError, match="at most 10"):
-        load_scorecards(read_table(spark, tiny, "scorecards"))
+@pytest.mark.parametrize("limit", [3, rule_sets.MAX_CONSTANT_WEIGHTS], ids=["joined", "as constants"])
+def test_any_number_of_weights_gives_the_same_scores(spark, awkward, monkeypatch, limit):
+    monkeypatch.setattr(rule_sets, "MAX_CONSTANT_WEIGHTS", limit)
+    features, weights = read_features(spark, awkward, Appeal()), read_table(spark, awkward, "scorecards")
+    columns = ["scorecard", "contact_id", "prob", "amount", "score", "solicit"]
+    scored = rule_sets.score_with_each(features, weights, cost=2, keep=["contact_id"])
+    assert_same_rows(scored.select(columns), stated("scorecard_scores", awkward).select(columns))
 
 
 def test_recalibration_pools_falling_rates_and_steps_between_cells(spark):
