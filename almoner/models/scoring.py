@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row
 
 from almoner.features.design import IS_TO_SCORE, KNOWN_TERMS, term_value
-from almoner.functions.columns import is_in, literal, named
+from almoner.functions.columns import is_in, literal
 from almoner.functions.numbers import finite, sum_of
 
 log = logging.getLogger(__name__)
@@ -82,8 +82,10 @@ def with_scores(predictors: DataFrame, cost: float) -> DataFrame:
 
 def score(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:
     """Add both linear predictors and all that follows from them to feature rows, without a shuffle."""
-    predictors = named(log_odds=linear_predictor(card.response), log_amount=linear_predictor(card.amount))
-    return with_scores(features.select("*", *predictors), cost)
+    predictors = f"struct({linear_predictor(card.response)} AS log_odds, {linear_predictor(card.amount)} AS log_amount)"
+    # A generator of one row keeps later filters on a score from being rewritten in terms of the features.
+    # Catalyst would compute the sums again for them, and derive constraints for every subset of features.
+    return with_scores(features.selectExpr("*", f"inline(array({predictors}))"), cost)
 
 
 def decide(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:

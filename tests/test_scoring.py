@@ -8,7 +8,7 @@ import pytest
 from almoner import Appeal
 from almoner.models import rule_sets
 from almoner.models.calibration import recalibrate
-from almoner.models.scoring import load_scorecard, score
+from almoner.models.scoring import Scorecard, load_scorecard, score
 from almoner.operators.bootstrap import sum_intervals
 from almoner.plans.evaluation import profit_confidence_interval, scorecard_swap_sets
 from almoner.plans.inputs import read_features
@@ -40,6 +40,12 @@ def test_decision_at_the_edges(spark, response, amount, expected):
         assert tuple(scored.select("prob", "amount", "score", "solicit").first()) == pytest.approx(expected)
 
 
+def test_a_filter_on_the_decision_does_not_repeat_the_scoring(spark, tiny, capsys):
+    card = Scorecard("rule", response={"num_donations": 0.123456})
+    score(read_features(spark, tiny, Appeal()), card, cost=2).where("solicit = 1").explain("formatted")
+    assert capsys.readouterr().out.count("0.123456") == 1
+
+
 def test_without_the_rule_in_use_all_score_alike_and_nothing_is_compared(spark, tmp_path):
     source = write_tables(tmp_path, cohort=[(1, 0), (2, 1)], scorecards=[("other", "amount", "intercept", 3.0)])
     assert rows_of(score_campaign(spark, source)) == [(1, 0.5, 1.0, 0.5, 0)]
