@@ -15,6 +15,8 @@ from almoner.sources.tables import read_table
 BatchHandler = Callable[[str, DataFrame], object]
 
 BYTES_PER_CORE_AND_BATCH = 128 * 2**20
+# By default Spark passes over a new file whose modification time is a week behind the others.
+ANY_FILE_AGE = "36500d"
 
 # State has a row per contact, which is more than an executor's heap should hold.
 STATE_SETTINGS = {
@@ -32,7 +34,7 @@ class Pace:
     """How a stream is consumed.
 
     Attributes:
-        interval: Time between micro-batches, such as '1 minute'; the job then runs until it is
+        interval: Time between micro-batches, such as '1 hour'; the job then runs until it is
             stopped. By default it takes in what has arrived so far and ends.
         files_per_batch: Most files per feed and micro-batch. By default a batch holds about one
             input partition per core.
@@ -49,7 +51,7 @@ def read_feed(spark: SparkSession, source: Location, name: str, pace: Pace) -> D
     """The table ``name`` of a folder as a stream, once its files have passed the declared schema."""
     if not isinstance(source, Location):
         raise InputError("a feed must be read from a folder of Parquet tables")
-    reader = spark.readStream.schema(read_table(spark, source, name).schema)
+    reader = spark.readStream.schema(read_table(spark, source, name).schema).option("maxFileAge", ANY_FILE_AGE)
     if pace.files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
     else:

@@ -1,6 +1,8 @@
 """Streaming jobs end with the stated result, however the feeds are divided and wherever they stop."""
 
+import os
 import shutil
+from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from tests.support import assert_same_rows, stated, stopping_before
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 PARTS = 3
+LONG_AGO = datetime(2018, 7, 1).timestamp()
 
 # Each job's statement, and the stored table that it writes last in a batch.
 JOBS = {
@@ -49,6 +52,8 @@ def test_job_resumes_after_stops_and_takes_in_later_files(spark, awkward, tmp_pa
     for record in output.glob("*/progress/commits/*1*"):
         record.unlink()
     deliver(awkward, feeds, 2)
+    for restored_from_archive in feeds.glob("*/part-2.parquet"):
+        os.utime(restored_from_archive, (LONG_AGO, LONG_AGO))
     assert_same_rows(job(spark, feeds, output, pace=ONE_FILE_AT_A_TIME), stated(statement, awkward))
     assert not spark.streams.active
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
