@@ -87,7 +87,8 @@ def feature_table_refresh(
     filled. A run picks out what was recorded since, so its source need hold nothing older, and upserts
     the contacts that this touches. It does so in steps that end at each of ``dates``, by default the
     first days of January, April and July of the as-of year, and a last step for all that is later.
-    The very first step builds the table.
+    The very first step builds the table. Both source tables must be complete up to the latest instant
+    in either, because a row recorded before the remembered instant counts as already taken in.
     """
     cohort, acts, actions, contacts = read_tables(spark, source, *FEATURE_TABLES)
     stored = KeyedTable(spark, f"{output_folder(spark, output)}/features_as_of_{appeal.as_of}", ["contact_id"])

@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -80,8 +81,11 @@ def follow_changes(aggregate: DataFrame, progress: str, pace: Pace, take_batch:
 def _run(stream: DataFrame, mode: str, progress: str, pace: Pace, take_batch: BatchHandler) -> None:
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).trigger(**trigger)
+    # The id outlives restarts but not the progress folder, whose loss starts the batch numbers afresh.
+    query_id: Future[str] = Future()
     with _starting, _settings_unless_set(stream.sparkSession, STATE_SETTINGS):
-        query = writer.foreachBatch(lambda rows, number: take_batch(f"feed-{number}", rows)).start()
+        query = writer.foreachBatch(lambda rows, number: take_batch(f"feed-{query_id.result()}-{number}", rows)).start()
+    query_id.set_result(query.id)
     try:
         query.awaitTermination()
     finally:

@@ -37,11 +37,16 @@ def deliver(origin, feeds, *parts):
             pq.write_table(table.take(rows), feeds / f"{name}.parquet" / f"part-{part}.parquet")
 
 
+@pytest.fixture
+def feeds(awkward, tmp_path):
+    """A source folder with the tables that are at rest, and nothing delivered yet."""
+    return shutil.copytree(awkward, tmp_path / "feeds", ignore=lambda *_: ["acts.parquet", "actions.parquet"])
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_resumes_after_stops_and_takes_in_later_files(spark, awkward, tmp_path, job):
+def test_job_resumes_after_stops_and_takes_in_later_files(spark, awkward, feeds, tmp_path, job):
     statement, last_table = JOBS[job]
-    feeds, output = tmp_path / "feeds", tmp_path / "output"
-    shutil.copytree(awkward, feeds, ignore=shutil.ignore_patterns("acts.parquet", "actions.parquet"))
+    output = tmp_path / "output"
     deliver(awkward, feeds, 0, 1)
 
     with stopping_before(last_table, batch=1):
@@ -57,3 +62,12 @@ def test_job_resumes_after_stops_and_takes_in_later_files(spark, awkward, tmp_pa
     assert_same_rows(job(spark, feeds, output, pace=ONE_FILE_AT_A_TIME), stated(statement, awkward))
     assert not spark.streams.active
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_recovers_from_losing_its_record_of_progress(spark, awkward, feeds, tmp_path, job):
+    deliver(awkward, feeds, 0)
+    job(spark, feeds, tmp_path / "output")
+    restored = shutil.copytree(tmp_path / "output", tmp_path / "restored", ignore=lambda *_: ["progress"])
+    deliver(awkward, feeds, 1, 2)
+    assert_same_rows(job(spark, feeds, restored), stated(JOBS[job][0], awkward))
