@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from almoner.functions.columns import named
 from almoner.functions.draws import random_bits
 from almoner.functions.numbers import signed_log
-from almoner.runtime.staging import checkpointed
+from almoner.runtime.staging import checkpointed, shuffle_partitions
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 2**16
@@ -75,7 +75,6 @@ def shuffle_positions(rows: DataFrame, by: Sequence[str], key: Sequence[str], se
     The order depends on the seed, the purpose and the unique ``key`` alone.
     """
     draw = random_bits(seed, purpose, *key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    leading_bits = (partitions * SLICES_PER_PARTITION - 1).bit_length()
+    leading_bits = (shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION - 1).bit_length()
     sliced = rows.withColumn(SLICE, F.expr(f"shiftright({draw}, {64 - leading_bits})"))
     return accumulate_slices(sliced, by, [F.expr(draw), *key], position="1")

@@ -1,5 +1,7 @@
 """Small files on any storage that Spark can reach: local disk, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``. That folder, and nothing else, is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Create the file at ``path`` or replace its content, and return its full URI."""
     file_system, location = _locate(spark, path)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from almoner.runtime.files import scratch_folder
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,6 +43,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, for rows whose columns are read separately or counted."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, shared_folder(spark))}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session was given for the size of its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Stored rows of fixed-width columns, marked for broadcast if a count shows them to be few.
 

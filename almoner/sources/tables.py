@@ -33,15 +33,18 @@ class Catalog:
         return spark.table(f"{self.namespace}.{self.table_names.get(name, name)}")
 
 
+def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """The table of that name as the source has it."""
+    if isinstance(source, (str, os.PathLike)):
+        return spark.read.parquet(f"{source}/{name}.parquet")
+    if isinstance(source, Mapping):
+        return source[name]
+    return source.load(spark, name)
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table, checked against its declared schema. No rows are read yet."""
-    if isinstance(source, (str, os.PathLike)):
-        rows = spark.read.parquet(f"{source}/{name}.parquet")
-    elif isinstance(source, Mapping):
-        rows = source[name]
-    else:
-        rows = source.load(spark, name)
-    return conform(rows, SCHEMAS[name], name, optional=BOOKKEEPING_COLUMNS.get(name, ()))
+    return conform(load_table(spark, source, name), SCHEMAS[name], name, optional=BOOKKEEPING_COLUMNS.get(name, ()))
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
