@@ -89,14 +89,15 @@ def _line_hashes(documents: DataFrame, rule: LineRule) -> DataFrame:
 
 def _dropped_lines(lines: DataFrame, rule: LineRule) -> DataFrame:
     """The occurrences of boilerplate outside the document that keeps it."""
-    order = [F.desc_nulls_last("doc_id"), F.col("position")]
+    by_document = F.desc_nulls_last("doc_id")
     salted = with_salt(lines.withColumn("doc_id", F.col("document.doc_id")), ["line_hash"], ["doc_id"])
-    ordered = salted.repartitionByRange("line_hash", SALT).sortWithinPartitions("line_hash", SALT, *order)
+    ordered = salted.repartitionByRange("line_hash", SALT).sortWithinPartitions("line_hash", SALT, by_document, "position")
 
     run = Window.partitionBy("line_hash", SALT)
-    so_far = run.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = run.orderBy(by_document, "position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repeated = staged(
-        ordered.withColumns({"keeper": F.first("doc_id").over(so_far), "nth_document": F.dense_rank().over(so_far)})
+        ordered.withColumn("keeper", F.first("doc_id").over(so_far))
+        .withColumn("nth_document", F.dense_rank().over(run.orderBy(by_document)))
         .withColumn("n_documents", F.max("nth_document").over(run))
         .filter((F.col("n_documents") >= rule.min_documents) | (F.col(SALTS) > 1))
     )
