@@ -28,6 +28,7 @@ KINDS = (*KNOWN_FORMS, "random")
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 ASCII_SIZE = 128
 PSEUDO_COUNT = 0.5
+MIN_DISTINCT_CHARACTERS = 8
 MASK = "[REDACTED]"
 
 
@@ -71,7 +72,7 @@ class CharacterModels:
     def log_likelihood_ratio(self, token: Column) -> Column:
         """In bits, for a token of two or more characters of the ``ALPHABET``. Above 0 it looks random."""
         table = F.from_json(F.lit(json.dumps(self.step_bits)), "array<double>")
-        return total(F.transform(_steps(token), lambda step: table[step]))
+        return let(table, lambda bits: total(F.transform(_steps(token), lambda step: bits[step])))
 
 
 def labelled_samples(documents: DataFrame, scan: Scan = Scan()) -> DataFrame:
@@ -83,32 +84,31 @@ def labelled_samples(documents: DataFrame, scan: Scan = Scan()) -> DataFrame:
     phrases = F.regexp_extract_all(whole_text(), F.lit(r"\b[A-Za-z]{1,30}(?: [A-Za-z]{1,30}){2}\b"), 0)
     sample = bounded_sample(documents, scan.max_training_documents, "secret samples")
     phrase, digest = F.col("phrase"), F.sha2("phrase", 256)
-    base64, capitalised = F.base64(F.unhex(digest)), F.translate(F.initcap(phrase), " ", "")
-    ordinary = [
-        *(F.translate(phrase, " ", joint) for joint in ("", "_", "-", "/")),
-        F.translate(F.upper(phrase), " ", "_"),
-        capitalised,
-        F.concat(capitalised, F.pmod(F.hash(phrase), 10_000).cast("string")),
-    ]
-    alphanumeric = F.translate(base64, "+/", "")
-    random = [digest, base64, F.translate(base64, "+/", "-_"), F.upper(alphanumeric), F.lower(alphanumeric)]
-    pair = [
-        F.struct(F.array(*styles)[F.pmod(F.hash(digest), len(styles))].alias("token"), F.lit(label).alias("is_random"))
-        for styles, label in ((ordinary, False), (random, True))
-    ]
-    return sample.select(F.explode(phrases).alias("phrase")).select(F.inline(F.array(*pair)))
+
+    def any_of(purpose: str, *choices: Column) -> Column:
+        return F.array(*choices)[F.pmod(F.hash(F.lit(purpose), phrase), len(choices))]
+
+    cased = any_of("case", phrase, F.upper(phrase), F.initcap(phrase))
+    numbered = any_of("number", cased, cased, cased, F.concat_ws(" ", cased, F.pmod(F.hash(phrase), 10_000)))
+    ordinary = F.replace(numbered, F.lit(" "), any_of("joint", *map(F.lit, ("", "_", "-", "/"))))
+    base64 = F.base64(F.unhex(digest))
+    url_safe, alphanumeric = F.translate(base64, "+/", "-_"), F.translate(base64, "+/", "")
+    random = any_of("encoding", digest, base64, url_safe, F.upper(alphanumeric), F.lower(alphanumeric))
+    pair = F.create_map(F.lit(False), ordinary, F.lit(True), random)
+    return sample.select(F.explode(phrases).alias("phrase")).select(F.explode(pair).alias("is_random", "token"))
 
 
 def secret_spans(text: Column, models: CharacterModels, scan: Scan = Scan()) -> Column:
     """The secrets in a whole text, as ``kind``, ``start`` and ``end`` in code points, the end excluded.
 
     They are ordered by start and then as in ``KINDS``. Spans of different kinds may overlap, but a
-    ``random`` token that a known form covers is not listed again, and mere numbers are never random.
-    A null text has none.
+    ``random`` token that a known form covers is not listed again. Mere numbers and repeats of a few
+    characters are never random, and a null text has no spans.
     """
 
     def looks_random(token: Column) -> Column:
-        return token.rlike("[A-Za-z]") & (models.log_likelihood_ratio(token) >= scan.min_bits)
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= MIN_DISTINCT_CHARACTERS
+        return token.rlike("[A-Za-z]") & is_varied & (models.log_likelihood_ratio(token) >= scan.min_bits)
 
     def at_least(chars: int) -> Callable[[Column], Column]:
         return lambda secret: F.length(secret) >= chars
