@@ -89,11 +89,11 @@ def _line_hashes(documents: DataFrame, rule: LineRule) -> DataFrame:
 
 def _dropped_lines(lines: DataFrame, rule: LineRule) -> DataFrame:
     """The occurrences of boilerplate outside the document that keeps it."""
-    by_document = F.desc_nulls_last("doc_id")
+    same_line, by_document = ["line_hash", SALT], F.desc_nulls_last("doc_id")
     salted = with_salt(lines.withColumn("doc_id", F.col("document.doc_id")), ["line_hash"], ["doc_id"])
-    ordered = salted.repartitionByRange("line_hash", SALT).sortWithinPartitions("line_hash", SALT, by_document, "position")
+    ordered = salted.repartitionByRange(*same_line).sortWithinPartitions(*same_line, by_document, "position")
 
-    run = Window.partitionBy("line_hash", SALT)
+    run = Window.partitionBy(*same_line)
     so_far = run.orderBy(by_document, "position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repeated = staged(
         ordered.withColumn("keeper", F.first("doc_id").over(so_far))
@@ -103,7 +103,7 @@ def _dropped_lines(lines: DataFrame, rule: LineRule) -> DataFrame:
     )
 
     # A very common line was sorted in several parts. There are no more such lines than partitions.
-    parts = repeated.filter(F.col(SALTS) > 1).select("line_hash", SALT, "keeper", "n_documents").distinct()
+    parts = repeated.filter(F.col(SALTS) > 1).select(*same_line, "keeper", "n_documents").distinct()
     wholes = parts.groupBy("line_hash").agg(
         F.max("keeper").alias("overall_keeper"), F.sum("n_documents").alias("overall_documents")
     )
