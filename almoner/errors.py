@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """The input tables cannot support the job: a wrong schema, a broken key or too few rows."""
+
+
+class TooFewRowsError(InputError):
+    """There are too few usable rows to train a model on."""

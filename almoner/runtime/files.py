@@ -16,6 +16,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent``. That folder, and nothing else, is removed when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"

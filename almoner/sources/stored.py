@@ -4,74 +4,117 @@ Each batch is a folder of its own under a label that the caller chooses, and cou
 has marked it complete. A stop half-way therefore leaves the previous table readable, and a label
 that is already there is not written again. No file is ever changed or removed. A table takes one
 writer at a time.
+
+Within a batch, rows are partitioned by ranges of their key. A later batch opens and rewrites only the
+partitions of its own keys, so its cost follows its size and not the table's.
 """
 
+import hashlib
+import json
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from almoner.runtime.files import matching_paths
-from almoner.runtime.staging import small_table
+from almoner.errors import InputError
+from almoner.runtime.files import matching_paths, read_file, write_file
+from almoner.runtime.staging import checkpointed, small_table
 
-# Every batch whose number is a multiple of this holds a whole keyed table. It is part of the stored layout.
+# These four belong to the stored layout. Every so many versions of a partition, one holds all of it.
 BATCHES_PER_SNAPSHOT = 16
+KEYS_PER_PART = 2**20
+DAYS_PER_PART = 128
+# Ranges are numbered round and round, so that sparse keys cannot make a folder each.
+MAX_PARTS = 4096
 
 
 class BatchLog:
-    """A table that only grows. Without a ``schema`` it is read from the files, which must then exist."""
+    """A table that only grows, partitioned by the whole number or date ``divided_by`` if one is named.
+
+    Without a ``schema``, it has that of its first batch.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, divided_by: str | None = None
+    ) -> None:
+        self.spark, self.path, self.schema, self.divided_by = spark, path, schema, divided_by
         self.labels: list[str] = []
-        self._folders: list[str] = []
+        self._parts: list[dict[int, str]] = []
         for marker in matching_paths(spark, f"{path}/batch=*/label=*/attempt=*/_SUCCESS"):
             number, label, attempt, _ = marker.split("/")[-4:]
-            self.labels.append(label.removeprefix("label="))
-            self._folders.append(f"{path}/{number}/{label}/{attempt}")
+            self._count_in(label.removeprefix("label="), f"{path}/{number}/{label}/{attempt}")
+        if self.labels and schema is None:
+            self.schema = StructType.fromJson(json.loads(read_file(spark, f"{path}/_schema.json")))
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows`` as the next batch, unless ``label`` is already there."""
-        if label not in self.labels:
-            folder = f"{self.path}/batch={len(self.labels):08d}/label={label}/attempt={uuid.uuid4()}"
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-            self.labels.append(label)
-            self._folders.append(folder)
-            self.schema = self.schema or rows.schema
+        if label in self.labels:
+            return
+        self.schema = self.schema or rows.schema
+        if not self.labels:
+            write_file(self.spark, f"{self.path}/_schema.json", self.schema.json().encode())
+        divided = rows.withColumn("part", self._part_of(rows))
+        if self.divided_by:
+            divided = divided.hint("rebalance", "part").sortWithinPartitions("part", self.divided_by)
+        folder = f"{self.path}/batch={len(self.labels):08d}/label={label}/attempt={uuid.uuid4()}"
+        writer = divided.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy="part")
+        self._count_in(label, folder)
 
     def read(self) -> DataFrame:
         """All rows of all complete batches."""
-        return self.read_range(0, None).drop("batch")
+        return self.read_folders(chain(*self.versions().values())).drop("batch")
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one batch."""
-        number = self.labels.index(label)
-        return self.read_range(number, number + 1).drop("batch")
+        return self.read_folders(self._parts[self.labels.index(label)].values()).drop("batch")
 
-    def read_before(self, label: str) -> DataFrame:
-        """The table as it was before the batch ``label``."""
-        return self.read_range(0, self.labels.index(label)).drop("batch")
-
-    def read_range(self, start: int, stop: int | None) -> DataFrame:
-        """The rows of the batches from ``start`` to before ``stop``, with their number as ``batch``."""
-        folders = self._folders[start:stop]
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the ``versions``, with the number of their ``batch``."""
+        folders = list(folders)
         if not folders:
             return small_table(self.spark, [], self.schema.toDDL()).withColumn("batch", F.lit(0))
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.path).parquet(*folders).drop("label", "attempt")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop("label", "attempt", "part")
+
+    def versions(self, parts: Collection[int] | None = None, batches: slice = slice(None)) -> dict[int, list[str]]:
+        """The folders that the ``batches`` wrote for each of the ``parts``, oldest first. By default, all."""
+        found = defaultdict(list)
+        for folders in self._parts[batches]:
+            for part in folders if parts is None else folders.keys() & parts:
+                found[part].append(folders[part])
+        return found
+
+    def locate(self, rows: DataFrame) -> tuple[list[int], Column]:
+        """The partitions that ``rows`` fall in, and their range as a filter by which Parquet skips within files."""
+        value = F.col(self.divided_by)
+        parts, low, high = rows.agg(F.collect_set(self._part_of(rows)), F.min(value), F.max(value)).first()
+        return parts, value.between(low, high)
+
+    def _part_of(self, rows: DataFrame) -> Column:
+        if self.divided_by is None:
+            return F.lit(0)
+        if rows.schema[self.divided_by].dataType == DateType():
+            span = f"unix_date({self.divided_by}) div {DAYS_PER_PART}"
+        else:
+            span = f"{self.divided_by} div {KEYS_PER_PART}"
+        return F.expr(f"pmod(coalesce({span}, 0), {MAX_PARTS})")
+
+    def _count_in(self, label: str, folder: str) -> None:
+        parts = [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{folder}/part=*")]
+        self.labels.append(label)
+        self._parts.append({part: f"{folder}/part={part}" for part in parts})
 
 
 class Ledger(BatchLog):
-    """A growing table that holds each ``key`` once. Rows with equal keys must be equal.
-
-    Files are sorted by the first key column, and new rows are compared only with the stored ones in
-    their own range of it. Parquet's statistics skip the rest as long as that column roughly rises over time.
-    """
+    """A growing table that holds each ``key`` once, partitioned by its first column. Equal keys need equal rows."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, divided_by=key[0])
         self.key = list(key)
 
     def admit(self, label: str, rows: DataFrame) -> DataFrame:
@@ -79,24 +122,28 @@ class Ledger(BatchLog):
         if label not in self.labels:
             fresh = rows.distinct()
             if self.labels:
-                low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-                nearby = self.read().where(F.col(self.key[0]).between(low, high))
                 # The semi-join can broadcast a small batch, where the anti-join alone would shuffle the ledger.
-                fresh = fresh.join(nearby.join(fresh, self.key, "left_semi"), self.key, "left_anti")
-            self.append(label, fresh.select(*rows.columns).sortWithinPartitions(self.key[0]))
+                fresh = fresh.join(self.near(rows).join(fresh, self.key, "left_semi"), self.key, "left_anti")
+            self.append(label, fresh.select(*rows.columns))
         return self.read_batch(label)
 
+    def near(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """At least the stored rows whose first key column occurs in ``rows``, from all batches ``before`` a label."""
+        parts, in_range = self.locate(rows)
+        batches = slice(None if before is None else self.labels.index(before))
+        return self.read_folders(chain(*self.versions(parts, batches).values())).where(in_range).drop("batch")
+
 
 class KeyedTable:
-    """A table in which a batch replaces all rows of the keys that it holds.
+    """A table in which a batch replaces all rows of the keys that it holds, partitioned by the first key column.
 
-    A batch stores only those rows, and reading lays it over the last snapshot. The whole table is
-    rewritten once in ``BATCHES_PER_SNAPSHOT`` batches, which bounds what a read has to resolve.
+    A batch stores only those rows, and reading lays them over each partition's last snapshot. A partition
+    is rewritten once in ``BATCHES_PER_SNAPSHOT`` batches that touch it, which bounds what a read has to resolve.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
         self.key = list(key)
-        self._log = BatchLog(spark, path, schema)
+        self._log = BatchLog(spark, path, schema, divided_by=key[0])
 
     @property
     def labels(self) -> list[str]:
@@ -105,35 +152,64 @@ class KeyedTable:
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert ``rows`` in place of those with the same keys, unless ``label`` has been applied."""
-        if self.labels and len(self.labels) % BATCHES_PER_SNAPSHOT == 0:
-            rows = rows.unionByName(self.read().join(rows, self.key, "left_anti"))
+        due = {part for part, folders in self._log.versions().items() if len(folders) % BATCHES_PER_SNAPSHOT == 0}
+        if due and label not in self.labels:
+            rows = checkpointed(rows)
+            rewritten = self._current(due.intersection(self._log.locate(rows)[0]))
+            rows = rows.unionByName(rewritten.join(rows, self.key, "left_anti"))
         self._log.append(label, rows)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        start = self._last_snapshot
-        snapshot = self._log.read_range(start, start + 1).drop("batch")
-        if len(self.labels) <= start + 1:
-            return snapshot
-        changes = self._log.read_range(start + 1, None)
-        return self._newest(changes).unionByName(snapshot.join(changes, self.key, "left_anti"))
+        return self._current(None)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        versions = self._log.read_range(self._last_snapshot, None)
+        """The current rows whose key occurs in ``keys``, which is read twice."""
+        parts, in_range = self._log.locate(keys)
+        versions = self._log.read_folders(chain(*self._since_snapshot(parts))).where(in_range)
         wanted = versions.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         return self._newest(wanted.selectExpr(*versions.columns))
 
-    @property
-    def _last_snapshot(self) -> int:
-        return max(len(self.labels) - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+    def keys_written_since(self, label: str) -> DataFrame:
+        """At least the keys that the batches after ``label`` changed."""
+        later = self._log.versions(batches=slice(self.labels.index(label) + 1, None))
+        return self._log.read_folders(chain(*later.values())).select(*self.key)
+
+    def _current(self, parts: Collection[int] | None) -> DataFrame:
+        live = self._since_snapshot(parts)
+        snapshots = self._log.read_folders(folders[0] for folders in live).drop("batch")
+        later = [folder for folders in live for folder in folders[1:]]
+        if not later:
+            return snapshots
+        changes = self._log.read_folders(later)
+        return self._newest(changes).unionByName(snapshots.join(changes, self.key, "left_anti"))
+
+    def _since_snapshot(self, parts: Collection[int] | None) -> list[list[str]]:
+        versions = self._log.versions(parts).values()
+        return [folders[(len(folders) - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT :] for folders in versions]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest_batch = F.max("batch").over(Window.partitionBy(*self.key))
         return versions.withColumn("_newest", newest_batch).where("batch = _newest").drop("batch", "_newest")
 
 
+def content_digest(*columns: str) -> str:
+    """Aggregate: a number that is the same for the same rows in any order, and that adds up over parts."""
+    return f"coalesce(sum(cast(xxhash64({', '.join(columns)}) AS decimal(28, 0))), 0)"
+
+
 def content_label(rows: DataFrame, key: str) -> str:
     """A batch label that is the same whenever ``rows`` hold the same keys, in any order."""
-    count, digest = rows.selectExpr("count(*)", f"coalesce(sum(cast(xxhash64({key}) AS decimal(28, 0))), 0)").first()
+    count, digest = rows.selectExpr("count(*)", content_digest(key)).first()
     return f"{count}-rows-{int(digest) % 2**64:016x}"
+
+
+def require_same_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Note the settings that the tables in ``folder`` are built with, and stop if they were begun with others."""
+    text = json.dumps(settings, default=str, indent=2, sort_keys=True).encode()
+    name = f"_settings-{hashlib.sha256(text).hexdigest()[:16]}.json"
+    noted = matching_paths(spark, f"{folder}/_settings-*.json")
+    if not noted:
+        write_file(spark, f"{folder}/{name}", text)
+    elif not noted[0].endswith(name):
+        raise InputError(f"the stored tables were built with the settings in {noted[0]}; use those or a new folder")

@@ -5,6 +5,8 @@ before the shuffle, the state is one small row per contact, and a batch emits on
 it changed. Repeated rows count, as they do in the features.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, Appeal
@@ -14,7 +16,7 @@ from almoner.features.table import derive_features, feature_columns, member_back
 from almoner.models.scoring import CURRENT, decide, load_scorecard
 from almoner.runtime.staging import broadcast_if_small, small_table
 from almoner.sources.outputs import Location, output_folder
-from almoner.sources.stored import BatchLog, KeyedTable
+from almoner.sources.stored import KeyedTable, Ledger, require_same_settings
 from almoner.sources.tables import read_tables
 from almoner.streaming.feeds import DEFAULT_PACE, Pace, follow_changes, read_feed
 
@@ -53,25 +55,26 @@ def stream_rescoring(
     """Score contacts again whenever they pay, so that ``rescoring/scores`` can be mailed at any time.
 
     Everyone is first scored as if they had never paid. The other tables are taken to be at rest: they
-    are summarised once, and a resumed run does not scan them again.
+    are summarised once, and a resumed run does not scan them again. It stops if the appeal or the weights
+    have changed since, as the table would otherwise mix two rules.
     """
     folder = f"{output_folder(spark, output)}/rescoring"
     cohort, actions, contacts, weights = read_tables(spark, source, "cohort", "actions", "contacts", "scorecards")
     card = load_scorecard(weights, scorecard)
-    backgrounds = BatchLog(spark, f"{folder}/members")
-    backgrounds.append("at-start", member_backgrounds(cohort.where(IS_TO_SCORE), actions, contacts, appeal))
-    members = backgrounds.read()
+    require_same_settings(spark, folder, appeal=asdict(appeal), scorecard=asdict(card))
+    members = Ledger(spark, f"{folder}/members", ["contact_id"])
+    members.append("at-start", member_backgrounds(cohort.where(IS_TO_SCORE), actions, contacts, appeal))
     summaries = summarise_payments(read_feed(spark, source, "acts", pace), appeal)
 
-    def rescore(paid: DataFrame, join_type: str) -> DataFrame:
-        return decide(derive_features(members.join(paid, "contact_id", join_type), appeal), card, appeal.cost)
+    def rescore(summarised: DataFrame) -> DataFrame:
+        return decide(derive_features(summarised, appeal), card, appeal.cost)
 
-    unpaid = rescore(small_table(spark, [], summaries.schema.toDDL()), "left")
+    unpaid = rescore(members.read().join(small_table(spark, [], summaries.schema.toDDL()), "contact_id", "left"))
     stored = KeyedTable(spark, f"{folder}/scores", ["contact_id"], unpaid.schema)
     stored.upsert("no-payments", unpaid)
 
     def take_batch(label: str, changed: DataFrame) -> None:
-        stored.upsert(label, rescore(broadcast_if_small(changed), "inner"))
+        stored.upsert(label, rescore(members.near(changed).join(broadcast_if_small(changed), "contact_id")))
 
     follow_changes(summaries, f"{folder}/progress", pace, take_batch)
     return stored.read()

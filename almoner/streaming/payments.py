@@ -14,7 +14,7 @@ from almoner.functions.columns import flag, literal, named
 from almoner.functions.numbers import total
 from almoner.operators.intervals import number_runs
 from almoner.sources.outputs import Location, output_folder
-from almoner.sources.stored import KeyedTable, Ledger
+from almoner.sources.stored import KeyedTable, Ledger, require_same_settings
 from almoner.streaming.feeds import DEFAULT_PACE, Pace, follow, read_feed
 
 
@@ -41,6 +41,7 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep totals by month and payment type current in ``monthly_revenue/totals``, reopening past months."""
     folder = f"{output_folder(spark, output)}/monthly_revenue"
+    require_same_settings(spark, folder, late_after_days=late_after_days)
     key = ["act_month", "act_kind"]
     entry = named(
         act_month="trunc(act_date, 'month')",
@@ -81,6 +82,7 @@ def stream_giving_spells(
     join two, so a batch replaces all spells of the contacts that it touches.
     """
     folder = f"{output_folder(spark, output)}/giving_spells"
+    require_same_settings(spark, folder, as_of=appeal.as_of, lapse_days=lapse_days)
     feed = gift_rows(read_feed(spark, source, "acts", pace), appeal.as_of)
     gifts = feed.select("act_id", "contact_id", "act_date", "amount")
     counted = Ledger(spark, f"{folder}/counted", ["act_id"], gifts.schema)

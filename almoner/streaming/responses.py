@@ -1,13 +1,12 @@
 """Matching gifts to solicitations as both arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, Appeal
 from almoner.features.gifts import gift_rows
 from almoner.operators.intervals import join_within_days
 from almoner.sources.outputs import Location, output_folder
-from almoner.sources.stored import BatchLog, Ledger
+from almoner.sources.stored import BatchLog, Ledger, require_same_settings
 from almoner.streaming.feeds import DEFAULT_PACE, Pace, follow, read_feed
 
 GIFT_COLUMNS = ["act_id", "act_date", "contact_id", "campaign_id", "amount"]
@@ -30,17 +29,18 @@ def stream_campaign_responses(
     """
     folder = f"{output_folder(spark, output)}/campaign_responses"
     days = appeal.response_days
+    require_same_settings(spark, folder, response_days=days)
     gift_feed = gift_rows(read_feed(spark, source, "acts", pace)).select(*GIFT_COLUMNS).dropna()
     solicitation_feed = read_feed(spark, source, "actions", pace).select(*SOLICITATION_COLUMNS).dropna()
-    gifts = Ledger(spark, f"{folder}/gifts", ["act_id"], gift_feed.schema)
+    gifts = Ledger(spark, f"{folder}/gifts", ["act_date", "act_id"], gift_feed.schema)
     solicitations = Ledger(spark, f"{folder}/solicitations", SOLICITATION_COLUMNS, solicitation_feed.schema)
     matches = BatchLog(spark, f"{folder}/matches", _match(gift_feed, solicitation_feed, days).schema)
 
     def take_batch(label: str, rows: DataFrame) -> None:
         new_gifts = gifts.admit(label, rows.select(*GIFT_COLUMNS).dropna())
         new_solicitations = solicitations.admit(label, rows.select(*SOLICITATION_COLUMNS).dropna())
-        answerable = solicitations.read().where(_near(new_gifts, "act_date", "action_date", days))
-        waiting_gifts = gifts.read_before(label).where(_near(new_solicitations, "action_date", "act_date", days))
+        answerable = solicitations.near(_days_from(new_gifts, "act_date", -days).toDF("action_date"))
+        waiting_gifts = gifts.near(_days_from(new_solicitations, "action_date", days).toDF("act_date"), before=label)
         found = _match(new_gifts, answerable, days).unionByName(_match(waiting_gifts, new_solicitations, days))
         matches.append(label, found)
 
@@ -48,10 +48,9 @@ def stream_campaign_responses(
     return matches.read()
 
 
-def _near(rows: DataFrame, day: str, other_day: str, days: int) -> Column:
-    """A filter for values of ``other_day`` at most ``days`` outside the range of ``day`` in ``rows``."""
-    low, high = rows.selectExpr(f"unix_date(min({day})) - {days}", f"unix_date(max({day})) + {days}").first()
-    return F.col(other_day).between(F.date_from_unix_date(F.lit(low)), F.date_from_unix_date(F.lit(high)))
+def _days_from(rows: DataFrame, day: str, days: int) -> DataFrame:
+    """Every date from a ``day`` of ``rows`` to ``days`` later, or earlier if that is negative."""
+    return rows.select(day).distinct().selectExpr(f"explode(sequence({day}, date_add({day}, {days})))")
 
 
 def _match(gifts: DataFrame, solicitations: DataFrame, days: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stored tables take each batch once, and survive a stop in the middle of one."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from tests.support import rows_of
 SCHEMA = "key int, value string"
 
 
+def parts_of(files: list[str]) -> set[int]:
+    return {int(re.search(r"/part=(\d+)/", file)[1]) for file in files}
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *pairs: small_table(spark, pairs, SCHEMA)
@@ -62,6 +68,30 @@ def test_a_ledger_returns_only_what_is_new_and_the_same_on_a_replay(spark, rows,
     assert rows_of(ledger.read()) == [(1, "a"), (5, "b"), (7, "c")]
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_partitions(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "KEYS_PER_PART", 100)
+    monkeypatch.setattr(stored, "BATCHES_PER_SNAPSHOT", 2)
+    expected = dict.fromkeys(range(1000), "old")
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert("first", rows(*expected.items()))
+    for label, batch in [("second", {5: "a", 905: "b"}), ("third", {6: "c", 506: "d"})]:
+        assert parts_of(table.look_up(rows(*batch.items())).inputFiles()) == {key // 100 for key in batch}
+        table.upsert(label, rows(*batch.items()))
+        expected |= batch
+    written = spark.read.parquet(f"{tmp_path}/batch=00000002").groupBy("part").count()
+    assert rows_of(written) == [(0, 100), (5, 1)]
+    assert rows_of(KeyedTable(spark, str(tmp_path), ["key"]).read()) == sorted(expected.items())
+
+
+def test_a_stray_date_does_not_make_a_ledger_read_the_years_between(spark, tmp_path):
+    days = spark.range(3650).selectExpr("date_add(DATE'2010-01-01', int(id)) AS day")
+    ledger = Ledger(spark, str(tmp_path), ["day"])
+    ledger.admit("history", days)
+    batch = days.where("day IN (DATE'2010-02-01', DATE'2019-11-30')")
+    assert len(parts_of(ledger.near(batch).inputFiles())) == 2 < 20 < len(parts_of(ledger.read().inputFiles()))
+    assert ledger.admit("again", batch).isEmpty()
+
+
 def test_content_labels_tell_deliveries_apart_but_not_orders(rows):
     delivery = rows((1, "a"), (2, "b"), (3, "c"))
     assert content_label(delivery, "key") == content_label(delivery.orderBy(F.desc("key")), "key")

@@ -2,12 +2,13 @@
 
 import os
 import shutil
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from almoner import Appeal, InputError
 from almoner.streaming import contacts, payments, responses
 from almoner.streaming.feeds import STATE_SETTINGS, Pace
 from tests.support import assert_same_rows, stated, stopping_before
@@ -71,3 +72,12 @@ def test_job_recovers_from_losing_its_record_of_progress(spark, awkward, feeds,
     restored = shutil.copytree(tmp_path / "output", tmp_path / "restored", ignore=lambda *_: ["progress"])
     deliver(awkward, feeds, 1, 2)
     assert_same_rows(job(spark, feeds, restored), stated(JOBS[job][0], awkward))
+
+
+def test_rescoring_does_not_resume_with_other_settings(spark, awkward, feeds, tmp_path):
+    deliver(awkward, feeds, 0)
+    scores = contacts.stream_rescoring(spark, feeds, tmp_path / "output").toArrow()
+    for changed in [{"appeal": Appeal(cost=50)}, {"appeal": Appeal(as_of=date(2019, 1, 1))}, {"scorecard": "other"}]:
+        with pytest.raises(InputError, match="settings"):
+            contacts.stream_rescoring(spark, feeds, tmp_path / "output", **changed)
+    assert_same_rows(contacts.stream_rescoring(spark, feeds, tmp_path / "output", appeal=Appeal(cost=2)), scores)
