@@ -1,48 +1,103 @@
-"""Feature rows that carry their summaries, so that new history can be added without the old."""
+"""A stored feature table whose rows carry their summaries, so that new history can be added without the old."""
 
-from collections.abc import Callable
-from datetime import datetime
-from typing import NamedTuple
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import Appeal
+from almoner.errors import InputError
 from almoner.features.summaries import add_summaries, summarise_history
-from almoner.features.table import FEATURES, feature_columns, member_summaries
-from almoner.functions.columns import literal
-from almoner.runtime.staging import broadcast_if_small, checkpointed
-
-
-class History(NamedTuple):
-    """Payments and solicitations, selected by when they were recorded and not by when they happened."""
-
-    acts: DataFrame
-    actions: DataFrame
-
-    def recorded_until(self, instant: datetime) -> "History":
-        return self._recorded(f"<= {literal(instant)}")
-
-    def recorded_after(self, instant: datetime) -> "History":
-        return self._recorded(f"> {literal(instant)}")
-
-    def last_recorded(self) -> datetime | None:
-        instants = self.acts.select("booked_at").union(self.actions.select("logged_at"))
-        return instants.selectExpr("max(booked_at)").first()[0]
-
-    def _recorded(self, comparison: str) -> "History":
-        return History(self.acts.where(f"booked_at {comparison}"), self.actions.where(f"logged_at {comparison}"))
-
-
-def first_build(cohort: DataFrame, contacts: DataFrame, history: History, appeal: Appeal) -> DataFrame:
-    """One row per cohort row with labels, salutation, summaries and features."""
-    return _with_features(member_summaries(cohort, *history, contacts, appeal), appeal)
-
-
-def refreshed_rows(look_up: Callable[[DataFrame], DataFrame], new: History, appeal: Appeal) -> DataFrame:
-    """New rows for the members that ``new`` history touches, however old its dates."""
-    additions = broadcast_if_small(checkpointed(summarise_history(*new, appeal)))
-    return _with_features(add_summaries(look_up(additions).drop(*FEATURES), additions), appeal)
-
-
-def _with_features(summaries: DataFrame, appeal: Appeal) -> DataFrame:
-    return summaries.selectExpr("*", *feature_columns(appeal, *FEATURES))
+from almoner.features.table import FEATURES, MEMBER_COLUMNS, feature_columns, labelled_members, with_salutation
+from almoner.functions.columns import flag, literal
+from almoner.functions.numbers import sum_of
+from almoner.runtime.files import read_file, write_file
+from almoner.runtime.staging import concurrently
+from almoner.sources.deliveries import RECORDED_AT, Delivery, Receipt, next_delivery
+from almoner.sources.stored import BatchLog, KeyedTable, require_same_settings
+from almoner.sources.tables import Source, read_tables
+
+# A delivery's label says whether it holds all history, and so builds the table anew, or adds to it.
+WHOLE, ADDED = "whole", "added"
+
+
+class StoredFeatures:
+    """The table at ``path``. Deliveries are first stored as summaries, so a stopped run needs no source to finish."""
+
+    def __init__(self, spark: SparkSession, path: str, appeal: Appeal) -> None:
+        calendar = {name: value for name, value in asdict(appeal).items() if name not in ("cost", "response_days")}
+        require_same_settings(spark, path, **calendar)
+        self._spark, self._appeal = spark, appeal
+        self._table = KeyedTable(spark, path, ["contact_id"])
+        self._deliveries = BatchLog(spark, f"{path}/deliveries")
+
+    def read(self) -> DataFrame:
+        """The feature table as it stands."""
+        return self._table.read().select(*MEMBER_COLUMNS, *FEATURES)
+
+    def refresh(self, source: Source, dates: Sequence[date]) -> None:
+        """Take in what is new in ``source``, in steps of the rows recorded before each of ``dates`` and the rest."""
+        cohort, contacts = read_tables(self._spark, source, "cohort", "contacts")
+        members = with_salutation(labelled_members(cohort), contacts)
+        if self._deliveries.labels:
+            self._apply_last_delivery(members)
+        if self._accept_delivery(source, dates):
+            self._apply_last_delivery(members)
+
+    def _accept_delivery(self, source: Source, dates: Sequence[date]) -> bool:
+        """Store the summaries of the new rows by contact and step, and say whether there was anything to store."""
+        taken = self._receipts()
+        kind, found = ADDED if self._deliveries.labels else WHOLE, self._new_rows(source, taken)
+        if None in found.values():
+            kind, found = WHOLE, self._new_rows(source, dict.fromkeys(taken, Receipt()))
+            if not all(found[name].receipt.extends(taken[name]) for name in taken):
+                raise InputError(
+                    "the source has other rows for a day that was already taken in, and is not the whole history;"
+                    " deliver late rows as new files, or deliver the whole tables"
+                )
+        if kind == ADDED and all(found[name].receipt.days == taken[name].days for name in taken):
+            return False
+
+        def with_step(name: str) -> DataFrame:
+            passed = (flag(f"date({RECORDED_AT[name]}) >= {literal(day)}") for day in dates)
+            return found[name].rows.selectExpr("*", f"{sum_of('0', *passed)} AS step")
+
+        label = f"{kind}-{uuid.uuid4().hex}"
+        receipts = {name: asdict(delivery.receipt) for name, delivery in found.items()}
+        write_file(self._spark, self._receipt_path(label), json.dumps(receipts).encode())
+        summaries = summarise_history(with_step("acts"), with_step("actions"), self._appeal, by=["step"])
+        self._deliveries.append(label, summaries)
+        return True
+
+    def _apply_last_delivery(self, members: DataFrame) -> None:
+        delivery = self._deliveries.labels[-1]
+        summaries = self._deliveries.read_batch(delivery)
+
+        def of_step(step: int) -> DataFrame:
+            return summaries.where(f"step = {step}").drop("step")
+
+        def upsert(step: int, rows: DataFrame) -> None:
+            self._table.upsert(f"{delivery}-{step}", rows.selectExpr("*", *feature_columns(self._appeal, *FEATURES)))
+
+        if delivery.startswith(WHOLE):
+            upsert(0, members.join(of_step(0), "contact_id", "left"))
+        for (step,) in sorted(summaries.select("step").distinct().collect()):
+            if f"{delivery}-{step}" not in self._table.labels:
+                upsert(step, add_summaries(self._table.look_up(of_step(step)).drop(*FEATURES), of_step(step)))
+
+    def _new_rows(self, source: Source, taken: dict[str, Receipt]) -> dict[str, Delivery | None]:
+        steps = [partial(next_delivery, self._spark, source, name, receipt) for name, receipt in taken.items()]
+        return dict(zip(taken, concurrently(self._spark, steps)))
+
+    def _receipts(self) -> dict[str, Receipt]:
+        if not self._deliveries.labels:
+            return dict.fromkeys(RECORDED_AT, Receipt())
+        noted = json.loads(read_file(self._spark, self._receipt_path(self._deliveries.labels[-1])))
+        return {name: Receipt(**receipt) for name, receipt in noted.items()}
+
+    def _receipt_path(self, label: str) -> str:
+        return f"{self._deliveries.path}/_receipts/{label}.json"

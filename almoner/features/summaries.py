@@ -3,8 +3,13 @@
 A summary holds only sums, minima and maxima. Spark therefore reduces it on the map side, however
 many rows one contact holds, and summaries of old and new rows merge into the summary of both. The
 batch features, their incremental refresh and the streaming profiles all rest on these definitions.
+
+``by`` names columns of the rows that divide a contact's summary further. If ``APPEAL_YEAR`` is among
+them, it takes the place of the year of the as-of date.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from almoner.config import Appeal
@@ -13,6 +18,8 @@ from almoner.functions.columns import flag, named, only_if
 from almoner.functions.dates import in_month, in_season, in_window
 from almoner.functions.numbers import cents
 
+APPEAL_YEAR = "appeal_year"
+
 # Summary columns that merge by something other than addition.
 EXTREMES = {
     "first_gift_date": "min",
@@ -26,14 +33,16 @@ EXTREMES = {
 }
 
 
-def payment_entries(acts: DataFrame, appeal: Appeal) -> DataFrame:
+def payment_entries(acts: DataFrame, appeal: Appeal, by: Sequence[str] = ()) -> DataFrame:
     """Each payment as a summary of itself. Repeated, undated and future rows all count."""
-    year_before, two_years_before = (in_month("act_date", appeal.as_of.year - ago, appeal.month) for ago in (1, 2))
+    year = _year(appeal, by)
+    year_before, two_years_before = (in_month("act_date", f"{year} - {ago}", appeal.month) for ago in (1, 2))
     marked = acts.select(
         "*", *named(one_off=IS_ONE_OFF, in_season=in_season("act_date", appeal), cents=cents("amount"))
     )
     return marked.select(
         "contact_id",
+        *by,
         *named(
             first_gift_date=only_if("one_off", "act_date"),
             last_gift_date=only_if("one_off", "act_date"),
@@ -48,32 +57,34 @@ def payment_entries(acts: DataFrame, appeal: Appeal) -> DataFrame:
             season_amounts=flag("in_season AND amount IS NOT NULL"),
             season_cents=only_if("in_season", "cents"),
             largest_in_season=only_if("in_season", "amount"),
-            window_payments=flag(in_window("act_date", appeal)),
+            window_payments=flag(in_window("act_date", appeal, year)),
             gave_year_before=flag(f"amount > 0 AND {year_before}"),
             gave_two_years_before=flag(f"amount > 0 AND {two_years_before}"),
         ),
     )
 
 
-def solicitation_entries(actions: DataFrame, appeal: Appeal) -> DataFrame:
+def solicitation_entries(actions: DataFrame, appeal: Appeal, by: Sequence[str] = ()) -> DataFrame:
     """Each solicitation as a summary of itself. Undated ones count as 0."""
     return actions.select(
         "contact_id",
+        *by,
         *named(
             solicitations=flag("action_date IS NOT NULL"),
-            window_solicitations=flag(in_window("action_date", appeal)),
+            window_solicitations=flag(in_window("action_date", appeal, _year(appeal, by))),
             last_solicited="action_date",
         ),
     )
 
 
-def merge_summaries(first: DataFrame, *others: DataFrame) -> DataFrame:
+def merge_summaries(first: DataFrame, *others: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One summary per contact from any number of partial ones, which may have different columns."""
     rows = first
     for other in others:
         rows = rows.unionByName(other, allowMissingColumns=True)
-    merged = {name: f"{EXTREMES.get(name, 'sum')}({name})" for name in rows.columns if name != "contact_id"}
-    return rows.groupBy("contact_id").agg(*named(**merged))
+    key = ["contact_id", *by]
+    merged = {name: f"{EXTREMES.get(name, 'sum')}({name})" for name in rows.columns if name not in key}
+    return rows.groupBy(*key).agg(*named(**merged))
 
 
 def summarise_payments(acts: DataFrame, appeal: Appeal) -> DataFrame:
@@ -86,9 +97,10 @@ def summarise_solicitations(actions: DataFrame, appeal: Appeal) -> DataFrame:
     return merge_summaries(solicitation_entries(actions, appeal))
 
 
-def summarise_history(acts: DataFrame, actions: DataFrame, appeal: Appeal) -> DataFrame:
+def summarise_history(acts: DataFrame, actions: DataFrame, appeal: Appeal, by: Sequence[str] = ()) -> DataFrame:
     """One summary of both tables per contact that occurs in either."""
-    return summarise_payments(acts, appeal).join(summarise_solicitations(actions, appeal), "contact_id", "full")
+    paid = merge_summaries(payment_entries(acts, appeal, by), by=by)
+    return paid.join(merge_summaries(solicitation_entries(actions, appeal, by), by=by), ["contact_id", *by], "full")
 
 
 def add_summaries(rows: DataFrame, additions: DataFrame) -> DataFrame:
@@ -98,3 +110,7 @@ def add_summaries(rows: DataFrame, additions: DataFrame) -> DataFrame:
     merged = {name: pairwise[EXTREMES.get(name, "sum")].format(name, f"added.{name}") for name in measures}
     joined = rows.join(additions.selectExpr("contact_id", f"struct({', '.join(measures)}) AS added"), "contact_id")
     return joined.selectExpr(*(f"{merged.get(name, name)} AS {name}" for name in rows.columns))
+
+
+def _year(appeal: Appeal, by: Sequence[str]) -> int | str:
+    return APPEAL_YEAR if APPEAL_YEAR in by else appeal.as_of.year

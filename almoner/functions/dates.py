@@ -19,15 +19,15 @@ def in_season(day: str, appeal: Appeal) -> str:
     return is_in(f"month({day})", appeal.season_months)
 
 
-def in_month(day: str, year: int, month: int) -> str:
-    """True in one calendar month. Written as a date range, which a scan can use to skip data."""
-    first = literal(date(year, month, 1))
+def in_month(day: str, year: int | str, month: int) -> str:
+    """True in one calendar month. For a constant year it is a date range, which a scan can use to skip data."""
+    first = f"make_date({year}, {month}, 1)"
     return f"({day} >= {first} AND {day} <= last_day({first}))"
 
 
-def in_window(day: str, appeal: Appeal) -> str:
-    """True in the appeal's window months of its recent years, which is not one continuous range."""
-    years = range(appeal.as_of.year - appeal.window_years + 1, appeal.as_of.year + 1)
+def in_window(day: str, appeal: Appeal, last_year: int | str | None = None) -> str:
+    """True in the appeal's window months of the years up to ``last_year``, which is not one continuous range."""
+    years = [f"{last_year or appeal.as_of.year} - {ago}" for ago in range(appeal.window_years)]
     return "(" + " OR ".join(in_month(day, year, month) for year in years for month in appeal.window_months) + ")"
 
 

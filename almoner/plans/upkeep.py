@@ -5,22 +5,24 @@ and from then on applies only what it has not applied yet.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from dataclasses import asdict
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, Appeal
 from almoner.features.design import IS_TO_SCORE
-from almoner.features.incremental import History, first_build, refreshed_rows
+from almoner.features.incremental import StoredFeatures
 from almoner.features.summaries import summarise_payments, summarise_solicitations
-from almoner.features.table import FEATURES, MEMBER_COLUMNS, derive_features, labelled_members, with_salutation
+from almoner.features.table import derive_features, labelled_members, with_salutation
 from almoner.models.scoring import CURRENT, decide, load_scorecard
+from almoner.operators.skew import salted_join
 from almoner.plans.inputs import FEATURE_TABLES
-from almoner.runtime.staging import checkpointed
+from almoner.runtime.staging import broadcast_if_small, checkpointed
 from almoner.sources import changes
 from almoner.sources.outputs import Location, output_folder
-from almoner.sources.stored import BatchLog, KeyedTable, Ledger, content_label
+from almoner.sources.stored import BatchLog, KeyedTable, Ledger, content_label, require_same_settings
 from almoner.sources.tables import Source, read_tables
 
 EXTRACT = "extract"
@@ -61,7 +63,7 @@ def act_corrections_merge(spark: SparkSession, source: Source, output: Location
     stored = KeyedTable(spark, f"{folder}/payments", ["act_id"], extracted.schema)
     stored.upsert(EXTRACT, extracted)
 
-    received = Ledger(spark, f"{folder}/corrections", ["correction_id"], corrections.schema)
+    received = Ledger(spark, f"{folder}/corrections", ["act_id", "correction_id"], corrections.schema)
     received.admit(content_label(corrections, "correction_id"), corrections)
     unmatched = BatchLog(spark, f"{folder}/unmatched_corrections")
     for delivery in received.labels:
@@ -69,7 +71,7 @@ def act_corrections_merge(spark: SparkSession, source: Source, output: Location
             fresh = received.read_batch(delivery)
             touched = checkpointed(stored.look_up(fresh))
             unmatched.append(delivery, fresh.join(touched, "act_id", "left_anti"))
-            stored.upsert(delivery, changes.apply_corrections(touched, received.read()))
+            stored.upsert(delivery, changes.apply_corrections(touched, received.near(fresh)))
     return stored.read().where("NOT is_void").drop("is_void")
 
 
@@ -83,34 +85,17 @@ def feature_table_refresh(
 ) -> DataFrame:
     """Add newly recorded payments and solicitations to a stored feature table.
 
-    The table, ``features_as_of_<date>``, remembers up to which instant of recording it has been
-    filled. A run picks out what was recorded since, so its source need hold nothing older, and upserts
-    the contacts that this touches. It does so in steps that end at each of ``dates``, by default the
-    first days of January, April and July of the as-of year, and a last step for all that is later.
-    The very first step builds the table. Both source tables must be complete up to the latest instant
-    in either, because a row recorded before the remembered instant counts as already taken in.
-    """
-    cohort, acts, actions, contacts = read_tables(spark, source, *FEATURE_TABLES)
-    stored = KeyedTable(spark, f"{output_folder(spark, output)}/features_as_of_{appeal.as_of}", ["contact_id"])
-    dates = dates or [date(appeal.as_of.year, month, 1) for month in (1, 4, 7)]
-    ends = sorted({datetime.combine(day - timedelta(1), time.max) for day in dates})
-    history = History(acts, actions)
-    if not stored.labels:
-        stored.upsert(_instant_label(ends[0]), first_build(cohort, contacts, history.recorded_until(ends[0]), appeal))
-
-    filled = datetime.fromisoformat(stored.labels[-1])
-    pending = History(*map(checkpointed, history.recorded_after(filled)))
-    latest = pending.last_recorded() or filled
-    for end in [*(end for end in ends if filled < end < latest), latest]:
-        if filled < end:
-            step = pending.recorded_after(filled).recorded_until(end)
-            stored.upsert(_instant_label(end), refreshed_rows(stored.look_up, step, appeal))
-            filled = end
-    return stored.read().select(*MEMBER_COLUMNS, *FEATURES)
+    The table, ``features_as_of_<date>``, remembers what it has taken in of each source table. If that
+    is a folder to which files were added, only the new files are read, however late their rows are. Any
+    other source is compared by day of recording: it may leave out known days, and if it has more rows
+    for one, it must be the whole history, from which the table is then built again. No row is skipped.
 
-
-def _instant_label(instant: datetime) -> str:
-    return instant.isoformat().replace(":", "")
+    New rows are upserted in steps that end at each of ``dates``, by default the first days of January,
+    April and July of the as-of year, and a last step for all that is later. The very first builds the table.
+    """
+    stored = StoredFeatures(spark, f"{output_folder(spark, output)}/features_as_of_{appeal.as_of}", appeal)
+    stored.refresh(source, dates or [date(appeal.as_of.year, month, 1) for month in (1, 4, 7)])
+    return stored.read()
 
 
 def decision_changes(
@@ -123,35 +108,46 @@ def decision_changes(
 ) -> DataFrame:
     """Catch decisions that late corrections have overturned, before the letters go out.
 
-    Each payment counts once, before and after. The stored ``decision_list`` starts with the decisions
-    from before the changes, and only those that differ from it are upserted.
+    Each payment counts once, before and after. The stored ``decision_list`` starts with everyone's
+    decision from before the changes. Only contacts that a change touches, now or in an earlier run, are
+    scored again, and only decisions that differ from the list are upserted.
     """
     cohort, acts, actions, contacts, weights, corrections, updates = read_tables(
         spark, source, *FEATURE_TABLES, "scorecards", "act_corrections", "contact_updates"
     )
     card = load_scorecard(weights, scorecard)
-    solicited = summarise_solicitations(actions, appeal)
-    members = labelled_members(cohort.where(IS_TO_SCORE)).join(solicited, "contact_id", "left")
-    payments = checkpointed(changes.distinct_payments(acts))
-
-    def run(name: str, paid: DataFrame, known: DataFrame) -> DataFrame:
+    path = f"{output_folder(spark, output)}/decision_list"
+    require_same_settings(spark, path, appeal=asdict(appeal), scorecard=asdict(card))
+    stored = KeyedTable(spark, path, ["contact_id"])
+    touched = changes.touched_contacts(acts, corrections, updates)
+    if stored.labels:
+        touched = touched.union(stored.keys_written_since(EXTRACT))
+    touched = broadcast_if_small(checkpointed(touched.distinct()))
+
+    def of_touched(rows: DataFrame, key: str = "contact_id") -> DataFrame:
+        return rows.join(touched.toDF(key), key, "left_semi")
+
+    def run(members: DataFrame, paid: DataFrame, known: DataFrame) -> DataFrame:
         summaries = with_salutation(members, known).join(summarise_payments(paid, appeal), "contact_id", "left")
-        scores = decide(derive_features(summaries, appeal), card, appeal.cost)
-        return scores.selectExpr("contact_id", f"score AS {name}_score", f"solicit AS {name}_solicit")
+        return decide(derive_features(summaries, appeal), card, appeal.cost).select("contact_id", "score", "solicit")
+
+    solicited = summarise_solicitations(actions, appeal)
+    everyone = checkpointed(labelled_members(cohort.where(IS_TO_SCORE)).join(solicited, "contact_id", "left"))
+    stored.upsert(EXTRACT, run(everyone, changes.distinct_payments(acts), contacts).drop("score"))
 
+    payments = checkpointed(changes.distinct_payments(salted_join(acts, touched, ["contact_id"], ["act_id"])))
     corrected = changes.apply_corrections(payments, corrections).where("NOT is_void")
-    old, new = run("old", payments, contacts), run("new", corrected, changes.updated_contacts(contacts, updates))
+    members, known = of_touched(everyone), of_touched(contacts, "id")
+    old, new = run(members, payments, known), run(members, corrected, changes.updated_contacts(known, updates))
+    old, new = old.toDF("contact_id", "old_score", "old_solicit"), new.toDF("contact_id", "new_score", "new_solicit")
     both = checkpointed(old.join(new, "contact_id"))
-    _keep_decisions(both, f"{output_folder(spark, output)}/decision_list")
+    _keep_decisions(stored, both.selectExpr("contact_id", "new_solicit AS solicit"))
     changed = both.where("old_solicit IS DISTINCT FROM new_solicit")
     return changed.select("contact_id", "old_score", "new_score", "old_solicit", "new_solicit")
 
 
-def _keep_decisions(runs: DataFrame, path: str) -> None:
-    """Bring the stored list up to the new decisions. Comparing with the list itself makes that repeatable."""
-    before, after = (runs.selectExpr("contact_id", f"{name}_solicit AS solicit") for name in ("old", "new"))
-    stored = KeyedTable(runs.sparkSession, path, ["contact_id"], before.schema)
-    stored.upsert(EXTRACT, before)
-    outdated = checkpointed(after.subtract(stored.read()))
+def _keep_decisions(stored: KeyedTable, decisions: DataFrame) -> None:
+    """Bring the stored list up to these decisions. Comparing with the list itself makes that repeatable."""
+    outdated = checkpointed(decisions.subtract(stored.look_up(decisions)))
     if not outdated.isEmpty():
         stored.upsert(f"changes-{len(stored.labels)}", outdated)

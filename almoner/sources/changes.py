@@ -34,6 +34,12 @@ def updated_contacts(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     return living_contacts(newest_versions(extracted_versions(contacts).unionByName(updated_versions(updates))))
 
 
+def touched_contacts(acts: DataFrame, corrections: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``contact_id`` of everyone who is updated, has a corrected payment or gets one by a correction."""
+    payers = acts.join(corrections.select("act_id").distinct(), "act_id", "left_semi").select("contact_id")
+    return payers.union(corrections.select("contact_id").dropna()).union(updates.select("contact_id"))
+
+
 def distinct_payments(acts: DataFrame) -> DataFrame:
     """One row per ``act_id`` with the columns that a correction can change."""
     return acts.select("act_id", *PAYMENT_FIELDS).distinct()

@@ -1,13 +1,24 @@
 """Merges and refreshes reach the same tables however their input is divided, repeated or interrupted."""
 
+import os
+import shutil
+from datetime import date, datetime
+
+import pyarrow.parquet as pq
 import pytest
 
+from almoner import InputError
 from almoner.plans.intake import act_file_import
 from almoner.plans.upkeep import act_corrections_merge, contact_upsert, decision_changes, feature_table_refresh
 from almoner.sources.schemas import SCHEMAS
 from almoner.sources.stored import BatchLog, KeyedTable
 from almoner.sources.tables import read_tables
-from tests.support import assert_same_rows, query, rows_of, stated, stopping_before
+from tests.support import arrow_table, assert_same_rows, query, rows_of, stated, stopping_before, write_tables
+
+PAYMENT = (1, 7, date(2018, 5, 1), 10.0, "DO", None, datetime(2018, 5, 2))
+SOLICITATION = (7, date(2018, 8, 9), "summer", datetime(2018, 8, 10))
+# Booked before that solicitation was logged, but delivered after it.
+LAGGING_PAYMENT = (2, 7, date(2016, 6, 1), 30.0, "DO", None, datetime(2018, 8, 9))
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +79,47 @@ def test_refresh_needs_only_the_rows_recorded_since(spark, awkward, source, tmp_
     assert files_in(tmp_path) == files
 
 
+def deliver(folder, number, **tables):
+    for name, rows in tables.items():
+        (folder / f"{name}.parquet").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"delivery {number}.parquet")
+
+
+def test_refresh_reads_only_new_files_and_takes_in_rows_however_late(spark, tmp_path):
+    def counts(features) -> list[tuple]:
+        return rows_of(features.select("num_donations", "num_solicitations"))
+
+    output = tmp_path / "output"
+    deliver(tmp_path, 1, cohort=[(7, 0)], contacts=[], acts=[PAYMENT], actions=[SOLICITATION])
+    assert counts(feature_table_refresh(spark, tmp_path, output)) == [(1, 1)]
+
+    deliver(tmp_path, 2, acts=[LAGGING_PAYMENT], actions=[SOLICITATION])
+    everything = dict(cohort=[(7, 0)], acts=[PAYMENT, LAGGING_PAYMENT], actions=[SOLICITATION] * 2)
+    expected = stated("donor_features", write_tables(tmp_path / "whole", **everything))
+    assert_same_rows(feature_table_refresh(spark, tmp_path, output), expected)
+    files = files_in(output)
+    assert_same_rows(feature_table_refresh(spark, tmp_path, output), expected)
+    assert files_in(output) == files
+
+    # A file that was taken in is made unreadable on purpose, with its size and time as they were.
+    old = tmp_path / "acts.parquet" / "delivery 2.parquet"
+    before = old.stat()
+    old.write_bytes(bytes(before.st_size))
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    deliver(tmp_path, 3, acts=[PAYMENT])
+    assert counts(feature_table_refresh(spark, tmp_path, output)) == [(3, 2)]
+
+
+def test_refresh_from_rewritten_tables_neither_loses_nor_doubles_rows(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    feature_table_refresh(spark, write_tables(source, cohort=[(7, 0)], acts=[PAYMENT], actions=[SOLICITATION]), output)
+    write_tables(source, cohort=[(7, 0)], acts=[PAYMENT, LAGGING_PAYMENT], actions=[SOLICITATION] * 2)
+    for folder in (source, shutil.copytree(source, tmp_path / "moved")):
+        assert_same_rows(feature_table_refresh(spark, folder, output), stated("donor_features", source))
+    with pytest.raises(InputError, match="not the whole history"):
+        feature_table_refresh(spark, write_tables(source, cohort=[(7, 0)], actions=[SOLICITATION]), output)
+
+
 def test_stored_decisions_follow_the_changes_and_their_reversal(spark, awkward, source, tmp_path):
     def stored_decisions() -> dict:
         return dict(KeyedTable(spark, f"{tmp_path}/decision_list", ["contact_id"]).read().collect())
