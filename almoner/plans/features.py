@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.config import DEFAULT_APPEAL, Appeal
 from almoner.features.design import amount_terms, offending_values, response_terms
 from almoner.features.snapshots import snapshots
-from almoner.functions.columns import is_in
 from almoner.plans.inputs import read_amount_features, read_features
 from almoner.runtime.staging import checkpointed
 from almoner.sources.outputs import Location, output_folder, write_partitions, write_table
@@ -62,5 +61,4 @@ def feature_snapshots(
     """
     dates = dates or [appeal.years_earlier(years) for years in range(1, SNAPSHOT_YEARS + 1)]
     rows = snapshots(*read_tables(spark, source, "acts", "actions"), dates, appeal.response_days)
-    stored = write_partitions(rows, output_folder(spark, output), "snapshots", "as_of_date")
-    return stored.where(is_in("as_of_date", dates))
+    return write_partitions(rows, output_folder(spark, output), "snapshots", "as_of_date", dates)

@@ -4,12 +4,15 @@ import json
 import logging
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.functions.columns import is_in
 from almoner.runtime.files import write_file
-from almoner.runtime.staging import shared_folder
+from almoner.runtime.staging import concurrently, shared_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +37,23 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
 
     An earlier table of that name is replaced; nothing else in the folder is touched.
     """
-    return _write(rows, f"{folder}/{name}", partition_by, "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(f"{folder}/{name}", partitionBy=list(partition_by))
+    return _read_like(rows, f"{folder}/{name}")
 
 
-def write_partitions(rows: DataFrame, folder: str, name: str, column: str) -> DataFrame:
-    """Like ``write_table``, but replace only the partitions of ``column`` that occur in ``rows``."""
-    return _write(rows, f"{folder}/{name}", [column], "dynamic")
+def write_partitions(rows: DataFrame, folder: str, name: str, column: str, days: Collection[date]) -> DataFrame:
+    """Replace the table's partitions for these ``days`` of ``column``, also by nothing, and return their rows."""
+    stored = staged(rows)
 
+    def replace_day(day: date) -> None:
+        write_table(stored.where(is_in(column, [day])).drop(column), f"{folder}/{name}", f"{column}={day}")
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> DataFrame:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(path, partitionBy=list(partition_by))
+    concurrently(rows.sparkSession, [partial(replace_day, day) for day in set(days)])
+    return _read_like(rows, f"{folder}/{name}").where(is_in(column, days))
+
+
+def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 

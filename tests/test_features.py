@@ -178,3 +178,13 @@ def test_rebuilding_one_snapshot_leaves_the_others(spark, tiny, tmp_path):
     rebuilt = rows_of(feature_snapshots(spark, tiny, tmp_path, dates=[date(2016, 6, 25)]))
     assert rebuilt == [row for row in everything if row[0] == date(2016, 6, 25)]
     assert files("2014-06-25") == kept and files("2016-06-25") != replaced
+
+
+def test_a_snapshot_that_has_become_empty_keeps_no_old_rows(spark, tiny, tmp_path):
+    source = {name: read_table(spark, tiny, name) for name in ("acts", "actions")}
+    dates = [date(2014, 6, 25), date(2016, 6, 25)]
+    feature_snapshots(spark, source, tmp_path, dates=dates)
+    recent = {"acts": source["acts"].where("year(act_date) > 2014"), "actions": source["actions"].limit(0)}
+    rebuilt = rows_of(feature_snapshots(spark, recent, tmp_path, dates=dates))
+    assert {row[0] for row in rebuilt} == {dates[1]}
+    assert rebuilt == rows_of(feature_snapshots(spark, recent, dates=dates))
