@@ -2,11 +2,13 @@
 
 1. Equal points are thinned to the ``k + 1`` with the smallest keys; the rest take their neighbours
    from those. A point held by a third of all rows therefore costs no more than any other.
-2. A bounded sample cuts the space into cells of about equal size, and rows are shuffled to their cell.
+2. Bounded samples cut the space into cells of about equal size, and rows are shuffled to their cell.
 3. A search at home gives each row a radius within which all its true neighbours lie.
-4. The row visits only the other cells that this radius reaches, and the best matches are kept.
+4. The row visits the few nearest other cells whose bounding box that radius reaches.
+5. A row that reached more cells now has a tighter radius, and visits those that are still within it.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -16,26 +18,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.errors import InputError
 from almoner.functions.columns import literal, named
 from almoner.functions.draws import uniform
 from almoner.operators.keys import first_per_key
-from almoner.operators.space import Cell, SplitTree, depth_for
+from almoner.operators.skew import salted_join
+from almoner.operators.space import MARGIN, Cell, SplitTree, depth_for
 from almoner.runtime.shipping import ship_package
 from almoner.runtime.staging import checkpointed
 
 MIN_CELL_ROWS = 1024
-MAX_CELL_ROWS = 250_000
+MAX_CELL_ROWS = 125_000
 PREFERRED_CELLS = 32
 SAMPLE_ROWS_PER_CELL = 32
-# Bounds the sample at about half a million rows, and the broadcast tree at 16,383 planes.
-MAX_DEPTH = 14
-ROWS_PER_BATCH = 20_000
+FIRST_VISITS = 4
+ROWS_PER_BATCH = 4096
+# One process fits this many levels of the tree, on about half a million rows. Deeper ones are fitted by branch.
+LEVELS_PER_FIT = 14
+# The planes and boxes of so many cells, which hold 65 billion rows, are 300 MB to broadcast for 24 columns.
+MAX_CELLS = 2**19
 
 # The digest only speeds up sorting by point.
 SAME_POINT = ["digest", "point"]
 PLACED_SCHEMA = "cell bigint, id bigint, point array<double>"
-ROUTED_SCHEMA = f"{PLACED_SCHEMA}, is_visitor boolean, radius double"
-MATCH_SCHEMA = "id bigint, neighbour_id bigint, distance double"
+# ``visited`` lists the cells that a row was sent to if it reaches yet others, and is null otherwise.
+ROUTED_SCHEMA = f"{PLACED_SCHEMA}, is_visitor boolean, radius double, visited array<bigint>"
+MATCH_SCHEMA = "id bigint, neighbour_id bigint, distance double, visited array<bigint>"
 
 
 def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
@@ -59,101 +67,170 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFra
     census = thinned.select(
         *named(rows="count(*)", width="max(size(point))", is_crowded=f"max(size(earlier_copies)) = {k}")
     ).first()
-    layout = _Layout.from_sample(thinned, census.rows, census.width or 1)
-    candidates = _candidates(thinned, layout, k, slack)
-    found = first_per_key(candidates, ["id"], ["distance", "neighbour_id"], k, rank="neighbour_rank")
-    if census.is_crowded:
-        found = found.unionByName(_neighbours_of_surplus_copies(points, thinned, k))
-    return found.select("id", "neighbour_rank", "neighbour_id", "distance")
+    tree = _fit_tree(thinned, census.rows, census.width or 1)
+    found = _search(thinned.select("id", "point"), tree, k, slack)
+    found = found.select("id", "neighbour_rank", "neighbour_id", "distance")
+    return found.unionByName(_neighbours_of_surplus_copies(points, thinned, k)) if census.is_crowded else found
 
 
 def _neighbours_of_surplus_copies(points: DataFrame, thinned: DataFrame, k: int) -> DataFrame:
     """Rows left out of the search share the neighbours of the last copy of their point that was kept."""
     last_kept = thinned.where(f"size(earlier_copies) = {k}").withColumnRenamed("id", "last_kept_id")
     return (
-        points.join(last_kept, SAME_POINT)
+        salted_join(points, last_kept, SAME_POINT, ["id"])
         .where("id > last_kept_id")
         .selectExpr("id", "posexplode(earlier_copies) AS (place, neighbour_id)")
         .selectExpr("id", "place + 1 AS neighbour_rank", "neighbour_id", "0D AS distance")
     )
 
 
+def _fit_tree(points: DataFrame, rows: int, width: int) -> SplitTree:
+    """A tree whose leaves, the cells, hold about ``MAX_CELL_ROWS`` rows at most."""
+    depth = depth_for(rows, np.clip(rows / PREFERRED_CELLS, MIN_CELL_ROWS, MAX_CELL_ROWS))
+    if 2**depth > MAX_CELLS:
+        raise InputError(f"{rows} different points are more than one neighbour search can take")
+
+    def sample(levels: int) -> DataFrame:
+        rate = SAMPLE_ROWS_PER_CELL * 2**levels / rows
+        return points.where(f"{uniform(0, 'cell sample', 'id')} < {literal(rate)}").select("id", "point")
+
+    def deepened(trunk: SplitTree, levels: int) -> SplitTree:
+        def fit_branch(members: pa.Table) -> pa.Table:
+            branch = SplitTree.fit(_matrix(members.sort_by("id"), width), levels)
+            return pa.table({"cell": members["cell"][:1], "branch": [pickle.dumps(branch)]})
+
+        by_leaf = _placed(sample(trunk.depth + levels), trunk).groupBy("cell")
+        fitted = by_leaf.applyInArrow(fit_branch, "cell bigint, branch binary").collect()
+        return trunk.grafted({leaf: pickle.loads(branch) for leaf, branch in fitted}, levels)
+
+    top = min(depth, LEVELS_PER_FIT)
+    tree = SplitTree.fit(_matrix(sample(top).toArrow().sort_by("id"), width) if top else np.empty((0, width)), top)
+    while tree.depth < depth:
+        tree = deepened(tree, min(depth - tree.depth, LEVELS_PER_FIT))
+    return tree
+
+
+def _placed(points: DataFrame, tree: SplitTree) -> DataFrame:
+    if not tree.depth:
+        return points.selectExpr("0L AS cell", "id", "point")
+    ship_package(points.sparkSession)
+    shared = points.sparkSession.sparkContext.broadcast(tree)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = shared.value.leaf_of(_matrix(pa.table(batch), shared.value.width))
+            yield pa.record_batch({"cell": cells, "id": batch["id"], "point": batch["point"]})
+
+    return points.mapInArrow(place, PLACED_SCHEMA)
+
+
 @dataclass(frozen=True)
 class _Layout:
-    """Cells are the leaves of a tree. A leaf too large for one task is dealt by lot into several cells."""
+    """The tree of cells, and the corners of each cell's bounding box."""
 
     tree: SplitTree
-    first_cell: np.ndarray
-    cells_in_leaf: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def unbounded(cls, tree: SplitTree) -> "_Layout":
+        far = np.full((2**tree.depth, tree.width), np.inf)
+        return cls(tree, -far, far)
 
     @classmethod
-    def from_sample(cls, points: DataFrame, rows: int, width: int) -> "_Layout":
-        cell_rows = np.clip(rows / PREFERRED_CELLS, MIN_CELL_ROWS, MAX_CELL_ROWS / 2)
-        depth = min(depth_for(rows, cell_rows), MAX_DEPTH)
-        rate = min(SAMPLE_ROWS_PER_CELL * 2**depth / max(rows, 1), 1.0)
-        drawn = points.where(f"{uniform(0, 'cell sample', 'id')} < {literal(rate)}").select("id", "point")
-        sample = _matrix(drawn.toArrow().sort_by("id"), width)
-        tree = SplitTree.fit(sample, depth)
-        leaf_rows = np.bincount(tree.leaf_of(sample), minlength=2**depth) / rate
-        cells = (leaf_rows // MAX_CELL_ROWS + 1).astype(np.int64)
-        return cls(tree, np.cumsum(cells) - cells, cells)
-
-    def matrix(self, rows: pa.Table) -> np.ndarray:
-        return _matrix(rows, self.tree.normals.shape[1])
-
-    def home_cells(self, points: np.ndarray, lots: np.ndarray) -> np.ndarray:
-        leaves = self.tree.leaf_of(points)
-        return self.first_cell[leaves] + (lots * self.cells_in_leaf[leaves]).astype(np.int64)
+    def measured(cls, tree: SplitTree, placed: DataFrame) -> "_Layout":
+        def corner(extreme: str) -> str:
+            return f"array({', '.join(f'{extreme}(point[{i}])' for i in range(tree.width))})"
+
+        boxes = placed.groupBy("cell").agg(*named(low=corner("min"), high=corner("max"))).toArrow()
+        # An empty cell keeps a box that is turned inside out, and so is infinitely far from everything.
+        low, high = (np.full((2**tree.depth, tree.width), far) for far in (np.inf, -np.inf))
+        low[boxes["cell"]], high[boxes["cell"]] = (_matrix(boxes, tree.width, name) for name in ("low", "high"))
+        return cls(tree, low, high)
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows, leaves = self.tree.leaves_within(points, radii)
-        counts = self.cells_in_leaf[leaves]
-        starts = np.cumsum(counts) - counts
-        return np.repeat(rows, counts), np.repeat(self.first_cell[leaves] - starts, counts) + np.arange(counts.sum())
+        """Pairs of a point's row and a cell that may hold something within its radius, by row and nearest first."""
+        rows, cells = self.tree.leaves_within(points, radii)
+        outside = np.maximum(self.low[cells] - points[rows], points[rows] - self.high[cells])
+        gaps = np.linalg.norm(outside.clip(min=0), axis=1)
+        order = np.lexsort((gaps, rows))
+        order = order[(np.isfinite(gaps) & (gaps <= radii[rows] * (1 + MARGIN)))[order]]
+        return rows[order], cells[order]
 
 
-def _candidates(points: DataFrame, layout: _Layout, k: int, slack: float) -> DataFrame:
-    """Up to ``k`` matches per row and cell searched, among which are the row's nearest neighbours."""
+def _search(points: DataFrame, tree: SplitTree, k: int, slack: float) -> DataFrame:
+    """The ranked matches of every row."""
     ship_package(points.sparkSession)
     context = points.sparkSession.sparkContext
-    cells = int(layout.cells_in_leaf.sum())
+    cells = 2**tree.depth
     tasks = cells if cells > PREFERRED_CELLS else min(cells, context.defaultParallelism)
-    shared = context.broadcast(layout)
+    first_visits_suffice = cells <= FIRST_VISITS + 1
+    placed = _placed(points, tree) if first_visits_suffice else checkpointed(_placed(points, tree))
+    shared = context.broadcast(_Layout.unbounded(tree) if first_visits_suffice else _Layout.measured(tree, placed))
 
     def by_cell(rows: DataFrame, *order: str) -> DataFrame:
         return rows.repartitionById(tasks, F.expr("int(cell)")).sortWithinPartitions("cell", *order)
 
-    lots = points.selectExpr("id", "point", f"{uniform(0, 'cell lot', 'id')} AS lot")
-    placed = lots.mapInArrow(lambda batches: _place(batches, shared.value), PLACED_SCHEMA)
-    routed = by_cell(placed, "id").mapInArrow(lambda batches: _route(batches, shared.value, k, slack), ROUTED_SCHEMA)
-    arrivals = by_cell(routed, "is_visitor", "id")
-    return arrivals.mapInArrow(lambda batches: _match(batches, shared.value, k, slack), MATCH_SCHEMA)
+    def matches(routed: DataFrame) -> DataFrame:
+        arrivals = by_cell(routed, "is_visitor", "id")
+        return arrivals.mapInArrow(lambda batches: _match(batches, shared.value.tree.width, k, slack), MATCH_SCHEMA)
 
+    def best(candidates: DataFrame) -> DataFrame:
+        return first_per_key(candidates, ["id"], ["distance", "neighbour_id"], k, rank="neighbour_rank")
+
+    routed = by_cell(placed, "id").mapInArrow(lambda batches: _route(batches, shared.value, k, slack), ROUTED_SCHEMA)
+    if first_visits_suffice:
+        return best(matches(routed))
 
-def _place(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cells = layout.home_cells(layout.matrix(pa.table(batch)), batch["lot"].to_numpy())
-        yield pa.record_batch({"cell": cells, "id": batch["id"], "point": batch["point"]})
+    found = checkpointed(best(matches(routed)))
+    unfinished = found.where("visited IS NOT NULL").drop("neighbour_rank")
+    standing = named(radius=f"if(count(*) = {k}, max(distance), double('inf'))", visited="first(visited)")
+    pending = unfinished.groupBy("id").agg(*standing).join(points, "id")
+    visitors = checkpointed(pending.mapInArrow(lambda batches: _reroute(batches, shared.value, slack), ROUTED_SCHEMA))
+    hosts = placed.join(F.broadcast(visitors.select("cell").distinct()), "cell").withColumn("is_visitor", F.lit(False))
+    further = matches(visitors.unionByName(hosts, allowMissingColumns=True))
+    return found.where("visited IS NULL").unionByName(best(unfinished.unionByName(further)))
 
 
 def _route(batches: Iterator[pa.RecordBatch], layout: _Layout, k: int, slack: float) -> Iterator[pa.RecordBatch]:
-    """Find each row's radius at home, and address a copy of the row to every cell that it reaches."""
+    """Find each row's radius at home, and address the row to its home and the nearest cells that it reaches."""
     for home, runs in _runs_by_cell(batches):
         residents = pa.concat_tables(runs)
-        ids, points = residents["id"].to_numpy(), layout.matrix(residents)
-        radii = Cell(ids, points).radii(k)
-        rows, cells = layout.cells_within(points, radii / (1 + slack))
-        away = cells != home
-        rows = np.concatenate([np.arange(len(ids)), rows[away]])
-        cells = np.concatenate([np.full(len(ids), home), cells[away]])
-        for start in range(0, len(rows), ROWS_PER_BATCH):
-            sent, to = rows[start : start + ROWS_PER_BATCH], cells[start : start + ROWS_PER_BATCH]
-            copies = {"cell": to, "id": ids[sent], "point": residents["point"].take(sent)}
-            yield from pa.table(copies | {"is_visitor": to != home, "radius": radii[sent]}).to_batches()
-
-
-def _match(batches: Iterator[pa.RecordBatch], layout: _Layout, k: int, slack: float) -> Iterator[pa.RecordBatch]:
-    """Search each cell for its residents and visitors. Only the residents are held in memory."""
+        points = _matrix(residents, layout.tree.width)
+        radii = Cell(residents["id"].to_numpy(), points).radii(k)
+        residents = residents.append_column("radius", [radii])
+        for start in range(0, len(points), ROWS_PER_BATCH):
+            part = slice(start, start + ROWS_PER_BATCH)
+            rows, cells = layout.cells_within(points[part], radii[part] / (1 + slack))
+            rows, cells = rows[cells != home], cells[cells != home]
+            turn = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
+            now = turn <= FIRST_VISITS
+            stops = np.full((len(points[part]), 1 + FIRST_VISITS), -1)
+            stops[:, 0], stops[rows[now], turn[now]] = home, cells[now]
+            is_finished = pa.array(np.bincount(rows[~now], minlength=len(stops)) == 0)
+            offsets = np.arange(0, stops.size + 1, stops.shape[1], dtype=np.int32)
+            visited = pa.ListArray.from_arrays(offsets, stops.ravel(), mask=is_finished)
+            sent, turns = np.nonzero(stops >= 0)
+            leaving = residents[part].append_column("visited", visited)
+            yield from _addressed(leaving, sent, stops[sent, turns], is_visitor=turns > 0)
+
+
+def _reroute(batches: Iterator[pa.RecordBatch], layout: _Layout, slack: float) -> Iterator[pa.RecordBatch]:
+    """Address each row to the cells within its new radius that it has not visited."""
+    for batch in map(pa.table, batches):
+        rows, cells = layout.cells_within(_matrix(batch, layout.tree.width), batch["radius"].to_numpy() / (1 + slack))
+        is_new = (_matrix(batch, 1 + FIRST_VISITS, "visited")[rows] != cells[:, None]).all(axis=1)
+        yield from _addressed(batch, rows[is_new], cells[is_new], is_new[is_new])
+
+
+def _addressed(rows: pa.Table, sent: np.ndarray, cells: np.ndarray, is_visitor: np.ndarray) -> list[pa.RecordBatch]:
+    ids, points, radii, visited = rows.select(["id", "point", "radius", "visited"]).take(sent).columns
+    copies = {"cell": cells, "id": ids, "point": points, "is_visitor": is_visitor, "radius": radii, "visited": visited}
+    return pa.table(copies).to_batches()
+
+
+def _match(batches: Iterator[pa.RecordBatch], width: int, k: int, slack: float) -> Iterator[pa.RecordBatch]:
+    """Search each cell for the rows that arrive with a radius. Only its residents are held in memory."""
     for _, runs in _runs_by_cell(batches):
         waiting = []
         for run in runs:
@@ -162,13 +239,13 @@ def _match(batches: Iterator[pa.RecordBatch], layout: _Layout, k: int, slack: fl
                 break
         arrived = pa.concat_tables(waiting)
         residents = arrived.filter(~arrived["is_visitor"].to_numpy())
-        cell = Cell(residents["id"].to_numpy(), layout.matrix(residents))
-        for queries in chain([arrived], runs):
+        cell = Cell(residents["id"].to_numpy(), _matrix(residents, width))
+        for rows in chain([arrived], runs):
+            queries = rows.filter(rows["radius"].is_valid())
             ids = queries["id"].to_numpy()
-            matches = cell.search(ids, layout.matrix(queries), queries["radius"].to_numpy(), k, slack)
-            yield pa.record_batch(
-                {"id": ids[matches.rows], "neighbour_id": matches.neighbours, "distance": matches.distances}
-            )
+            found = cell.search(ids, _matrix(queries, width), queries["radius"].to_numpy(), k, slack)
+            columns = {"id": ids[found.rows], "neighbour_id": found.neighbours, "distance": found.distances}
+            yield from pa.table(columns | {"visited": queries["visited"].take(found.rows)}).to_batches()
 
 
 def _runs_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.Table]]]:
@@ -183,5 +260,5 @@ def _runs_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iter
     return groupby(runs(), key=lambda run: run["cell"][0].as_py())
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    return rows["point"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, width)
+def _matrix(rows: pa.Table, width: int, column: str = "point") -> np.ndarray:
+    return rows[column].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, width)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from almoner.functions.draws import uniform
 from almoner.operators.neighbours import nearest_neighbours
+from almoner.operators.skew import salted_join
+from almoner.runtime.staging import checkpointed
 
 
 def minority_points(rows: DataFrame, key: str, label: str, columns: Sequence[str]) -> tuple[DataFrame, int]:
@@ -46,7 +48,7 @@ def oversample(
     if copies == 0:
         return real
     points, size = minority_points(rows, key, label, columns)
-    partners = (
+    partners = checkpointed(
         nearest_neighbours(points, neighbours, slack)
         .selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
         .where(f"neighbour_rank = 1 + floor({uniform(seed, 'partner', 'id', 'copy')} * {min(neighbours, size - 1)})")
@@ -54,8 +56,8 @@ def oversample(
     )
     between = (f"point[{i}] + gap * (target[{i}] - point[{i}]) AS {name}" for i, name in enumerate(columns))
     synthetic = (
-        partners.join(points, "id")
-        .join(points.toDF("neighbour_id", "target"), "neighbour_id")
+        salted_join(partners, points.toDF("neighbour_id", "target"), ["neighbour_id"], ["id"])
+        .join(points, "id")
         .selectExpr(f"id AS {key}", "copy", "neighbour_id", "gap", *between)
     )
     return real.unionByName(synthetic)

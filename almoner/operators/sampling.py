@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from almoner.functions.columns import literal, named
 from almoner.operators.ranking import shuffle_positions
-from almoner.runtime.staging import checkpointed
+from almoner.operators.skew import salted_join
 
 
 def stratified_split(rows: DataFrame, key: str, stratum: str, share: float, seed: int) -> DataFrame:
@@ -31,8 +31,7 @@ def stratified_split(rows: DataFrame, key: str, stratum: str, share: float, seed
         drawn = drawn.withColumnRenamed("position_overall", "stratum_rows")
     else:
         train_rows = quota = int(share * census.size)
-        # Spark can split a hot stratum in a join with a stored table, but not in one with an aggregation.
-        drawn = shuffle_positions(rows, [], [key], seed, purpose).join(checkpointed(sizes), stratum)
+        drawn = shuffle_positions(salted_join(rows, sizes, [stratum], [key]), [], [key], seed, purpose)
     return drawn.selectExpr(
         *rows.columns,
         "stratum_rows",

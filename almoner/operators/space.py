@@ -1,6 +1,7 @@
 """Cutting a vector space into cells, and searching the points of one cell."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,6 +43,19 @@ class SplitTree:
             parts[2 * node + 1], parts[2 * node + 2] = part[~above], part[above]
         return cls(depth, normals, offsets)
 
+    @property
+    def width(self) -> int:
+        return self.normals.shape[1]
+
+    def grafted(self, branches: Mapping[int, "SplitTree"], levels: int) -> "SplitTree":
+        """This tree with a branch of ``levels`` levels at each leaf. A leaf without one stays whole."""
+        bare = SplitTree.fit(np.empty((0, self.width)), levels)
+        ordered = [branches.get(leaf, bare) for leaf in range(2**self.depth)]
+        nodes = [(branch, slice(2**level - 1, 2 ** (level + 1) - 1)) for level in range(levels) for branch in ordered]
+        normals = np.concatenate([self.normals, *(branch.normals[level] for branch, level in nodes)])
+        offsets = np.concatenate([self.offsets, *(branch.offsets[level] for branch, level in nodes)])
+        return SplitTree(self.depth + levels, normals, offsets)
+
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that holds each point."""
         nodes = np.zeros(len(points), dtype=np.int64)

@@ -49,7 +49,11 @@ def true_neighbours(hard_points):
     return by_brute_force(hard_points)
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_DEPTH": 1, "MAX_CELL_ROWS": 700}], ids=["cells", "overfull cells"])
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"LEVELS_PER_FIT": 2, "MAX_CELL_ROWS": 200, "FIRST_VISITS": 1}, {"MAX_CELL_ROWS": 100}],
+    ids=["few cells", "fitted by branch", "two rounds of visits"],
+)
 def test_search_across_cells_is_exact(spark, many_partitions, monkeypatch, hard_points, true_neighbours, limits):
     for name, value in limits.items():
         monkeypatch.setattr(neighbours, name, value)
@@ -115,6 +119,20 @@ def test_donors_get_their_nearest_donors(spark, tables, job, recall):
     assert np.mean(found.distance.to_numpy().reshape(-1, 5) <= true_distances[:, -1:] + 1e-8) >= recall
 
 
+def test_approximate_job_keeps_its_recall_across_cells(spark, small, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 30)
+    _, true_distances = by_brute_force(labelled(small).query("will_donate == 1").to_numpy())
+    found = approx_minority_neighbours(spark, small).toPandas().sort_values(["contact_id", "neighbour_rank"])
+    assert 0.9 <= np.mean(found.distance.to_numpy().reshape(-1, 5) <= true_distances[:, -1:] + 1e-8) < 1
+
+
+def test_a_tree_fitted_by_branch_equals_one_fitted_whole():
+    points = np.random.default_rng(0).normal(size=(300, 4))
+    trunk = SplitTree.fit(points, depth=2)
+    branches = {leaf: SplitTree.fit(points[trunk.leaf_of(points) == leaf], depth=3) for leaf in range(4)}
+    np.testing.assert_array_equal(trunk.grafted(branches, 3).offsets, SplitTree.fit(points, depth=5).offsets)
+
+
 def test_synthetic_rows_lie_between_a_donor_and_a_neighbour(spark, tables):
     real = labelled(tables)
     balanced = smote_balance(spark, tables)
