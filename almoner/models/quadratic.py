@@ -48,5 +48,5 @@ def solve_lasso(curvature: np.ndarray, gradient: np.ndarray, lasso: np.ndarray,
         solution[unsolved], all_signs[unsolved] = current, signs
         unsolved = unsolved[flips.any(axis=1) | grows]
         if not len(unsolved):
-            break
-    return solution
+            return solution
+    raise ArithmeticError(f"{len(unsolved)} lasso problem(s) were not solved in {STEPS_PER_TERM} steps per term")

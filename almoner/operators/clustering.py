@@ -99,9 +99,9 @@ def _refine(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.
         table = np.array(sorted(summary.collect()))
         sizes, moved, means = table[:, 1], table[:, 2], table[:, 3:]
         if len(means) == len(centres) and moved.sum() <= SETTLED_SHARE * sizes.sum():
-            break
+            return centres
         while len(means) < len(centres):
             isolation = F.expr(f"array_min({_squared_distances(columns, means)})")
             means = np.vstack([means, rows.select(*columns).orderBy(isolation.desc(), *columns).first()])
         previous_cluster, centres = cluster, means
-    return centres
+    raise ArithmeticError(f"k-means did not settle in {MAX_ITERATIONS} passes")
