@@ -5,66 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from almoner.features.design import KNOWN_TERMS, term_columns
-from almoner.functions.columns import literal, named, only_if
+from almoner.functions.columns import is_in, literal, named, only_if
 from almoner.functions.numbers import or_zero, sum_of
-from almoner.models.scoring import INTERCEPT, Scorecard, Weights, as_scorecards, with_scores
+from almoner.models.scoring import INTERCEPT, MODEL_NAMES, with_scores
+from almoner.runtime.staging import BYTES_PER_VALUE, MAX_BROADCAST_BYTES, shuffle_partitions
 
-MAX_CONSTANT_WEIGHTS = 20_000
+TERM_BITS = {term: f"{1 << place}L" for place, term in enumerate(KNOWN_TERMS)}
 
 
 def score_with_each(features: DataFrame, weights: DataFrame, cost: float, keep: Sequence[str]) -> DataFrame:
     """One row per feature row and ``scorecard``, with the columns in ``keep`` and those that ``score`` adds.
 
-    ``keep`` must identify a feature row. Few weights become constants of the plan, and then nothing
-    is shuffled. More than ``MAX_CONSTANT_WEIGHTS`` stay a table and are joined to the terms.
-    """
-    listed = weights.limit(MAX_CONSTANT_WEIGHTS + 1).collect()
-    if 0 < len(listed) <= MAX_CONSTANT_WEIGHTS:
-        predictors = _from_constants(features, as_scorecards(listed), keep)
-    else:
-        predictors = _from_join(features, weights, keep)
-    return with_scores(predictors, cost)
-
-
-def _from_constants(features: DataFrame, cards: Sequence[Scorecard], keep: Sequence[str]) -> DataFrame:
-    """Terms are computed once per contact, and the generated code is the same for any number of rules.
+    Each rule becomes one row of weights, and is joined to each contact's terms, so the plan is the same for
+    any number of rules. Rules of a checked, small size are broadcast. Otherwise the contacts are dealt
+    evenly into tiles, and each tile gets a copy of the rules.
 
-    Undefined terms are noted in a bit mask and then count as 0, because a null check on every
-    product would make that code too long for the JVM to compile.
+    Undefined terms are noted in a bit mask and then count as 0, because a null check on every product
+    would make the generated code too long for the JVM to compile.
     """
-    terms = [term for term in KNOWN_TERMS if any(term in card.response or term in card.amount for card in cards)]
-    bits = {term: f"{1 << place}L" for place, term in enumerate(terms)}
-
-    def constant(weights: Weights) -> str:
-        values = ", ".join(f"{literal(weights.get(term, 0.0))} AS {term}" for term in (INTERCEPT, *terms))
-        return f"struct({sum_of('0L', *(bits[term] for term in terms if term in weights))} AS listed, {values})"
+    is_known = f"{is_in('model_name', MODEL_NAMES)} AND {is_in('term_name', KNOWN_TERMS)}"
+    listed, rule_count, name_bytes = weights.selectExpr(
+        f"collect_set({only_if(is_known, 'struct(model_name, term_name)')})",
+        "count(DISTINCT scorecard)",
+        or_zero("max(octet_length(scorecard))"),
+    ).first()
+    terms_of = {model: [term for term in KNOWN_TERMS if (model, term) in listed] for model in MODEL_NAMES}
+    rules = _rule_rows(weights, terms_of)
+    is_small = rule_count * (name_bytes + BYTES_PER_VALUE * len(rules.columns)) <= MAX_BROADCAST_BYTES
+    tiles = 1 if is_small else shuffle_partitions(features.sparkSession)
+    copies = rules.selectExpr("*", f"explode(sequence(0, {tiles - 1})) AS tile")
 
     def predictor(model: str) -> str:
-        products = (f"{model}.{term} * {term}" for term in terms)
-        return only_if(f"({model}.listed & undefined) = 0", sum_of(f"{model}.{INTERCEPT}", *products))
+        products = (f"{model}_{term} * {term}" for term in terms_of[model])
+        return only_if(f"({model}_listed & undefined) = 0", sum_of(f"{model}_{INTERCEPT}", *products))
 
-    undefined = sum_of("0L", *(f"if({term} IS NULL, {bit}, 0)" for term, bit in bits.items()))
-    rules = (f"struct({literal(card.name)}, {constant(card.response)}, {constant(card.amount)})" for card in cards)
-    return (
+    terms = sorted({term for _, term in listed})
+    undefined = sum_of("0L", *(f"if({term} IS NULL, {TERM_BITS[term]}, 0)" for term in terms))
+    pairs = (
         features.selectExpr(*keep, *term_columns(terms))
         .selectExpr(*keep, f"{undefined} AS undefined", *(f"{or_zero(term)} AS {term}" for term in terms))
-        .selectExpr("*", f"inline(array({', '.join(rules)})) AS (scorecard, response, amount)")
-        .select("scorecard", *keep, *named(log_odds=predictor("response"), log_amount=predictor("amount")))
-    )
-
-
-def _from_join(features: DataFrame, weights: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each rule gets an idle intercept row, so that one without a usable weight still meets every contact."""
-    idle = weights.selectExpr("scorecard", f"'{INTERCEPT}' AS term_name").distinct()
-    terms = features.selectExpr(*keep, f"1D AS {INTERCEPT}", *term_columns(KNOWN_TERMS))
-
-    def predictor(model: str) -> str:
-        own = f"model_name = '{model}'"
-        return only_if(f"count_if({own} AND value IS NULL) = 0", or_zero(f"sum({only_if(own, 'weight * value')})"))
-
-    return (
-        terms.unpivot(list(keep), None, "term_name", "value")
-        .join(weights.unionByName(idle, allowMissingColumns=True), "term_name")
-        .groupBy("scorecard", *keep)
-        .agg(*named(log_odds=predictor("response"), log_amount=predictor("amount")))
+        .selectExpr("*", f"pmod(hash({', '.join(keep)}), {tiles}) AS tile")
+        .join(copies.hint("broadcast" if is_small else "merge"), "tile")
     )
+    return with_scores(pairs, predictor("response"), predictor("amount"), cost, keep=["scorecard", *keep])
+
+
+def _rule_rows(weights: DataFrame, terms_of: dict[str, list[str]]) -> DataFrame:
+    """A row per scorecard with a column ``<model>_<term>`` per weight, and a mask ``<model>_listed`` of its terms."""
+    columns = {}
+    for model, terms in terms_of.items():
+        is_own = f"model_name = {literal(model)} AND term_name = "
+        weight = {term: f"max({only_if(is_own + literal(term), 'weight')})" for term in (INTERCEPT, *terms)}
+        bits = (f"if({weight[term]} IS NULL, 0, {TERM_BITS[term]})" for term in terms)
+        columns |= {f"{model}_{term}": or_zero(value) for term, value in weight.items()}
+        columns[f"{model}_listed"] = sum_of("0L", *bits)
+    return weights.groupBy("scorecard").agg(*named(**columns))

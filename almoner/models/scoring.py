@@ -69,9 +69,12 @@ def decision(score: str, cost: float) -> str:
     return f"int({score} >= {literal(float(cost))})"
 
 
-def with_scores(predictors: DataFrame, cost: float) -> DataFrame:
-    """Add ``prob``, ``amount``, ``score`` and ``solicit`` to rows with ``log_odds`` and ``log_amount``."""
-    return predictors.selectExpr(
+def with_scores(rows: DataFrame, log_odds: str, log_amount: str, cost: float, keep: Iterable[str]) -> DataFrame:
+    """The columns in ``keep``, both linear predictors, and ``prob``, ``amount``, ``score`` and ``solicit``."""
+    # A generator of one row keeps later filters on a score from being rewritten in terms of the features.
+    # Catalyst would compute the sums again for them, and derive constraints for every subset of features.
+    predictors = f"inline(array(struct({log_odds} AS log_odds, {log_amount} AS log_amount)))"
+    return rows.selectExpr(*keep, predictors).selectExpr(
         "*",
         f"{probability('log_odds')} AS prob",
         f"{finite('exp(log_amount)')} AS amount",
@@ -82,10 +85,7 @@ def with_scores(predictors: DataFrame, cost: float) -> DataFrame:
 
 def score(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:
     """Add both linear predictors and all that follows from them to feature rows, without a shuffle."""
-    predictors = f"struct({linear_predictor(card.response)} AS log_odds, {linear_predictor(card.amount)} AS log_amount)"
-    # A generator of one row keeps later filters on a score from being rewritten in terms of the features.
-    # Catalyst would compute the sums again for them, and derive constraints for every subset of features.
-    return with_scores(features.selectExpr("*", f"inline(array({predictors}))"), cost)
+    return with_scores(features, linear_predictor(card.response), linear_predictor(card.amount), cost, keep=["*"])
 
 
 def decide(features: DataFrame, card: Scorecard, cost: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scoring rules, recalibration and profit intervals on cases that can be worked out by hand."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -52,15 +53,26 @@ def test_without_the_rule_in_use_all_score_alike_and_nothing_is_compared(spark,
     assert scorecard_swap_sets(spark, source).isEmpty()
 
 
-@pytest.mark.parametrize("limit", [3, rule_sets.MAX_CONSTANT_WEIGHTS], ids=["joined", "as constants"])
+@pytest.mark.parametrize("limit", [0, rule_sets.MAX_BROADCAST_BYTES], ids=["in tiles", "broadcast"])
 def test_any_number_of_weights_gives_the_same_scores(spark, awkward, monkeypatch, limit):
-    monkeypatch.setattr(rule_sets, "MAX_CONSTANT_WEIGHTS", limit)
+    monkeypatch.setattr(rule_sets, "MAX_BROADCAST_BYTES", limit)
     features, weights = read_features(spark, awkward, Appeal()), read_table(spark, awkward, "scorecards")
     columns = ["scorecard", "contact_id", "prob", "amount", "score", "solicit"]
     scored = rule_sets.score_with_each(features, weights, cost=2, keep=["contact_id"])
     assert_same_rows(scored.select(columns), stated("scorecard_scores", awkward).select(columns))
 
 
+def test_thousands_of_rules_are_scored_without_shuffling_the_contacts(spark, capsys):
+    features = spark.range(500).selectExpr("id AS contact_id", "id % 5 AS num_donations")
+    weights = spark.range(2000).selectExpr(
+        "string(id) AS scorecard", "'amount' AS model_name", "'num_donations' AS term_name", "id / 1000 AS weight"
+    )
+    scored = rule_sets.score_with_each(features, weights, cost=2, keep=["contact_id"])
+    scored.explain()
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)) == {"scorecard"}
+    assert tuple(scored.selectExpr("count(*)", "sum(log_amount)").first()) == pytest.approx((10**6, 1000 * 1999))
+
+
 def test_recalibration_pools_falling_rates_and_steps_between_cells(spark):
     known = [(0.1, 0), (0.2, 1), (0.2, 1), (0.4, 0), (0.6, 1)]
     unknown = [0.05, 0.15, 0.2, 0.59, 0.99, None]
