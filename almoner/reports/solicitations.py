@@ -10,6 +10,7 @@ from almoner.functions.codes import IS_ONE_OFF
 from almoner.functions.columns import flag, literal, named, only_if
 from almoner.functions.dates import DAYS_PER_YEAR
 from almoner.functions.numbers import cents, or_zero
+from almoner.runtime.staging import staged
 
 SALTS_PER_DAY = 64
 BEFORE_ALL_SALTS = -1
@@ -68,11 +69,12 @@ def response_by_pressure(acts: DataFrame, actions: DataFrame, appeal: Appeal) ->
 def attribute_gifts(acts: DataFrame, actions: DataFrame, response_days: int) -> DataFrame:
     """One row per gift, with the contact's latest solicitation in the ``response_days`` up to it.
 
-    Of several campaigns on one day, the first by name is credited. The as-of lookup runs on contact
-    days, which the calendar bounds, and the gifts are joined to their day afterwards. A day's gifts are
-    salted, so that even a single day of a single contact is spread over many tasks in that join.
+    Of several campaigns on one day, the first by name is credited. Solicitations and gift days are
+    reduced to a set per contact on the map side and shuffled once; the as-of lookup runs on those sets,
+    and the gifts are joined to their day afterwards. A day's gifts are salted, so that even a single day
+    of a single contact is spread over many tasks in that join.
     """
-    gifts = gift_rows(acts).selectExpr(
+    gifts = staged(once_each(gift_rows(acts))).selectExpr(
         "act_id", "contact_id", "act_date AS day", "amount", f"pmod(hash(act_id), {SALTS_PER_DAY}) AS salt"
     )
     asked = actions.where("action_date IS NOT NULL").selectExpr(
@@ -80,16 +82,17 @@ def attribute_gifts(acts: DataFrame, actions: DataFrame, response_days: int) ->
     )
     slot = ["contact_id", "day", "salt"]
     solicitation = only_if(f"salt = {BEFORE_ALL_SALTS}", "struct(day, campaign_id)")
-    so_far = "PARTITION BY contact_id ORDER BY day, salt ROWS UNBOUNDED PRECEDING"
+    so_far = "PARTITION BY contact_id ORDER BY day, salt, campaign_id DESC NULLS FIRST ROWS UNBOUNDED PRECEDING"
     credited = (
         asked.unionByName(gifts.select(*slot), allowMissingColumns=True)
-        .groupBy(*slot)
-        .agg(*named(campaign_id="min(campaign_id)"))
+        .groupBy("contact_id")
+        .agg(*named(events="collect_set(struct(day, salt, campaign_id))"))
+        .selectExpr("contact_id", "inline(events)")
         .selectExpr(*slot, f"last({solicitation}) IGNORE NULLS OVER ({so_far}) AS latest")
         .where(f"salt != {BEFORE_ALL_SALTS} AND datediff(day, latest.day) <= {response_days}")
     )
     credit = ["latest.day AS solicited_on", "datediff(day, latest.day) AS days_to_gift", "latest.campaign_id"]
-    return gifts.distinct().join(credited, slot, "left").selectExpr("act_id", "contact_id", "amount", *credit)
+    return gifts.join(credited, slot, "left").selectExpr("act_id", "contact_id", "amount", *credit)
 
 
 def campaign_results(campaigns: DataFrame, acts: DataFrame, actions: DataFrame, cost: float) -> DataFrame:
