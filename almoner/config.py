@@ -4,6 +4,47 @@ from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date
 
+# Terms of the model of who gives.
+RESPONSE_TERMS = (
+    "log1p_conversion_rate",
+    "conversion_rate",
+    "log1p_years_since_latest_donation",
+    "log1p_years_since_first_donation_ever",
+    "may_june_conversion",
+    "log1p_time_todonate_ratio",
+    "consistency",
+    "log1p_consistency",
+    "average_do_amount",
+    "num_solicitations",
+    "avg_summer_donations",
+    "avg_overall_amount",
+    "max_summer_donation",
+    "num_donations",
+    "num_summer_donations",
+    "max_do_donation",
+    "is_female",
+    "is_male",
+    "is_couple",
+    "is_gender_unkown",
+    "pa_doner",
+    "max_overall_donation",
+    "donated_june16",
+    "donated_june17",
+)
+
+# Terms of the model of how much a donor gives.
+AMOUNT_TERMS = (
+    "log1p_max_do_donation",
+    "log1p_average_do_amount",
+    "log1p_max_overall_donation",
+    "log1p_avg_overall_amount",
+    "log1p_max_summer_donation",
+    "log1p_avg_summer_donations",
+)
+
+# The penalty with the lowest cross-validated error, or the largest within one standard error of that.
+PENALTY_RULES = ("min", "1se")
+
 
 @dataclass(frozen=True)
 class Appeal:
@@ -30,6 +71,7 @@ class Appeal:
     def __post_init__(self) -> None:
         if self.cost <= 0:
             raise ValueError("the cost of a solicitation must be positive")
+        object.__setattr__(self, "cost", float(self.cost))
 
     def years_earlier(self, years: int) -> date:
         """The as-of day in an earlier year; 28 February where that year has no 29th."""
@@ -51,6 +93,10 @@ class Training:
         folds: Cross-validation folds.
         penalties: Penalties tried for each model.
         amount_alpha: Share of the amount model's penalty that is lasso; the rest is ridge.
+        response_terms: Terms of the response model: features, or ``log1p_`` and a feature.
+        amount_terms: Terms of the amount model.
+        response_rule: How the response model's penalty is picked: 'min' or '1se'.
+        amount_rule: The same for the amount model.
     """
 
     seed: int = 0
@@ -62,6 +108,10 @@ class Training:
     folds: int = 10
     penalties: int = 100
     amount_alpha: float = 0.6
+    response_terms: tuple[str, ...] = RESPONSE_TERMS
+    amount_terms: tuple[str, ...] = AMOUNT_TERMS
+    response_rule: str = "1se"
+    amount_rule: str = "min"
 
     def __post_init__(self) -> None:
         if not all(0 < share <= 1 for share in (self.response_share, self.amount_share, self.amount_alpha)):
@@ -70,6 +120,8 @@ class Training:
             raise ValueError("cross-validation needs at least two folds and two penalties")
         if self.neighbours < 1 or self.synthetic_copies < 0 or self.neighbour_slack < 0:
             raise ValueError("oversampling needs a neighbour, and no negative copies or slack")
+        if not {self.response_rule, self.amount_rule} <= set(PENALTY_RULES):
+            raise ValueError(f"a penalty rule is one of {PENALTY_RULES}")
 
 
 DEFAULT_APPEAL = Appeal()

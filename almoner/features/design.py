@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from almoner.config import AMOUNT_TERMS, RESPONSE_TERMS
 from almoner.features.table import FEATURES
 from almoner.functions.columns import only_if
 from almoner.functions.numbers import has_log1p, log1p
@@ -14,44 +15,6 @@ from almoner.functions.numbers import has_log1p, log1p
 LOG_PREFIX = "log1p_"
 KNOWN_TERMS = (*FEATURES, *(LOG_PREFIX + feature for feature in FEATURES))
 
-# Terms of the model of who gives.
-RESPONSE_TERMS = (
-    "log1p_conversion_rate",
-    "conversion_rate",
-    "log1p_years_since_latest_donation",
-    "log1p_years_since_first_donation_ever",
-    "may_june_conversion",
-    "log1p_time_todonate_ratio",
-    "consistency",
-    "log1p_consistency",
-    "average_do_amount",
-    "num_solicitations",
-    "avg_summer_donations",
-    "avg_overall_amount",
-    "max_summer_donation",
-    "num_donations",
-    "num_summer_donations",
-    "max_do_donation",
-    "is_female",
-    "is_male",
-    "is_couple",
-    "is_gender_unkown",
-    "pa_doner",
-    "max_overall_donation",
-    "donated_june16",
-    "donated_june17",
-)
-
-# Terms of the model of how much a donor gives.
-AMOUNT_TERMS = (
-    "log1p_max_do_donation",
-    "log1p_average_do_amount",
-    "log1p_max_overall_donation",
-    "log1p_avg_overall_amount",
-    "log1p_max_summer_donation",
-    "log1p_avg_summer_donations",
-)
-
 RESPONSE_LABEL = "will_donate"
 AMOUNT_LABEL = "log_final_amount"
 
@@ -71,6 +34,12 @@ def term_columns(terms: Iterable[str]) -> list[str]:
     return [f"{term_value(term)} AS {term}" for term in terms]
 
 
+def features_behind(terms: Iterable[str]) -> list[str]:
+    """The features that ``terms`` are made from."""
+    names = {term.removeprefix(LOG_PREFIX) for term in terms}
+    return [feature for feature in FEATURES if feature in names]
+
+
 def logged_features(terms: Iterable[str]) -> list[str]:
     """The features whose logarithm ``terms`` take."""
     return [term.removeprefix(LOG_PREFIX) for term in terms if term.startswith(LOG_PREFIX)]
@@ -94,14 +63,14 @@ def amount_terms(features: DataFrame) -> DataFrame:
     )
 
 
-def response_examples(features: DataFrame) -> DataFrame:
+def response_examples(features: DataFrame, terms: Iterable[str] = RESPONSE_TERMS) -> DataFrame:
     """The feature rows that the response model can learn from."""
-    return features.where(f"{IS_LABELLED} AND {terms_are_defined(RESPONSE_TERMS)}")
+    return features.where(f"{IS_LABELLED} AND {terms_are_defined(terms)}")
 
 
-def amount_examples(features: DataFrame) -> DataFrame:
+def amount_examples(features: DataFrame, terms: Iterable[str] = AMOUNT_TERMS) -> DataFrame:
     """The feature rows that the amount model can learn from. The donation flag plays no part."""
-    return features.where(f"{IS_CALIBRATION} AND final_amount > 0 AND {terms_are_defined(AMOUNT_TERMS)}")
+    return features.where(f"{IS_CALIBRATION} AND final_amount > 0 AND {terms_are_defined(terms)}")
 
 
 def offending_values(

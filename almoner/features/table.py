@@ -43,6 +43,10 @@ def _definitions(appeal: Appeal) -> dict[str, str]:
 
 # Stored scorecards refer to features by these names, so their spelling is fixed.
 FEATURES = tuple(_definitions(DEFAULT_APPEAL))
+# The features that need more than payments.
+BACKGROUND_FEATURES = frozenset(
+    "num_solicitations conversion_rate may_june_conversion is_female is_male is_gender_unkown is_couple".split()
+)
 LABELS = ("final_amount", "will_donate")
 MEMBER_COLUMNS = ("contact_id", "calibration", *LABELS)
 

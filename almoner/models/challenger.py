@@ -1,21 +1,23 @@
 """A response model with interactions and curved effects, to set against the linear one."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.config import Training
-from almoner.features.design import RESPONSE_TERMS, response_examples, term_value
+from almoner.features.design import response_examples, term_value
 from almoner.functions.numbers import signed_log
 from almoner.models.examples import Examples, load_examples
 from almoner.models.families import Standardiser, base_log_odds
 from almoner.models.newton import Objectives, minimise
 from almoner.models.scoring import probability
+from almoner.models.training import response_specification
 from almoner.operators.sampling import deal_folds
-from almoner.runtime.staging import checkpointed
+from almoner.runtime.staging import checkpointed, concurrently
 
 # Ridge penalties on the summed log likelihood, so that they fade as rows are added. Products are held
 # back far more than single terms: without evidence the model stays close to a linear one.
@@ -35,12 +37,11 @@ class _SecondOrder:
         linear = self.standardiser(terms)
         return np.hstack([linear, _products(linear[:, 1:])])
 
-    def ridge(self, examples: Examples, subset: np.ndarray) -> np.ndarray:
-        """Each column's penalty, on the scale that the terms have within ``subset``."""
-        moments = examples.moments_of(subset)
-        variances = (moments.scale[1:] / self.standardiser.scale) ** 2
-        penalties = [[0.0], TERM_RIDGE * variances, PRODUCT_RIDGE * _products(variances[None])[0]]
-        return np.concatenate(penalties) / moments.count
+    @property
+    def ridge(self) -> np.ndarray:
+        """Each column's penalty."""
+        terms = len(self.standardiser.mean)
+        return np.repeat([0.0, TERM_RIDGE, PRODUCT_RIDGE], [1, terms, terms * (terms + 1) // 2])
 
 
 def _products(columns: np.ndarray) -> np.ndarray:
@@ -53,29 +54,39 @@ def out_of_fold_probabilities(features: DataFrame, training: Training) -> DataFr
     The model is a ridge logistic regression of second order in the response terms. Those are first
     put on a logarithmic scale, so that a few huge gifts do not dominate their squares.
     """
-    terms = [f"{signed_log(term_value(term))} AS {term}" for term in RESPONSE_TERMS]
-    design = checkpointed(response_examples(features).selectExpr("contact_id", "will_donate", *terms))
+    terms = response_specification(training).terms
+    scaled = [f"{signed_log(term_value(term))} AS {term}" for term in terms]
+    design = checkpointed(response_examples(features, terms).selectExpr("contact_id", "will_donate", *scaled))
     dealt = checkpointed(deal_folds(design, ["contact_id"], training.folds, training.seed))
-    with load_examples(dealt, ["contact_id"], "will_donate", RESPONSE_TERMS) as examples:
-        basis = _SecondOrder(Standardiser.of_terms(examples.moments))
-        coefficients = _fit_fold_models(examples, basis)
+    with load_examples(dealt, ["contact_id"], "will_donate", terms) as examples:
+        models = _fit_fold_models(examples, features.sparkSession)
 
     @F.pandas_udf("double")
     def log_odds(fold: pd.Series, values: pd.DataFrame) -> pd.Series:
-        by_model = basis(values.to_numpy()) @ coefficients.T
-        return pd.Series(by_model[np.arange(len(fold)), fold - 1])
+        result = pd.Series(np.nan, fold.index)
+        for number, (basis, coefficients) in enumerate(models, start=1):
+            result[fold == number] = basis(values[fold == number].to_numpy()) @ coefficients[0]
+        return result
 
-    scored = dealt.withColumn("log_odds", log_odds("fold", F.struct(*RESPONSE_TERMS)))
+    scored = dealt.withColumn("log_odds", log_odds("fold", F.struct(*terms)))
     return scored.selectExpr("contact_id", "will_donate", "fold", f"{probability('log_odds')} AS prob")
 
 
-def _fit_fold_models(examples: Examples, basis: _SecondOrder) -> np.ndarray:
-    """One model per fold. Each objective has a single minimum, so the shared start only saves passes."""
+def _fit_fold_models(examples: Examples, spark: SparkSession) -> list[tuple[_SecondOrder, np.ndarray]]:
+    """One model per fold, with terms centred and scaled by the other folds alone.
 
-    def fit(subsets: np.ndarray, start: np.ndarray) -> np.ndarray:
-        ridge = np.array([basis.ridge(examples, subset) for subset in subsets])
-        objectives = Objectives(subsets, np.zeros_like(ridge), ridge)
-        return minimise(examples, basis, objectives, np.tile(start, (len(subsets), 1)), TOLERANCE)[0]
+    Each objective has a single minimum, so starting from the fit to all rows only saves passes.
+    """
 
-    intercept_only = basis(examples.moments.mean[None, 1:]) * base_log_odds(examples)
-    return fit(~np.eye(len(examples.fold_sizes), dtype=bool), fit(examples.every_fold, intercept_only))
+    def fit(subset: np.ndarray, start: np.ndarray | None = None) -> tuple[_SecondOrder, np.ndarray]:
+        moments = examples.moments_of(subset)
+        basis = _SecondOrder(Standardiser.of_terms(moments))
+        if start is None:
+            start = basis(moments.mean[None, 1:]) * base_log_odds(examples)
+        ridge = basis.ridge[None] / moments.count
+        objectives = Objectives(subset[None], np.zeros_like(ridge), ridge)
+        return basis, minimise(examples, basis, objectives, start, TOLERANCE)[0]
+
+    _, on_all_rows = fit(examples.every_fold[0])
+    subsets = ~np.eye(len(examples.fold_sizes), dtype=bool)
+    return concurrently(spark, [partial(fit, subset, on_all_rows) for subset in subsets])

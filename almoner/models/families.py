@@ -37,6 +37,9 @@ class Family(Protocol):
 
     alpha: float
 
+    def intercept(self, examples: Examples) -> float:
+        """The best model without any term."""
+
     def fit(
         self, examples: Examples, subsets: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None
     ) -> Fits:
@@ -79,6 +82,9 @@ class LassoLogistic:
 
     alpha = 1.0
 
+    def intercept(self, examples: Examples) -> float:
+        return base_log_odds(examples)
+
     def fit(
         self, examples: Examples, subsets: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None
     ) -> Fits:
@@ -120,6 +126,9 @@ class ElasticNet:
 
     alpha: float
 
+    def intercept(self, examples: Examples) -> float:
+        return float(examples.moments.mean[0])
+
     def fit(
         self, examples: Examples, subsets: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None
     ) -> Fits:

@@ -1,54 +1,56 @@
 """Stability selection (Meinshausen and Bühlmann, 2010) for the response model."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from almoner.config import Training
-from almoner.errors import InputError
-from almoner.features.design import response_examples
-from almoner.models.training import BALANCED_KEY, RESPONSE, balance
-from almoner.models.validation import cross_validate, penalty_path
-from almoner.operators.sampling import deal_folds
-from almoner.runtime.staging import small_table
-
-GROUPS_PER_FOLD = 4
+from almoner.functions.draws import uniform
+from almoner.models.training import FittedModel, fit_response, usable_for_response
+from almoner.runtime.staging import concurrently, small_table
+
 SCHEMA = (
     "term_name string, penalty double, resamples int, times_kept int, selection_rate double,"
-    " positive_rate double, mean_coefficient double, coefficient_sd double, kept_on_all_rows boolean"
+    " positive_rate double, mean_coefficient double, coefficient_sd double, kept_on_all_rows boolean,"
+    " lowest_penalty double, highest_penalty double"
 )
 
 
 def selection_stability(features: DataFrame, training: Training, resamples: int) -> DataFrame:
-    """For each term, how often the lasso keeps it when it sees only a random half of the contacts.
+    """For each term, how often the lasso keeps it when the whole training sees only a random half of the contacts.
 
-    The rows are oversampled and the penalty is chosen as in training, once. Contacts are dealt into
-    small groups, each together with its synthetic rows, and a resample is a random half of the
-    groups. All resamples are therefore fitted in the same passes, and no row is copied.
+    ``penalty`` is the one chosen on all rows, beside the lowest and highest that the halves chose.
     """
-    rows = response_examples(features)
-    groups = deal_folds(rows.select("contact_id"), ["contact_id"], training.folds * GROUPS_PER_FOLD, training.seed)
-    design = RESPONSE.design(balance(rows, training), BALANCED_KEY).join(groups, "contact_id")
-    with RESPONSE.load(design, BALANCED_KEY) as examples:
-        penalties = penalty_path(examples, RESPONSE.family, training.penalties)
-        if not penalties.any():
-            raise InputError("no term varies with the response, so there is nothing to select")
-        curve = cross_validate(examples, RESPONSE.family, penalties, training.folds)
-        step = curve.simplest_good_step
-        halves = _random_halves(len(examples.fold_sizes), resamples, training.seed)
-        fits = RESPONSE.family.fit(examples, halves, penalties[[step]], start=curve.coefficients[[step]])
-    refitted, on_all_rows = fits.coefficients[:, 0, 1:].T, curve.coefficients[step, 1:]
+    rows = usable_for_response(features, training)
+    steps = [partial(fit_resample, rows, training, number) for number in range(resamples)]
+    on_all_rows, *models = concurrently(features.sparkSession, [partial(fit_response, rows, training), *steps])
+    penalties = [model.penalty for model in models if model.penalty is not None]
     report = [
-        (term, penalties[step], resamples, *_describe(values), bool(coefficient))
-        for term, values, coefficient in zip(RESPONSE.terms, refitted, on_all_rows)
+        (
+            term,
+            on_all_rows.penalty,
+            resamples,
+            *_describe(np.array([model.weights[term] for model in models])),
+            bool(on_all_rows.weights[term]),
+            min(penalties, default=None),
+            max(penalties, default=None),
+        )
+        for term in training.response_terms
     ]
     return small_table(features.sparkSession, report, SCHEMA)
 
 
+def in_resample(number: int, seed: int) -> str:
+    """True for the half of the contacts that make up one resample. It depends on their ids alone."""
+    return f"{uniform(seed, f'resample {number}', 'contact_id')} < 0.5"
+
+
+def fit_resample(rows: DataFrame, training: Training, number: int) -> FittedModel:
+    """Search neighbours, oversample, deal folds, choose a penalty and fit, all within one resample."""
+    return fit_response(rows.where(in_resample(number, training.seed)), training)
+
+
 def _describe(coefficients: np.ndarray) -> tuple:
     kept = coefficients != 0
     return kept.sum(), kept.mean(), np.mean(coefficients > 0), coefficients.mean(), coefficients.std()
-
-
-def _random_halves(groups: int, count: int, seed: int) -> np.ndarray:
-    half = np.arange(groups) < groups // 2
-    return np.random.default_rng(seed).permuted(np.tile(half, (count, 1)), axis=1)

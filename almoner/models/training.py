@@ -8,16 +8,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from almoner.config import Training
-from almoner.errors import InputError
-from almoner.features.design import (
-    AMOUNT_TERMS,
-    RESPONSE_TERMS,
-    amount_examples,
-    logged_features,
-    response_examples,
-    term_columns,
-)
+from almoner.config import DEFAULT_TRAINING, PENALTY_RULES, Training
+from almoner.errors import InputError, TooFewRowsError
+from almoner.features.design import KNOWN_TERMS, amount_examples, features_behind, response_examples, term_columns
 from almoner.features.table import FEATURES, LABELS
 from almoner.functions.columns import named
 from almoner.models.examples import Examples, load_examples
@@ -39,13 +32,17 @@ BALANCED_KEY = ("contact_id", "copy")
 
 @dataclass(frozen=True)
 class FittedModel:
-    """Weights by term, the penalty that they were fitted at, and errors on held-out rows if any were kept."""
+    """Weights by term, the penalty that they were fitted at, and errors on held-out rows if any were kept.
+
+    There is no penalty if no term varied. ``run_id`` names the run that saved the model.
+    """
 
     model_name: str
-    penalty: float
+    penalty: float | None
     alpha: float
     weights: dict[str, float]
     holdout: dict[str, float | None] = field(default_factory=dict)
+    run_id: str | None = None
 
 
 @dataclass(frozen=True)
@@ -57,6 +54,11 @@ class Specification:
     terms: tuple[str, ...]
     family: Family
 
+    def __post_init__(self) -> None:
+        unusable = [term for term in self.terms if term not in KNOWN_TERMS or self.terms.count(term) > 1]
+        if unusable:
+            raise InputError(f"the {self.name} model has unknown or repeated terms: {', '.join(unusable)}")
+
     def design(self, features: DataFrame, key: Sequence[str] = ("contact_id",)) -> DataFrame:
         """The key, ``label`` and terms of feature rows, stored for the several passes of a fit."""
         return checkpointed(features.selectExpr(*key, f"{self.label} AS label", *term_columns(self.terms)))
@@ -65,18 +67,20 @@ class Specification:
         """Hold a design table on the executors for the length of a ``with`` block."""
         return load_examples(design, key, "label", self.terms)
 
-    def model(self, penalty: float, coefficients: np.ndarray) -> FittedModel:
+    def model(self, penalty: float | None, coefficients: np.ndarray) -> FittedModel:
         """One row of fitted coefficients, intercept first, under the names of their terms."""
         weights = dict(zip((INTERCEPT, *self.terms), coefficients.tolist()))
-        return FittedModel(self.name, float(penalty), self.family.alpha, weights)
+        return FittedModel(self.name, None if penalty is None else float(penalty), self.family.alpha, weights)
 
 
-RESPONSE = Specification("response", "will_donate", RESPONSE_TERMS, LassoLogistic())
+def response_specification(training: Training = DEFAULT_TRAINING) -> Specification:
+    """The model of who gives."""
+    return Specification("response", "will_donate", tuple(training.response_terms), LassoLogistic())
 
 
-def amount_specification(training: Training) -> Specification:
-    """The amount model, whose mix of lasso and ridge is a training setting."""
-    return Specification("amount", "ln(final_amount)", AMOUNT_TERMS, ElasticNet(training.amount_alpha))
+def amount_specification(training: Training = DEFAULT_TRAINING) -> Specification:
+    """The model of how much a donor gives."""
+    return Specification("amount", "ln(final_amount)", tuple(training.amount_terms), ElasticNet(training.amount_alpha))
 
 
 class Trained(NamedTuple):
@@ -92,19 +96,44 @@ def fit_at_penalty(specification: Specification, rows: DataFrame, penalty: float
         return specification.model(penalty, fit_path(examples, specification.family, np.array([penalty]))[0])
 
 
-def _fit_validated(
-    specification: Specification, rows: DataFrame, key: Sequence[str], training: Training, *, simplest: bool
-) -> FittedModel:
-    """Fit at the penalty with the lowest cross-validated error, or at the ``simplest`` that is about as good."""
-    dealt = deal_folds(specification.design(rows, key), key, training.folds, training.seed)
+def fit_by_rule(
+    specification: Specification, dealt: DataFrame, key: Sequence[str], training: Training
+) -> dict[str, FittedModel]:
+    """Cross-validate a design table that has folds, and return the model that each penalty rule picks."""
     with specification.load(dealt, key) as examples:
         penalties = penalty_path(examples, specification.family, training.penalties)
         if not penalties.any():
             # No term goes with the label, so any penalty leaves the intercept alone.
-            return specification.model(0.0, fit_path(examples, specification.family, np.ones(1))[0])
+            flat = np.append(specification.family.intercept(examples), np.zeros(len(specification.terms)))
+            return dict.fromkeys(PENALTY_RULES, specification.model(0.0 if len(penalties) else None, flat))
         curve = cross_validate(examples, specification.family, penalties, training.folds)
-    step = curve.simplest_good_step if simplest else curve.best_step
-    return specification.model(penalties[step], curve.coefficients[step])
+    steps = {"min": curve.best_step, "1se": curve.simplest_good_step}
+    return {rule: specification.model(penalties[step], curve.coefficients[step]) for rule, step in steps.items()}
+
+
+@dataclass(frozen=True)
+class Prepared:
+    """A model's usable feature rows, ``divided`` by their ``split``, and its train rows ``dealt`` into folds."""
+
+    specification: Specification
+    divided: DataFrame
+    dealt: DataFrame
+    key: Sequence[str]
+
+    def fit(self, training: Training) -> dict[str, FittedModel]:
+        """The model that each penalty rule picks."""
+        return fit_by_rule(self.specification, self.dealt, self.key, training)
+
+    def measure(self, model: FittedModel) -> Trained:
+        """Predict for all rows, and add the errors on the test rows to the model."""
+        fitted = linear_predictor(model.weights)
+        if model.model_name == "response":
+            actual, name, prediction, losses = "will_donate", "prob", probability(fitted), response_losses
+        else:
+            actual, name, prediction, losses = "final_amount", "predicted_amount", f"exp({fitted})", amount_losses
+        predictions = self.divided.selectExpr("contact_id", actual, "split", f"{prediction} AS {name}")
+        holdout = predictions.where("split = 'test'").agg(*named(test_rows="count(*)", **losses(actual, name))).first()
+        return Trained(replace(model, holdout=holdout.asDict()), predictions)
 
 
 def balance(rows: DataFrame, training: Training) -> DataFrame:
@@ -121,26 +150,55 @@ def balance(rows: DataFrame, training: Training) -> DataFrame:
     )
 
 
+def usable_for_response(features: DataFrame, training: Training) -> DataFrame:
+    """The feature rows that the response model can use, of which each class must have enough."""
+    rows = response_examples(features, response_specification(training).terms)
+    smaller = min(rows.selectExpr("count_if(will_donate = 0)", "count_if(will_donate = 1)").first())
+    if smaller < MIN_ROWS_PER_CLASS:
+        raise TooFewRowsError(f"the response model needs {MIN_ROWS_PER_CLASS} rows in each class, found {smaller}")
+    return rows
+
+
 def split_for_response(features: DataFrame, training: Training) -> DataFrame:
     """The feature rows that the response model can use, with their ``split``."""
-    rows = response_examples(features)
-    smaller_class = min(rows.selectExpr("count_if(will_donate = 0)", "count_if(will_donate = 1)").first())
-    if smaller_class < MIN_ROWS_PER_CLASS:
-        raise InputError(f"the response model needs {MIN_ROWS_PER_CLASS} rows in each class, found {smaller_class}")
+    rows = usable_for_response(features, training)
     return checkpointed(stratified_split(rows, "contact_id", "will_donate", training.response_share, training.seed))
 
 
-def train_response_on(divided: DataFrame, training: Training) -> Trained:
-    """Oversample the train rows of ``split_for_response``, fit the lasso, and measure it on the test rows.
+def prepare_response(divided: DataFrame, training: Training) -> Prepared:
+    """Oversample the train rows of ``split_for_response``, and deal them into folds.
 
     Oversampling comes before cross-validation and is not undone afterwards, so the probabilities of
     the rarer class run high: one synthetic copy doubles its odds.
     """
-    balanced = balance(divided.where("split = 'train'"), training)
-    model = _fit_validated(RESPONSE, balanced, BALANCED_KEY, training, simplest=True)
-    prob = probability(linear_predictor(model.weights))
-    predictions = divided.selectExpr("contact_id", "will_donate", "split", f"{prob} AS prob")
-    return _measured(model, predictions, response_losses("will_donate", "prob"))
+    specification = response_specification(training)
+    design = specification.design(balance(divided.where("split = 'train'"), training), BALANCED_KEY)
+    dealt = deal_folds(design, BALANCED_KEY, training.folds, training.seed)
+    return Prepared(specification, divided, dealt, BALANCED_KEY)
+
+
+def prepare_amount(features: DataFrame, training: Training) -> Prepared:
+    """Split the donors that the amount model can use, and deal the train rows into folds."""
+    specification, key = amount_specification(training), ["contact_id"]
+    donors = amount_examples(features, specification.terms)
+    donors = donors.select(*key, "final_amount", *features_behind(specification.terms))
+    count = donors.count()
+    if count < MIN_DONORS:
+        raise TooFewRowsError(f"the amount model needs {MIN_DONORS} donors, found {count}")
+    divided = checkpointed(stratified_split(donors, *key, "final_amount", training.amount_share, training.seed))
+    design = specification.design(divided.where("split = 'train'"))
+    return Prepared(specification, divided, deal_folds(design, key, training.folds, training.seed), key)
+
+
+def fit_response(rows: DataFrame, training: Training) -> FittedModel:
+    """Train the response model on all of some usable feature rows, holding none out."""
+    return prepare_response(rows.selectExpr("*", "'train' AS split"), training).fit(training)[training.response_rule]
+
+
+def train_response_on(divided: DataFrame, training: Training) -> Trained:
+    """Train the response model on the train rows of ``split_for_response``, and measure it on the test rows."""
+    prepared = prepare_response(divided, training)
+    return prepared.measure(prepared.fit(training)[training.response_rule])
 
 
 def train_response(features: DataFrame, training: Training) -> Trained:
@@ -153,16 +211,8 @@ def train_amount(features: DataFrame, training: Training) -> Trained:
 
     It predicts the logarithm, so in euros it estimates a geometric mean, which is below the mean.
     """
-    donors = amount_examples(features).select("contact_id", "final_amount", *logged_features(AMOUNT_TERMS))
-    count = donors.count()
-    if count < MIN_DONORS:
-        raise InputError(f"the amount model needs {MIN_DONORS} donors, found {count}")
-    divided = checkpointed(stratified_split(donors, "contact_id", "final_amount", training.amount_share, training.seed))
-    train_rows = divided.where("split = 'train'")
-    model = _fit_validated(amount_specification(training), train_rows, ["contact_id"], training, simplest=False)
-    predicted = f"exp({linear_predictor(model.weights)}) AS predicted_amount"
-    predictions = divided.selectExpr("contact_id", "final_amount", "split", predicted)
-    return _measured(model, predictions, amount_losses("final_amount", "predicted_amount"))
+    prepared = prepare_amount(features, training)
+    return prepared.measure(prepared.fit(training)[training.amount_rule])
 
 
 def train_both(features: DataFrame, training: Training) -> list[FittedModel]:
@@ -174,8 +224,3 @@ def train_both(features: DataFrame, training: Training) -> list[FittedModel]:
 def as_scorecard(response: FittedModel, amount: FittedModel) -> Scorecard:
     """Two fitted models as a rule to score with."""
     return Scorecard("trained", response.weights, amount.weights)
-
-
-def _measured(model: FittedModel, predictions: DataFrame, errors: dict[str, str]) -> Trained:
-    holdout = predictions.where("split = 'test'").agg(*named(test_rows="count(*)", **errors)).first()
-    return Trained(replace(model, holdout=holdout.asDict()), predictions)

@@ -72,14 +72,10 @@ class Curve:
 
 
 def cross_validate(examples: Examples, family: Family, penalties: np.ndarray, folds: int) -> Curve:
-    """Fit all rows, then every fold's complement, at each of ``penalties``.
-
-    If the examples were dealt into more than ``folds`` folds, those are pooled in turn.
-    """
+    """Fit all rows, then every fold's complement, at each of ``penalties``."""
     if not len(penalties):
         return Curve(penalties, np.empty((0, 0)), np.ones(folds), np.empty((folds, 0)))
-    dealt = np.arange(len(examples.fold_sizes))
-    held_out = dealt % folds == dealt[:folds, None]
+    held_out = np.eye(len(examples.fold_sizes), dtype=bool)
     path = fit_path(examples, family, penalties)
     losses = family.fit(examples, ~held_out, penalties, start=path).held_out_error
-    return Curve(penalties, path, held_out @ examples.fold_sizes, losses)
+    return Curve(penalties, path, examples.fold_sizes, losses)

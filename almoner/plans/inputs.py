@@ -1,13 +1,16 @@
 """Inputs that several jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.config import Appeal
-from almoner.features.design import AMOUNT_TERMS, logged_features
-from almoner.features.table import build_features, build_payment_features
+from almoner.config import AMOUNT_TERMS, Appeal
+from almoner.features.design import IS_CALIBRATION, features_behind
+from almoner.features.table import BACKGROUND_FEATURES, build_features, build_payment_features
 from almoner.models.scoring import Scorecard, decide, load_scorecard
 from almoner.operators.keys import require_unique_key
 from almoner.reports.trial import Trial
+from almoner.runtime.staging import checkpointed
 from almoner.sources.tables import Source, read_tables
 
 FEATURE_TABLES = ("cohort", "acts", "actions", "contacts")
@@ -21,9 +24,19 @@ def read_features(spark: SparkSession, source: Source, appeal: Appeal, check_key
     return build_features(cohort, *history, appeal)
 
 
-def read_amount_features(spark: SparkSession, source: Source, appeal: Appeal) -> DataFrame:
-    """The part of the feature table that the amount model uses, which needs no solicitations or contacts."""
-    return build_payment_features(*read_tables(spark, source, "cohort", "acts"), appeal, *logged_features(AMOUNT_TERMS))
+def read_calibration_features(spark: SparkSession, source: Source, appeal: Appeal) -> DataFrame:
+    """The features of the contacts whose outcome is known, stored for the many passes of training."""
+    return checkpointed(read_features(spark, source, appeal).where(IS_CALIBRATION))
+
+
+def read_amount_features(
+    spark: SparkSession, source: Source, appeal: Appeal, terms: Sequence[str] = AMOUNT_TERMS
+) -> DataFrame:
+    """At least the features behind the amount model's ``terms``. The usual ones need no solicitations or contacts."""
+    needed = features_behind(terms)
+    if BACKGROUND_FEATURES.intersection(needed):
+        return read_features(spark, source, appeal)
+    return build_payment_features(*read_tables(spark, source, "cohort", "acts"), appeal, *needed)
 
 
 def read_features_and_rule(

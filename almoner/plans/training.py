@@ -6,23 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, DEFAULT_TRAINING, Appeal, Training
-from almoner.features.design import (
-    AMOUNT_TERMS,
-    IS_CALIBRATION,
-    IS_PAST_DONOR,
-    RESPONSE_TERMS,
-    amount_examples,
-    offending_values,
-    response_examples,
-)
+from almoner.features.design import IS_PAST_DONOR, amount_examples, offending_values, response_examples
 from almoner.models.challenger import out_of_fold_probabilities
 from almoner.models.scoring import linear_predictor, probability
 from almoner.models.stability import selection_stability
 from almoner.models.training import (
-    RESPONSE,
     Specification,
     amount_specification,
     fit_at_penalty,
+    response_specification,
     split_for_response,
     train_amount,
     train_both,
@@ -31,7 +23,7 @@ from almoner.models.training import (
 )
 from almoner.models.validation import cross_validate, fit_path, penalty_path
 from almoner.operators.sampling import deal_folds
-from almoner.plans.inputs import read_amount_features, read_features
+from almoner.plans.inputs import read_amount_features, read_calibration_features, read_features
 from almoner.reports import fitting
 from almoner.runtime.staging import checkpointed, concurrently
 from almoner.sources.model_files import save_model, save_trained
@@ -53,8 +45,9 @@ def train_response_model(
     rows, ``response_coefficients`` and ``response_test_predictions``.
     """
     folder = output_folder(spark, output)
-    features = _calibration_features(spark, source, appeal)
-    write_table(offending_values(features, RESPONSE_TERMS, ["will_donate"]), folder, "response_quarantine")
+    features = read_calibration_features(spark, source, appeal)
+    terms = response_specification(training).terms
+    write_table(offending_values(features, terms, ["will_donate"]), folder, "response_quarantine")
     trained = train_response(features, training)
     save_trained(trained, folder)
     return trained.predictions
@@ -74,8 +67,9 @@ def train_amount_model(
     rows, ``amount_coefficients`` and ``amount_test_predictions``.
     """
     folder = output_folder(spark, output)
-    donors = checkpointed(read_amount_features(spark, source, appeal).where(IS_PAST_DONOR))
-    write_table(offending_values(donors, AMOUNT_TERMS, ["final_amount"]), folder, "amount_quarantine")
+    terms = amount_specification(training).terms
+    donors = checkpointed(read_amount_features(spark, source, appeal, terms).where(IS_PAST_DONOR))
+    write_table(offending_values(donors, terms, ["final_amount"]), folder, "amount_quarantine")
     trained = train_amount(donors, training)
     save_trained(trained, folder)
     return trained.predictions
@@ -85,7 +79,7 @@ def model_coefficients(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
 ) -> DataFrame:
     """Train both models as the targeting job does, and list the coefficients that would decide the appeal."""
-    features = _calibration_features(spark, source, appeal)
+    features = read_calibration_features(spark, source, appeal)
     return fitting.coefficient_table(spark, train_both(features, training))
 
 
@@ -93,7 +87,7 @@ def holdout_errors(
     spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL, training: Training = DEFAULT_TRAINING
 ) -> DataFrame:
     """Train both models as the targeting job does, and list their errors on the contacts held out."""
-    features = _calibration_features(spark, source, appeal)
+    features = read_calibration_features(spark, source, appeal)
     return fitting.holdout_table(spark, train_both(features, training))
 
 
@@ -105,7 +99,7 @@ def penalty_grid(
     One row per model and step. The useful range depends on the data, so step 0 is the weakest penalty that
     still drops all terms.
     """
-    features = _calibration_features(spark, source, appeal)
+    features = read_calibration_features(spark, source, appeal)
 
     def grid(specification: Specification, rows: DataFrame) -> DataFrame:
         with specification.load(specification.design(rows)) as examples:
@@ -115,8 +109,8 @@ def penalty_grid(
     response, amount = concurrently(
         spark,
         [
-            partial(grid, RESPONSE, response_examples(features)),
-            partial(grid, amount_specification(training), amount_examples(features)),
+            partial(grid, response_specification(training), response_examples(features, training.response_terms)),
+            partial(grid, amount_specification(training), amount_examples(features, training.amount_terms)),
         ],
     )
     return response.unionByName(amount)
@@ -128,9 +122,10 @@ def term_correlations(spark: SparkSession, source: Source, *, appeal: Appeal = D
     One row per two variables, the label included. Of two strongly correlated terms the lasso may keep
     either, so neither coefficient should be read alone.
     """
-    with RESPONSE.load(_response_design(spark, source, appeal)) as examples:
+    response = response_specification()
+    with response.load(_response_design(spark, source, appeal, response)) as examples:
         moments = None if examples.is_empty else examples.moments
-    return fitting.correlation_table(spark, (RESPONSE.label, *RESPONSE.terms), moments)
+    return fitting.correlation_table(spark, (response.label, *response.terms), moments)
 
 
 def response_lasso_fit(
@@ -142,7 +137,7 @@ def response_lasso_fit(
     penalty: float = 0.002,
 ) -> DataFrame:
     """Fit the response model to all usable rows at one penalty, save it and list its coefficients."""
-    model = fit_at_penalty(RESPONSE, response_examples(read_features(spark, source, appeal)), penalty)
+    model = fit_at_penalty(response_specification(), response_examples(read_features(spark, source, appeal)), penalty)
     return save_model(spark, model, output_folder(spark, output))
 
 
@@ -156,7 +151,7 @@ def amount_elastic_net_fit(
     penalty: float = 0.02,
 ) -> DataFrame:
     """Fit the amount model to all usable donors at one penalty, save it and list its coefficients."""
-    donors = amount_examples(read_amount_features(spark, source, appeal))
+    donors = _usable_donors(spark, source, appeal, training)
     model = fit_at_penalty(amount_specification(training), donors, penalty)
     return save_model(spark, model, output_folder(spark, output))
 
@@ -168,10 +163,11 @@ def response_penalty_path(
 
     One row per step and term. The terms that leave 0 first are the strongest predictors.
     """
-    with RESPONSE.load(_response_design(spark, source, appeal)) as examples:
-        penalties = penalty_path(examples, RESPONSE.family, training.penalties)
-        path = fit_path(examples, RESPONSE.family, penalties)
-    return fitting.path_table(spark, map(RESPONSE.model, penalties, path))
+    response = response_specification(training)
+    with response.load(_response_design(spark, source, appeal, response)) as examples:
+        penalties = penalty_path(examples, response.family, training.penalties)
+        path = fit_path(examples, response.family, penalties)
+    return fitting.path_table(spark, map(response.model, penalties, path))
 
 
 def response_cv_curve(
@@ -187,7 +183,9 @@ def response_cv_curve(
     One row per penalty; training uses the one marked ``is_1se``. Writes ``response_folds`` and
     ``response_fold_losses``.
     """
-    return _validation_curve(RESPONSE, _response_design(spark, source, appeal), training, output_folder(spark, output))
+    response = response_specification(training)
+    design = _response_design(spark, source, appeal, response)
+    return _validation_curve(response, design, training, output_folder(spark, output))
 
 
 def amount_cv_curve(
@@ -204,7 +202,7 @@ def amount_cv_curve(
     ``amount_fold_losses``.
     """
     specification = amount_specification(training)
-    design = specification.design(amount_examples(read_amount_features(spark, source, appeal)))
+    design = specification.design(_usable_donors(spark, source, appeal, training))
     return _validation_curve(specification, design, training, output_folder(spark, output))
 
 
@@ -220,7 +218,7 @@ def oversampling_comparison(
 
     Writes each variant's penalty and figures on the test rows to ``oversampling_comparison.json``.
     """
-    features = _calibration_features(spark, source, appeal)
+    features = read_calibration_features(spark, source, appeal)
     divided = split_for_response(features, training)
     variants = {"plain": replace(training, synthetic_copies=0), "oversampled": training}
     trained = concurrently(spark, [partial(train_response_on, divided, variant) for variant in variants.values()])
@@ -244,22 +242,24 @@ def term_selection_stability(
     *,
     appeal: Appeal = DEFAULT_APPEAL,
     training: Training = DEFAULT_TRAINING,
-    resamples: int = 100,
+    resamples: int = 30,
 ) -> DataFrame:
     """Tell the terms that the lasso needs from those that it kept by chance.
 
-    One row per response term, summarising its coefficient over refits on random halves of the contacts.
+    One row per response term, summarising its coefficient over random halves of the contacts. Each half
+    is oversampled by itself and chooses its own penalty, so a resample costs half a training.
     """
-    features = _calibration_features(spark, source, appeal)
+    features = read_calibration_features(spark, source, appeal)
     return selection_stability(features, training, resamples)
 
 
-def _calibration_features(spark: SparkSession, source: Source, appeal: Appeal) -> DataFrame:
-    return checkpointed(read_features(spark, source, appeal).where(IS_CALIBRATION))
+def _response_design(spark: SparkSession, source: Source, appeal: Appeal, response: Specification) -> DataFrame:
+    return response.design(response_examples(read_features(spark, source, appeal), response.terms))
 
 
-def _response_design(spark: SparkSession, source: Source, appeal: Appeal) -> DataFrame:
-    return RESPONSE.design(response_examples(read_features(spark, source, appeal)))
+def _usable_donors(spark: SparkSession, source: Source, appeal: Appeal, training: Training) -> DataFrame:
+    terms = amount_specification(training).terms
+    return amount_examples(read_amount_features(spark, source, appeal, terms), terms)
 
 
 def _validation_curve(specification: Specification, design: DataFrame, training: Training, folder: str) -> DataFrame:

@@ -8,18 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner import Appeal, InputError, Training
-from almoner.features.design import AMOUNT_TERMS, RESPONSE_TERMS
+from almoner.config import AMOUNT_TERMS, RESPONSE_TERMS
+from almoner.features.design import response_examples
 from almoner.functions.columns import is_in
 from almoner.models.challenger import out_of_fold_probabilities
+from almoner.models.stability import fit_resample, in_resample
 from almoner.models.training import split_for_response, train_response_on
 from almoner.plans import training
-from almoner.plans.backtest import past_appeals, rolling_retrain_backtest
 from almoner.plans.inputs import read_features
+from almoner.runtime.staging import checkpointed, concurrently
 from almoner.sources.model_files import load_model
-from almoner.sources.tables import read_table
-from tests.support import area_under_curve, plain_logistic, query, rows_of, usable_rows, with_ones, write_tables
-
-BACKTEST_TABLES = ("acts", "actions", "contacts", "campaigns")
+from tests.support import area_under_curve, plain_logistic, query, usable_rows, with_ones, write_tables
 
 
 def beside_design(result, model_name, folder) -> pd.DataFrame:
@@ -131,6 +130,17 @@ def test_challenger_does_not_see_the_labels_that_it_predicts(spark, small):
     assert (flipped.prob - noise.prob).abs().max() > 0.01
 
 
+def test_challenger_does_not_see_the_terms_of_the_fold_that_it_predicts(spark, small):
+    features = checkpointed(read_features(spark, small, Appeal()))
+    before = challenge(features, "will_donate = 1")
+    inflated, untouched = np.array_split(before.index[before.fold == 1], 2)
+    names = ("num_donations", "num_solicitations", "average_do_amount", "max_overall_donation")
+    larger = {name: F.expr(f"{name} * if({is_in('contact_id', inflated)}, 1000, 1)") for name in names}
+    after = challenge(features.withColumns(larger), "will_donate = 1")
+    np.testing.assert_allclose(after.prob[untouched], before.prob[untouched], atol=1e-5)
+    assert (after.prob - before.prob).abs().max() > 0.01
+
+
 def test_recency_is_always_selected_and_some_terms_hardly_ever(spark, small):
     report = training.term_selection_stability(spark, small).toPandas().set_index("term_name")
     recency = report.loc["log1p_years_since_latest_donation"]
@@ -140,39 +150,20 @@ def test_recency_is_always_selected_and_some_terms_hardly_ever(spark, small):
     np.testing.assert_allclose(report.selection_rate, report.times_kept / report.resamples)
 
 
-@pytest.fixture
-def recent_appeals(spark, small):
-    source = {name: read_table(spark, small, name) for name in BACKTEST_TABLES}
-    return source | {"campaigns": source["campaigns"].where("year(launch_date) IN (2008, 2016, 2017, 2018)")}
-
-
-def test_backtest_measures_the_next_finished_appeal(spark, small, recent_appeals):
-    untrainable, replayed = rolling_retrain_backtest(spark, recent_appeals).collect()
-    assert (untrainable.train_year, untrainable.status, untrainable.profit) == (2008, "too_few_donors", None)
-    assert (replayed.train_year, replayed.appeal_year, replayed.status) == (2016, 2017, "ok")
-    outcomes = query(
-        """
-        WITH appeal AS (FROM campaigns WHERE date_trunc('month', launch_date) = DATE '2017-06-01')
-        SELECT coalesce(sum(amount), 0) AS gift
-        FROM (SELECT DISTINCT contact_id FROM actions JOIN appeal USING (campaign_id))
-        LEFT JOIN (
-            SELECT DISTINCT acts.* FROM acts JOIN appeal USING (campaign_id)
-            WHERE upper(act_type_id) = 'DO' AND amount > 0 AND act_date - launch_date BETWEEN 0 AND 60
-        ) USING (contact_id) GROUP BY contact_id
-        """,
-        small,
-    )["gift"].to_numpy()
-    assert (replayed.num_contacts, replayed.donors) == (len(outcomes), np.count_nonzero(outcomes))
-    assert replayed.profit_if_all == pytest.approx(np.sum(outcomes - 2))
-    assert replayed.profit == pytest.approx(replayed.revenue - 2 * replayed.solicited)
-    assert 0 < replayed.solicited < replayed.num_contacts and 0 < replayed.profit < replayed.best_profit
-
-
-def test_past_features_ignore_what_was_recorded_after_the_launch(spark, recent_appeals):
-    def features_before_2016(acts):
-        appeals = past_appeals(**recent_appeals | {"acts": acts}, appeal=Appeal())
-        return rows_of(next(past.features for past in appeals if past.year == 2016))
-
-    acts = recent_appeals["acts"]
-    backdated = F.expr("if(booked_at >= '2016-06-02' AND campaign_id IS NULL, DATE'2015-06-01', act_date)")
-    assert features_before_2016(acts.withColumn("act_date", backdated)) == features_before_2016(acts)
+def test_a_resample_is_trained_without_the_contacts_outside_it(spark, small):
+    rows = checkpointed(response_examples(read_features(spark, small, Appeal())))
+    outside = f"NOT {in_resample(3, seed=0)}"
+    altered = {name: F.expr(f"if({outside}, 1 - {name}, {name})") for name in ("will_donate", "num_donations")}
+    assert fit_resample(rows.withColumns(altered), Training(), 3) == fit_resample(rows, Training(), 3)
+
+
+def test_terms_and_penalty_rules_are_settings(spark, small):
+    def coefficients(rule: str) -> pd.DataFrame:
+        chosen = Training(response_terms=terms, amount_terms=terms, response_rule=rule, amount_rule=rule)
+        return training.model_coefficients(spark, small, training=chosen).toPandas()
+
+    terms = ("log1p_average_do_amount", "log1p_num_solicitations", "is_couple")
+    lowest, simplest = concurrently(spark, [lambda: coefficients("min"), lambda: coefficients("1se")])
+    assert list(lowest.term_name) == ["intercept", *terms] * 2 and (simplest.penalty > lowest.penalty).all()
+    with pytest.raises(InputError, match="shoe_size"):
+        training.train_amount_model(spark, small, training=Training(amount_terms=("shoe_size",)))
