@@ -5,12 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.config import DEFAULT_APPEAL, DEFAULT_TRAINING, Appeal, Training
 from almoner.features.design import offending_values
 from almoner.models.scoring import CURRENT, decide
-from almoner.models.training import as_scorecard, train_amount, train_response
+from almoner.models.training import (
+    amount_specification,
+    as_scorecard,
+    response_specification,
+    train_amount,
+    train_response,
+)
 from almoner.plans.inputs import read_features, read_scores
 from almoner.reports.planning import mailing_size
 from almoner.runtime.staging import checkpointed, concurrently
 from almoner.sources.decision_file import read_decision_file, write_decision_file
-from almoner.sources.model_files import load_model, save_trained
+from almoner.sources.model_files import load_models, new_run_id, save_trained
 from almoner.sources.outputs import Location, export_table, output_folder, write_report, write_table
 from almoner.sources.tables import Source
 
@@ -30,14 +36,15 @@ def campaign_targeting(
     list ``decisions`` and ``summary.json``. All draws follow from the seed and every output replaces
     its earlier version, so a run that was stopped is simply started again.
     """
-    folder = output_folder(spark, output)
+    folder, run_id = output_folder(spark, output), new_run_id()
+    terms = response_specification(training).terms + amount_specification(training).terms
     features = checkpointed(read_features(spark, source, appeal, check_key=True))
     _, response, amount = concurrently(
         spark,
         [
-            lambda: write_table(offending_values(features), folder, "quarantine"),
-            lambda: save_trained(train_response(features, training), folder),
-            lambda: save_trained(train_amount(features, training), folder),
+            lambda: write_table(offending_values(features, terms), folder, "quarantine"),
+            lambda: save_trained(train_response(features, training), folder, run_id),
+            lambda: save_trained(train_amount(features, training), folder, run_id),
         ],
     )
     return _hand_over(decide(features, as_scorecard(response, amount), appeal.cost), folder, appeal)
@@ -68,10 +75,11 @@ def score_with_saved_models(
 ) -> DataFrame:
     """Score the appeal with the two models that an earlier run saved in the folder ``models``.
 
-    Writes ``scores``, ``decisions`` and ``summary.json``.
+    Writes ``scores``, ``decisions`` and ``summary.json``, unless a model is missing or incomplete or the
+    two come from different runs.
     """
     folder = output_folder(spark, output)
-    card = as_scorecard(load_model(spark, models, "response"), load_model(spark, models, "amount"))
+    card = load_models(spark, models)
     return _hand_over(decide(read_features(spark, source, appeal, check_key=True), card, appeal.cost), folder, appeal)
 
 

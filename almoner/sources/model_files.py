@@ -1,31 +1,68 @@
-"""Saving fitted models, and loading them in a later run."""
+"""Saving fitted models, and loading them in a later run.
+
+Every model file names the run that wrote it. A run that stops between its two models, or in the middle
+of a file, therefore leaves a folder that is refused, and not one that scores wrongly.
+"""
 
 import json
-from dataclasses import asdict
+import uuid
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.models.training import FittedModel, Trained
-from almoner.runtime.files import read_file
+from almoner.errors import InputError
+from almoner.models.scoring import INTERCEPT, MODEL_NAMES, TERM_NAMES, Scorecard
+from almoner.models.training import FittedModel, Trained, as_scorecard
+from almoner.runtime.files import file_exists, read_file
 from almoner.runtime.staging import small_table
 from almoner.sources.outputs import Location, write_report, write_table
 
 
-def save_model(spark: SparkSession, model: FittedModel, folder: str) -> DataFrame:
+def new_run_id() -> str:
+    """A name for one training run."""
+    return uuid.uuid4().hex
+
+
+def write_model_file(spark: SparkSession, model: FittedModel, folder: str, run_id: str) -> None:
+    """Write ``<name>_model.json``."""
+    content = asdict(replace(model, run_id=run_id)) | {"terms": [term for term in model.weights if term != INTERCEPT]}
+    write_report(spark, content, folder, f"{model.model_name}_model")
+
+
+def save_model(spark: SparkSession, model: FittedModel, folder: str, run_id: str | None = None) -> DataFrame:
     """Write ``<name>_model.json`` and the table ``<name>_coefficients``, and return that table."""
-    write_report(spark, asdict(model), folder, f"{model.model_name}_model")
+    write_model_file(spark, model, folder, run_id or new_run_id())
     coefficients = small_table(spark, model.weights.items(), "term_name string, coefficient double")
     return write_table(coefficients.coalesce(1), folder, f"{model.model_name}_coefficients")
 
 
-def save_trained(trained: Trained, folder: str) -> FittedModel:
+def save_trained(trained: Trained, folder: str, run_id: str | None = None) -> FittedModel:
     """Save a model together with ``<name>_test_predictions``, and return the model."""
     model, predictions = trained
     write_table(predictions.where("split = 'test'").drop("split"), folder, f"{model.model_name}_test_predictions")
-    save_model(predictions.sparkSession, model, folder)
+    save_model(predictions.sparkSession, model, folder, run_id)
     return model
 
 
 def load_model(spark: SparkSession, folder: Location, model_name: str) -> FittedModel:
-    """The 'response' or 'amount' model that an earlier run saved in ``folder``."""
-    return FittedModel(**json.loads(read_file(spark, f"{folder}/{model_name}_model.json")))
+    """The 'response' or 'amount' model saved in ``folder``. A missing or incomplete one is an ``InputError``."""
+    path = f"{folder}/{model_name}_model.json"
+    if not file_exists(spark, path):
+        raise InputError(f"there is no saved model at {path}")
+    try:
+        content = json.loads(read_file(spark, path))
+        terms = {INTERCEPT, *content.pop("terms")}
+        model = FittedModel(**content | {"weights": {term: float(value) for term, value in content["weights"].items()}})
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise InputError(f"the model at {path} is incomplete") from error
+    if model.model_name != model_name or not model.weights.keys() == terms <= set(TERM_NAMES):
+        raise InputError(f"the model at {path} is incomplete or of another kind")
+    return model
+
+
+def load_models(spark: SparkSession, folder: Location) -> Scorecard:
+    """Both models in ``folder`` as a rule to score with. They must come from the same run."""
+    response, amount = (load_model(spark, folder, name) for name in MODEL_NAMES)
+    if response.run_id is None or response.run_id != amount.run_id:
+        raise InputError(f"the two models in {folder} come from different runs")
+    return as_scorecard(response, amount)

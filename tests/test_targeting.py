@@ -1,12 +1,13 @@
 """From tables to the decision list."""
 
 import json
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from almoner import Appeal, Training
+from almoner import Appeal, InputError, Training
 from almoner.cli import jobs, main
 from almoner.plans.inputs import FEATURE_TABLES
 from almoner.plans.targeting import campaign_targeting, score_with_saved_models
@@ -68,6 +69,26 @@ def test_a_later_run_scores_with_the_saved_models(spark, small, run):
     assert dearer.where("solicit = 1").count() == np.sum(scores["score"].to_numpy() >= 5)
 
 
+# Each saved model is damaged on purpose.
+@pytest.mark.parametrize(
+    "damage, message",
+    [
+        (None, "no saved model"),
+        (lambda text: text[: len(text) // 2], "incomplete"),
+        (lambda text: json.dumps(json.loads(text) | {"weights": {"intercept": 1.0}}), "incomplete"),
+        (lambda text: json.dumps(json.loads(text) | {"run_id": "another"}), "different runs"),
+    ],
+    ids=["missing", "cut off", "weights lost", "of another run"],
+)
+def test_a_broken_pair_of_models_writes_no_decisions(spark, small, run, tmp_path, damage, message):
+    shutil.copy(run[0] / "response_model.json", tmp_path)
+    if damage:
+        (tmp_path / "amount_model.json").write_text(damage((run[0] / "amount_model.json").read_text()))
+    with pytest.raises(InputError, match=message):
+        score_with_saved_models(spark, small, tmp_path / "output", models=tmp_path)
+    assert not (tmp_path / "output").exists()
+
+
 def test_a_rerun_after_a_stop_repeats_the_outputs_whatever_the_row_order(spark, small, run):
     folder, scores = run
     lines = decision_lines(folder)
