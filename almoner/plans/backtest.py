@@ -1,25 +1,27 @@
-"""Replaying the targeting job on past appeals."""
+"""Judging the targeting job on outcomes that its models never saw: those of past years, or of other folds."""
 
 import logging
-from dataclasses import replace
-from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
-from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT_APPEAL, DEFAULT_TRAINING, Appeal, Training
-from almoner.errors import InputError
-from almoner.features.gifts import gift_rows
-from almoner.features.snapshots import payment_known_on, solicitation_known_on
-from almoner.features.table import build_features
-from almoner.functions.columns import flag, literal, named
-from almoner.functions.numbers import total
+from almoner.errors import TooFewRowsError
+from almoner.features.past_appeals import PastAppeal, past_appeals, past_cohorts
+from almoner.functions.columns import literal, named
 from almoner.models.scoring import score
+from almoner.models.specifications import train_specifications
 from almoner.models.training import as_scorecard, train_both
+from almoner.operators.sampling import deal_folds
+from almoner.plans.inputs import read_calibration_features
+from almoner.reports.incrementality import incremental_profit
 from almoner.reports.profit import profit_figures
 from almoner.runtime.staging import checkpointed, concurrently, small_table
+from almoner.sources.model_files import new_run_id, write_model_file
+from almoner.sources.outputs import Location, output_folder, write_report, write_table
 from almoner.sources.tables import Source, read_tables
 
 log = logging.getLogger(__name__)
@@ -41,14 +43,18 @@ COLUMNS = {
     "profit_if_all": "double",
     "best_profit": "double",
 }
+TRIAL_SCHEMA = "scorecard string, model_name string, penalty_rule string"
+PREDICTION_SCHEMA = f"{TRIAL_SCHEMA}, contact_id bigint, split string, penalty double, actual double, prediction double"
 
 
-class PastAppeal(NamedTuple):
-    """One year's appeal: its settings, and its audience with outcomes and the features known before it."""
+def past_appeal_cohorts(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
+    """Build the labelled cohort of every finished appeal, so that models can be trained and tested on past years.
 
-    year: int
-    appeal: Appeal
-    features: DataFrame
+    A year's appeal is made up of the campaigns launched in the appeal's month, and its as-of date is the eve
+    of the first. There is a row per year and contact solicited, with the gifts booked to the appeal, and
+    with those of them that were already booked on the eve of the next year's appeal.
+    """
+    return past_cohorts(*read_tables(spark, source, "campaigns", "actions", "acts"), appeal)
 
 
 def rolling_retrain_backtest(
@@ -56,59 +62,98 @@ def rolling_retrain_backtest(
 ) -> DataFrame:
     """Train on each past appeal and measure the profit that the decisions would have made on the next.
 
-    A year's appeal is made up of the campaigns launched in the appeal's month, and counts once its
-    response period has ended. Its contacts are those whom it solicited, and their outcome is the
-    gifts booked to it within that period. Features use only what was dated and recorded by the eve
-    of its launch. There is one row per pair of successive appeals; where the earlier has too few
-    donors to train on, the status is 'too_few_donors' and the figures are null.
+    The cohorts are those of ``past_appeal_cohorts``. Features use only what was dated and recorded by the
+    eve of an appeal, and training labels only gifts booked by the eve of the next. There is one row per
+    two consecutive years with an appeal; where the earlier has too few donors to train on, the status is
+    'too_few_donors' and the figures are null.
     """
     acts, actions, contacts, campaigns = read_tables(spark, source, "acts", "actions", "contacts", "campaigns")
     past = past_appeals(acts, actions, contacts, campaigns, appeal)
-    results = concurrently(spark, [partial(_replay, earlier, later, training) for earlier, later in pairwise(past)])
+    pairs = [(earlier, later) for earlier, later in pairwise(past) if later.year == earlier.year + 1]
+    results = concurrently(spark, [partial(_replay, *pair, training) for pair in pairs])
     schema = ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS.items())
     return small_table(spark, [[result.get(name) for name in COLUMNS] for result in results], schema)
 
 
-def past_appeals(
-    acts: DataFrame, actions: DataFrame, contacts: DataFrame, campaigns: DataFrame, appeal: Appeal
-) -> list[PastAppeal]:
-    """The finished appeals, oldest first."""
-    last_launch = appeal.as_of - timedelta(appeal.response_days)
-    launches = campaigns.where(f"month(launch_date) = {appeal.month} AND launch_date <= {literal(last_launch)}")
-    launches = launches.selectExpr("campaign_id", "launch_date", "year(launch_date) AS year")
-    cohorts = checkpointed(_past_cohorts(launches, acts, actions, appeal.response_days))
-
-    def rebuild(year: int, eve: date) -> PastAppeal:
-        settings = replace(appeal, as_of=eve)
-        history = acts.where(payment_known_on(eve)), actions.where(solicitation_known_on(eve))
-        features = build_features(cohorts.where(f"year = {year}"), *history, contacts, settings)
-        return PastAppeal(year, settings, checkpointed(features))
-
-    eves = sorted(launches.groupBy("year").agg(*named(eve="date_sub(min(launch_date), 1)")).collect())
-    return concurrently(acts.sparkSession, [partial(rebuild, year, eve) for year, eve in eves])
-
-
-def _past_cohorts(launches: DataFrame, acts: DataFrame, actions: DataFrame, response_days: int) -> DataFrame:
-    """A cohort row per year and contact solicited in that year's appeal."""
-    audience = actions.join(launches, "campaign_id").select("year", "contact_id").distinct()
-    answers = (
-        gift_rows(acts)
-        .join(launches, "campaign_id")
-        .where(f"datediff(act_date, launch_date) BETWEEN 0 AND {response_days}")
-        .select("year", "contact_id", "act_id", "amount")
-        .distinct()
-        .groupBy("year", "contact_id")
-        .agg(*named(amount=total("amount")))
-    )
-    outcomes = audience.join(answers, ["year", "contact_id"], "left")
-    return outcomes.selectExpr("year", "contact_id", "1 AS calibration", f"{flag('amount > 0')} AS donation", "amount")
+def cross_validated_profit(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    *,
+    appeal: Appeal = DEFAULT_APPEAL,
+    training: Training = DEFAULT_TRAINING,
+) -> DataFrame:
+    """Estimate what the models' decisions will earn, by deciding for known contacts with models that never saw them.
+
+    The whole training runs once per fold, on the other folds. There is a row per calibration contact, and
+    ``cross_validated_profit.json`` has the expected and realised profit of each fold and in total.
+    """
+    features = read_calibration_features(spark, source, appeal)
+    dealt = checkpointed(deal_folds(features, ["contact_id"], training.folds, training.seed))
+    columns = ["contact_id", "fold", "prob", "amount", "score", "solicit", "final_amount"]
+    profit = f"if(solicit = 1, final_amount - {literal(appeal.cost)}, 0) AS profit"
+
+    def decide_for(fold: int) -> DataFrame:
+        card = as_scorecard(*train_both(dealt.where(f"fold != {fold}").select(*features.columns), training))
+        return score(dealt.where(f"fold = {fold}"), card, appeal.cost).selectExpr(*columns, profit)
+
+    folds = concurrently(spark, [partial(decide_for, fold) for fold in range(1, training.folds + 1)])
+    decided = checkpointed(reduce(DataFrame.union, folds))
+    totals = decided.rollup("fold").agg(*named(**profit_figures(appeal.cost))).orderBy("fold").collect()
+    figures = {f"fold {row.fold}" if row.fold else "total": row.asDict() for row in totals}
+    write_report(spark, figures, output_folder(spark, output), "cross_validated_profit")
+    return decided
+
+
+def model_specification_trials(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    *,
+    appeal: Appeal = DEFAULT_APPEAL,
+    training: Training = DEFAULT_TRAINING,
+) -> DataFrame:
+    """Retrain both models on each scorecard's terms and under both penalty rules, to decide which to use.
+
+    There is a row per trial and contact that it was trained or tested on. Writes ``trial_coefficients``,
+    ``trial_errors`` on the test rows, and each pair of models to ``trials/scorecard=<name>/rule=<rule>``,
+    from where ``score_with_saved_models`` can load it.
+    """
+    folder, run_id = output_folder(spark, output), new_run_id()
+    features = read_calibration_features(spark, source, appeal)
+    trials = train_specifications(features, *read_tables(spark, source, "scorecards"), training)
+    predictions, coefficients, errors = [small_table(spark, [], PREDICTION_SCHEMA)], [], []
+    for scorecard, rule, (model, rows) in trials:
+        trial = (scorecard, model.model_name, rule)
+        write_model_file(spark, model, f"{folder}/trials/scorecard={quote(scorecard, safe='')}/rule={rule}", run_id)
+        coefficients += [(*trial, *weight) for weight in model.weights.items()]
+        errors += [(*trial, *figure) for figure in model.holdout.items()]
+        contact, actual, split, prediction = rows.columns
+        penalty = F.lit(model.penalty).cast("double")
+        predictions.append(rows.select(*map(F.lit, trial), contact, split, penalty, actual, prediction))
+    tables = {
+        "trial_coefficients": small_table(spark, coefficients, f"{TRIAL_SCHEMA}, term_name string, coefficient double"),
+        "trial_errors": small_table(spark, errors, f"{TRIAL_SCHEMA}, figure string, value double"),
+    }
+    for name, table in tables.items():
+        write_table(table.coalesce(1), folder, name)
+    return reduce(DataFrame.union, predictions)
+
+
+def solicitation_incrementality(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
+    """Test the assumption that nobody gives unasked, by comparing solicited donors with alike ones who were left out.
+
+    One row per finished campaign. The groups were not drawn at random, so whatever else made a donor
+    worth asking is counted as the campaign's effect.
+    """
+    return incremental_profit(*read_tables(spark, source, "campaigns", "actions", "acts"), appeal)
 
 
 def _replay(earlier: PastAppeal, later: PastAppeal, training: Training) -> dict[str, object]:
     heading = {"train_year": earlier.year, "appeal_year": later.year, "as_of_date": later.appeal.as_of}
     try:
-        response, amount = train_both(earlier.features, training)
-    except InputError as error:
+        response, amount = train_both(checkpointed(earlier.training_features), training)
+    except TooFewRowsError as error:
         log.warning("the appeal of %d cannot be trained on: %s", earlier.year, error)
         return heading | {"status": "too_few_donors"}
     figures = named(

@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from almoner.plans import evaluation, features, history, intake, mailing, targeting, training, upkeep
+from almoner.plans import backtest, evaluation, features, history, intake, mailing, targeting, training, upkeep
 from almoner.runtime.staging import concurrently
 from almoner.streaming import contacts, payments, responses
 from tests.support import assert_same_rows, query, stated
@@ -52,6 +52,8 @@ JOBS = [
     mailing.budget_selection,
     mailing.score_reasons,
     mailing.bias_corrected_scores,
+    backtest.past_appeal_cohorts,
+    backtest.solicitation_incrementality,
     upkeep.contact_upsert,
     upkeep.act_corrections_merge,
 ]
