@@ -10,6 +10,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -60,11 +61,11 @@ PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 LOGIN_VARIABLES = {"user": "ALMONER_DB_USER", "password": "ALMONER_DB_PASSWORD"}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The jobs by name: every public function of the job modules that takes a session and a source."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -73,13 +74,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    """Run one job of the ``modules``, and return the exit status."""
+    offered = jobs(modules)
+    options = _parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job = jobs()[options.job]
+    job = offered[options.job]
     keywords = {setting.name: _value(setting, options) for setting in _settings(job)}
     stores_its_tables = "output" in inspect.signature(job).parameters
     if stores_its_tables:
@@ -96,10 +98,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="almoner", description="Decide whom a charity should solicit.")
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="almoner", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=purpose.splitlines()[0], description=purpose, formatter_class=argparse.RawTextHelpFormatter

@@ -23,15 +23,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny() -> Path:
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tiny(data_folder) -> Path:
     """About 500 contacts."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return data_folder / "sf0.001"
 
 
 @pytest.fixture(scope="session")
-def small() -> Path:
+def small(data_folder) -> Path:
     """About 5,000 contacts."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return data_folder / "sf0.01"
 
 
 @pytest.fixture(scope="session")
