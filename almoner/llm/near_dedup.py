@@ -33,23 +33,25 @@ TEXTS_PER_BLOCK = 256
 SHINGLES_PER_TEXT = 1024
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity(), link_blanks: bool = False
+) -> DataFrame:
     """Per row: ``document`` (its key), ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are runs of characters other than ASCII white space, with A to Z in lower case. A text with
     fewer words than a shingle is one shingle. ``component_id`` is the smallest ``doc_id`` that can be
     reached over confirmed links, and the document with that id is ``kept``.
 
-    A text without words, or a null one, is linked with nothing. Repeated rows get the same result.
-    Rows are linked by their texts alone, also if their ids are shared or null; a class in which every
-    id is null has a null ``component_id``, and its rows are kept.
+    A text without words, or a null one, is linked with nothing, or by ``link_blanks`` with its exact
+    copies. Repeated rows get the same result. Rows are linked by their texts alone, also if their ids are
+    shared or null; a class in which every id is null has a null ``component_id``, and its rows are kept.
     """
     sign = per_text(documents.sparkSession, similarity.signatures, SIGNATURE_SCHEMA)
     rows = documents.select(document_key().alias("document"), whole_text().alias("text"))
     signed = rows.select("document", content_hash(F.col("text")).alias("content"), sign("text").alias("signature"))
     signed = staged(signed.select("document", "document.doc_id", "content", "signature.*"))
     distinct = staged(
-        signed.filter("n_shingles > 0")
+        signed.filter((F.col("n_shingles") > 0) | link_blanks)
         .groupBy("content")
         .agg(
             *(F.min(name).alias(name) for name in ("document", "doc_id")),
@@ -70,9 +72,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps. Of rows with the same id and text, one stays."""
+    """The rows that ``near_duplicate_classes`` keeps. Of equal texts one stays, even if blank or of one id."""
     verdicts = (
-        near_duplicate_classes(documents, similarity)
+        near_duplicate_classes(documents, similarity, link_blanks=True)
         .groupBy("document")
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
     )

@@ -76,7 +76,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, odd):
     documents = odd.unionByName(corpus(spark, [(9, f"{long_text} more"), (10, "ONE")]), allowMissingColumns=True)
     remaining = near_dedup.drop_near_duplicates(documents)
     assert remaining.dtypes == odd.dtypes
-    assert in_order(remaining.collect()) == in_order(odd.distinct().collect())
+    assert in_order(remaining.collect()) == in_order(odd.filter("text IS NOT NULL").distinct().collect())
 
 
 def test_odd_sketches_estimate_high_similarities_closely():
