@@ -39,7 +39,10 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, bound: int, purpose: str) -> DataFrame:
-    """At most ``bound`` rows to fit a model on, drawn by ``doc_id``. Only ids are moved to find them."""
+    """At most ``bound`` rows to fit a model on, drawn by ``doc_id``, so that only ids are moved to find them.
+
+    Rows that share an id, or lack one, are all in or all out.
+    """
     total = rows.count()
     if total <= bound:
         return rows

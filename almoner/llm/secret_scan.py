@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from almoner.llm.corpus import bounded_sample, boxed, unboxed, whole_text
 from almoner.llm.expressions import let, running, total
 
-# By kind: a pattern, the group at its end that holds the secret, and the secret's least length.
+# By kind: a pattern, the group that holds the secret itself, and that group's least length.
 KNOWN_FORMS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
@@ -101,17 +101,18 @@ def labelled_samples(documents: DataFrame, scan: Scan = Scan()) -> DataFrame:
 def secret_spans(text: Column, models: CharacterModels, scan: Scan = Scan()) -> Column:
     """The secrets in a whole text, as ``kind``, ``start`` and ``end`` in code points, the end excluded.
 
-    They are ordered by start and then as in ``KINDS``. Spans of different kinds may overlap, but a
-    ``random`` token that a known form covers is not listed again. Mere numbers and repeats of a few
-    characters are never random, and a null text has no spans.
+    A span is a whole match, so that of an assignment includes the name. Spans are ordered by start and
+    then as in ``KINDS``. Those of different kinds may overlap, but a ``random`` token that a known form
+    covers is not listed again. Mere numbers and repeats of a few characters are never random, and a
+    null text has no spans.
     """
 
     def looks_random(token: Column) -> Column:
         is_varied = F.size(F.array_distinct(F.split(token, ""))) >= MIN_DISTINCT_CHARACTERS
         return token.rlike("[A-Za-z]") & is_varied & (models.log_likelihood_ratio(token) >= scan.min_bits)
 
-    def at_least(chars: int) -> Callable[[Column], Column]:
-        return lambda secret: F.length(secret) >= chars
+    def known_form(kind: str, pattern: str, group: int, min_chars: int) -> Column:
+        return _find(text, kind, pattern, lambda match: F.length(F.regexp_extract(match, pattern, group)) >= min_chars)
 
     def without_covered(spans: Column, reach: Column) -> Column:
         def is_new(span: Column, i: Column) -> Column:
@@ -120,8 +121,8 @@ def secret_spans(text: Column, models: CharacterModels, scan: Scan = Scan()) ->
         fields = ("kind", "start", "end")
         return F.transform(F.filter(spans, is_new), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
-    found = [_find(text, kind, form, group, at_least(chars)) for kind, (form, group, chars) in KNOWN_FORMS.items()]
-    found.append(_find(text, "random", f"[{ALPHABET}]{{{max(scan.min_chars, 2)},}}", 0, looks_random))
+    found = [known_form(kind, *form) for kind, form in KNOWN_FORMS.items()]
+    found.append(_find(text, "random", f"[{ALPHABET}]{{{max(scan.min_chars, 2)},}}", looks_random))
     return _with_reach(F.sort_array(F.concat(*found)), without_covered)
 
 
@@ -150,23 +151,21 @@ def _steps(token: Column) -> Column:
     )
 
 
-def _find(text: Column, kind: str, pattern: str, group: int, is_secret: Callable[[Column], Column]) -> Column:
+def _find(text: Column, kind: str, pattern: str, is_secret: Callable[[Column], Column]) -> Column:
     """The spans of one kind. Spark reports no offsets of matches, so they are added up from the gaps between them."""
 
     def judge(match: Column) -> Column:
-        secret = F.regexp_extract(match, pattern, group) if group else match
-        return F.struct(F.length(match).alias("match"), F.when(is_secret(secret), F.length(secret)).alias("secret"))
+        return F.struct(F.length(match).alias("length"), is_secret(match).alias("is_secret"))
 
-    def span(lengths: Column, end: Column) -> Column:
-        rank = F.lit(KINDS.index(kind))
-        start = end - lengths["secret"]
-        return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+    def span(match: Column, end: Column) -> Column:
+        fields = {"start": end - match["length"], "rank": F.lit(KINDS.index(kind)), "end": end, "kind": F.lit(kind)}
+        return F.when(match["is_secret"], F.struct(*(value.alias(name) for name, value in fields.items())))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = running(F.zip_with(gaps, matches, lambda gap, lengths: F.length(gap) + lengths["match"]))
-        spans = F.filter(F.zip_with(matches, ends, span), lambda found: found["start"].isNotNull())
-        return F.when(F.exists(matches, lambda lengths: lengths["secret"].isNotNull()), spans).otherwise(F.array())
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["length"]))
+        spans = F.array_compact(F.zip_with(matches, ends, span))
+        return F.when(F.array_contains(matches["is_secret"], True), spans).otherwise(F.array())
 
     return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judge), locate)
 

@@ -38,7 +38,7 @@ def test_planted_cases_are_caught_by_their_stages(spark, small, ordinary, labels
     assert kept("line_dedup") == expected
     del expected[8]
     assert kept("near_dedup") == expected
-    expected[9] = f"{lines[8]} password=[REDACTED] {lines[9]}"
+    expected[9] = f"{lines[8]} [REDACTED] {lines[9]}"
     assert kept("secret_scan") == expected
     assert {row.doc_id for row in results["best_fit_packing"].collect()} == set(expected)
 

@@ -33,7 +33,7 @@ def models(ordinary):
 def plain_findings(doc_id: int | None, text: str | None) -> tuple:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
-        "assign": [m.span(2) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 8],
+        "assign": [m.span() for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 8],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32],
     }
@@ -76,7 +76,7 @@ def test_likelihood_ratio_worked_out_by_hand(spark):
 def test_overlapping_secrets_get_one_mask_and_the_rest_stays(spark, models):
     texts = [f"\U0001f600 token={HEX}.x, {RANDOM} é", HEX + ACCESS, PLANTED[-1], "clean"]
     masked = redact_secrets(corpus(spark, enumerate(texts)), models).orderBy("doc_id").collect()
-    expected = [f"\U0001f600 token={MASK}, {MASK} é", MASK, f"a {MASK}\n" * 3000, "clean"]
+    expected = [f"\U0001f600 {MASK}, {MASK} é", MASK, f"a {MASK}\n" * 3000, "clean"]
     assert [row.text for row in masked] == expected
     assert all(row.n_chars == len(row.text) for row in masked)
 
