@@ -31,12 +31,22 @@ def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], resul
 
 def chunks(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive strings or lists of about ``CHUNK_BYTES`` bytes or items in all. None is ever cut."""
-    if pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type):
-        values = values.cast(pa.string() if pa.types.is_large_string(values.type) else pa.binary())
+    if values.type in (pa.string(), pa.large_string()):
+        values = as_text(values.cast(pa.binary()))
+    elif values.type == pa.large_binary():
+        values = values.cast(pa.binary())
     for part in slices_by_cost(np.diff(offsets_of(values)), CHUNK_BYTES):
         yield values[part]
 
 
+def as_text(encoded: pa.Array) -> pa.Array:
+    """Binary strings read as UTF-8, with U+FFFD for what is broken. Spark passes on such bytes unchecked."""
+    try:
+        return encoded.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in encoded.to_pylist()], pa.string())
+
+
 def slices_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices, each of which exceeds ``budget`` by its last item at most."""
     starts = np.flatnonzero(np.diff(offsets_from(costs)[:-1] // budget, prepend=-1)).tolist()

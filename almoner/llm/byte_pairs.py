@@ -13,7 +13,7 @@ import pyarrow as pa
 from tokenizers import Regex, pre_tokenizers
 
 from almoner.errors import InputError
-from almoner.llm.batches import Words, joined, offsets_from, offsets_of, owners, pack, unpack
+from almoner.llm.batches import Words, as_text, joined, offsets_from, offsets_of, owners, pack, unpack
 from almoner.llm.transducer import packed_ids
 
 OTHER, LETTER, NUMBER, BLANK = range(4)
@@ -140,11 +140,7 @@ class BytePairs:
         """The text of each list of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
         ids, offsets = id_lists.flatten().fill_null(-1).to_numpy(), offsets_of(id_lists)
         known = (ids >= 0) & (ids < len(self.spellings))
-        encoded = joined(self.spellings, ids[known], offsets_from(known)[offsets - offsets[0]])
-        try:
-            return encoded.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.decode(errors="replace") for text in encoded.to_pylist()], pa.string())
+        return as_text(joined(self.spellings, ids[known], offsets_from(known)[offsets - offsets[0]]))
 
     def _ranks_at(self, positions: np.ndarray, ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """The rank of the merge of each position with the next one in its word."""
