@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from almoner.features.design import IS_TO_SCORE, KNOWN_TERMS, term_value
 from almoner.functions.columns import is_in, literal
@@ -34,23 +34,15 @@ class Scorecard:
         return sorted(self.response.keys() - {INTERCEPT})
 
 
-def as_scorecards(weights: Iterable[Row]) -> list[Scorecard]:
-    """The rules in some rows of weights, in name order. Unknown models and terms are ignored."""
-    cards: dict[str, Scorecard] = {}
-    for row in sorted(weights):
-        card = cards.setdefault(row.scorecard, Scorecard(row.scorecard))
-        if row.model_name in MODEL_NAMES and row.term_name in TERM_NAMES:
-            getattr(card, row.model_name)[row.term_name] = row.weight
-    return list(cards.values())
-
-
 def load_scorecard(weights: DataFrame, name: str = CURRENT) -> Scorecard:
-    """One rule of a table of weights. Only a row per known model and term is collected."""
+    """One rule of a table of weights. Only a row per known model and term is collected; others are ignored."""
     usable = f"{is_in('model_name', MODEL_NAMES)} AND {is_in('term_name', TERM_NAMES)}"
-    found = as_scorecards(weights.where(f"scorecard = {literal(name)} AND {usable}").collect())
-    if not found:
+    card = Scorecard(name)
+    for row in sorted(weights.where(f"scorecard = {literal(name)} AND {usable}").collect()):
+        getattr(card, row.model_name)[row.term_name] = row.weight
+    if not (card.response or card.amount):
         log.warning("scorecard %r has no weights, so it scores every contact alike", name)
-    return found[0] if found else Scorecard(name)
+    return card
 
 
 def linear_predictor(weights: Weights) -> str:

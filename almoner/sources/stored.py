@@ -28,7 +28,7 @@ from almoner.runtime.staging import checkpointed, small_table
 BATCHES_PER_SNAPSHOT = 16
 KEYS_PER_PART = 2**20
 DAYS_PER_PART = 128
-# Ranges are numbered round and round, so that sparse keys cannot make a folder each.
+# The numbers of the ranges wrap around, so that sparse keys cannot make a folder each.
 MAX_PARTS = 4096
 
 
