@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 
 from almoner.functions.draws import uniform
 from almoner.operators.neighbours import nearest_neighbours
-from almoner.operators.skew import salted_join
-from almoner.runtime.staging import checkpointed
 
 
 def minority_points(rows: DataFrame, key: str, label: str, columns: Sequence[str]) -> tuple[DataFrame, int]:
@@ -48,16 +46,18 @@ def oversample(
     if copies == 0:
         return real
     points, size = minority_points(rows, key, label, columns)
-    partners = checkpointed(
+    # All copies of a crowded point share their neighbours. They look up their own, equal point, so no key is hot.
+    target_id = "if(distance > 0, neighbour_id, id) AS target_id"
+    partners = (
         nearest_neighbours(points, neighbours, slack)
         .selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
         .where(f"neighbour_rank = 1 + floor({uniform(seed, 'partner', 'id', 'copy')} * {min(neighbours, size - 1)})")
-        .selectExpr("id", "copy", "neighbour_id", f"{uniform(seed, 'gap', 'id', 'copy')} AS gap")
+        .selectExpr("id", "copy", "neighbour_id", target_id, f"{uniform(seed, 'gap', 'id', 'copy')} AS gap")
     )
     between = (f"point[{i}] + gap * (target[{i}] - point[{i}]) AS {name}" for i, name in enumerate(columns))
     synthetic = (
-        salted_join(partners, points.toDF("neighbour_id", "target"), ["neighbour_id"], ["id"])
-        .join(points, "id")
+        partners.join(points, "id")
+        .join(points.toDF("target_id", "target"), "target_id")
         .selectExpr(f"id AS {key}", "copy", "neighbour_id", "gap", *between)
     )
     return real.unionByName(synthetic)
