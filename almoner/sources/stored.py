@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from almoner.errors import InputError
-from almoner.runtime.files import matching_paths, read_file, write_file
+from almoner.runtime.files import file_exists, matching_paths, read_file, write_file
 from almoner.runtime.staging import checkpointed, small_table
 
-# These four belong to the stored layout. Every so many versions of a partition, one holds all of it.
+# These belong to the stored layout.
+SCHEMA_FILE = "_schema.json"
+# Every so many versions of a keyed table's partition, one holds all of it.
 BATCHES_PER_SNAPSHOT = 16
 KEYS_PER_PART = 2**20
 DAYS_PER_PART = 128
@@ -47,8 +49,10 @@ class BatchLog:
         for marker in matching_paths(spark, f"{path}/batch=*/label=*/attempt=*/_SUCCESS"):
             number, label, attempt, _ = marker.split("/")[-4:]
             self._count_in(label.removeprefix("label="), f"{path}/{number}/{label}/{attempt}")
+        if self.labels and not file_exists(spark, f"{path}/{SCHEMA_FILE}"):
+            raise InputError(f"the table at {path} has no {SCHEMA_FILE}, so its layout is unknown; build it anew")
         if self.labels and schema is None:
-            self.schema = StructType.fromJson(json.loads(read_file(spark, f"{path}/_schema.json")))
+            self.schema = StructType.fromJson(json.loads(read_file(spark, f"{path}/{SCHEMA_FILE}")))
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows`` as the next batch, unless ``label`` is already there."""
@@ -56,7 +60,7 @@ class BatchLog:
             return
         self.schema = self.schema or rows.schema
         if not self.labels:
-            write_file(self.spark, f"{self.path}/_schema.json", self.schema.json().encode())
+            write_file(self.spark, f"{self.path}/{SCHEMA_FILE}", self.schema.json().encode())
         divided = rows.withColumn("part", self._part_of(rows))
         if self.divided_by:
             divided = divided.hint("rebalance", "part").sortWithinPartitions("part", self.divided_by)
