@@ -43,9 +43,9 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> Path:
 
 
 def query(sql: str, folder: Path, **replacements: pa.Table) -> pa.Table:
-    """The result of DuckDB SQL over the input tables in ``folder``, some of which may be replaced."""
+    """The result of DuckDB SQL over the input tables in ``folder``, which may be replaced or added to."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in SCHEMAS | replacements:
             table = replacements[name] if name in replacements else pq.read_table(folder / f"{name}.parquet")
             connection.register(name, table)
         return pa.table(connection.sql(sql))
