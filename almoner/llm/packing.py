@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from almoner.errors import InputError
-from almoner.llm.batches import Words, chunks, joined, lists, offsets_from, owners
+from almoner.llm.batches import Words, chunks, joined, lists, offsets_from, owners, pack, unpack
 from almoner.llm.corpus import WHITE_SPACE, whole_text
 from almoner.llm.transducer import ID_TYPE, unpacked_ids
 from almoner.operators.ranking import SLICE, accumulate_slices
@@ -144,22 +144,28 @@ def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[S
 
 
 class _Encoder:
-    """A tokenizer that remembers a bounded number of words in each worker, if white space only separates words."""
+    """A tokenizer that remembers a bounded number of words in each worker.
+
+    That needs a tokenizer which drops white space and splits off punctuation. Others get whole texts.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._remembered: dict[str, bytes] = {}
-        probe = ["One", "word,", "it's", "42", "é"]
-        spaced = self._encode_whole([blank.join(["", *probe, blank]) for blank in WHITE_SPACE])
-        self._by_word = set(spaced) == {b"".join(self._encode_words(probe))}
+        words = ["One", "word,", "it's.", "e.g.,", "4.2", "é", *map(str, tokenizer.get_added_tokens_decoder().values())]
+        probes = [blank.join(["", *words, blank]) for blank in WHITE_SPACE]
+        self._by_word = self._encode_by_word(pa.array(probes)).to_pylist() == self._encode_whole(probes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        if not self._by_word:
-            return pa.array(self._encode_whole(texts.to_pylist()), pa.binary())
-        words = Words.split(texts)
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return pa.array(self._encode_whole(texts.to_pylist()), pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        words = Words.split(_with_stops_apart(texts))
         spellings = words.spellings().tolist()
         encodings = list(map(self._remembered.get, spellings))
         unseen = [i for i, ids in enumerate(encodings) if ids is None]
@@ -182,6 +188,14 @@ class _Encoder:
         return [packed[start:end] for start, end in pairwise(offsets.tolist())]
 
 
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """A space between a to z and a full stop or comma, so that a word is remembered once and not three times."""
+    data, offsets = unpack(texts)
+    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return pack(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)).view(pa.string())
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     """The pieces of documents whose ``ids`` lie end to end."""
     first_pieces = offsets_from(-(-sizes // capacity))
