@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 from almoner.runtime.shipping import ship_package
 
 CHUNK_BYTES = 2 * 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and, unless the session says otherwise, send workers small batches from now on.
+
+    Spark's default suits narrow rows. With texts, each task would hold several buffers of 64 MB off the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
     """A column function from ``compute``, which maps a chunk of values, none of them null, to as many results."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(result)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -37,6 +48,7 @@ def chunks(values: pa.Array) -> Iterator[pa.Array]:
         values = values.cast(pa.binary())
     for part in slices_by_cost(np.diff(offsets_of(values)), CHUNK_BYTES):
         yield values[part]
+    pa.default_memory_pool().release_unused()
 
 
 def as_text(encoded: pa.Array) -> pa.Array:
@@ -146,10 +158,6 @@ class Words:
         """For each word, the number of its text."""
         return owners(self.offsets)
 
-    def spellings(self) -> np.ndarray:
-        """The distinct words as Python objects."""
-        return self.distinct.to_numpy(zero_copy_only=False)
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every task."""
         encoded = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.errors import InputError
-from almoner.llm.batches import chunks, lists, offsets_from, per_text, unpack
+from almoner.llm.batches import chunks, lists, offsets_from, per_text, prepare_workers, unpack
 from almoner.llm.corpus import bounded_sample, whole_text
 from almoner.llm.expressions import let, total
 from almoner.operators.skew import salted_join
-from almoner.runtime.shipping import ship_package
 from almoner.runtime.staging import staged
 
 UNDETERMINED = "und"
@@ -64,7 +63,7 @@ class TextModel:
     @classmethod
     def train(cls, documents: DataFrame, fusion: Fusion = Fusion()) -> "TextModel":
         """Count trigrams by ``lang``. Rows without one are ignored; with none left, the only language is ``und``."""
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         sample = bounded_sample(documents.filter(F.col("lang").isNotNull()), fusion.max_examples, "languages")
         languages = sorted(row.lang for row in sample.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
         if len(languages) > MAX_LANGUAGES:

@@ -14,23 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from almoner.errors import InputError
-from almoner.llm.batches import Words, chunks, joined, lists, offsets_from, owners, pack, unpack
+from almoner.llm.batches import Words, chunks, joined, lists, offsets_from, owners, pack, prepare_workers, unpack
 from almoner.llm.corpus import WHITE_SPACE, whole_text
-from almoner.llm.transducer import ID_TYPE, unpacked_ids
+from almoner.llm.transducer import ID_TYPE, packed_ids, unpacked_ids
 from almoner.operators.ranking import SLICE, accumulate_slices
 from almoner.operators.skew import SALT, SALTS, with_salt
-from almoner.runtime.shipping import ship_package
 from almoner.runtime.staging import small_table, staged
 
 CAPACITY = 2048
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
-MAX_REMEMBERED_WORDS = 2**20
-MAX_REMEMBERED_CHARS = 32
+MAX_REMEMBERED_BYTES = 24 * 2**20
 WORDS_PER_CALL = 4096
 
 
@@ -57,7 +56,7 @@ def cut_pieces(
     little-endian 32-bit numbers) and, if asked for, the ``ids``. A null or empty text is one piece that holds
     only the end. Every row is cut for itself, also a repeated one or one without an id.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(Tokenizer.from_file(os.fspath(path))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +152,7 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         words = ["One", "word,", "it's.", "e.g.,", "4.2", "é", *map(str, tokenizer.get_added_tokens_decoder().values())]
         probes = [blank.join(["", *words, blank]) for blank in WHITE_SPACE]
         self._by_word = self._encode_by_word(pa.array(probes)).to_pylist() == self._encode_whole(probes)
@@ -166,26 +165,24 @@ class _Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = Words.split(_with_stops_apart(texts))
-        spellings = words.spellings().tolist()
-        encodings = list(map(self._remembered.get, spellings))
-        unseen = [i for i, ids in enumerate(encodings) if ids is None]
-        for start in range(0, len(unseen), WORDS_PER_CALL):
-            part = unseen[start : start + WORDS_PER_CALL]
-            for i, ids in zip(part, self._encode_words([spellings[i] for i in part])):
-                encodings[i] = ids
-                if len(self._remembered) < MAX_REMEMBERED_WORDS and len(spellings[i]) <= MAX_REMEMBERED_CHARS:
-                    self._remembered[spellings[i]] = ids
-        return joined(pa.array(encodings, pa.binary()), words.numbers, words.offsets)
+        places = pc.index_in(self._words, words.distinct)
+        entry = np.full(len(words.distinct), -1)
+        entry[places.drop_null()] = np.flatnonzero(places.is_valid())
+        unseen = words.distinct.filter(entry < 0)
+        entry[entry < 0] = len(self._words) + np.arange(len(unseen))
+        calls = (unseen[start : start + WORDS_PER_CALL] for start in range(0, len(unseen), WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        if self._words.nbytes + unseen.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
+        return joined(ids, entry[words.numbers], words.offsets)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [packed[start:end] for start, end in pairwise(offsets.tolist())]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        return packed_ids(np.array(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
 
 
 def _with_stops_apart(texts: pa.Array) -> pa.Array:

@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.batches import Words, chunks
+from almoner.llm.batches import Words, chunks, prepare_workers
 from almoner.llm.corpus import whole_text
-from almoner.runtime.shipping import ship_package
 from almoner.runtime.staging import staged
 
 
@@ -21,7 +20,7 @@ def count_words(documents: DataFrame, split: Callable[[pa.Array], Words]) -> Dat
             for words in map(split, chunks(batch["text"])):
                 yield pa.record_batch({"word": words.distinct.cast(pa.binary()), "count": np.bincount(words.numbers)})
 
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     partial = documents.select(whole_text().alias("text")).mapInArrow(count_chunks, "word binary, count bigint")
     return staged(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
