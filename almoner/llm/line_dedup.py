@@ -60,8 +60,8 @@ def kept_text(text: Column, kept_runs: Column) -> Column:
 def with_bitmaps(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Every document as ``row``, with ``n_dropped`` and ``kept_runs``, which are null if it loses no line."""
     losing = keep_bitmaps(documents, rule).filter("n_dropped > 0").drop("n_lines")
-    # Stored, the bitmaps have a known size, by which Spark decides whether the texts need to move at all.
-    return boxed(documents).join(staged(losing), "document", "left")
+    # Bitmaps grow with the corpus and are far larger in memory than their files suggest, so they are not broadcast.
+    return boxed(documents).join(losing.hint("merge"), "document", "left")
 
 
 def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
