@@ -6,6 +6,7 @@ The labelled vectors are broadcast, and every document is compared with all of t
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from almoner.llm.corpus import bounded_sample, whole_text
 
 WORD_TERMS, FORM_TERMS = 768, 256
 TERMS = WORD_TERMS + FORM_TERMS
-ROWS_PER_BLOCK = 256
+ROWS_PER_BLOCK = 128
 UNINFORMED_SCORE = 0.5
 
 # What each byte looks like in the outline of a word. Punctuation stands for itself.
@@ -67,17 +68,15 @@ class NeighbourModel:
             documents.select("doc_id", whole_text().alias("text"))
             .join(F.broadcast(chosen.distinct()), "doc_id")
             .select(vectorise("text").alias("terms"), "label")
+            .filter(F.col("terms") != F.lit(np.zeros(TERMS, np.float16).tobytes()))
             .groupBy("terms")
             .agg(F.avg("label").alias("label"))
-            .withColumn("order", F.xxhash64("terms"))
+            .orderBy(F.xxhash64("terms"))
             .toArrow()
-            .sort_by("order")
         )
-        terms = unpack(sample["terms"].combine_chunks().cast(pa.binary()))[0].view(np.float16).reshape(-1, TERMS)
-        has_words = terms.any(axis=1)
-        terms = terms[has_words].astype(np.float32)
-        projection = _latent_axes(terms, voting.dimensions)
-        return cls(projection, _unit(terms @ projection), sample["label"].to_numpy()[has_words], voting)
+        projection = _latent_axes(sample, voting.dimensions)
+        examples = [_unit(terms @ projection) for terms in _term_blocks(sample)]
+        return cls(projection, np.concatenate([projection[:0], *examples]), np.array(sample["label"]), voting)
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """For each text, the mean label of its nearest examples, weighted by their cosine similarity."""
@@ -136,12 +135,21 @@ def _packed_terms(texts: pa.Array) -> pa.Array:
     return pack(np.concatenate(blocks, dtype=np.float16).ravel(), TERMS * np.arange(len(texts) + 1))
 
 
-def _latent_axes(terms: np.ndarray, dimensions: int) -> np.ndarray:
+def _term_blocks(sample: pa.Table) -> Iterator[np.ndarray]:
+    for batch in sample.to_batches(ROWS_PER_BLOCK):
+        yield unpack(batch["terms"].cast(pa.binary()))[0].view(np.float16).reshape(-1, TERMS).astype(np.float32)
+
+
+def _latent_axes(sample: pa.Table, dimensions: int) -> np.ndarray:
     """The leading right singular vectors of the terms weighted by rarity, with those weights folded in."""
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit(terms * rarity.astype(np.float32))
-    _, axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    return (rarity[:, None] * axes[:, ::-1][:, : min(dimensions, len(terms))]).astype(np.float32)
+    holders = sum((np.count_nonzero(terms, axis=0) for terms in _term_blocks(sample)), np.zeros(TERMS))
+    rarity = 1 + np.log((1 + len(sample)) / (1 + holders))
+    products = np.zeros((TERMS, TERMS))
+    for terms in _term_blocks(sample):
+        weighted = _unit(terms * rarity)
+        products += weighted.T @ weighted
+    axes = np.linalg.eigh(products).eigenvectors[:, ::-1]
+    return (rarity[:, None] * axes[:, : min(dimensions, len(sample))]).astype(np.float32)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
