@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.batches import offsets_of, per_text
+from almoner.llm.batches import offsets_of, per_text, records
 from almoner.llm.byte_pairs import tokenizer_file
 from almoner.llm.corpus import in_fold
 from almoner.llm.fingerprints import fingerprint_documents
@@ -136,11 +136,17 @@ def token_round_trip(spark: SparkSession, source: Source, tokenizer: str = "byte
     """
     documents = load_table(spark, source, "documents")
     codec = CorpusTokenizer.for_corpus(documents, tokenizer_file(tokenizer))
-    return documents.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        per_text(spark, _id_digests, "string")(F.coalesce("ids", F.array())).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    rules = codec.rules
+
+    # One function does both, because each function of its own would start another worker per task.
+    def read_back(id_lists: pa.Array) -> pa.Array:
+        return records(ids_sha256=_id_digests(id_lists), text=rules.value.decode(id_lists))
+
+    return (
+        documents.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+        .withColumn("back", per_text(spark, read_back, "ids_sha256 string, text string")("ids"))
+        .withColumn("n_tokens", F.size("ids").cast("bigint"))
+        .select("doc_id", "n_tokens", "back.ids_sha256", F.sha2("back.text", 256).alias("decoded_sha256"))
     )
 
 

@@ -32,7 +32,7 @@ class CorpusTokenizer:
     def __init__(self, spark: SparkSession, rules: BytePairs, lexicon: Transducer) -> None:
         """Send the rules and the lexicon to all present and future executors."""
         self._spark = spark
-        self._rules = spark.sparkContext.broadcast(rules)
+        self.rules = spark.sparkContext.broadcast(rules)
         self._lexicon_name = f"lexicon-{uuid.uuid4().hex}.npy"
         path = f"{scratch_folder(spark, shared_folder(spark))}/{self._lexicon_name}"
         spark.sparkContext.addFile(write_file(spark, path, lexicon.to_bytes()))
@@ -51,7 +51,7 @@ class CorpusTokenizer:
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text; none for null. No id is added, but a special token that is spelled out is one."""
-        rules, lexicon_name = self._rules, self._lexicon_name
+        rules, lexicon_name = self.rules, self._lexicon_name
 
         def encode_chunk(texts: pa.Array) -> pa.Array:
             return encode_texts(rules.value, Transducer.memory_map(SparkFiles.get(lexicon_name)), texts)
@@ -60,7 +60,7 @@ class CorpusTokenizer:
 
     def decode(self, ids: Column) -> Column:
         """The text of ids, with special tokens; empty for null. Unknown ids are skipped, broken UTF-8 is U+FFFD."""
-        rules = self._rules
+        rules = self.rules
         decode = per_text(self._spark, lambda id_lists: rules.value.decode(id_lists), "string")
         return decode(F.coalesce(ids, F.array()))
 

@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from almoner.errors import InputError
 from almoner.llm.byte_pairs import BytePairs, tokenizer_file
 from almoner.llm.jobs import token_round_trip
-from almoner.llm.tokenization import compile_lexicon, encode_texts
+from almoner.llm.tokenization import CorpusTokenizer, compile_lexicon, encode_texts
 from almoner.llm.transducer import Transducer
 
 NAME = "byte_bpe_50k.json"
@@ -46,6 +47,12 @@ def test_job_equals_the_library(spark, documents, library):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_texts_unlike_the_lexicons_corpus_survive_a_round_trip(empty, odd):
+    codec = CorpusTokenizer.for_corpus(empty, tokenizer_file(NAME))
+    encoded = odd.select("text", F.when(F.col("text").isNotNull(), codec.encode(F.col("text"))).alias("ids"))
+    assert all(back == (text or "") for text, back in encoded.select("text", codec.decode(F.col("ids"))).collect())
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_tricky_texts_are_encoded_as_by_the_library(library, rules, lexicon, texts):
