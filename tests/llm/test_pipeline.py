@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from almoner.cli import main
 from almoner.llm import jobs
 from almoner.runtime.staging import staged
 from tests.llm.corpora import FOOTER, corpus
@@ -63,3 +64,9 @@ def test_jobs_made_of_expressions_run_no_python(spark, tiny, capsys, job):
     job(spark, tiny).explain()
     plan = capsys.readouterr().out
     assert "FileScan" in plan and not any(node in plan for node in ("Python", "Arrow", "Pandas"))
+
+
+def test_jobs_run_from_the_command_line_with_their_settings(spark, tiny, tmp_path):
+    arguments = ["host_quality_rules", "--source", str(tiny), "--output", str(tmp_path), "--min-words", "1000000"]
+    assert main(arguments, modules=[jobs]) == 0
+    assert {row.kept for row in spark.read.parquet(f"{tmp_path}/host_quality_rules_result").collect()} == {False}
