@@ -36,7 +36,7 @@ EXTREMES = {
 def payment_entries(acts: DataFrame, appeal: Appeal, by: Sequence[str] = ()) -> DataFrame:
     """Each payment as a summary of itself. Repeated, undated and future rows all count."""
     year = _year(appeal, by)
-    year_before, two_years_before = (in_month("act_date", f"{year} - {ago}", appeal.month) for ago in (1, 2))
+    year_before, two_years_before = (in_month("act_date", year, appeal.month, ago) for ago in (1, 2))
     marked = acts.select(
         "*", *named(one_off=IS_ONE_OFF, in_season=in_season("act_date", appeal), cents=cents("amount"))
     )

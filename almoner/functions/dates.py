@@ -19,16 +19,18 @@ def in_season(day: str, appeal: Appeal) -> str:
     return is_in(f"month({day})", appeal.season_months)
 
 
-def in_month(day: str, year: int | str, month: int) -> str:
+def in_month(day: str, year: int | str, month: int, years_ago: int = 0) -> str:
     """True in one calendar month. For a constant year it is a date range, which a scan can use to skip data."""
-    first = f"make_date({year}, {month}, 1)"
+    is_constant = isinstance(year, int)
+    first = literal(date(year - years_ago, month, 1)) if is_constant else f"make_date({year} - {years_ago}, {month}, 1)"
     return f"({day} >= {first} AND {day} <= last_day({first}))"
 
 
 def in_window(day: str, appeal: Appeal, last_year: int | str | None = None) -> str:
     """True in the appeal's window months of the years up to ``last_year``, which is not one continuous range."""
-    years = [f"{last_year or appeal.as_of.year} - {ago}" for ago in range(appeal.window_years)]
-    return "(" + " OR ".join(in_month(day, year, month) for year in years for month in appeal.window_months) + ")"
+    year, years_back = last_year or appeal.as_of.year, reversed(range(appeal.window_years))
+    months = (in_month(day, year, month, ago) for ago in years_back for month in appeal.window_months)
+    return f"({' OR '.join(months)})"
 
 
 def month_number(day: str) -> str:
