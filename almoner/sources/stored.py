@@ -28,6 +28,9 @@ from almoner.runtime.staging import checkpointed, small_table
 SCHEMA_FILE = "_schema.json"
 # Every so many versions of a keyed table's partition, one holds all of it.
 BATCHES_PER_SNAPSHOT = 16
+# Every so many folders of a ledger's partition are merged. The underscore hides the copies from plain Parquet readers.
+FOLDERS_PER_MERGE = 16
+MERGES_FOLDER = "_merges"
 KEYS_PER_PART = 2**20
 DAYS_PER_PART = 128
 # The numbers of the ranges wrap around, so that sparse keys cannot make a folder each.
@@ -45,7 +48,7 @@ class BatchLog:
     ) -> None:
         self.spark, self.path, self.schema, self.divided_by = spark, path, schema, divided_by
         self.labels: list[str] = []
-        self._parts: list[dict[int, str]] = []
+        self._parts: dict[str, dict[int, str]] = {}
         for marker in matching_paths(spark, f"{path}/batch=*/label=*/attempt=*/_SUCCESS"):
             number, label, attempt, _ = marker.split("/")[-4:]
             self._count_in(label.removeprefix("label="), f"{path}/{number}/{label}/{attempt}")
@@ -75,7 +78,11 @@ class BatchLog:
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one batch."""
-        return self.read_folders(self._parts[self.labels.index(label)].values()).drop("batch")
+        return self.read_folders(self.folders_of(label).values()).drop("batch")
+
+    def folders_of(self, label: str) -> dict[int, str]:
+        """The folder that one batch wrote for each of its partitions."""
+        return self._parts[label]
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the ``versions``, with the number of their ``batch``."""
@@ -88,7 +95,7 @@ class BatchLog:
     def versions(self, parts: Collection[int] | None = None, batches: slice = slice(None)) -> dict[int, list[str]]:
         """The folders that the ``batches`` wrote for each of the ``parts``, oldest first. By default, all."""
         found = defaultdict(list)
-        for folders in self._parts[batches]:
+        for folders in map(self.folders_of, self.labels[batches]):
             for part in folders if parts is None else folders.keys() & parts:
                 found[part].append(folders[part])
         return found
@@ -111,15 +118,21 @@ class BatchLog:
     def _count_in(self, label: str, folder: str) -> None:
         parts = [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{folder}/part=*")]
         self.labels.append(label)
-        self._parts.append({part: f"{folder}/part={part}" for part in parts})
+        self._parts[label] = {part: f"{folder}/part={part}" for part in parts}
 
 
 class Ledger(BatchLog):
-    """A growing table that holds each ``key`` once, partitioned by its first column. Equal keys need equal rows."""
+    """A growing table that holds each ``key`` once, partitioned by its first column. Equal keys need equal rows.
+
+    Every ``FOLDERS_PER_MERGE`` batches of a partition are copied into one folder, as many of those into
+    one again, and so on. The folders that a read opens, and the copies of a row, therefore grow with the
+    logarithm of the number of batches. Where a stop has left a merge out, its sources are read instead.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
         super().__init__(spark, path, schema, divided_by=key[0])
         self.key = list(key)
+        self._merges = BatchLog(spark, f"{path}/{MERGES_FOLDER}", schema, divided_by=key[0])
 
     def admit(self, label: str, rows: DataFrame) -> DataFrame:
         """Store the ``rows`` not seen before and return them. Replaying a label returns the same rows."""
@@ -129,13 +142,53 @@ class Ledger(BatchLog):
                 # The semi-join can broadcast a small batch, where the anti-join alone would shuffle the ledger.
                 fresh = fresh.join(self.near(rows).join(fresh, self.key, "left_semi"), self.key, "left_anti")
             self.append(label, fresh.select(*rows.columns))
+        self._merge_up_to(label)
         return self.read_batch(label)
 
+    def read(self) -> DataFrame:
+        """All rows of all complete batches."""
+        return self._read_merged(self.versions().values())
+
     def near(self, rows: DataFrame, before: str | None = None) -> DataFrame:
         """At least the stored rows whose first key column occurs in ``rows``, from all batches ``before`` a label."""
         parts, in_range = self.locate(rows)
         batches = slice(None if before is None else self.labels.index(before))
-        return self.read_folders(chain(*self.versions(parts, batches).values())).where(in_range).drop("batch")
+        return self._read_merged(self.versions(parts, batches).values()).where(in_range)
+
+    def _merge_up_to(self, label: str) -> None:
+        """Write the merges that end with this batch, in one job for all its partitions."""
+        versions = self.versions(self.folders_of(label), slice(self.labels.index(label) + 1)).values()
+        due = [folders[-span:] for folders in versions if (span := _merge_span(len(folders))) > 1]
+        if due and label not in self._merges.labels:
+            self._merges.append(label, self._read_merged(due))
+
+    def _read_merged(self, versions: Iterable[list[str]]) -> DataFrame:
+        """The rows of some ``versions`` from as few folders as possible. Each list must start where a merge does."""
+        merge_ending_at = {
+            self.folders_of(label)[part]: merge
+            for label in self._merges.labels
+            for part, merge in self._merges.folders_of(label).items()
+        }
+        merges, singles = [], []
+        for folders in versions:
+            left = len(folders)
+            while left:
+                if merge := merge_ending_at.get(folders[left - 1]):
+                    merges.append(merge)
+                    left -= _merge_span(left)
+                else:
+                    singles.append(folders[left - 1])
+                    left -= 1
+        rows = self.read_folders(singles)
+        return (rows.unionByName(self._merges.read_folders(merges)) if merges else rows).drop("batch")
+
+
+def _merge_span(versions: int) -> int:
+    """How many of a partition's ``versions`` the merge after the last holds: the largest power that divides them."""
+    span = 1
+    while versions % (span * FOLDERS_PER_MERGE) == 0:
+        span *= FOLDERS_PER_MERGE
+    return span
 
 
 class KeyedTable:

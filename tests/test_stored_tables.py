@@ -19,6 +19,10 @@ def parts_of(files: list[str]) -> set[int]:
     return {int(re.search(r"/part=(\d+)/", file)[1]) for file in files}
 
 
+def folders_of(files: list[str]) -> set[str]:
+    return {file.rpartition("/")[0] for file in files}
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *pairs: small_table(spark, pairs, SCHEMA)
@@ -92,6 +96,41 @@ def test_a_stray_date_does_not_make_a_ledger_read_the_years_between(spark, tmp_p
     assert ledger.admit("again", batch).isEmpty()
 
 
+def test_a_ledger_of_many_batches_is_read_from_few_folders(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "KEYS_PER_PART", 100)
+    monkeypatch.setattr(stored, "FOLDERS_PER_MERGE", 2)
+    expected = []
+    for number in range(1, 9):
+        # The second partition is touched by every third batch only, so it is merged at other times.
+        fresh = [(number, "a"), (100 + number, "b")] if number % 3 == 0 else [(number, "a")]
+        ledger = Ledger(spark, str(tmp_path), ["key"])
+        assert rows_of(ledger.admit(f"number-{number}", rows(*expected, *fresh))) == fresh
+        expected += fresh
+        assert rows_of(ledger.read()) == sorted(expected)
+        assert len(folders_of(ledger.read().inputFiles())) == number.bit_count() + (number // 3).bit_count()
+    earlier = ledger.near(rows(*expected), before="number-6")
+    assert rows_of(earlier) == sorted(row for row in expected if row[0] % 100 < 6)
+    assert rows_of(ledger.admit("number-4", rows(*expected))) == [(4, "a")]
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("key", "value")) == sorted(expected)
+
+
+@pytest.mark.parametrize("replayed, folders", [(True, 2), (False, 3)])
+def test_a_stop_before_a_merge_loses_and_repeats_no_row(spark, rows, tmp_path, monkeypatch, replayed, folders):
+    monkeypatch.setattr(stored, "FOLDERS_PER_MERGE", 2)
+    ledger = Ledger(spark, str(tmp_path), ["key"])
+    ledger.admit("first", rows((1, "a")))
+    ledger.append("second", rows((2, "b")))
+
+    ledger = Ledger(spark, str(tmp_path), ["key"])
+    if replayed:
+        assert rows_of(ledger.admit("second", rows((2, "b")))) == [(2, "b")]
+    assert rows_of(ledger.admit("third", rows((1, "a"), (2, "b"), (3, "c")))) == [(3, "c")]
+    assert len(folders_of(ledger.read().inputFiles())) == folders
+    ledger.admit("fourth", rows((4, "d")))
+    assert rows_of(ledger.read()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    assert len(folders_of(ledger.read().inputFiles())) == 1
+
+
 def test_content_labels_tell_deliveries_apart_but_not_orders(rows):
     delivery = rows((1, "a"), (2, "b"), (3, "c"))
     assert content_label(delivery, "key") == content_label(delivery.orderBy(F.desc("key")), "key")
