@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from almoner import Appeal, InputError
+from almoner.sources import stored
 from almoner.streaming import contacts, payments, responses
 from almoner.streaming.feeds import STATE_SETTINGS, Pace
 from tests.support import assert_same_rows, stated, stopping_before
@@ -45,7 +46,9 @@ def feeds(awkward, tmp_path):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_resumes_after_stops_and_takes_in_later_files(spark, awkward, feeds, tmp_path, job):
+def test_job_resumes_after_stops_and_takes_in_later_files(spark, awkward, feeds, tmp_path, monkeypatch, job):
+    # Ledgers then merge within these few batches, as those of a long-running feed do.
+    monkeypatch.setattr(stored, "FOLDERS_PER_MERGE", 2)
     statement, last_table = JOBS[job]
     output = tmp_path / "output"
     deliver(awkward, feeds, 0, 1)
