@@ -22,7 +22,7 @@ def selection_stability(features: DataFrame, training: Training, resamples: int)
 
     ``penalty`` is the one chosen on all rows, beside the lowest and highest that the halves chose.
     """
-    rows = usable_for_response(features, training)
+    rows = usable_for_response(features, training).rows
     steps = [partial(fit_resample, rows, training, number) for number in range(resamples)]
     on_all_rows, *models = concurrently(features.sparkSession, [partial(fit_response, rows, training), *steps])
     penalties = [model.penalty for model in models if model.penalty is not None]

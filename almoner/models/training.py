@@ -19,7 +19,7 @@ from almoner.models.losses import amount_losses, response_losses
 from almoner.models.scoring import INTERCEPT, Scorecard, linear_predictor, probability
 from almoner.models.validation import cross_validate, fit_path, penalty_path
 from almoner.operators.oversampling import oversample
-from almoner.operators.sampling import deal_folds, stratified_split
+from almoner.operators.sampling import Strata, deal_folds
 from almoner.runtime.staging import checkpointed, concurrently
 
 MIN_ROWS_PER_CLASS = 10
@@ -150,19 +150,19 @@ def balance(rows: DataFrame, training: Training) -> DataFrame:
     )
 
 
-def usable_for_response(features: DataFrame, training: Training) -> DataFrame:
-    """The feature rows that the response model can use, of which each class must have enough."""
+def usable_for_response(features: DataFrame, training: Training) -> Strata:
+    """The feature rows that the response model can use, counted by class. Each class must have enough."""
     rows = response_examples(features, response_specification(training).terms)
-    smaller = min(rows.selectExpr("count_if(will_donate = 0)", "count_if(will_donate = 1)").first())
+    classes = Strata.of(rows, "will_donate", training.response_share)
+    smaller = classes.smallest if classes.count > 1 else 0
     if smaller < MIN_ROWS_PER_CLASS:
         raise TooFewRowsError(f"the response model needs {MIN_ROWS_PER_CLASS} rows in each class, found {smaller}")
-    return rows
+    return classes
 
 
 def split_for_response(features: DataFrame, training: Training) -> DataFrame:
     """The feature rows that the response model can use, with their ``split``."""
-    rows = usable_for_response(features, training)
-    return checkpointed(stratified_split(rows, "contact_id", "will_donate", training.response_share, training.seed))
+    return checkpointed(usable_for_response(features, training).split("contact_id", training.seed))
 
 
 def prepare_response(divided: DataFrame, training: Training) -> Prepared:
@@ -182,10 +182,10 @@ def prepare_amount(features: DataFrame, training: Training) -> Prepared:
     specification, key = amount_specification(training), ["contact_id"]
     donors = amount_examples(features, specification.terms)
     donors = donors.select(*key, "final_amount", *features_behind(specification.terms))
-    count = donors.count()
-    if count < MIN_DONORS:
-        raise TooFewRowsError(f"the amount model needs {MIN_DONORS} donors, found {count}")
-    divided = checkpointed(stratified_split(donors, *key, "final_amount", training.amount_share, training.seed))
+    amounts = Strata.of(donors, "final_amount", training.amount_share)
+    if amounts.size < MIN_DONORS:
+        raise TooFewRowsError(f"the amount model needs {MIN_DONORS} donors, found {amounts.size}")
+    divided = checkpointed(amounts.split(*key, training.seed))
     design = specification.design(divided.where("split = 'train'"))
     return Prepared(specification, divided, deal_folds(design, key, training.folds, training.seed), key)
 

@@ -1,6 +1,7 @@
 """Random splits and folds of exact size."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -18,26 +19,58 @@ def stratified_split(rows: DataFrame, key: str, stratum: str, share: float, seed
     Also adds ``stratum_rows``, the size of the row's stratum, and ``train_rows``, the number of
     'train' rows in all. ``key`` must be unique and ``stratum`` not null.
     """
-    sizes = rows.groupBy(stratum).agg(*named(stratum_rows="count(*)"))
-    census = sizes.selectExpr(
-        "count(*) AS strata",
-        "coalesce(sum(stratum_rows), 0) AS size",
-        f"sum({_quota('stratum_rows', share)}) AS quotas",
-    ).first()
-    purpose = f"split by {stratum}"
-    if 1 < census.strata <= census.size / 2:
-        train_rows, quota = census.quotas, _quota("stratum_rows", share)
-        drawn = shuffle_positions(rows, [stratum], [key], seed, purpose)
-        drawn = drawn.withColumnRenamed("position_overall", "stratum_rows")
-    else:
-        train_rows = quota = int(share * census.size)
-        drawn = shuffle_positions(salted_join(rows, sizes, [stratum], [key]), [], [key], seed, purpose)
-    return drawn.selectExpr(
-        *rows.columns,
-        "stratum_rows",
-        f"bigint({train_rows}) AS train_rows",
-        f"if(position <= {quota}, 'train', 'test') AS split",
-    )
+    return Strata.of(rows, stratum, share).split(key, seed)
+
+
+@dataclass(frozen=True)
+class Strata:
+    """Rows counted for a ``stratified_split``, so that a caller can check their numbers without a pass of its own.
+
+    There are ``size`` rows in ``count`` strata, the ``smallest`` of which has that many rows. ``quotas`` is the
+    number of train rows if each stratum gives its ``share``.
+    """
+
+    rows: DataFrame
+    stratum: str
+    share: float
+    count: int
+    size: int
+    smallest: int
+    quotas: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, stratum: str, share: float) -> "Strata":
+        """Count ``rows`` in one pass."""
+        figures = named(
+            count="count(*)",
+            size="sum(stratum_rows)",
+            smallest="min(stratum_rows)",
+            quotas=f"sum({_quota('stratum_rows', share)})",
+        )
+        census = _stratum_sizes(rows, stratum).select(*figures).fillna(0).first()
+        return cls(rows, stratum, share, **census.asDict())
+
+    def split(self, key: str, seed: int) -> DataFrame:
+        """The rows with the columns that ``stratified_split`` adds."""
+        rows, by, purpose = self.rows, [self.stratum], f"split by {self.stratum}"
+        if 1 < self.count <= self.size / 2:
+            train_rows, quota = self.quotas, _quota("stratum_rows", self.share)
+            drawn = shuffle_positions(rows, by, [key], seed, purpose)
+            drawn = drawn.withColumnRenamed("position_overall", "stratum_rows")
+        else:
+            train_rows = quota = int(self.share * self.size)
+            sized = salted_join(rows, _stratum_sizes(rows, self.stratum), by, [key])
+            drawn = shuffle_positions(sized, [], [key], seed, purpose)
+        return drawn.selectExpr(
+            *rows.columns,
+            "stratum_rows",
+            f"bigint({train_rows}) AS train_rows",
+            f"if(position <= {quota}, 'train', 'test') AS split",
+        )
+
+
+def _stratum_sizes(rows: DataFrame, stratum: str) -> DataFrame:
+    return rows.groupBy(stratum).agg(*named(stratum_rows="count(*)"))
 
 
 def _quota(size: str, share: float) -> str:
