@@ -13,20 +13,16 @@ import pyarrow as pa
 from tokenizers import Regex, pre_tokenizers
 
 from almoner.errors import InputError
-from almoner.llm.batches import Words, as_text, joined, offsets_from, offsets_of, owners, pack, unpack
-from almoner.llm.transducer import packed_ids
+from almoner.llm.batches import Words, as_text, joined, offsets_from, offsets_of, pack, unpack
+from almoner.llm.merges import BYTE_OF_LETTER, Merges
 
 OTHER, LETTER, NUMBER, BLANK = range(4)
 CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", BLANK: r"\s+"}
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
-NO_MERGE = np.iinfo(np.int32).max
 
 # Unicode has letters, numbers and blanks only in its first four planes.
 CLASSED_CODE_POINTS = 4 * 2**16
 
-# The bytes that a tokenizer file writes as themselves. It writes the others, in order, as U+0100 and up.
-PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
 
 def tokenizer_file(name: str | os.PathLike) -> Path:
     """``name`` itself if it is an absolute path, or else the file of that name in the folder ``$TOKENIZER_DIR``."""
@@ -38,13 +34,10 @@ def tokenizer_file(name: str | os.PathLike) -> Path:
 
 @dataclass(frozen=True)
 class BytePairs:
-    """A tokenizer as arrays. ``pairs`` are the mergeable pairs of ids in sorted order, with their ``ranks``."""
+    """A tokenizer as arrays: the bytes that each id spells, its merges, and the class of each code point."""
 
     spellings: pa.Array
-    byte_ids: np.ndarray
-    pairs: np.ndarray
-    ranks: np.ndarray
-    merged_ids: np.ndarray
+    merges: Merges
     special_ids: dict[bytes, int]
     classes: np.ndarray
 
@@ -53,33 +46,13 @@ class BytePairs:
         """Read a tokenizer file of the ``tokenizers`` library, and refuse one that would not be reproduced exactly."""
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(definition)
-        vocabulary = definition["model"]["vocab"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"]]
-        left, right, merged = np.array(
-            [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges], np.int64
-        ).reshape(-1, 3).T
-
+        merges, vocabulary = Merges.of(definition["model"]), definition["model"]["vocab"]
         special_ids = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
-        unprintable = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-        byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + i): b for i, b in enumerate(unprintable)}
         ordinary = {i: token for token, i in vocabulary.items() if i not in special_ids.values()}
-        spellings = {i: bytes(byte_of[letter] for letter in token) for i, token in ordinary.items()}
+        spellings = {i: bytes(BYTE_OF_LETTER[letter] for letter in token) for i, token in ordinary.items()}
         spellings |= {token_id: spelling for spelling, token_id in special_ids.items()}
-
-        made_at = np.full(max(spellings) + 1, -1)
-        made_at[merged] = np.arange(len(merged))
-        if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(merged))).any():
-            raise InputError("the tokenizer has a merge that ranks before the merge that makes one of its parts")
-        ranks = np.argsort(left << 32 | right)
-        return cls(
-            spellings=pa.array([spellings.get(i, b"") for i in range(len(made_at))], pa.binary()),
-            byte_ids=np.array([vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32),
-            pairs=np.append((left << 32 | right)[ranks], np.iinfo(np.int64).max),
-            ranks=np.append(ranks, NO_MERGE).astype(np.int32),
-            merged_ids=merged.astype(np.int32),
-            special_ids=special_ids,
-            classes=_character_classes(),
-        )
+        by_id = pa.array([spellings.get(i, b"") for i in range(max(spellings) + 1)], pa.binary())
+        return cls(by_id, merges, special_ids, _character_classes())
 
     def split(self, texts: pa.Array) -> Words:
         """Cut texts into the words that merges stay within.
@@ -111,45 +84,12 @@ class BytePairs:
         starts = np.flatnonzero(is_start)
         return Words.of(pack(data, starts), np.searchsorted(starts, offsets))
 
-    def merge(self, words: pa.Array) -> pa.Array:
-        """The packed ids of ordinary words. At each step, every word merges its best-ranked pair from left to right."""
-        data, offsets = unpack(words)
-        ids, owner = self.byte_ids[data], owners(offsets)
-        ranks = self._ranks_at(np.arange(len(ids)), ids, owner)
-        final_ids, final_owners = [ids[:0]], [owner[:0]]
-        while len(ids):
-            starts = np.flatnonzero(np.diff(owner, prepend=-1))
-            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ids)))
-            stays = best != NO_MERGE
-            final_ids.append(ids[~stays])
-            final_owners.append(owner[~stays])
-
-            at = np.flatnonzero(stays & (ranks == best))
-            # In a run such as "aaa" the pairs overlap, and only every second one merges.
-            at = at[(at - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))) % 2 == 0]
-            ids[at], stays[at + 1] = self.merged_ids[ranks[at]], False
-            ranks[at] = ranks[at - 1] = -1
-            ids, owner, ranks = ids[stays], owner[stays], ranks[stays]
-            changed = np.flatnonzero(ranks < 0)
-            ranks[changed] = self._ranks_at(changed, ids, owner)
-        owner = np.concatenate(final_owners)
-        ids = np.concatenate(final_ids)[np.argsort(owner, kind="stable")]
-        return packed_ids(ids, offsets_from(np.bincount(owner, minlength=len(words))))
-
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
         ids, offsets = id_lists.flatten().fill_null(-1).to_numpy(), offsets_of(id_lists)
         known = (ids >= 0) & (ids < len(self.spellings))
         return as_text(joined(self.spellings, ids[known], offsets_from(known)[offsets - offsets[0]]))
 
-    def _ranks_at(self, positions: np.ndarray, ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """The rank of the merge of each position with the next one in its word."""
-        following = np.minimum(positions + 1, len(ids) - 1)
-        pairs = ids[positions].astype(np.int64) << 32 | ids[following]
-        places = np.searchsorted(self.pairs, pairs)
-        mergeable = (self.pairs[places] == pairs) & (following > positions) & (owner[following] == owner[positions])
-        return np.where(mergeable, self.ranks[places], NO_MERGE)
-
     def _special_spans(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         """Start and end of each special token that is spelled out in a text, the longest where several fit."""
         present = sorted((token for token in self.special_ids if token in data), key=len, reverse=True)
@@ -165,10 +105,10 @@ def _require_plain_byte_level(definition: dict) -> None:
         definition["normalizer"],
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
-        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+        model.get("end_of_word_suffix"),
         *(token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
     ]
-    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
+    if splitter.get("type") != "ByteLevel" or any(extras):
         raise InputError("only plain byte-level BPE tokenizers are supported")
 
 

@@ -14,23 +14,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from almoner.errors import InputError
-from almoner.llm.batches import Words, chunks, joined, lists, offsets_from, owners, pack, prepare_workers, unpack
-from almoner.llm.corpus import WHITE_SPACE, whole_text
-from almoner.llm.transducer import ID_TYPE, packed_ids, unpacked_ids
+from almoner.llm.batches import chunks, lists, offsets_from, owners, prepare_workers
+from almoner.llm.corpus import whole_text
+from almoner.llm.transducer import unpacked_ids
+from almoner.llm.word_encoder import WordEncoder
 from almoner.operators.ranking import SLICE, accumulate_slices
 from almoner.operators.skew import SALT, SALTS, with_salt
 from almoner.runtime.staging import small_table, staged
 
 CAPACITY = 2048
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
-MAX_REMEMBERED_BYTES = 24 * 2**20
-WORDS_PER_CALL = 4096
 
 
 class Slots(NamedTuple):
@@ -57,7 +54,7 @@ def cut_pieces(
     only the end. Every row is cut for itself, also a repeated one or one without an id.
     """
     prepare_workers(documents.sparkSession)
-    encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(Tokenizer.from_file(os.fspath(path))))
+    encoder = documents.sparkSession.sparkContext.broadcast(WordEncoder(path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,57 +139,6 @@ def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[S
     return plan
 
 
-class _Encoder:
-    """A tokenizer that remembers a bounded number of words in each worker.
-
-    That needs a tokenizer which drops white space and splits off punctuation. Others get whole texts.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        words = ["One", "word,", "it's.", "e.g.,", "4.2", "é", *map(str, tokenizer.get_added_tokens_decoder().values())]
-        probes = [blank.join(["", *words, blank]) for blank in WHITE_SPACE]
-        self._by_word = self._encode_by_word(pa.array(probes)).to_pylist() == self._encode_whole(probes)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
-        if self._by_word:
-            return self._encode_by_word(texts)
-        return pa.array(self._encode_whole(texts.to_pylist()), pa.binary())
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        words = Words.split(_with_stops_apart(texts))
-        places = pc.index_in(self._words, words.distinct)
-        entry = np.full(len(words.distinct), -1)
-        entry[places.drop_null()] = np.flatnonzero(places.is_valid())
-        unseen = words.distinct.filter(entry < 0)
-        entry[entry < 0] = len(self._words) + np.arange(len(unseen))
-        calls = (unseen[start : start + WORDS_PER_CALL] for start in range(0, len(unseen), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        if self._words.nbytes + unseen.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
-        return joined(ids, entry[words.numbers], words.offsets)
-
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        return packed_ids(np.array(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
-
-
-def _with_stops_apart(texts: pa.Array) -> pa.Array:
-    """A space between a to z and a full stop or comma, so that a word is remembered once and not three times."""
-    data, offsets = unpack(texts)
-    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    cuts = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
-    return pack(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)).view(pa.string())
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     """The pieces of documents whose ``ids`` lie end to end."""
     first_pieces = offsets_from(-(-sizes // capacity))

@@ -67,7 +67,7 @@ class CorpusTokenizer:
 
 def compile_lexicon(rules: BytePairs, words: pa.Array) -> Transducer:
     """A transducer from these words, and the special tokens, to their ids."""
-    ids, offsets = (part.tolist() for part in unpacked_ids(rules.merge(words)))
+    ids, offsets = (part.tolist() for part in unpacked_ids(rules.merges.apply(words)))
     entries = {word: tuple(ids[start:end]) for word, (start, end) in zip(words.to_pylist(), pairwise(offsets))}
     return Transducer.compile((entries | {token: (i,) for token, i in rules.special_ids.items()}).items())
 
@@ -76,7 +76,7 @@ def encode_texts(rules: BytePairs, lexicon: Transducer, texts: pa.Array) -> pa.A
     """The ids of each text: from the lexicon for the words that it has, and by merging for the others."""
     words = rules.split(texts)
     found, looked_up = lexicon.look_up(words.distinct)
-    encodings = pa.concat_arrays([looked_up, rules.merge(words.distinct.filter(~found))])
+    encodings = pa.concat_arrays([looked_up, rules.merges.apply(words.distinct.filter(~found))])
     choice = np.where(found, np.arange(len(found)), len(found) + offsets_from(~found)[:-1])
     ids, offsets = unpacked_ids(joined(encodings, choice[words.numbers], words.offsets))
     return lists(ids.astype(np.int32), offsets)
