@@ -3,7 +3,7 @@
 Tokens are the words of a text, with A to Z in lower case, and one end. The most frequent words are
 symbols of their own. All others share the symbol ``RARE``, and divide its probability by their counts,
 so the model is a distribution over the whole vocabulary while its matrices have a fixed size. Counts
-beyond the bounded number that is broadcast stay in a table and are joined.
+beyond the bounded number that is broadcast, and those of very long words, stay in a table and are joined.
 """
 
 import math

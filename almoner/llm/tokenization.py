@@ -23,7 +23,6 @@ from almoner.runtime.files import scratch_folder, write_file
 from almoner.runtime.staging import shared_folder
 
 MAX_LEXICON_WORDS = 2**17
-MAX_LEXICON_WORD_BYTES = 64
 
 
 class CorpusTokenizer:
@@ -45,7 +44,7 @@ class CorpusTokenizer:
         rules = BytePairs.load(path)
         shared = documents.sparkSession.sparkContext.broadcast(rules)
         counts = count_words(documents, lambda texts: shared.value.split(texts))
-        worthwhile = counts.filter((F.col("count") > 1) & (F.length("word") <= MAX_LEXICON_WORD_BYTES))
+        worthwhile = counts.filter(F.col("count") > 1)
         words = most_frequent(worthwhile, max_words)["word"].combine_chunks().cast(pa.binary())
         return cls(documents.sparkSession, rules, compile_lexicon(rules, words))
 

@@ -11,6 +11,8 @@ from almoner.llm.batches import Words, chunks, prepare_workers
 from almoner.llm.corpus import whole_text
 from almoner.runtime.staging import staged
 
+MAX_WORD_BYTES = 64
+
 
 def count_words(documents: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
     """A stored table of every ``word`` (as bytes) and its ``count``. Tasks add up their own counts before a shuffle."""
@@ -26,8 +28,12 @@ def count_words(documents: DataFrame, split: Callable[[pa.Array], Words]) -> Dat
 
 
 def most_frequent(counts: DataFrame, bound: int) -> pa.Table:
-    """At most ``bound`` rows of ``counts``, by falling count. Equally frequent words are all in or all out."""
-    levels = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(bound).toArrow()
+    """At most ``bound`` rows of ``counts``, by falling count. Equally frequent words are all in or all out.
+
+    Words of more than ``MAX_WORD_BYTES`` are never among them, so the result is bounded in bytes too.
+    """
+    short = counts.filter(F.length("word") <= MAX_WORD_BYTES)
+    levels = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(bound).toArrow()
     fitting = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) <= bound]
-    frequent = counts.filter(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False))
+    frequent = short.filter(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False))
     return frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])

@@ -90,3 +90,10 @@ def test_a_trained_model_prefers_a_text_that_stays_in_one_language(spark, many_p
     mixed = "the le of de and et to à " * 10
     steady, jumbled = model.score(corpus(spark, enumerate([english + french, mixed]))).orderBy("doc_id").collect()
     assert steady.base_score == pytest.approx(jumbled.base_score) and steady.score > jumbled.score + 10
+
+
+def test_a_frequent_but_very_long_word_is_counted_without_being_broadcast(spark):
+    model, scores = train_and_score(corpus(spark, enumerate([f"see {'x' * 100_000}"] * 4)), F.lit(False), SMALL)
+    assert model.vocabulary.words.to_pylist() == [b"see"]
+    for row in scores.collect():
+        assert row.n_known == 3 and row.base_score == pytest.approx(3 * math.log10(4.5 / 14))
