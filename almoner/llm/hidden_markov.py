@@ -6,11 +6,12 @@ is one small matrix product however many there are.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from almoner.llm.batches import offsets_from, owners, unpack
+from almoner.llm.batches import offsets_from, unpack
 
 SYMBOL_TYPE = np.uint16
 PSEUDO_COUNT = 0.05
@@ -52,38 +53,47 @@ class HiddenMarkovModel:
         """The exact probability of each sequence, summed over all paths of states."""
         lattice = _Lattice(sequences)
         _, scales = self._forward(lattice)
-        return np.bincount(lattice.owner, np.log10(scales[:, 0]), len(sequences))
+        return np.add.reduceat(np.log10(scales).take(lattice.places), lattice.offsets[:-1])
 
     def expected_counts(self, sequences: pa.Array) -> np.ndarray:
         """The expectation step: a row for first states, a row per state for its successors, and one per symbol."""
         lattice = _Lattice(sequences)
         belief, scales = self._forward(lattice)
         moves = np.zeros_like(self.transitions)
-        backward = np.ones((len(sequences), len(self.initial)))
+        backward = np.ones((len(self.initial), len(sequences)))
         for before, now in reversed(list(lattice.steps())):
-            ahead = backward[: now.stop - now.start]
-            belief[now] *= ahead
-            evidence = ahead * self.emissions.take(lattice.symbols[now], axis=0) / scales[now]
-            moves += belief[before].T @ evidence
-            np.matmul(evidence, self.transitions.T, out=ahead)
-        belief[: len(sequences)] *= backward
-        emitted = [np.bincount(lattice.symbols, weights, len(self.emissions)) for weights in belief.T]
-        return np.vstack([belief[: len(sequences)].sum(axis=0), moves * self.transitions, np.transpose(emitted)])
+            ahead, posterior = backward[:, : now.stop - now.start], belief[:, now]
+            posterior *= ahead
+            evidence = self._emissions_by_state.take(lattice.symbols[now], axis=1)
+            evidence *= ahead
+            evidence /= scales[now]
+            moves += belief[:, before] @ evidence.T
+            np.matmul(self.transitions, evidence, out=ahead)
+        belief[:, : len(sequences)] *= backward
+        emitted = [np.bincount(lattice.symbols, weights, len(self.emissions)) for weights in belief]
+        return np.vstack([belief[:, : len(sequences)].sum(axis=1), moves * self.transitions, np.transpose(emitted)])
+
+    @cached_property
+    def _emissions_by_state(self) -> np.ndarray:
+        return np.ascontiguousarray(self.emissions.T)
 
     def _forward(self, lattice: "_Lattice") -> tuple[np.ndarray, np.ndarray]:
-        """At each position, the state's distribution given the symbols so far, and the last symbol's probability."""
-        belief = self.emissions.take(lattice.symbols, axis=0)
-        scales = np.empty((len(belief), 1))
-        ones = np.ones((len(self.initial), 1))
+        """At each position, the state's distribution given the symbols so far, and the last symbol's probability.
+
+        States are rows, so that arithmetic runs along the many sequences and not across the few states.
+        """
+        belief = self._emissions_by_state.take(lattice.symbols, axis=1)
+        scales = np.empty(len(lattice.symbols))
+        ones, arrivals = np.ones(len(self.initial)), np.ascontiguousarray(self.transitions.T)
 
         def observe(now: slice, predicted: np.ndarray) -> None:
-            joint = belief[now]
+            joint = belief[:, now]
             joint *= predicted
-            joint /= np.dot(joint, ones, out=scales[now])
+            joint /= np.matmul(ones, joint, out=scales[now])
 
-        observe(slice(0, lattice.starts[1]), self.initial)
+        observe(slice(0, lattice.starts[1]), self.initial[:, None])
         for before, now in lattice.steps():
-            observe(now, belief[before] @ self.transitions)
+            observe(now, arrivals @ belief[:, before])
         return belief, scales
 
 
@@ -92,14 +102,14 @@ class _Lattice:
 
     def __init__(self, sequences: pa.Array) -> None:
         data, offsets = unpack(sequences)
-        symbols, offsets = data.view(SYMBOL_TYPE), offsets // np.dtype(SYMBOL_TYPE).itemsize
-        owner = owners(offsets)
-        step = np.arange(len(symbols)) - offsets[owner]
-        starts = offsets_from(np.bincount(step))
-        place = starts[step] + np.argsort(np.argsort(-np.diff(offsets), kind="stable"))[owner]
+        symbols, self.offsets = data.view(SYMBOL_TYPE), offsets // np.dtype(SYMBOL_TYPE).itemsize
+        lengths = np.diff(self.offsets)
+        starts = offsets_from(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
+        self.places = starts.take(np.arange(len(symbols)) - np.repeat(self.offsets[:-1], lengths))
+        self.places += np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
         self.starts = starts.tolist()
-        self.symbols, self.owner = np.empty(len(symbols), np.intp), np.empty_like(owner)
-        self.symbols[place], self.owner[place] = symbols, owner
+        self.symbols = np.empty(len(symbols), np.intp)
+        self.symbols[self.places] = symbols
 
     def steps(self) -> Iterator[tuple[slice, slice]]:
         """For each step after the first, where its sequences lay in the step before, and where they lie now."""
