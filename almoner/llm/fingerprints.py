@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.expressions import let, running, total
+from almoner.runtime.staging import staged
 
 HASH_DIGITS = 64
 
@@ -123,9 +124,13 @@ def _spans(paragraphs: Column) -> Column:
 
 
 def _unmatched(left: DataFrame, right: DataFrame) -> list[DataFrame]:
-    """The nodes of each side whose hash the same document lacks on the other side."""
-    left, right = (side.withColumn("hash", F.col("node.hash")) for side in (left, right))
-    return [left.join(right, ["doc_id", "hash"], "left_anti"), right.join(left, ["doc_id", "hash"], "left_anti")]
+    """The nodes of each side whose hash the same document lacks on the other side.
+
+    Each side is read twice. It is stored first, or every level would double the work of the levels above.
+    """
+    key = ["doc_id", "hash"]
+    left, right = (staged(side.withColumn("hash", F.col("node.hash"))) for side in (left, right))
+    return [own.join(other.select(*key).distinct(), key, "left_anti") for own, other in ((left, right), (right, left))]
 
 
 def _children(nodes: DataFrame, children: str, lengths: Column) -> DataFrame:
