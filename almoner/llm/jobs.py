@@ -2,7 +2,7 @@
 
 They read ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), and some also ``labels``
 (``doc_id``, ``quality``) or ``pages`` (``page_id``, ``url``, ``html``). Texts and ids are reported as
-digests, so a report is small and two runs are easy to compare.
+digests, so a report is small and two runs are easy to compare. Only ``training_sequences`` returns the ids.
 """
 
 import hashlib
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from almoner.llm.batches import offsets_of, per_text, records
 from almoner.llm.byte_pairs import tokenizer_file
 from almoner.llm.corpus import in_fold
-from almoner.llm.fingerprints import fingerprint_documents
+from almoner.llm.fingerprints import fingerprint_documents, locate_edits
 from almoner.llm.language_id import Fusion, TextModel, identify_languages, page_evidence
 from almoner.llm.language_model import MarkovTraining, train_and_score
 from almoner.llm.line_dedup import LineRule, kept_text, with_bitmaps
 from almoner.llm.near_dedup import near_duplicate_classes
-from almoner.llm.packing import CAPACITY, cut_pieces, place_pieces
+from almoner.llm.packing import CAPACITY, assemble_sequences, cut_pieces, place_pieces
 from almoner.llm.quality_classifier import NeighbourModel, Voting, score_quality
 from almoner.llm.quality_rules import Rules, judge_documents
 from almoner.llm.secret_scan import KNOWN_FORMS, CharacterModels, Scan, find_secrets, labelled_samples
@@ -62,6 +62,15 @@ def document_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
     return fingerprint_documents(load_table(spark, source, "documents"))
 
 
+def document_edits(spark: SparkSession, source: Source, earlier: str) -> DataFrame:
+    """List the paragraphs that have changed since document_fingerprints wrote the Parquet table ``earlier``.
+
+    The earlier texts are not needed. Returns doc_id, change (removed or added), and the paragraph's start
+    and end in code points of the version that has it.
+    """
+    return locate_edits(spark.read.parquet(earlier), document_fingerprints(spark, source))
+
+
 def near_duplicates(spark: SparkSession, source: Source, shingle_words: int = 2, min_percent: int = 80) -> DataFrame:
     """Group the documents whose sets of word pairs are nearly the same.
 
@@ -162,6 +171,17 @@ def packed_pieces(
     return place_pieces(cut_pieces(documents, tokenizer_file(tokenizer), capacity, with_ids=False), capacity)
 
 
+def training_sequences(
+    spark: SparkSession, source: Source, tokenizer: str = "word_bpe_49k.json", capacity: int = CAPACITY
+) -> DataFrame:
+    """Pack all documents as packed_pieces does, and return the sequences themselves, ready to train on.
+
+    Returns sequence_id, ids, and the doc_ids of its pieces with their offsets.
+    """
+    pieces = cut_pieces(load_table(spark, source, "documents"), tokenizer_file(tokenizer), capacity)
+    return assemble_sequences(place_pieces(pieces, capacity))
+
+
 def _id_digests(id_lists: pa.Array) -> pa.Array:
     ids, offsets = id_lists.flatten().to_numpy().astype(ID_TYPE), offsets_of(id_lists)
     runs = pairwise((offsets - offsets[0]).tolist())

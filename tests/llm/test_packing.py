@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from almoner.errors import InputError
 from almoner.llm.byte_pairs import tokenizer_file
-from almoner.llm.jobs import packed_pieces
+from almoner.llm.jobs import packed_pieces, training_sequences
 from almoner.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_slots
 from tests.llm.corpora import corpus, in_order, prose
 
@@ -87,3 +87,18 @@ def test_sequences_give_back_every_document_even_if_most_are_equally_long(spark,
         assert len(ids) <= 64
         recovered |= {i: ids[start:end] for i, start, end in zip(doc_ids, offsets, [*offsets[1:], None])}
     assert recovered == dict(enumerate(library_ids(name, texts)))
+
+
+def test_training_sequences_hold_every_piece_once(spark, documents):
+    rows = documents.select("doc_id", "text").collect()
+    expected = [
+        (row.doc_id, ids[start : start + 2048])
+        for row, ids in zip(rows, library_ids("word_bpe_49k.json", (row.text for row in rows)))
+        for start in range(0, len(ids), 2048)
+    ]
+    found = [
+        (doc_id, ids[start:end])
+        for _, ids, doc_ids, offsets in training_sequences(spark, {"documents": documents}).collect()
+        for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], 2048])
+    ]
+    assert in_order(found) == in_order(expected)

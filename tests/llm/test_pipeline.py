@@ -70,3 +70,14 @@ def test_jobs_run_from_the_command_line_with_their_settings(spark, tiny, tmp_pat
     arguments = ["host_quality_rules", "--source", str(tiny), "--output", str(tmp_path), "--min-words", "1000000"]
     assert main(arguments, modules=[jobs]) == 0
     assert {row.kept for row in spark.read.parquet(f"{tmp_path}/host_quality_rules_result").collect()} == {False}
+
+
+def test_edits_are_found_from_the_fingerprints_that_an_earlier_run_stored(spark, tmp_path):
+    versions = {"old": [(1, "same"), (2, "one\ntwo"), (3, "gone")], "new": [(1, "same"), (2, "one\nthree")]}
+    for name, rows in versions.items():
+        corpus(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    output, earlier = ["--output", str(tmp_path)], ["--earlier", f"{tmp_path}/document_fingerprints_result"]
+    assert main(["document_fingerprints", "--source", f"{tmp_path}/old", *output], modules=[jobs]) == 0
+    assert main(["document_edits", "--source", f"{tmp_path}/new", *output, *earlier], modules=[jobs]) == 0
+    edits = spark.read.parquet(f"{tmp_path}/document_edits_result").collect()
+    assert sorted(map(tuple, edits)) == [(2, "added", 4, 9), (2, "removed", 4, 7), (3, "removed", 0, 4)]
