@@ -1,8 +1,9 @@
 """Jobs that apply one operator to a whole corpus and report on every document.
 
 They read ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), and some also ``labels``
-(``doc_id``, ``quality``) or ``pages`` (``page_id``, ``url``, ``html``). Texts and ids are reported as
-digests, so a report is small and two runs are easy to compare. Only ``training_sequences`` returns the ids.
+(``doc_id``, ``quality``), ``pages`` (``page_id``, ``url``, ``html``) or ``benchmark`` (``item_id``, ``text``).
+Texts and ids are reported as digests, so a report is small and two runs are easy to compare. Only
+``training_sequences`` returns the ids.
 """
 
 import hashlib
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 from almoner.llm.batches import offsets_of, per_text, records
 from almoner.llm.byte_pairs import tokenizer_file
 from almoner.llm.corpus import in_fold
+from almoner.llm.decontamination import Overlap, find_contamination
 from almoner.llm.fingerprints import fingerprint_documents, locate_edits
 from almoner.llm.language_id import Fusion, TextModel, identify_languages, page_evidence
 from almoner.llm.language_model import MarkovTraining, train_and_score
 from almoner.llm.line_dedup import LineRule, kept_text, with_bitmaps
+from almoner.llm.manifest import audit_copy, build_manifest
 from almoner.llm.near_dedup import near_duplicate_classes
 from almoner.llm.packing import CAPACITY, assemble_sequences, cut_pieces, place_pieces
+from almoner.llm.phrase_index import PhraseIndex
 from almoner.llm.quality_classifier import NeighbourModel, Voting, score_quality
 from almoner.llm.quality_rules import Rules, judge_documents
 from almoner.llm.secret_scan import KNOWN_FORMS, CharacterModels, Scan, find_secrets, labelled_samples
 from almoner.llm.sketches import Similarity
+from almoner.llm.spelling import Spelling, group_variants, letter_runs
 from almoner.llm.tokenization import CorpusTokenizer
 from almoner.llm.transducer import ID_TYPE
 from almoner.sources.tables import Source, load_table
@@ -182,6 +187,48 @@ def training_sequences(
     return assemble_sequences(place_pieces(pieces, capacity))
 
 
+def benchmark_overlap(spark: SparkSession, source: Source, overlap: Overlap = Overlap()) -> DataFrame:
+    """Find the documents that hold a passage of a benchmark item, and say how much of each is affected.
+
+    Returns doc_id, n_words, n_hit (words inside such passages), n_items, items_sha256 (the digest of their
+    ids, sorted as text and joined by commas) and contaminated.
+    """
+    index = PhraseIndex.build(load_table(spark, source, "documents"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(index, load_table(spark, source, "benchmark"), overlap).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, source: Source) -> DataFrame:
+    """Commit to the whole corpus with one Merkle root, and give every document its proof of belonging.
+
+    Returns doc_id, leaf, subroot (of its source), root, and the proof as siblings and places.
+    """
+    return build_manifest(load_table(spark, source, "documents")).drop("folded_root", "verified")
+
+
+def manifest_audit(spark: SparkSession, source: Source, manifest: str, root: str) -> DataFrame:
+    """Check a copy of the corpus against a published ``root``, by the Parquet table that dataset_manifest wrote.
+
+    Returns doc_id, leaf and finding (unproven or missing), and no rows if the copy is intact.
+    """
+    return audit_copy(spark.read.parquet(manifest), load_table(spark, source, "documents"), root)
+
+
+def spelling_variants(spark: SparkSession, source: Source, spelling: Spelling = Spelling()) -> DataFrame:
+    """Lead every word of the corpus to the frequent spelling that it is probably a variant of.
+
+    Returns word, form (one edit away, or null), root (where forms end), n, n_near and form_n.
+    """
+    return group_variants(letter_runs(load_table(spark, source, "documents")), spelling)
+
+
 def _id_digests(id_lists: pa.Array) -> pa.Array:
     ids, offsets = id_lists.flatten().to_numpy().astype(ID_TYPE), offsets_of(id_lists)
     runs = pairwise((offsets - offsets[0]).tolist())

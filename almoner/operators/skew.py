@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.runtime.staging import shuffle_partitions, small_table
+from almoner.runtime.staging import is_small, shuffle_partitions, small_table
 
 SALT, SALTS = "_salt", "_salts"
 KEY_HASH = "_key_hash"
@@ -35,6 +35,15 @@ def salted_join(
     return parts.join(copies.drop(SALTS), [*key, SALT], how).drop(SALT)
 
 
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``salted_join``, but ``rows`` are read once and stay where they are if the ``stored`` table is small."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(key), how)
+    return salted_join(rows, stored, key, spread, how)
+
+
 def _crowded_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each crowded key, and the number of parts that it needs."""
     partitions, total = shuffle_partitions(rows.sparkSession), rows.count()

@@ -22,13 +22,23 @@ def file_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+class ScratchFolder:
+    """A new folder inside ``parent``. It, and nothing else, is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``. That folder, and nothing else, is removed when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    """The path of a ``ScratchFolder`` that lasts as long as the application."""
+    return ScratchFolder(spark, parent).path
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> str:

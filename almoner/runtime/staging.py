@@ -3,15 +3,16 @@
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Self, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from almoner.runtime.files import scratch_folder
+from almoner.runtime.files import ScratchFolder
 
 T = TypeVar("T")
 
@@ -20,6 +21,9 @@ MAX_CONCURRENT_STEPS = 8
 MAX_BROADCAST_BYTES = 16 * 2**20
 BYTES_PER_VALUE = 8
 
+# By default Parquet buffers a hundred rows before it looks at their size, which is too many of several MB each.
+WRITER_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,10 +49,36 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, for rows whose columns are read separately or counted."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch().stage(rows)
+
+
+class Scratch:
+    """Staged tables that need not last as long as the application. Leaving a ``with`` block releases them."""
+
+    def __init__(self) -> None:
+        self._folders: list[ScratchFolder] = []
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``rows`` written to the shared folder and read again."""
+        spark = rows.sparkSession
+        folder = ScratchFolder(spark, shared_folder(spark))
+        self._folders.append(folder)
+        rows.write.options(**WRITER_OPTIONS).parquet(f"{folder.path}/rows")
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Stage the next state of a loop, and then release the earlier ones, which ``rows`` may still read."""
+        stored = self.stage(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return stored
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        while self._folders:
+            self._folders.pop().remove()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -56,13 +86,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether stored rows of strings and fixed-width columns measure few enough bytes to be broadcast."""
+    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_size = sum(lengths, F.lit(BYTES_PER_VALUE * (len(stored.columns) + 1)))
+    return (stored.agg(F.sum(row_size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Stored rows of fixed-width columns, marked for broadcast if a count shows them to be few.
+    """``stored``, marked for broadcast if it ``is_small``.
 
     Spark does not know the size of a checkpoint, and would shuffle a huge table to join a few rows to it.
     """
-    size = stored.count() * BYTES_PER_VALUE * (len(stored.columns) + 1)
-    return stored.hint("broadcast") if size <= MAX_BROADCAST_BYTES else stored
+    return stored.hint("broadcast") if is_small(stored) else stored
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -10,7 +10,7 @@ from tests.llm.corpora import corpus, odd_rows
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "document row position n_lines kept_runs host score label quality node content kept spans held_out "
-    "length piece ids tree word count _salt"
+    "length piece ids tree word count _salt slot rank size term phrase leaf root n run block shard"
 ).split()
 
 

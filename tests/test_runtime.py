@@ -5,6 +5,8 @@ from unittest import mock
 import pytest
 
 from almoner.runtime import staging
+from almoner.runtime.files import matching_paths
+from tests.support import rows_of
 
 
 def session_on(master: str, folder: str | None) -> mock.Mock:
@@ -34,6 +36,27 @@ def test_only_few_rows_are_broadcast(spark, many_partitions, monkeypatch, capsys
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
+def test_a_few_long_strings_are_not_small(spark, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 1000)
+    for length, expected in [(10, True), (1000, False)]:
+        assert staging.is_small(spark.range(3).selectExpr(f"if(id > 0, repeat('x', {length}), NULL) AS s")) == expected
+
+
+def test_scratch_tables_go_when_replaced_or_left_and_others_stay(spark):
+    def folders() -> set[str]:
+        return set(matching_paths(spark, f"{staging.shared_folder(spark)}/scratch-*"))
+
+    lasting = staging.staged(spark.range(3))
+    before = folders()
+    with staging.Scratch() as scratch:
+        rows = lasting
+        for _ in range(3):
+            rows = scratch.replace(rows.selectExpr("id + 1 AS id"))
+            assert len(folders() - before) == 1
+        assert rows_of(rows) == [(3,), (4,), (5,)]
+    assert folders() == before and lasting.count() == 3
+
+
 def test_concurrent_steps_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.scheduler.pool", "appeal")
