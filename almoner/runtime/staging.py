@@ -1,8 +1,9 @@
 """Keeping intermediate results, and moving small ones in and out of Spark."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Self, TypeVar
 
 import pyarrow as pa
@@ -17,12 +18,14 @@ from almoner.runtime.files import ScratchFolder
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_STEPS = 8
 MAX_BROADCAST_BYTES = 16 * 2**20
 BYTES_PER_VALUE = 8
 
 # By default Parquet buffers a hundred rows before it looks at their size, which is too many of several MB each.
-WRITER_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+# Spark may read a whole row group of such rows as one batch, so row groups are kept small too.
+WRITER_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 * 2**20)}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,6 +84,20 @@ class Scratch:
             self._folders.pop().remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, as befits steps whose results are staged.
+
+    Otherwise the files of all passes of a loop pile up until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session was given for the size of its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
