@@ -1,88 +1,64 @@
 """The recursions of a hidden Markov model, for the sequences of one task at a time.
 
-A sequence is a binary string of 16-bit symbols. All sequences of a chunk advance together, so a step
-is one small matrix product however many there are.
+All sequences of a chunk advance together, so a step is one small matrix product however many there are.
+A long sequence is cut into segments that advance together too. The product of each segment's matrices
+says exactly how it passes beliefs on, and chaining those products joins the segments up again.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 
-from almoner.llm.batches import offsets_from, unpack
+from almoner.llm.batches import offsets_from, owners, slices_by_cost
 
-SYMBOL_TYPE = np.uint16
-PSEUDO_COUNT = 0.05
+SYMBOLS_PER_CHUNK = 2**20
+SEGMENTS_SIDE_BY_SIDE = 512
+MIN_SEGMENT = 64
 
-# States start out as lasting regimes, such as a language or a genre, with randomly tilted word frequencies.
-INITIAL_STAY = 0.99
-INITIAL_TILT = 1.0
+# So many factors, even of 1e-30, cannot underflow.
+STEPS_PER_RESCALING = 8
 
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Probabilities of the first state, of the next state (row to column) and of each symbol (row) by state."""
+    """Probabilities of the first state, of the next state (row to column) and of each symbol (column) by state.
+
+    Sequences, none of them empty, are given as their ``symbols`` end to end and their ``offsets`` there.
+    """
 
     initial: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
 
-    @classmethod
-    def random(cls, symbol_counts: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """A starting point for training."""
-        tilt = np.random.default_rng(seed).lognormal(sigma=INITIAL_TILT, size=(len(symbol_counts), states))
-        emissions = (symbol_counts[:, None] + PSEUDO_COUNT) * tilt
-        transitions = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
-        return cls(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "HiddenMarkovModel":
-        """The maximisation step of Baum-Welch, from a sum of ``expected_counts``."""
-        initial, transitions, emissions = np.split(counts + PSEUDO_COUNT, [1, 1 + counts.shape[1]])
-        transitions = transitions / transitions.sum(axis=1, keepdims=True)
-        return cls(initial[0] / initial.sum(), transitions, emissions / emissions.sum(axis=0))
-
-    @property
-    def count_shape(self) -> tuple[int, int]:
-        symbols, states = self.emissions.shape
-        return 1 + states + symbols, states
-
-    def log10_likelihoods(self, sequences: pa.Array) -> np.ndarray:
+    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        lattice = _Lattice(sequences)
-        _, scales = self._forward(lattice)
-        return np.add.reduceat(np.log10(scales).take(lattice.places), lattice.offsets[:-1])
-
-    def expected_counts(self, sequences: pa.Array) -> np.ndarray:
-        """The expectation step: a row for first states, a row per state for its successors, and one per symbol."""
-        lattice = _Lattice(sequences)
-        belief, scales = self._forward(lattice)
-        moves = np.zeros_like(self.transitions)
-        backward = np.ones((len(self.initial), len(sequences)))
-        for before, now in reversed(list(lattice.steps())):
-            ahead, posterior = backward[:, : now.stop - now.start], belief[:, now]
-            posterior *= ahead
-            evidence = self._emissions_by_state.take(lattice.symbols[now], axis=1)
-            evidence *= ahead
-            evidence /= scales[now]
-            moves += belief[:, before] @ evidence.T
-            np.matmul(self.transitions, evidence, out=ahead)
-        belief[:, : len(sequences)] *= backward
-        emitted = [np.bincount(lattice.symbols, weights, len(self.emissions)) for weights in belief]
-        return np.vstack([belief[:, : len(sequences)].sum(axis=1), moves * self.transitions, np.transpose(emitted)])
-
-    @cached_property
-    def _emissions_by_state(self) -> np.ndarray:
-        return np.ascontiguousarray(self.emissions.T)
-
-    def _forward(self, lattice: "_Lattice") -> tuple[np.ndarray, np.ndarray]:
+        likelihoods = [np.zeros(0)]
+        for segments in _in_segments(symbols, offsets):
+            lattice = _Lattice(segments.symbols, segments.sizes)
+            _, scales = self._forward(lattice, self._borders(segments)[0])
+            firsts = offsets_from(segments.sizes)[:-1][segments.opens]
+            likelihoods.append(np.add.reduceat(np.log10(scales).take(lattice.places), firsts))
+        return np.concatenate(likelihoods)
+
+    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The expectation step of Baum-Welch: counts in the shapes of the model's three arrays."""
+        firsts, moves, emitted = map(np.zeros_like, (self.initial, self.transitions, self.emissions))
+        for segments in _in_segments(symbols, offsets):
+            lattice = _Lattice(segments.symbols, segments.sizes)
+            posterior, moved = self._smooth(lattice, segments)
+            firsts += posterior[:, lattice.lanes[segments.opens]].sum(axis=1)
+            moves += moved
+            for counts, weights in zip(emitted, posterior):
+                counts += np.bincount(lattice.symbols, weights, len(counts))
+        return firsts, moves, emitted
+
+    def _forward(self, lattice: "_Lattice", entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At each position, the state's distribution given the symbols so far, and the last symbol's probability.
 
-        States are rows, so that arithmetic runs along the many sequences and not across the few states.
+        States are rows, so that arithmetic runs along the many segments and not across the few states.
         """
-        belief = self._emissions_by_state.take(lattice.symbols, axis=1)
+        belief = self.emissions.take(lattice.symbols, axis=1)
         scales = np.empty(len(lattice.symbols))
         ones, arrivals = np.ones(len(self.initial)), np.ascontiguousarray(self.transitions.T)
 
@@ -91,27 +67,94 @@ class HiddenMarkovModel:
             joint *= predicted
             joint /= np.matmul(ones, joint, out=scales[now])
 
-        observe(slice(0, lattice.starts[1]), self.initial[:, None])
+        observe(slice(0, len(entering)), entering[lattice.order].T)
         for before, now in lattice.steps():
             observe(now, arrivals @ belief[:, before])
         return belief, scales
 
+    def _smooth(self, lattice: "_Lattice", segments: "_Segments") -> tuple[np.ndarray, np.ndarray]:
+        """The state's distribution at each position given its whole sequence, and the expected transitions."""
+        entering, onward = self._borders(segments)
+        belief, scales = self._forward(lattice, entering)
+        leaving = belief[:, lattice.places[np.cumsum(segments.sizes) - 1]]
+        onward /= np.sum(leaving.T @ self.transitions * onward, axis=1, keepdims=True)
+        moves = leaving[:, ~segments.closes] @ onward[~segments.closes]
+        backward = self.transitions @ onward[lattice.order].T
+        for before, now in reversed(list(lattice.steps())):
+            ahead, posterior = backward[:, : now.stop - now.start], belief[:, now]
+            posterior *= ahead
+            evidence = self.emissions.take(lattice.symbols[now], axis=1)
+            evidence *= ahead
+            evidence /= scales[now]
+            moves += belief[:, before] @ evidence.T
+            np.matmul(self.transitions, evidence, out=ahead)
+        belief[:, : len(entering)] *= backward
+        return belief, moves * self.transitions
+
+    def _borders(self, segments: "_Segments") -> tuple[np.ndarray, np.ndarray]:
+        """Per segment: its first state given all before it, and how well each next state explains all after it."""
+        entering = np.tile(self.initial, (len(segments.sizes), 1))
+        onward = np.ones_like(entering)
+        is_part = ~(segments.opens & segments.closes)
+        lattice = _Lattice(segments.symbols[np.repeat(is_part, segments.sizes)], segments.sizes[is_part])
+        parts = list(zip(np.flatnonzero(is_part).tolist(), self._transfers(lattice)))
+        for part, transfer in parts:
+            if not segments.closes[part]:
+                reached = entering[part] @ transfer
+                entering[part + 1] = reached / reached.sum()
+        for part, transfer in reversed(parts):
+            if not segments.opens[part]:
+                explained = transfer @ onward[part]
+                onward[part - 1] = explained / explained.sum()
+        return entering, onward
+
+    def _transfers(self, lattice: "_Lattice") -> np.ndarray:
+        """Per segment and up to a factor, the probability of its symbols and the next state (column) by its first."""
+        arrivals = np.ascontiguousarray(self.transitions.T)
+        first = self.emissions.take(lattice.symbols[: len(lattice.order)], axis=1)
+        products = np.eye(len(self.initial))[:, :, None] * first
+        for step, (_, now) in enumerate(lattice.steps()):
+            going_on = products[:, :, : now.stop - now.start]
+            emitting = self.emissions.take(lattice.symbols[now], axis=1)
+            if step % STEPS_PER_RESCALING == 0:
+                emitting /= going_on.sum(axis=(0, 1))
+            np.multiply(arrivals @ going_on, emitting, out=going_on)
+        return products.transpose(2, 0, 1)[lattice.lanes] @ self.transitions
+
+
+class _Segments:
+    """Sequences cut into segments of bounded ``sizes``, each of which may open and may close its sequence."""
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
+        longest = max(MIN_SEGMENT, len(symbols) // SEGMENTS_SIDE_BY_SIDE)
+        first_segments = offsets_from(-(-lengths // longest))
+        sequence = owners(first_segments)
+        before = (np.arange(len(sequence)) - first_segments[sequence]) * longest
+        self.symbols, self.sizes = symbols, np.minimum(lengths[sequence] - before, longest)
+        self.opens, self.closes = before == 0, before + self.sizes == lengths[sequence]
+
 
 class _Lattice:
-    """Sequences, none empty, laid out step by step with the longest first, so that those that go on are a prefix."""
-
-    def __init__(self, sequences: pa.Array) -> None:
-        data, offsets = unpack(sequences)
-        symbols, self.offsets = data.view(SYMBOL_TYPE), offsets // np.dtype(SYMBOL_TYPE).itemsize
-        lengths = np.diff(self.offsets)
-        starts = offsets_from(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
-        self.places = starts.take(np.arange(len(symbols)) - np.repeat(self.offsets[:-1], lengths))
-        self.places += np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
+    """Segments laid out step by step. In their ``order`` the longest come first, so those that go on are a prefix."""
+
+    def __init__(self, symbols: np.ndarray, sizes: np.ndarray) -> None:
+        starts = offsets_from(len(sizes) - np.cumsum(np.bincount(sizes))[:-1])
+        self.order = np.argsort(-sizes, kind="stable")
+        self.lanes = np.argsort(self.order)
+        self.places = starts.take(np.arange(len(symbols)) - np.repeat(offsets_from(sizes)[:-1], sizes))
+        self.places += np.repeat(self.lanes, sizes)
         self.starts = starts.tolist()
         self.symbols = np.empty(len(symbols), np.intp)
         self.symbols[self.places] = symbols
 
     def steps(self) -> Iterator[tuple[slice, slice]]:
-        """For each step after the first, where its sequences lay in the step before, and where they lie now."""
+        """For each step after the first, where its segments lay in the step before, and where they lie now."""
         for earlier, start, end in zip(self.starts, self.starts[1:], self.starts[2:]):
             yield slice(earlier, earlier + end - start), slice(start, end)
+
+
+def _in_segments(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Segments]:
+    """Whole sequences, about ``SYMBOLS_PER_CHUNK`` symbols at a time."""
+    lengths = np.diff(offsets)
+    for part in slices_by_cost(lengths, SYMBOLS_PER_CHUNK):
+        yield _Segments(symbols[offsets[part.start] : offsets[part.stop]], lengths[part])

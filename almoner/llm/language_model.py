@@ -1,128 +1,125 @@
 """Scoring texts with a hidden Markov model of words, trained on the corpus itself.
 
-Tokens are the words of a text, with A to Z in lower case, and one end. The most frequent words are
-symbols of their own. All others share the symbol ``RARE``, and divide its probability by their counts,
-so the model is a distribution over the whole vocabulary while its matrices have a fixed size. Counts
-beyond the bounded number that is broadcast, and those of very long words, stay in a table and are joined.
+Tokens are the words of a text, with A to Z in lower case, and one end. Every token of the training texts
+has its own count in every state, however rare or long it is. Those counts are a table that grows with the
+corpus and is joined with it in each pass. Only the counts of states and transitions reach the driver.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.batches import Words, chunks, lists, offsets_from, pack, per_text, records
+from almoner.llm.batches import Words, lists, mix, offsets_from
 from almoner.llm.corpus import whole_text
-from almoner.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkovModel
-from almoner.llm.vocabulary import count_words, most_frequent
-from almoner.operators.skew import salted_join
-from almoner.runtime.staging import staged
+from almoner.llm.hidden_markov import HiddenMarkovModel
+from almoner.llm.vocabulary import count_words
+from almoner.llm.word_blocks import (
+    ADDITIONS_SCHEMA,
+    SUM_TYPE,
+    SUMS_SCHEMA,
+    Block,
+    BlockedCorpus,
+    add_up,
+    additions,
+    checksums,
+    sums_row,
+)
+from almoner.runtime.staging import Scratch, releasing_shuffles, shuffle_partitions, staged
 
-END, RARE, FIRST_WORD = 0, 1, 2
+# No word is empty, so this cannot be mistaken for one.
+END = ""
 ADDED_COUNT = 0.5
-MIN_SYMBOL_COUNT = 3
+ADDED_MOVES = 0.05
+COUNT_TYPE = np.dtype("<i8")
 
-# A weight is a sum of log10(count + ADDED_COUNT). The words in ``unlisted`` are in no weight and not in n_known yet.
-ENCODED_SCHEMA = (
-    "symbols binary, n_tokens bigint, n_known bigint, n_rare bigint, "
-    "symbol_weight double, rare_weight double, unlisted array<binary>"
-)
+# States start out as lasting regimes, such as a language or a genre, with randomly tilted word frequencies.
+INITIAL_STAY = 0.99
+INITIAL_TILT = 3.5
 
 
 @dataclass(frozen=True)
 class MarkovTraining:
-    """``iterations`` passes of Baum-Welch over all training texts fit ``states`` states to ``max_symbols`` words.
+    """``iterations`` passes of Baum-Welch over all training texts fit ``states`` states.
 
-    The counts of at most ``max_listed_words`` words are broadcast, which affects speed and no result.
+    The table of words has about ``stripe_words`` of them in a row, which affects speed and no result.
     """
 
     states: int = 8
     iterations: int = 5
-    max_symbols: int = 2**15
-    max_listed_words: int = 2**18
+    stripe_words: int = 2**17
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.max_symbols <= min(self.max_listed_words, np.iinfo(SYMBOL_TYPE).max - FIRST_WORD):
-            raise ValueError("max_symbols must be positive, fit in 16 bits and not exceed max_listed_words")
+        if min(self.states, self.stripe_words) < 1 or self.iterations < 0:
+            raise ValueError("states and stripe_words must be positive, and iterations not negative")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent training ``words`` with their ``counts``, the first ``symbols`` of which are symbols."""
+    """All ``distinct`` training tokens, ``tokens`` in all: a ``table`` of ``stripes`` with words and counts."""
 
-    words: pa.Array
-    counts: np.ndarray
-    symbols: int
-    texts: int
-    total_words: int
-    distinct_words: int
+    table: DataFrame
+    stripes: int
+    tokens: int
+    distinct: int
 
     @classmethod
-    def of(cls, counts: DataFrame, texts: int, training: MarkovTraining) -> "Vocabulary":
-        total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-        listed = most_frequent(counts, training.max_listed_words)
-        frequencies = listed["count"].to_numpy()
-        too_rare = frequencies[training.max_symbols] if len(frequencies) > training.max_symbols else 0
-        symbols = int(np.count_nonzero(frequencies > max(too_rare, MIN_SYMBOL_COUNT - 1)))
-        return cls(listed["word"].combine_chunks().cast(pa.binary()), frequencies, symbols, texts, total or 0, distinct)
+    def of(cls, documents: DataFrame, stripe_words: int) -> "Vocabulary":
+        def listed(stripe: pa.Table) -> pa.Table:
+            words = lists(stripe["word"].combine_chunks(), offsets_from([len(stripe)]))
+            counts = stripe["count"].to_numpy().astype(COUNT_TYPE).tobytes()
+            return pa.table({"stripe": stripe["stripe"][:1], "words": words, "counts": [counts]})
 
-    @property
-    def tokens(self) -> int:
-        return self.total_words + self.texts
+        with Scratch() as scratch:
+            counts = count_words(documents, _tokens, scratch)
+            tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
+            stripes = distinct // stripe_words + 1
+            dealt = counts.withColumn("stripe", (F.crc32("word") % stripes).cast("int")).groupBy("stripe")
+            table = staged(dealt.applyInArrow(listed, "stripe int, words array<binary>, counts binary"))
+        return cls(table, stripes, tokens or 0, distinct)
 
-    @property
-    def symbol_counts(self) -> np.ndarray:
-        own = self.counts[: self.symbols]
-        return np.concatenate([[self.texts, self.total_words - own.sum()], own])
 
-    @property
-    def log10_total(self) -> float:
-        """What the smoothed counts of all tokens, and of one unknown word, add up to."""
-        return math.log10(self.tokens + ADDED_COUNT * (self.distinct_words + (self.texts > 0) + 1))
+@dataclass(frozen=True)
+class Chain:
+    """The part of a model whose size is fixed: how states start and follow, and how many tokens each has ``emitted``.
+
+    ``outcomes`` counts the distinct training tokens, and one more for any unknown word.
+    """
+
+    initial: np.ndarray
+    transitions: np.ndarray
+    emitted: np.ndarray
+    outcomes: int
 
     @property
-    def log10_rare_total(self) -> float:
-        """The same for the words that are no symbols."""
-        return math.log10(self.symbol_counts[RARE] + ADDED_COUNT * (self.distinct_words - self.symbols + 1))
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text as a record of the ``ENCODED_SCHEMA``."""
-        words = _lower_words(texts)
-        distinct = words.distinct.cast(pa.binary())
-        rank = pc.index_in(distinct, self.words).fill_null(len(self.words)).to_numpy()[words.numbers]
-        weights = np.append(np.log10(self.counts + ADDED_COUNT), 0.0)[rank]
-        is_rare, is_unlisted = rank >= self.symbols, rank == len(self.words)
-        symbols = np.full(len(rank) + len(texts), END, SYMBOL_TYPE)
-        symbols[np.arange(len(rank)) + words.owner] = np.where(is_rare, RARE, rank + FIRST_WORD)
-        unlisted_offsets = offsets_from(is_unlisted)[words.offsets]
-        return records(
-            symbols=pack(symbols, offsets_from(words.counts + 1)),
-            n_tokens=words.counts + 1,
-            n_known=words.counts - np.diff(unlisted_offsets) + (self.texts > 0),
-            n_rare=words.sums(is_rare).astype(np.int64),
-            symbol_weight=words.sums(weights * ~is_rare) + math.log10(self.texts + ADDED_COUNT),
-            rare_weight=words.sums(weights * is_rare),
-            unlisted=lists(distinct.take(words.numbers[is_unlisted]), unlisted_offsets),
-        )
+    def sums_type(self) -> np.dtype:
+        return np.dtype((SUM_TYPE, self.initial.shape))
+
+    def over(self, block: Block) -> HiddenMarkovModel:
+        """The model over a block's words. States divide each word's ``ADDED_COUNT`` as they divide all tokens."""
+        added = ADDED_COUNT * _shares(self.emitted)[:, None]
+        emissions = np.array(block.values("sums", self.sums_type).T, np.float64, order="C")
+        emissions += added
+        emissions /= self.emitted[:, None] + added * self.outcomes
+        return HiddenMarkovModel(self.initial, self.transitions, emissions)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the table of all word ``counts``, its frequent part and the hidden Markov ``chain``."""
+    """A trained model. ``emissions`` has the stripes of the vocabulary, with each word's count in each state."""
 
-    counts: DataFrame
     vocabulary: Vocabulary
-    chain: HiddenMarkovModel
+    emissions: DataFrame
+    chain: Chain
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Scores of further documents, with the columns that ``train_and_score`` gives."""
-        return _scores(_encode(documents, F.lit(True), self.vocabulary), self)
+        return _scores(_blocked(documents, F.lit(True), self.vocabulary), self)
 
 
 def train_and_score(
@@ -132,77 +129,109 @@ def train_and_score(
 
     The scores have ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, and two log10 probabilities of the whole text: ``base_score`` by token counts alone,
-    each raised by a half, and ``score`` by the hidden Markov model.
+    each raised by a half, and ``score`` by the hidden Markov model. Expected counts travel with seven
+    digits, so the division of the input can change a score from about its seventh digit on.
 
-    A null or empty text is one end token. Repeated rows count as often as they occur. Without training
-    texts all scores are still finite.
+    A null or empty text is one end token. A very long text costs little more than as many words in short
+    ones. Repeated rows count as often as they occur. Without training texts all scores are still finite.
     """
-    held_out = F.coalesce(held_out, F.lit(False))
-    learned_from = documents.filter(~held_out)
-    counts = count_words(learned_from, _lower_words)
-    vocabulary = Vocabulary.of(counts, learned_from.count(), training)
-    encoded = _encode(documents, held_out, vocabulary)
-    chain = HiddenMarkovModel.random(vocabulary.symbol_counts, training.states, training.seed)
-    for _ in range(training.iterations):
-        chain = HiddenMarkovModel.from_counts(_expected_counts(encoded.filter("NOT held_out"), chain))
-    model = LanguageModel(counts, vocabulary, chain)
-    return model, _scores(encoded, model)
-
-
-def _lower_words(texts: pa.Array) -> Words:
-    return Words.split(pc.ascii_lower(texts))
-
-
-def _encode(documents: DataFrame, held_out: Column, vocabulary: Vocabulary) -> DataFrame:
-    """The documents as symbols, stored for repeated passes, with similar lengths side by side."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    encode = per_text(documents.sparkSession, lambda texts: shared.value.encode(texts), ENCODED_SCHEMA)
-    encoded = documents.select("doc_id", held_out.alias("held_out"), encode(whole_text()).alias("encoded"))
-    ordered = encoded.select("doc_id", "held_out", "encoded.*").sortWithinPartitions("n_tokens")
-    return staged(ordered.withColumn("row", F.monotonically_increasing_id()))
-
-
-def _expected_counts(encoded: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
-    """One expectation step. Each task sums its own counts, and Spark sums the tasks' row by row."""
-    shared = encoded.sparkSession.sparkContext.broadcast(chain)
-    states = [f"state_{state}" for state in range(len(chain.initial))]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shared.value.count_shape)
-        for batch in batches:
-            for sequences in chunks(batch["symbols"]):
-                counts += shared.value.expected_counts(sequences)
-        used = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([used, *counts[used].T], names=["entry", *states])
-
-    schema = ", ".join(["entry bigint", *(f"{state} double" for state in states)])
-    summed = encoded.select("symbols").mapInArrow(count, schema).groupBy("entry").sum(*states).toArrow()
-    shared.unpersist()
-    counts = np.zeros(chain.count_shape)
-    counts[summed["entry"].to_numpy()] = np.column_stack(summed.columns[1:])
-    return counts
-
-
-def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    unlisted = encoded.select("row", F.explode("unlisted").alias("word"))
-    looked_up = salted_join(unlisted, model.counts, ["word"], ["row"], "left").groupBy("row")
-    looked_up = looked_up.agg(
-        F.count("count").alias("unlisted_known"),
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + ADDED_COUNT)).alias("unlisted_weight"),
-    )
-
-    shared = encoded.sparkSession.sparkContext.broadcast(model.chain)
-    forward = per_text(encoded.sparkSession, lambda part: pa.array(shared.value.log10_likelihoods(part)), "double")
-    scored = encoded.withColumn("symbol_score", forward("symbols")).drop("symbols", "unlisted")
-
-    vocabulary = model.vocabulary
-    rare_weight = F.col("rare_weight") + F.coalesce("unlisted_weight", F.lit(0.0))
-    return scored.join(looked_up, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("unlisted_known", F.lit(0))).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("symbol_weight") + rare_weight - F.col("n_tokens") * vocabulary.log10_total).alias("base_score"),
-        (F.col("symbol_score") + rare_weight - F.col("n_rare") * vocabulary.log10_rare_total).alias("score"),
-    )
+    spark, held_out = documents.sparkSession, F.coalesce(held_out, F.lit(False))
+    with releasing_shuffles(spark):
+        vocabulary = Vocabulary.of(documents.filter(~held_out), training.stripe_words)
+        corpus = _blocked(documents, held_out, vocabulary)
+        model = _train(corpus, vocabulary, training)
+    return model, _scores(corpus, model)
+
+
+def initial_shares(words: pa.Array, training: MarkovTraining) -> np.ndarray:
+    """How each word's occurrences are dealt to the states before training. It depends on the word and the seed."""
+    salts = np.random.default_rng(training.seed).integers(2**63, size=training.states, dtype=np.uint64)
+    tilts = np.exp(INITIAL_TILT * (mix(checksums(words).astype(np.uint64)[:, None] + salts) / 2.0**64))
+    return tilts / tilts.sum(axis=1, keepdims=True)
+
+
+def _tokens(texts: pa.Array) -> Words:
+    words = Words.split(pc.ascii_lower(texts))
+    numbers = np.insert(words.numbers, words.offsets[1:], len(words.distinct))
+    return Words(pa.concat_arrays([words.distinct, pa.array([END])]), numbers, offsets_from(words.counts + 1))
+
+
+def _blocked(documents: DataFrame, held_out: Column, vocabulary: Vocabulary) -> BlockedCorpus:
+    rows = documents.select("doc_id", held_out.alias("held_out"), whole_text().alias("text"))
+    return BlockedCorpus.of(rows, _tokens, vocabulary.table, vocabulary.stripes)
+
+
+def _train(corpus: BlockedCorpus, vocabulary: Vocabulary, training: MarkovTraining) -> LanguageModel:
+    """Baum-Welch. The blocks are shuffled once and cached; a lost part of the cache is read again from storage."""
+    states, passes = training.states, Scratch()
+    emissions = passes.replace(_initial_emissions(vocabulary, training))
+    transitions = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
+    chain = Chain(np.full(states, 1 / states), transitions, _totals(emissions, states)[-1], vocabulary.distinct + 1)
+
+    blocks = corpus.blocks.repartition(shuffle_partitions(emissions.sparkSession), "block")
+    placed = replace(corpus, blocks=blocks.sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY))
+    try:
+        for _ in range(training.iterations):
+            emissions = passes.replace(_expected_counts(placed, emissions, chain))
+            totals = _totals(emissions, states)
+            chain = replace(chain, initial=_shares(totals[0]), transitions=_shares(totals[1:-1]), emitted=totals[-1])
+    finally:
+        placed.blocks.unpersist()
+    return LanguageModel(vocabulary, emissions.filter("stripe >= 0"), chain)
+
+
+def _initial_emissions(vocabulary: Vocabulary, training: MarkovTraining) -> DataFrame:
+    def deal(stripe: pa.Table) -> pa.Table:
+        counts = np.frombuffer(stripe["counts"][0].as_py(), COUNT_TYPE)
+        dealt = counts[:, None] * initial_shares(stripe["words"][0].values, training)
+        return pa.table(sums_row(stripe["stripe"][0].as_py(), dealt))
+
+    return vocabulary.table.groupBy("stripe").applyInArrow(deal, SUMS_SCHEMA)
+
+
+def _expected_counts(corpus: BlockedCorpus, emissions: DataFrame, chain: Chain) -> DataFrame:
+    """One expectation step. Negative stripes hold the counts of first states, and then of each state's successors."""
+    states = len(chain.initial)
+
+    def count(block: Block) -> pa.Table:
+        trains = ~block.rows.field("held_out").to_numpy(zero_copy_only=False)
+        sequences = block.tokens[np.repeat(trains, block.lengths)], offsets_from(block.lengths[trains])
+        firsts, moves, emitted = chain.over(block).expected_counts(*sequences)
+        stripes = np.arange(-states - 1, 0, dtype=np.int32)
+        of_states = additions(stripes, np.zeros_like(stripes), np.vstack([firsts, moves]), np.arange(states + 2))
+        return pa.concat_tables([of_states, block.additions(emitted.T)])
+
+    return add_up(corpus.apply(emissions, {"sums": chain.sums_type}, count, ADDITIONS_SCHEMA), states)
+
+
+def _totals(counts: DataFrame, states: int) -> np.ndarray:
+    """A row for each negative stripe, and a last one for all words."""
+    sums = counts.groupBy(F.least("stripe", F.lit(0))).agg(*(F.sum(F.col("totals")[state]) for state in range(states)))
+    totals = np.zeros((states + 2, states))
+    for stripe, *by_state in sums.collect():
+        totals[stripe - 1] = by_state
+    return totals
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return (counts + ADDED_MOVES) / np.sum(counts + ADDED_MOVES, axis=-1, keepdims=True)
+
+
+def _scores(corpus: BlockedCorpus, model: LanguageModel) -> DataFrame:
+    chain, tokens = model.chain, model.vocabulary.tokens
+
+    def score(block: Block) -> pa.Table:
+        counts, offsets = block.values("counts", COUNT_TYPE), offsets_from(block.lengths)
+        weights = np.log10((counts + ADDED_COUNT) / (tokens + ADDED_COUNT * chain.outcomes))
+        scores = {
+            "n_known": np.add.reduceat((counts > 0)[block.tokens], offsets[:-1], dtype=np.int64),
+            "train_tokens": np.full(len(block.rows), tokens, np.int64),
+            "base_score": np.add.reduceat(weights[block.tokens], offsets[:-1]),
+            "score": chain.over(block).log10_likelihoods(block.tokens, offsets),
+        }
+        return pa.table(dict(zip(block.rows.type.names, block.rows.flatten())) | scores)
+
+    own = ", ".join(field.simpleString() for field in corpus.blocks.schema["rows"].dataType.elementType)
+    schema = f"struct<{own}, n_known: bigint, train_tokens: bigint, base_score: double, score: double>"
+    table = model.vocabulary.table.join(model.emissions.hint("merge"), "stripe")
+    return corpus.apply(table, {"sums": chain.sums_type, "counts": COUNT_TYPE}, score, schema)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from almoner.llm.batches import Words, chunks, prepare_workers
 from almoner.llm.corpus import whole_text
-from almoner.runtime.staging import staged
+from almoner.runtime.staging import Scratch
 
 MAX_WORD_BYTES = 64
 
 
-def count_words(documents: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
+def count_words(documents: DataFrame, split: Callable[[pa.Array], Words], scratch: Scratch | None = None) -> DataFrame:
     """A stored table of every ``word`` (as bytes) and its ``count``. Tasks add up their own counts before a shuffle."""
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -24,7 +24,7 @@ def count_words(documents: DataFrame, split: Callable[[pa.Array], Words]) -> Dat
 
     prepare_workers(documents.sparkSession)
     partial = documents.select(whole_text().alias("text")).mapInArrow(count_chunks, "word binary, count bigint")
-    return staged(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    return (scratch or Scratch()).stage(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
 def most_frequent(counts: DataFrame, bound: int) -> pa.Table:

@@ -1,4 +1,4 @@
-"""The recursions equal sums over all paths, and the scores equal a plain calculation."""
+"""The recursions equal sums over all paths, and training and scores equal a textbook model of the whole vocabulary."""
 
 import math
 import zlib
@@ -10,72 +10,140 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.llm import hidden_markov, word_blocks
+from almoner.llm.batches import offsets_from
 from almoner.llm.corpus import in_fold
-from almoner.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkovModel
+from almoner.llm.hidden_markov import HiddenMarkovModel
 from almoner.llm.jobs import language_model_scores
-from almoner.llm.language_model import END, FIRST_WORD, RARE, MarkovTraining, train_and_score
+from almoner.llm.language_model import END, INITIAL_STAY, MarkovTraining, initial_shares, train_and_score
 from tests.llm.corpora import corpus, words_of
 
-# So few words are broadcast that most counts come from the join.
-SMALL = MarkovTraining(states=3, iterations=1, max_symbols=20, max_listed_words=200)
+SMALL = MarkovTraining(states=3, iterations=2, stripe_words=1000)
 
 
-def packed(sequences) -> pa.Array:
-    return pa.array([np.array(sequence, SYMBOL_TYPE).tobytes() for sequence in sequences])
+def laid_out(sequences) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(sequences), offsets_from(list(map(len, sequences)))
 
 
-def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
-    draw = np.random.default_rng(0)
-    chain = HiddenMarkovModel(draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.dirichlet([1] * 4, 3).T)
-    sequences = [[1, 2], [0], [3, 3, 1, 0, 2], [2, 1], [0, 1, 2]]
-    likelihoods, counts = [], np.zeros(chain.count_shape)
+def random_model(states: int, symbols: int) -> HiddenMarkovModel:
+    draw = np.random.default_rng(0).dirichlet
+    return HiddenMarkovModel(draw([1] * states), draw([1] * states, states), draw([1] * symbols, states))
+
+
+def textbook_forward(model: HiddenMarkovModel, sequence) -> tuple[list, list]:
+    beliefs, scales, predicted = [], [], model.initial
+    for symbol in sequence:
+        joint = predicted * model.emissions[:, symbol]
+        scales.append(joint.sum())
+        beliefs.append(joint / scales[-1])
+        predicted = beliefs[-1] @ model.transitions
+    return beliefs, scales
+
+
+def textbook_counts(model: HiddenMarkovModel, sequences) -> tuple[np.ndarray, ...]:
+    firsts, moves, emitted = map(np.zeros_like, (model.initial, model.transitions, model.emissions))
+    for sequence in sequences:
+        (beliefs, scales), backward = textbook_forward(model, sequence), np.ones(len(firsts))
+        for t in reversed(range(len(sequence))):
+            emitted[:, sequence[t]] += beliefs[t] * backward
+            if t:
+                evidence = model.emissions[:, sequence[t]] * backward / scales[t]
+                moves += beliefs[t - 1][:, None] * model.transitions * evidence
+                backward = model.transitions @ evidence
+        firsts += beliefs[0] * backward
+    return firsts, moves, emitted
+
+
+def textbook_training(texts: list[list[str]], counts: Counter, training: MarkovTraining) -> HiddenMarkovModel:
+    """A dense model with a column for each word of ``counts``, and a last one for unknown words."""
+
+    def shares(values: np.ndarray, added) -> np.ndarray:
+        return (values + added) / (values + added).sum(axis=-1, keepdims=True)
+
+    def emissions(emitted: np.ndarray) -> np.ndarray:
+        return shares(emitted, 0.5 * shares(emitted.sum(axis=1), 0.05)[:, None])
+
+    states, symbols = training.states, {word: i for i, word in enumerate(counts)}
+    dealt = initial_shares(pa.array([*counts, "unknown"]), training).T * [*counts.values(), 0]
+    staying = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
+    model = HiddenMarkovModel(np.full(states, 1 / states), staying, emissions(dealt))
+    for _ in range(training.iterations):
+        firsts, moves, emitted = textbook_counts(model, [[symbols[word] for word in text] for text in texts])
+        model = HiddenMarkovModel(shares(firsts, 0.05), shares(moves, 0.05), emissions(emitted))
+    return model
+
+
+@pytest.mark.parametrize("segment", [1, 2, 64])
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(monkeypatch, segment):
+    monkeypatch.setattr(hidden_markov, "MIN_SEGMENT", segment)
+    monkeypatch.setattr(hidden_markov, "SYMBOLS_PER_CHUNK", 9)
+    model, sequences = random_model(3, 4), [[1, 2], [0], [3, 3, 1, 0, 2], [2, 1], [0, 1, 2]]
+    likelihoods, firsts, moves, emitted = [], np.zeros(3), np.zeros((3, 3)), np.zeros((3, 4))
     for sequence in sequences:
         paths = {
-            path: chain.initial[path[0]]
-            * math.prod(chain.transitions[step] for step in pairwise(path))
-            * math.prod(chain.emissions[step] for step in zip(sequence, path))
+            path: model.initial[path[0]]
+            * math.prod(model.transitions[step] for step in pairwise(path))
+            * math.prod(model.emissions[step] for step in zip(path, sequence))
             for path in product(range(3), repeat=len(sequence))
         }
         likelihoods.append(sum(paths.values()))
         for path, probability in paths.items():
-            moves = [(1 + state, following) for state, following in pairwise(path)]
-            emitted = [(4 + symbol, state) for symbol, state in zip(sequence, path)]
-            for cell in [(0, path[0]), *moves, *emitted]:
-                counts[cell] += probability / likelihoods[-1]
-    np.testing.assert_allclose(chain.log10_likelihoods(packed(sequences)), np.log10(likelihoods))
-    np.testing.assert_allclose(chain.expected_counts(packed(sequences)), counts)
-
-
-def test_scores_equal_a_plain_calculation(documents):
-    model, scores = train_and_score(documents, in_fold(5, 1), SMALL)
+            for counts, cells in ((firsts, path[:1]), (moves, pairwise(path)), (emitted, zip(path, sequence))):
+                for cell in cells:
+                    counts[cell] += probability / likelihoods[-1]
+    np.testing.assert_allclose(model.log10_likelihoods(*laid_out(sequences)), np.log10(likelihoods))
+    for found, wanted in zip(model.expected_counts(*laid_out(sequences)), (firsts, moves, emitted), strict=True):
+        np.testing.assert_allclose(found, wanted)
+
+
+def test_a_long_sequence_of_improbable_symbols_is_exact_and_takes_few_steps(monkeypatch):
+    steps, every_step = [], hidden_markov._Lattice.steps
+    monkeypatch.setattr(hidden_markov._Lattice, "steps", lambda own: steps.append(len(own.starts)) or every_step(own))
+    drawn = random_model(4, 50)
+    model = HiddenMarkovModel(drawn.initial, 0.999 * np.eye(4) + 0.001 * drawn.transitions, drawn.emissions * 1e-20)
+    sequences = [np.random.default_rng(size).integers(50, size=size) for size in (3, 40_000, 70, 1)]
+    wanted = [np.log10(textbook_forward(model, sequence)[1]).sum() for sequence in sequences]
+    np.testing.assert_allclose(model.log10_likelihoods(*laid_out(sequences)), wanted, rtol=1e-12)
+    for found, counts in zip(model.expected_counts(*laid_out(sequences)), textbook_counts(model, sequences)):
+        np.testing.assert_allclose(found, counts, rtol=1e-9)
+    assert max(steps) < 100
+
+
+def test_scores_equal_those_of_a_textbook_model_of_the_whole_vocabulary(documents, many_partitions, monkeypatch):
+    monkeypatch.setattr(word_blocks, "WORDS_PER_GROUP", 500)
+    _, scores = train_and_score(documents.repartition(5), in_fold(5, 1), SMALL)
     rows = [
-        (i, i is not None and zlib.crc32(str(i).encode()) % 5 == 1, [*words_of(text), None])
+        (i, i is not None and zlib.crc32(str(i).encode()) % 5 == 1, [*words_of(text), END])
         for i, text in documents.select("doc_id", "text").collect()
     ]
-    counts = Counter(token for _, held_out, tokens in rows if not held_out for token in tokens)
-    frequent = model.vocabulary.words[: model.vocabulary.symbols].to_pylist()
-    symbols = {word.decode(): FIRST_WORD + i for i, word in enumerate(frequent)} | {None: END}
-    rare = [count for token, count in counts.items() if token not in symbols]
-    all_total, rare_total = counts.total() + 0.5 * (len(counts) + 1), sum(rare) + 0.5 * (len(rare) + 1)
-
-    def plain_scores(tokens: list) -> tuple[float, float]:
-        base, score, belief = 0.0, 0.0, model.chain.initial
-        for token in tokens:
-            joint = belief * model.chain.emissions[symbols.get(token, RARE)]
-            score += math.log10(joint.sum() * (1 if token in symbols else (counts[token] + 0.5) / rare_total))
-            base += math.log10((counts[token] + 0.5) / all_total)
-            belief = joint / joint.sum() @ model.chain.transitions
-        return base, score
+    texts = [tokens for _, held_out, tokens in rows if not held_out]
+    counts = Counter(token for tokens in texts for token in tokens)
+    model, symbols = textbook_training(texts, counts, SMALL), {word: i for i, word in enumerate(counts)}
+    all_tokens = counts.total()
+
+    def plain_scores(tokens: list[str]) -> tuple[float, float]:
+        base = sum(math.log10((counts[token] + 0.5) / (all_tokens + 0.5 * (len(counts) + 1))) for token in tokens)
+        return base, np.log10(textbook_forward(model, [symbols.get(token, -1) for token in tokens])[1]).sum()
 
     def order(row) -> tuple:
         return repr(tuple(row[:5])), row[5]
 
     expected = [
-        (i, held_out, len(tokens), sum(token in counts for token in tokens), counts.total(), *plain_scores(tokens))
+        (i, held_out, len(tokens), sum(token in counts for token in tokens), all_tokens, *plain_scores(tokens))
         for i, held_out, tokens in rows
     ]
     for found, wanted in zip(sorted(scores.collect(), key=order), sorted(expected, key=order), strict=True):
-        assert found[:5] == wanted[:5] and found[5:] == pytest.approx(wanted[5:], rel=1e-9)
+        assert found[:5] == wanted[:5] and found.base_score == pytest.approx(wanted[5], rel=1e-9)
+        assert found.score == pytest.approx(wanted[6], rel=1e-7)
+
+
+def test_the_division_into_blocks_and_stripes_changes_no_score(ordinary):
+    def scores(partitions: int, stripe_words: int) -> list[float]:
+        training = MarkovTraining(iterations=2, stripe_words=stripe_words)
+        _, scored = train_and_score(ordinary.repartition(partitions), in_fold(5, 1), training)
+        return [row.score for row in sorted(scored.collect())]
+
+    assert scores(7, 2000) == pytest.approx(scores(1, 10**9), rel=1e-7)
 
 
 def test_hidden_states_predict_held_out_text_better_than_word_counts(spark, small):
@@ -84,16 +152,22 @@ def test_hidden_states_predict_held_out_text_better_than_word_counts(spark, smal
     assert (score - base) / tokens > 0.2
 
 
-def test_a_trained_model_prefers_a_text_that_stays_in_one_language(spark, many_partitions):
+def test_a_trained_model_prefers_a_text_that_stays_in_one_language_even_by_its_rarest_words(spark, many_partitions):
     english, french = "the of and to " * 10, "le de et à " * 10
-    model, _ = train_and_score(corpus(spark, enumerate([english, french] * 200)), F.lit(False))
-    mixed = "the le of de and et to à " * 10
-    steady, jumbled = model.score(corpus(spark, enumerate([english + french, mixed]))).orderBy("doc_id").collect()
+    texts = [english, french] * 200 + [f"{english} hedgehog {english}", f"{french} hérisson {french}"]
+    model, _ = train_and_score(corpus(spark, enumerate(texts)), F.lit(False))
+    probes = [english + french, "the le of de and et to à " * 10, f"{french} hérisson", f"{french} hedgehog"]
+    steady, jumbled, native, foreign = model.score(corpus(spark, enumerate(probes))).orderBy("doc_id").collect()
     assert steady.base_score == pytest.approx(jumbled.base_score) and steady.score > jumbled.score + 10
+    assert native.base_score == pytest.approx(foreign.base_score) and native.score > foreign.score + 0.5
+
+
+def test_a_very_long_word_is_a_word_like_any_other_and_one_state_is_the_base_model(spark):
+    documents = corpus(spark, enumerate([f"see {'x' * 100_000}"] * 4))
+    for row in train_and_score(documents, F.lit(False), MarkovTraining(states=1, iterations=1))[1].collect():
+        assert row.n_known == 3 and [row.base_score, row.score] == pytest.approx([3 * math.log10(4.5 / 14)] * 2)
 
 
-def test_a_frequent_but_very_long_word_is_counted_without_being_broadcast(spark):
-    model, scores = train_and_score(corpus(spark, enumerate([f"see {'x' * 100_000}"] * 4)), F.lit(False), SMALL)
-    assert model.vocabulary.words.to_pylist() == [b"see"]
-    for row in scores.collect():
-        assert row.n_known == 3 and row.base_score == pytest.approx(3 * math.log10(4.5 / 14))
+def test_without_training_texts_every_token_is_the_one_unknown_word(spark):
+    _, scores = train_and_score(corpus(spark, [(1, "a b"), (2, None)]), F.lit(True), SMALL)
+    assert [row[2:] for row in sorted(scores.collect())] == [pytest.approx((n, 0, 0, 0, 0)) for n in (3, 1)]
