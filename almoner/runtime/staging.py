@@ -55,6 +55,12 @@ def staged(rows: DataFrame) -> DataFrame:
     return Scratch().stage(rows)
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written as a Parquet table where there is nothing yet, and read again."""
+    rows.write.options(**WRITER_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """Staged tables that need not last as long as the application. Leaving a ``with`` block releases them."""
 
@@ -66,8 +72,7 @@ class Scratch:
         spark = rows.sparkSession
         folder = ScratchFolder(spark, shared_folder(spark))
         self._folders.append(folder)
-        rows.write.options(**WRITER_OPTIONS).parquet(f"{folder.path}/rows")
-        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        return written(rows, f"{folder.path}/rows")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Stage the next state of a loop, and then release the earlier ones, which ``rows`` may still read."""
