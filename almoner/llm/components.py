@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.skew import salted_join
 from almoner.runtime.shipping import ship_package
-from almoner.runtime.staging import staged
+from almoner.runtime.staging import Scratch
 
 LINK_SCHEMA = "node bigint, root bigint"
 LINKS_PER_TASK = 1_000_000
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     stars, and then each link moves to the lowest neighbours of its ends, which halves every chain.
     """
     ship_package(links.sparkSession)
-    links = staged(links)
+    passes = Scratch()
+    links = passes.stage(links)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -36,10 +37,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     while True:
         tasks = links.count() // links_per_task + 1
-        stars = staged(links.select("node", "root").coalesce(tasks).mapInArrow(contract, LINK_SCHEMA))
+        stars = passes.replace(links.select("node", "root").coalesce(tasks).mapInArrow(contract, LINK_SCHEMA))
         lowest = stars.groupBy("node").agg(F.min("root").alias("parent"))
         above = salted_join(stars, lowest.toDF("root", "above_root"), ["root"], ["node"], "left")
-        links = staged(
+        links = passes.replace(
             above.join(lowest, "node")
             .selectExpr(
                 "if(root = parent, node, parent) AS node",

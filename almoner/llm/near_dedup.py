@@ -1,85 +1,75 @@
 """Grouping documents that are near copies of each other.
 
 Equal texts are first reduced to one. MinHash bands put similar texts into common buckets, odd
-sketches turn away the candidates that are clearly too different, and full sets confirm the others.
+sketches turn away the candidates that are too different, and full sets confirm the others.
 
 All pairs of a bucket are never listed, because one group of near copies can be a third of the corpus.
 Instead, each text first tries the leaders of its buckets, which joins such a group in linear work.
-Then, in buckets that still hold several classes, every pair across classes is examined, in tiles
-of bounded size that return only spanning links. So no candidate is capped or skipped.
+A bucket that is still crowded with other classes, as by the pages of one template, is taken apart by
+an exact filter on its texts' rarest shingles. Then every pair that remains across classes is examined,
+in tiles of bounded size that return only spanning links. So no candidate is capped or skipped.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
-from almoner.llm.batches import lists, offsets_from, offsets_of, owners, per_text, slices_by_cost
-from almoner.llm.components import LINK_SCHEMA, connected_components, smallest_reachable, spanning_stars
+from almoner.functions.draws import uniform
+from almoner.llm.batches import per_text
+from almoner.llm.components import LINK_SCHEMA, connected_components, spanning_stars
 from almoner.llm.corpus import boxed, content_hash, document_key, whole_text
+from almoner.llm.prefix_filter import prefix_buckets, reach
 from almoner.llm.sketches import SIGNATURE_SCHEMA, Similarity
+from almoner.llm.tiles import BYTES_PER_TEXT, close_groups, in_blocks
+from almoner.operators.keys import first_per_key
 from almoner.operators.skew import salted_join
-from almoner.runtime.staging import broadcast_if_small, staged
+from almoner.runtime.staging import Scratch, broadcast_if_small, releasing_shuffles, staged
 
 LEADERS_TRIED = 2
-PAIRS_PER_STEP = 2**18
 
-# A tile is two blocks of about this many texts. A long text counts once for every SHINGLES_PER_TEXT shingles.
-TEXTS_PER_BLOCK = 256
-SHINGLES_PER_TEXT = 1024
 
-
-def near_duplicate_classes(
-    documents: DataFrame, similarity: Similarity = Similarity(), link_blanks: bool = False
-) -> DataFrame:
-    """Per row: ``document`` (its key), ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are runs of characters other than ASCII white space, with A to Z in lower case. A text with
     fewer words than a shingle is one shingle. ``component_id`` is the smallest ``doc_id`` that can be
     reached over confirmed links, and the document with that id is ``kept``.
 
-    A text without words, or a null one, is linked with nothing, or by ``link_blanks`` with its exact
-    copies. Repeated rows get the same result. Rows are linked by their texts alone, also if their ids are
-    shared or null; a class in which every id is null has a null ``component_id``, and its rows are kept.
+    A text without words, or a null one, is linked with nothing. Repeated rows get the same result. Rows
+    are linked by their texts alone, also if their ids are shared or null; a class in which every id is
+    null has a null ``component_id``, and its rows are kept.
     """
-    sign = per_text(documents.sparkSession, similarity.signatures, SIGNATURE_SCHEMA)
-    rows = documents.select(document_key().alias("document"), whole_text().alias("text"))
-    signed = rows.select("document", content_hash(F.col("text")).alias("content"), sign("text").alias("signature"))
-    signed = staged(signed.select("document", "document.doc_id", "content", "signature.*"))
-    distinct = staged(
-        signed.filter((F.col("n_shingles") > 0) | link_blanks)
-        .groupBy("content")
-        .agg(
-            *(F.min(name).alias(name) for name in ("document", "doc_id")),
-            *(F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch")),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
-    rooted = distinct.join(_components(rows, distinct, similarity), "node", "left")
-    rooted = staged(rooted.select("content", "doc_id", F.coalesce("root", "node").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    classes = salted_join(rooted, smallest, ["root"], ["content"]).select("content", "component_id")
+    rows = documents.select(document_key().alias("key"), whole_text().alias("text"))
+    rooted = _classes(rows, similarity, link_blanks=False)
+    smallest = rooted.groupBy("root").agg(F.min("key.doc_id").alias("smallest"))
     return (
-        salted_join(signed, classes, ["content"], ["document"], "left")
-        .select("document", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        salted_join(rooted, smallest, ["root"], ["key"], "left")
+        .selectExpr("key.doc_id", "n_shingles", "coalesce(smallest, key.doc_id) AS component_id")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps. Of equal texts one stays, even if blank or of one id."""
-    verdicts = (
-        near_duplicate_classes(documents, similarity, link_blanks=True)
-        .groupBy("document")
-        .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
-    )
-    exceptions = staged(verdicts.filter("NOT kept OR copies > 1").drop("copies"))
-    rows = boxed(documents)
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), originals: DataFrame | None = None
+) -> DataFrame:
+    """One row of each class of near copies: that with the smallest id, where null comes last.
+
+    Of equal texts one stays, even if they are blank or have one id. ``originals`` are the same documents
+    before whole lines were removed from them, which can leave mere stubs of a family of copies. A document
+    then also goes if its original is a near copy, and in every class that one stays which has lost least.
+    An original counts only if it has the document's id and all its lines.
+    """
+    versions = documents.select(document_key().alias("document"), F.lit(0).alias("lost"), whole_text().alias("text"))
+    with Scratch() as scratch, releasing_shuffles(documents.sparkSession):
+        if originals is not None:
+            versions = versions.unionByName(_longer_versions(documents, originals, scratch))
+        rooted = _classes(versions.selectExpr("struct(document, lost) AS key", "text"), similarity, link_blanks=True)
+        exceptions = staged(_verdicts(rooted.select("key.*", "root"), scratch).filter("NOT kept OR is_repeated"))
+    rows, exceptions = boxed(documents), exceptions.drop("is_repeated")
     remaining = rows.join(broadcast_if_small(exceptions), "document", "left_anti")
     repeated = exceptions.filter("kept")
     if not repeated.isEmpty():
@@ -88,104 +78,109 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return remaining.select("row.*")
 
 
-def _components(rows: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` of the distinct texts that is linked to a smaller one, with the smallest as its ``root``."""
-    banded = distinct.select("node", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(*named(size="count(*)", leader="min_by(node, xxhash64(node, bucket))"))
-    members = staged(salted_join(banded, shared.filter("size > 1").drop("size"), ["bucket"], ["node"]))
+def _longer_versions(documents: DataFrame, originals: DataFrame, scratch: Scratch) -> DataFrame:
+    """The original ``text`` of each ``document`` that has ``lost`` code points. They are matched by line hashes."""
+
+    def outlined(rows: DataFrame) -> DataFrame:
+        lines = F.transform(F.array_remove(F.split(whole_text(), "\n"), ""), lambda line: F.hash(line))
+        return rows.select("doc_id", document_key(), F.length(whole_text()), lines)
+
+    before = outlined(originals).toDF("doc_id", "original", "had", "had_lines")
+    now = scratch.stage(outlined(documents).toDF("doc_id", "document", "has", "has_lines"))
+    shortened = scratch.stage(
+        salted_join(now, first_per_key(before, ["doc_id"], [F.desc("had"), "original"]), ["doc_id"], ["document"])
+        .filter("had > has AND size(array_except(has_lines, had_lines)) = 0")
+        .selectExpr("original", "document", "had - has AS lost")
+        .distinct()
+    )
+    texts = originals.select(document_key().alias("original"), "text")
+    return scratch.stage(texts.join(broadcast_if_small(shortened), "original").drop("original"))
 
-    candidates = staged(distinct.select("node", "document", "n_shingles", "sketch").join(members, "node", "left_semi"))
-    texts = rows.join(broadcast_if_small(candidates.select("document", "node")), "document")
-    texts = staged(texts.select("node", "text").dropDuplicates(["node"]))
 
-    joined = connected_components(_confirm(_leader_pairs(members, candidates, similarity), texts, similarity))
-    classed = candidates.join(joined, "node", "left").selectExpr(
-        "node", "sketch", "coalesce(root, node) AS class", f"ceil(n_shingles / {SHINGLES_PER_TEXT}) AS load"
+def _verdicts(versions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``document``, whether it ``is_repeated``, and whether it is ``kept`` as the first in all its classes."""
+    standing = named(
+        rank="struct(max(lost) AS lost, document.doc_id IS NULL AS is_nameless, document)",
+        is_repeated="count_if(lost = 0) > 1",
+        roots="collect_set(root)",
     )
-    tiles = _tiles(staged(members.select("bucket", "node").join(classed, "node")))
-    close = tiles.mapInArrow(partial(_close_groups, similarity), "nodes array<bigint>")
-    return connected_components(joined.unionByName(_confirm(close, texts, similarity)))
+    ranked = versions.groupBy("document").agg(*standing)
+    members = scratch.stage(ranked.selectExpr("document", "rank", "is_repeated", "explode(roots) AS root"))
+    firsts = members.groupBy("root").agg(F.min("rank").alias("first_rank"))
+    judged = salted_join(members, firsts, ["root"], ["document"])
+    return judged.groupBy("document", "is_repeated").agg(F.expr("bool_and(rank = first_rank) AS kept"))
+
 
+def _classes(rows: DataFrame, similarity: Similarity, link_blanks: bool) -> DataFrame:
+    """For each row of ``key`` and ``text``, stored: the key, ``n_shingles`` and a ``root`` that names its class.
 
-def _leader_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    A text without words has no root, or by ``link_blanks`` that of its exact copies.
+    """
+    sign = per_text(rows.sparkSession, similarity.signatures, SIGNATURE_SCHEMA)
+    load = F.expr(f"octet_length(text) div {BYTES_PER_TEXT} + 1 AS load")
+    with Scratch() as scratch, releasing_shuffles(rows.sparkSession):
+        signed = rows.select("key", content_hash(F.col("text")).alias("content"), load, sign("text").alias("signature"))
+        signed = scratch.stage(signed.select("key", "content", "load", "signature.*"))
+        shared = (F.first(name).alias(name) for name in ("load", "n_shingles", "buckets", "sketch", "parity"))
+        distinct = signed.filter((F.col("n_shingles") > 0) | link_blanks).groupBy("content")
+        distinct = distinct.agg(F.min("key").alias("key"), *shared).withColumn("node", F.monotonically_increasing_id())
+        distinct = scratch.stage(distinct)
+
+        roots = distinct.join(_components(rows, distinct, similarity, scratch), "node", "left")
+        roots = roots.select("content", F.coalesce("root", "node").alias("root"))
+        return staged(salted_join(signed, roots, ["content"], ["key"], "left").select("key", "n_shingles", "root"))
+
+
+def _components(rows: DataFrame, distinct: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each ``node`` of the distinct texts that is linked to a smaller one, with the smallest as its ``root``."""
+    # Every other bucket is led by its shortest text. Of the pages of a template, that is alike the most others.
+    leader = f"min_by(node, pmod(bucket, 2) * n_shingles + {uniform(0, 'leaders', 'node', 'bucket')})"
+    banded = distinct.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(*named(size="count(*)", leader=leader)).filter("size > 1").drop("size")
+    members = scratch.stage(salted_join(banded.drop("n_shingles"), shared, ["bucket"], ["node"]))
+
+    candidates = scratch.stage(distinct.drop("content", "buckets").join(members, "node", "left_semi"))
+    texts = rows.join(broadcast_if_small(candidates.select("key", "node")), "key")
+    texts = scratch.stage(texts.select("node", "text").dropDuplicates(["node"]))
+
+    joined = connected_components(_confirm(_leader_pairs(members, candidates, similarity, scratch), texts, similarity))
+    classed = candidates.join(joined, "node", "left").select(
+        "node",
+        "load",
+        "n_shingles",
+        F.coalesce("root", "node").alias("class"),
+        *named(reach=reach("n_shingles", similarity), earlier="cast(array() AS array<bigint>)"),
+    )
+    blocked = scratch.stage(in_blocks(scratch.stage(members.drop("leader").join(classed, "node"))))
+    crowded, unsettled = blocked.agg(F.count_if("is_crowded"), F.count("*")).first()
+    if not unsettled:
+        return joined
+    if crowded:
+        crowd = blocked.filter("is_crowded").select("node", "class", "load").distinct().join(texts, "node")
+        apart = in_blocks(scratch.stage(prefix_buckets(crowd, similarity, scratch)))
+        blocked = blocked.filter("NOT is_crowded").unionByName(apart)
+    links = _confirm(close_groups(blocked, candidates, similarity), texts, similarity)
+    return connected_components(joined.unionByName(links))
+
+
+def _leader_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each text paired, as ``nodes``, with those leaders of its buckets whose sketches are closest to its own."""
     sketches = candidates.select("node", "sketch")
-    pairs = staged(members.filter("node != leader").select("node", "leader").distinct().join(sketches, "node"))
+    pairs = scratch.stage(members.filter("node != leader").select("node", "leader").distinct().join(sketches, "node"))
     differing_bits = "aggregate(zip_with(sketch, leader_sketch, (a, b) -> bit_count(a ^ b)), 0, (sum, n) -> sum + n)"
-    return (
+    close = (
         salted_join(pairs, sketches.toDF("leader", "leader_sketch"), ["leader"], ["node"])
         .selectExpr("node", "leader", f"{differing_bits} AS bits")
         .filter(F.col("bits") <= similarity.max_differing_bits())
-        .withColumn("choice", F.row_number().over(Window.partitionBy("node").orderBy("bits", "leader")))
-        .filter(F.col("choice") <= LEADERS_TRIED)
-        .select(F.array("node", "leader").alias("nodes"))
     )
+    return first_per_key(close, ["node"], ["bits", "leader"], LEADERS_TRIED).selectExpr("array(node, leader) AS nodes")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Bounded lists of ``members`` in which any two texts of one bucket and different classes meet.
+def _confirm(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the full sets within each group of ``nodes``, and return links that span the alike ones.
 
-    A bucket's largest class fills the last blocks, which need not meet each other. Every other block
-    meets all blocks.
+    A group is a pair or part of a tile, so its bytes are bounded.
     """
-    classes = members.groupBy("bucket", "class").agg(F.sum("load").alias("load"))
-    buckets = (
-        classes.groupBy("bucket")
-        .agg(
-            *named(
-                main_class="max_by(class, struct(load, class))",
-                main_blocks=f"ceil(max(load) / {TEXTS_PER_BLOCK})",
-                other_blocks=f"ceil((sum(load) - max(load)) / {TEXTS_PER_BLOCK})",
-            )
-        )
-        .filter("other_blocks > 0")
-    )
-    draw = "xxhash64(bucket, node)"
-    block = f"if(class = main_class, other_blocks + pmod({draw}, main_blocks), pmod({draw}, other_blocks))"
-    partners = "sequence(0, other_blocks + if(class = main_class, 0, main_blocks) - 1)"
-    return (
-        salted_join(members, buckets, ["bucket"], ["node"])
-        .selectExpr("bucket", "node", "class", "sketch", f"{block} AS block", f"explode({partners}) AS partner")
-        .filter("block != partner")
-        .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.expr("collect_list(struct(node, class, sketch, block, partner)) AS members"))
-        .select("members")
-    )
-
-
-def _close_groups(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each tile, the groups of ``nodes`` that close sketches connect across classes."""
-    max_bits = similarity.max_differing_bits()
-    for batch in batches:
-        sizes = np.diff(offsets_of(batch["members"]))
-        for part in slices_by_cost(sizes**2 // 2, PAIRS_PER_STEP):
-            members = batch["members"][part].flatten()
-            left, right = _pairs_to_examine(members, offsets_from(sizes[part]))
-            sketches = members.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
-            differing = np.zeros(len(left), np.int32)
-            for word in np.ascontiguousarray(sketches.T):
-                differing += np.bitwise_count(word[left] ^ word[right])
-            close = differing <= max_bits
-            group = smallest_reachable(len(members), left[close], right[close])
-            group_sizes = np.bincount(group)
-            grouped = np.flatnonzero(group_sizes[group] > 1)
-            nodes = members.field("node").take(grouped[np.argsort(group[grouped])])
-            yield pa.record_batch({"nodes": lists(nodes, offsets_from(group_sizes[group_sizes > 1]))})
-
-
-def _pairs_to_examine(members: pa.StructArray, tile_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of pairs across classes. Those inside a block are due in its tile with the next block only."""
-    later = tile_offsets[1:][owners(tile_offsets)] - np.arange(len(members)) - 1
-    starts = offsets_from(later)
-    left = owners(starts)
-    right = np.arange(len(left)) - starts[left] + left + 1
-    group, block, partner = (members.field(name).to_numpy() for name in ("class", "block", "partner"))
-    due = (group[left] != group[right]) & ((block[left] != block[right]) | (partner == block + 1)[left])
-    return left[due], right[due]
-
-
-def _confirm(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full sets within each bounded group of ``nodes``, and return links that span the alike ones."""
 
     def links_within(members: pa.StructArray) -> pa.RecordBatch:
         alike = similarity.alike(members.field("text").cast(pa.string()))

@@ -3,6 +3,9 @@
 An odd sketch (Mitzenmacher, Pagh and Pham 2014) hashes every MinHash sample to one bit and flips it.
 Samples that two sets share cancel in the XOR of their sketches, so the bits that remain count only the
 differences. That is most precise where it matters here, at high similarity.
+
+The same folding of the whole set gives its *parity*. Two parities differ in no more bits than the sets do in
+shingles, so this second test needs no allowance for chance and turns away nearly all that the first lets through.
 """
 
 import math
@@ -12,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from almoner.llm.batches import Words, lists, mix, offsets_from, records, row_numbers
+from almoner.llm.batches import Words, lists, mix, offsets_from, offsets_of, owners, records, row_numbers
 
-SIGNATURE_SCHEMA = "n_shingles bigint, buckets array<bigint>, sketch array<bigint>"
+SIGNATURE_SCHEMA = "n_shingles bigint, buckets array<bigint>, sketch array<bigint>, parity array<bigint>"
+PARITY_BITS_PER_SHINGLE = 2
 NO_WORD = -1
 SHINGLES_PER_PRODUCT = 4096
 
@@ -61,13 +65,8 @@ class Similarity:
         return max(bits for bits in range(self.sketch_bits + 1) if self.estimate(bits) >= lowest)
 
     def signatures(self, texts: pa.Array) -> pa.Array:
-        """For each text, the size of its set, one bucket per band and its odd sketch. An empty set has neither."""
-        words, owner, columns = self._shingles(texts)
-        word_hashes = np.append(words.hashes(), np.uint64(0))
-        hashes = np.zeros(len(owner), np.uint64)
-        for column in columns:
-            hashes = mix(hashes + word_hashes[column])
-        sizes = np.bincount(owner, minlength=len(texts))
+        """For each text, the size of its set and, unless that is empty, a bucket per band, its sketch and parity."""
+        hashes, sizes = self._hashes(texts)
         samples = self._min_hashes(hashes, offsets_from(sizes)[:-1][sizes > 0])
 
         buckets = samples.reshape(len(samples), self.bands, self.band_rows).sum(axis=2)
@@ -79,8 +78,24 @@ class Similarity:
             n_shingles=sizes,
             buckets=lists(buckets.view(np.int64).ravel(), filled * self.bands),
             sketch=lists(sketches, filled * self.sketch_words),
+            parity=_parities(hashes, sizes),
         )
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        """For each text, a hash of each member of its set."""
+        hashes, sizes = self._hashes(texts)
+        return lists(hashes.view(np.int64), offsets_from(sizes))
+
+    def may_be_alike(self, signed: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of positions among ``signed`` texts pass the tests of both their sketches and parities."""
+        sketches = signed.field("sketch").flatten().to_numpy().reshape(len(signed), self.sketch_words)
+        passes = _differing_bits(sketches.T, left, right) <= self.max_differing_bits()
+        left, right = left[passes], right[passes]
+        sizes = signed.field("n_shingles").to_numpy()
+        allowed = (sizes[left] + sizes[right]) * (100 - self.min_percent) // (100 + self.min_percent)
+        passes[np.flatnonzero(passes)] = least_differences(signed.field("parity"), left, right) <= allowed
+        return passes
+
     def alike(self, texts: pa.Array) -> np.ndarray:
         """For a bounded number of texts, the matrix of which reach the threshold, from their full sets."""
         _, owner, columns = self._shingles(texts)
@@ -96,6 +111,15 @@ class Similarity:
             shared += (holds @ holds.T).astype(np.int64)
         return (shared > 0) & (100 * shared >= self.min_percent * (sizes[:, None] + sizes - shared))
 
+    def _hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all texts' distinct shingles end to end, and how many each text has."""
+        words, owner, columns = self._shingles(texts)
+        word_hashes = np.append(words.hashes(), np.uint64(0))
+        hashes = np.zeros(len(owner), np.uint64)
+        for column in columns:
+            hashes = mix(hashes + word_hashes[column])
+        return hashes, np.bincount(owner, minlength=len(texts))
+
     def _shingles(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[np.ndarray]]:
         """Each text's distinct shingles, as its number and a column per word. Too short a text is one, padded."""
         words = Words.split(pc.ascii_lower(texts))
@@ -120,3 +144,33 @@ class Similarity:
         for sample, multiplier in enumerate(multipliers if len(starts) else ()):
             least[:, sample] = np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts)
         return mix(least + multipliers)
+
+
+def least_differences(parities: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of ``parities``, how many shingles at least are in only one set. The wider is folded to the other."""
+    widths = np.diff(offsets_of(parities))
+    common, differences = np.minimum(widths[left], widths[right]), np.zeros(len(left), np.int64)
+    for width in np.unique(common):
+        due = common == width
+        involved, ends = np.unique(np.concatenate([left[due], right[due]]), return_inverse=True)
+        words = parities.take(involved).flatten().to_numpy().reshape(-1, width)
+        folded = np.bitwise_xor.reduceat(words, offsets_from(widths[involved] // width)[:-1])
+        differences[due] = _differing_bits(folded.T, *np.split(ends, 2))
+    return differences
+
+
+def _differing_bits(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The population count of the XOR of pairs of columns."""
+    differing = np.zeros(len(left), np.int32)
+    for word in np.ascontiguousarray(words).view(np.uint64):
+        differing += np.bitwise_count(word[left] ^ word[right])
+    return differing
+
+
+def _parities(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each set folded into a number of 64-bit words that is a power of two."""
+    widths = (sizes > 0) * 2 ** np.ceil(np.log2(np.maximum(sizes * PARITY_BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
+    starts, owner = offsets_from(widths), owners(offsets_from(sizes))
+    bits = 64 * starts[owner] + (hashes.view(np.int64) & (64 * widths - 1)[owner])
+    flips = np.bincount(bits, minlength=64 * starts[-1]).astype(np.uint8)
+    return lists(np.packbits(flips & 1).view(np.int64), starts)

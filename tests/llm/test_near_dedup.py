@@ -1,18 +1,19 @@
 """Classes of near copies equal those that comparing all pairs gives."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from almoner.llm import near_dedup
+from almoner.llm import near_dedup, tiles
 from almoner.llm.components import LINK_SCHEMA, connected_components
 from almoner.llm.jobs import near_duplicates
-from almoner.llm.sketches import Similarity
-from almoner.runtime.staging import small_table
+from almoner.llm.prefix_filter import prefix_buckets
+from almoner.llm.sketches import Similarity, least_differences
+from almoner.runtime.staging import Scratch, small_table, staged
 from tests.llm.corpora import corpus, in_order, prose, words_of
 
 
@@ -50,13 +51,41 @@ def with_edits(text: str, edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
+def templated(pages: int, own_words: range) -> list[str]:
+    """Pages that share 160 words, and have some of their own."""
+    template, draw = " ".join(f"frame{i}" for i in range(160)), random.Random(3)
+    return [f"{template} {prose(page, draw.choice(own_words))}" for page in range(pages)]
+
+
+@pytest.fixture
+def copies(monkeypatch) -> Counter:
+    """How many sketches and texts are sent to be compared, and the most texts in one group."""
+    sent, copied, confirm = Counter(), tiles._copies, near_dedup._confirm
+
+    def count_sketches(blocked):
+        rows = staged(copied(blocked))
+        sent["sketches"] += rows.count()
+        return rows
+
+    def count_texts(groups, *others):
+        groups = staged(groups)
+        sizes = [len(nodes) for nodes in {frozenset(row.nodes) for row in groups.collect()}]
+        sent["texts"] += sum(sizes)
+        sent["largest group"] = max([sent["largest group"], *sizes])
+        return confirm(groups, *others)
+
+    monkeypatch.setattr(tiles, "_copies", count_sketches)
+    monkeypatch.setattr(near_dedup, "_confirm", count_texts)
+    return sent
+
+
 def test_job_equals_comparing_all_pairs(spark, documents):
     assert in_order(near_duplicates(spark, {"documents": documents}).collect()) == all_pairs(documents, 2)
 
 
 @pytest.mark.parametrize("leaders", [0, 2])
 def test_crowded_buckets_lose_no_link_near_the_threshold(spark, many_partitions, monkeypatch, leaders):
-    monkeypatch.setattr(near_dedup, "TEXTS_PER_BLOCK", 24)
+    monkeypatch.setattr(tiles, "TEXTS_PER_BLOCK", 24)
     monkeypatch.setattr(near_dedup, "LEADERS_TRIED", leaders)
     draw = random.Random(0)
     texts = [with_edits(prose(0, 60), draw.randint(0, 6), draw) for _ in range(400)] + [prose(1, 30)] * 300
@@ -66,11 +95,72 @@ def test_crowded_buckets_lose_no_link_near_the_threshold(spark, many_partitions,
     letters = "abcdefghijklmnopqrstuvwxyz"
     at_the_threshold, just_below = [letters[:5], letters[:6].upper()], [letters[10:14], letters[10:15]]
     texts += map(" ".join, at_the_threshold + just_below)
+    texts += templated(150, range(12, 40))
     draw.shuffle(texts)
     documents = corpus(spark, enumerate(texts))
     assert in_order(near_duplicates(spark, {"documents": documents}).collect()) == all_pairs(documents, 2)
 
 
+def test_work_on_templated_pages_grows_in_proportion(spark, copies):
+    def sent_for(pages: int) -> Counter:
+        copies.clear()
+        classes = near_duplicates(spark, {"documents": corpus(spark, enumerate(templated(pages, range(40, 41))))})
+        assert classes.filter("kept").count() == pages
+        return copies.copy()
+
+    fewer, more = sent_for(2000), sent_for(4000)
+    assert more["texts"] <= min(2.5 * fewer["texts"], 4 * 4000)
+    assert more["sketches"] <= 2.5 * fewer["sketches"]
+
+
+def test_long_repetitive_texts_are_confirmed_in_groups_of_bounded_bytes(spark, copies, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEADERS_TRIED", 0)
+    monkeypatch.setattr(tiles, "TEXTS_PER_BLOCK", 24)
+    documents = corpus(spark, [(i, "tick tock " * (10_000 + i)) for i in range(24)])
+    classes = near_dedup.near_duplicate_classes(documents, Similarity(bands=1))
+    assert {row.component_id for row in classes.collect()} == {0} and copies["largest group"] <= 12
+
+
+def test_every_link_shares_a_prefix_bucket_within_reach_and_before_any_other(spark):
+    draw, similarity = random.Random(4), Similarity(shingle_words=1)
+    texts = [" ".join(draw.sample("abcdefghijklmn", draw.randint(1, 14))) for _ in range(200)]
+    rows = small_table(spark, enumerate(texts), "node long, text string").selectExpr("*", "node AS class", "1 AS load")
+    members = defaultdict(list)
+    with Scratch() as scratch:
+        for row in prefix_buckets(rows, similarity, scratch).collect():
+            members[row.bucket].append(row)
+    meeting = {
+        frozenset((a.node, b.node))
+        for bucket in members.values()
+        for a, b in combinations(bucket, 2)
+        if a.n_shingles <= b.reach and b.n_shingles <= a.reach and not {*a.earlier} & {*b.earlier}
+    }
+    sets = [shingles(text, 1) for text in texts]
+    pairs = list(combinations(range(len(sets)), 2))
+    links = {frozenset((a, b)) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert links and links <= meeting and len(meeting) < len(pairs) / 5
+
+
+def test_parities_never_overstate_a_difference_and_come_close_to_it():
+    similarity, draw = Similarity(shingle_words=2), random.Random(5)
+    texts = [with_edits(prose(0, words), words // 20, draw) for words in (1, 30, 31, 120, 135, 140, 2000, 2100, 2300)]
+    left, right = np.triu_indices(len(texts))
+    bounds = least_differences(similarity.signatures(pa.array(texts)).field("parity"), left, right)
+    for a, b, bound in zip(*([shingles(texts[i], 2) for i in side] for side in (left, right)), bounds):
+        assert bound <= len(a ^ b) and (len(a ^ b) > len(a) / 2 or bound >= 0.6 * len(a ^ b))
+
+
+def test_originals_show_that_stubs_are_copies_and_the_whole_one_stays(spark):
+    families = {first: "\n".join(prose(first + line, 40) for line in range(5)) for first in (10, 20)}
+    originals = [(first + i, f"{body}\nnote {i}") for first, body in families.items() for i in range(3)]
+    originals += [(30, families[10]), (31, families[20]), (40, families[10]), (None, families[10])]
+    stubs = [(first + i, f"note {i}") for first in families for i in range(2)] + [(30, ""), (31, "")]
+    # The last two are no remains of the originals that have their ids.
+    staying = [originals[2], originals[5], (40, "rewritten from scratch"), (None, prose(10, 40))]
+    remaining = near_dedup.drop_near_duplicates(corpus(spark, stubs + staying), originals=corpus(spark, originals))
+    assert in_order(remaining.select("doc_id", "text").collect()) == in_order(staying)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, odd):
     long_text = odd.filter("doc_id = 6").first().text
     documents = odd.unionByName(corpus(spark, [(9, f"{long_text} more"), (10, "ONE")]), allowMissingColumns=True)
