@@ -27,7 +27,8 @@ from almoner.llm.packing import CAPACITY, assemble_sequences, cut_pieces, place_
 from almoner.llm.phrase_index import PhraseIndex
 from almoner.llm.quality_classifier import NeighbourModel, Voting, score_quality
 from almoner.llm.quality_rules import Rules, judge_documents
-from almoner.llm.secret_scan import KNOWN_FORMS, CharacterModels, Scan, find_secrets, labelled_samples
+from almoner.llm.secret_samples import labelled_samples
+from almoner.llm.secret_scan import KNOWN_FORMS, CharacterModels, Scan, find_secrets
 from almoner.llm.sketches import Similarity
 from almoner.llm.spelling import Spelling, group_variants, letter_runs
 from almoner.llm.tokenization import CorpusTokenizer
@@ -82,7 +83,7 @@ def near_duplicates(spark: SparkSession, source: Source, shingle_words: int = 2,
     Returns doc_id, n_shingles, component_id (the smallest id of its group) and kept.
     """
     similarity = Similarity(shingle_words, min_percent)
-    return near_duplicate_classes(load_table(spark, source, "documents"), similarity).drop("document")
+    return near_duplicate_classes(load_table(spark, source, "documents"), similarity)
 
 
 def quality_scores(spark: SparkSession, source: Source, voting: Voting = Voting()) -> DataFrame:
@@ -95,9 +96,10 @@ def quality_scores(spark: SparkSession, source: Source, voting: Voting = Voting(
     return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def secret_findings(spark: SparkSession, source: Source, scan: Scan = Scan()) -> DataFrame:
+def secret_findings(spark: SparkSession, source: Source, scan: Scan = Scan(), samples: str | None = None) -> DataFrame:
     """Find credentials in every document, by their known forms and by how random a token looks.
 
+    The models learn from the Parquet table ``samples`` (token, is_random), or else from generated tokens.
     Returns doc_id, a count for each known form, base_sha256 (the digest of their spans), and all spans as
     kind:start:end, joined by commas. The secrets themselves are never returned.
     """
@@ -109,7 +111,8 @@ def secret_findings(spark: SparkSession, source: Source, scan: Scan = Scan()) ->
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     documents = load_table(spark, source, "documents")
-    return find_secrets(documents, CharacterModels.train(labelled_samples(documents, scan)), scan).select(
+    labelled = labelled_samples(documents, scan) if samples is None else spark.read.parquet(samples)
+    return find_secrets(documents, CharacterModels.train(labelled, scan), scan).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_FORMS),
         F.sha2(listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),
@@ -181,7 +184,7 @@ def training_sequences(
 ) -> DataFrame:
     """Pack all documents as packed_pieces does, and return the sequences themselves, ready to train on.
 
-    Returns sequence_id, ids, and the doc_ids of its pieces with their offsets.
+    Returns sequence_id, ids, and what lies in it as doc_ids, pieces (their numbers there) and offsets.
     """
     pieces = cut_pieces(load_table(spark, source, "documents"), tokenizer_file(tokenizer), capacity)
     return assemble_sequences(place_pieces(pieces, capacity))

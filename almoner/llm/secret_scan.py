@@ -2,20 +2,22 @@
 
 Patterns catch the well-known forms. Any other long token is judged by two Markov models over
 characters, one of random strings and one of ordinary identifiers: it is a secret if the first explains
-it much better. Training and scanning are DataFrame expressions, and scanning needs no shuffle.
+it much better. A path is judged without its ordinary segments, which neither hide a secret in it nor get
+masked with one. Training and scanning are DataFrame expressions, and scanning needs no shuffle.
 """
 
 import json
 import math
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.corpus import bounded_sample, boxed, unboxed, whole_text
+from almoner.llm.corpus import boxed, unboxed
 from almoner.llm.expressions import let, running, total
+from almoner.runtime.staging import Scratch
 
 # By kind: a pattern, the group that holds the secret itself, and that group's least length.
 KNOWN_FORMS = {
@@ -30,29 +32,56 @@ ASCII_SIZE = 128
 PSEUDO_COUNT = 0.5
 MIN_DISTINCT_CHARACTERS = 8
 MASK = "[REDACTED]"
+FOLDS = 5
+MAX_THRESHOLD = 255
+
+# Each model takes this share of its steps blindly, so one step that the samples happen to lack cannot condemn a name.
+ANY_STEP = 0.02
+
+# A segment of a path is ordinary if its ratio is below this. Base64 has slashes too, and its parts hardly ever are.
+ORDINARY_BITS = -3.0
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A token of ``min_chars`` characters is a secret if it is ``min_bits`` bits likelier random than ordinary.
+    """Tokens of ``min_chars`` characters are judged, by a threshold that is set on held-out samples.
 
-    Without labelled samples of its own, a job learns from at most ``max_training_documents`` documents.
+    It is the highest that still finds the share ``recall`` of the random ones, or higher if it would then take
+    more than ``max_false_rate`` of the ordinary ones for secrets. Without labelled samples of its own, a job
+    takes the corpus's words from at most ``max_training_documents`` documents.
     """
 
     min_chars: int = 20
-    min_bits: float = 16.0
+    recall: float = 0.99
+    max_false_rate: float = 0.001
     max_training_documents: int = 400
 
+    @property
+    def token_pattern(self) -> str:
+        return f"[{ALPHABET}]{{{max(self.min_chars, 2)},}}"
+
 
 @dataclass(frozen=True)
 class CharacterModels:
-    """For each ASCII character and its successor, log2 of how much likelier that step is in a random string."""
+    """For each ASCII character and its successor, log2 of how much likelier that step is in a random string.
+
+    A token is a secret if its steps add up to ``min_bits``.
+    """
 
     step_bits: tuple[float, ...]
+    min_bits: float = 0.0
+
+    @classmethod
+    def train(cls, samples: DataFrame, scan: Scan = Scan()) -> "CharacterModels":
+        """Fit on four fifths of the samples, of ``token`` and ``is_random``, and calibrate on the rest."""
+        held_out = F.pmod(F.hash("token"), F.lit(FOLDS)) == 0
+        with Scratch() as scratch:
+            stored = scratch.stage(samples.select("token", "is_random"))
+            return cls.fit(stored.filter(~held_out)).calibrated(stored.filter(held_out), scan)
 
     @classmethod
-    def train(cls, samples: DataFrame) -> "CharacterModels":
-        """Count the steps in every ``token``, by its label ``is_random``. Null tokens and labels are ignored.
+    def fit(cls, samples: DataFrame) -> "CharacterModels":
+        """Count the steps in every sample by its label. Null tokens and labels are ignored.
 
         Spark does the counting; two tables of the alphabet's size squared are collected.
         """
@@ -66,36 +95,37 @@ class CharacterModels:
                 smoothed = [counts.get((is_random, step), 0) + PSEUDO_COUNT for step in row]
                 leaving = sum(smoothed)
                 for step, count in zip(row, smoothed):
-                    step_bits[step] += sign * math.log2(count / leaving)
+                    step_bits[step] += sign * math.log2((1 - ANY_STEP) * count / leaving + ANY_STEP / len(row))
         return cls(tuple(round(bits, 4) for bits in step_bits))
 
-    def log_likelihood_ratio(self, token: Column) -> Column:
-        """In bits, for a token of two or more characters of the ``ALPHABET``. Above 0 it looks random."""
-        table = F.from_json(F.lit(json.dumps(self.step_bits)), "array<double>")
-        return let(table, lambda bits: total(F.transform(_steps(token), lambda step: bits[step])))
+    def calibrated(self, samples: DataFrame, scan: Scan = Scan()) -> "CharacterModels":
+        """The models with the whole number of bits, 0 or more, that ``scan`` asks for on other ``samples``.
 
+        Samples that the scan would not look at do not count. Only a histogram of bounded size is collected.
+        """
+        runs = F.regexp_extract_all(_sifted(F.col("token"), self, scan), F.lit(scan.token_pattern), 0)
+        best = F.floor(F.array_max(F.transform(runs, self.evidence)))
+        bits = F.least(F.greatest(best, F.lit(-1)), F.lit(MAX_THRESHOLD))
+        tallies = samples.filter(F.col("token").rlike(scan.token_pattern)).groupBy("is_random", bits).count().collect()
 
-def labelled_samples(documents: DataFrame, scan: Scan = Scan()) -> DataFrame:
-    """Tokens to train on, as ``token`` and ``is_random``, for a corpus that nobody has labelled.
+        def found(label: bool, threshold: int) -> float:
+            own = [(bits, count) for is_random, bits, count in tallies if is_random == label]
+            return sum(count for bits, count in own if bits >= threshold) / max(sum(count for _, count in own), 1)
 
-    Ordinary ones join the corpus's own words the way identifiers and paths do. Random ones are hashes
-    in the encodings that keys are issued in.
-    """
-    phrases = F.regexp_extract_all(whole_text(), F.lit(r"\b[A-Za-z]{1,30}(?: [A-Za-z]{1,30}){2}\b"), 0)
-    sample = bounded_sample(documents, scan.max_training_documents, "secret samples")
-    phrase, digest = F.col("phrase"), F.sha2("phrase", 256)
+        thresholds = range(MAX_THRESHOLD + 2)
+        sensitive = max((bits for bits in thresholds if found(True, bits) >= scan.recall), default=0)
+        specific = min(bits for bits in thresholds if found(False, bits) <= scan.max_false_rate)
+        return replace(self, min_bits=max(sensitive, specific))
 
-    def any_of(purpose: str, *choices: Column) -> Column:
-        return F.array(*choices)[F.pmod(F.hash(F.lit(purpose), phrase), len(choices))]
+    def log_likelihood_ratio(self, token: Column) -> Column:
+        """In bits, for a token of the ``ALPHABET``. Above 0 it looks random."""
+        table = F.from_json(F.lit(json.dumps(self.step_bits)), "array<double>")
+        return let(table, lambda bits: total(F.transform(_steps(token), lambda step: bits[step])))
 
-    cased = any_of("case", phrase, F.upper(phrase), F.initcap(phrase))
-    numbered = any_of("number", cased, cased, cased, F.concat_ws(" ", cased, F.pmod(F.hash(phrase), 10_000)))
-    ordinary = F.replace(numbered, F.lit(" "), any_of("joint", *map(F.lit, ("", "_", "-", "/"))))
-    base64 = F.base64(F.unhex(digest))
-    url_safe, alphanumeric = F.translate(base64, "+/", "-_"), F.translate(base64, "+/", "")
-    random = any_of("encoding", digest, base64, url_safe, F.upper(alphanumeric), F.lower(alphanumeric))
-    pair = F.create_map(F.lit(False), ordinary, F.lit(True), random)
-    return sample.select(F.explode(phrases).alias("phrase")).select(F.explode(pair).alias("is_random", "token"))
+    def evidence(self, token: Column) -> Column:
+        """The ratio, or null for a mere number and for repeats of a few characters."""
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= MIN_DISTINCT_CHARACTERS
+        return F.when(token.rlike("[A-Za-z]") & is_varied, self.log_likelihood_ratio(token))
 
 
 def secret_spans(text: Column, models: CharacterModels, scan: Scan = Scan()) -> Column:
@@ -107,9 +137,8 @@ def secret_spans(text: Column, models: CharacterModels, scan: Scan = Scan()) ->
     null text has no spans.
     """
 
-    def looks_random(token: Column) -> Column:
-        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= MIN_DISTINCT_CHARACTERS
-        return token.rlike("[A-Za-z]") & is_varied & (models.log_likelihood_ratio(token) >= scan.min_bits)
+    def random_tokens(sifted: Column) -> Column:
+        return _find(sifted, "random", scan.token_pattern, lambda token: models.evidence(token) >= models.min_bits)
 
     def known_form(kind: str, pattern: str, group: int, min_chars: int) -> Column:
         return _find(text, kind, pattern, lambda match: F.length(F.regexp_extract(match, pattern, group)) >= min_chars)
@@ -122,7 +151,7 @@ def secret_spans(text: Column, models: CharacterModels, scan: Scan = Scan()) ->
         return F.transform(F.filter(spans, is_new), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
     found = [known_form(kind, *form) for kind, form in KNOWN_FORMS.items()]
-    found.append(_find(text, "random", f"[{ALPHABET}]{{{max(scan.min_chars, 2)},}}", looks_random))
+    found.append(let(_sifted(text, models, scan), random_tokens))
     return _with_reach(F.sort_array(F.concat(*found)), without_covered)
 
 
@@ -151,6 +180,24 @@ def _steps(token: Column) -> Column:
     )
 
 
+def _sifted(text: Column, models: CharacterModels, scan: Scan) -> Column:
+    """``text`` with blanks for its tokens' ordinary segments and the slashes beside them, or empty without tokens."""
+
+    def unless_ordinary(segment: Column) -> Column:
+        is_ordinary = models.log_likelihood_ratio(segment) < ORDINARY_BITS
+        return F.when(is_ordinary, F.repeat(F.lit(" "), F.length(segment))).otherwise(segment)
+
+    def sift(gap: Column, token: Column) -> Column:
+        segments = F.array_join(F.transform(F.split(token, "/"), unless_ordinary), "/")
+        return F.concat_ws("", gap, F.regexp_replace(segments, "/(?= )|(?<= )/", " "))
+
+    def rebuild(tokens: Column) -> Column:
+        parts = F.zip_with(F.split(text, scan.token_pattern), tokens, sift)
+        return F.when(F.size(tokens) > 0, F.array_join(parts, "")).otherwise("")
+
+    return let(F.regexp_extract_all(text, F.lit(scan.token_pattern), 0), rebuild)
+
+
 def _find(text: Column, kind: str, pattern: str, is_secret: Callable[[Column], Column]) -> Column:
     """The spans of one kind. Spark reports no offsets of matches, so they are added up from the gaps between them."""
 

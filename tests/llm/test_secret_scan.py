@@ -4,15 +4,20 @@ import hashlib
 import random
 import re
 import string
+from itertools import groupby, pairwise
+from pathlib import Path
 
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
 from almoner.llm.jobs import secret_findings
-from almoner.llm.secret_scan import MASK, CharacterModels, find_secrets, labelled_samples, redact_secrets
+from almoner.llm.secret_samples import labelled_samples
+from almoner.llm.secret_scan import MASK, ORDINARY_BITS, CharacterModels, Scan, find_secrets, redact_secrets
 from almoner.runtime.staging import small_table
 from tests.llm.corpora import corpus, in_order, prose
 
+SAMPLE_SCHEMA = "token string, is_random boolean"
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 RANDOM = "q7Zk2VxP9mJw4RbY8cLf1GdX"
@@ -23,6 +28,30 @@ PLANTED = [
     "token=secret: swallowed_by_the_failed_match Key ſecret=not_folded_in",
     f"a {HEX}\n" * 3000,
 ]
+# Written by hand, and not by the generator of the training samples.
+NAMES_PATHS_AND_ADDRESSES = """
+/usr/lib/x86_64-linux-gnu/pkgconfig /etc/systemd/system/multi-user.target.wants /var/log/nginx/access_2024-03-17.log
+/opt/homebrew/Cellar/openssl/3.2.1/include /home/kim/.local/share/virtualenvs/photo-gallery /dev/mapper/ubuntu--vg-root
+/usr/share/fonts/truetype/dejavu/DejaVuSansMono-BoldOblique.ttf /proc/sys/net/ipv4/tcp_keepalive_intvl
+/sys/devices/system/cpu/cpu0/cpufreq/scaling_governor /usr/lib/jvm/java-17-openjdk-amd64/bin/javac
+node_modules/webpack-dev-middleware/dist/cjs src/main/kotlin/org/example/billing/InvoicePdfRenderer.kt
+C:/Windows/System32/WindowsPowerShell/v1.0 build/intermediates/merged_manifests/debug/AndroidManifest.xml
+https://en.example.org/wiki/List_of_Byzantine_emperors https://en.example.org/wiki/Kullback-Leibler_divergence
+https://de.example.org/wiki/Bundesverfassungsgericht https://fr.example.org/wiki/Histoire_de_la_Bretagne_ancienne
+https://example.com/blog/2019/07/why-sourdough-bread-needs-a-long-rise https://example.com/wp-content/uploads/2021/11/
+https://example.com/questions/11227809/why-is-a-sorted-array-quicker https://shop.example.com/mens/hiking-jackets/sale
+https://example.org/docs/latest/sql-ref-syntax-qry-select-groupby.html https://example.net/api/v2/customers/orders
+https://example.org/sport/football/premier-league/fixtures https://example.org/recipes/vegetarian_shepherds_pie_73637
+https://example.com/en-US/docs/Web/JavaScript/Reference/Global_Objects https://example.org/pub/linux/kernel/v6.x/
+BinaryClassificationEvaluator AbstractSingletonProxyFactoryBean XMLHttpRequestEventTarget getElementsByTagNameNS
+ConcurrentModificationException UIApplicationDidBecomeActiveNotification NSURLSessionWebSocketTask
+pthread_mutexattr_setpshared glCompressedTexSubImage2D CMAKE_CXX_STANDARD_REQUIRED ERROR_INSUFFICIENT_BUFFER
+TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256 SQLITE_CONSTRAINT_FOREIGNKEY shouldComponentUpdate dangerouslySetInnerHTML
+HistGradientBoostingRegressor sparse_categorical_crossentropy mobilenet_v3_large_weights kube-controller-manager
+Access-Control-Allow-Credentials application/x-www-form-urlencoded -webkit-overflow-scrolling --no-install-recommends
+manylinux_2_17_aarch64 libboost-program-options-dev Quarterly_Budget_Review_FINAL_v3 IMG_20230814_153012_edited
+internationalisations electroencephalographically Donaudampfschifffahrtsgesellschaft anticonstitutionnellement
+""".split()
 
 
 @pytest.fixture(scope="module")
@@ -42,14 +71,48 @@ def plain_findings(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, *map(len, found.values()), hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
+def plain_random_spans(text: str, models: CharacterModels) -> list[tuple]:
+    def bits(token: str) -> float:
+        return sum(models.step_bits[128 * ord(first) + ord(second)] for first, second in pairwise(token))
+
+    known = [tuple(map(int, span.split(":")[1:])) for span in plain_findings(0, text)[-1].split(",") if span]
+    spans = []
+    for token in re.finditer("[A-Za-z0-9+/_-]{20,}", text):
+        start = token.start()
+        for is_ordinary, segments in groupby(token[0].split("/"), lambda segment: bits(segment) < ORDINARY_BITS):
+            run = "/".join(segments)
+            counts = not is_ordinary and len(run) >= 20 and len(set(run)) >= 8 and re.search("[A-Za-z]", run)
+            is_covered = any(first <= start and start + len(run) <= end for first, end in known)
+            if counts and bits(run) >= models.min_bits and not is_covered:
+                spans.append((start, start + len(run)))
+            start += len(run) + 1
+    return spans
+
+
+def random_keys(count: int) -> list[str]:
+    draw, alphanumeric = random.Random(1), string.ascii_letters + string.digits
+    alphabets = [alphanumeric, f"{alphanumeric}+/", f"{alphanumeric}-_", alphanumeric[26:], alphanumeric.lower()[26:]]
+    return ["".join(draw.choices(alphabets[i % 5], k=draw.randint(20, 64))) for i in range(count)]
+
+
+def random_spans(spark, texts: list[str], models: CharacterModels) -> list[list[tuple]]:
+    found = sorted(find_secrets(corpus(spark, enumerate(texts)), models).collect())
+    return [[(start, end) for kind, start, end in spans if kind == "random"] for _, spans in found]
+
+
 def test_known_forms_equal_plain_matching_and_prose_gets_no_other_span(spark, documents):
     expected = [plain_findings(*row) for row in documents.select("doc_id", "text").collect()]
     assert in_order(secret_findings(spark, {"documents": documents}).collect()) == in_order(expected)
 
 
 def test_planted_forms_equal_plain_matching(spark):
-    found = secret_findings(spark, {"documents": corpus(spark, enumerate(PLANTED))})
-    assert in_order(found.collect()) == in_order(plain_findings(*row) for row in enumerate(PLANTED))
+    documents = corpus(spark, enumerate(PLANTED))
+    models, expected = CharacterModels.train(labelled_samples(documents)), []
+    for doc_id, text in enumerate(PLANTED):
+        *base, listed = plain_findings(doc_id, text)
+        spans = [*filter(None, listed.split(",")), *(f"random:{a}:{b}" for a, b in plain_random_spans(text, models))]
+        expected.append((*base, ",".join(sorted(spans, key=lambda span: int(span.split(":")[1])))))
+    assert in_order(secret_findings(spark, {"documents": documents}).collect()) == in_order(expected)
 
 
 def test_unseen_random_tokens_are_found_and_unseen_identifiers_are_not(spark, models):
@@ -66,11 +129,55 @@ def test_unseen_random_tokens_are_found_and_unseen_identifiers_are_not(spark, mo
     assert sum(caught) >= 0.95 * len(tokens) and sum(mistaken) <= 0.01 * len(names) and not any(mistaken[-4:])
 
 
+def test_real_names_paths_and_addresses_are_left_alone_while_keys_are_found_whole(spark, models):
+    sources = (path.read_text() for path in Path(pyspark.__file__).parent.rglob("*.py"))
+    defined = sorted({name for code in sources for name in re.findall(r"(?:class|def) (\w{20,})", code)})
+    for names in (NAMES_PATHS_AND_ADDRESSES, defined):
+        mistaken = [name for name, spans in zip(names, random_spans(spark, names, models)) if spans]
+        assert len(names) > 50 and len(mistaken) <= 0.01 * len(names), mistaken
+    keys = random_keys(1000)
+    assert sum(spans == [(0, len(key))] for key, spans in zip(keys, random_spans(spark, keys, models))) >= 950
+
+
+def test_random_spans_equal_a_plain_scan(spark, models):
+    draw = random.Random(2)
+    parts = [*NAMES_PATHS_AND_ADDRESSES, *random_keys(60), HEX, ACCESS, "token=", "é\U0001f600", "", "a", "42"]
+    texts = ["".join(draw.choice(parts) + draw.choice("// \n._") for _ in range(12)) for _ in range(200)]
+    expected = [plain_random_spans(text, models) for text in texts]
+    assert random_spans(spark, texts, models) == expected and sum(map(len, expected)) > 500
+
+
+def test_only_the_key_in_an_address_is_masked(spark, models):
+    address = "https://hooks.example.com/services/incoming/{}/messages/latest?channel=general"
+    (masked,) = redact_secrets(corpus(spark, [(1, address.format(RANDOM))]), models).collect()
+    assert masked.text == address.format(MASK)
+
+
+@pytest.mark.parametrize(("recall", "max_false_rate", "bits"), [(1, 1, 29), (0.5, 1, 39), (1, 0.5, 29), (1, 0, 35)])
+def test_the_threshold_follows_the_held_out_samples(spark, recall, max_false_rate, bits):
+    sizes = [(30, True), (40, True), (5, True), (20, False), (35, False), (50, None)]
+    samples = [(string.ascii_letters[:size], is_random) for size, is_random in sizes] + [(None, True)]
+    one_bit_per_step = CharacterModels((1.0,) * 128**2)
+    scan = Scan(recall=recall, max_false_rate=max_false_rate)
+    assert one_bit_per_step.calibrated(small_table(spark, samples, SAMPLE_SCHEMA), scan).min_bits == bits
+
+
+def test_a_labelled_table_teaches_the_job_that_part_numbers_are_ordinary(spark, models, tmp_path):
+    draw = random.Random(3)
+    part_numbers = ["".join(draw.choice("QXZJK") + draw.choice("0123456789") for _ in range(12)) for _ in range(501)]
+    samples = [(token, False) for token in part_numbers[1:]] + [(token, True) for token in random_keys(500)]
+    small_table(spark, samples, SAMPLE_SCHEMA).write.parquet(f"{tmp_path}/samples")
+    text = f"{part_numbers[0]} {RANDOM}"
+    assert random_spans(spark, [text], models) == [[(0, 24), (25, 49)]]
+    found = secret_findings(spark, {"documents": corpus(spark, [(1, text)])}, samples=f"{tmp_path}/samples")
+    assert found.first().spans == "random:25:49"
+
+
 def test_likelihood_ratio_worked_out_by_hand(spark):
     samples = [("abab", True), ("aac", False), (None, True), ("ab", None)]
-    models = CharacterModels.train(small_table(spark, samples, "token string, is_random boolean"))
+    models = CharacterModels.fit(small_table(spark, samples, SAMPLE_SCHEMA))
     ratio = spark.range(1).select(models.log_likelihood_ratio(F.lit("ab"))).first()[0]
-    assert 2**ratio == pytest.approx((2 + 0.5) / (0 + 0.5), rel=1e-3)
+    assert 2**ratio == pytest.approx((0.98 * 2.5 / 35 + 0.02 / 66) / (0.98 * 0.5 / 35 + 0.02 / 66), rel=1e-3)
 
 
 def test_overlapping_secrets_get_one_mask_and_the_rest_stays(spark, models):
