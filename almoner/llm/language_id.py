@@ -5,6 +5,9 @@
 Only the text model needs labels. How far a declared language can be trusted, and what each host, domain
 and address suffix tends to serve, is learned from the verdicts on the texts of all rows. A long text
 decides for itself, while a short or empty one leans on its markup and its neighbours.
+
+Besides the labelled languages there is one class for all others. Its background model expects any trigram, so
+it explains a foreign text better than they do, and such a text lends none of them a vote.
 """
 
 from collections.abc import Iterator
@@ -29,6 +32,9 @@ GRAM_BYTES = 3
 BUCKET_BITS = 15
 PSEUDO_COUNT = 0.1
 
+# The background model draws this share of its trigrams blindly, and the rest as the labelled languages do together.
+FOREIGN_SHARE = 0.75
+
 # Knuth's multiplier for hashing 32-bit numbers.
 HASH_MULTIPLIER = np.uint32(2654435761)
 
@@ -55,16 +61,16 @@ class Fusion:
 
 @dataclass(frozen=True)
 class TextModel:
-    """For each of the ``languages``, the log probability of each bucket of byte trigrams."""
+    """For each of the ``languages``, the last of which is ``und``, the log probability of each bucket of trigrams."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
     @classmethod
     def train(cls, documents: DataFrame, fusion: Fusion = Fusion()) -> "TextModel":
-        """Count trigrams by ``lang``. Rows without one are ignored; with none left, the only language is ``und``."""
+        """Count trigrams by ``lang``. Rows without one, or with ``und``, are ignored."""
         prepare_workers(documents.sparkSession)
-        sample = bounded_sample(documents.filter(F.col("lang").isNotNull()), fusion.max_examples, "languages")
+        sample = bounded_sample(documents.filter(F.col("lang") != UNDETERMINED), fusion.max_examples, "languages")
         languages = sorted(row.lang for row in sample.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
         if len(languages) > MAX_LANGUAGES:
             raise InputError(f"the documents are labelled with more than {MAX_LANGUAGES} languages")
@@ -79,13 +85,15 @@ class TextModel:
 
         partial = sample.select("lang", whole_text().alias("text")).mapInArrow(count, "cell bigint, n bigint")
         summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros((max(len(languages), 1), 2**BUCKET_BITS))
+        counts = np.zeros((len(languages) + 1, 2**BUCKET_BITS))
         counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-        # Smoothing in proportion to a language's size makes a trigram that none has seen evidence for none.
+        # With smoothing in proportion to their sizes, a trigram that no language has seen favours none of them.
         sizes = counts.sum(axis=1, keepdims=True) + 1
         counts += PSEUDO_COUNT * sizes / sizes.mean()
-        log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True))
-        return cls(tuple(languages) or (UNDETERMINED,), log_probabilities)
+        shares = counts / counts.sum(axis=1, keepdims=True)
+        if languages:
+            shares[-1] = FOREIGN_SHARE * shares[-1] + (1 - FOREIGN_SHARE) * shares[:-1].mean(axis=0)
+        return cls((*languages, UNDETERMINED), np.log(shares))
 
     def log_likelihoods(self, texts: pa.Array) -> pa.Array:
         """For each text, a value per language. Trigrams overlap, so they are scaled to count each byte once."""
@@ -114,8 +122,11 @@ def identify_languages(
 
     Also returns the columns in ``keep``, ``host``, ``declared`` and the ``text_language`` that the text alone
     points to. Null evidence says nothing: a row without any gets the corpus's most common language.
-    A text shorter than a trigram has no ``text_language``, and ties go to the first language by name.
-    A row never counts towards its own priors, but its repeats do.
+    A text shorter than a trigram has no ``text_language``, and ties go to the first labelled language by
+    name. A row never counts towards its own priors, but its repeats do.
+
+    A row in none of the labelled languages is ``und``, or what it declares if that is none of them either.
+    Its ``probability`` is then that of being in some other language.
     """
     spark, width = evidence.sparkSession, len(model.languages)
     shared = spark.sparkContext.broadcast(model)
@@ -145,12 +156,13 @@ def identify_languages(
     def likeliest(values: str) -> Column:
         return F.lit(list(model.languages))[F.array_position(values, F.array_max(values)) - 1]
 
+    is_foreign = (likeliest("posterior") == UNDETERMINED) & ~F.col("declared").isin(*model.languages)
     return (
         salted_join(rows, _votes_by_level(origins, width), ["origin"], ["row"], "left")
         .withColumn("posterior", _softmax(F.zip_with("by_text", context, lambda text, rest: text + rest)))
         .select(
             "kept.*",
-            likeliest("posterior").alias("language"),
+            F.when(is_foreign, F.col("declared")).otherwise(likeliest("posterior")).alias("language"),
             F.array_max("posterior").alias("probability"),
             F.when(F.col("has_text"), likeliest("by_text")).alias("text_language"),
             "declared",

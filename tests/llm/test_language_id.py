@@ -1,13 +1,105 @@
 """Texts decide where they can, and markup and addresses where they cannot. All pages here are made up."""
 
+import random
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from almoner.llm.jobs import corpus_languages
 from almoner.llm.language_id import TextModel, identify_languages, page_evidence
 from almoner.runtime.staging import small_table
+from tests.llm.corpora import corpus
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
+EVIDENCE_SCHEMA = "doc_id bigint, text string, declared string, host string"
+RUSSIAN = "Вчера вечером мы долго гуляли по старому городу и говорили о книгах, которые прочли летом."
+JAPANESE = "昨日の夜、私たちは古い町を長いあいだ散歩して、夏に読んだ本について話しました。"
+POLISH = "Wczoraj wieczorem długo chodziliśmy po starym mieście i rozmawialiśmy o książkach."
+
+
+def plain_trigrams(text: str | None) -> list[int]:
+    encoded = (text or "").lower().encode()
+    return [int.from_bytes(encoded[i : i + 3]) * 2654435761 % 2**32 >> 17 for i in range(len(encoded) - 2)]
+
+
+def plain_text_model(texts: dict[str, str]) -> np.ndarray:
+    counts = np.zeros((len(texts), 2**15))
+    for row, language in zip(counts, sorted(texts)):
+        for bucket, count in Counter(plain_trigrams(texts[language])).items():
+            row[bucket] = count
+    mean_size = counts.sum() / (len(texts) + 1) + 1
+    smoothed = [row + 0.1 * (row.sum() + 1) / mean_size for row in counts]
+    shares = [row / row.sum() for row in smoothed]
+    return np.array([*shares, 0.75 / 2**15 + 0.25 * np.mean(shares, axis=0)])
+
+
+def plain_posteriors(rows: list[tuple], model: np.ndarray) -> list[np.ndarray]:
+    def shares(weights: np.ndarray) -> np.ndarray:
+        return weights / weights.sum()
+
+    def levels(declared: str | None, host: str | None) -> list:
+        return [*(host and tuple(host.split(".")[-labels:]) for labels in (1, 2, 3)), declared]
+
+    logs = [np.log(model[:, plain_trigrams(text)]).sum(axis=1) / 3 for _, text, _, _ in rows]
+    by_text = [shares(np.exp(own - own.max())) for own in logs]
+    votes = [own * bool(plain_trigrams(row[1])) for own, row in zip(by_text, rows)]
+    names, prior = [levels(*row[2:]) for row in rows], shares(sum(votes) + 1)
+
+    def smoothed(i: int, level: int, above: np.ndarray) -> np.ndarray:
+        others = [votes[j] for j, own in enumerate(names) if j != i and own[level] and own[level] == names[i][level]]
+        return shares(sum(others) + 5 * above)
+
+    by_address = [smoothed(i, 2, smoothed(i, 1, smoothed(i, 0, prior))) for i in range(len(rows))]
+    return [shares(by_text[i] * by_address[i] * smoothed(i, 3, prior) / prior) for i in range(len(rows))]
+
+
+def test_posteriors_equal_a_plain_calculation(spark):
+    texts = {"en": "the cat sat on the mat and ate " * 30, "fr": "le chat dort sur la natte et mange " * 20}
+    draw = random.Random(0)
+    snippets = [None, "", "at", "at ", "the", "chat", "e ma", "e mat", "and mange", "кот", "qzx", "la natte", RUSSIAN]
+    hosts = [None, *(f"{a}.{b}.{c}" for a in ("www", "blog") for b in ("one", "two") for c in ("com", "fr"))]
+    rows = [(i, *map(draw.choice, (snippets, [None, "en", "fr", "ru"], hosts))) for i in range(150)]
+    model = TextModel.train(corpus(spark, [(None, text, language) for language, text in texts.items()]))
+    found = sorted(identify_languages(small_table(spark, rows, EVIDENCE_SCHEMA), model).collect())
+    for row, posterior in zip(found, plain_posteriors(rows, plain_text_model(texts)), strict=True):
+        assert row.language == ["en", "fr", "ru" if row.declared == "ru" else "und"][posterior.argmax()]
+        assert row.probability == pytest.approx(posterior.max(), rel=1e-9)
+    assert {row.language for row in found} == {"en", "fr", "ru", "und"}
+
+
+def test_unlabelled_languages_are_not_taken_for_labelled_ones(spark, ordinary):
+    cases = [
+        ("ru", RUSSIAN, "ru", "www.primer.ru"),
+        ("ja", JAPANESE, "ja", "www.rei.jp"),
+        ("und", POLISH, None, None),
+        ("und", JAPANESE, "en", None),
+        *[("und", RUSSIAN, None, "forum.primer.ru")] * 30,
+        ("und", "", None, "forum.primer.ru"),
+    ]
+    evidence = small_table(spark, cases, "expected string, text string, declared string, host string")
+    background = ordinary.selectExpr("NULL", "text", "lang", "source")
+    found = identify_languages(evidence.union(background), TextModel.train(ordinary), keep=("expected",))
+    found = found.dropna(subset="expected").collect()
+    assert len(found) == len(cases) and all(row.language == row.expected for row in found)
+    assert {row.text_language for row in found} == {"und", None}
+
+
+def test_short_texts_with_many_wrong_declarations_gain_from_the_fusion(spark, ordinary):
+    model, draw = TextModel.train(ordinary.filter("doc_id % 2 = 0")), random.Random(1)
+    unseen = sorted(ordinary.filter("doc_id % 2 = 1").select("doc_id", "text", "lang").collect())
+    declared = [lang if draw.random() < 0.6 else draw.choice(model.languages) for *_, lang in unseen]
+    rows = [(i, text[: i % 7], said, f"www.site{i % 5}.{lang}") for (i, text, lang), said in zip(unseen, declared)]
+    found = sorted(identify_languages(small_table(spark, rows, EVIDENCE_SCHEMA), model).collect())
+    right = {name: np.mean([a[name] == b.lang for a, b in zip(found, unseen)]) for name in found[0].asDict()}
+    assert right["language"] > 0.95 > max(right["text_language"], right["declared"])
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    model = TextModel.train(corpus(spark, [(None, "the same text " * 50, language) for language in ("nb", "da")]))
+    (row,) = identify_languages(small_table(spark, [(1, "the same text " * 9)], EVIDENCE_SCHEMA), model).collect()
+    assert (row.language, row.text_language, row.probability) == ("da", "da", pytest.approx(0.5))
 
 
 def test_held_out_documents_and_pages_are_identified(spark, small, ordinary):
@@ -62,7 +154,8 @@ def test_every_odd_row_gets_a_language(spark, request, name):
     pages = small_table(spark, [(None, None, None), (1, "", ""), (1, "", "")], PAGE_SCHEMA).withColumn("text", F.lit(1))
     found = corpus_languages(spark, {"documents": documents, "pages": pages}).collect()
     assert len(found) == documents.count() + 3 and all(0 < row.probability <= 1 for row in found)
-    assert {row.language for row in found} == ({"en", "fr"} if name == "odd" else {"und"})
+    # Nearly all that is labelled English here is one letter over and over, so prose is foreign to that model.
+    assert {row.language for row in found} == ({"en", "fr", "und"} if name == "odd" else {"und"})
 
 
 def test_no_rows_give_no_rows(spark, empty):
