@@ -3,10 +3,11 @@
 The root covers sections, a section covers paragraphs (the lines of the text), and a paragraph covers
 its sentences, so that even a text of one paragraph can be partly alike another. A section ends at a
 blank line or at a paragraph whose hash says so; inserting a paragraph therefore changes one section
-and does not shift the rest. Everything is a DataFrame expression, and trees need no shuffle.
+and does not shift the rest. In the same way, a long sentence is several leaves that end where the last few
+characters say so. Everything is a DataFrame expression, and trees need no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,24 @@ HASH_DIGITS = 64
 # A paragraph whose hash starts with a lower digit ends its section, which makes four paragraphs on average.
 SECTION_END_BELOW = "4"
 
+# A longer sentence than MAX_LEAF is cut after each WINDOW of code points whose checksum MEAN_LEAF divides.
+MAX_LEAF = 256
+MEAN_LEAF = 64
+WINDOW = 8
+
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a whole text (null: empty), as ``hash`` and ``sections``.
 
     A section has a ``hash`` and ``paragraphs``. A paragraph has a ``hash``, its ``length`` in code
-    points and ``sentences``, each of which is a hash followed by a length.
+    points and the leaves of its ``sentences``, each a hash followed by a length of at most ``MAX_LEAF``.
     """
     paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
     return let(let(paragraphs, _sections), lambda sections: _node("sections", sections))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of the two trees' distinct sentences, by length, that both have. Equal roots give 1."""
+    """From 0 to 1: the share of the two trees' distinct leaves, by length, that both have. Equal roots give 1."""
 
     def length(sentences: Column) -> Column:
         return total(F.transform(sentences, lambda leaf: F.substr(leaf, F.lit(HASH_DIGITS + 1)).cast("int")))
@@ -84,30 +90,51 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _paragraph(text: Column) -> Column:
-    def leaf(sentence: Column) -> Column:
-        return F.concat(F.sha2(sentence, 256), F.length(sentence).cast("string"))
-
-    return let(
-        F.transform(F.split(text, r"\."), leaf),
-        lambda leaves: F.struct(
-            _hash("sentences", leaves).alias("hash"), F.length(text).alias("length"), leaves.alias("sentences")
-        ),
-    )
+    def leaves(sentence: Column) -> Column:
+        cut = let(F.split(sentence, ""), _pieces)
+        pieces = F.when(F.length(sentence) > MAX_LEAF, cut).otherwise(F.array(sentence))
+        return F.transform(pieces, lambda piece: F.concat(F.sha2(piece, 256), F.length(piece).cast("string")))
+
+    def node(sentences: Column) -> Column:
+        digest = _hash("sentences", F.transform(sentences, lambda own: F.array_join(own, "+")))
+        return F.struct(digest.alias("hash"), F.length(text).alias("length"), F.flatten(sentences).alias("sentences"))
+
+    return let(F.transform(F.split(text, r"\."), leaves), node)
+
+
+def _pieces(characters: Column) -> Column:
+    """A long sentence cut by its content, and every ``MAX_LEAF`` code points where that offers no place."""
+
+    def closes(count: Column) -> Column:
+        window = F.array_join(F.slice(characters, count - WINDOW + 1, WINDOW), "")
+        return F.when(count >= WINDOW, F.crc32(window) % MEAN_LEAF == 0)
+
+    def bounded(run: Column) -> Column:
+        return F.regexp_extract_all(F.array_join(run, ""), F.lit(f"(?s).{{1,{MAX_LEAF}}}"), 0)
+
+    return F.flatten(F.transform(_runs(characters, closes), bounded))
 
 
 def _sections(paragraphs: Column) -> Column:
     def closes(count: Column) -> Column:
         last = paragraphs[count - 1]
-        return (count == F.size(paragraphs)) | (last["length"] == 0) | (last["hash"] < SECTION_END_BELOW)
+        return (last["length"] == 0) | (last["hash"] < SECTION_END_BELOW)
+
+    return F.transform(_runs(paragraphs, closes), lambda members: _node("paragraphs", members))
+
+
+def _runs(items: Column, closes: Callable[[Column], Column]) -> Column:
+    """``items`` cut after the last, and after every number of them for which ``closes`` holds."""
 
     def cut(ends: Column) -> Column:
-        def section(end: Column, i: Column) -> Column:
+        def run(end: Column, i: Column) -> Column:
             start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return let(F.slice(paragraphs, start + 1, end - start), lambda members: _node("paragraphs", members))
+            return F.slice(items, start + 1, end - start)
 
-        return F.transform(ends, section)
+        return F.transform(ends, run)
 
-    return let(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes), cut)
+    counts = F.sequence(F.lit(1), F.size(items))
+    return let(F.filter(counts, lambda count: (count == F.size(items)) | closes(count)), cut)
 
 
 def _node(level: str, children: Column) -> Column:

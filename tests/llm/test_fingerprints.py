@@ -1,6 +1,9 @@
 """Merkle trees equal a plain construction, tell texts apart and lead to the edits."""
 
 import hashlib
+import random
+import zlib
+from itertools import pairwise
 
 import pytest
 
@@ -14,10 +17,25 @@ def sha256(*parts: str) -> str:
     return hashlib.sha256(",".join(parts).encode()).hexdigest()
 
 
+def plain_pieces(sentence: str) -> list[str]:
+    if len(sentence) <= 256:
+        return [sentence]
+    cuts = [end for end in range(8, len(sentence)) if zlib.crc32(sentence[end - 8 : end].encode()) % 64 == 0]
+    runs = [sentence[start:end] for start, end in pairwise([0, *cuts, len(sentence)])]
+    return [run[start : start + 256] for run in runs for start in range(0, len(run), 256)]
+
+
+def plain_likeness(text: str | None, other: str | None) -> float:
+    sides = [(own or "").replace("\n", ".").split(".") for own in (text, other)]
+    a, b = ({piece for sentence in sentences for piece in plain_pieces(sentence)} for sentences in sides)
+    return 1.0 if (text or "") == (other or "") else sum(map(len, a & b)) / max(sum(map(len, a | b)), 1)
+
+
 def plain_root(text: str | None) -> str:
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        digest = sha256("sentences", *(f"{sha256(part)}{len(part)}" for part in paragraph.split(".")))
+        sentences = map(plain_pieces, paragraph.split("."))
+        digest = sha256("sentences", *("+".join(f"{sha256(part)}{len(part)}" for part in own) for own in sentences))
         sections[-1].append(digest)
         if not paragraph or digest[0] in "0123":
             sections.append([])
@@ -46,6 +64,23 @@ def test_likeness_is_the_shared_length_of_sentences(spark):
         assert (row.fingerprint == row.other_fingerprint) == (row.expected == 1)
 
 
+def test_likeness_to_an_edit_and_to_a_neighbour_equals_a_plain_calculation(spark, documents):
+    texts = [row.text or "" for row in documents.select("text").collect()]
+    cases = [(text, text[: 2 * len(text) // 3] + other[: len(text) // 3], other) for text, other in pairwise(texts)]
+    rows = small_table(spark, ((i, *case) for i, case in enumerate(cases)), "i int, text string, a string, b string")
+    for row, (text, a, b) in zip(sorted(compare_versions(rows, ["a", "b"], keep=["i"]).collect()), cases, strict=True):
+        assert (row.near_a, row.near_b) == pytest.approx((plain_likeness(text, a), plain_likeness(text, b)))
+
+
+def test_a_text_without_full_stops_or_spaces_stays_alike_when_something_is_put_before_it(spark):
+    ideographs = "".join(chr(code) for code in random.Random(0).choices(range(0x20000, 0x20400), k=5000))
+    cases = [(text, f"new {text[:2000]}{text[2003:]}") for text in (prose(0, 1000), ideographs)]
+    first_piece = plain_pieces(ideographs)[0]
+    cases.append((ideographs, ideographs.replace(first_piece, f"{first_piece}.")))
+    for row in compare_versions(small_table(spark, cases, "text string, edit string"), ["edit"], keep=[]).collect():
+        assert row.near_edit > 0.8 and row.fingerprint != row.edit_fingerprint
+
+
 def test_an_edit_changes_few_sections_and_is_located_exactly(spark):
     paragraphs = [f"É {prose(i, 8)}." for i in range(200)]
     edited = [*paragraphs[:20], "A new paragraph", *paragraphs[20:150], "Rewritten", *paragraphs[151:]]
