@@ -1,4 +1,8 @@
-"""A stored feature table whose rows carry their summaries, so that new history can be added without the old."""
+"""A stored feature table whose rows carry their summaries, so that new history can be added without the old.
+
+Contacts outside the cohort have a row too, which is hidden from readers. Whoever joins the cohort later
+therefore brings their whole history, although it was taken in long ago.
+"""
 
 import json
 import uuid
@@ -13,10 +17,10 @@ from almoner.config import Appeal
 from almoner.errors import InputError
 from almoner.features.summaries import add_summaries, summarise_history
 from almoner.features.table import FEATURES, MEMBER_COLUMNS, feature_columns, labelled_members, with_salutation
-from almoner.functions.columns import flag, literal
+from almoner.functions.columns import flag, literal, named
 from almoner.functions.numbers import sum_of
 from almoner.runtime.files import read_file, write_file
-from almoner.runtime.staging import concurrently
+from almoner.runtime.staging import checkpointed, concurrently
 from almoner.sources.deliveries import RECORDED_AT, Delivery, Receipt, next_delivery
 from almoner.sources.stored import BatchLog, KeyedTable, require_same_settings
 from almoner.sources.tables import Source, read_tables
@@ -30,23 +34,29 @@ class StoredFeatures:
 
     def __init__(self, spark: SparkSession, path: str, appeal: Appeal) -> None:
         calendar = {name: value for name, value in asdict(appeal).items() if name not in ("cost", "response_days")}
-        require_same_settings(spark, path, **calendar)
+        require_same_settings(spark, path, history_of="all contacts", **calendar)
         self._spark, self._appeal = spark, appeal
         self._table = KeyedTable(spark, path, ["contact_id"])
         self._deliveries = BatchLog(spark, f"{path}/deliveries")
 
     def read(self) -> DataFrame:
         """The feature table as it stands."""
-        return self._table.read().select(*MEMBER_COLUMNS, *FEATURES)
+        return self._table.read().where("is_member").select(*MEMBER_COLUMNS, *FEATURES)
 
     def refresh(self, source: Source, dates: Sequence[date]) -> None:
-        """Take in what is new in ``source``, in steps of the rows recorded before each of ``dates`` and the rest."""
+        """Take in what is new in ``source``, in steps of the rows recorded before each of ``dates`` and the rest.
+
+        A last step follows the cohort and the contacts, which must be whole, in whatever way they have changed.
+        """
         cohort, contacts = read_tables(self._spark, source, "cohort", "contacts")
-        members = with_salutation(labelled_members(cohort), contacts)
+        members = with_salutation(labelled_members(cohort), contacts).selectExpr("*", "true AS is_member")
+        existed = bool(self._table.labels)
         if self._deliveries.labels:
             self._apply_last_delivery(members)
         if self._accept_delivery(source, dates):
             self._apply_last_delivery(members)
+        if existed:
+            self._follow_members(members)
 
     def _accept_delivery(self, source: Source, dates: Sequence[date]) -> bool:
         """Store the summaries of the new rows by contact and step, and say whether there was anything to store."""
@@ -80,14 +90,30 @@ class StoredFeatures:
         def of_step(step: int) -> DataFrame:
             return summaries.where(f"step = {step}").drop("step")
 
-        def upsert(step: int, rows: DataFrame) -> None:
-            self._table.upsert(f"{delivery}-{step}", rows.selectExpr("*", *feature_columns(self._appeal, *FEATURES)))
-
         if delivery.startswith(WHOLE):
-            upsert(0, members.join(of_step(0), "contact_id", "left"))
+            rows = members.join(of_step(0), "contact_id", "full")
+            if self._table.labels:
+                # Every stored contact starts from nothing again, or a later step would count their history twice.
+                rows = rows.join(self._table.read().select("contact_id").distinct(), "contact_id", "full")
+            self._upsert(f"{delivery}-0", rows)
         for (step,) in sorted(summaries.select("step").distinct().collect()):
             if f"{delivery}-{step}" not in self._table.labels:
-                upsert(step, add_summaries(self._table.look_up(of_step(step)).drop(*FEATURES), of_step(step)))
+                touched = self._table.look_up(of_step(step)).drop(*FEATURES)
+                self._upsert(f"{delivery}-{step}", add_summaries(touched, of_step(step)))
+
+    def _follow_members(self, members: DataFrame) -> None:
+        """Upsert the contacts who have joined or left the cohort, or whose labels or salutation are not as stored."""
+        stored = self._table.read().where("is_member").selectExpr(*members.columns, "-1 AS surplus")
+        both = members.selectExpr("*", "1 AS surplus").unionByName(stored)
+        differing = both.groupBy(*members.columns).agg(*named(surplus="sum(surplus)")).where("surplus != 0")
+        changed = checkpointed(differing.select("contact_id").distinct())
+        if not changed.isEmpty():
+            history = self._table.look_up(changed).drop(*FEATURES, *members.drop("contact_id").columns).distinct()
+            rows = changed.join(members, "contact_id", "left").join(history, "contact_id", "left")
+            self._upsert(f"members-{len(self._table.labels)}", rows)
+
+    def _upsert(self, label: str, rows: DataFrame) -> None:
+        self._table.upsert(label, rows.selectExpr("*", *feature_columns(self._appeal, *FEATURES)))
 
     def _new_rows(self, source: Source, taken: dict[str, Receipt]) -> dict[str, Delivery | None]:
         steps = [partial(next_delivery, self._spark, source, name, receipt) for name, receipt in taken.items()]

@@ -104,11 +104,12 @@ def summarise_history(acts: DataFrame, actions: DataFrame, appeal: Appeal, by: S
 
 
 def add_summaries(rows: DataFrame, additions: DataFrame) -> DataFrame:
-    """The ``rows`` that have an addition, with it merged into their summary columns."""
+    """Each addition merged into the summary columns of its contact's ``rows``, or of a blank row if there is none."""
     measures = [name for name in additions.columns if name != "contact_id"]
     pairwise = {"min": "least({0}, {1})", "max": "greatest({0}, {1})", "sum": "coalesce({0} + {1}, {0}, {1})"}
     merged = {name: pairwise[EXTREMES.get(name, "sum")].format(name, f"added.{name}") for name in measures}
-    joined = rows.join(additions.selectExpr("contact_id", f"struct({', '.join(measures)}) AS added"), "contact_id")
+    added = additions.selectExpr("contact_id", f"struct({', '.join(measures)}) AS added")
+    joined = rows.join(added, "contact_id", "right")
     return joined.selectExpr(*(f"{merged.get(name, name)} AS {name}" for name in rows.columns))
 
 

@@ -34,11 +34,13 @@ def contact_upsert(
     """Merge new, changed and deleted records into the stored ``contacts``, and return the living ones.
 
     The updates are merged in ``batches`` equal spans of their ids. Each stored contact remembers the
-    update that it came from, so neither the order nor the division of updates matters.
+    update that it came from, so neither the order nor the division of updates matters, and a batch is
+    written without looking up the stored contacts.
     """
     contacts, updates = read_tables(spark, source, "contacts", "contact_updates")
     extracted = changes.extracted_versions(contacts)
-    stored = KeyedTable(spark, f"{output_folder(spark, output)}/contacts", ["id"], extracted.schema)
+    path = f"{output_folder(spark, output)}/contacts"
+    stored = KeyedTable(spark, path, ["id"], extracted.schema, version=changes.CONTACT_VERSION)
     stored.upsert(EXTRACT, extracted)
 
     delivery = content_label(updates, "update_id")
@@ -46,8 +48,7 @@ def contact_upsert(
     bounds = sorted({low + (high + 1 - low) * part // batches for part in range(batches + 1)})
     for first, end in pairwise(bounds):
         incoming = changes.updated_versions(updates.where(f"update_id BETWEEN {first} AND {end - 1}"))
-        merged = changes.newest_versions(stored.look_up(incoming).unionByName(incoming))
-        stored.upsert(f"{delivery}-ids-{first}-to-{end - 1}", merged)
+        stored.upsert(f"{delivery}-ids-{first}-to-{end - 1}", changes.newest_versions(incoming))
     return changes.living_contacts(stored.read())
 
 
@@ -92,6 +93,7 @@ def feature_table_refresh(
 
     New rows are upserted in steps that end at each of ``dates``, by default the first days of January,
     April and July of the as-of year, and a last step for all that is later. The very first builds the table.
+    Contacts who have since joined or left the cohort, or whose labels or salutation changed, are upserted too.
     """
     stored = StoredFeatures(spark, f"{output_folder(spark, output)}/features_as_of_{appeal.as_of}", appeal)
     stored.refresh(source, dates or [date(appeal.as_of.year, month, 1) for month in (1, 4, 7)])

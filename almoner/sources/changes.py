@@ -7,6 +7,8 @@ from almoner.functions.columns import named, only_if
 from almoner.operators.keys import first_per_key
 from almoner.sources.schemas import CONTACT_FIELDS, PAYMENT_FIELDS
 
+CONTACT_VERSION = ("changed_at", "update_id")
+
 
 def extracted_versions(contacts: DataFrame) -> DataFrame:
     """Contacts as versions that any update supersedes."""
@@ -21,7 +23,7 @@ def updated_versions(updates: DataFrame) -> DataFrame:
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Each contact's latest version. A deletion stays as a row, so that an older update cannot undo it."""
-    return first_per_key(versions, ["id"], [F.desc("changed_at"), F.desc("update_id")])
+    return first_per_key(versions, ["id"], [F.desc(name) for name in CONTACT_VERSION])
 
 
 def living_contacts(versions: DataFrame) -> DataFrame:

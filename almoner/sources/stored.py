@@ -6,7 +6,7 @@ that is already there is not written again. No file is ever changed or removed.
 writer at a time.
 
 Within a batch, rows are partitioned by ranges of their key. A later batch opens and rewrites only the
-partitions of its own keys, so its cost follows its size and not the table's.
+partitions of its own keys. A look-up of keys that lie everywhere still reads every partition.
 """
 
 import hashlib
@@ -196,10 +196,19 @@ class KeyedTable:
 
     A batch stores only those rows, and reading lays them over each partition's last snapshot. A partition
     is rewritten once in ``BATCHES_PER_SNAPSHOT`` batches that touch it, which bounds what a read has to resolve.
+
+    If writers and readers name ``version`` columns, a batch does not replace rows that are higher in those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
-        self.key = list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType | None = None,
+        version: Sequence[str] = (),
+    ) -> None:
+        self.key, self.version = list(key), list(version)
         self._log = BatchLog(spark, path, schema, divided_by=key[0])
 
     @property
@@ -213,7 +222,10 @@ class KeyedTable:
         if due and label not in self.labels:
             rows = checkpointed(rows)
             rewritten = self._current(due.intersection(self._log.locate(rows)[0]))
-            rows = rows.unionByName(rewritten.join(rows, self.key, "left_anti"))
+            untouched = rewritten.join(rows, self.key, "left_anti")
+            if self.version and self.labels:
+                rows = self._winners(rows.withColumn("batch", F.lit(len(self.labels))), rewritten)
+            rows = rows.unionByName(untouched)
         self._log.append(label, rows)
 
     def read(self) -> DataFrame:
@@ -239,15 +251,19 @@ class KeyedTable:
         if not later:
             return snapshots
         changes = self._log.read_folders(later)
-        return self._newest(changes).unionByName(snapshots.join(changes, self.key, "left_anti"))
+        return self._winners(changes, snapshots).unionByName(snapshots.join(changes, self.key, "left_anti"))
 
     def _since_snapshot(self, parts: Collection[int] | None) -> list[list[str]]:
         versions = self._log.versions(parts).values()
         return [folders[(len(folders) - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT :] for folders in versions]
 
+    def _winners(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
+        rivals = earlier.join(changes, self.key, "left_semi").withColumn("batch", F.lit(-1))
+        return self._newest(changes.unionByName(rivals) if self.version else changes)
+
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_batch = F.max("batch").over(Window.partitionBy(*self.key))
-        return versions.withColumn("_newest", newest_batch).where("batch = _newest").drop("batch", "_newest")
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.version, "batch"]))
+        return versions.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("batch", "_rank")
 
 
 def content_digest(*columns: str) -> str:

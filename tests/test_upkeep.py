@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from almoner import InputError
 from almoner.plans.intake import act_file_import
@@ -34,7 +35,10 @@ def files_in(folder):
     return sorted(folder.rglob("*.parquet"))
 
 
-def test_older_updates_that_arrive_later_undo_nothing(spark, awkward, source, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [2, 16])
+def test_older_updates_that_arrive_later_undo_nothing(spark, awkward, source, tmp_path, monkeypatch, snapshot_every):
+    monkeypatch.setattr("almoner.sources.stored.BATCHES_PER_SNAPSHOT", snapshot_every)
+    monkeypatch.delattr(KeyedTable, "look_up")
     newer = only(source, contact_updates="changed_at >= '2018-09-01'")
     older = only(source, contact_updates="changed_at < '2018-09-01'")
     with stopping_before("contacts", batch=2):
@@ -69,7 +73,7 @@ def test_refresh_needs_only_the_rows_recorded_since(spark, awkward, source, tmp_
         acts=query("FROM acts WHERE year(booked_at) < 2018", awkward),
         actions=query("FROM actions WHERE year(logged_at) < 2018", awkward),
     )
-    readable = KeyedTable(spark, f"{tmp_path}/{table}", ["contact_id"]).read()
+    readable = KeyedTable(spark, f"{tmp_path}/{table}", ["contact_id"]).read().where("is_member")
     assert_same_rows(readable.select(first_build.column_names), first_build)
 
     feature_table_refresh(spark, until_august, tmp_path)
@@ -110,6 +114,28 @@ def test_refresh_reads_only_new_files_and_takes_in_rows_however_late(spark, tmp_
     assert counts(feature_table_refresh(spark, tmp_path, output)) == [(3, 2)]
 
 
+def test_refresh_follows_members_who_join_leave_and_change_without_their_history(spark, awkward, source, tmp_path):
+    def expected(tables: dict):
+        return stated("donor_features", awkward, **{name: tables[name].toArrow() for name in ("cohort", "contacts")})
+
+    fewer = only(source, cohort="contact_id % 3 != 0")
+    assert_same_rows(feature_table_refresh(spark, fewer, tmp_path), expected(fewer))
+
+    changed = only(source, cohort="contact_id % 4 != 1", contacts="id % 11 != 0", acts="false", actions="false")
+    changed["cohort"] = changed["cohort"].withColumn("amount", F.expr("if(contact_id % 5 = 0, 77D, amount)"))
+    changed["contacts"] = changed["contacts"].withColumn("prefix_id", F.expr("if(id % 7 = 0, 'MMME', prefix_id)"))
+    assert_same_rows(feature_table_refresh(spark, changed, tmp_path), expected(changed))
+    assert_same_rows(feature_table_refresh(spark, source, tmp_path), expected(source))
+
+
+def test_a_rebuild_does_not_double_the_history_of_a_contact_who_joins_after_it(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    feature_table_refresh(spark, write_tables(source, cohort=[(8, 0)], acts=[PAYMENT]), output)
+    feature_table_refresh(spark, write_tables(source, cohort=[(8, 0)], acts=[PAYMENT] * 2), output)
+    write_tables(source, cohort=[(7, 0)], acts=[PAYMENT] * 2)
+    assert_same_rows(feature_table_refresh(spark, source, output), stated("donor_features", source))
+
+
 def test_refresh_from_rewritten_tables_neither_loses_nor_doubles_rows(spark, tmp_path):
     source, output = tmp_path / "source", tmp_path / "output"
     feature_table_refresh(spark, write_tables(source, cohort=[(7, 0)], acts=[PAYMENT], actions=[SOLICITATION]), output)
