@@ -22,18 +22,10 @@ def incremental_profit(campaigns: DataFrame, actions: DataFrame, acts: DataFrame
     """
     last_launch = appeal.as_of - timedelta(appeal.response_days)
     finished = campaigns.where(f"launch_date <= {literal(last_launch)}").select("campaign_id", "launch_date")
-    donors = staged(_donors_at_launches(finished, acts, appeal.response_days))
-    groups = donors.groupBy(*ALIKE).agg(*named(members="count(*)", all_cents="sum(outcome_cents)"))
-    compared = (
-        actions.select("campaign_id", "contact_id")
-        .distinct()
-        .join(finished, "campaign_id")
-        .join(donors, ["contact_id", "launch_date"])
-        .groupBy("campaign_id", *ALIKE)
-        .agg(*named(asked="count(*)", cents="sum(outcome_cents)"))
-        .join(groups, ALIKE)
-        .where("members > asked")
-    )
+    donors = _donors_at_launches(finished, actions, acts, appeal.response_days)
+    totals = staged(donors.groupBy("campaign_id", *ALIKE).agg(*named(asked="count(*)", cents="sum(outcome_cents)")))
+    groups = totals.where("campaign_id IS NULL").selectExpr(*ALIKE, "asked AS members", "cents AS all_cents")
+    compared = totals.join(groups, ALIKE).where("members > asked")
     figures = {
         "solicited": "sum(asked)",
         "controls": "sum(members - asked)",
@@ -48,11 +40,12 @@ def incremental_profit(campaigns: DataFrame, actions: DataFrame, acts: DataFrame
     )
 
 
-def _donors_at_launches(campaigns: DataFrame, acts: DataFrame, response_days: int) -> DataFrame:
-    """For each launch day and contact with an earlier gift, their standing then and what they gave next.
+def _donors_at_launches(campaigns: DataFrame, actions: DataFrame, acts: DataFrame, response_days: int) -> DataFrame:
+    """Each donor's standing and what they gave next: at every launch day, and again for each campaign that asked them.
 
     A gift day stands for the launches from the day after it up to the next gift day. The calendar bounds
-    both a contact's gift days and the launch days, which are collected.
+    both a contact's gift days and the launch days, which are collected. The rows are meant to be added up
+    in the task that makes them, so that they are neither stored nor shuffled.
     """
     launches = sorted(row.launch_date for row in campaigns.select("launch_date").distinct().collect())
     launch_days = f"cast(array({', '.join(map(literal, launches))}) AS array<date>)"
@@ -64,15 +57,25 @@ def _donors_at_launches(campaigns: DataFrame, acts: DataFrame, response_days: in
         next_gift_day=f"lead(act_date) OVER ({by_day})",
         next_gifts=f"coalesce(lead(coming) OVER ({by_day}), array())",
     )
-    covered = f"filter({launch_days}, day -> day > act_date AND (next_gift_day IS NULL OR day <= next_gift_day))"
+    asked = (
+        actions.select("campaign_id", "contact_id")
+        .distinct()
+        .join(campaigns, "campaign_id")
+        .groupBy("contact_id")
+        .agg(*named(asked_in="collect_list(struct(campaign_id, launch_date))"))
+    )
+    every_launch = f"transform({launch_days}, day -> struct(string(NULL) AS campaign_id, day AS launch_date))"
+    is_covered = "own.launch_date > act_date AND (next_gift_day IS NULL OR own.launch_date <= next_gift_day)"
+    covered = f"filter(concat({every_launch}, coalesce(asked_in, array())), own -> {is_covered})"
     in_time = f"if(datediff(gift.act_date, launch_date) <= {response_days}, gift.cents, 0)"
     return (
         gift_days(once_each(gift_rows(acts)))
         .selectExpr("*", f"{coming} AS coming")
         .select("contact_id", "act_date", *standing)
-        .selectExpr("*", f"explode({covered}) AS launch_date")
+        .join(asked, "contact_id", "left")
+        .selectExpr("*", f"inline({covered})")
         .selectExpr(
-            "contact_id",
+            "campaign_id",
             "launch_date",
             "prior_gifts",
             f"datediff(launch_date, act_date) div {DAYS_PER_YEAR} AS years_silent",
