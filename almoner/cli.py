@@ -23,6 +23,7 @@ from almoner.plans import (
     features,
     history,
     intake,
+    letters,
     mailing,
     sampling,
     targeting,
@@ -49,6 +50,7 @@ JOB_MODULES = (
     backtest,
     evaluation,
     mailing,
+    letters,
     estimates,
     upkeep,
     payments,

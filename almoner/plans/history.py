@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, Appeal
 from almoner.features.table import build_payment_features
-from almoner.reports import giving, lifecycle, segments, solicitations
+from almoner.reports import forecast, giving, lifecycle, segments, solicitations
 from almoner.sources.outputs import Location, output_folder, write_table
 from almoner.sources.tables import Source, read_table, read_tables
 
@@ -99,6 +99,16 @@ def campaign_performance(spark: SparkSession, source: Source, *, appeal: Appeal
     return solicitations.campaign_results(*read_tables(spark, source, "campaigns", "acts", "actions"), appeal.cost)
 
 
+def campaign_revenue_forecast(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
+    """Forecast day by day what each campaign will have brought in by the end of its response period.
+
+    One row per campaign and ``age_days``. The forecast divides the revenue booked so far by the share that
+    earlier, finished campaigns had booked at that age. It uses nothing that was unknown on that day, so
+    ``final_revenue`` shows how early it could have been trusted.
+    """
+    return forecast.revenue_forecast(*read_tables(spark, source, "campaigns", "acts"), appeal)
+
+
 def solicitation_fatigue(spark: SparkSession, source: Source, *, appeal: Appeal = DEFAULT_APPEAL) -> DataFrame:
     """Check whether asking more often wears contacts out.
 

@@ -33,6 +33,7 @@ SCHEMAS: dict[str, Schema] = {
         **PAYMENT_FIELDS,
     },
     "act_import_lines": {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
+    "document_versions": {"doc_id": "bigint", "version_no": "int", "text": "string"},
 }
 
 # Columns that targeting does without. Only the jobs that refer to them need them.

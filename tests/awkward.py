@@ -92,6 +92,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         rows = rows + draw.choices(rows, k=len(rows) // 8) + [rows[0]] * (len(rows) // 4)
         return draw.sample(rows, len(rows))
 
+    def letter() -> str | None:
+        lines = ["Dear friend,", "Dear friend,\r", "Dear friend,\r\r", "dear friend, ", "", "\r", " \t\r", "\u00a0"]
+        lines += ["é", "e\u0301", "a\u2028b\rc", "\U0001f600"]
+        return None if draw.random() < 0.1 else "\n".join(draw.choices(lines, k=draw.randrange(9)))
+
     def dated(count: int) -> list[date | None]:
         return [day() for _ in range(count)]
 
@@ -120,4 +125,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "contact_updates": with_copies(updates),
         "act_corrections": with_copies(corrections),
         "act_import_lines": [(number, "made_up.tsv", line) for number, line in enumerate(RAW_LINES)],
+        "document_versions": with_copies(
+            [(doc_id, version, letter()) for doc_id in range(150) for version in (1, 2, 3) if draw.random() < 0.85]
+        ),
     }

@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from almoner.plans import backtest, evaluation, features, history, intake, mailing, targeting, training, upkeep
+from almoner.plans import backtest, evaluation, features, history, intake, letters, mailing, targeting, training, upkeep
 from almoner.runtime.staging import concurrently
 from almoner.streaming import contacts, payments, responses
 from tests.support import assert_same_rows, query, stated
@@ -30,6 +30,7 @@ JOBS = [
     history.solicitation_time_features,
     history.gift_attribution,
     history.campaign_performance,
+    history.campaign_revenue_forecast,
     history.solicitation_fatigue,
     history.donor_retention,
     history.recurring_streaks,
@@ -52,6 +53,7 @@ JOBS = [
     mailing.budget_selection,
     mailing.score_reasons,
     mailing.bias_corrected_scores,
+    letters.document_edits,
     backtest.past_appeal_cohorts,
     backtest.solicitation_incrementality,
     upkeep.contact_upsert,

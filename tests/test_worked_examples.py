@@ -2,11 +2,11 @@
 
 import math
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from almoner.plans import evaluation, history, intake
+from almoner.plans import evaluation, history, intake, letters
 from tests.support import rows_of, write_tables
 
 day = date.fromisoformat
@@ -127,3 +127,31 @@ def test_act_file_import(spark, tmp_path):
     source = write_tables(tmp_path, act_import_lines=[(i, "payments.tsv", line) for i, line in enumerate(lines)])
     expected = [(i, *values, *[None] * (5 - len(values))) for i, values in enumerate(lines.values())]
     assert rows_of(intake.act_file_import(spark, source)) == expected
+
+
+def test_campaign_revenue_forecast(spark, tmp_path):
+    first = date(2018, 2, 25)
+    launches = {"first": first, "too soon": first + timedelta(60), "next": first + timedelta(61), "unsent": None}
+    booked = [("first", -1, 99.0), ("first", 1, 10.0), ("first", 60, 30.0), ("first", 61, 99.0)]
+    booked += [("first", 2, -5.0), ("First", 2, 99.0), ("next", 0, 2.0), ("next", 1, 3.0)]
+    acts = [
+        (i, 1, None, amount, "do", name, datetime.combine(launches[name.lower()] + timedelta(age), datetime.max.time()))
+        for i, (name, age, amount) in enumerate(booked)
+    ]
+    tables = write_tables(tmp_path, campaigns=launches.items(), acts=acts * 2)
+    found = {row[:2]: row[2:] for row in history.campaign_revenue_forecast(spark, tables).collect()}
+    assert len(found) == 61 + 61 + 60
+    assert [found["first", age] for age in (0, 59, 60)] == [(so_far, None, None, 40) for so_far in (0, 10, 40)]
+    assert found["too soon", 1] == (0, None, None, 0)
+    assert (found["next", 0], found["next", 59]) == ((2, 0, None, None), (5, 0.25, 20, None))
+
+
+def test_document_edits(spark, tmp_path):
+    versions = [(1, 1, "a\r\n \t\nb\na\nc"), (1, 2, "c\n\na\nB\nc\n"), (1, 3, "ignored")]
+    versions += [(2, 1, "x\ny"), (2, 2, "y\r\nx"), (3, 2, "only new"), (4, 1, "only old"), (4, 2, None)]
+    tables = write_tables(tmp_path, document_versions=versions * 2)
+    edits = [(1, "added", 3, "B"), (1, "added", 4, "c"), (1, "removed", 2, "b"), (1, "removed", 3, "a")]
+    edits += [(3, "added", 1, "only new"), (4, "removed", 1, "only old")]
+    assert rows_of(letters.document_edits(spark, tables)) == edits
+    swapped = [(i, "added" if kind == "removed" else "removed", *rest) for i, kind, *rest in edits]
+    assert rows_of(letters.document_edits(spark, tables, old_version=2, new_version=1)) == sorted(swapped)
