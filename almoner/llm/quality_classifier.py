@@ -85,10 +85,11 @@ class NeighbourModel:
         for start in range(0, len(texts) if voters else 0, ROWS_PER_BLOCK):
             block = slice(start, start + ROWS_PER_BLOCK)
             cosines = _unit(term_vectors(texts[block]) @ self.projection) @ self.examples.T
-            nearest = np.argpartition(cosines, -voters, axis=1)[:, -voters:]
-            weights = np.take_along_axis(cosines, nearest, axis=1).clip(min=0).astype(np.float64)
-            turnout = weights.sum(axis=1)
-            np.divide((weights * self.labels[nearest]).sum(axis=1), turnout, out=scores[block], where=turnout > 0)
+            nearest = np.flatnonzero(cosines >= np.partition(cosines, -voters, axis=1)[:, -voters, None])
+            text, example = np.divmod(nearest, len(self.labels))
+            weights = cosines[text, example].clip(min=0).astype(np.float64)
+            turnout, ayes = (np.bincount(text, weights * votes, len(cosines)) for votes in (1, self.labels[example]))
+            np.divide(ayes, turnout, out=scores[block], where=turnout > 0)
         return pa.array(scores.clip(0, 1))
 
 
@@ -96,7 +97,8 @@ def score_quality(documents: DataFrame, model: NeighbourModel) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1 that depends on the text alone, and ``predicted``, 1 if accepted.
 
     A null text, one without words and one unlike every example get the examples' mean label. A model
-    without examples scores everything 0.5.
+    without examples scores everything 0.5. Examples that tie with the last of the nearest all vote too, so
+    their order never matters.
     """
     scored = documents.select("doc_id", _score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= model.voting.min_score).cast("int"))

@@ -37,6 +37,16 @@ def test_scores_equal_a_full_sort_of_all_cosines(ordinary, model):
     assert found == pytest.approx(expected, abs=1e-4)
 
 
+def test_examples_that_tie_for_the_last_vote_all_vote(model):
+    text = pa.array([prose(0, 50)])
+    # Along a single axis the text's vector is 1, so an example's one coordinate is its cosine.
+    axis = model.projection[:, :1] * np.sign(term_vectors(text) @ model.projection[:, :1])
+    cosines, labels = np.float32([[1], [0.5], [0.5], [0.5], [0.25]]), np.array([1.0, 0, 0, 1, 1])
+    for order in (slice(None), slice(None, None, -1)):
+        tied = NeighbourModel(axis, cosines[order], labels[order], Voting(neighbours=2))
+        assert tied.scores(text).to_pylist() == pytest.approx([1.5 / 2.5])
+
+
 def test_every_row_gets_a_score_and_the_filter_follows_it(documents, model):
     scores = score_quality(documents, model).collect()
     assert len(scores) == documents.count() and all(0 <= row.score <= 1 for row in scores)
