@@ -59,8 +59,11 @@ def boxed(documents: DataFrame) -> DataFrame:
 
 
 def unboxed(rows: DataFrame, rewrite: Callable[[Column], Column]) -> DataFrame:
-    """The documents of ``boxed`` rows with their texts rewritten, and ``n_chars``, if they have it, counted anew."""
+    """The documents of ``boxed`` rows with their texts rewritten.
+
+    A column ``n_chars`` of type int or bigint is taken for the text's length, and counted anew. One of any
+    other type is passed on like every other column.
+    """
     documents = rows.select(F.col("row").withField("text", rewrite(F.col("row.text"))).alias("row")).select("row.*")
-    if "n_chars" not in documents.columns:
-        return documents
-    return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    kind = dict(documents.dtypes).get("n_chars")
+    return documents.withColumn("n_chars", F.length("text").cast(kind)) if kind in ("int", "bigint") else documents

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.errors import InputError
+from almoner.functions.columns import named
 from almoner.llm.batches import chunks, lists, offsets_from, owners, prepare_workers
 from almoner.llm.corpus import whole_text
 from almoner.llm.transducer import unpacked_ids
@@ -75,34 +76,37 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The result of ``cut_pieces`` with each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
+    Those two replace columns of the same names, and all other columns are passed on, whatever their names.
     Equally long pieces are ranked in several slices if they are many, so that no task gets them all.
     """
-    stored = staged(pieces.withColumn("row", F.monotonically_increasing_id()))
+    stored = staged(pieces.select(F.struct("*").alias("own"), "length", F.monotonically_increasing_id().alias("row")))
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     schema = ", ".join(f"{name} bigint" for name in Slots._fields)
     plan = small_table(pieces.sparkSession, plan_slots(histogram, capacity), schema).withColumnRenamed("length", "size")
 
     sliced = with_salt(stored, ["length"], ["row"]).withColumnRenamed(SALT, SLICE).drop(SALTS)
-    ranked = accumulate_slices(sliced, ["length"], ["doc_id", "piece", "row"], rank="1")
+    ranked = accumulate_slices(sliced, ["length"], ["own.doc_id", "own.piece", "row"], rank="1")
+    placed = (
+        F.col("own")
+        .withField("sequence_id", F.expr("first_sequence + slot div per_sequence"))
+        .withField("offset", F.expr("used + slot % per_sequence * length"))
+    )
     return (
         ranked.join(F.broadcast(plan), F.expr("length = size AND rank > first_rank AND rank <= first_rank + pieces"))
         .withColumn("slot", F.expr("rank - 1 - first_rank"))
-        .selectExpr(
-            *pieces.columns,
-            "first_sequence + slot div per_sequence AS sequence_id",
-            "used + slot % per_sequence * length AS offset",
-        )
+        .select(placed.alias("placed"))
+        .select("placed.*")
     )
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """From placed pieces with their ids, each ``sequence_id`` with its ``ids``, and its ``doc_ids`` and ``offsets``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        placed.groupBy("sequence_id")
-        .agg(pieces.alias("pieces"))
-        .selectExpr("sequence_id", "flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
-    )
+    """From placed pieces with their ids, each ``sequence_id`` with its ``ids``.
+
+    The arrays ``doc_ids``, ``pieces`` and ``offsets`` say which piece of which document starts where.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
+    contents = named(ids="flatten(parts.ids)", doc_ids="parts.doc_id", pieces="parts.piece", offsets="parts.offset")
+    return placed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", *contents)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[Slots]:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from almoner.errors import InputError
@@ -83,7 +84,7 @@ def test_sequences_give_back_every_document_even_if_most_are_equally_long(spark,
     texts = [prose(0, 5)] * 1500 + [f"{prose(i, i % 9)}\n\n It's  ok" for i in range(300)]
     placed = place_pieces(cut_pieces(corpus(spark, enumerate(texts)), tokenizer_file(name), capacity=64), capacity=64)
     recovered = {}
-    for _, ids, doc_ids, offsets in assemble_sequences(placed).collect():
+    for _, ids, doc_ids, _, offsets in assemble_sequences(placed).collect():
         assert len(ids) <= 64
         recovered |= {i: ids[start:end] for i, start, end in zip(doc_ids, offsets, [*offsets[1:], None])}
     assert recovered == dict(enumerate(library_ids(name, texts)))
@@ -92,13 +93,21 @@ def test_sequences_give_back_every_document_even_if_most_are_equally_long(spark,
 def test_training_sequences_hold_every_piece_once(spark, documents):
     rows = documents.select("doc_id", "text").collect()
     expected = [
-        (row.doc_id, ids[start : start + 2048])
+        (row.doc_id, start // 2048, ids[start : start + 2048])
         for row, ids in zip(rows, library_ids("word_bpe_49k.json", (row.text for row in rows)))
         for start in range(0, len(ids), 2048)
     ]
     found = [
-        (doc_id, ids[start:end])
-        for _, ids, doc_ids, offsets in training_sequences(spark, {"documents": documents}).collect()
-        for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], 2048])
+        (doc_id, piece, ids[start:end])
+        for _, ids, doc_ids, pieces, offsets in training_sequences(spark, {"documents": documents}).collect()
+        for doc_id, piece, start, end in zip(doc_ids, pieces, offsets, [*offsets[1:], 2048])
     ]
     assert in_order(found) == in_order(expected)
+
+
+def test_other_columns_of_pieces_are_passed_on_and_an_earlier_place_is_replaced(spark):
+    extras = {name: name for name in ("row", "slot", "rank", "size", "pieces", "used", "own", "_salt", "a.b")}
+    pieces = cut_pieces(corpus(spark, [(1, "one")]), tokenizer_file("word_bpe_49k.json"))
+    pieces = pieces.withColumns({name: F.lit(name) for name in [*extras, "offset"]})
+    (placed,) = place_pieces(pieces).collect()
+    assert placed.asDict() == pieces.first().asDict() | extras | {"sequence_id": 0, "offset": 0}
