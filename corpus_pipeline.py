@@ -7,12 +7,16 @@ repeated rows are treated as each operator describes.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.llm.jobs import packed_pieces
+from almoner.errors import InputError
+from almoner.llm.jobs import training_sequences
 from almoner.llm.line_dedup import drop_repeated_lines
 from almoner.llm.near_dedup import drop_near_duplicates
 from almoner.llm.quality_classifier import NeighbourModel, drop_low_quality
-from almoner.llm.secret_scan import CharacterModels, labelled_samples, redact_secrets
-from almoner.runtime.staging import staged
+from almoner.llm.secret_samples import labelled_samples
+from almoner.llm.secret_scan import CharacterModels, redact_secrets
+from almoner.runtime.files import file_exists
+from almoner.runtime.staging import Scratch, releasing_shuffles, written
+from almoner.sources.outputs import Location, output_folder
 from almoner.sources.tables import load_table
 
 
@@ -28,8 +32,12 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are 80% alike."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group whose five-word shingles are 80% alike.
+
+    Of five or more copies, line removal leaves one whole and the others as stubs. A document that has lost
+    lines is therefore also compared as it stands in the folder, and the copy that has lost least stays.
+    """
+    return drop_near_duplicates(docs, originals=load_table(spark, sf_dir, "documents"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +46,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give every piece its place in a sequence of 2,048 tokens."""
-    return packed_pieces(spark, {"documents": docs})
+    """Tokenize the documents, and return sequences of up to 2,048 ``ids`` with the ``doc_ids`` that lie in them."""
+    return training_sequences(spark, {"documents": docs})
 
 
 STAGES = [
@@ -50,10 +58,25 @@ STAGES = [
     ("best_fit_packing", pack_sequences),
 ]
 
+# The stages whose results outlast the run, and their tables in the output folder.
+OUTPUT_TABLES = {"secret_scan": "cleaned_documents", "best_fit_packing": "sequences"}
+
+
+def run(spark: SparkSession, sf_dir: str, output: Location | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each to the Parquet table of the one before, and return the last.
+
+    The ``OUTPUT_TABLES`` go to ``output``, by default a new folder in shared storage. Every other table is
+    released once the next stage has read it.
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared storage and read again."""
-    docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    Raises:
+        InputError: If ``output`` already has one of those tables. Nothing is ever overwritten.
+    """
+    folder, docs = output_folder(spark, output), load_table(spark, sf_dir, "documents")
+    paths = {name: f"{folder}/{table}" for name, table in OUTPUT_TABLES.items()}
+    if any(file_exists(spark, path) for path in paths.values()):
+        raise InputError(f"{folder} holds the tables of an earlier run; name a new folder")
+    with Scratch() as scratch, releasing_shuffles(spark):
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            docs = written(result, paths[name]) if name in paths else scratch.replace(result)
     return docs
