@@ -1,10 +1,16 @@
 """Each stage acts on what the one before it kept, and leaves clean documents alone."""
 
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from almoner import InputError
 from almoner.cli import main
 from almoner.llm import jobs
+from almoner.llm.byte_pairs import tokenizer_file
 from almoner.runtime.staging import staged
 from tests.llm.corpora import FOOTER, corpus
 
@@ -16,9 +22,14 @@ def stage_results(spark, documents, folder) -> dict:
     return results
 
 
-def test_planted_cases_are_caught_by_their_stages(spark, small, ordinary, labels):
+@pytest.fixture(scope="module")
+def lines(ordinary, labels) -> list[str]:
+    """Long lines of good documents."""
     good = ordinary.join(labels.filter("quality = 1"), "doc_id").filter("lang = 'en' AND NOT text RLIKE '[0-9]'")
-    lines = sorted({line for row in good.collect() for line in row.text.split("\n") if len(line) > 500})[:12]
+    return sorted({line for row in good.collect() for line in row.text.split("\n") if len(line) > 500})[:12]
+
+
+def test_planted_cases_are_caught_by_their_stages(spark, small, lines):
     # The password is made up for the test.
     texts = [
         *(f"{line}\n{FOOTER}" for line in lines[:6]),
@@ -41,22 +52,40 @@ def test_planted_cases_are_caught_by_their_stages(spark, small, ordinary, labels
     assert kept("near_dedup") == expected
     expected[9] = f"{lines[8]} [REDACTED] {lines[9]}"
     assert kept("secret_scan") == expected
-    assert {row.doc_id for row in results["best_fit_packing"].collect()} == set(expected)
+    assert {i for row in results["best_fit_packing"].collect() for i in row.doc_ids} == set(expected)
 
 
 @pytest.mark.parametrize("name", ["odd", "empty"])
 def test_odd_and_empty_tables_pass_through_with_their_columns(spark, small, request, name):
-    documents = request.getfixturevalue(name)
+    documents = request.getfixturevalue(name).withColumn("n_chars", F.array(F.lit("no length")))
     *filtered, packed = stage_results(spark, documents, small).values()
     assert all(result.dtypes == documents.dtypes for result in filtered)
-    assert packed.filter("piece = 0").count() == filtered[-1].count() >= (name == "odd")
-
-
-def test_run_packs_most_of_an_ordinary_corpus_tightly(spark, tiny):
-    packed = corpus_pipeline.run(spark, str(tiny))
-    kept, sequences, tokens = packed.selectExpr("count_if(piece = 0)", "max(sequence_id) + 1", "sum(length)").first()
-    assert kept > 0.6 * spark.read.parquet(f"{tiny}/documents.parquet").count()
-    assert sequences <= tokens / 2048 + 2
+    assert all(row.n_chars == ["no length"] for row in filtered[-1].select("n_chars").collect())
+    assert sum(row.pieces.count(0) for row in packed.collect()) == filtered[-1].count() >= (name == "odd")
+
+
+def test_run_keeps_one_whole_copy_and_stores_tight_sequences_of_the_cleaned_texts(spark, tiny, lines, tmp_path):
+    given = spark.read.parquet(f"{tiny}/documents.parquet")
+    copies = {10**6 + i: "\n".join([*lines[:3], f"Filed under section {i}."]) for i in range(8)}
+    given.unionByName(corpus(spark, copies.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{tiny}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    returned = corpus_pipeline.run(spark, str(tmp_path), tmp_path / "output")
+
+    cleaned = dict(spark.read.parquet(f"{tmp_path}/output/cleaned_documents").select("doc_id", "text").collect())
+    assert {i: text for i, text in cleaned.items() if i in copies} == {max(copies): copies[max(copies)]}
+    assert len(cleaned) > 0.6 * given.count()
+
+    sequences, pieces = spark.read.parquet(f"{tmp_path}/output/sequences").collect(), defaultdict(dict)
+    for row in sequences:
+        for doc_id, piece, start, end in zip(row.doc_ids, row.pieces, row.offsets, [*row.offsets[1:], None]):
+            pieces[doc_id][piece] = row.ids[start:end]
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
+    expected = {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in cleaned.items()}
+    assert {i: [token for piece in sorted(own) for token in own[piece]] for i, own in pieces.items()} == expected
+    assert max(len(row.ids) for row in sequences) <= 2048
+    assert returned.count() == len(sequences) <= sum(map(len, expected.values())) / 2048 + 2
+    with pytest.raises(InputError, match="earlier run"):
+        corpus_pipeline.run(spark, str(tmp_path), tmp_path / "output")
 
 
 @pytest.mark.parametrize("job", [jobs.repeated_lines, jobs.document_fingerprints, jobs.secret_findings])
