@@ -12,7 +12,7 @@ import numpy as np
 
 from almoner.llm.batches import offsets_from, owners, slices_by_cost
 
-SYMBOLS_PER_CHUNK = 2**20
+SYMBOLS_PER_CHUNK = 2**19
 SEGMENTS_SIDE_BY_SIDE = 512
 MIN_SEGMENT = 64
 
@@ -41,14 +41,19 @@ class HiddenMarkovModel:
             likelihoods.append(np.add.reduceat(np.log10(scales).take(lattice.places), firsts))
         return np.concatenate(likelihoods)
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The expectation step of Baum-Welch: counts in the shapes of the model's three arrays."""
+    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, parts: int = 0) -> tuple[np.ndarray, ...]:
+        """The expectation step of Baum-Welch: counts in the shapes of the model's three arrays.
+
+        With ``parts``, emissions are counted in whole numbers, of which about that many make one symbol.
+        """
         firsts, moves, emitted = map(np.zeros_like, (self.initial, self.transitions, self.emissions))
         for segments in _in_segments(symbols, offsets):
             lattice = _Lattice(segments.symbols, segments.sizes)
             posterior, moved = self._smooth(lattice, segments)
             firsts += posterior[:, lattice.lanes[segments.opens]].sum(axis=1)
             moves += moved
+            if parts:
+                np.rint(np.multiply(posterior, parts, out=posterior), out=posterior)
             for counts, weights in zip(emitted, posterior):
                 counts += np.bincount(lattice.symbols, weights, len(counts))
         return firsts, moves, emitted

@@ -1,125 +1,96 @@
 """Scoring texts with a hidden Markov model of words, trained on the corpus itself.
 
 Tokens are the words of a text, with A to Z in lower case, and one end. Every token of the training texts
-has its own count in every state, however rare or long it is. Those counts are a table that grows with the
-corpus and is joined with it in each pass. Only the counts of states and transitions reach the driver.
+gets its own count in every state, however rare or long it is. Those counts are a table that grows with the
+corpus and is joined with it. Only arrays of a fixed size reach the driver.
+
+The first passes serve to find the states, for which the frequent words suffice. They pool the counts of all
+words with the same hash, and so need no join. The later passes count each word by itself.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.batches import Words, lists, mix, offsets_from
+from almoner.llm.batches import Words, offsets_from
 from almoner.llm.corpus import whole_text
 from almoner.llm.hidden_markov import HiddenMarkovModel
-from almoner.llm.vocabulary import count_words
-from almoner.llm.word_blocks import (
-    ADDITIONS_SCHEMA,
-    SUM_TYPE,
-    SUMS_SCHEMA,
-    Block,
-    BlockedCorpus,
-    add_up,
-    additions,
-    checksums,
-    sums_row,
-)
-from almoner.runtime.staging import Scratch, releasing_shuffles, shuffle_partitions, staged
+from almoner.llm.word_blocks import ADDITIONS_SCHEMA, Block, BlockedCorpus, WordTable
+from almoner.runtime.staging import Scratch, releasing_shuffles
 
 # No word is empty, so this cannot be mistaken for one.
 END = ""
 ADDED_COUNT = 0.5
 ADDED_MOVES = 0.05
-COUNT_TYPE = np.dtype("<i8")
+POOLS = 2**15
+
+# A token is dealt to the states in so many whole parts. Whole numbers compress well and add up the same in any order.
+PARTS = 2**12
 
 # States start out as lasting regimes, such as a language or a genre, with randomly tilted word frequencies.
 INITIAL_STAY = 0.99
-INITIAL_TILT = 3.5
+INITIAL_TILT = 1.0
 
 
 @dataclass(frozen=True)
 class MarkovTraining:
     """``iterations`` passes of Baum-Welch over all training texts fit ``states`` states.
 
+    The last ``word_iterations`` of them count each word by itself; all but the first of those cost a join.
     The table of words has about ``stripe_words`` of them in a row, which affects speed and no result.
     """
 
     states: int = 8
     iterations: int = 5
-    stripe_words: int = 2**17
+    word_iterations: int = 1
+    stripe_words: int = 2**16
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.states, self.stripe_words) < 1 or self.iterations < 0:
-            raise ValueError("states and stripe_words must be positive, and iterations not negative")
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """All ``distinct`` training tokens, ``tokens`` in all: a ``table`` of ``stripes`` with words and counts."""
-
-    table: DataFrame
-    stripes: int
-    tokens: int
-    distinct: int
-
-    @classmethod
-    def of(cls, documents: DataFrame, stripe_words: int) -> "Vocabulary":
-        def listed(stripe: pa.Table) -> pa.Table:
-            words = lists(stripe["word"].combine_chunks(), offsets_from([len(stripe)]))
-            counts = stripe["count"].to_numpy().astype(COUNT_TYPE).tobytes()
-            return pa.table({"stripe": stripe["stripe"][:1], "words": words, "counts": [counts]})
-
-        with Scratch() as scratch:
-            counts = count_words(documents, _tokens, scratch)
-            tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-            stripes = distinct // stripe_words + 1
-            dealt = counts.withColumn("stripe", (F.crc32("word") % stripes).cast("int")).groupBy("stripe")
-            table = staged(dealt.applyInArrow(listed, "stripe int, words array<binary>, counts binary"))
-        return cls(table, stripes, tokens or 0, distinct)
+        if min(self.states, self.stripe_words) < 1 or not 1 <= self.word_iterations <= self.iterations:
+            raise ValueError("states and stripe_words must be positive, and word_iterations from 1 to iterations")
 
 
 @dataclass(frozen=True)
 class Chain:
-    """The part of a model whose size is fixed: how states start and follow, and how many tokens each has ``emitted``.
+    """The part of a model whose size is fixed.
 
-    ``outcomes`` counts the distinct training tokens, and one more for any unknown word.
+    ``moves`` counts first states in its first row, and each state's successors in the others. ``emitted`` counts
+    each state's tokens, and ``outcomes`` all that a token can be.
     """
 
-    initial: np.ndarray
-    transitions: np.ndarray
+    moves: np.ndarray
     emitted: np.ndarray
     outcomes: int
 
-    @property
-    def sums_type(self) -> np.dtype:
-        return np.dtype((SUM_TYPE, self.initial.shape))
-
-    def over(self, block: Block) -> HiddenMarkovModel:
-        """The model over a block's words. States divide each word's ``ADDED_COUNT`` as they divide all tokens."""
+    def over(self, counts: np.ndarray) -> HiddenMarkovModel:
+        """The model of some words, from a row of parts for each. States share the ``ADDED_COUNT`` as they do tokens."""
         added = ADDED_COUNT * _shares(self.emitted)[:, None]
-        emissions = np.array(block.values("sums", self.sums_type).T, np.float64, order="C")
+        emissions = np.divide(counts.T, PARTS, order="C")
         emissions += added
         emissions /= self.emitted[:, None] + added * self.outcomes
-        return HiddenMarkovModel(self.initial, self.transitions, emissions)
+        return HiddenMarkovModel(_shares(self.moves[0]), _shares(self.moves[1:]), emissions)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``emissions`` has the stripes of the vocabulary, with each word's count in each state."""
+    """A trained model. Its table has each training token's count, and then its parts in each state."""
+
+    words: WordTable
 
-    vocabulary: Vocabulary
-    emissions: DataFrame
-    chain: Chain
+    @property
+    def chain(self) -> Chain:
+        _, emitted, moves = np.split(self.words.totals, [1, self.words.width])
+        return Chain(moves.reshape(-1, len(emitted)), emitted / PARTS, outcomes=self.words.distinct + 1)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Scores of further documents, with the columns that ``train_and_score`` gives."""
-        return _scores(_blocked(documents, F.lit(True), self.vocabulary), self)
+        return _scores(_blocked(documents, F.lit(True)), self)
 
 
 def train_and_score(
@@ -129,88 +100,97 @@ def train_and_score(
 
     The scores have ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, and two log10 probabilities of the whole text: ``base_score`` by token counts alone,
-    each raised by a half, and ``score`` by the hidden Markov model. Expected counts travel with seven
-    digits, so the division of the input can change a score from about its seventh digit on.
+    each raised by a half, and ``score`` by the hidden Markov model. In both, all unknown words are one outcome.
 
     A null or empty text is one end token. A very long text costs little more than as many words in short
     ones. Repeated rows count as often as they occur. Without training texts all scores are still finite.
     """
-    spark, held_out = documents.sparkSession, F.coalesce(held_out, F.lit(False))
-    with releasing_shuffles(spark):
-        vocabulary = Vocabulary.of(documents.filter(~held_out), training.stripe_words)
-        corpus = _blocked(documents, held_out, vocabulary)
-        model = _train(corpus, vocabulary, training)
+    corpus = _blocked(documents, F.coalesce(held_out, F.lit(False)))
+    with releasing_shuffles(documents.sparkSession):
+        model = _train_words(corpus, _train_pools(corpus, training), training)
     return model, _scores(corpus, model)
 
 
-def initial_shares(words: pa.Array, training: MarkovTraining) -> np.ndarray:
-    """How each word's occurrences are dealt to the states before training. It depends on the word and the seed."""
-    salts = np.random.default_rng(training.seed).integers(2**63, size=training.states, dtype=np.uint64)
-    tilts = np.exp(INITIAL_TILT * (mix(checksums(words).astype(np.uint64)[:, None] + salts) / 2.0**64))
-    return tilts / tilts.sum(axis=1, keepdims=True)
-
-
 def _tokens(texts: pa.Array) -> Words:
     words = Words.split(pc.ascii_lower(texts))
     numbers = np.insert(words.numbers, words.offsets[1:], len(words.distinct))
     return Words(pa.concat_arrays([words.distinct, pa.array([END])]), numbers, offsets_from(words.counts + 1))
 
 
-def _blocked(documents: DataFrame, held_out: Column, vocabulary: Vocabulary) -> BlockedCorpus:
-    rows = documents.select("doc_id", held_out.alias("held_out"), whole_text().alias("text"))
-    return BlockedCorpus.of(rows, _tokens, vocabulary.table, vocabulary.stripes)
+def _blocked(documents: DataFrame, held_out: Column) -> BlockedCorpus:
+    return BlockedCorpus.of(documents.select("doc_id", held_out.alias("held_out"), whole_text().alias("text")), _tokens)
+
 
+def _training_texts(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    trains = ~block.rows.field("held_out").to_numpy(zero_copy_only=False)
+    return block.tokens[np.repeat(trains, block.lengths)], offsets_from(block.lengths[trains])
 
-def _train(corpus: BlockedCorpus, vocabulary: Vocabulary, training: MarkovTraining) -> LanguageModel:
-    """Baum-Welch. The blocks are shuffled once and cached; a lost part of the cache is read again from storage."""
-    states, passes = training.states, Scratch()
-    emissions = passes.replace(_initial_emissions(vocabulary, training))
+
+def _train_pools(corpus: BlockedCorpus, training: MarkovTraining) -> HiddenMarkovModel:
+    """A model whose symbols are the ``POOLS``: a random start, and the passes that need no join."""
+    states = training.states
+    counts = _summed(corpus, lambda pools, _: np.bincount(pools, minlength=POOLS)[:, None], (POOLS, 1))
+    tilted = (counts.T + ADDED_MOVES) * np.random.default_rng(training.seed).lognormal(0, INITIAL_TILT, (states, POOLS))
     transitions = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
-    chain = Chain(np.full(states, 1 / states), transitions, _totals(emissions, states)[-1], vocabulary.distinct + 1)
+    model = HiddenMarkovModel(np.full(states, 1 / states), transitions, tilted / tilted.sum(axis=1, keepdims=True))
+
+    def expect(pools: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        firsts, moves, emitted = model.expected_counts(pools, offsets, PARTS)
+        return np.vstack([firsts, moves, emitted.T])
+
+    for _ in range(training.iterations - training.word_iterations):
+        moves, parts = np.split(_summed(corpus, expect, (1 + states + POOLS, states)), [1 + states])
+        model = Chain(moves, parts.sum(axis=0) / PARTS, POOLS).over(parts)
+    return model
+
 
-    blocks = corpus.blocks.repartition(shuffle_partitions(emissions.sparkSession), "block")
-    placed = replace(corpus, blocks=blocks.sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY))
-    try:
-        for _ in range(training.iterations):
-            emissions = passes.replace(_expected_counts(placed, emissions, chain))
-            totals = _totals(emissions, states)
-            chain = replace(chain, initial=_shares(totals[0]), transitions=_shares(totals[1:-1]), emitted=totals[-1])
-    finally:
-        placed.blocks.unpersist()
-    return LanguageModel(vocabulary, emissions.filter("stripe >= 0"), chain)
+def _summed(
+    corpus: BlockedCorpus, count: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of ``count`` over the training texts as pools. Tasks sum their own, and Spark those row by row."""
+    columns = [f"column_{i}" for i in range(shape[1])]
 
+    def add_up(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for block in blocks:
+            tokens, offsets = _training_texts(block)
+            sums += count((block.checksums % POOLS)[tokens], offsets)
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch([used, *sums[used].T], names=["entry", *columns])
 
-def _initial_emissions(vocabulary: Vocabulary, training: MarkovTraining) -> DataFrame:
-    def deal(stripe: pa.Table) -> pa.Table:
-        counts = np.frombuffer(stripe["counts"][0].as_py(), COUNT_TYPE)
-        dealt = counts[:, None] * initial_shares(stripe["words"][0].values, training)
-        return pa.table(sums_row(stripe["stripe"][0].as_py(), dealt))
+    schema = ", ".join(["entry bigint", *(f"{name} double" for name in columns)])
+    summed = corpus.map(add_up, schema, "words").groupBy("entry").sum(*columns).toArrow()
+    sums = np.zeros(shape)
+    sums[summed["entry"].to_numpy()] = np.column_stack(summed.columns[1:])
+    return sums
 
-    return vocabulary.table.groupBy("stripe").applyInArrow(deal, SUMS_SCHEMA)
 
+def _train_words(corpus: BlockedCorpus, pooled: HiddenMarkovModel, training: MarkovTraining) -> LanguageModel:
+    """The passes that count each word. In the first, a word still has the emissions of its pool."""
+    states, stripes, passes = training.states, corpus.estimate_distinct() // training.stripe_words + 1, Scratch()
 
-def _expected_counts(corpus: BlockedCorpus, emissions: DataFrame, chain: Chain) -> DataFrame:
-    """One expectation step. Negative stripes hold the counts of first states, and then of each state's successors."""
-    states = len(chain.initial)
+    def expect(block: Block, model: HiddenMarkovModel) -> pa.RecordBatch:
+        tokens, offsets = _training_texts(block)
+        firsts, moves, emitted = model.expected_counts(tokens, offsets, PARTS)
+        numbers = np.column_stack([np.bincount(tokens, minlength=len(block.checksums)), *emitted])
+        return block.additions(numbers, np.append(firsts, moves), stripes)
 
-    def count(block: Block) -> pa.Table:
-        trains = ~block.rows.field("held_out").to_numpy(zero_copy_only=False)
-        sequences = block.tokens[np.repeat(trains, block.lengths)], offsets_from(block.lengths[trains])
-        firsts, moves, emitted = chain.over(block).expected_counts(*sequences)
-        stripes = np.arange(-states - 1, 0, dtype=np.int32)
-        of_states = additions(stripes, np.zeros_like(stripes), np.vstack([firsts, moves]), np.arange(states + 2))
-        return pa.concat_tables([of_states, block.additions(emitted.T)])
+    def from_pools(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            emissions = pooled.emissions.take(block.checksums % POOLS, axis=1)
+            yield expect(block, HiddenMarkovModel(pooled.initial, pooled.transitions, emissions))
 
-    return add_up(corpus.apply(emissions, {"sums": chain.sums_type}, count, ADDITIONS_SCHEMA), states)
+    def from_words(model: LanguageModel) -> DataFrame:
+        chain = model.chain
+        return corpus.join(model.words, lambda block, own: expect(block, chain.over(own[:, 1:])), ADDITIONS_SCHEMA)
 
+    def maximise(additions: DataFrame) -> LanguageModel:
+        return LanguageModel(WordTable.of(additions, stripes, 1 + states, (1 + states) * states, passes))
 
-def _totals(counts: DataFrame, states: int) -> np.ndarray:
-    """A row for each negative stripe, and a last one for all words."""
-    sums = counts.groupBy(F.least("stripe", F.lit(0))).agg(*(F.sum(F.col("totals")[state]) for state in range(states)))
-    totals = np.zeros((states + 2, states))
-    for stripe, *by_state in sums.collect():
-        totals[stripe - 1] = by_state
-    return totals
+    model = maximise(corpus.map(from_pools, ADDITIONS_SCHEMA))
+    for _ in range(training.word_iterations - 1):
+        model = maximise(from_words(model))
+    return model
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -218,20 +198,19 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 
 def _scores(corpus: BlockedCorpus, model: LanguageModel) -> DataFrame:
-    chain, tokens = model.chain, model.vocabulary.tokens
+    chain, tokens = model.chain, int(model.words.totals[0])
 
-    def score(block: Block) -> pa.Table:
-        counts, offsets = block.values("counts", COUNT_TYPE), offsets_from(block.lengths)
+    def score(block: Block, numbers: np.ndarray) -> pa.RecordBatch:
+        counts, offsets = numbers[:, 0], offsets_from(block.lengths)
         weights = np.log10((counts + ADDED_COUNT) / (tokens + ADDED_COUNT * chain.outcomes))
         scores = {
             "n_known": np.add.reduceat((counts > 0)[block.tokens], offsets[:-1], dtype=np.int64),
             "train_tokens": np.full(len(block.rows), tokens, np.int64),
             "base_score": np.add.reduceat(weights[block.tokens], offsets[:-1]),
-            "score": chain.over(block).log10_likelihoods(block.tokens, offsets),
+            "score": chain.over(numbers[:, 1:]).log10_likelihoods(block.tokens, offsets),
         }
-        return pa.table(dict(zip(block.rows.type.names, block.rows.flatten())) | scores)
+        return pa.record_batch(dict(zip(block.rows.type.names, block.rows.flatten())) | scores)
 
     own = ", ".join(field.simpleString() for field in corpus.blocks.schema["rows"].dataType.elementType)
     schema = f"struct<{own}, n_known: bigint, train_tokens: bigint, base_score: double, score: double>"
-    table = model.vocabulary.table.join(model.emissions.hint("merge"), "stripe")
-    return corpus.apply(table, {"sums": chain.sums_type, "counts": COUNT_TYPE}, score, schema)
+    return corpus.join(model.words, score, schema, "words")

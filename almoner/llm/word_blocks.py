@@ -1,165 +1,180 @@
-"""Joining a corpus, pass after pass, with a table that has some numbers for each of its words.
+"""Summing some numbers for each word of a corpus, and joining those sums with the corpus again.
 
 Neither side fits on one machine. Documents are stored in *blocks*, which list each of their distinct words
-once. Words are dealt by a hash to *stripes*, and a table has a row per stripe with its words' numbers end to
-end. All that one block needs of one stripe, or adds to it, travels as one row. So even the most frequent
-word travels once per block, words travel only in the first pass, and nothing is broadcast.
+once. Words are dealt by a checksum to *stripes*, and the table of sums has a row per stripe. All that one block
+adds to one stripe, or needs of it, travels as one compressed row. So even the most frequent word travels only
+once per block, and nothing is broadcast.
 """
 
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.batches import Words, chunks, lists, offsets_from, offsets_of, pack, prepare_workers, records, unpack
-from almoner.runtime.staging import staged
+from almoner.llm.batches import Words, chunks, lists, offsets_from, offsets_of, prepare_workers
+from almoner.runtime.staging import Scratch, staged
 
-PLACE_TYPE = np.dtype("<i4")
-SUM_TYPE = np.dtype("<f4")
-SUMS_SCHEMA = "stripe int, sums binary, totals array<double>"
-ADDITIONS_SCHEMA = "stripe int, places binary, values binary"
-UNLISTED = -1
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 16 * 2**20
 BYTES_PER_ROW = 32
+ADDITIONS_SCHEMA = "stripe int, words binary, numbers binary, extras array<double>"
+
+# The size of the vocabulary is estimated from one word in so many.
+SAMPLED_EVERY = 1024
 
 # A stripe is joined with as many blocks at once as ask for about this many words of it.
 WORDS_PER_GROUP = 2**19
 
 
-@dataclass(frozen=True)
 class Block:
-    """The ``rows`` of one block, their tokens as numbers of the block's words, and what was ``fetched`` for those."""
+    """One stored block: its ``rows``, and their ``tokens`` end to end as numbers of the block's distinct words."""
+
+    def __init__(self, stored: pa.RecordBatch | pa.Table) -> None:
+        self._stored = stored
+        self.rows: pa.StructArray = stored["rows"][0].values
+        self.lengths = self.rows.field("n_tokens").to_numpy()
+        self.checksums = np.frombuffer(stored["checksums"][0].as_buffer(), "<u4")
+
+    @cached_property
+    def tokens(self) -> np.ndarray:
+        return _expanded(self._stored["tokens"][0], 1).ravel()
+
+    def requests(self, stripes: int) -> pa.RecordBatch:
+        """A row for each stripe that the block has ``words`` of."""
+        asked = self._listed(*self._dealt(np.arange(len(self.checksums)), stripes))
+        return asked.append_column("block", pa.repeat(self._stored["block"][0], len(asked)))
+
+    def received(self, answers: pa.Table, stripes: int, width: int) -> np.ndarray:
+        """From the answers to its requests, a row of numbers for each of the block's words."""
+        order, _, offsets = self._dealt(np.arange(len(self.checksums)), stripes)
+        numbers = np.empty((len(order), width), np.int64)
+        for words, answer in zip(np.split(order, offsets[1:-1]), answers.sort_by("stripe")["numbers"], strict=True):
+            numbers[words] = _expanded(answer, width)
+        return numbers
+
+    def additions(self, numbers: np.ndarray, extras: np.ndarray, stripes: int) -> pa.RecordBatch:
+        """Rows for ``WordTable.of``, from whole ``numbers`` for each word and ``extras`` that belong to no word."""
+        order, used, offsets = self._dealt(np.flatnonzero(numbers.any(axis=1)), stripes)
+        packed = [_squeezed(numbers[order[start:end]]) for start, end in zip(offsets, offsets[1:])]
+        in_first_row = lists(extras, len(extras) * (np.arange(len(offsets)) > 0))
+        added = self._listed(order, used, offsets).append_column("numbers", pa.array(packed, pa.binary()))
+        return added.append_column("extras", in_first_row)
+
+    def _dealt(self, words: np.ndarray, stripes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some of the block's ``words`` ordered by stripe, the stripes that they are in, and their offsets."""
+        stripe = (self.checksums[words] % stripes).astype(np.min_scalar_type(stripes))
+        sizes = np.bincount(stripe)
+        return words[np.argsort(stripe, kind="stable")], np.flatnonzero(sizes), offsets_from(sizes[sizes > 0])
+
+    def _listed(self, order: np.ndarray, used: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        words = _split(self._stored["words"]).flatten().take(order)
+        return pa.record_batch({"stripe": used.astype(np.int32), "words": _joined(words, offsets)})
+
+
+@dataclass(frozen=True)
+class WordTable:
+    """Stored ``rows`` for up to so many ``stripes``, with ``width`` numbers for each of the ``distinct`` words.
+
+    ``totals`` are the sums of the numbers over all words, followed by those of the extras.
+    """
 
-    rows: pa.StructArray
-    tokens: np.ndarray
-    by_stripe: np.ndarray
-    fetched: pa.Table
+    rows: DataFrame
+    stripes: int
+    width: int
+    distinct: int
+    totals: np.ndarray
 
     @classmethod
-    def of(cls, stored: pa.Table, fetched: pa.Table) -> "Block":
-        planes = _items(stored["tokens"], np.uint8).reshape(PLACE_TYPE.itemsize, -1)
-        tokens = np.column_stack(list(planes)).view(PLACE_TYPE).ravel()
-        return cls(stored["rows"][0].values, tokens, _items(stored["by_stripe"], PLACE_TYPE), fetched.sort_by("stripe"))
-
-    @property
-    def lengths(self) -> np.ndarray:
-        """The number of tokens of each row."""
-        return self.rows.field("n_tokens").to_numpy()
-
-    def values(self, column: str, kind: np.dtype) -> np.ndarray:
-        """A fetched column by the block's words. A word that the table lacks has zeros."""
-        found = _items(self.fetched[column], kind)
-        values = np.empty_like(found)
-        values[self.by_stripe] = found
-        return values
-
-    def additions(self, values: np.ndarray) -> pa.Table:
-        """Rows for ``add_up`` from a row of ``values`` for each of the block's words."""
-        places, values = _items(self.fetched["places"], PLACE_TYPE), values.astype(SUM_TYPE, order="C")[self.by_stripe]
-        offsets = offsets_from(pc.binary_length(self.fetched["places"]).to_numpy() // PLACE_TYPE.itemsize)
-        counts = (places != UNLISTED) & values.any(axis=1)
-        return additions(self.fetched["stripe"], places[counts], values[counts], offsets_from(counts)[offsets])
+    def of(cls, additions: DataFrame, stripes: int, width: int, n_extras: int, passes: Scratch) -> "WordTable":
+        """The sums of the blocks' ``additions``. A task holds one stripe and one batch at a time."""
+
+        def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, sums, extras = pa.array([], pa.binary()), np.zeros((0, width), np.uint64), np.zeros(n_extras)
+            for batch in batches:
+                added = _split(batch["words"])
+                merged = pa.concat_arrays([words, added.flatten()]).dictionary_encode()
+                places = np.split(merged.indices.to_numpy()[len(words) :], offsets_of(added)[1:-1])
+                words, sums = merged.dictionary, np.pad(sums, ((0, len(merged.dictionary) - len(words)), (0, 0)))
+                for own, numbers in zip(places, batch["numbers"]):
+                    sums[own] += _expanded(numbers, width)
+                extras += batch["extras"].flatten().to_numpy().reshape(-1, n_extras).sum(axis=0)
+            row = {"stripe": pa.array(key), "words": _joined(words, offsets_from([len(words)]))}
+            totals = np.concatenate([[len(words)], sums.sum(axis=0), extras])
+            yield pa.record_batch(row | {"numbers": [_squeezed(sums)], "totals": [totals]})
+
+        schema = "stripe int, words binary, numbers binary, totals array<double>"
+        rows = passes.replace(additions.groupBy("stripe").applyInArrow(add_up, schema))
+        totals = np.zeros(1 + width + n_extras)
+        for place, total in rows.select(F.posexplode("totals")).groupBy("pos").sum("col").collect():
+            totals[place] = total
+        return cls(rows.drop("totals"), stripes, width, int(totals[0]), totals[1:])
 
 
 @dataclass(frozen=True)
 class BlockedCorpus:
-    """Stored ``blocks``, and as ``routes`` the places of each one's words in each stripe."""
+    """Stored ``blocks``, which list ``entries`` words between them."""
 
     blocks: DataFrame
-    routes: DataFrame
-    lanes: int
+    entries: int
 
     @classmethod
-    def of(cls, rows: DataFrame, split: Callable[[pa.Array], Words], words: DataFrame, stripes: int) -> "BlockedCorpus":
-        """Store the ``text`` of ``rows`` as tokens without spaces, and their other columns with ``n_tokens``.
-
-        ``words`` lists each ``stripe`` with its ``words``, in the order in which all tables have them.
-        """
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_encoded(parts, stripes) for parts in _blockfuls(batches, split))
-
-        def locate(asking: pa.Table, stripe: pa.Table) -> pa.Table:
-            asked = pc.split_pattern(asking["asked"].combine_chunks().cast(pa.binary()), " ")
-            listed = pc.list_flatten(stripe["words"]).combine_chunks().cast(pa.binary())
-            places = pc.index_in(asked.flatten(), listed).fill_null(UNLISTED).to_numpy().astype(PLACE_TYPE)
-            return asking.select(["block", "stripe"]).append_column("places", pack(places, offsets_of(asked)))
-
+    def of(cls, rows: DataFrame, split: Callable[[pa.Array], Words]) -> "BlockedCorpus":
+        """Store the ``text`` of ``rows`` as tokens without spaces, and their other columns with ``n_tokens``."""
         prepare_workers(rows.sparkSession)
-        schema = (
-            f"rows array<{rows.drop('text').withColumn('n_tokens', F.lit(0).cast('bigint')).schema.simpleString()}>, "
-            "tokens binary, by_stripe binary, n_words bigint, requests array<struct<stripe int, asked binary>>"
-        )
-        blocks = staged(rows.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()))
-        lanes = (blocks.agg(F.sum("n_words")).first()[0] or 0) // (stripes * WORDS_PER_GROUP) + 1
-        requests = blocks.select("block", F.inline("requests"))
-        routes = _by_stripe(requests, words.select("stripe", "words"), lanes, locate, "places")
-        return cls(blocks.drop("requests", "n_words"), staged(routes), lanes)
-
-    def apply(
-        self, table: DataFrame, columns: Mapping[str, np.dtype], work: Callable[[Block], pa.Table], schema: str
-    ) -> DataFrame:
-        """What ``work`` makes of each block, given its words' values in these ``columns`` of a table by stripe."""
-
-        def fetch(asking: pa.Table, stripe: pa.Table) -> pa.Table:
-            found = asking.select(["block", "stripe", "places"])
-            places, sizes = _items(found["places"], PLACE_TYPE), pc.binary_length(found["places"]).to_numpy()
-            for name, kind in columns.items():
-                values = np.append(_items(stripe[name], np.uint8), np.zeros(kind.itemsize, np.uint8))
-                chosen = values.view(f"V{kind.itemsize}")[places].view(np.uint8)
-                found = found.append_column(name, pack(chosen, offsets_from(sizes // places.itemsize) * kind.itemsize))
-            return found
+        kept = rows.drop("text").withColumn("n_tokens", F.lit(0).cast("bigint")).schema.simpleString()
+        schema = f"rows array<{kept}>, tokens binary, words binary, checksums binary, n_words long, sampled array<long>"
+        encoded = rows.mapInArrow(lambda batches: map(_encoded, _blockfuls(batches, split)), schema)
+        blocks = staged(encoded.withColumn("block", F.monotonically_increasing_id()))
+        return cls(blocks, blocks.agg(F.sum("n_words")).first()[0] or 0)
 
-        fetched = _by_stripe(self.routes, table.select("stripe", *columns), self.lanes, fetch, "places", *columns)
-        both = self.blocks.groupBy("block").cogroup(fetched.groupBy("block"))
-        return both.applyInArrow(lambda stored, found: work(Block.of(stored, found)), schema)
+    def estimate_distinct(self) -> int:
+        """About how many distinct words there are."""
+        return SAMPLED_EVERY * self.blocks.select(F.explode("sampled")).distinct().count()
 
+    def map(self, work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str, *unread: str) -> DataFrame:
+        """What ``work`` makes of each task's blocks. It can name their ``words`` or ``tokens`` as ``unread``."""
 
-def checksums(words: pa.Array) -> np.ndarray:
-    """The CRC-32 of each word. Its remainder by the number of stripes is the word's stripe."""
-    return np.fromiter(map(zlib.crc32, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64, len(words))
+        def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            for batch in batches:
+                yield from (Block(batch.slice(i, 1)) for i in range(len(batch)))
+                pa.default_memory_pool().release_unused()
 
+        return self.blocks.drop("sampled", *unread).mapInArrow(lambda batches: work(one_by_one(batches)), schema)
 
-def additions(stripes: np.ndarray | pa.Array, places: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    """For each stripe, the rows of ``values`` between its ``offsets``, to be added at their ``places`` there."""
-    packed = pack(np.ascontiguousarray(values, SUM_TYPE).ravel(), offsets * values.shape[1])
-    return pa.table({"stripe": stripes, "places": pack(places, offsets), "values": packed})
-
-
-def add_up(added: DataFrame, width: int) -> DataFrame:
-    """The table that ``additions`` of ``width`` numbers per word sum to. A task holds one stripe and one batch."""
-
-    def total(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width, 0))
-        for batch in batches:
-            places = _items(batch["places"], PLACE_TYPE).astype(np.intp)
-            sums = np.pad(sums, ((0, 0), (0, max(places.max(initial=-1) + 1 - sums.shape[1], 0))))
-            for row, values in zip(sums, _items(batch["values"], SUM_TYPE).reshape(-1, width).T):
-                row += np.bincount(places, values, len(row))
-        yield sums_row(key[0].as_py(), sums.T)
-
-    return added.groupBy("stripe").applyInArrow(total, SUMS_SCHEMA)
+    def join(
+        self, table: WordTable, work: Callable[[Block, np.ndarray], pa.RecordBatch], schema: str, *unread: str
+    ) -> DataFrame:
+        """What ``work`` makes of each block and its words' numbers in ``table``, which are 0 for a word not there."""
+        stripes, width = table.stripes, table.width
 
+        def answer(asking: pa.Table, stripe: pa.Table) -> pa.Table:
+            asked, listed = _split(asking["words"]), _split(stripe["words"]).flatten()
+            places, offsets = pc.index_in(asked.flatten(), listed).fill_null(-1).to_numpy(), offsets_of(asked)
+            numbers = np.vstack([*(_expanded(own, width) for own in stripe["numbers"]), np.zeros(width, np.uint8)])
+            packed = [_squeezed(numbers[places[start:end]]) for start, end in zip(offsets, offsets[1:])]
+            return asking.select(["block", "stripe"]).append_column("numbers", pa.array(packed, pa.binary()))
 
-def sums_row(stripe: int, sums: np.ndarray) -> pa.RecordBatch:
-    """A stripe with a row of ``sums`` per word, and their ``totals`` over all its words."""
-    packed = sums.astype(SUM_TYPE).tobytes()
-    return pa.record_batch({"stripe": np.int32([stripe]), "sums": [packed], "totals": [sums.sum(axis=0).tolist()]})
+        def receive(stored: pa.Table, answers: pa.Table) -> pa.Table:
+            pa.default_memory_pool().release_unused()
+            block = Block(stored)
+            return pa.table(work(block, block.received(answers, stripes, width)))
 
+        def ask(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            return (block.requests(stripes) for block in blocks)
 
-def _by_stripe(
-    asking: DataFrame, table: DataFrame, lanes: int, answer: Callable[[pa.Table, pa.Table], pa.Table], *answers: str
-) -> DataFrame:
-    """Each stripe's row brought together with the rows that ask for it, which are dealt to ``lanes`` by block."""
-    rows = asking.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("stripe", "lane")
-    copies = table.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).groupBy("stripe", "lane")
-    schema = ", ".join(["block bigint, stripe int", *(f"{name} binary" for name in answers)])
-    return rows.cogroup(copies).applyInArrow(answer, schema)
+        lanes = self.entries // (stripes * WORDS_PER_GROUP) + 1
+        requests = self.map(ask, "stripe int, words binary, block long", "tokens")
+        requests = requests.withColumn("lane", F.expr(f"pmod(hash(block), {lanes})")).groupBy("stripe", "lane")
+        copies = table.rows.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).groupBy("stripe", "lane")
+        answers = requests.cogroup(copies).applyInArrow(answer, "block long, stripe int, numbers binary")
+        both = self.blocks.drop("sampled", *unread).groupBy("block").cogroup(answers.groupBy("block"))
+        return both.applyInArrow(receive, schema)
 
 
 def _blockfuls(
@@ -168,7 +183,8 @@ def _blockfuls(
     """Chunks of rows with their tokens, in lists of about ``BLOCK_BYTES`` of text."""
     parts, size = [], 0
     for batch in batches:
-        rest = batch.drop_columns("text")
+        # The copy lets go of the buffer that also holds the texts.
+        rest = batch.drop_columns("text").take(np.arange(len(batch)))
         for texts in chunks(batch["text"]):
             parts.append((rest[: len(texts)], split(texts)))
             rest, size = rest[len(texts) :], size + texts.nbytes + BYTES_PER_ROW * len(texts)
@@ -179,28 +195,40 @@ def _blockfuls(
         yield parts
 
 
-def _encoded(parts: Sequence[tuple[pa.RecordBatch, Words]], stripes: int) -> pa.RecordBatch:
-    """One block. Its tokens are stored as planes of bytes, because the higher ones then compress well."""
-    merged = pa.concat_arrays([words.distinct for _, words in parts]).dictionary_encode()
+def _encoded(parts: Sequence[tuple[pa.RecordBatch, Words]]) -> pa.RecordBatch:
+    merged = pa.concat_arrays([words.distinct for _, words in parts]).cast(pa.binary()).dictionary_encode()
     numbers = np.split(merged.indices.to_numpy(), np.cumsum([len(words.distinct) for _, words in parts]))
-    tokens = np.concatenate([own[words.numbers] for own, (_, words) in zip(numbers, parts)], dtype=PLACE_TYPE)
+    tokens = np.concatenate([own[words.numbers] for own, (_, words) in zip(numbers, parts)])
     rows = pa.concat_batches([own.append_column("n_tokens", pa.array(words.counts)) for own, words in parts])
-
-    stripe = (checksums(merged.dictionary) % stripes).astype(np.int32)
-    by_stripe = np.argsort(stripe, kind="stable").astype(PLACE_TYPE)
-    asked, sizes = np.unique(stripe, return_counts=True)
-    words = pc.binary_join(lists(merged.dictionary.take(by_stripe), offsets_from(sizes)), " ").cast(pa.binary())
+    checksums = np.fromiter(map(zlib.crc32, merged.dictionary.to_numpy(zero_copy_only=False)), "<u4")
     columns = {
         "rows": lists(rows.to_struct_array(), offsets_from([len(rows)])),
-        "tokens": [tokens.view(np.uint8).reshape(-1, tokens.itemsize).T.tobytes()],
-        "by_stripe": [by_stripe.tobytes()],
-        "n_words": [len(by_stripe)],
-        "requests": lists(records(stripe=asked, asked=words), offsets_from([len(asked)])),
+        "tokens": [_squeezed(tokens)],
+        "words": _joined(merged.dictionary, offsets_from([len(checksums)])),
+        "checksums": [checksums.tobytes()],
+        "n_words": [len(checksums)],
+        "sampled": [checksums[checksums % SAMPLED_EVERY == 0].astype(np.int64)],
     }
     return pa.record_batch(columns)
 
 
-def _items(packed: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    """The items in a column of binary strings, end to end."""
-    strings = pa.chunked_array(packed).cast(pa.binary()).combine_chunks()
-    return np.frombuffer(unpack(strings)[0], kind)
+def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(lists(words, offsets), b" ")
+
+
+def _split(joined: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pc.split_pattern(pa.chunked_array(joined).cast(pa.binary()).combine_chunks(), " ")
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Rows of whole numbers, none negative, as compressed planes of bytes. The higher planes are nearly all zeros."""
+    narrow = np.ascontiguousarray(numbers, np.min_scalar_type(int(numbers.max())).newbyteorder("<"))
+    planes = narrow.view(np.uint8).reshape(len(numbers), -1).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), level=1)
+
+
+def _expanded(squeezed: pa.Scalar, width: int) -> np.ndarray:
+    data = squeezed.as_buffer()
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(width * data[0], -1)
+    rows = np.column_stack(list(planes)) if width == 1 else np.ascontiguousarray(planes.T)
+    return rows.view(f"<u{data[0]}")

@@ -6,7 +6,6 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +14,10 @@ from almoner.llm.batches import offsets_from
 from almoner.llm.corpus import in_fold
 from almoner.llm.hidden_markov import HiddenMarkovModel
 from almoner.llm.jobs import language_model_scores
-from almoner.llm.language_model import END, INITIAL_STAY, MarkovTraining, initial_shares, train_and_score
+from almoner.llm.language_model import END, INITIAL_STAY, PARTS, POOLS, MarkovTraining, train_and_score
 from tests.llm.corpora import corpus, words_of
 
-SMALL = MarkovTraining(states=3, iterations=2, stripe_words=1000)
+SMALL = MarkovTraining(states=3, iterations=3, word_iterations=2, stripe_words=1000)
 
 
 def laid_out(sequences) -> tuple[np.ndarray, np.ndarray]:
@@ -40,12 +39,12 @@ def textbook_forward(model: HiddenMarkovModel, sequence) -> tuple[list, list]:
     return beliefs, scales
 
 
-def textbook_counts(model: HiddenMarkovModel, sequences) -> tuple[np.ndarray, ...]:
+def textbook_counts(model: HiddenMarkovModel, sequences, rounded=lambda posterior: posterior) -> tuple[np.ndarray, ...]:
     firsts, moves, emitted = map(np.zeros_like, (model.initial, model.transitions, model.emissions))
     for sequence in sequences:
         (beliefs, scales), backward = textbook_forward(model, sequence), np.ones(len(firsts))
         for t in reversed(range(len(sequence))):
-            emitted[:, sequence[t]] += beliefs[t] * backward
+            emitted[:, sequence[t]] += rounded(beliefs[t] * backward)
             if t:
                 evidence = model.emissions[:, sequence[t]] * backward / scales[t]
                 moves += beliefs[t - 1][:, None] * model.transitions * evidence
@@ -60,16 +59,22 @@ def textbook_training(texts: list[list[str]], counts: Counter, training: MarkovT
     def shares(values: np.ndarray, added) -> np.ndarray:
         return (values + added) / (values + added).sum(axis=-1, keepdims=True)
 
-    def emissions(emitted: np.ndarray) -> np.ndarray:
-        return shares(emitted, 0.5 * shares(emitted.sum(axis=1), 0.05)[:, None])
+    def improved(model: HiddenMarkovModel, symbols: dict[str, int]) -> HiddenMarkovModel:
+        sequences = [[symbols[word] for word in text] for text in texts]
+        firsts, moves, emitted = textbook_counts(model, sequences, lambda posterior: np.rint(posterior * PARTS) / PARTS)
+        added = 0.5 * shares(emitted.sum(axis=1), 0.05)[:, None]
+        return HiddenMarkovModel(shares(firsts, 0.05), shares(moves, 0.05), shares(emitted, added))
 
-    states, symbols = training.states, {word: i for i, word in enumerate(counts)}
-    dealt = initial_shares(pa.array([*counts, "unknown"]), training).T * [*counts.values(), 0]
+    states, pools = training.states, {word: zlib.crc32(word.encode()) % POOLS for word in counts}
+    tilts = np.random.default_rng(training.seed).lognormal(size=(states, POOLS))
+    tilted = (np.bincount([*pools.values(), 0], [*counts.values(), 0], POOLS) + 0.05) * tilts
     staying = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
-    model = HiddenMarkovModel(np.full(states, 1 / states), staying, emissions(dealt))
-    for _ in range(training.iterations):
-        firsts, moves, emitted = textbook_counts(model, [[symbols[word] for word in text] for text in texts])
-        model = HiddenMarkovModel(shares(firsts, 0.05), shares(moves, 0.05), emissions(emitted))
+    model = HiddenMarkovModel(np.full(states, 1 / states), staying, shares(tilted, 0))
+    for _ in range(training.iterations - training.word_iterations):
+        model = improved(model, pools)
+    model = HiddenMarkovModel(model.initial, model.transitions, model.emissions[:, [*pools.values(), 0]])
+    for _ in range(training.word_iterations):
+        model = improved(model, {word: i for i, word in enumerate(counts)})
     return model
 
 
@@ -133,8 +138,7 @@ def test_scores_equal_those_of_a_textbook_model_of_the_whole_vocabulary(document
         for i, held_out, tokens in rows
     ]
     for found, wanted in zip(sorted(scores.collect(), key=order), sorted(expected, key=order), strict=True):
-        assert found[:5] == wanted[:5] and found.base_score == pytest.approx(wanted[5], rel=1e-9)
-        assert found.score == pytest.approx(wanted[6], rel=1e-7)
+        assert found[:5] == wanted[:5] and found[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 
 def test_the_division_into_blocks_and_stripes_changes_no_score(ordinary):
@@ -143,7 +147,7 @@ def test_the_division_into_blocks_and_stripes_changes_no_score(ordinary):
         _, scored = train_and_score(ordinary.repartition(partitions), in_fold(5, 1), training)
         return [row.score for row in sorted(scored.collect())]
 
-    assert scores(7, 2000) == pytest.approx(scores(1, 10**9), rel=1e-7)
+    assert scores(7, 2000) == pytest.approx(scores(1, 10**9), rel=1e-9)
 
 
 def test_hidden_states_predict_held_out_text_better_than_word_counts(spark, small):
