@@ -102,12 +102,12 @@ def _search_shards(
     ship_package(words.sparkSession)
 
     def search(shard: pa.Table) -> pa.Table:
-        distinct = shard.group_by(["word", "n"], use_threads=False).aggregate([])
+        distinct = _of_close_lengths(shard.group_by(["word", "n"], use_threads=False).aggregate([]))
         distinct = distinct.sort_by([("n", "descending"), ("word", "ascending")])
         searches = shard.filter(shard["searches"])
-        patterns = pc.index_in(searches["word"], distinct["word"]).to_numpy()
+        searches = searches.append_column("pattern", pc.index_in(searches["word"], distinct["word"])).drop_null()
         index = WordIndex(distinct["word"].to_pylist())
-        one, other = index.one_edit_away(patterns, searches["first"].to_numpy(), searches["end"].to_numpy())
+        one, other = index.one_edit_away(*(searches[name].to_numpy() for name in ("pattern", "first", "end")))
         lengths = pc.utf8_length(distinct["word"]).to_numpy()
         once = (lengths[one] < lengths[other]) | (one < other)
         return report(distinct, one[once], other[once])
@@ -115,6 +115,13 @@ def _search_shards(
     return _deal(words).groupBy("shard").applyInArrow(search, schema)
 
 
+def _of_close_lengths(words: pa.Table) -> pa.Table:
+    """The distinct ``words`` whose length is within 1 of another's. A lone giant is thus never indexed."""
+    lengths = pc.utf8_length(words["word"]).to_numpy()
+    shorter, not_longer = np.searchsorted(np.sort(lengths), [lengths - 1, lengths + 2])
+    return words.filter(not_longer - shorter > 1)
+
+
 def _deal(words: DataFrame) -> DataFrame:
     """Each word in every ``shard`` where it ``searches`` a zone, or can be found by a word of its length or one less.
 
@@ -122,11 +129,13 @@ def _deal(words: DataFrame) -> DataFrame:
     """
     zones = words.selectExpr("word", "n", "explode(array(length(word) - 1, length(word))) AS size").filter("size > 0")
     zones = zones.selectExpr("*", "0 AS first", "size + 1 AS end")
+    sizes = named(load="sum(length(word) + 1)", width="max(end - first)", members="count(*)")
+    # One word, or two of different lengths, can share every zone. Among three, two are equally long and soon part.
+    is_crowded = F.expr(f"load > {SYMBOLS_PER_SHARD} AND width > 1 AND members > 2")
     settled, symbols = [], 0
     while True:
         zones = _halved(zones)
-        loads = staged(zones.groupBy("bucket").agg(*named(load="sum(length(word) + 1)", width="max(end - first)")))
-        is_crowded = F.expr(f"load > {SYMBOLS_PER_SHARD} AND width > 1")
+        loads = staged(zones.groupBy("bucket").agg(*sizes))
         crowded, load = loads.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("load")))).first()
         symbols += load or 0
         if not crowded:

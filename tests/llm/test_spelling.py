@@ -94,3 +94,11 @@ def test_very_long_words_are_compared_whole(spark):
     texts = [word] * 6 + [f"{word}d", f"d{word[1:]}", f"{word[:1500]}dd{word[1500:]}"] * 3
     found = spelling_variants(spark, {"documents": corpus(spark, enumerate(texts))}).collect()
     assert in_order(found) == plain_variants(Counter(texts))
+
+
+def test_words_longer_than_a_shard_are_dealt_to_few_shards(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "SYMBOLS_PER_SHARD", 20)
+    words = ["x" * 60, "x" * 61, "x" * 20 + "y" + "x" * 39, "z" * 500]
+    table = small_table(spark, [(word, 1) for word in words], "word string, n bigint")
+    assert spelling._deal(table).count() < 20 * len(words)
+    assert in_order(map(sorted, near_words(table).collect())) == in_order([words[:2], words[0:3:2]])
