@@ -7,6 +7,7 @@ Texts and ids are reported as digests, so a report is small and two runs are eas
 """
 
 import hashlib
+from collections.abc import Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm.batches import offsets_of, per_text, records
 from almoner.llm.byte_pairs import tokenizer_file
-from almoner.llm.corpus import in_fold
+from almoner.llm.corpus import ascii_lower, in_fold
 from almoner.llm.decontamination import Overlap, find_contamination
 from almoner.llm.fingerprints import fingerprint_documents, locate_edits
 from almoner.llm.language_id import Fusion, TextModel, identify_languages, page_evidence
@@ -24,7 +25,7 @@ from almoner.llm.line_dedup import LineRule, kept_text, with_bitmaps
 from almoner.llm.manifest import audit_copy, build_manifest
 from almoner.llm.near_dedup import near_duplicate_classes
 from almoner.llm.packing import CAPACITY, assemble_sequences, cut_pieces, place_pieces
-from almoner.llm.phrase_index import PhraseIndex
+from almoner.llm.phrase_index import PhraseIndex, split_words
 from almoner.llm.quality_classifier import NeighbourModel, Voting, score_quality
 from almoner.llm.quality_rules import Rules, judge_documents
 from almoner.llm.secret_samples import labelled_samples
@@ -33,6 +34,7 @@ from almoner.llm.sketches import Similarity
 from almoner.llm.spelling import Spelling, group_variants, letter_runs
 from almoner.llm.tokenization import CorpusTokenizer
 from almoner.llm.transducer import ID_TYPE
+from almoner.runtime.staging import small_table
 from almoner.sources.tables import Source, load_table
 
 
@@ -190,13 +192,37 @@ def training_sequences(
     return assemble_sequences(place_pieces(pieces, capacity))
 
 
-def benchmark_overlap(spark: SparkSession, source: Source, overlap: Overlap = Overlap()) -> DataFrame:
+def corpus_postings(spark: SparkSession, source: Source) -> DataFrame:
+    """Index every word of the corpus once, so that later benchmarks and phrases are searched without the texts.
+
+    Returns term, row and position, and a last posting per row that has its doc_id instead of a term.
+    """
+    return _phrase_index(spark, source, None).postings
+
+
+def phrase_matches(
+    spark: SparkSession, source: Source, phrases: Sequence[str], slop: int = 0, postings: str | None = None
+) -> DataFrame:
+    """Find every occurrence of some ``phrases``, each of whose words may stand up to ``slop`` places later.
+
+    ``postings`` may name the Parquet table that corpus_postings wrote. Returns phrase, doc_id, start and end
+    in words, and spread, which is 0 for an exact match.
+    """
+    index, wanted = _phrase_index(spark, source, postings), small_table(spark, zip(set(phrases)), "phrase string")
+    matches = index.search(wanted.withColumn("terms", split_words(ascii_lower(F.col("phrase")))), slop)
+    return matches.join(index.documents(), "row").select("phrase", "doc_id", "start", "end", "spread")
+
+
+def benchmark_overlap(
+    spark: SparkSession, source: Source, overlap: Overlap = Overlap(), postings: str | None = None
+) -> DataFrame:
     """Find the documents that hold a passage of a benchmark item, and say how much of each is affected.
 
+    ``postings`` may name the Parquet table that corpus_postings wrote, and the documents are then not read.
     Returns doc_id, n_words, n_hit (words inside such passages), n_items, items_sha256 (the digest of their
     ids, sorted as text and joined by commas) and contaminated.
     """
-    index = PhraseIndex.build(load_table(spark, source, "documents"))
+    index = _phrase_index(spark, source, postings)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(index, load_table(spark, source, "benchmark"), overlap).select(
         "doc_id",
@@ -232,6 +258,12 @@ def spelling_variants(spark: SparkSession, source: Source, spelling: Spelling =
     return group_variants(letter_runs(load_table(spark, source, "documents")), spelling)
 
 
+def _phrase_index(spark: SparkSession, source: Source, postings: str | None) -> PhraseIndex:
+    if postings is None:
+        return PhraseIndex.build(load_table(spark, source, "documents"))
+    return PhraseIndex(spark.read.parquet(postings))
+
+
 def _id_digests(id_lists: pa.Array) -> pa.Array:
     ids, offsets = id_lists.flatten().to_numpy().astype(ID_TYPE), offsets_of(id_lists)
     runs = pairwise((offsets - offsets[0]).tolist())

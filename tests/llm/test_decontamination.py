@@ -5,8 +5,8 @@ import random
 import re
 from collections import defaultdict
 
-import pytest
-
+from almoner.cli import main
+from almoner.llm import jobs
 from almoner.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from almoner.llm.jobs import benchmark_overlap
 from almoner.llm.phrase_index import PhraseIndex
@@ -109,3 +109,19 @@ def test_only_contaminated_rows_are_dropped_also_if_they_share_an_id(spark, odd)
 def test_an_empty_benchmark_contaminates_nothing(spark, odd):
     found = benchmark_overlap(spark, {"documents": odd, "benchmark": small_table(spark, [], ITEM_SCHEMA)})
     assert in_order(found.collect()) == by_sliding(odd, [])
+
+
+def test_a_stored_index_is_searched_from_the_command_line_without_the_texts(spark, tmp_path):
+    texts = [(1, "The quick fox, the QUICK brown fox"), (2, None)]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/corpus/documents.parquet")
+    small_table(spark, [(7, "brown fox")], ITEM_SCHEMA).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert main(["corpus_postings", "--source", f"{tmp_path}/corpus", "--output", str(tmp_path)], modules=[jobs]) == 0
+
+    def result(job: str, *options: str) -> list[tuple]:
+        folders = ["--source", tmp_path, "--output", tmp_path, "--postings", tmp_path / "corpus_postings_result"]
+        assert main([job, *map(str, folders), *options], modules=[jobs]) == 0
+        return in_order(spark.read.parquet(f"{tmp_path}/{job}_result").collect())
+
+    found = result("phrase_matches", "--slop", "1", "--phrases", "Quick fox!", "Quick fox!", "...", "lazy dog")
+    assert found == [("Quick fox!", 1, 1, 3, 0), ("Quick fox!", 1, 4, 7, 1)]
+    assert [row[:4] for row in result("benchmark_overlap")] == [(1, 7, 2, 1), (2, 0, 0, 0)]
