@@ -1,5 +1,7 @@
 """Where intermediate results go, and what may be broadcast."""
 
+import time
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -65,3 +67,18 @@ def test_concurrent_steps_keep_their_order_and_the_callers_properties(spark):
     finally:
         context.setLocalProperty("spark.scheduler.pool", None)
     assert found == ["appeal", 2]
+
+
+def test_shuffle_files_of_staged_steps_are_released_and_the_setting_is_restored(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle*")}
+
+    before, setting = shuffle_files(), spark.conf.get(staging.SHUFFLE_CLEANUP_SETTING)
+    with staging.releasing_shuffles(spark):
+        stored = staging.staged(spark.range(1000).repartition(4))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before and len(stored.collect()) == 1000
+    assert spark.conf.get(staging.SHUFFLE_CLEANUP_SETTING) == setting
