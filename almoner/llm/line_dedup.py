@@ -1,8 +1,9 @@
 """Removing lines that many documents share, such as menus, footers and licences.
 
-Only hashes travel. They are range-partitioned and sorted by document and position, one pass over each
-run of equal hashes finds the document that keeps the line, and the verdicts come back as a run-length
-compressed bitmap per document. Everything is a DataFrame operation.
+Lines are judged by their hashes alone. Those are range-partitioned and sorted by document and position,
+one pass over each run of equal hashes finds the document that keeps the line, and the verdicts come back
+as a run-length compressed bitmap per document. Applying the bitmaps shuffles the texts once. Everything
+is a DataFrame operation.
 """
 
 from dataclasses import dataclass

@@ -1,14 +1,36 @@
 """Shared lines go from all documents but one, and nothing else changes."""
 
+import hashlib
+from collections import defaultdict
+
 from almoner.llm.jobs import repeated_lines
 from almoner.llm.line_dedup import LineRule, drop_repeated_lines, keep_bitmaps
 from almoner.llm.plain_sql import REPEATED_LINES_SQL
-from tests.llm.corpora import FOOTER, corpus, in_duckdb, in_order, prose
+from tests.llm.corpora import FOOTER, LOWER_CASE, corpus, in_duckdb, in_order, prose
 from tests.support import assert_same_rows
 
 
-def test_job_equals_plain_sql(spark, documents):
-    assert_same_rows(repeated_lines(spark, {"documents": documents}), in_duckdb(REPEATED_LINES_SQL, documents))
+def plain_report(rows: list[tuple]) -> list[tuple]:
+    def key(line: str) -> str:
+        return line.strip(" \t\n\x0b\x0c\r").translate(LOWER_CASE)
+
+    split, holders = [(doc_id, (text or "").split("\n")) for doc_id, text in rows], defaultdict(set)
+    for doc_id, lines in split:
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    keepers = {line: max(ids - {None}) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5}
+    report = []
+    for doc_id, lines in split:
+        kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
+        digest = hashlib.sha256("\n".join(kept).encode()).hexdigest()
+        report.append((doc_id, len(lines), len(lines) - len(kept), digest))
+    return in_order(report)
+
+
+def test_job_equals_plain_sql_and_plain_python(spark, documents):
+    report = repeated_lines(spark, {"documents": documents}).toArrow()
+    assert_same_rows(report, in_duckdb(REPEATED_LINES_SQL, documents))
+    assert in_order(map(dict.values, report.to_pylist())) == plain_report(documents.select("doc_id", "text").collect())
 
 
 def test_a_line_in_most_documents_is_sorted_in_parts_and_still_has_one_keeper(spark, many_partitions):

@@ -1,5 +1,7 @@
 """Documents are measured exactly, and hosts are judged by as much evidence as they have."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -7,13 +9,24 @@ from almoner.llm.jobs import host_quality_rules
 from almoner.llm.plain_sql import HOST_QUALITY_RULES_SQL
 from almoner.llm.quality_rules import STATISTICS, BetaPrior, judge_documents, text_statistics
 from almoner.runtime.staging import small_table
-from tests.llm.corpora import corpus, in_duckdb, prose
+from tests.llm.corpora import corpus, in_duckdb, in_order, prose, words_of
 from tests.support import assert_same_rows
 
 
-def test_job_equals_plain_sql(spark, documents):
-    expected = in_duckdb(HOST_QUALITY_RULES_SQL, documents.select("doc_id", "text", "source"))
-    assert_same_rows(host_quality_rules(spark, {"documents": documents}), expected)
+def plain_statistics(doc_id: int | None, text: str | None) -> tuple:
+    words, lines = words_of(text, lower=False), list(filter(words_of, (text or "").split("\n")))
+    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    occurrences = Counter(windows)
+    repeated = len({i + step for i, window in enumerate(windows) if occurrences[window] > 1 for step in range(5)})
+    symbols, failed = sum(map((text or "").count, "#*$%&|<>")), len(words) < 10 or 5 * repeated > len(words)
+    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
+
+
+def test_job_equals_plain_sql_and_plain_python(spark, documents):
+    report = host_quality_rules(spark, {"documents": documents}).toArrow()
+    assert_same_rows(report, in_duckdb(HOST_QUALITY_RULES_SQL, documents.select("doc_id", "text", "source")))
+    expected = [plain_statistics(*row) for row in documents.select("doc_id", "text").collect()]
+    assert in_order(map(dict.values, report.select(range(7)).to_pylist())) == in_order(expected)
 
 
 def test_statistics_worked_out_by_hand(spark):
