@@ -70,7 +70,7 @@ def document_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
     return fingerprint_documents(load_table(spark, source, "documents"))
 
 
-def document_edits(spark: SparkSession, source: Source, earlier: str) -> DataFrame:
+def edits_since_fingerprints(spark: SparkSession, source: Source, earlier: str) -> DataFrame:
     """List the paragraphs that have changed since document_fingerprints wrote the Parquet table ``earlier``.
 
     The earlier texts are not needed. Returns doc_id, change (removed or added), and the paragraph's start

@@ -107,6 +107,6 @@ def test_edits_are_found_from_the_fingerprints_that_an_earlier_run_stored(spark,
         corpus(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
     output, earlier = ["--output", str(tmp_path)], ["--earlier", f"{tmp_path}/document_fingerprints_result"]
     assert main(["document_fingerprints", "--source", f"{tmp_path}/old", *output], modules=[jobs]) == 0
-    assert main(["document_edits", "--source", f"{tmp_path}/new", *output, *earlier], modules=[jobs]) == 0
-    edits = spark.read.parquet(f"{tmp_path}/document_edits_result").collect()
+    assert main(["edits_since_fingerprints", "--source", f"{tmp_path}/new", *output, *earlier], modules=[jobs]) == 0
+    edits = spark.read.parquet(f"{tmp_path}/edits_since_fingerprints_result").collect()
     assert sorted(map(tuple, edits)) == [(2, "added", 4, 9), (2, "removed", 4, 7), (3, "removed", 0, 4)]
