@@ -4,7 +4,8 @@ Every task sorts the postings of its own documents by term and stores them as on
 the index needs no shuffle and a frequent term is spread over all segments. A search shifts each term's
 postings back by the term's offset in the phrase, and intersects the lists from the rarest on. The long
 lists of common terms are consulted only for documents in which the two rarest terms already agree.
-Everything is a DataFrame operation.
+Bloom filters of fixed size pick the lists and documents where they lie, however many are wanted, and exact
+joins follow. Everything is a DataFrame operation.
 """
 
 from dataclasses import dataclass
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
 from almoner.llm.corpus import ascii_lower, whole_text
+from almoner.operators.membership import possibly_among, semi_join
 from almoner.operators.skew import lookup_join
-from almoner.runtime.staging import Scratch, broadcast_if_small, staged
+from almoner.runtime.staging import Scratch, staged
 
-# All of ASCII but letters and digits.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java tests a list of characters faster than several ranges.
+SEPARATORS = "[{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 POSTING = ["row", "position"]
 
 
@@ -29,9 +31,10 @@ def split_words(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """``postings`` has a ``term`` for each ``position``, from 0, of each input ``row``, and that row's ``doc_id``.
+    """``postings`` has a ``term`` for each ``position``, from 0, of each input ``row``.
 
-    A row without words has one posting without a term. The table can be saved and searched again later.
+    One more posting, without a term, ends each row, and only that one has the ``doc_id``. The table can be
+    saved and searched again later.
     """
 
     postings: DataFrame
@@ -40,14 +43,16 @@ class PhraseIndex:
     def build(cls, documents: DataFrame) -> "PhraseIndex":
         """Index every word of every row, also of a repeated row or one without an id. A null text has no words."""
         rows = documents.select("doc_id", whole_text().alias("text"), F.monotonically_increasing_id().alias("row"))
-        words = rows.select("row", "doc_id", F.posexplode_outer(split_words(F.col("text"))).alias("position", "word"))
-        postings = words.select(ascii_lower(F.col("word")).alias("term"), *POSTING, "doc_id")
+        ended = F.array_append(split_words(F.col("text")), F.lit(None).cast("string"))
+        words = rows.select("row", "doc_id", F.posexplode_outer(ended).alias("position", "word"))
+        at_end = F.when(F.col("word").isNull(), F.col("doc_id"))
+        postings = words.select(ascii_lower(F.col("word")).alias("term"), *POSTING, at_end.alias("doc_id"))
         # Ordering by a hash keeps each term's postings together, and lets Spark use its radix sort.
         return cls(staged(postings.sortWithinPartitions(F.xxhash64("term"))))
 
     def documents(self) -> DataFrame:
         """Every indexed ``row`` with its ``doc_id`` and ``n_words``."""
-        return self.postings.groupBy("row", "doc_id").agg(F.count("position").alias("n_words"))
+        return self.postings.filter("term IS NULL").selectExpr("row", "doc_id", "bigint(position) AS n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """All occurrences of ``phrases``, each of which has a unique key ``phrase`` and its ``terms``.
@@ -60,12 +65,11 @@ class PhraseIndex:
             raise ValueError("slop must not be negative")
         with Scratch() as scratch:
             slots = scratch.stage(phrases.select("phrase", F.posexplode("terms").alias("offset", "term")))
-            lists = lookup_join(self.postings, scratch.stage(slots.select("term").distinct()), ["term"], POSTING)
-            lists = lists.select("term", *POSTING)
-            probes = scratch.stage(_rarest_pairs(slots, scratch.stage(lists.groupBy("term").count())))
+            frequencies = possibly_among(self.postings, slots.select("term")).groupBy("term").count()
+            probes = scratch.stage(_rarest_pairs(slots, scratch.stage(frequencies)))
             starts = scratch.stage(_agreeing_starts(self.postings, probes, slop, scratch))
-            rows = broadcast_if_small(scratch.stage(starts.select("row").distinct()))
-            return staged(_complete(starts, slots, lists.join(rows, "row", "left_semi"), slop))
+            rows = scratch.stage(starts.select("row").distinct())
+            return staged(_complete(starts, slots, semi_join(self.postings.select("term", *POSTING), rows), slop))
 
 
 def _rarest_pairs(slots: DataFrame, frequencies: DataFrame) -> DataFrame:
@@ -94,8 +98,8 @@ def _agreeing_starts(postings: DataFrame, probes: DataFrame, slop: int, scratch:
     """Where each phrase could start by its two rarest terms. Phrases with the same pair share one intersection."""
     pair = ["term", "partner", "gap"]
     pairs = scratch.stage(probes.select(*pair).distinct())
-    rare_terms = scratch.stage(pairs.select(F.explode(F.array("term", "partner")).alias("term")).distinct())
-    rare = scratch.stage(lookup_join(postings, rare_terms, ["term"], POSTING).select("term", *POSTING))
+    rare_terms = pairs.select(F.explode(F.array("term", "partner")).alias("term"))
+    rare = scratch.stage(possibly_among(postings, rare_terms).select("term", *POSTING))
     agreeing = (
         lookup_join(rare, pairs, ["term"], POSTING)
         .withColumn("expected", F.expr(f"explode(sequence(position + gap - {slop}, position + gap + {slop}))"))
