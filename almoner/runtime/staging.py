@@ -8,10 +8,10 @@ from typing import Self, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from almoner.runtime.files import ScratchFolder
 
@@ -109,10 +109,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether stored rows of strings and fixed-width columns measure few enough bytes to be broadcast."""
-    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_size = sum(lengths, F.lit(BYTES_PER_VALUE * (len(stored.columns) + 1)))
-    return (stored.agg(F.sum(row_size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    """Whether stored rows of strings, fixed-width values and structs measure few enough bytes to be broadcast."""
+    return (stored.agg(F.sum(_size(stored, stored.schema))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _size(value: DataFrame | Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_size(value[field.name], field.dataType) for field in kind), F.lit(BYTES_PER_VALUE))
+    has_length = kind.typeName() in ("string", "binary")
+    return F.zeroifnull(F.octet_length(value)) + BYTES_PER_VALUE if has_length else F.lit(BYTES_PER_VALUE)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -82,3 +82,9 @@ def test_shuffle_files_of_staged_steps_are_released_and_the_setting_is_restored(
         time.sleep(0.1)
     assert shuffle_files() <= before and len(stored.collect()) == 1000
     assert spark.conf.get(staging.SHUFFLE_CLEANUP_SETTING) == setting
+
+
+def test_the_fields_of_a_struct_count_towards_the_broadcast_bound(spark, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 10_000)
+    sized = (spark.range(100).selectExpr(f"struct(id, repeat('x', {size}) AS text) AS key") for size in (60, 70))
+    assert list(map(staging.is_small, sized)) == [True, False]
