@@ -85,9 +85,9 @@ class NeighbourModel:
         for start in range(0, len(texts) if voters else 0, ROWS_PER_BLOCK):
             block = slice(start, start + ROWS_PER_BLOCK)
             cosines = _unit(term_vectors(texts[block]) @ self.projection) @ self.examples.T
-            nearest = np.flatnonzero(cosines >= np.partition(cosines, -voters, axis=1)[:, -voters, None])
-            text, example = np.divmod(nearest, len(self.labels))
-            weights = cosines[text, example].clip(min=0).astype(np.float64)
+            last_voter = np.partition(cosines, -voters, axis=1)[:, -voters, None].clip(min=np.finfo(cosines.dtype).tiny)
+            text, example = np.divmod(np.flatnonzero(cosines >= last_voter), len(self.labels))
+            weights = cosines[text, example].astype(np.float64)
             turnout, ayes = (np.bincount(text, weights * votes, len(cosines)) for votes in (1, self.labels[example]))
             np.divide(ayes, turnout, out=scores[block], where=turnout > 0)
         return pa.array(scores.clip(0, 1))
