@@ -7,14 +7,16 @@ says exactly how it passes beliefs on, and chaining those products joins the seg
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from almoner.llm.batches import offsets_from, owners, slices_by_cost
 
-SYMBOLS_PER_CHUNK = 2**19
+SYMBOLS_PER_CHUNK = 2**20
 SEGMENTS_SIDE_BY_SIDE = 512
 MIN_SEGMENT = 64
+ROWS_IN_CACHE = 1024
 
 # So many factors, even of 1e-30, cannot underflow.
 STEPS_PER_RESCALING = 8
@@ -36,9 +38,11 @@ class HiddenMarkovModel:
         likelihoods = [np.zeros(0)]
         for segments in _in_segments(symbols, offsets):
             lattice = _Lattice(segments.symbols, segments.sizes)
-            _, scales = self._forward(lattice, self._borders(segments)[0])
+            belief, scales = self._forward(lattice, self._emitting(lattice), self._borders(segments)[0])
+            logs = np.log10(scales)
+            logs[lattice.lasts] += np.log10(belief[lattice.lasts].sum(axis=1))
             firsts = offsets_from(segments.sizes)[:-1][segments.opens]
-            likelihoods.append(np.add.reduceat(np.log10(scales).take(lattice.places), firsts))
+            likelihoods.append(np.add.reduceat(logs.take(lattice.places), firsts))
         return np.concatenate(likelihoods)
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, parts: int = 0) -> tuple[np.ndarray, ...]:
@@ -46,54 +50,57 @@ class HiddenMarkovModel:
 
         With ``parts``, emissions are counted in whole numbers, of which about that many make one symbol.
         """
-        firsts, moves, emitted = map(np.zeros_like, (self.initial, self.transitions, self.emissions))
+        states = len(self.initial)
+        firsts, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros(self.emissions.size)
         for segments in _in_segments(symbols, offsets):
             lattice = _Lattice(segments.symbols, segments.sizes)
             posterior, moved = self._smooth(lattice, segments)
-            firsts += posterior[:, lattice.lanes[segments.opens]].sum(axis=1)
+            firsts += posterior[lattice.lanes[segments.opens]].sum(axis=0)
             moves += moved
-            if parts:
-                np.rint(np.multiply(posterior, parts, out=posterior), out=posterior)
-            for counts, weights in zip(emitted, posterior):
-                counts += np.bincount(lattice.symbols, weights, len(counts))
-        return firsts, moves, emitted
+            for start in range(0, len(posterior), ROWS_IN_CACHE):
+                weights = posterior[start : start + ROWS_IN_CACHE].ravel()
+                cells = states * lattice.symbols[start : start + ROWS_IN_CACHE, None] + np.arange(states)
+                np.add.at(emitted, cells.ravel(), np.rint(weights * parts) if parts else weights)
+        return firsts, moves, emitted.reshape(-1, states).T
 
-    def _forward(self, lattice: "_Lattice", entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """At each position, the state's distribution given the symbols so far, and the last symbol's probability.
+    @cached_property
+    def _emissions_by_symbol(self) -> np.ndarray:
+        return np.ascontiguousarray(self.emissions.T)
 
-        States are rows, so that arithmetic runs along the many segments and not across the few states.
+    def _emitting(self, lattice: "_Lattice") -> np.ndarray:
+        """A row for each position, with the probability of its symbol in each state."""
+        return self._emissions_by_symbol.take(lattice.symbols, axis=0)
+
+    def _forward(self, lattice: "_Lattice", emitting: np.ndarray, entering: np.ndarray) -> tuple[np.ndarray, ...]:
+        """At each position, the probability of each state and the symbols so far, divided by the scales so far.
+
+        Returns those and the scales, by which it also divides ``emitting``.
         """
-        belief = self.emissions.take(lattice.symbols, axis=1)
-        scales = np.empty(len(lattice.symbols))
-        ones, arrivals = np.ones(len(self.initial)), np.ascontiguousarray(self.transitions.T)
-
-        def observe(now: slice, predicted: np.ndarray) -> None:
-            joint = belief[:, now]
-            joint *= predicted
-            joint /= np.matmul(ones, joint, out=scales[now])
-
-        observe(slice(0, len(entering)), entering[lattice.order].T)
-        for before, now in lattice.steps():
-            observe(now, arrivals @ belief[:, before])
+        # Not empty_like: that would pass on the dtype object of an unpickled array, which makes np.add.at slow.
+        belief, scales, ones = np.empty(emitting.shape), np.ones(len(emitting)), np.ones(len(self.initial))
+        belief[: len(entering)] = entering[lattice.order] * emitting[: len(entering)]
+        for step, (before, now) in enumerate(lattice.steps(), start=1):
+            if step % STEPS_PER_RESCALING == 0:
+                emitting[now] /= np.matmul(belief[before], ones, out=scales[now])[:, None]
+            joint = np.matmul(belief[before], self.transitions, out=belief[now])
+            joint *= emitting[now]
         return belief, scales
 
     def _smooth(self, lattice: "_Lattice", segments: "_Segments") -> tuple[np.ndarray, np.ndarray]:
         """The state's distribution at each position given its whole sequence, and the expected transitions."""
-        entering, onward = self._borders(segments)
-        belief, scales = self._forward(lattice, entering)
-        leaving = belief[:, lattice.places[np.cumsum(segments.sizes) - 1]]
-        onward /= np.sum(leaving.T @ self.transitions * onward, axis=1, keepdims=True)
-        moves = leaving[:, ~segments.closes] @ onward[~segments.closes]
-        backward = self.transitions @ onward[lattice.order].T
+        (entering, onward), emitting = self._borders(segments), self._emitting(lattice)
+        belief, _ = self._forward(lattice, emitting, entering)
+        leaving, departures = belief[lattice.lasts], np.ascontiguousarray(self.transitions.T)
+        onward /= np.sum(leaving @ self.transitions * onward, axis=1, keepdims=True)
+        moves = leaving[~segments.closes].T @ onward[~segments.closes]
+        backward = onward[lattice.order] @ departures
         for before, now in reversed(list(lattice.steps())):
-            ahead, posterior = backward[:, : now.stop - now.start], belief[:, now]
+            ahead, posterior, evidence = backward[: now.stop - now.start], belief[now], emitting[now]
             posterior *= ahead
-            evidence = self.emissions.take(lattice.symbols[now], axis=1)
             evidence *= ahead
-            evidence /= scales[now]
-            moves += belief[:, before] @ evidence.T
-            np.matmul(self.transitions, evidence, out=ahead)
-        belief[:, : len(entering)] *= backward
+            moves += belief[before].T @ evidence
+            np.matmul(evidence, departures, out=ahead)
+        belief[: len(entering)] *= backward
         return belief, moves * self.transitions
 
     def _borders(self, segments: "_Segments") -> tuple[np.ndarray, np.ndarray]:
@@ -115,16 +122,14 @@ class HiddenMarkovModel:
 
     def _transfers(self, lattice: "_Lattice") -> np.ndarray:
         """Per segment and up to a factor, the probability of its symbols and the next state (column) by its first."""
-        arrivals = np.ascontiguousarray(self.transitions.T)
-        first = self.emissions.take(lattice.symbols[: len(lattice.order)], axis=1)
-        products = np.eye(len(self.initial))[:, :, None] * first
-        for step, (_, now) in enumerate(lattice.steps()):
-            going_on = products[:, :, : now.stop - now.start]
-            emitting = self.emissions.take(lattice.symbols[now], axis=1)
+        emitting, ones = self._emitting(lattice), np.ones(len(self.initial))
+        products = np.eye(len(ones))[:, None] * emitting[: len(lattice.order)]
+        for step, (_, now) in enumerate(lattice.steps(), start=1):
+            going_on = products[:, : now.stop - now.start]
             if step % STEPS_PER_RESCALING == 0:
-                emitting /= going_on.sum(axis=(0, 1))
-            np.multiply(arrivals @ going_on, emitting, out=going_on)
-        return products.transpose(2, 0, 1)[lattice.lanes] @ self.transitions
+                emitting[now] /= (ones @ (going_on @ ones))[:, None]
+            np.multiply(going_on @ self.transitions, emitting[now], out=going_on)
+        return products.swapaxes(0, 1)[lattice.lanes] @ self.transitions
 
 
 class _Segments:
@@ -148,7 +153,7 @@ class _Lattice:
         self.lanes = np.argsort(self.order)
         self.places = starts.take(np.arange(len(symbols)) - np.repeat(offsets_from(sizes)[:-1], sizes))
         self.places += np.repeat(self.lanes, sizes)
-        self.starts = starts.tolist()
+        self.lasts, self.starts = self.places[np.cumsum(sizes) - 1], starts.tolist()
         self.symbols = np.empty(len(symbols), np.intp)
         self.symbols[self.places] = symbols
 

@@ -70,11 +70,10 @@ class Chain:
 
     def over(self, counts: np.ndarray) -> HiddenMarkovModel:
         """The model of some words, from a row of parts for each. States share the ``ADDED_COUNT`` as they do tokens."""
-        added = ADDED_COUNT * _shares(self.emitted)[:, None]
-        emissions = np.divide(counts.T, PARTS, order="C")
-        emissions += added
-        emissions /= self.emitted[:, None] + added * self.outcomes
-        return HiddenMarkovModel(_shares(self.moves[0]), _shares(self.moves[1:]), emissions)
+        added = ADDED_COUNT * _shares(self.emitted)
+        emissions = counts + added * PARTS
+        emissions /= (self.emitted + added * self.outcomes) * PARTS
+        return HiddenMarkovModel(_shares(self.moves[0]), _shares(self.moves[1:]), emissions.T)
 
 
 @dataclass(frozen=True)
@@ -172,12 +171,13 @@ def _train_words(corpus: BlockedCorpus, pooled: HiddenMarkovModel, training: Mar
     def expect(block: Block, model: HiddenMarkovModel) -> pa.RecordBatch:
         tokens, offsets = _training_texts(block)
         firsts, moves, emitted = model.expected_counts(tokens, offsets, PARTS)
-        numbers = np.column_stack([np.bincount(tokens, minlength=len(block.checksums)), *emitted])
+        numbers = np.column_stack([np.bincount(tokens, minlength=len(block.checksums)), emitted.T])
         return block.additions(numbers, np.append(firsts, moves), stripes)
 
     def from_pools(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        by_pool = np.ascontiguousarray(pooled.emissions.T)
         for block in blocks:
-            emissions = pooled.emissions.take(block.checksums % POOLS, axis=1)
+            emissions = by_pool.take(block.checksums % POOLS, axis=0).T
             yield expect(block, HiddenMarkovModel(pooled.initial, pooled.transitions, emissions))
 
     def from_words(model: LanguageModel) -> DataFrame:

@@ -14,15 +14,16 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from almoner.llm.batches import Words, chunks, lists, offsets_from, offsets_of, prepare_workers
-from almoner.runtime.staging import Scratch, staged
+from almoner.llm.byte_planes import expanded, squeezed
+from almoner.runtime.staging import Scratch, shuffle_partitions, staged
 
 BLOCK_BYTES = 16 * 2**20
 BYTES_PER_ROW = 32
+GOLDEN_SECTION = (5**0.5 - 1) / 2
 ADDITIONS_SCHEMA = "stripe int, words binary, numbers binary, extras array<double>"
 
 # The size of the vocabulary is estimated from one word in so many.
@@ -43,7 +44,7 @@ class Block:
 
     @cached_property
     def tokens(self) -> np.ndarray:
-        return _expanded(self._stored["tokens"][0], 1).ravel()
+        return expanded(self._stored["tokens"][0], 1).ravel()
 
     def requests(self, stripes: int) -> pa.RecordBatch:
         """A row for each stripe that the block has ``words`` of."""
@@ -55,13 +56,13 @@ class Block:
         order, _, offsets = self._dealt(np.arange(len(self.checksums)), stripes)
         numbers = np.empty((len(order), width), np.int64)
         for words, answer in zip(np.split(order, offsets[1:-1]), answers.sort_by("stripe")["numbers"], strict=True):
-            numbers[words] = _expanded(answer, width)
+            numbers[words] = expanded(answer, width)
         return numbers
 
     def additions(self, numbers: np.ndarray, extras: np.ndarray, stripes: int) -> pa.RecordBatch:
         """Rows for ``WordTable.of``, from whole ``numbers`` for each word and ``extras`` that belong to no word."""
         order, used, offsets = self._dealt(np.flatnonzero(numbers.any(axis=1)), stripes)
-        packed = [_squeezed(numbers[order[start:end]]) for start, end in zip(offsets, offsets[1:])]
+        packed = [squeezed(numbers[order[start:end]]) for start, end in zip(offsets, offsets[1:])]
         in_first_row = lists(extras, len(extras) * (np.arange(len(offsets)) > 0))
         added = self._listed(order, used, offsets).append_column("numbers", pa.array(packed, pa.binary()))
         return added.append_column("extras", in_first_row)
@@ -102,11 +103,11 @@ class WordTable:
                 places = np.split(merged.indices.to_numpy()[len(words) :], offsets_of(added)[1:-1])
                 words, sums = merged.dictionary, np.pad(sums, ((0, len(merged.dictionary) - len(words)), (0, 0)))
                 for own, numbers in zip(places, batch["numbers"]):
-                    sums[own] += _expanded(numbers, width)
+                    sums[own] += expanded(numbers, width)
                 extras += batch["extras"].flatten().to_numpy().reshape(-1, n_extras).sum(axis=0)
             row = {"stripe": pa.array(key), "words": _joined(words, offsets_from([len(words)]))}
             totals = np.concatenate([[len(words)], sums.sum(axis=0), extras])
-            yield pa.record_batch(row | {"numbers": [_squeezed(sums)], "totals": [totals]})
+            yield pa.record_batch(row | {"numbers": [squeezed(sums)], "totals": [totals]})
 
         schema = "stripe int, words binary, numbers binary, totals array<double>"
         rows = passes.replace(additions.groupBy("stripe").applyInArrow(add_up, schema))
@@ -156,8 +157,8 @@ class BlockedCorpus:
         def answer(asking: pa.Table, stripe: pa.Table) -> pa.Table:
             asked, listed = _split(asking["words"]), _split(stripe["words"]).flatten()
             places, offsets = pc.index_in(asked.flatten(), listed).fill_null(-1).to_numpy(), offsets_of(asked)
-            numbers = np.vstack([*(_expanded(own, width) for own in stripe["numbers"]), np.zeros(width, np.uint8)])
-            packed = [_squeezed(numbers[places[start:end]]) for start, end in zip(offsets, offsets[1:])]
+            numbers = np.vstack([*(expanded(own, width) for own in stripe["numbers"]), np.zeros(width, np.uint8)])
+            packed = [squeezed(numbers[places[start:end]]) for start, end in zip(offsets, offsets[1:])]
             return asking.select(["block", "stripe"]).append_column("numbers", pa.array(packed, pa.binary()))
 
         def receive(stored: pa.Table, answers: pa.Table) -> pa.Table:
@@ -173,8 +174,15 @@ class BlockedCorpus:
         requests = requests.withColumn("lane", F.expr(f"pmod(hash(block), {lanes})")).groupBy("stripe", "lane")
         copies = table.rows.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).groupBy("stripe", "lane")
         answers = requests.cogroup(copies).applyInArrow(answer, "block long, stripe int, numbers binary")
-        both = self.blocks.drop("sampled", *unread).groupBy("block").cogroup(answers.groupBy("block"))
-        return both.applyInArrow(receive, schema)
+        return _in_turn(self.blocks.drop("sampled", *unread)).cogroup(_in_turn(answers)).applyInArrow(receive, schema)
+
+
+def _in_turn(rows: DataFrame) -> GroupedData:
+    """``rows`` by block. Blocks are large and few, so they go to the partitions in turn and not by a hash."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    # A block's id holds the number of the task that made it in its high bits, and its number there in the low ones.
+    turn = f"int((shiftright(block, 33) + block % {2**33} * {round(partitions * GOLDEN_SECTION)}) % {partitions})"
+    return rows.withColumn("turn", F.expr(turn)).repartitionById(partitions, "turn").groupBy("turn", "block")
 
 
 def _blockfuls(
@@ -203,7 +211,7 @@ def _encoded(parts: Sequence[tuple[pa.RecordBatch, Words]]) -> pa.RecordBatch:
     checksums = np.fromiter(map(zlib.crc32, merged.dictionary.to_numpy(zero_copy_only=False)), "<u4")
     columns = {
         "rows": lists(rows.to_struct_array(), offsets_from([len(rows)])),
-        "tokens": [_squeezed(tokens)],
+        "tokens": [squeezed(tokens)],
         "words": _joined(merged.dictionary, offsets_from([len(checksums)])),
         "checksums": [checksums.tobytes()],
         "n_words": [len(checksums)],
@@ -218,17 +226,3 @@ def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def _split(joined: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pc.split_pattern(pa.chunked_array(joined).cast(pa.binary()).combine_chunks(), " ")
-
-
-def _squeezed(numbers: np.ndarray) -> bytes:
-    """Rows of whole numbers, none negative, as compressed planes of bytes. The higher planes are nearly all zeros."""
-    narrow = np.ascontiguousarray(numbers, np.min_scalar_type(int(numbers.max())).newbyteorder("<"))
-    planes = narrow.view(np.uint8).reshape(len(numbers), -1).T
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), level=1)
-
-
-def _expanded(squeezed: pa.Scalar, width: int) -> np.ndarray:
-    data = squeezed.as_buffer()
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(width * data[0], -1)
-    rows = np.column_stack(list(planes)) if width == 1 else np.ascontiguousarray(planes.T)
-    return rows.view(f"<u{data[0]}")
