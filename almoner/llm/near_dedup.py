@@ -43,12 +43,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     are linked by their texts alone, also if their ids are shared or null; a class in which every id is
     null has a null ``component_id``, and its rows are kept.
     """
-    rows = documents.select(document_key().alias("key"), whole_text().alias("text"))
-    rooted = _classes(rows, similarity, link_blanks=False)
-    smallest = rooted.groupBy("root").agg(F.min("key.doc_id").alias("smallest"))
+    rooted = _classes(_as_they_are(documents), similarity, link_blanks=False)
+    smallest = rooted.groupBy("root").agg(F.min("document.doc_id").alias("smallest"))
     return (
-        salted_join(rooted, smallest, ["root"], ["key"], "left")
-        .selectExpr("key.doc_id", "n_shingles", "coalesce(smallest, key.doc_id) AS component_id")
+        salted_join(rooted, smallest, ["root"], ["document"], "left")
+        .selectExpr("document.doc_id", "n_shingles", "coalesce(smallest, document.doc_id) AS component_id")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
@@ -63,13 +62,13 @@ def drop_near_duplicates(
     then also goes if its original is a near copy, and in every class that one stays which has lost least.
     An original counts only if it has the document's id and all its lines.
     """
-    versions = documents.select(document_key().alias("document"), F.lit(0).alias("lost"), whole_text().alias("text"))
+    versions = _as_they_are(documents)
     with Scratch() as scratch, releasing_shuffles(documents.sparkSession):
         if originals is not None:
             versions = versions.unionByName(_longer_versions(documents, originals, scratch))
-        rooted = _classes(versions.selectExpr("struct(document, lost) AS key", "text"), similarity, link_blanks=True)
-        exceptions = staged(_verdicts(rooted.select("key.*", "root"), scratch).filter("NOT kept OR is_repeated"))
-    rows, exceptions = boxed(documents), exceptions.drop("is_repeated")
+        verdicts = _verdicts(_classes(versions, similarity, link_blanks=True), scratch)
+        exceptions = staged(verdicts.filter("NOT kept OR is_repeated").drop("is_repeated"))
+    rows = boxed(documents)
     remaining = rows.join(broadcast_if_small(exceptions), "document", "left_anti")
     repeated = exceptions.filter("kept")
     if not repeated.isEmpty():
@@ -78,6 +77,10 @@ def drop_near_duplicates(
     return remaining.select("row.*")
 
 
+def _as_they_are(documents: DataFrame) -> DataFrame:
+    return documents.select(document_key().alias("document"), F.lit(0).alias("lost"), whole_text().alias("text"))
+
+
 def _longer_versions(documents: DataFrame, originals: DataFrame, scratch: Scratch) -> DataFrame:
     """The original ``text`` of each ``document`` that has ``lost`` code points. They are matched by line hashes."""
 
@@ -111,35 +114,41 @@ def _verdicts(versions: DataFrame, scratch: Scratch) -> DataFrame:
     return judged.groupBy("document", "is_repeated").agg(F.expr("bool_and(rank = first_rank) AS kept"))
 
 
-def _classes(rows: DataFrame, similarity: Similarity, link_blanks: bool) -> DataFrame:
-    """For each row of ``key`` and ``text``, stored: the key, ``n_shingles`` and a ``root`` that names its class.
+def _classes(versions: DataFrame, similarity: Similarity, link_blanks: bool) -> DataFrame:
+    """Stored for each version of a document: ``document``, ``lost``, ``n_shingles`` and the ``root`` of its class.
 
     A text without words has no root, or by ``link_blanks`` that of its exact copies.
     """
+    rows = versions.selectExpr("struct(document, lost) AS key", "text")
     sign = per_text(rows.sparkSession, similarity.signatures, SIGNATURE_SCHEMA)
     load = F.expr(f"octet_length(text) div {BYTES_PER_TEXT} + 1 AS load")
+    of_copies = named(
+        key="min(key)",
+        sole_owner="if(count(*) = 1, min(xxhash64(key.document)), NULL)",
+        **{name: f"first({name})" for name in ("load", "n_shingles", "buckets", "sketch", "parity")},
+    )
     with Scratch() as scratch, releasing_shuffles(rows.sparkSession):
         signed = rows.select("key", content_hash(F.col("text")).alias("content"), load, sign("text").alias("signature"))
         signed = scratch.stage(signed.select("key", "content", "load", "signature.*"))
-        shared = (F.first(name).alias(name) for name in ("load", "n_shingles", "buckets", "sketch", "parity"))
-        distinct = signed.filter((F.col("n_shingles") > 0) | link_blanks).groupBy("content")
-        distinct = distinct.agg(F.min("key").alias("key"), *shared).withColumn("node", F.monotonically_increasing_id())
-        distinct = scratch.stage(distinct)
+        distinct = signed.filter((F.col("n_shingles") > 0) | link_blanks).groupBy("content").agg(*of_copies)
+        distinct = scratch.stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         roots = distinct.join(_components(rows, distinct, similarity, scratch), "node", "left")
         roots = roots.select("content", F.coalesce("root", "node").alias("root"))
-        return staged(salted_join(signed, roots, ["content"], ["key"], "left").select("key", "n_shingles", "root"))
+        return staged(salted_join(signed, roots, ["content"], ["key"], "left").select("key.*", "n_shingles", "root"))
+
+
+def _shared_buckets(distinct: DataFrame, scratch: Scratch) -> DataFrame:
+    """Stored: each ``node``, with ``n_shingles``, in each ``bucket`` that holds more than one document's versions."""
+    banded = distinct.select("node", "n_shingles", *named(owner="nvl(sole_owner, node)", bucket="explode(buckets)"))
+    shared = banded.groupBy("bucket").agg(F.expr("min(owner) != max(owner) AS is_shared")).filter("is_shared")
+    return scratch.stage(salted_join(banded.drop("owner"), shared.select("bucket"), ["bucket"], ["node"]))
 
 
 def _components(rows: DataFrame, distinct: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each ``node`` of the distinct texts that is linked to a smaller one, with the smallest as its ``root``."""
-    # Every other bucket is led by its shortest text. Of the pages of a template, that is alike the most others.
-    leader = f"min_by(node, pmod(bucket, 2) * n_shingles + {uniform(0, 'leaders', 'node', 'bucket')})"
-    banded = distinct.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(*named(size="count(*)", leader=leader)).filter("size > 1").drop("size")
-    members = scratch.stage(salted_join(banded.drop("n_shingles"), shared, ["bucket"], ["node"]))
-
-    candidates = scratch.stage(distinct.drop("content", "buckets").join(members, "node", "left_semi"))
+    members = _shared_buckets(distinct, scratch)
+    candidates = scratch.stage(distinct.drop("content", "sole_owner", "buckets").join(members, "node", "left_semi"))
     texts = rows.join(broadcast_if_small(candidates.select("key", "node")), "key")
     texts = scratch.stage(texts.select("node", "text").dropDuplicates(["node"]))
 
@@ -151,7 +160,7 @@ def _components(rows: DataFrame, distinct: DataFrame, similarity: Similarity, sc
         F.coalesce("root", "node").alias("class"),
         *named(reach=reach("n_shingles", similarity), earlier="cast(array() AS array<bigint>)"),
     )
-    blocked = scratch.stage(in_blocks(scratch.stage(members.drop("leader").join(classed, "node"))))
+    blocked = scratch.stage(in_blocks(scratch.stage(members.drop("n_shingles").join(classed, "node"))))
     crowded, unsettled = blocked.agg(F.count_if("is_crowded"), F.count("*")).first()
     if not unsettled:
         return joined
@@ -165,8 +174,11 @@ def _components(rows: DataFrame, distinct: DataFrame, similarity: Similarity, sc
 
 def _leader_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each text paired, as ``nodes``, with those leaders of its buckets whose sketches are closest to its own."""
+    # Every other bucket is led by its shortest text. Of the pages of a template, that is alike the most others.
+    leader = f"min_by(node, pmod(bucket, 2) * n_shingles + {uniform(0, 'leaders', 'node', 'bucket')}) AS leader"
+    led = salted_join(members, members.groupBy("bucket").agg(F.expr(leader)), ["bucket"], ["node"])
     sketches = candidates.select("node", "sketch")
-    pairs = scratch.stage(members.filter("node != leader").select("node", "leader").distinct().join(sketches, "node"))
+    pairs = scratch.stage(led.filter("node != leader").select("node", "leader").distinct().join(sketches, "node"))
     differing_bits = "aggregate(zip_with(sketch, leader_sketch, (a, b) -> bit_count(a ^ b)), 0, (sum, n) -> sum + n)"
     close = (
         salted_join(pairs, sketches.toDF("leader", "leader_sketch"), ["leader"], ["node"])
