@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from almoner.errors import InputError
 from almoner.functions.columns import named
-from almoner.llm.batches import chunks, lists, offsets_from, owners, prepare_workers
+from almoner.llm.batches import chunks, lists, offsets_from, offsets_of, owners, prepare_workers
+from almoner.llm.byte_planes import expanded, squeezed
 from almoner.llm.corpus import whole_text
 from almoner.llm.transducer import unpacked_ids
 from almoner.llm.word_encoder import WordEncoder
@@ -28,6 +29,8 @@ from almoner.operators.skew import SALT, SALTS, with_salt
 from almoner.runtime.staging import small_table, staged
 
 CAPACITY = 2048
+SEQUENCES_PER_STEP = 256
+SLICES_PER_SALT = 32
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
 
 
@@ -51,8 +54,9 @@ def cut_pieces(
     """Tokenize each text with the tokenizer file at ``path``, add ``end_id`` and cut it every ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length``, ``ids_crc32`` (of the ids as
-    little-endian 32-bit numbers) and, if asked for, the ``ids``. A null or empty text is one piece that holds
-    only the end. Every row is cut for itself, also a repeated one or one without an id.
+    little-endian 32-bit numbers) and, if asked for, ``packed_ids``, which ``assemble_sequences`` expands. A null
+    or empty text is one piece that holds only the end. Every row is cut for itself, also a repeated one or one
+    without an id.
     """
     prepare_workers(documents.sparkSession)
     encoder = documents.sparkSession.sparkContext.broadcast(WordEncoder(path))
@@ -63,14 +67,13 @@ def cut_pieces(
             for texts in chunks(batch["text"]):
                 ids, offsets = unpacked_ids(encoder.value.encode(texts))
                 ended = np.insert(ids, offsets[1:], end_id)
-                pieces = _pieces(batch["doc_id"][done:], ended, np.diff(offsets) + 1, capacity)
+                yield _pieces(batch["doc_id"][done:], ended, np.diff(offsets) + 1, capacity, with_ids)
                 done += len(texts)
-                yield pieces if with_ids else pieces.drop_columns("ids")
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
     texts = documents.select("doc_id", whole_text().alias("text"))
-    return texts.mapInArrow(cut, f"{schema}, ids array<int>" if with_ids else schema)
+    return texts.mapInArrow(cut, f"{schema}, packed_ids binary" if with_ids else schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -84,7 +87,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     schema = ", ".join(f"{name} bigint" for name in Slots._fields)
     plan = small_table(pieces.sparkSession, plan_slots(histogram, capacity), schema).withColumnRenamed("length", "size")
 
-    sliced = with_salt(stored, ["length"], ["row"]).withColumnRenamed(SALT, SLICE).drop(SALTS)
+    # Full pieces are the most common and also the largest, so a partition's share of their rows would be too much.
+    finer = F.expr(f"if({SALTS} > 1, pmod(xxhash64(row), {SALTS} * {SLICES_PER_SALT}), 0)")
+    sliced = with_salt(stored, ["length"], ["row"]).withColumn(SLICE, finer).drop(SALT, SALTS)
     ranked = accumulate_slices(sliced, ["length"], ["own.doc_id", "own.piece", "row"], rank="1")
     placed = (
         F.col("own")
@@ -104,9 +109,20 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
     The arrays ``doc_ids``, ``pieces`` and ``offsets`` say which piece of which document starts where.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
-    contents = named(ids="flatten(parts.ids)", doc_ids="parts.doc_id", pieces="parts.piece", offsets="parts.offset")
-    return placed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", *contents)
+
+    @F.arrow_udf("array<int>")
+    def end_to_end(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), SEQUENCES_PER_STEP):
+                sequences = batch[start : start + SEQUENCES_PER_STEP]
+                runs, firsts = [expanded(packed, 1).ravel() for packed in sequences.flatten()], offsets_of(sequences)
+                yield lists(np.concatenate(runs).astype(np.int32), offsets_from([*map(len, runs)])[firsts - firsts[0]])
+
+    prepare_workers(placed.sparkSession)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "packed_ids"))).alias("parts")
+    contents = named(doc_ids="parts.doc_id", pieces="parts.piece", offsets="parts.offset")
+    gathered = placed.groupBy("sequence_id").agg(parts)
+    return gathered.select("sequence_id", end_to_end("parts.packed_ids").alias("ids"), *contents)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[Slots]:
@@ -143,13 +159,14 @@ def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[S
     return plan
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int, with_ids: bool) -> pa.RecordBatch:
     """The pieces of documents whose ``ids`` lie end to end."""
     first_pieces = offsets_from(-(-sizes // capacity))
     owner = owners(first_pieces)
     piece = np.arange(len(owner)) - first_pieces[owner]
     length = np.minimum(sizes[owner] - piece * capacity, capacity)
-    offsets = offsets_from(length)
-    checksums = np.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets.tolist())], np.int64)
+    runs = [ids[start:end] for start, end in pairwise(offsets_from(length).tolist())]
+    checksums = np.fromiter(map(zlib.crc32, runs), np.int64)
     columns = [doc_ids.take(owner), piece.astype(np.int32), piece * capacity, length, checksums]
-    return pa.record_batch([*columns, lists(ids.astype(np.int32), offsets)], names=[*PIECE_COLUMNS, "ids"])
+    pieces = pa.record_batch(columns, names=PIECE_COLUMNS)
+    return pieces.append_column("packed_ids", pa.array(map(squeezed, runs), pa.binary())) if with_ids else pieces
