@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.errors import InputError
-from almoner.llm.batches import chunks, lists, offsets_from, per_text, prepare_workers, unpack
+from almoner.llm.batches import chunks, lists, per_text, prepare_workers, unpack
 from almoner.llm.corpus import bounded_sample, whole_text
 from almoner.llm.expressions import let, total
 from almoner.operators.skew import salted_join
@@ -122,8 +122,8 @@ def identify_languages(
 
     Also returns the columns in ``keep``, ``host``, ``declared`` and the ``text_language`` that the text alone
     points to. Null evidence says nothing: a row without any gets the corpus's most common language.
-    A text shorter than a trigram has no ``text_language``, and ties go to the first labelled language by
-    name. A row never counts towards its own priors, but its repeats do.
+    A text without a trigram free of digits has no ``text_language``, and ties go to the first labelled language
+    by name. A row never counts towards its own priors, but its repeats do.
 
     A row in none of the labelled languages is ``und``, or what it declares if that is none of them either.
     Its ``probability`` is then that of being in some other language.
@@ -189,16 +189,18 @@ def _votes_by_level(origins: DataFrame, width: int) -> DataFrame:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all byte trigrams of the lower-cased texts, and the texts' offsets among them."""
+    """The buckets of the lower-cased texts' byte trigrams, and the texts' offsets there. Digits tell no language."""
     data, offsets = unpack(pc.utf8_lower(texts))
     padded = np.concatenate([data, np.zeros(GRAM_BYTES, np.uint8)])
     grams, inside = np.zeros(len(data), np.uint32), np.ones(len(data), bool)
+    is_no_digit = (padded < ord("0")) | (padded > ord("9"))
     for i in range(GRAM_BYTES):
         grams = grams << 8 | padded[i : i + len(data)]
+        inside &= is_no_digit[i : i + len(data)]
     for i in range(1, GRAM_BYTES):
         inside[offsets[offsets >= i] - i] = False
     buckets = grams[inside] * HASH_MULTIPLIER >> (32 - BUCKET_BITS)
-    return buckets.astype(np.intp), offsets_from(np.maximum(np.diff(offsets) - GRAM_BYTES + 1, 0))
+    return buckets.astype(np.intp), offsets - np.searchsorted(np.flatnonzero(~inside), offsets)
 
 
 def _extract(column: str, pattern: str) -> Column:

@@ -1,6 +1,7 @@
 """Texts decide where they can, and markup and addresses where they cannot. All pages here are made up."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -21,7 +22,7 @@ POLISH = "Wczoraj wieczorem długo chodziliśmy po starym mieście i rozmawiali
 
 def plain_trigrams(text: str | None) -> list[int]:
     encoded = (text or "").lower().encode()
-    return [int.from_bytes(encoded[i : i + 3]) * 2654435761 % 2**32 >> 17 for i in range(len(encoded) - 2)]
+    return [int.from_bytes(gram) * 2654435761 % 2**32 >> 17 for gram in re.findall(rb"(?=(\D{3}))", encoded)]
 
 
 def plain_text_model(texts: dict[str, str]) -> np.ndarray:
@@ -59,6 +60,7 @@ def test_posteriors_equal_a_plain_calculation(spark):
     texts = {"en": "the cat sat on the mat and ate " * 30, "fr": "le chat dort sur la natte et mange " * 20}
     draw = random.Random(0)
     snippets = [None, "", "at", "at ", "the", "chat", "e ma", "e mat", "and mange", "кот", "qzx", "la natte", RUSSIAN]
+    snippets += ["2024 1234 5678", "4 chats 22x et 1"]
     hosts = [None, *(f"{a}.{b}.{c}" for a in ("www", "blog") for b in ("one", "two") for c in ("com", "fr"))]
     rows = [(i, *map(draw.choice, (snippets, [None, "en", "fr", "ru"], hosts))) for i in range(150)]
     model = TextModel.train(corpus(spark, [(None, text, language) for language, text in texts.items()]))
@@ -77,13 +79,14 @@ def test_unlabelled_languages_are_not_taken_for_labelled_ones(spark, ordinary):
         ("und", JAPANESE, "en", None),
         *[("und", RUSSIAN, None, "forum.primer.ru")] * 30,
         ("und", "", None, "forum.primer.ru"),
+        ("en", "It was the 1234567890123456 of 9876543210987654 and 1029384756473829.", None, None),
     ]
     evidence = small_table(spark, cases, "expected string, text string, declared string, host string")
     background = ordinary.selectExpr("NULL", "text", "lang", "source")
     found = identify_languages(evidence.union(background), TextModel.train(ordinary), keep=("expected",))
     found = found.dropna(subset="expected").collect()
     assert len(found) == len(cases) and all(row.language == row.expected for row in found)
-    assert {row.text_language for row in found} == {"und", None}
+    assert {row.text_language for row in found if row.expected != "en"} == {"und", None}
 
 
 def test_short_texts_with_many_wrong_declarations_gain_from_the_fusion(spark, ordinary):
