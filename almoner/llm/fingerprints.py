@@ -3,8 +3,8 @@
 The root covers sections, a section covers paragraphs (the lines of the text), and a paragraph covers
 its sentences, so that even a text of one paragraph can be partly alike another. A section ends at a
 blank line or at a paragraph whose hash says so; inserting a paragraph therefore changes one section
-and does not shift the rest. In the same way, a long sentence is several leaves that end where the last few
-characters say so. Everything is a DataFrame expression, and trees need no shuffle.
+and does not shift the rest. In the same way, a long sentence is several leaves that end where their
+content says so. Everything is a DataFrame expression, and trees need no shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,9 +20,11 @@ HASH_DIGITS = 64
 # A paragraph whose hash starts with a lower digit ends its section, which makes four paragraphs on average.
 SECTION_END_BELOW = "4"
 
-# A longer sentence than MAX_LEAF is cut after each WINDOW of code points whose checksum MEAN_LEAF divides.
+# A sentence of more than MAX_LEAF code points is cut after each word whose checksum WORDS_PER_LEAF divides.
+# A part without spaces is cut after each WINDOW of code points whose checksum CHARACTERS_PER_LEAF divides.
 MAX_LEAF = 256
-MEAN_LEAF = 64
+WORDS_PER_LEAF = 16
+CHARACTERS_PER_LEAF = 64
 WINDOW = 8
 
 
@@ -91,7 +93,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _paragraph(text: Column) -> Column:
     def leaves(sentence: Column) -> Column:
-        cut = let(F.split(sentence, ""), _pieces)
+        cut = let(F.split(sentence, "(?<= )"), _pieces)
         pieces = F.when(F.length(sentence) > MAX_LEAF, cut).otherwise(F.array(sentence))
         return F.transform(pieces, lambda piece: F.concat(F.sha2(piece, 256), F.length(piece).cast("string")))
 
@@ -102,17 +104,25 @@ def _paragraph(text: Column) -> Column:
     return let(F.transform(F.split(text, r"\."), leaves), node)
 
 
-def _pieces(characters: Column) -> Column:
+def _pieces(words: Column) -> Column:
     """A long sentence cut by its content, and every ``MAX_LEAF`` code points where that offers no place."""
 
-    def closes(count: Column) -> Column:
-        window = F.array_join(F.slice(characters, count - WINDOW + 1, WINDOW), "")
-        return F.when(count >= WINDOW, F.crc32(window) % MEAN_LEAF == 0)
+    def bounded(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.lit(f"(?s).{{1,{MAX_LEAF}}}"), 0)
+
+    def by_characters(characters: Column) -> Column:
+        def closes(count: Column) -> Column:
+            window = F.array_join(F.slice(characters, count - WINDOW + 1, WINDOW), "")
+            return F.when(count >= WINDOW, F.crc32(window) % CHARACTERS_PER_LEAF == 0)
+
+        return F.flatten(F.transform(_runs(characters, closes), lambda run: bounded(F.array_join(run, ""))))
 
-    def bounded(run: Column) -> Column:
-        return F.regexp_extract_all(F.array_join(run, ""), F.lit(f"(?s).{{1,{MAX_LEAF}}}"), 0)
+    def finer(part: Column) -> Column:
+        is_unspaced = part.rlike(f"(?<![^ ])[^ ]{{{CHARACTERS_PER_LEAF}}}")
+        return F.when(is_unspaced, let(F.split(part, ""), by_characters)).otherwise(bounded(part))
 
-    return F.flatten(F.transform(_runs(characters, closes), bounded))
+    runs = _runs(words, lambda count: F.crc32(words[count - 1]) % WORDS_PER_LEAF == 0)
+    return F.flatten(F.transform(runs, lambda run: let(F.array_join(run, ""), finer)))
 
 
 def _sections(paragraphs: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from itertools import pairwise
 
@@ -20,8 +21,14 @@ def sha256(*parts: str) -> str:
 def plain_pieces(sentence: str) -> list[str]:
     if len(sentence) <= 256:
         return [sentence]
-    cuts = [end for end in range(8, len(sentence)) if zlib.crc32(sentence[end - 8 : end].encode()) % 64 == 0]
-    runs = [sentence[start:end] for start, end in pairwise([0, *cuts, len(sentence)])]
+
+    def cut(text: str, ends: list[int]) -> list[str]:
+        return [text[start:end] for start, end in pairwise([0, *ends, len(text)])]
+
+    runs, words = [], re.finditer("[^ ]* ?", sentence)
+    for part in cut(sentence, [word.end() for word in words if zlib.crc32(word[0].encode()) % 16 == 0]):
+        ends = range(8, len(part)) if re.search("[^ ]{64}", part) else ()
+        runs += cut(part, [end for end in ends if zlib.crc32(part[end - 8 : end].encode()) % 64 == 0])
     return [run[start : start + 256] for run in runs for start in range(0, len(run), 256)]
 
 
