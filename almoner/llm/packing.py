@@ -87,8 +87,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     schema = ", ".join(f"{name} bigint" for name in Slots._fields)
     plan = small_table(pieces.sparkSession, plan_slots(histogram, capacity), schema).withColumnRenamed("length", "size")
 
-    # Full pieces are the most common and also the largest, so a partition's share of their rows would be too much.
-    finer = F.expr(f"if({SALTS} > 1, pmod(xxhash64(row), {SALTS} * {SLICES_PER_SALT}), 0)")
+    # With their ids, full pieces are the most common and also the largest, so a partition's share of rows is too much.
+    per_salt = SLICES_PER_SALT if "packed_ids" in pieces.columns else 1
+    finer = F.expr(f"if({SALTS} > 1, pmod(xxhash64(row), {SALTS} * {per_salt}), 0)")
     sliced = with_salt(stored, ["length"], ["row"]).withColumn(SLICE, finer).drop(SALT, SALTS)
     ranked = accumulate_slices(sliced, ["length"], ["own.doc_id", "own.piece", "row"], rank="1")
     placed = (
