@@ -1,12 +1,15 @@
-"""A stored feature table whose rows carry their summaries, so that new history can be added without the old.
+"""A stored feature table that takes in new history without reading the old.
 
-Contacts outside the cohort have a row too, which is hidden from readers. Whoever joins the cohort later
-therefore brings their whole history, although it was taken in long ago.
+It is kept as the members of the cohort and a summary of each contact's history, of which the features
+are a projection. Summaries merge, so a refresh writes those of its own rows and looks nothing up.
+
+Contacts outside the cohort have a summary too. Whoever joins the cohort later therefore brings their
+whole history, although it was taken in long ago.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -15,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import Appeal
 from almoner.errors import InputError
-from almoner.features.summaries import add_summaries, summarise_history
-from almoner.features.table import FEATURES, MEMBER_COLUMNS, feature_columns, labelled_members, with_salutation
+from almoner.features.summaries import merge_summaries, summarise_history
+from almoner.features.table import derive_features, labelled_members, with_salutation
 from almoner.functions.columns import flag, literal, named
 from almoner.functions.numbers import sum_of
 from almoner.runtime.files import read_file, write_file
@@ -34,36 +37,42 @@ class StoredFeatures:
 
     def __init__(self, spark: SparkSession, path: str, appeal: Appeal) -> None:
         calendar = {name: value for name, value in asdict(appeal).items() if name not in ("cost", "response_days")}
-        require_same_settings(spark, path, history_of="all contacts", **calendar)
-        self._spark, self._appeal = spark, appeal
-        self._table = KeyedTable(spark, path, ["contact_id"])
+        require_same_settings(spark, path, kept_as="members and history", **calendar)
+        self._spark, self._path, self._appeal = spark, path, appeal
+        self._members = KeyedTable(spark, f"{path}/members", ["contact_id"])
         self._deliveries = BatchLog(spark, f"{path}/deliveries")
 
     def read(self) -> DataFrame:
-        """The feature table as it stands."""
-        return self._table.read().where("is_member").select(*MEMBER_COLUMNS, *FEATURES)
+        """The feature table as it stands.
+
+        Raises:
+            InputError: If its first build is not complete.
+        """
+        history = next((build for build in self._histories() if build.labels), None)
+        if history is None:
+            raise InputError(f"the feature table at {self._path} has not been built yet")
+        members = self._members.read().where("is_member")
+        return derive_features(members.join(history.read(), "contact_id", "left"), self._appeal)
 
     def refresh(self, source: Source, dates: Sequence[date]) -> None:
         """Take in what is new in ``source``, in steps of the rows recorded before each of ``dates`` and the rest.
 
-        A last step follows the cohort and the contacts, which must be whole, in whatever way they have changed.
+        A first step follows the cohort and the contacts, which must be whole, in whatever way they have changed.
         """
         cohort, contacts = read_tables(self._spark, source, "cohort", "contacts")
-        members = with_salutation(labelled_members(cohort), contacts).selectExpr("*", "true AS is_member")
-        existed = bool(self._table.labels)
+        self._follow_members(with_salutation(labelled_members(cohort), contacts).selectExpr("*", "true AS is_member"))
         if self._deliveries.labels:
-            self._apply_last_delivery(members)
+            self._apply_last_delivery()
         if self._accept_delivery(source, dates):
-            self._apply_last_delivery(members)
-        if existed:
-            self._follow_members(members)
+            self._apply_last_delivery()
 
     def _accept_delivery(self, source: Source, dates: Sequence[date]) -> bool:
         """Store the summaries of the new rows by contact and step, and say whether there was anything to store."""
         taken = self._receipts()
         kind, found = ADDED if self._deliveries.labels else WHOLE, self._new_rows(source, taken)
         if None in found.values():
-            kind, found = WHOLE, self._new_rows(source, dict.fromkeys(taken, Receipt()))
+            # A rebuild is a single step, so that readers never fall back to an early part of the history.
+            kind, found, dates = WHOLE, self._new_rows(source, dict.fromkeys(taken, Receipt())), ()
             if not all(found[name].receipt.extends(taken[name]) for name in taken):
                 raise InputError(
                     "the source has other rows for a day that was already taken in, and is not the whole history;"
@@ -83,37 +92,31 @@ class StoredFeatures:
         self._deliveries.append(label, summaries)
         return True
 
-    def _apply_last_delivery(self, members: DataFrame) -> None:
-        delivery = self._deliveries.labels[-1]
+    def _apply_last_delivery(self) -> None:
+        delivery, history = self._deliveries.labels[-1], next(self._histories())
         summaries = self._deliveries.read_batch(delivery)
+        steps = {step for (step,) in summaries.select("step").distinct().collect()}
+        for step in sorted(steps | {0} if delivery.startswith(WHOLE) else steps):
+            history.upsert(f"{delivery}-{step}", summaries.where(f"step = {step}").drop("step"))
 
-        def of_step(step: int) -> DataFrame:
-            return summaries.where(f"step = {step}").drop("step")
-
-        if delivery.startswith(WHOLE):
-            rows = members.join(of_step(0), "contact_id", "full")
-            if self._table.labels:
-                # Every stored contact starts from nothing again, or a later step would count their history twice.
-                rows = rows.join(self._table.read().select("contact_id").distinct(), "contact_id", "full")
-            self._upsert(f"{delivery}-0", rows)
-        for (step,) in sorted(summaries.select("step").distinct().collect()):
-            if f"{delivery}-{step}" not in self._table.labels:
-                touched = self._table.look_up(of_step(step)).drop(*FEATURES)
-                self._upsert(f"{delivery}-{step}", add_summaries(touched, of_step(step)))
+    def _histories(self) -> Iterator[KeyedTable]:
+        """The table of summaries that each whole delivery has begun, newest first."""
+        for delivery in reversed(self._deliveries.labels):
+            if delivery.startswith(WHOLE):
+                yield KeyedTable(self._spark, f"{self._path}/{delivery}/history", ["contact_id"], merge=merge_summaries)
 
     def _follow_members(self, members: DataFrame) -> None:
         """Upsert the contacts who have joined or left the cohort, or whose labels or salutation are not as stored."""
-        stored = self._table.read().where("is_member").selectExpr(*members.columns, "-1 AS surplus")
+        label = f"members-{len(self._members.labels)}"
+        if not self._members.labels:
+            self._members.upsert(label, members)
+            return
+        stored = self._members.read().where("is_member").selectExpr("*", "-1 AS surplus")
         both = members.selectExpr("*", "1 AS surplus").unionByName(stored)
         differing = both.groupBy(*members.columns).agg(*named(surplus="sum(surplus)")).where("surplus != 0")
         changed = checkpointed(differing.select("contact_id").distinct())
         if not changed.isEmpty():
-            history = self._table.look_up(changed).drop(*FEATURES, *members.drop("contact_id").columns).distinct()
-            rows = changed.join(members, "contact_id", "left").join(history, "contact_id", "left")
-            self._upsert(f"members-{len(self._table.labels)}", rows)
-
-    def _upsert(self, label: str, rows: DataFrame) -> None:
-        self._table.upsert(label, rows.selectExpr("*", *feature_columns(self._appeal, *FEATURES)))
+            self._members.upsert(label, changed.join(members, "contact_id", "left"))
 
     def _new_rows(self, source: Source, taken: dict[str, Receipt]) -> dict[str, Delivery | None]:
         steps = [partial(next_delivery, self._spark, source, name, receipt) for name, receipt in taken.items()]

@@ -8,7 +8,7 @@ batch features, their incremental refresh and the streaming profiles all rest on
 them, it takes the place of the year of the as-of date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -77,13 +77,18 @@ def solicitation_entries(actions: DataFrame, appeal: Appeal, by: Sequence[str] =
     )
 
 
-def merge_summaries(first: DataFrame, *others: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One summary per contact from any number of partial ones, which may have different columns."""
-    rows = first
+def merge_summaries(
+    first: DataFrame, *others: DataFrame, by: Sequence[str] = (), fixed: Collection[str] = ()
+) -> DataFrame:
+    """One summary per contact from any number of partial ones, which may have different columns.
+
+    A ``fixed`` column has one value per contact, which counts once however often it comes.
+    """
+    rows, functions = first, EXTREMES | dict.fromkeys(fixed, "max")
     for other in others:
         rows = rows.unionByName(other, allowMissingColumns=True)
     key = ["contact_id", *by]
-    merged = {name: f"{EXTREMES.get(name, 'sum')}({name})" for name in rows.columns if name not in key}
+    merged = {name: f"{functions.get(name, 'sum')}({name})" for name in rows.columns if name not in key}
     return rows.groupBy(*key).agg(*named(**merged))
 
 
@@ -103,15 +108,5 @@ def summarise_history(acts: DataFrame, actions: DataFrame, appeal: Appeal, by: S
     return paid.join(merge_summaries(solicitation_entries(actions, appeal, by), by=by), ["contact_id", *by], "full")
 
 
-def add_summaries(rows: DataFrame, additions: DataFrame) -> DataFrame:
-    """Each addition merged into the summary columns of its contact's ``rows``, or of a blank row if there is none."""
-    measures = [name for name in additions.columns if name != "contact_id"]
-    pairwise = {"min": "least({0}, {1})", "max": "greatest({0}, {1})", "sum": "coalesce({0} + {1}, {0}, {1})"}
-    merged = {name: pairwise[EXTREMES.get(name, "sum")].format(name, f"added.{name}") for name in measures}
-    added = additions.selectExpr("contact_id", f"struct({', '.join(measures)}) AS added")
-    joined = rows.join(added, "contact_id", "right")
-    return joined.selectExpr(*(f"{merged.get(name, name)} AS {name}" for name in rows.columns))
-
-
 def _year(appeal: Appeal, by: Sequence[str]) -> int | str:
     return APPEAL_YEAR if APPEAL_YEAR in by else appeal.as_of.year

@@ -40,7 +40,7 @@ def contact_upsert(
     contacts, updates = read_tables(spark, source, "contacts", "contact_updates")
     extracted = changes.extracted_versions(contacts)
     path = f"{output_folder(spark, output)}/contacts"
-    stored = KeyedTable(spark, path, ["id"], extracted.schema, version=changes.CONTACT_VERSION)
+    stored = KeyedTable(spark, path, ["id"], extracted.schema, merge=changes.newest_versions)
     stored.upsert(EXTRACT, extracted)
 
     delivery = content_label(updates, "update_id")
@@ -93,7 +93,8 @@ def feature_table_refresh(
 
     New rows are upserted in steps that end at each of ``dates``, by default the first days of January,
     April and July of the as-of year, and a last step for all that is later. The very first builds the table.
-    Contacts who have since joined or left the cohort, or whose labels or salutation changed, are upserted too.
+    A step is written without looking up the stored history. Contacts who have since joined or left the cohort,
+    or whose labels or salutation changed, are upserted too.
     """
     stored = StoredFeatures(spark, f"{output_folder(spark, output)}/features_as_of_{appeal.as_of}", appeal)
     stored.refresh(source, dates or [date(appeal.as_of.year, month, 1) for month in (1, 4, 7)])

@@ -13,7 +13,7 @@ import hashlib
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -197,7 +197,9 @@ class KeyedTable:
     A batch stores only those rows, and reading lays them over each partition's last snapshot. A partition
     is rewritten once in ``BATCHES_PER_SNAPSHOT`` batches that touch it, which bounds what a read has to resolve.
 
-    If writers and readers name ``version`` columns, a batch does not replace rows that are higher in those.
+    If writers and readers name a ``merge``, a batch is merged with the rows of its keys instead, so that
+    nobody has to look those up. The function must treat each key by itself, keep all columns and types, and
+    give the same rows whether or not some of them were merged before. A batch must be merged in itself.
     """
 
     def __init__(
@@ -206,9 +208,9 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: StructType | None = None,
-        version: Sequence[str] = (),
+        merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        self.key, self.version = list(key), list(version)
+        self.key, self.merge = list(key), merge
         self._log = BatchLog(spark, path, schema, divided_by=key[0])
 
     @property
@@ -217,15 +219,12 @@ class KeyedTable:
         return self._log.labels
 
     def upsert(self, label: str, rows: DataFrame) -> None:
-        """Insert ``rows`` in place of those with the same keys, unless ``label`` has been applied."""
+        """Let ``rows`` replace or merge with those of the same keys, unless ``label`` has been applied."""
         due = {part for part, folders in self._log.versions().items() if len(folders) % BATCHES_PER_SNAPSHOT == 0}
         if due and label not in self.labels:
             rows = checkpointed(rows)
             rewritten = self._current(due.intersection(self._log.locate(rows)[0]))
-            untouched = rewritten.join(rows, self.key, "left_anti")
-            if self.version and self.labels:
-                rows = self._winners(rows.withColumn("batch", F.lit(len(self.labels))), rewritten)
-            rows = rows.unionByName(untouched)
+            rows = self._laid_over(rewritten, rows.withColumn("batch", F.lit(len(self.labels))))
         self._log.append(label, rows)
 
     def read(self) -> DataFrame:
@@ -237,7 +236,7 @@ class KeyedTable:
         parts, in_range = self._log.locate(keys)
         versions = self._log.read_folders(chain(*self._since_snapshot(parts))).where(in_range)
         wanted = versions.join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        return self._newest(wanted.selectExpr(*versions.columns))
+        return self._resolved(wanted.selectExpr(*versions.columns))
 
     def keys_written_since(self, label: str) -> DataFrame:
         """At least the keys that the batches after ``label`` changed."""
@@ -248,21 +247,22 @@ class KeyedTable:
         live = self._since_snapshot(parts)
         snapshots = self._log.read_folders(folders[0] for folders in live).drop("batch")
         later = [folder for folders in live for folder in folders[1:]]
-        if not later:
-            return snapshots
-        changes = self._log.read_folders(later)
-        return self._winners(changes, snapshots).unionByName(snapshots.join(changes, self.key, "left_anti"))
+        return self._laid_over(snapshots, self._log.read_folders(later)) if later else snapshots
 
     def _since_snapshot(self, parts: Collection[int] | None) -> list[list[str]]:
         versions = self._log.versions(parts).values()
         return [folders[(len(folders) - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT :] for folders in versions]
 
-    def _winners(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
-        rivals = earlier.join(changes, self.key, "left_semi").withColumn("batch", F.lit(-1))
-        return self._newest(changes.unionByName(rivals) if self.version else changes)
+    def _laid_over(self, earlier: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = earlier.join(changes, self.key, "left_anti")
+        if self.merge:
+            changes = changes.unionByName(earlier.join(changes, self.key, "left_semi"), allowMissingColumns=True)
+        return self._resolved(changes).unionByName(untouched)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.version, "batch"]))
+    def _resolved(self, versions: DataFrame) -> DataFrame:
+        if self.merge:
+            return self.merge(versions.drop("batch"))
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
         return versions.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("batch", "_rank")
 
 

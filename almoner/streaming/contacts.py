@@ -8,18 +8,24 @@ it changed. Repeated rows count, as they do in the features.
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT_APPEAL, Appeal
 from almoner.features.design import IS_TO_SCORE
-from almoner.features.summaries import merge_summaries, payment_entries, solicitation_entries, summarise_payments
+from almoner.features.summaries import merge_summaries, payment_entries, solicitation_entries
 from almoner.features.table import derive_features, feature_columns, member_backgrounds
+from almoner.functions.codes import SALUTATION_PREFIXES
+from almoner.functions.columns import literal
 from almoner.models.scoring import CURRENT, decide, load_scorecard
-from almoner.runtime.staging import broadcast_if_small, small_table
 from almoner.sources.outputs import Location, output_folder
-from almoner.sources.stored import KeyedTable, Ledger, require_same_settings
+from almoner.sources.stored import BatchLog, KeyedTable, require_same_settings
 from almoner.sources.tables import read_tables
 from almoner.streaming.feeds import DEFAULT_PACE, Pace, follow_changes, read_feed
 
+AT_START = "at-start"
+# State holds a salutation by its place in this list, because a string would make Spark sort instead of hash.
+SALUTATIONS = f"array({', '.join(map(literal, SALUTATION_PREFIXES))})"
+
 
 def stream_contact_profile(
     spark: SparkSession, source: Location, output: Location | None = None, *, pace: Pace = DEFAULT_PACE
@@ -54,27 +60,24 @@ def stream_rescoring(
 ) -> DataFrame:
     """Score contacts again whenever they pay, so that ``rescoring/scores`` can be mailed at any time.
 
-    Everyone is first scored as if they had never paid. The other tables are taken to be at rest: they
-    are summarised once, and a resumed run does not scan them again. It stops if the appeal or the weights
-    have changed since, as the table would otherwise mix two rules.
+    The other tables are taken to be at rest. They are summarised once and enter the stream's state with
+    the first batch, which therefore scores everyone, paid or not. Later batches and resumed runs read nothing
+    but their own payments. A run stops if the appeal or the weights have changed, as it would mix two rules.
     """
     folder = f"{output_folder(spark, output)}/rescoring"
     cohort, actions, contacts, weights = read_tables(spark, source, "cohort", "actions", "contacts", "scorecards")
     card = load_scorecard(weights, scorecard)
-    require_same_settings(spark, folder, appeal=asdict(appeal), scorecard=asdict(card))
-    members = Ledger(spark, f"{folder}/members", ["contact_id"])
-    members.append("at-start", member_backgrounds(cohort.where(IS_TO_SCORE), actions, contacts, appeal))
-    summaries = summarise_payments(read_feed(spark, source, "acts", pace), appeal)
-
-    def rescore(summarised: DataFrame) -> DataFrame:
-        return decide(derive_features(summarised, appeal), card, appeal.cost)
-
-    unpaid = rescore(members.read().join(small_table(spark, [], summaries.schema.toDDL()), "contact_id", "left"))
-    stored = KeyedTable(spark, f"{folder}/scores", ["contact_id"], unpaid.schema)
-    stored.upsert("no-payments", unpaid)
-
-    def take_batch(label: str, changed: DataFrame) -> None:
-        stored.upsert(label, rescore(members.near(changed).join(broadcast_if_small(changed), "contact_id")))
+    require_same_settings(spark, folder, members="in state", appeal=asdict(appeal), scorecard=asdict(card))
+    backgrounds = member_backgrounds(cohort.where(IS_TO_SCORE), actions, contacts, appeal)
+    members = BatchLog(spark, f"{folder}/members")
+    members.append(AT_START, backgrounds.withColumn("salutation", F.expr(f"array_position({SALUTATIONS}, salutation)")))
+    enrolled = map(spark.readStream.schema(members.schema).parquet, members.folders_of(AT_START).values())
 
-    follow_changes(summaries, f"{folder}/progress", pace, take_batch)
+    paid = payment_entries(read_feed(spark, source, "acts", pace), appeal)
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in members.schema if field.name != "contact_id"}
+    summaries = merge_summaries(paid.withColumns(blanks), *enrolled, fixed=blanks)
+    summaries = summaries.withColumn("salutation", F.expr(f"get({SALUTATIONS}, int(salutation) - 1)"))
+    scores = decide(derive_features(summaries, appeal), card, appeal.cost)
+    stored = KeyedTable(spark, f"{folder}/scores", ["contact_id"], scores.schema)
+    follow_changes(scores, f"{folder}/progress", pace, stored.upsert)
     return stored.read()

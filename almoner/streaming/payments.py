@@ -5,6 +5,8 @@ distinct rows before it is shuffled, so a flood of copies of one payment never m
 and the ids of all payments ever made stay in Parquet files instead of live state.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import DEFAULT_APPEAL, Appeal
@@ -79,29 +81,26 @@ def stream_giving_spells(
     """Maintain each donor's periods of activity in ``giving_spells/spells``, for win-back appeals.
 
     A gap of more than ``lapse_days`` between gifts ends a spell. A late gift can extend a spell or
-    join two, so a batch replaces all spells of the contacts that it touches.
+    join two. A batch writes only the spells of its own gifts, and the table joins them to the stored
+    ones by ``join_spells``, so that a batch need not read the spells of all donors.
     """
     folder = f"{output_folder(spark, output)}/giving_spells"
-    require_same_settings(spark, folder, as_of=appeal.as_of, lapse_days=lapse_days)
+    require_same_settings(spark, folder, batches="merged", as_of=appeal.as_of, lapse_days=lapse_days)
     feed = gift_rows(read_feed(spark, source, "acts", pace), appeal.as_of)
     gifts = feed.select("act_id", "contact_id", "act_date", "amount")
     counted = Ledger(spark, f"{folder}/counted", ["act_id"], gifts.schema)
-    spells = KeyedTable(spark, f"{folder}/spells", ["contact_id"], _one_day_spells(gifts).schema)
+    joined = partial(join_spells, lapse_days=lapse_days)
+    spells = KeyedTable(spark, f"{folder}/spells", ["contact_id"], _one_day_spells(gifts).schema, merge=joined)
 
     def take_batch(label: str, rows: DataFrame) -> None:
-        additions = _one_day_spells(counted.admit(label, rows))
-        spells.upsert(label, _join_spells(spells.look_up(additions).unionByName(additions), lapse_days))
+        spells.upsert(label, joined(_one_day_spells(counted.admit(label, rows))))
 
     follow(gifts, f"{folder}/progress", pace, take_batch)
     return spells.read().selectExpr("*", f"datediff({literal(appeal.as_of)}, last_date) > {lapse_days} AS has_lapsed")
 
 
-def _one_day_spells(gifts: DataFrame) -> DataFrame:
-    days = gifts.groupBy("contact_id", *named(first_date="act_date", last_date="act_date"))
-    return days.agg(*named(num_gifts="count(*)", total_amount=total("amount")))
-
-
-def _join_spells(spells: DataFrame, lapse_days: int) -> DataFrame:
+def join_spells(spells: DataFrame, lapse_days: int) -> DataFrame:
+    """Each contact's ``spells`` made one wherever they overlap or lie at most ``lapse_days`` apart."""
     runs = number_runs(spells, "contact_id", "unix_date(first_date)", "unix_date(last_date)", lapse_days)
     joined = named(
         first_date="min(first_date)",
@@ -110,3 +109,8 @@ def _join_spells(spells: DataFrame, lapse_days: int) -> DataFrame:
         total_amount=total("total_amount"),
     )
     return runs.groupBy("contact_id", "run").agg(*joined).drop("run")
+
+
+def _one_day_spells(gifts: DataFrame) -> DataFrame:
+    days = gifts.groupBy("contact_id", *named(first_date="act_date", last_date="act_date"))
+    return days.agg(*named(num_gifts="count(*)", total_amount=total("amount")))

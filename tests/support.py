@@ -109,6 +109,20 @@ def usable_rows(model_name: str, folder: Path) -> pd.DataFrame:
     return (rows.query("will_donate in (0, 1)") if model_name == "response" else rows).sort_values("contact_id")
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill some files with zeros on purpose for a while, so that a job fails if it opens one."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 @contextmanager
 def stopping_before(table: str, batch: int) -> Iterator[None]:
     """Make a job stop just before it would add the batch of that number to the stored table of that name."""

@@ -1,6 +1,7 @@
 """Stored tables take each batch once, and survive a stop in the middle of one."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -48,6 +49,28 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_snapshots(spark, rows
     assert rows_of(table.look_up(rows((3, ""), (9, "")))) == [(3, "f")]
 
 
+@pytest.mark.parametrize("snapshot_every", [1, 3])
+def test_merged_batches_count_once_although_partitions_are_rewritten_at_different_times(
+    spark, tmp_path, monkeypatch, snapshot_every
+):
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def counted(keys):
+        return small_table(spark, Counter(keys).items(), "key int, n bigint")
+
+    monkeypatch.setattr(stored, "KEYS_PER_PART", 100)
+    monkeypatch.setattr(stored, "BATCHES_PER_SNAPSHOT", snapshot_every)
+    expected = Counter()
+    for number, keys in enumerate([[1, 2, 2], [1, 101], [], [3], [1, 101, 102], [2, 101], [1, 102, 201]]):
+        for _ in range(2):
+            table = KeyedTable(spark, str(tmp_path), ["key"], merge=add_up)
+            table.upsert(f"number-{number}", counted(keys))
+        expected.update(keys)
+        assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(table.look_up(counted([1, 101, 999]))) == [(1, 4), (101, 3)]
+
+
 def test_a_failed_batch_leaves_the_table_as_it_was_and_a_replay_changes_nothing(spark, rows, tmp_path):
     def reopened() -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(SCHEMA))

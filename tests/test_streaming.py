@@ -12,7 +12,7 @@ from almoner import Appeal, InputError
 from almoner.sources import stored
 from almoner.streaming import contacts, payments, responses
 from almoner.streaming.feeds import STATE_SETTINGS, Pace
-from tests.support import assert_same_rows, stated, stopping_before
+from tests.support import assert_same_rows, stated, stopping_before, unreadable
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 PARTS = 3
@@ -29,9 +29,9 @@ JOBS = {
 }
 
 
-def deliver(origin, feeds, *parts):
+def deliver(origin, feeds, *parts, names=("acts", "actions")):
     """Add some thirds of the payments and solicitations, whose rows are in no order, to the feeds."""
-    for name in ("acts", "actions"):
+    for name in names:
         table = pq.read_table(origin / f"{name}.parquet")
         (feeds / f"{name}.parquet").mkdir(exist_ok=True)
         for part in parts:
@@ -47,8 +47,9 @@ def feeds(awkward, tmp_path):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_resumes_after_stops_and_takes_in_later_files(spark, awkward, feeds, tmp_path, monkeypatch, job):
-    # Ledgers then merge within these few batches, as those of a long-running feed do.
+    # Ledgers then merge and tables are rewritten within these few batches, as those of a long-running feed are.
     monkeypatch.setattr(stored, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(stored, "BATCHES_PER_SNAPSHOT", 2)
     statement, last_table = JOBS[job]
     output = tmp_path / "output"
     deliver(awkward, feeds, 0, 1)
@@ -77,6 +78,27 @@ def test_job_recovers_from_losing_its_record_of_progress(spark, awkward, feeds,
     assert_same_rows(job(spark, feeds, restored), stated(JOBS[job][0], awkward))
 
 
+@pytest.mark.parametrize(
+    "job, untouched", [(payments.stream_giving_spells, ["spells"]), (contacts.stream_rescoring, ["members", "scores"])]
+)
+def test_later_batches_open_no_table_that_has_all_contacts(spark, awkward, feeds, tmp_path, job, untouched):
+    output = tmp_path / "output"
+    deliver(awkward, feeds, 0)
+    assert_same_rows(job(spark, feeds, output), stated(JOBS[job][0], feeds))
+    deliver(awkward, feeds, 1, 2, names=["acts"])
+    with unreadable(file for table in untouched for file in output.glob(f"*/{table}/**/*.parquet")):
+        result = job(spark, feeds, output, pace=ONE_FILE_AT_A_TIME)
+    assert_same_rows(result, stated(JOBS[job][0], feeds))
+
+
+def test_rescoring_enrols_nobody_twice_after_its_folder_has_moved(spark, awkward, feeds, tmp_path):
+    deliver(awkward, feeds, 0)
+    contacts.stream_rescoring(spark, feeds, tmp_path / "output")
+    moved = shutil.copytree(tmp_path / "output", tmp_path / "moved")
+    deliver(awkward, feeds, 1, names=["acts"])
+    assert_same_rows(contacts.stream_rescoring(spark, feeds, moved), stated("score_campaign", feeds))
+
+
 def test_rescoring_does_not_resume_with_other_settings(spark, awkward, feeds, tmp_path):
     deliver(awkward, feeds, 0)
     scores = contacts.stream_rescoring(spark, feeds, tmp_path / "output").toArrow()

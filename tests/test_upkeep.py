@@ -8,13 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from almoner import InputError
+from almoner import Appeal, InputError
+from almoner.features.incremental import StoredFeatures
 from almoner.plans.intake import act_file_import
 from almoner.plans.upkeep import act_corrections_merge, contact_upsert, decision_changes, feature_table_refresh
 from almoner.sources.schemas import SCHEMAS
 from almoner.sources.stored import BatchLog, KeyedTable
 from almoner.sources.tables import read_tables
-from tests.support import arrow_table, assert_same_rows, query, rows_of, stated, stopping_before, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    query,
+    rows_of,
+    stated,
+    stopping_before,
+    unreadable,
+    write_tables,
+)
 
 PAYMENT = (1, 7, date(2018, 5, 1), 10.0, "DO", None, datetime(2018, 5, 2))
 SOLICITATION = (7, date(2018, 8, 9), "summer", datetime(2018, 8, 10))
@@ -35,6 +45,10 @@ def files_in(folder):
     return sorted(folder.rglob("*.parquet"))
 
 
+def stored_features(spark, output):
+    return StoredFeatures(spark, f"{output}/features_as_of_2018-06-25", Appeal()).read()
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 16])
 def test_older_updates_that_arrive_later_undo_nothing(spark, awkward, source, tmp_path, monkeypatch, snapshot_every):
     monkeypatch.setattr("almoner.sources.stored.BATCHES_PER_SNAPSHOT", snapshot_every)
@@ -62,10 +76,9 @@ def test_corrections_may_come_in_overlapping_deliveries(spark, awkward, source,
 
 
 def test_refresh_needs_only_the_rows_recorded_since(spark, awkward, source, tmp_path):
-    table = "features_as_of_2018-06-25"
     until_august = only(source, acts="booked_at < '2018-08-01'", actions="logged_at < '2018-08-01'")
     since_august = only(source, acts="booked_at >= '2018-08-01'", actions="logged_at >= '2018-08-01'")
-    with stopping_before(table, batch=1):
+    with stopping_before("history", batch=1):
         feature_table_refresh(spark, until_august, tmp_path)
     first_build = stated(
         "donor_features",
@@ -73,8 +86,7 @@ def test_refresh_needs_only_the_rows_recorded_since(spark, awkward, source, tmp_
         acts=query("FROM acts WHERE year(booked_at) < 2018", awkward),
         actions=query("FROM actions WHERE year(logged_at) < 2018", awkward),
     )
-    readable = KeyedTable(spark, f"{tmp_path}/{table}", ["contact_id"]).read().where("is_member")
-    assert_same_rows(readable.select(first_build.column_names), first_build)
+    assert_same_rows(stored_features(spark, tmp_path), first_build)
 
     feature_table_refresh(spark, until_august, tmp_path)
     assert_same_rows(feature_table_refresh(spark, since_august, tmp_path), stated("donor_features", awkward))
@@ -83,6 +95,34 @@ def test_refresh_needs_only_the_rows_recorded_since(spark, awkward, source, tmp_
     assert files_in(tmp_path) == files
 
 
+def test_a_refresh_opens_none_of_the_stored_history(spark, awkward, source, tmp_path):
+    until_august = only(source, acts="booked_at < '2018-08-01'", actions="logged_at < '2018-08-01'")
+    feature_table_refresh(spark, until_august, tmp_path)
+    with unreadable(tmp_path.glob("*/*/history/**/*.parquet")):
+        refreshed = feature_table_refresh(spark, source, tmp_path)
+    assert_same_rows(refreshed, stated("donor_features", awkward))
+
+
+def test_summaries_are_not_doubled_when_the_history_is_rewritten(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("almoner.sources.stored.BATCHES_PER_SNAPSHOT", 2)
+    assert_same_rows(feature_table_refresh(spark, awkward, tmp_path), stated("donor_features", awkward))
+
+
+def test_readers_keep_the_last_build_until_the_next_is_whole(spark, tmp_path):
+    source, output = write_tables(tmp_path / "source", cohort=[(7, 0)], acts=[PAYMENT]), tmp_path / "output"
+    with stopping_before("history", batch=0):
+        feature_table_refresh(spark, source, output)
+    with pytest.raises(InputError, match="not been built"):
+        stored_features(spark, output)
+    before = feature_table_refresh(spark, source, output).toArrow()
+
+    write_tables(source, cohort=[(7, 0)], acts=[PAYMENT] * 2)
+    with stopping_before("history", batch=0):
+        feature_table_refresh(spark, source, output)
+    assert_same_rows(stored_features(spark, output), before)
+    assert_same_rows(feature_table_refresh(spark, source, output), stated("donor_features", source))
+
+
 def deliver(folder, number, **tables):
     for name, rows in tables.items():
         (folder / f"{name}.parquet").mkdir(exist_ok=True)
