@@ -71,7 +71,9 @@ def stream_rescoring(
     backgrounds = member_backgrounds(cohort.where(IS_TO_SCORE), actions, contacts, appeal)
     members = BatchLog(spark, f"{folder}/members")
     members.append(AT_START, backgrounds.withColumn("salutation", F.expr(f"array_position({SALUTATIONS}, salutation)")))
-    enrolled = map(spark.readStream.schema(members.schema).parquet, members.folders_of(AT_START).values())
+    # Only with a pattern does Spark resume a file stream whose folder has moved.
+    patterns = [f"{path}/*.parquet" for path in members.folders_of(AT_START).values()]
+    enrolled = map(spark.readStream.schema(members.schema).parquet, patterns)
 
     paid = payment_entries(read_feed(spark, source, "acts", pace), appeal)
     blanks = {field.name: F.lit(None).cast(field.dataType) for field in members.schema if field.name != "contact_id"}

@@ -94,7 +94,7 @@ def test_later_batches_open_no_table_that_has_all_contacts(spark, awkward, feeds
 def test_rescoring_enrols_nobody_twice_after_its_folder_has_moved(spark, awkward, feeds, tmp_path):
     deliver(awkward, feeds, 0)
     contacts.stream_rescoring(spark, feeds, tmp_path / "output")
-    moved = shutil.copytree(tmp_path / "output", tmp_path / "moved")
+    moved = (tmp_path / "output").rename(tmp_path / "moved")
     deliver(awkward, feeds, 1, names=["acts"])
     assert_same_rows(contacts.stream_rescoring(spark, feeds, moved), stated("score_campaign", feeds))
 
