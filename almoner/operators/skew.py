@@ -1,13 +1,14 @@
-"""Splitting keys that hold more rows than one task should get.
+"""Splitting keys and tables that hold more rows than one task should get.
 
 A key is crowded when it holds more than one shuffle partition's share of the rows, so there are about
 as many such keys as partitions at most. They are found on a sample, which decides only where rows
 go and never what is returned. The rows are read three times: pass stored rows, or cheap ones.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.runtime.staging import is_small, shuffle_partitions, small_table
@@ -16,6 +17,10 @@ SALT, SALTS = "_salt", "_salts"
 KEY_HASH = "_key_hash"
 SAMPLED_PER_PARTITION = 32
 MIN_ROWS_PER_SALT = 128
+# So many narrow rows, all different, fill a hash table of about 100 MB.
+ROWS_PER_TASK = 1_000_000
+# The parts of a crowded key are smaller than a task, since they come on top of its other rows.
+PARTS_PER_TASK = 4
 
 
 def with_salt(rows: DataFrame, key: Sequence[str], spread: Sequence[str]) -> DataFrame:
@@ -44,9 +49,31 @@ def lookup_join(
     return salted_join(rows, stored, key, spread, how)
 
 
-def _crowded_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
+def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+    """How many tasks it takes to keep all cores busy and to hold ``rows``, if each counts as ``weight`` narrow ones."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() * weight / ROWS_PER_TASK))
+
+
+def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each different row once, with its number of ``copies``, in tasks whose size does not grow with the table.
+
+    Where few rows repeat, a plain ``distinct`` holds a whole file split and then a whole shuffle partition in
+    memory. Here rows are dealt out first; only a row with very many copies is counted where it lies. The rows of
+    a ``key`` and ``SALT`` share a task, so grouping by these needs no shuffle. Only crowded keys have a ``SALT``.
+    """
+    tasks, counted = tasks_for(rows), rows.withColumn("copies", F.lit(1))
+    crowded = _crowded_keys(rows, key, tasks * PARTS_PER_TASK)
+    if crowded and (repeated := _crowded_keys(rows, rows.columns, tasks * PARTS_PER_TASK)):
+        is_repeated = F.xxhash64(*rows.columns).isin([digest for digest, _ in repeated])
+        counted = counted.where(~is_repeated).union(rows.where(is_repeated).groupBy(*rows.columns).count())
+    salted = _salted(_with_salt_count(counted, key, crowded), rows.columns)
+    dealt = salted.withColumn(SALT, F.when(F.col(SALTS) > 1, F.col(SALT))).repartition(tasks, *key, SALT)
+    return dealt.groupBy(*rows.columns, SALT).agg(F.sum("copies").alias("copies"))
+
+
+def _crowded_keys(rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> list[tuple[int, int]]:
     """The hash of each crowded key, and the number of parts that it needs."""
-    partitions, total = shuffle_partitions(rows.sparkSession), rows.count()
+    partitions, total = partitions or shuffle_partitions(rows.sparkSession), rows.count()
     if total <= MIN_ROWS_PER_SALT:
         return []
     rows_per_salt = max(total / partitions, MIN_ROWS_PER_SALT)
@@ -61,5 +88,5 @@ def _with_salt_count(rows: DataFrame, key: Sequence[str], crowded: list[tuple[in
     return found.drop(KEY_HASH).fillna({SALTS: 1})
 
 
-def _salted(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, spread: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread), F.col(SALTS)))

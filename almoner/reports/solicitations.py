@@ -10,6 +10,7 @@ from almoner.functions.codes import IS_ONE_OFF
 from almoner.functions.columns import flag, literal, named, only_if
 from almoner.functions.dates import DAYS_PER_YEAR
 from almoner.functions.numbers import cents, or_zero
+from almoner.operators.skew import SALT, distinct_rows
 from almoner.runtime.staging import staged
 
 SALTS_PER_DAY = 64
@@ -101,23 +102,24 @@ def campaign_results(campaigns: DataFrame, acts: DataFrame, actions: DataFrame,
     A contact counts as solicited once a day. Revenue includes refunds and payers who were never
     reached; a responder was reached and made a positive one-off payment.
     """
-    sent = actions.select("contact_id", "campaign_id", "action_date").distinct()
-    paid = acts.where(IS_ONE_OFF).select("act_id", "contact_id", "campaign_id", "amount").distinct()
-    events = sent.selectExpr("contact_id", "campaign_id", "1 AS sent", "0D AS cents").unionByName(
-        paid.selectExpr("contact_id", "campaign_id", "0 AS sent", f"{cents('amount')} AS cents")
+    pair = ["contact_id", "campaign_id"]
+    sent = actions.selectExpr(*pair, "bigint(unix_date(action_date)) AS entry", "double(NULL) AS amount")
+    paid = acts.where(f"{IS_ONE_OFF} AND amount IS NOT NULL").selectExpr(*pair, "act_id AS entry", "amount")
+    by_pair = (
+        distinct_rows(sent.unionByName(paid).where("campaign_id IS NOT NULL"), pair)
+        .groupBy(*pair, SALT)
+        .agg(*named(sent="count_if(amount IS NULL)", cents=f"sum({cents('amount')})", gave="max(amount) > 0"))
     )
+    # Pairs that lie in one task are counted there. The parts of a crowded one are kept apart until they have met.
+    split = named(is_split=f"{SALT} IS NOT NULL", split_contact=only_if(f"{SALT} IS NOT NULL", "contact_id"))
+    contacts = {"reached": "sent > 0", "responders": "sent > 0 AND gave"}
+    counted = {name: f"count_if({condition})" for name, condition in contacts.items()}
+    merged = {name: f"sum(if(is_split, {flag(condition)}, {name}))" for name, condition in contacts.items()}
     totals = (
-        events.groupBy("contact_id", "campaign_id")
-        .agg(*named(sent="sum(sent)", cents="sum(cents)", gave="max(cents) > 0"))
+        by_pair.groupBy("campaign_id", *split)
+        .agg(*named(sent="sum(sent)", cents="sum(cents)", gave="max(gave)", **counted))
         .groupBy("campaign_id")
-        .agg(
-            *named(
-                sent="sum(sent)",
-                reached="count_if(sent > 0)",
-                responders="count_if(sent > 0 AND gave)",
-                euros="sum(cents) / 100",
-            )
-        )
+        .agg(*named(sent="sum(sent)", euros="sum(cents) / 100", **merged))
     )
     return campaigns.join(totals, "campaign_id", "left").select(
         "campaign_id",

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from almoner import build_session
+from almoner.operators import skew
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -53,6 +54,13 @@ def tables(request) -> Path:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def rows_per_task(monkeypatch) -> int:
+    """Tasks so small that a few thousand rows need more of them than there are cores."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    return skew.ROWS_PER_TASK
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Plans as they are on large data: shuffles stay divided and nothing is broadcast unasked."""

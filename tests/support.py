@@ -1,7 +1,9 @@
 """Building input tables and comparing results."""
 
+import io
+import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -78,6 +80,18 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return sorted(map(tuple, table.collect()))
 
 
+def plan_of(table: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def chosen_task_counts(table: DataFrame) -> list[int]:
+    """The number of tasks after each shuffle of ``table`` that does not leave that number to the session."""
+    return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(table))]
+
+
 def area_under_curve(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The share of all pairs of a 1 and a 0 in which the 1 scores higher, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
