@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from almoner.functions.codes import ACT_KIND, NO_SALUTATION, salutation
 from almoner.functions.columns import literal, named
 from almoner.functions.numbers import or_zero
+from almoner.operators.skew import distinct_rows
 
 
 def audit_sources(
@@ -39,11 +40,10 @@ def audit_sources(
 
 
 def _audit(name: str, rows: DataFrame, row_checks: dict[str, str], known: DataFrame | None) -> DataFrame:
-    """One scan, reduced in turn to distinct rows, to contacts and to totals."""
-    distinct_rows = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+    """The rows are shuffled once, and reduced in turn to distinct rows, to contacts and to totals."""
     counts = {"rows": "sum(copies)", "repeated_rows": "sum(copies - 1)"}
     counts |= {check: f"sum(if({condition}, copies, 0))" for check, condition in row_checks.items()}
-    by_contact = distinct_rows.groupBy("contact_id").agg(*named(**counts))
+    by_contact = distinct_rows(rows, ["contact_id"]).groupBy("contact_id").agg(*named(**counts))
 
     totals = {check: f"sum({check})" for check in counts}
     totals |= {"distinct_keys": "count(contact_id)", "null_keys": "sum(if(contact_id IS NULL, rows, 0))"}
