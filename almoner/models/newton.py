@@ -23,10 +23,14 @@ TOLERANCE = 1e-9
 SMALL_PROMISE = 1e-5
 FAST_SHRINKAGE = 50
 MAX_PASSES = 300
-# Rows are worked on in chunks of about this many numbers, which fit the processor's cache.
-NUMBERS_PER_CHUNK = 2**18
+# Rows are worked on in chunks of about this many numbers, which fit the cache of one core.
+NUMBERS_PER_CHUNK = 2**16
+# With fewer rows in a chunk, adding its curvature to the total would cost as much as computing it.
+MIN_ROWS_WITH_CURVATURE = 512
 # From these log odds on, a row is predicted perfectly in double precision.
 CERTAIN_LOG_ODDS = 40.0
+# The odds of so many rows are multiplied to share one logarithm. Even if all are certain, that cannot overflow.
+ROWS_PER_LOGARITHM = 16
 
 Basis = Callable[[np.ndarray], np.ndarray]
 """Turns a block of terms into the columns that are fitted, starting with a column of ones."""
@@ -128,28 +132,54 @@ class _Scan:
 
     def _credit(self, fold: int, rows: np.ndarray) -> _Sums:
         """One fold's rows, counted as training for some models and as held out for the others."""
-        chunks = np.array_split(rows, len(rows) * sum(self.points.shape) // NUMBERS_PER_CHUNK + 1)
-        sums = _Sums(*(part[self.point_of_model] for part in reduce(_add, map(self._evaluate, chunks))))
+        # Flipping the rows of class 0 makes every product the log odds of the row's own class.
+        signed = self.basis(rows[:, 1:]) * (2 * rows[:, :1] - 1)
+        sums = _Sums(*(part[self.point_of_model] for part in self._evaluate(signed)))
         trains = self.subsets[:, fold - 1]
         sums.loss[~trains] = sums.gradient[~trains] = sums.curvature[~trains] = sums.squared_error[trains] = 0
         return sums
 
-    def _evaluate(self, rows: np.ndarray) -> _Sums:
-        # Flipping the rows of class 0 makes every product the log odds of the row's own class.
-        signed = self.basis(rows[:, 1:]) * (2 * rows[:, :1] - 1)
-        log_odds = np.minimum(self.points @ signed.T, CERTAIN_LOG_ODDS)
-        total_odds = 1 + np.exp(log_odds)
-        miss = 1 / total_odds
-        curvature = _weighted_products(signed, miss * (1 - miss)) if self.with_curvature else miss[:, :0]
-        loss = np.log(total_odds).sum(axis=1) - log_odds.sum(axis=1)
-        return _Sums(loss, -(miss @ signed), curvature, np.einsum("mi,mi->m", miss, miss))
+    def _evaluate(self, signed: np.ndarray) -> _Sums:
+        """The sums at each point. All chunks pass through one buffer, as fresh memory costs more than the sums."""
+        count, width = self.points.shape
+        fewest = MIN_ROWS_WITH_CURVATURE if self.with_curvature else ROWS_PER_LOGARITHM
+        step = max(NUMBERS_PER_CHUNK // (count + width) // ROWS_PER_LOGARITHM * ROWS_PER_LOGARITHM, fewest)
+        points, buffer = np.ascontiguousarray(self.points.T), np.empty((step, count))
+        loss, squared_error, gradient = np.zeros(count), np.zeros(count), np.zeros((width, count))
+        curvature = np.zeros((count, width * (width + 1) // 2 if self.with_curvature else 0))
+        for start in range(0, len(signed), step):
+            chunk = signed[start : start + step]
+            log_odds = np.matmul(chunk, points, out=buffer[: len(chunk)])
+            if log_odds.max() > CERTAIN_LOG_ODDS:
+                np.minimum(log_odds, CERTAIN_LOG_ODDS, out=log_odds)
+            summed_log_odds = log_odds.sum(axis=0)
+            total_odds = np.exp(log_odds, out=log_odds)
+            total_odds += 1
+            loss += _summed_logarithms(total_odds) - summed_log_odds
+            miss = np.divide(1, total_odds, out=total_odds)
+            gradient -= chunk.T @ miss
+            squared_error += np.einsum("im,im->m", miss, miss)
+            if self.with_curvature:
+                miss *= 1 - miss
+                curvature += _weighted_products(chunk, miss.T)
+        return _Sums(loss, gradient.T, curvature, squared_error)
+
+
+def _summed_logarithms(factors: np.ndarray) -> np.ndarray:
+    """The sum of the logarithms in each column."""
+    whole = len(factors) - len(factors) % ROWS_PER_LOGARITHM
+    products = factors[:whole].reshape(ROWS_PER_LOGARITHM, -1, factors.shape[1]).prod(axis=0)
+    return np.log(products).sum(axis=0) + np.log(factors[whole:]).sum(axis=0)
 
 
 def _weighted_products(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The upper triangle of ``columns' · diag(w) · columns`` for each row ``w`` of ``weights``."""
     left, right = _upper_triangle(columns.shape[1])
     if len(weights) > columns.shape[1]:
-        by_column = np.ascontiguousarray(columns.T)
-        return weights @ (by_column[left] * by_column[right]).T
+        by_column, products = np.ascontiguousarray(columns.T), np.empty((len(left), len(columns)))
+        for column, start in enumerate(np.flatnonzero(left == right)):
+            later = by_column[column:]
+            np.multiply(by_column[column], later, out=products[start : start + len(later)])
+        return weights @ products.T
     scaled = (columns * root[:, None] for root in np.sqrt(weights))
     return np.stack([(matrix.T @ matrix)[left, right] for matrix in scaled])
