@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 
 from almoner.config import Appeal
 from almoner.features.snapshots import payment_known_on, solicitation_known_on
-from almoner.features.summaries import APPEAL_YEAR, summarise_history
+from almoner.features.summaries import APPEAL_YEAR, merge_summaries, payment_entries, solicitation_entries
 from almoner.features.table import derive_features, with_salutation
 from almoner.functions.codes import IS_ONE_OFF
 from almoner.functions.columns import literal, named, only_if
 from almoner.functions.numbers import or_zero, total
+from almoner.operators.skew import SALT, dealt_by_key, distinct_rows, tasks_for
 from almoner.runtime.staging import checkpointed, small_table, staged
 
 MEMBER_KEY = [APPEAL_YEAR, "contact_id"]
+# A payment can open a wide summary in each later year, so a task takes fewer of them than of solicitations.
+PAYMENT_WEIGHT = 4
 
 
 class PastAppeal(NamedTuple):
@@ -40,7 +43,8 @@ def past_cohorts(campaigns: DataFrame, actions: DataFrame, acts: DataFrame, appe
     is_over = f"date_add(last_day(launch_date), {appeal.response_days}) <= {literal(appeal.as_of)}"
     launches = campaigns.where(f"month(launch_date) = {appeal.month} AND {is_over}")
     launches = launches.selectExpr("campaign_id", "launch_date", f"year(launch_date) AS {APPEAL_YEAR}")
-    audience = checkpointed(actions.join(launches, "campaign_id").select(*MEMBER_KEY).distinct())
+    solicited = actions.join(launches, "campaign_id").select(*MEMBER_KEY)
+    audience = checkpointed(distinct_rows(solicited, MEMBER_KEY).select(*MEMBER_KEY))
 
     held = launches.join(audience.select(APPEAL_YEAR).distinct(), APPEAL_YEAR)
     eves = dict(held.groupBy(APPEAL_YEAR).agg(*named(eve="date_sub(min(launch_date), 1)")).collect())
@@ -68,14 +72,12 @@ def past_cohorts(campaigns: DataFrame, actions: DataFrame, acts: DataFrame, appe
 def past_appeals(
     acts: DataFrame, actions: DataFrame, contacts: DataFrame, campaigns: DataFrame, appeal: Appeal
 ) -> list[PastAppeal]:
-    """The finished appeals, oldest first. One scan of each large table gives the features of all years."""
+    """The finished appeals, oldest first. One shuffle of each large table gives the features of all years."""
     cohorts = checkpointed(past_cohorts(campaigns, actions, acts, appeal))
     eves = dict(sorted(cohorts.select(APPEAL_YEAR, "as_of_date").distinct().collect()))
     if not eves:
         return []
-    history = _for_each_eve(acts, payment_known_on, eves), _for_each_eve(actions, solicitation_known_on, eves)
-    summaries = summarise_history(*history, appeal, by=[APPEAL_YEAR])
-    members = staged(with_salutation(cohorts, contacts).join(summaries, MEMBER_KEY, "left"))
+    members = staged(_with_summaries(with_salutation(cohorts, contacts), acts, actions, eves, appeal))
 
     def rebuild(year: int, settings: Appeal) -> PastAppeal:
         own = members.where(f"{APPEAL_YEAR} = {year}").selectExpr("*", "1 AS calibration")
@@ -86,7 +88,29 @@ def past_appeals(
     return [rebuild(year, replace(appeal, as_of=eve)) for year, eve in eves.items()]
 
 
+def _with_summaries(
+    members: DataFrame, acts: DataFrame, actions: DataFrame, eves: Mapping[int, date], appeal: Appeal
+) -> DataFrame:
+    """Each member with the summary of what was known about them on the eve of their appeal.
+
+    A file split may touch every contact, and would hold a summary for each of them and each year. Rows are
+    therefore dealt out by contact before they are summed, to a number of tasks that grows with the tables.
+    """
+    payments = acts.select("contact_id", "act_date", "amount", "act_type_id", "booked_at")
+    solicitations = actions.select("contact_id", "action_date", "logged_at")
+    tasks, by = max(tasks_for(payments, PAYMENT_WEIGHT), tasks_for(solicitations)), [APPEAL_YEAR, SALT]
+
+    def summed(rows: DataFrame, known_on: Callable[[date], str], entries: Callable[..., DataFrame]) -> DataFrame:
+        dealt = dealt_by_key(rows.where(known_on(max(eves.values()))), ["contact_id"], tasks)
+        return merge_summaries(entries(_for_each_eve(dealt, known_on, eves), appeal, by), by=by).drop(SALT)
+
+    paid = summed(payments, payment_known_on, payment_entries)
+    asked = summed(solicitations, solicitation_known_on, solicitation_entries)
+    parts = paid.unionByName(asked, allowMissingColumns=True).repartition(tasks, *MEMBER_KEY)
+    return members.repartition(tasks, *MEMBER_KEY).join(merge_summaries(parts, by=[APPEAL_YEAR]), MEMBER_KEY, "left")
+
+
 def _for_each_eve(rows: DataFrame, known_on: Callable[[date], str], eves: Mapping[int, date]) -> DataFrame:
-    """Each row once for every appeal before which it was known. The copies are summed before any shuffle."""
+    """Each row once for every appeal before which it was known. The copies are summed in the task that makes them."""
     years = ", ".join(only_if(known_on(eve), str(year)) for year, eve in eves.items())
     return rows.selectExpr("*", f"explode(array({years})) AS {APPEAL_YEAR}").where(f"{APPEAL_YEAR} IS NOT NULL")

@@ -28,6 +28,9 @@ def in_month(day: str, year: int | str, month: int, years_ago: int = 0) -> str:
 
 def in_window(day: str, appeal: Appeal, last_year: int | str | None = None) -> str:
     """True in the appeal's window months of the years up to ``last_year``, which is not one continuous range."""
+    if isinstance(last_year, str):
+        is_recent = f"{last_year} - year({day}) BETWEEN 0 AND {appeal.window_years - 1}"
+        return f"({is_in(f'month({day})', appeal.window_months)} AND {is_recent})"
     year, years_back = last_year or appeal.as_of.year, reversed(range(appeal.window_years))
     months = (in_month(day, year, month, ago) for ago in years_back for month in appeal.window_months)
     return f"({' OR '.join(months)})"

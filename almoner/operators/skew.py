@@ -71,6 +71,13 @@ def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return dealt.groupBy(*rows.columns, SALT).agg(F.sum("copies").alias("copies"))
 
 
+def dealt_by_key(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """``rows`` dealt evenly to ``tasks`` by ``key`` and ``SALT``, which splits crowded keys, even their equal rows."""
+    crowded = _crowded_keys(rows, key, tasks * PARTS_PER_TASK)
+    salted = _salted(_with_salt_count(rows, key, crowded), [*rows.columns, F.spark_partition_id()])
+    return salted.drop(SALTS).repartition(tasks, *key, SALT)
+
+
 def _crowded_keys(rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> list[tuple[int, int]]:
     """The hash of each crowded key, and the number of parts that it needs."""
     partitions, total = partitions or shuffle_partitions(rows.sparkSession), rows.count()
