@@ -1,17 +1,24 @@
 """What a campaign added: its solicited donors against alike donors whom it left out."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from almoner.config import Appeal
 from almoner.features.gifts import gift_days, gift_rows, once_each
 from almoner.functions.columns import literal, named
 from almoner.functions.dates import DAYS_PER_YEAR
 from almoner.functions.numbers import or_zero
-from almoner.runtime.staging import staged
+from almoner.operators.skew import dealt_by_key, tasks_for
+from almoner.runtime.staging import broadcast_if_small, checkpointed, small_table, staged
 
 ALIKE = ["launch_date", "prior_gifts", "years_silent"]
+LAUNCH_SCHEMA = "launch_date date, next_launch date, launches_past int, campaigns_past int"
+SLOTS_PER_WORD = 64
+# A gift is sorted together with the gifts that follow it, so a task takes fewer of them than of solicitations.
+GIFT_WEIGHT = 4
 
 
 def incremental_profit(campaigns: DataFrame, actions: DataFrame, acts: DataFrame, appeal: Appeal) -> DataFrame:
@@ -22,8 +29,7 @@ def incremental_profit(campaigns: DataFrame, actions: DataFrame, acts: DataFrame
     """
     last_launch = appeal.as_of - timedelta(appeal.response_days)
     finished = campaigns.where(f"launch_date <= {literal(last_launch)}").select("campaign_id", "launch_date")
-    donors = _donors_at_launches(finished, actions, acts, appeal.response_days)
-    totals = staged(donors.groupBy("campaign_id", *ALIKE).agg(*named(asked="count(*)", cents="sum(outcome_cents)")))
+    totals = staged(_group_totals(finished, actions, acts, appeal.response_days))
     groups = totals.where("campaign_id IS NULL").selectExpr(*ALIKE, "asked AS members", "cents AS all_cents")
     compared = totals.join(groups, ALIKE).where("members > asked")
     figures = {
@@ -40,45 +46,94 @@ def incremental_profit(campaigns: DataFrame, actions: DataFrame, acts: DataFrame
     )
 
 
-def _donors_at_launches(campaigns: DataFrame, actions: DataFrame, acts: DataFrame, response_days: int) -> DataFrame:
-    """Each donor's standing and what they gave next: at every launch day, and again for each campaign that asked them.
+def _group_totals(campaigns: DataFrame, actions: DataFrame, acts: DataFrame, response_days: int) -> DataFrame:
+    """The number of alike donors and what they gave next: at every launch day, and for each campaign that asked them.
 
-    A gift day stands for the launches from the day after it up to the next gift day. The calendar bounds
-    both a contact's gift days and the launch days, which are collected. The rows are meant to be added up
-    in the task that makes them, so that they are neither stored nor shuffled.
+    Campaigns have a ``slot`` from 0 upwards in the order of their launch, and launch days one from -1 downwards, so
+    a span of time is two ranges of slots and needs no search. The calendar bounds the launch days, which are
+    collected. The rows per donor and slot are added up in the task that makes them, neither stored nor shuffled.
     """
-    launches = sorted(row.launch_date for row in campaigns.select("launch_date").distinct().collect())
-    launch_days = f"cast(array({', '.join(map(literal, launches))}) AS array<date>)"
+    launched = dict(sorted(campaigns.groupBy("launch_date").count().collect()))
+    days = list(launched)
+    numbers = zip(days, [*days[1:], None], count(1), accumulate(launched.values()))
+    launches = small_table(campaigns.sparkSession, numbers, LAUNCH_SCHEMA)
+    slot = "campaigns_past - row_number() OVER (PARTITION BY launch_date ORDER BY campaign_id) AS slot"
+    numbered = campaigns.join(F.broadcast(launches), "launch_date").selectExpr("campaign_id", "launch_date", slot)
+    every_launch = launches.selectExpr("string(NULL)", "launch_date", "-launches_past")
+    slots = broadcast_if_small(checkpointed(numbered.union(every_launch)))
+    tasks = max(tasks_for(acts, GIFT_WEIGHT), tasks_for(actions))
+    gave = gift_days(once_each(gift_rows(acts))).repartition(tasks, "contact_id")
+    spans = _spans(gave, launches, max(days, default=date.max), response_days)
+    years_silent = named(years_silent=f"datediff(launch_date, act_date) div {DAYS_PER_YEAR}")
+    sums = named(asked="sum(asked)", cents="sum(cents)")
+    return (
+        _covered_slots(spans, actions.join(slots, "campaign_id").select("contact_id", "slot"), tasks)
+        .join(slots, "slot")
+        .groupBy("slot", "prior_gifts", *years_silent)
+        .agg(*sums)
+        .join(slots, "slot")
+        .groupBy("campaign_id", *ALIKE)
+        .agg(*sums)
+    )
+
+
+def _spans(days: DataFrame, launches: DataFrame, last_launch: date, response_days: int) -> DataFrame:
+    """What a donor adds to a group, as ``asked`` and ``cents``, at the launches after ``since`` and up to ``until``.
+
+    A gift day counts its donor from the day after it up to the next gift day. Each gift that follows adds its
+    cents to the end of that span, as far back as the response period reaches.
+    """
+    calendar = launches.selectExpr(
+        "explode(sequence(launch_date, coalesce(date_sub(next_launch, 1), launch_date))) AS day",
+        "struct(launches_past AS launches, campaigns_past AS campaigns) AS past",
+    )
+
+    def with_past(rows: DataFrame, name: str, day: str) -> DataFrame:
+        """Add how much was launched by ``day``: null before the first launch, and everything if ``day`` is null."""
+        dated = rows.withColumn("day", F.least(F.expr(day), F.lit(last_launch)))
+        return dated.join(F.broadcast(calendar.toDF("day", name)), "day", "left").drop("day")
+
     by_day = "PARTITION BY contact_id ORDER BY act_date"
     period = f"{by_day} RANGE BETWEEN CURRENT ROW AND {response_days} FOLLOWING"
-    coming = f"collect_list(struct(act_date, cents)) OVER ({period})"
+    gift = f"struct(date_sub(act_date, {response_days + 1}) AS eve, 0 AS asked, cents)"
     standing = named(
         prior_gifts=f"sum(gifts) OVER ({by_day})",
         next_gift_day=f"lead(act_date) OVER ({by_day})",
         next_gifts=f"coalesce(lead(coming) OVER ({by_day}), array())",
     )
-    asked = (
-        actions.select("campaign_id", "contact_id")
-        .distinct()
-        .join(campaigns, "campaign_id")
+    entries = (
+        days.selectExpr("*", f"collect_list({gift}) OVER ({period}) AS coming")
+        .select("contact_id", "act_date", *standing)
+        .selectExpr("*", "inline(array_prepend(next_gifts, struct(act_date AS eve, 1 AS asked, 0D AS cents)))")
+    )
+    return with_past(with_past(entries, "since", "greatest(eve, act_date)"), "until", "next_gift_day")
+
+
+def _covered_slots(spans: DataFrame, solicited: DataFrame, tasks: int) -> DataFrame:
+    """Each span once for every ``slot`` in it that is a launch day, or a campaign that solicited the donor.
+
+    A contact's campaigns are bits in words of ``SLOTS_PER_WORD`` slots, so repeated solicitations take no room.
+    """
+    place = f"slot & {SLOTS_PER_WORD - 1}"
+    words = (
+        dealt_by_key(solicited, ["contact_id"], tasks)
+        .groupBy("contact_id", *named(first_slot=f"slot - ({place})"))
+        .agg(*named(bits=f"bit_or(shiftleft(1L, {place}))"))
+        .repartition(tasks, "contact_id")
         .groupBy("contact_id")
-        .agg(*named(asked_in="collect_list(struct(campaign_id, launch_date))"))
+        .agg(*named(words="collect_list(struct(first_slot, bits))"))
+    )
+    every_launch = "struct(int(NULL) AS first_slot, -1L AS bits)"
+    end_of_word = f"least(until.campaigns, first_slot + {SLOTS_PER_WORD})"
+    bounds = named(
+        low="if(first_slot IS NULL, -until.launches, greatest(since.campaigns, first_slot))",
+        high=f"if(first_slot IS NULL, -{or_zero('since.launches')}, {end_of_word}) - 1",
     )
-    every_launch = f"transform({launch_days}, day -> struct(string(NULL) AS campaign_id, day AS launch_date))"
-    is_covered = "own.launch_date > act_date AND (next_gift_day IS NULL OR own.launch_date <= next_gift_day)"
-    covered = f"filter(concat({every_launch}, coalesce(asked_in, array())), own -> {is_covered})"
-    in_time = f"if(datediff(gift.act_date, launch_date) <= {response_days}, gift.cents, 0)"
     return (
-        gift_days(once_each(gift_rows(acts)))
-        .selectExpr("*", f"{coming} AS coming")
-        .select("contact_id", "act_date", *standing)
-        .join(asked, "contact_id", "left")
-        .selectExpr("*", f"inline({covered})")
-        .selectExpr(
-            "campaign_id",
-            "launch_date",
-            "prior_gifts",
-            f"datediff(launch_date, act_date) div {DAYS_PER_YEAR} AS years_silent",
-            f"aggregate(next_gifts, 0D, (sum, gift) -> sum + {in_time}) AS outcome_cents",
-        )
+        spans.where(f"until.launches > {or_zero('since.launches')}")
+        .join(words, "contact_id", "left")
+        .selectExpr("*", f"inline(concat(array({every_launch}), coalesce(words, array())))")
+        .select("*", *bounds)
+        .selectExpr("*", "explode(if(low <= high, sequence(low, high), array())) AS slot")
+        .where(f"getbit(bits, {place}) = 1")
     )
