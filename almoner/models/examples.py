@@ -55,14 +55,17 @@ class Examples:
 
 
 @contextmanager
-def load_examples(design: DataFrame, key: Sequence[str], label: str, terms: Sequence[str]) -> Iterator[Examples]:
+def load_examples(
+    design: DataFrame, key: Sequence[str], label: str, terms: Sequence[str], tasks: int | None = None
+) -> Iterator[Examples]:
     """Hold a design table on the executors. Without a ``fold`` column all rows form one fold.
 
-    ``design`` is read twice and must be unique in ``key``.
+    ``design`` is read twice and must be unique in ``key``. If ``deal_folds`` has dealt it to so many ``tasks``,
+    it is read once and not shuffled again.
     """
     if "fold" not in design.columns:
         design = design.withColumn("fold", F.lit(1))
-    with Blocks(design, ["fold", *key], ["fold", label, *terms]) as blocks:
+    with Blocks(design, ["fold", *key], ["fold", label, *terms], tasks) as blocks:
         fold_moments = moments_by_group(blocks)
         if not all(np.isfinite(moments.scatter).all() for moments in fold_moments.values()):
             raise InputError("a label or term is not a number, or too large to compute with")

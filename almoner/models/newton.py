@@ -22,6 +22,10 @@ TOLERANCE = 1e-9
 # Curvature is the dear part of a pass. It is reused while steps promise little and shrink fast.
 SMALL_PROMISE = 1e-5
 FAST_SHRINKAGE = 50
+# A step that promises less than so many tolerances is likely to be a model's last, and then needs no new curvature.
+LAST_STEP_TOLERANCES = 200
+# Judged by its earlier curvature, a model is finished only if it promises this many times less than the tolerance.
+FINISHING_MARGIN = 4
 MAX_PASSES = 300
 # Rows are worked on in chunks of about this many numbers, which fit the cache of one core.
 NUMBERS_PER_CHUNK = 2**16
@@ -72,12 +76,16 @@ def minimise(
     best, best_value, held_out_error = trial.copy(), np.full(count, np.inf), np.zeros(count)
     curvature, promise = np.zeros((count, width, width)), np.full(count, np.inf)
     with_curvature = True
+
+    def summed(models: np.ndarray, curved: bool) -> _Sums:
+        return examples.blocks.aggregate(_Scan(basis, trial[models], objectives.subsets[models], curved), _add)
+
     for _ in range(MAX_PASSES):
         unfinished, earlier_promise = np.flatnonzero(promise > tolerance), promise.max()
         if not len(unfinished):
             return best, held_out_error
-        scan = _Scan(basis, trial[unfinished], objectives.subsets[unfinished], with_curvature)
-        sums = examples.blocks.aggregate(scan, _add)
+        is_put_off = with_curvature and np.median(promise[unfinished]) < LAST_STEP_TOLERANCES * tolerance
+        sums = summed(unfinished, with_curvature and not is_put_off)
         value = sums.loss / sizes[unfinished] + objectives.penalty(unfinished, trial[unfinished])
         improved = value <= best_value[unfinished]
 
@@ -88,9 +96,13 @@ def minimise(
         moved = unfinished[improved]
         best[moved], best_value[moved] = trial[moved], value[improved]
         held_out_error[moved] = sums.squared_error[improved]
-        if with_curvature:
-            curvature[moved] = _symmetric(sums.curvature[improved] / sizes[moved, None], width)
         gradient = sums.gradient[improved] / sizes[moved, None]
+        if is_put_off:
+            _, left = _newton_step(objectives, moved, best[moved], gradient, curvature[moved])
+            if len(slow := moved[left > tolerance / FINISHING_MARGIN]):
+                curvature[slow] = _symmetric(summed(slow, True).curvature / sizes[slow, None], width)
+        elif with_curvature:
+            curvature[moved] = _symmetric(sums.curvature[improved] / sizes[moved, None], width)
         trial[moved], promise[moved] = _newton_step(objectives, moved, best[moved], gradient, curvature[moved])
         with_curvature = promise.max() > min(SMALL_PROMISE, earlier_promise / FAST_SHRINKAGE)
     raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")

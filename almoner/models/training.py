@@ -18,6 +18,7 @@ from almoner.models.families import ElasticNet, Family, LassoLogistic
 from almoner.models.losses import amount_losses, response_losses
 from almoner.models.scoring import INTERCEPT, Scorecard, linear_predictor, probability
 from almoner.models.validation import cross_validate, fit_path, penalty_path
+from almoner.operators.blocks import block_tasks
 from almoner.operators.oversampling import oversample
 from almoner.operators.sampling import Strata, deal_folds
 from almoner.runtime.staging import checkpointed, concurrently
@@ -59,13 +60,19 @@ class Specification:
         if unusable:
             raise InputError(f"the {self.name} model has unknown or repeated terms: {', '.join(unusable)}")
 
+    def columns(self, features: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The key, ``label`` and terms of feature rows."""
+        return features.selectExpr(*key, f"{self.label} AS label", *term_columns(self.terms))
+
     def design(self, features: DataFrame, key: Sequence[str] = ("contact_id",)) -> DataFrame:
         """The key, ``label`` and terms of feature rows, stored for the several passes of a fit."""
-        return checkpointed(features.selectExpr(*key, f"{self.label} AS label", *term_columns(self.terms)))
+        return checkpointed(self.columns(features, key))
 
-    def load(self, design: DataFrame, key: Sequence[str] = ("contact_id",)) -> AbstractContextManager[Examples]:
+    def load(
+        self, design: DataFrame, key: Sequence[str] = ("contact_id",), tasks: int | None = None
+    ) -> AbstractContextManager[Examples]:
         """Hold a design table on the executors for the length of a ``with`` block."""
-        return load_examples(design, key, "label", self.terms)
+        return load_examples(design, key, "label", self.terms, tasks)
 
     def model(self, penalty: float | None, coefficients: np.ndarray) -> FittedModel:
         """One row of fitted coefficients, intercept first, under the names of their terms."""
@@ -97,10 +104,10 @@ def fit_at_penalty(specification: Specification, rows: DataFrame, penalty: float
 
 
 def fit_by_rule(
-    specification: Specification, dealt: DataFrame, key: Sequence[str], training: Training
+    specification: Specification, dealt: DataFrame, key: Sequence[str], training: Training, tasks: int | None = None
 ) -> dict[str, FittedModel]:
     """Cross-validate a design table that has folds, and return the model that each penalty rule picks."""
-    with specification.load(dealt, key) as examples:
+    with specification.load(dealt, key, tasks) as examples:
         penalties = penalty_path(examples, specification.family, training.penalties)
         if not penalties.any():
             # No term goes with the label, so any penalty leaves the intercept alone.
@@ -113,16 +120,28 @@ def fit_by_rule(
 
 @dataclass(frozen=True)
 class Prepared:
-    """A model's usable feature rows, ``divided`` by their ``split``, and its train rows ``dealt`` into folds."""
+    """A model's usable feature rows, ``divided`` by their ``split``, and its train rows ``dealt`` into folds.
+
+    The dealt rows lie in so many ``tasks``, and are fitted there.
+    """
 
     specification: Specification
     divided: DataFrame
     dealt: DataFrame
     key: Sequence[str]
+    tasks: int
+
+    @classmethod
+    def of(
+        cls, specification: Specification, divided: DataFrame, train: DataFrame, key: Sequence[str], training: Training
+    ) -> "Prepared":
+        """Deal the terms of the ``train`` rows into folds, which is the only time that they are shuffled."""
+        design, tasks = specification.columns(train, key), block_tasks(train)
+        return cls(specification, divided, deal_folds(design, key, training.folds, training.seed, tasks), key, tasks)
 
     def fit(self, training: Training) -> dict[str, FittedModel]:
         """The model that each penalty rule picks."""
-        return fit_by_rule(self.specification, self.dealt, self.key, training)
+        return fit_by_rule(self.specification, self.dealt, self.key, training, self.tasks)
 
     def measure(self, model: FittedModel) -> Trained:
         """Predict for all rows, and add the errors on the test rows to the model."""
@@ -161,8 +180,8 @@ def usable_for_response(features: DataFrame, training: Training) -> Strata:
 
 
 def split_for_response(features: DataFrame, training: Training) -> DataFrame:
-    """The feature rows that the response model can use, with their ``split``."""
-    return checkpointed(usable_for_response(features, training).split("contact_id", training.seed))
+    """The feature rows that the response model can use, with their ``split``. ``features`` should be stored."""
+    return usable_for_response(features, training).stored_split("contact_id", training.seed)
 
 
 def prepare_response(divided: DataFrame, training: Training) -> Prepared:
@@ -171,10 +190,8 @@ def prepare_response(divided: DataFrame, training: Training) -> Prepared:
     Oversampling comes before cross-validation and is not undone afterwards, so the probabilities of
     the rarer class run high: one synthetic copy doubles its odds.
     """
-    specification = response_specification(training)
-    design = specification.design(balance(divided.where("split = 'train'"), training), BALANCED_KEY)
-    dealt = deal_folds(design, BALANCED_KEY, training.folds, training.seed)
-    return Prepared(specification, divided, dealt, BALANCED_KEY)
+    balanced = balance(divided.where("split = 'train'"), training)
+    return Prepared.of(response_specification(training), divided, balanced, BALANCED_KEY, training)
 
 
 def prepare_amount(features: DataFrame, training: Training) -> Prepared:
@@ -185,9 +202,8 @@ def prepare_amount(features: DataFrame, training: Training) -> Prepared:
     amounts = Strata.of(donors, "final_amount", training.amount_share)
     if amounts.size < MIN_DONORS:
         raise TooFewRowsError(f"the amount model needs {MIN_DONORS} donors, found {amounts.size}")
-    divided = checkpointed(amounts.split(*key, training.seed))
-    design = specification.design(divided.where("split = 'train'"))
-    return Prepared(specification, divided, deal_folds(design, key, training.folds, training.seed), key)
+    divided = amounts.stored_split(*key, training.seed)
+    return Prepared.of(specification, divided, divided.where("split = 'train'"), key, training)
 
 
 def fit_response(rows: DataFrame, training: Training) -> FittedModel:

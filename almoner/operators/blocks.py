@@ -18,22 +18,30 @@ T = TypeVar("T")
 MAX_PARTIAL_RESULTS = 32
 MIN_ROWS_PER_TASK = 500
 MAX_ROWS_PER_TASK = 500_000
+# So many rows are gathered before they are cut into one block per group.
+ROWS_PER_PACK = 2**17
 PARTIAL_SCHEMA = "task bigint, state binary"
 
 
+def block_tasks(rows: DataFrame) -> int:
+    """How many tasks it takes to hold ``rows``, and to keep the cores busy if there are enough rows for that."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(count // MIN_ROWS_PER_TASK, cores), count // MAX_ROWS_PER_TASK + 1)
+
+
 class Blocks:
     """Numeric columns, kept on the executors for repeated passes. Use it in a ``with`` statement.
 
     Rows are spread evenly by ``key`` and sorted by it, so that every run adds the same numbers in
-    the same order. A lost executor's share is computed again from ``rows``.
+    the same order. Rows that already lie like that in a known number of ``tasks`` stay where they are.
+    The first column numbers a few groups, and a block holds rows of one. A lost executor's share is
+    computed again from ``rows``.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, key: Sequence[str], columns: Sequence[str], tasks: int | None = None) -> None:
         ship_package(rows.sparkSession)
-        self.count = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.tasks = max(min(self.count // MIN_ROWS_PER_TASK, cores), self.count // MAX_ROWS_PER_TASK + 1)
-        spread = rows.repartition(self.tasks, *key).sortWithinPartitions(*key)
+        self.tasks = tasks or block_tasks(rows)
+        spread = rows if tasks else rows.repartition(self.tasks, *key).sortWithinPartitions(*key)
         numbers = spread.selectExpr(*(f"double({name}) AS {name}" for name in columns))
         self._packed = numbers.mapInArrow(_pack, "block binary")
 
@@ -75,10 +83,24 @@ class Blocks:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as one value, so that later passes need not convert row by row."""
+    """Many rows of a group as one value, so that later passes need not convert row by row."""
+    for table in _gathered(batches):
+        columns = np.stack([column.to_numpy() for column in table.columns])
+        for group in np.unique(columns[0]):
+            block = np.ascontiguousarray(columns.compress(columns[0] == group, axis=1).T)
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, rows = [], 0
     for batch in batches:
-        if batch.num_rows:
-            yield pa.record_batch({"block": [pickle.dumps(np.column_stack(batch.columns))]})
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= ROWS_PER_PACK:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)
 
 
 def _partial(task: int, state: object) -> pa.RecordBatch:

@@ -58,8 +58,9 @@ class Moments:
 
 def split_by_group(block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The group numbers in a block's first column, each with its rows' other columns."""
-    for group in np.unique(block[:, 0]):
-        yield int(group), block[block[:, 0] == group, 1:]
+    groups = np.unique(block[:, 0])
+    for group in groups:
+        yield int(group), block[:, 1:] if len(groups) == 1 else block[block[:, 0] == group, 1:]
 
 
 def moments_by_group(blocks: Blocks) -> dict[int, Moments]:

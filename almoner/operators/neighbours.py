@@ -77,7 +77,7 @@ def _neighbours_of_surplus_copies(points: DataFrame, thinned: DataFrame, k: int)
     """Rows left out of the search share the neighbours of the last copy of their point that was kept."""
     last_kept = thinned.where(f"size(earlier_copies) = {k}").withColumnRenamed("id", "last_kept_id")
     return (
-        salted_join(points, last_kept, SAME_POINT, ["id"])
+        salted_join(points.hint("merge"), last_kept, SAME_POINT, ["id"])
         .where("id > last_kept_id")
         .selectExpr("id", "posexplode(earlier_copies) AS (place, neighbour_id)")
         .selectExpr("id", "place + 1 AS neighbour_rank", "neighbour_id", "0D AS distance")
@@ -185,7 +185,7 @@ def _search(points: DataFrame, tree: SplitTree, k: int, slack: float) -> DataFra
     found = checkpointed(best(matches(routed)))
     unfinished = found.where("visited IS NOT NULL").drop("neighbour_rank")
     standing = named(radius=f"if(count(*) = {k}, max(distance), double('inf'))", visited="first(visited)")
-    pending = unfinished.groupBy("id").agg(*standing).join(points, "id")
+    pending = unfinished.groupBy("id").agg(*standing).join(points.hint("merge"), "id")
     visitors = checkpointed(pending.mapInArrow(lambda batches: _reroute(batches, shared.value, slack), ROUTED_SCHEMA))
     hosts = placed.join(F.broadcast(visitors.select("cell").distinct()), "cell").withColumn("is_visitor", F.lit(False))
     further = matches(visitors.unionByName(hosts, allowMissingColumns=True))

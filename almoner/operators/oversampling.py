@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from almoner.functions.draws import uniform
 from almoner.operators.neighbours import nearest_neighbours
+from almoner.runtime.staging import checkpointed
 
 
 def minority_points(rows: DataFrame, key: str, label: str, columns: Sequence[str]) -> tuple[DataFrame, int]:
@@ -34,7 +35,7 @@ def oversample(
 
     Returns:
         ``key``; ``copy``, which is 0 for a real row; ``neighbour_id`` and ``gap``, which are null for
-        a real row; and ``columns`` as doubles. ``rows`` is read more than once.
+        a real row; and ``columns`` as doubles. ``rows`` is read more than once; the synthetic rows are stored.
     """
     real = rows.selectExpr(
         key,
@@ -46,6 +47,7 @@ def oversample(
     if copies == 0:
         return real
     points, size = minority_points(rows, key, label, columns)
+    points = checkpointed(points)
     # All copies of a crowded point share their neighbours. They look up their own, equal point, so no key is hot.
     target_id = "if(distance > 0, neighbour_id, id) AS target_id"
     partners = (
@@ -55,9 +57,10 @@ def oversample(
         .selectExpr("id", "copy", "neighbour_id", target_id, f"{uniform(seed, 'gap', 'id', 'copy')} AS gap")
     )
     between = (f"point[{i}] + gap * (target[{i}] - point[{i}]) AS {name}" for i, name in enumerate(columns))
+    # Spark takes an array to hold one value, and would broadcast far more points than it means to.
     synthetic = (
-        partners.join(points, "id")
-        .join(points.toDF("target_id", "target"), "target_id")
+        partners.join(points.hint("merge"), "id")
+        .join(points.toDF("target_id", "target").hint("merge"), "target_id")
         .selectExpr(f"id AS {key}", "copy", "neighbour_id", "gap", *between)
     )
-    return real.unionByName(synthetic)
+    return real.unionByName(checkpointed(synthetic))

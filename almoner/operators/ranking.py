@@ -4,12 +4,13 @@ A plain window sorts each group in a single task. Here a group is cut into order
 slice is sorted by itself, and the totals of the earlier slices are added as an offset. Only the
 table of slice totals is ever ordered as a whole.
 
-Every function takes ``name="expression"`` keywords. For each it adds the column ``name``, the sum of
+The ``accumulate`` functions take ``name="expression"`` keywords. Each adds the column ``name``, the sum of
 the expression up to and including the row, and ``name_overall``, its sum over the whole group. A
 rank is the running total of ``"1"``.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ SLICE = "_slice"
 ROWS_PER_SLICE = 2**16
 SLICES_PER_PARTITION = 8
 VALUE_SLICES_PER_LOG_UNIT = 1024
+# ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
+IDS_PER_TASK = 2**33
 
 
 def accumulate_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **amounts: str) -> DataFrame:
@@ -75,6 +78,40 @@ def shuffle_positions(rows: DataFrame, by: Sequence[str], key: Sequence[str], se
     The order depends on the seed, the purpose and the unique ``key`` alone.
     """
     draw = random_bits(seed, purpose, *key)
+    return accumulate_slices(_sliced_by_draw(rows, draw), by, [F.expr(draw), *key], position="1")
+
+
+def shuffle_to_tasks(rows: DataFrame, key: Sequence[str], seed: int, purpose: str, tasks: int) -> DataFrame:
+    """The ``shuffle_positions`` of a single group, with the rows left in that order in ``tasks`` even partitions.
+
+    ``rows`` is read twice. One number per task is collected.
+    """
+    draw = random_bits(seed, purpose, *key)
+    task = f"int(shiftright((shiftright({draw}, 32) + {2**31}) * {tasks}, 32))"
+    sliced = rows.withColumn(SLICE, F.expr(task))
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    *starts, total = accumulate((sizes.get(number, 0) for number in range(tasks)), initial=0)
+    before = f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}]"
+    position = f"{before} + monotonically_increasing_id() % {IDS_PER_TASK} + 1"
+    ordered = sliced.repartitionById(tasks, SLICE).sortWithinPartitions(F.expr(draw), *key)
+    return ordered.selectExpr(*rows.columns, f"{position} AS position", f"{total}L AS position_overall")
+
+
+def last_draws(rows: DataFrame, by: Sequence[str], draw: str, quota: str) -> DataFrame:
+    """Each group's ``size``, and the ``last_draw`` up to which it has exactly ``quota`` rows, if there is one.
+
+    ``quota`` is an expression of ``size``. ``rows`` is read twice, and only one slice per group is sorted.
+    """
+    sliced = _sliced_by_draw(rows.selectExpr(*by, f"{draw} AS last_draw"), "last_draw")
+    group = Window.partitionBy(*by)
+    totals = {"size": F.sum("count").over(group), "through": F.sum("count").over(group.orderBy(SLICE))}
+    counted = sliced.groupBy(*by, SLICE).count().withColumns(totals)
+    edges = counted.withColumn("missing", F.expr(f"{quota} - through + count")).where("missing BETWEEN 1 AND count")
+    reached = F.count("*").over(group.orderBy("last_draw"))
+    ranked = sliced.join(F.broadcast(edges), [*by, SLICE]).withColumn("reached", reached)
+    return ranked.where("reached = missing").select(*by, "size", "last_draw").distinct()
+
+
+def _sliced_by_draw(rows: DataFrame, draw: str) -> DataFrame:
     leading_bits = (shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION - 1).bit_length()
-    sliced = rows.withColumn(SLICE, F.expr(f"shiftright({draw}, {64 - leading_bits})"))
-    return accumulate_slices(sliced, by, [F.expr(draw), *key], position="1")
+    return rows.withColumn(SLICE, F.expr(f"shiftright({draw}, {64 - leading_bits})"))

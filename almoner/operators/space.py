@@ -132,8 +132,8 @@ class Cell:
             members = self.leaves[leaf]
             for queries in _chunks(visitors[leaf]):
                 squares, error = _rough_squares(points[queries], self.points[members])
-                near = np.nonzero(squares <= (radii[queries] ** 2 * (1 + MARGIN) + error)[:, None])
-                rows, partners = queries[near[0]], members[near[1]]
+                near = np.flatnonzero(squares <= (radii[queries] ** 2 * (1 + MARGIN) + error)[:, None])
+                rows, partners = queries[near // len(members)], members[near % len(members)]
                 distances = np.linalg.norm(points[rows] - self.points[partners], axis=1)
                 other = ids[rows] != self.ids[partners]
                 found.append(Matches.nearest([Matches(rows[other], self.ids[partners[other]], distances[other])], k))
@@ -144,10 +144,10 @@ def _rough_squares(queries: np.ndarray, members: np.ndarray) -> tuple[np.ndarray
     """Squared distances by a matrix product, and for each query a bound on what rounding adds to them."""
     queries, members = queries - members[0], members - members[0]
     lengths = np.einsum("ij,ij->i", queries, queries)
-    squares = queries @ (-2 * members.T)
-    squares += np.einsum("ij,ij->i", members, members)
-    squares += lengths[:, None]
-    return squares, MARGIN * lengths
+    # Two more columns have the product add both squared lengths, which saves two sweeps over its result.
+    left = np.column_stack([queries, lengths, np.ones(len(queries))])
+    right = np.column_stack([-2 * members, np.ones(len(members)), np.einsum("ij,ij->i", members, members)])
+    return left @ right.T, MARGIN * lengths
 
 
 def _group(rows: np.ndarray, leaves: np.ndarray) -> dict[int, np.ndarray]:

@@ -19,7 +19,7 @@ from almoner.operators.sampling import deal_folds
 from almoner.plans.inputs import read_calibration_features
 from almoner.reports.incrementality import incremental_profit
 from almoner.reports.profit import profit_figures
-from almoner.runtime.staging import checkpointed, concurrently, small_table
+from almoner.runtime.staging import checkpointed, concurrently, small_table, staged
 from almoner.sources.model_files import new_run_id, write_model_file
 from almoner.sources.outputs import Location, output_folder, write_report, write_table
 from almoner.sources.tables import Source, read_tables
@@ -89,12 +89,16 @@ def cross_validated_profit(
     ``cross_validated_profit.json`` has the expected and realised profit of each fold and in total.
     """
     features = read_calibration_features(spark, source, appeal)
-    dealt = checkpointed(deal_folds(features, ["contact_id"], training.folds, training.seed))
+    dealt = deal_folds(features, ["contact_id"], training.folds, training.seed)
+    # In this order, scoring a fold can skip the others.
+    dealt = staged(dealt.sortWithinPartitions("fold"))
     columns = ["contact_id", "fold", "prob", "amount", "score", "solicit", "final_amount"]
     profit = f"if(solicit = 1, final_amount - {literal(appeal.cost)}, 0) AS profit"
 
     def decide_for(fold: int) -> DataFrame:
-        card = as_scorecard(*train_both(dealt.where(f"fold != {fold}").select(*features.columns), training))
+        # A bare number would go into the generated code, and every fold would compile all its scans anew.
+        others = dealt.where(f"NOT array_contains(array({fold}), fold)")
+        card = as_scorecard(*train_both(others.select(*features.columns), training))
         return score(dealt.where(f"fold = {fold}"), card, appeal.cost).selectExpr(*columns, profit)
 
     folds = concurrently(spark, [partial(decide_for, fold) for fold in range(1, training.folds + 1)])

@@ -10,7 +10,7 @@ from almoner.features.table import BACKGROUND_FEATURES, build_features, build_pa
 from almoner.models.scoring import Scorecard, decide, load_scorecard
 from almoner.operators.keys import require_unique_key
 from almoner.reports.trial import Trial
-from almoner.runtime.staging import checkpointed
+from almoner.runtime.staging import staged
 from almoner.sources.tables import Source, read_tables
 
 FEATURE_TABLES = ("cohort", "acts", "actions", "contacts")
@@ -26,7 +26,7 @@ def read_features(spark: SparkSession, source: Source, appeal: Appeal, check_key
 
 def read_calibration_features(spark: SparkSession, source: Source, appeal: Appeal) -> DataFrame:
     """The features of the contacts whose outcome is known, stored for the many passes of training."""
-    return checkpointed(read_features(spark, source, appeal).where(IS_CALIBRATION))
+    return staged(read_features(spark, source, appeal).where(IS_CALIBRATION))
 
 
 def read_amount_features(
